@@ -17,7 +17,7 @@ from filingtone.layout import SECTIONS
 MAIN_TYPE = "10-K"
 ALL_ITEMS = tuple(f"item{number}{part}" for number in range(1, 17) for part in ("", "a", "b", "c"))
 
-_OPEN, _CLOSE = "<DOCUMENT>", "</DOCUMENT>"
+_OPEN, _CLOSE, _TYPE = "<DOCUMENT>", "</DOCUMENT>", "<TYPE>"
 
 # Java looks behind by whole code points only if the pattern holds one beyond U+FFFF, such as this letter.
 _WORD_CHARACTER = f"[{WORD_CHARACTERS}\U00010000]"
@@ -41,7 +41,9 @@ def documents(submission: Column | str) -> Column:
 
 def document_type(document: Column | str) -> Column:
     """What follows a document's first ``<TYPE>`` on that line, trimmed; null if absent or empty."""
-    return blank_to_null(strip(F.regexp_extract(document, r"<TYPE>([^\n]*)", 1)))
+    start = F.instr(document, _TYPE)
+    rest_of_line = F.substring_index(F.substr(document, start + len(_TYPE)), "\n", 1)
+    return F.when(start > 0, blank_to_null(strip(rest_of_line)))
 
 
 def is_annual_report(document: Column) -> Column:

@@ -7,6 +7,7 @@ that are no stop words; every tone score is based on them.
 from collections.abc import Collection
 from functools import reduce
 from operator import or_
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from filingtone.functions.arrays import let
 
 SPACE = r"\p{IsWhite_Space}"
+_NOT_SPACE = r"\P{IsWhite_Space}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 # English stop words, in alphabetical order. Forms with an apostrophe can't occur among the words.
@@ -33,12 +35,9 @@ STOP_WORDS = tuple(
 # Contractions that count as two words; each splits after its third letter.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
-# The inner class is redundant; it lets the common characters skip the slower Unicode lookups.
-_PUNCTUATION = f"[^[abcdefghijklmnopqrstuvwxyz ][{WORD_CHARACTERS}{SPACE}]]"
-_OTHER_SPACE = f"[[^ ]&&{SPACE}]"
-
-_VOWELS = "[aeiouy]++"
-_CONSONANTS = "[^aeiouy ]*+"
+# The ASCII run comes first and is spelled out because Java matches such a class several times faster than
+# ranges, negations and unions of Unicode properties.
+_KEPT = rf"[{ascii_letters}{digits}_ ]+|\p{{L}}+|\p{{N}}+|{SPACE}"
 
 
 def strip(text: Column | str) -> Column:
@@ -52,19 +51,20 @@ def collapse_spaces(text: Column | str) -> Column:
 
 
 def normalize(text: Column | str) -> Column:
-    """Lower case, plain spaces only, and punctuation deleted, so that ``Re-file`` gives ``refile``."""
-    return F.lower(F.regexp_replace(F.regexp_replace(text, _PUNCTUATION, ""), _OTHER_SPACE, " "))
+    """Only the letters, numbers, underscores and white space, in lower case: ``Re-file`` gives ``refile``."""
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_KEPT), 0), ""))
 
 
 def _pieces(text: Column | str, fused: Collection[str]) -> Column:
-    """The normalised text cut at spaces and inside the ``fused`` words. Pieces may be empty."""
+    """The normalised text cut at white space and inside the ``fused`` words. Pieces may be empty."""
 
     def unfuse(normal: Column) -> Column:
         present = reduce(or_, [normal.contains(word) for word in fused], F.lit(False))
-        pattern = f"(?<![^ ])(?=(?:{'|'.join(fused)})(?![^ ]))..."
+        starts = "".join(sorted({word[0] for word in FUSED_WORDS}))
+        pattern = f"(?=[{starts}])(?<!{_NOT_SPACE})(?=(?:{'|'.join(fused)})(?!{_NOT_SPACE}))..."
         return F.when(present, F.regexp_replace(normal, pattern, "$0 ")).otherwise(normal)
 
-    return F.split(let(normalize(text), unfuse), " ")
+    return F.split(let(normalize(text), unfuse), SPACE)
 
 
 def words(text: Column | str) -> Column:
@@ -80,14 +80,9 @@ def tokens(text: Column | str, stop_words: Collection[str] = STOP_WORDS) -> Colu
     return F.filter(pieces, lambda piece: ~piece.isin("", *stop_words, *dropped))
 
 
-def syllable_count(spaced_words: Column | str) -> Column:
-    """The syllables of words joined by spaces: one per run of vowels, and one for a word without any."""
-    return F.regexp_count(spaced_words, F.lit(f"{_CONSONANTS}{_VOWELS}{_CONSONANTS} ?|[^ ]++ ?")).cast("long")
-
-
-def complex_word_count(spaced_words: Column | str) -> Column:
-    """How many of the words joined by spaces have three or more syllables."""
-    return F.regexp_count(spaced_words, F.lit(f"(?<![^ ])(?:{_CONSONANTS}{_VOWELS}){{3}}")).cast("long")
+def syllable_count(word: Column | str) -> Column:
+    """An estimate of a word's syllables: one per run of vowels, and at least one."""
+    return F.greatest(F.regexp_count(word, F.lit("[aeiouy]+")), F.lit(1))
 
 
 def sentence_count(text: Column | str) -> Column:

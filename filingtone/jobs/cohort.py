@@ -34,5 +34,6 @@ def build_cohort(tables: Tables, scorer: Scorer, output: str) -> DataFrame:
     with_report = with_report.dropna(subset="download_id").withColumn("case_year", F.year("date_filed"))
     members = materialize(asof_join(with_report, assets, ["cik"], "case_year", "assets_year", strict=True))
 
-    cohort = cases.join(report_features(members, downloads, scorer).withColumn("cik", F.col("cik_code")), ["cik", "date_filed"])
+    features = report_features(members, downloads, scorer).withColumn("cik", F.col("cik_code"))
+    cohort = cases.join(features, ["cik", "date_filed"])
     return save_table(cohort.select("case_id", "date_filed", "assets_year", "assets", *FEATURE_COLUMNS), output)

@@ -42,9 +42,10 @@ def link_lists(cases: CompanyList, financials: CompanyList, directory: DataFrame
     """Resolve both lists by name and join them, saving ``cases``, ``financials`` and ``linked`` in ``output``."""
     spark = directory.sparkSession
     require_apart(spark, output, cases.path, financials.path)
-    resolved = resolve_lists([(side.read(spark), side.name_column) for side in (cases, financials)], directory)
-    left, right = (_save(rows, f"{output}/{name}") for name, rows in zip(("cases", "financials"), resolved, strict=True))
-    return from_vendor_headers(save_csv(merge_lists(to_vendor_headers(left), to_vendor_headers(right), "cik"), f"{output}/linked"))
+    left, right = resolve_lists([(side.read(spark), side.name_column) for side in (cases, financials)], directory)
+    left = save_csv(to_vendor_headers(left), f"{output}/cases")
+    right = save_csv(to_vendor_headers(right), f"{output}/financials")
+    return _save(merge_lists(left, right, "cik"), f"{output}/linked")
 
 
 def merge_keyed_lists(spark: SparkSession, cases: CompanyList, financials: CompanyList, output: str) -> DataFrame:

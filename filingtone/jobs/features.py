@@ -134,7 +134,13 @@ def run_features(
 
 
 def score_company(
-    cik: str, start_year: int, end_year: int, *, index_files: DataFrame, downloads: DataFrame, scorer: Scorer
+    cik: str,
+    start_year: int | None,
+    end_year: int | None,
+    *,
+    index_files: DataFrame,
+    downloads: DataFrame,
+    scorer: Scorer,
 ) -> DataFrame:
     """The wide feature rows of one company's reports of a range of filing years.
 

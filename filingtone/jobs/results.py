@@ -60,7 +60,9 @@ def consolidate_folder(spark: SparkSession, folder: str, output: str, across_fil
     return Consolidation(merged, n_files, n_rows)
 
 
-def label_batches(features: DataFrame, input_name: str, started_at: datetime, batch_size: int = BATCH_SIZE) -> DataFrame:
+def label_batches(
+    features: DataFrame, input_name: str, started_at: datetime, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Add the ``dataset`` label of each wide row's batch; companies are batched in the order of their keys."""
     companies = features.select("cik_code", F.col("cik_code").cast("long").alias("number")).distinct()
     label = batch_label(input_name, started_at, F.col("batch")).alias("dataset")
@@ -72,7 +74,9 @@ def describe_batches(saved: DataFrame) -> DataFrame:
     """The companies, filings and words that are stored under each label."""
     words = sum(F.coalesce(f"{section}_word_count", F.lit(0)) for section in SECTIONS)
     return saved.groupBy("dataset", labelled_batch("dataset").alias("batch")).agg(
-        F.count_distinct("cik_code").alias("n_companies"), F.count("*").alias("n_filings"), F.sum(words).alias("total_words")
+        F.count_distinct("cik_code").alias("n_companies"),
+        F.count("*").alias("n_filings"),
+        F.sum(words).alias("total_words"),
     )
 
 

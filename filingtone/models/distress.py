@@ -36,7 +36,7 @@ def logit_coefficients(study: DataFrame, penalty: float = 0.005) -> DataFrame:
     terms = []
     if 0 < n_failed < n_rows:
         model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500).fit(points)
-        terms = [*zip(LOGIT_PREDICTORS, model.coefficients.toArray().tolist(), strict=True), ("intercept", model.intercept)]
+        terms = zip([*LOGIT_PREDICTORS, "intercept"], [*model.coefficients.toArray(), model.intercept], strict=True)
     rows = [(*term, n_rows, n_failed) for term in terms]
     return small_table(study.sparkSession, rows, "term string, coefficient double, n_rows bigint, n_failed bigint")
 

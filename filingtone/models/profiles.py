@@ -29,8 +29,8 @@ def _coordinates() -> list[Column]:
 
 def _centres(assigned: DataFrame) -> DataFrame:
     means = (F.avg(value).alias(name) for name, value in zip(CATEGORIES, _coordinates(), strict=True))
-    is_mixed = F.min("point") != F.max("point")
-    return materialize(assigned.groupBy("cluster").agg(F.count("*").alias("n_sections"), *means, is_mixed.alias("mixed")))
+    is_mixed = (F.min("point") != F.max("point")).alias("mixed")
+    return materialize(assigned.groupBy("cluster").agg(F.count("*").alias("n_sections"), *means, is_mixed))
 
 
 def _with_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
@@ -42,10 +42,11 @@ def _with_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
 def cluster_profiles(results: DataFrame, n_clusters: int = 8, seed: int = 1) -> Profiles:
     """Group the sections by k-means. No cluster is left empty while another holds different points."""
     points = standard_points(results, CATEGORIES, SECTION_RESULT_KEYS)
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        assigned = KMeans(k=n_clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster").fit(points).transform(points)
+    assigned = points.withColumn("cluster", F.lit(0))
+    # Equal points all lie at the origin, and k-means needs two that differ.
+    if not points.where(F.array_max("point") > 0).isEmpty():
+        k_means = KMeans(k=n_clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster")
+        assigned = k_means.fit(points).transform(points)
     centres = _centres(assigned)
 
     # k-means can end with fewer clusters than asked for. The worst-placed point then founds another.
@@ -54,7 +55,8 @@ def cluster_profiles(results: DataFrame, n_clusters: int = 8, seed: int = 1) ->
         outlier = _with_distance(assigned, centres).where("mixed").agg(F.max_by("point", "distance")).first()[0]
         if outlier is None:
             break
-        assigned = assigned.withColumn("cluster", F.when(F.col("point") == F.lit(outlier), unused).otherwise(F.col("cluster")))
+        moved = F.when(F.col("point") == F.lit(outlier), unused).otherwise(F.col("cluster"))
+        assigned = assigned.withColumn("cluster", moved)
         centres = _centres(assigned)
     sections = _with_distance(assigned, centres).select(*SECTION_RESULT_KEYS, "cluster", "distance")
     return Profiles(sections, centres.drop("mixed"))
@@ -78,6 +80,6 @@ def principal_components(results: DataFrame, n_components: int = 2) -> Profiles:
 
     model = PCA(k=n_components, inputCol="features").fit(points)
     axes = [(axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in model.pc.toArray().T]
-    loadings = [(name, float(share), *axis) for name, share, axis in zip(names, model.explainedVariance, axes, strict=True)]
+    loadings = [(name, share, *axis) for name, share, axis in zip(names, model.explainedVariance, axes, strict=True)]
     scores = (_projection(axis).alias(name) for name, axis in zip(names, axes, strict=True))
     return Profiles(points.select(*SECTION_RESULT_KEYS, *scores), small_table(results.sparkSession, loadings, schema))

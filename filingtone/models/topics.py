@@ -33,7 +33,8 @@ def topic_mixes(
     n_sections = corpus.count()
     vocabulary = topic_vocabulary(corpus, n_sections, vocabulary_size)
     if not vocabulary:
-        return corpus.where(F.lit(False)).select(*keys).withColumns({"topic": F.lit(0), "weight": F.lit(0.0), "top_words": F.lit("")})
+        no_topic = {"topic": F.lit(0), "weight": F.lit(0.0), "top_words": F.lit("")}
+        return corpus.where(F.lit(False)).select(*keys).withColumns(no_topic)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
     vectors = materialize(counter.transform(corpus).drop("tokens"))

@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingtone.layout import LABELS
+from filingtone.layout import LABELS, MODELS
 
 MAX_MODEL_TOKENS = 512
 
@@ -83,3 +83,8 @@ def onnx_model(
         return predict
 
     return batch_model(load, batch_size)
+
+
+def onnx_models(folder: str, names: Sequence[str] = MODELS) -> dict[str, Callable[[Column], Column]]:
+    """The models in the subfolders of these names."""
+    return {name: onnx_model(f"{folder}/{name}") for name in names}

@@ -20,7 +20,8 @@ def cooccurrences(tokenized: DataFrame, reach: int) -> DataFrame:
     before = {f"before_{n}": shifted(F.col("tokens"), n) for n in range(1, reach + 1)}
     places = tokenized.withColumns(before).select(F.inline(F.arrays_zip("tokens", *before)).alias("token", *before))
     neighbours = places.select("token", F.explode(F.array(*before)).alias("other")).dropna()
-    unordered = neighbours.groupBy(F.least("token", "other").alias("a"), F.greatest("token", "other").alias("b")).count()
+    ends = F.least("token", "other").alias("a"), F.greatest("token", "other").alias("b")
+    unordered = neighbours.groupBy(*ends).count()
     return unordered.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "context"), F.col("count").alias("n"))
 
 
@@ -44,7 +45,8 @@ def propose_words(
     weight = F.col("weight")
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(weight**2)).alias("length"))
     seeds = vectors.join(lengths.join(flags.where(F.greatest(*CATEGORIES) > 0), "word"), "word")
-    centres = materialize(seeds.groupBy("context").agg(*(F.sum(F.col(c) * weight / F.col("length")).alias(c) for c in CATEGORIES)))
+    directions = (F.sum(F.col(c) * weight / F.col("length")).alias(c) for c in CATEGORIES)
+    centres = materialize(seeds.groupBy("context").agg(*directions))
     centre_lengths = centres.agg(*(F.sqrt(F.sum(F.col(c) ** 2)).alias(c) for c in CATEGORIES)).first()
 
     def cosine(category: str) -> Column:

@@ -42,7 +42,7 @@ def _read_file() -> Column:
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
-    def judged(content: Column) -> Column:
+    def checked(content: Column) -> Column:
         recent = content["file"]["filings"]["recent"]
         reason = (
             F.when(cik.isNull(), "bad_file_name")
@@ -52,7 +52,7 @@ def _read_file() -> Column:
         )
         return F.struct(cik.alias("cik"), recent.alias("recent"), reason.alias("reason"))
 
-    return let(parsed, judged)
+    return let(parsed, checked)
 
 
 def usable_files(files: DataFrame) -> DataFrame:

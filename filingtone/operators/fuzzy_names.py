@@ -44,7 +44,7 @@ def close_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
     n_tasks = asked.sparkSession.sparkContext.defaultParallelism
     # The names are few bytes before they are cut, so their size must not decide the number of tasks.
     asked, listed = (
-        names.toDF(name).dropna().distinct().repartition(n_tasks, name)
+        names.toDF(name).dropna().repartition(n_tasks, name).distinct()
         for names, name in ((asked, "asked"), (listed, "listed"))
     )
     candidates = _signatures(asked, "asked", growths).join(

@@ -100,7 +100,7 @@ def asof_join(
     """
     added = [name for name in right.columns if name not in by]
     right_first = -1 if not strict else 1
-    offers = right.where(F.col(right_time).isNotNull()).select(
+    offers = right.dropna(subset=[*by, right_time]).select(
         *by, F.col(right_time).alias("_time"), F.lit(right_first).alias("_tie"), F.struct(*added).alias("_match")
     )
     timeline = left.withColumns({"_time": F.col(left_time), "_tie": F.lit(0)}).unionByName(

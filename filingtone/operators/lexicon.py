@@ -4,14 +4,13 @@ from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import shifted, term_counts
 from filingtone.functions.text import STOP_WORDS, words
 from filingtone.layout import CATEGORIES
 from filingtone.operators.joins import broadcast_if_small
-from filingtone.operators.tokens import count_terms
 from filingtone.workspace import materialize
 
 # Words that reverse a positive word shortly after them.
@@ -19,7 +18,7 @@ NEGATIONS = ("no", "not", "none", "neither", "never", "nobody")
 NEGATION_REACH = 3
 
 
-def _by_word(lexicon: DataFrame):
+def _by_word(lexicon: DataFrame) -> GroupedData:
     return lexicon.where(F.col("word") != "").groupBy(F.lower("word").alias("word"))
 
 
@@ -68,10 +67,9 @@ def as_shares(hits: DataFrame) -> DataFrame:
 
 def weighted_scores(tokenized: DataFrame, flags: DataFrame) -> DataFrame:
     """Each section's categories as sums of tf-idf weights, so that stock words count little."""
-    counted = tokenized.select("section_id", F.size("tokens").alias("length"), term_counts(F.col("tokens")).alias("terms"))
-    terms = counted.select(
-        "section_id", (F.col("length") / F.size("terms")).alias("mean_count"), "terms"
-    ).select("section_id", "mean_count", F.posexplode_outer("terms").alias("place", "term"))
+    counted = tokenized.withColumn("terms", term_counts(F.col("tokens")))
+    measured = counted.withColumn("mean_count", F.size("tokens") / F.size("terms"))
+    terms = measured.select("section_id", "mean_count", F.posexplode_outer("terms").alias("place", "term"))
     # A section's first term is kept even if it has no tone, so that the section counts and gets its row.
     hits = materialize(
         terms.select("section_id", "mean_count", "place", "term.*")
@@ -93,7 +91,7 @@ def word_categories(flags: DataFrame) -> DataFrame:
 
 def top_words(tokenized: DataFrame, flags: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` most used words of each filing year and category, with their share of its hits."""
-    occurrences = tokenized.select("section_id", F.year("filing_date").alias("year"), F.explode("tokens").alias("token"))
+    occurrences = tokenized.withColumn("year", F.year("filing_date")).withColumn("token", F.explode("tokens"))
     used = (
         occurrences.join(_tone_words(flags), "token", "left_semi")
         .groupBy("year", F.col("token").alias("word"))
@@ -124,9 +122,7 @@ def dated_scores(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     year = F.col("year")
     hits = (F.count_if((F.col(f"{c}_joined") <= year) | (F.col(f"{c}_left") < -year)).alias(c) for c in CATEGORIES)
-    occurrences = tokenized.select("section_id", F.year("filing_date").alias("year"), "tokens").select(
-        "section_id", "year", F.explode("tokens").alias("token")
-    )
+    occurrences = tokenized.withColumn("year", F.year("filing_date")).withColumn("token", F.explode("tokens"))
     dated = occurrences.join(_lookup(spans.dropna(thresh=2)), "token", "left")
     return as_shares(dated.groupBy("section_id", "year").agg(F.count("*").alias("word_count"), *hits))
 

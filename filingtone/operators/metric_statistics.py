@@ -60,7 +60,8 @@ def correlations(results: DataFrame) -> DataFrame:
 
 def area_under_roc(rows: DataFrame, group_by: list[str], score: str, label: str = "failed") -> DataFrame:
     """Per group: each side's size and mean score, and the exact ``auc``, in which ties count half."""
-    counts = rows.groupBy(*group_by, score).agg(F.count_if(label).alias("failing"), F.count_if(~F.col(label)).alias("other"))
+    sides = F.count_if(label).alias("failing"), F.count_if(~F.col(label)).alias("other")
+    counts = rows.groupBy(*group_by, score).agg(*sides)
     ranked = with_running(counts, group_by, [score], other_so_far=Running("sum", "other"))
     wins = F.sum(F.col("failing") * (F.col("other_so_far") - F.col("other") / 2))
 

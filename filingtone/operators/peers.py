@@ -22,8 +22,8 @@ def term_sets(tokenized: DataFrame, max_share: float = 0.25) -> DataFrame:
 
     Terms are the distinct tokens that occur in at most ``max_share`` of the sections of the filing year.
     """
-    hashes = F.transform(F.array_distinct("tokens"), lambda token: F.xxhash64(token))
-    hashed = materialize(tokenized.select("section_id", "cik", F.year("filing_date").alias("year"), hashes.alias("hashes")))
+    hashes = F.transform(F.array_distinct("tokens"), lambda token: F.xxhash64(token)).alias("hashes")
+    hashed = materialize(tokenized.select("section_id", "cik", F.year("filing_date").alias("year"), hashes))
     postings = hashed.select("section_id", "cik", "year", F.explode("hashes").alias("term"))
     year_sizes = hashed.groupBy("year").agg(F.count("*").alias("n_sections"))
     frequencies = postings.groupBy("year", "term").agg(F.count("*").alias("frequency")).join(year_sizes, "year")

@@ -135,7 +135,8 @@ def stack_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
     extra = [name for name in header if name not in (*FEATURE_COLUMNS, "dataset")]
     sources = [*FEATURE_COLUMNS, *extra]
     names = [*FEATURE_COLUMNS, *_safe_names(extra)]
-    cells = _aligned_lines(files, sources).select(*(F.col("cells")[i].alias(name) for i, name in enumerate(names)), dataset())
+    by_name = (f"cells[{place}] AS {quoted(name)}" for place, name in enumerate(names))
+    cells = _aligned_lines(files, sources).select("cells", dataset()).selectExpr(*by_name, "dataset")
     values = {field.name: typed(F.col(field.name), field.dataType) for field in FEATURE_SCHEMA}
     rows = cells.withColumns(values | {"cik_code": canonical_cik("cik_code")})
     content = [quoted(name) for name, source in zip(names, sources, strict=True) if source not in header[:1]]
@@ -160,8 +161,9 @@ def newest_lines(lines: DataFrame) -> DataFrame:
 
 
 def _by_section(lines: DataFrame) -> DataFrame:
+    width = len(METRICS)
     parts = [
-        F.struct(F.lit(section).alias("section_name"), F.slice("cells", i * len(METRICS) + 1, len(METRICS)).alias("part"))
+        F.struct(F.lit(section).alias("section_name"), F.slice("cells", i * width + 1, width).alias("part"))
         for i, section in enumerate(SECTIONS)
     ]
     metrics = (typed(F.col("part")[i], kind).alias(name) for i, (name, kind) in enumerate(METRIC_TYPES.items()))

@@ -44,13 +44,14 @@ class Scorer:
     """Scores texts with a caller's lexicon flags and tone models. What isn't supplied scores null.
 
     Its methods take a table with a ``section_text`` column; the other columns must tell the rows apart
-    and are kept.
+    and are kept. ``syllables``, a table of ``word`` and ``syllables``, overrides the estimate for its words.
     """
 
     flags: DataFrame | None
     models: Mapping[str, ToneModel]
     stop_words: Collection[str] = field(default=STOP_WORDS, repr=False)
     chunk_size: int = CHUNK_SIZE
+    syllables: DataFrame | None = None
 
     def chunk_metrics(self, sections: DataFrame) -> DataFrame:
         """One row per chunk with the 12 metrics, categories as hits, and the ``verdicts`` by model name."""
@@ -76,9 +77,9 @@ class Scorer:
         """One row per chunk and model, with the chunk's ``word_count``, top label and probabilities."""
         if not self.models:
             raise ValueError("No tone model was supplied.")
-        by_model = [F.struct(F.lit(name).alias("model_name"), F.col("verdicts")[name].alias("verdict")) for name in self.models]
+        by_model = F.map_from_arrays(F.lit(list(self.models)), F.array("verdicts.*"))
         keys = [*_keys(sections), "chunk_id", "word_count"]
-        verdicts = self.chunk_metrics(sections).select(*keys, F.inline(F.array(*by_model)))
+        verdicts = self.chunk_metrics(sections).select(*keys, F.explode(by_model).alias("model_name", "verdict"))
         return verdicts.select(*keys, "model_name", "verdict.*")
 
     def _label_columns(self, model: str) -> list[str]:
@@ -90,41 +91,46 @@ class Scorer:
 
     @cached_property
     def _token_table(self) -> DataFrame | None:
-        """One row per known token, with its flags and each model's weights."""
+        """One row per known token, with its ``syllables``, its flags and each model's weights."""
         tables = [
             model.select("token", *(f"w_{label}" for label in LABELS)).toDF("token", *self._label_columns(name))
             for name, model in self.models.items()
             if isinstance(model, DataFrame)
         ]
         if self.flags is not None:
-            tables.append(self.flags.where(F.greatest(*CATEGORIES) > 0).withColumnRenamed("word", "token"))
+            tables.append(self.flags.select(F.col("word").alias("token"), *CATEGORIES))
+        if self.syllables is not None:
+            tables.append(self.syllables.select(F.lower("word").alias("token"), "syllables"))
         if not tables:
             return None
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-        merged = stacked.groupBy("token").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
-        return broadcast_if_small(materialize(merged))
+        merged = stacked.groupBy("token").agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns[1:]))
+        given = F.lit(None) if self.syllables is None else F.col("syllables")
+        counted = merged.withColumn("syllables", F.coalesce(given, syllable_count("token")))
+        return broadcast_if_small(materialize(counted))
 
     def _chunk_sums(self, chunks: DataFrame, keys: list[str]) -> DataFrame:
         """Per chunk: its sizes, the values of the text models, and the sums of the token table's columns."""
-        text = F.col("chunk_text")
-        measures = {
-            "word_count": F.size("tokens").cast("long"),
-            "n_chars": F.length(text),
-            "n_syllables": syllable_count(text),
-        }
+        logits = {}
         for name, model in self.models.items():
             if not isinstance(model, DataFrame):
-                logits = model(text)
-                measures |= {column: logits[place] for place, column in enumerate(self._label_columns(name))}
-        measured = chunks.withColumn("chunk_text", F.array_join("tokens", " ")).withColumns(measures)
-        if self._token_table is None:
-            return measured
-
-        # The measures ride along with the tokens; joining them back would tokenize every text again.
-        tokens = measured.select(*keys, *measures, F.explode_outer("tokens").alias("token"))
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self._token_table.columns[1:])
-        known = tokens.join(self._token_table, "token", "left")
-        return known.groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures), *sums)
+                values = model(F.array_join("tokens", " "))
+                logits |= {column: values[place] for place, column in enumerate(self._label_columns(name))}
+
+        # A text model's values ride along with the tokens; joining them back would tokenize everything again.
+        tokens = chunks.withColumns(logits).select(*keys, *logits, F.explode_outer("tokens").alias("token"))
+        syllables, looked_up = syllable_count("token"), []
+        if self._token_table is not None:
+            tokens = tokens.join(self._token_table, "token", "left")
+            syllables = F.coalesce("syllables", syllables)
+            looked_up = self._token_table.drop("token", "syllables").columns
+        return tokens.groupBy(*keys).agg(
+            F.count("*").alias("word_count"),
+            (F.sum(F.length("token") + 1) - 1).alias("n_chars"),
+            F.sum(syllables).alias("n_syllables"),
+            *(F.expr(f"max({name}) AS {name}") for name in logits),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in looked_up),
+        )
 
 
 def _keys(sections: DataFrame) -> list[str]:

@@ -40,17 +40,18 @@ def join_tokens(tokenized: DataFrame, name: str) -> DataFrame:
 def readability(sections: DataFrame) -> DataFrame:
     """Replace ``section_text`` by its readability on real sentences, with the stop words still in."""
     keys = [name for name in sections.columns if name != "section_text"]
+    syllables = F.transform(text.words("section_text"), text.syllable_count)
     worded = sections.select(
         *keys,
         text.sentence_count("section_text").alias("n_sentences"),
-        keep_if(text.words("section_text"), lambda found: F.size(found) > 0).alias("words"),
+        keep_if(syllables, lambda per_word: F.size(per_word) > 0).alias("syllables"),
     )
-    counted = worded.withColumn("spaced", F.array_join("words", " ")).select(
+    counted = worded.select(
         *keys,
-        F.size("words").cast("long").alias("n_words"),
+        F.size("syllables").cast("long").alias("n_words"),
         "n_sentences",
-        text.syllable_count("spaced").alias("n_syllables"),
-        text.complex_word_count("spaced").alias("n_complex"),
+        F.aggregate("syllables", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_syllables"),
+        F.size(F.filter("syllables", lambda n: n >= 3)).cast("long").alias("n_complex"),
     )
     n_words, n_sentences = F.col("n_words"), F.col("n_sentences")
     return counted.withColumns(

@@ -19,7 +19,10 @@ def industry_year_summary(study: DataFrame) -> DataFrame:
         "year": (F.lit(None), year),
         "total": (F.lit(None), F.lit(None)),
     }
-    groups = [F.struct(F.lit(level).alias("level"), i.alias("industry"), y.alias("year")) for level, (i, y) in levels.items()]
+    groups = [
+        F.struct(F.lit(level).alias("level"), by_industry.alias("industry"), by_year.alias("year"))
+        for level, (by_industry, by_year) in levels.items()
+    ]
     filings = study.select("cik", "filing_date", "industry", "negative", "failed")
     grouped = filings.withColumn("group", F.explode(F.array(*groups)))
     summary = grouped.groupBy("group").agg(
@@ -37,7 +40,8 @@ def changes_over_time(results: DataFrame) -> DataFrame:
     """Each section's change in tone and length since the company's previous report."""
     # Results have one row per company, section and day, so the calendar bounds this window.
     history = Window.partitionBy("cik", "section_name").orderBy("filing_date")
-    changes = ((F.col(c) - F.lag(c).over(history)).alias(f"{c}_change") for c in ("negative", "uncertainty", "litigious"))
+    tracked = ("negative", "uncertainty", "litigious")
+    changes = ((F.col(c) - F.lag(c).over(history)).alias(f"{c}_change") for c in tracked)
     return results.select(
         *SECTION_RESULT_KEYS,
         F.lag("filing_date").over(history).alias("previous_date"),

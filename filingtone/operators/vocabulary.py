@@ -139,4 +139,6 @@ def text_changes(tokenized: DataFrame) -> DataFrame:
     dot_product = (F.col("sum_norm") - F.col("new_norm") - F.col("old_norm")) / 2
     cosine = dot_product / F.sqrt(F.col("new_norm").cast("double") * F.col("old_norm"))
     jaccard = F.col("shared") / (F.col("shared") + F.col("added") + F.col("dropped"))
-    return measured.select("section_id", "previous_id", cosine.alias("cosine"), jaccard.alias("jaccard"), "added", "dropped")
+    return measured.select(
+        "section_id", "previous_id", cosine.alias("cosine"), jaccard.alias("jaccard"), "added", "dropped"
+    )

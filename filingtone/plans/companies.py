@@ -11,7 +11,8 @@ from filingtone.sources.tables import Tables
 def clean_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry search term for every name in the bankruptcy list or the financial list."""
     tables = Tables(spark, data_dir)
-    return cleaned_names(tables["bankruptcy_cases"].select("name_corp"), tables["wide_financials"].select("ragione_sociale"))
+    cases, financials = tables["bankruptcy_cases"], tables["wide_financials"]
+    return cleaned_names(cases.select("name_corp"), financials.select("ragione_sociale"))
 
 
 def lookup_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from filingtone.jobs.features import run_features, score_company
 from filingtone.jobs.inputs import table_scorer
 from filingtone.jobs.results import describe_batches, label_batches
 from filingtone.layout import SECTIONS
+from filingtone.models.transformer import onnx_models
 from filingtone.operators.features import delivered_features, lengthen
 from filingtone.operators.scoring import Scorer, label_agreement, signed_tone, weight_models
 from filingtone.operators.sections import current_sections
@@ -22,7 +23,11 @@ from filingtone.workspace import materialize, new_folder
 
 def _archive(tables: Tables) -> dict:
     """The arguments that the jobs on raw filings take from a data folder."""
-    return {"index_files": tables["submission_files"], "downloads": tables["raw_filings"], "scorer": table_scorer(tables)}
+    return {
+        "index_files": tables["submission_files"],
+        "downloads": tables["raw_filings"],
+        "scorer": table_scorer(tables),
+    }
 
 
 def _by_section(wide: DataFrame) -> DataFrame:
@@ -44,6 +49,13 @@ def chunk_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(Tables(spark, data_dir)).drop("word_count")
 
 
+def transformer_tone_scores(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Every chunk's top label and confidence by two pretrained models, from ``models`` in the data folder."""
+    scorer = Scorer(flags=None, models=onnx_models(models_dir or f"{data_dir}/models"))
+    verdicts = scorer.model_verdicts(Tables(spark, data_dir)["section_texts"].select("section_id", "section_text"))
+    return verdicts.select("section_id", "chunk_id", "model_name", "label", "score")
+
+
 def signed_model_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's tone of each section from -1 to 1; the plain scores don't tell praise from alarm."""
     return signed_tone(_verdicts(Tables(spark, data_dir)))
@@ -52,7 +64,8 @@ def signed_model_tone(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 metrics of every chunk, which show where in a section its tone arises."""
     tables = Tables(spark, data_dir)
-    return table_scorer(tables).chunk_metrics(tables["section_texts"].select("section_id", "section_text")).drop("verdicts")
+    sections = tables["section_texts"].select("section_id", "section_text")
+    return table_scorer(tables).chunk_metrics(sections).drop("verdicts")
 
 
 def section_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,4 +72,5 @@ def industry_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     descriptions = tables["section_texts"].where(F.col("section_name") == "item1")
     labelled = current_section_keys(descriptions).join(latest_industry(tables["company_panel"]), "cik", "left")
-    return predict_industries(tokenize(with_section_texts(labelled.select("section_id", "cik", "industry"), descriptions)))
+    sections = with_section_texts(labelled.select("section_id", "cik", "industry"), descriptions)
+    return predict_industries(tokenize(sections))

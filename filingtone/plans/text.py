@@ -109,5 +109,5 @@ def risk_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted words that are used like the words of each lexicon category, for an editor to review."""
+    """Unlisted words that are used like the words of each lexicon category, as candidates for the list."""
     return propose_words(_current_tokens(spark, data_dir), _flags(spark, data_dir))

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A row may hold a filing of several megabytes; the default of 4096 rows per batch would not fit.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # Recording a call site for every column expression makes the wide feature tables slow to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

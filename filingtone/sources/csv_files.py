@@ -1,5 +1,6 @@
 """CSV exchange that loses nothing: quotes are doubled, and outer spaces and line breaks survive."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ CSV_DIALECT = {
 }
 
 # Spark reads a quoted empty cell as null too, unless null is spelled as something that no cell holds.
-_KEEP_EMPTY_STRINGS = {"nullValue": "\x00"}
+_UNUSED_CELL = "\x00"
 _MALFORMED = "_malformed"
 
 
@@ -64,13 +65,17 @@ def write_csv(table: DataFrame, path: str) -> None:
 def save_csv(table: DataFrame, path: str) -> DataFrame:
     """Write a table as CSV and return what was stored."""
     write_csv(table, path)
-    reader = table.sparkSession.read.options(**CSV_DIALECT, **_KEEP_EMPTY_STRINGS)
+    reader = table.sparkSession.read.options(**CSV_DIALECT, nullValue=_UNUSED_CELL)
     return reader.csv(path, schema=table.schema, multiLine=True)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file or folder. A column without a name is called ``_cN``."""
-    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True).columns
+def _has_mixed_line_breaks(spark: SparkSession, path: str, header: Sequence[str | None]) -> bool:
+    """Whether lines end in CRLF while header cells break with LF, which Spark then takes for the ending.
+
+    Spreadsheets export such files.
+    """
+    n_breaks = sum(cell.count("\n") for cell in header if cell)
+    return n_breaks > 0 and spark.read.text(path, lineSep="\n").take(n_breaks + 1)[-1].value.endswith("\r")
 
 
 def read_csv(
@@ -89,7 +94,14 @@ def read_csv(
     the records in file order. Turn ``multi_line`` off for files without line breaks inside cells, so that
     a large file is read by many tasks.
     """
-    columns = read_header(spark, path)
+    null_value = _UNUSED_CELL if keep_empty_strings else ""
+    reader = spark.read.options(**CSV_DIALECT, nullValue=null_value, multiLine=multi_line)
+    first = reader.csv(path, header=False).first() or ()
+    if _has_mixed_line_breaks(spark, path, first):
+        reader = reader.option("lineSep", "\r\n")
+        first = reader.csv(path, header=False).first()
+    header = [null_value if cell is None else cell for cell in first]
+    columns = [f"_c{place}" if name in ("", null_value) else name for place, name in enumerate(header)]
     missing = [name for name in schema.fieldNames() if name not in columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}.")
@@ -97,12 +109,8 @@ def read_csv(
     if row_id in columns:
         kinds[row_id] = LongType()
 
-    header = ["" if name == f"_c{position}" else name for position, name in enumerate(columns)]
     as_text = StructType([StructField(name, StringType()) for name in [*header, _MALFORMED]])
-    reader = spark.read.options(**CSV_DIALECT, **(_KEEP_EMPTY_STRINGS if keep_empty_strings else {}))
-    scan = reader.csv(
-        path, schema=as_text, multiLine=multi_line, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED
-    )
+    scan = reader.csv(path, schema=as_text, header=True, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
     # Spark counts a record's cells only when all are read, so they are parsed once, ahead of any pruning.
     records = materialize(scan.select("*", place).toDF(*columns, _MALFORMED, "_place"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from filingtone.functions.keys import canonical_cik, submission_file_path
 from filingtone.sources.filesystem import qualified
 
+SPLITS_PER_TASK = 8
+
 # A downloader that keeps every fetch of an index puts "FETCH_ID-EPOCH_MICROSECONDS-" before its name.
 _FETCH_PREFIX = r"^(-?\d+)-(-?\d+)-"
 _ARCHIVE_PATH = r"(?:^|/)([^/]+)/[^/]+/([^/]+)\.txt\z"
@@ -23,6 +25,10 @@ def read_text_files(spark: SparkSession, folder: str, streaming: bool = False) -
     """``(path, modified_at, text)`` for each non-empty file below a folder; ``path`` is relative to it."""
     reader = spark.readStream if streaming else spark.read
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    if not streaming:
+        # Spark budgets megabytes for opening each file, which leaves a task of small files almost idle.
+        n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // SPLITS_PER_TASK)
+        files = files.select("value", "_metadata").coalesce(n_tasks)
     uri = F.regexp_replace("_metadata.file_path", "^([^:]+):///", "$1:/")
     relative = F.substr(uri, F.lit(len(qualified(spark, folder)) + 2))
     since_epoch = F.unix_micros("_metadata.file_modification_time")

@@ -1,10 +1,14 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
+import csv
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -49,3 +53,32 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types), strict=True))
         assert_rows(actual, expected.fetchall())
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The records of the CSV files below a folder, sorted, as a reader other than Spark sees them."""
+    rows = []
+    for path in folder.rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return sorted(rows, key=lambda row: list(row.values()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """DuckDB's result for the tables of a data folder."""
+    with connect(data_dir) as connection:
+        result = connection.sql(sql)
+        return pd.DataFrame(result.fetchall(), columns=result.columns)
+
+
+def area_under_curve(rows: pd.DataFrame) -> float:
+    """The share of pairs of a failed and another row that ``risk`` puts in the right order."""
+    margins = rows.risk[rows.failed].to_numpy()[:, None] - rows.risk[~rows.failed].to_numpy()
+    return (margins > 0).mean() + (margins == 0).mean() / 2
