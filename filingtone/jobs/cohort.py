@@ -9,7 +9,7 @@ from filingtone.operators.bodies import locate_bodies, readable
 from filingtone.operators.companies import resolve_lists
 from filingtone.operators.features import report_features
 from filingtone.operators.filing_index import annual_reports
-from filingtone.operators.joins import asof_join
+from filingtone.operators.joins import asof_join, lookup_join
 from filingtone.operators.reshape import first_by_year
 from filingtone.operators.scoring import Scorer
 from filingtone.sources.stored import save_table
@@ -35,5 +35,5 @@ def build_cohort(tables: Tables, scorer: Scorer, output: str) -> DataFrame:
     members = materialize(asof_join(with_report, assets, ["cik"], "case_year", "assets_year", strict=True))
 
     features = report_features(members, downloads, scorer).withColumn("cik", F.col("cik_code"))
-    cohort = cases.join(features, ["cik", "date_filed"])
+    cohort = lookup_join(cases, features, ["cik", "date_filed"])
     return save_table(cohort.select("case_id", "date_filed", "assets_year", "assets", *FEATURE_COLUMNS), output)

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtone.operators.bodies import locate_bodies, readable, rejected, with_bodies
+from filingtone.operators.bodies import bodies_of, locate_bodies, readable, rejected
 from filingtone.operators.companies import with_valid_cik
 from filingtone.operators.filing_index import annual_reports, build_index, unusable_files
+from filingtone.operators.joins import broadcast_if_small
 from filingtone.operators.sections import cut_sections
 from filingtone.sources.filesystem import require_apart
 from filingtone.sources.stored import save_table, write_table
@@ -41,7 +42,8 @@ def load_index(spark: SparkSession, folder: str, output: str) -> DataFrame:
 def load_archive(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Pack an archive of one file per submission into a ``raw_filings`` table, and return it."""
     require_apart(spark, output, folder)
-    return save_table(read_archive(spark, folder), output)
+    # Consecutive ids, fixed by the write, keep a selection of bodies small enough to broadcast.
+    return save_table(read_archive(spark, folder).withColumn("download_id", F.monotonically_increasing_id()), output)
 
 
 def filing_counts(located: DataFrame, start_year: int | None = None, end_year: int | None = None) -> DataFrame:
@@ -72,12 +74,11 @@ def extract_sections(
     """
     reports = annual_reports(index_files, start_year, end_year).select("cik", "filing_date", "accession_number")
     if companies is not None:
-        reports = reports.join(with_valid_cik(companies, "cik"), "cik", "left_semi")
+        reports = reports.join(with_valid_cik(companies, "cik").select("cik").distinct(), "cik", "left_semi")
     located = materialize(locate_bodies(reports, downloads))
-    bodies = with_bodies(readable(located).drop("reason", "attempts"), downloads)
-    sections = cut_sections(bodies).select(
-        "cik", "filing_date", "section_name", "accession_number", "section_pos", "section_text"
-    )
+    dates = readable(located).select("download_id", "filing_date")
+    dated = cut_sections(bodies_of(dates, downloads)).join(broadcast_if_small(dates), "download_id")
+    sections = dated.select("cik", "filing_date", "section_name", "accession_number", "section_pos", "section_text")
     extraction = Extraction(
         sections=save_table(sections, f"{output}/sections"),
         rejected=save_table(rejected(located), f"{output}/rejected"),

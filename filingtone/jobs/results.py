@@ -11,6 +11,7 @@ from filingtone.functions.cells import named
 from filingtone.functions.keys import batch_label, labelled_batch
 from filingtone.layout import METRICS, SECTIONS
 from filingtone.operators.features import merge_fresh_features
+from filingtone.operators.joins import lookup_join
 from filingtone.operators.ordered import with_batches
 from filingtone.operators.panel import BATCH_SIZE
 from filingtone.operators.results import SECTION_RESULT_KEYS, header_union, is_csv, newest_results, stack_files
@@ -67,7 +68,7 @@ def label_batches(
     companies = features.select("cik_code", F.col("cik_code").cast("long").alias("number")).distinct()
     label = batch_label(input_name, started_at, F.col("batch")).alias("dataset")
     labels = with_batches(companies, ["number"], batch_size).select("cik_code", label)
-    return features.join(labels, "cik_code").select(*features.columns, "dataset")
+    return lookup_join(features, labels, ["cik_code"])
 
 
 def describe_batches(saved: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.cells import is_finite
@@ -61,10 +62,10 @@ def _fit(training: DataFrame, inputs: str, n_rows: int, n_failed: int) -> list[f
     return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
-def _fit_all(fit: Callable, tasks: Sequence) -> list[list[float]]:
+def _fit_all(spark: SparkSession, fit: Callable, tasks: Sequence) -> list[list[float]]:
     """Fit several models at a time, as each alone leaves the cluster idle between its iterations."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        return list(pool.map(fit, tasks))
+        return list(pool.map(inheritable_thread_target(spark)(fit), tasks))
 
 
 def _risk(inputs: str, models: Sequence[Sequence[float]], choice: Column) -> Column:
@@ -96,7 +97,7 @@ def cross_validated_risks(study: DataFrame, n_folds: int = 5) -> DataFrame:
         name, held_out = task
         return _fit(filings.where(F.col("fold") != held_out), name, *_added_up(counts, lambda key: key != held_out))
 
-    models = _fit_all(fit, list(product(FEATURE_SETS, range(n_folds))))
+    models = _fit_all(study.sparkSession, fit, list(product(FEATURE_SETS, range(n_folds))))
     risks = [
         F.struct(F.lit(name).alias("feature_set"), _risk(name, models, F.col("fold") + place * n_folds).alias("risk"))
         for place, name in enumerate(FEATURE_SETS)
@@ -121,5 +122,5 @@ def walk_forward_risks(study: DataFrame, min_per_outcome: int = 5) -> DataFrame:
     years = [year for year, (n, n_failed) in known.items() if min(n_failed, n - n_failed) >= min_per_outcome]
     place = F.array_position(F.lit(years).cast("array<int>"), F.col("year")).cast("int") - 1
     n_train = F.lit([known[year][0] for year in years]).cast("array<bigint>")[place]
-    risk = _risk("inputs", _fit_all(fit, years), place)
+    risk = _risk("inputs", _fit_all(study.sparkSession, fit, years), place)
     return filings.where(place >= 0).select(*keys, n_train.alias("n_train"), risk.alias("risk"))

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingtone.operators.joins import lookup_join
 from filingtone.workspace import materialize
 
 N_FEATURES = 2**16
@@ -57,15 +58,16 @@ def score_filings(model: PipelineModel, filings: DataFrame) -> DataFrame:
     return model.transform(filings).select(*filings.drop("tokens").columns, _risk())
 
 
-def predict_industries(sections: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by ``held_out`` and the industry ``predicted`` by naive Bayes.
+def predict_industries(sections: DataFrame, industries: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by the company's listed ``industry``, ``held_out``, and the industry ``predicted``.
 
-    It learns from the sections that have an ``industry`` and aren't held out; without any it predicts null.
+    Complement naive Bayes (Rennie et al., 2003) learns from the companies that have an industry and aren't
+    held out; without any it predicts null.
     """
-    marked = sections.withColumn("held_out", is_held_out())
-    keys = [name for name in marked.columns if name != "tokens"]
     presence = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    vectors = materialize(presence.transform(marked).drop("tokens"))
+    labelled = lookup_join(presence.transform(sections).drop("tokens"), industries, ["cik"], "left")
+    vectors = materialize(labelled.withColumn("held_out", is_held_out()))
+    keys = vectors.drop("features").columns
     training = vectors.where(F.col("industry").isNotNull() & ~F.col("held_out"))
     if training.isEmpty():
         return vectors.select(*keys, F.lit(None).cast("string").alias("predicted"))
@@ -73,8 +75,7 @@ def predict_industries(sections: DataFrame) -> DataFrame:
     # A company repeats its own wording in every report, so each company gets one vote in all.
     votes = training.groupBy("cik").agg((1 / F.count("*")).alias("vote"))
     indexer = StringIndexer(inputCol="industry", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    classifier = NaiveBayes(weightCol="vote", smoothing=0.1, modelType="complement").fit(
-        indexer.transform(training.join(votes, "cik"))
-    )
+    examples = indexer.transform(lookup_join(training, votes, ["cik"]))
+    classifier = NaiveBayes(weightCol="vote", smoothing=0.1, modelType="complement").fit(examples)
     predicted = F.lit(indexer.labels)[F.col("prediction").cast("int")]
     return classifier.transform(vectors).select(*keys, predicted.alias("predicted"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import shifted
 from filingtone.layout import CATEGORIES
+from filingtone.operators.joins import lookup_join
 from filingtone.workspace import materialize
 
 # Raising context counts to this power keeps rare neighbours from dominating a vector.
@@ -30,7 +31,8 @@ def word_vectors(pairs: DataFrame, min_contexts: int) -> DataFrame:
     totals = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")).where(F.col("n_word") >= min_contexts))
     contexts = totals.select(F.col("word").alias("context"), (F.col("n_word") ** CONTEXT_SMOOTHING).alias("mass"))
     expected = F.col("n_word") * F.col("mass") / contexts.agg(F.sum("mass")).scalar()
-    weighted = pairs.join(contexts, "context").join(totals, "word").withColumn("weight", F.ln(F.col("n") / expected))
+    counted = lookup_join(lookup_join(pairs, contexts, ["context"]), totals, ["word"])
+    weighted = counted.withColumn("weight", F.ln(F.col("n") / expected))
     return weighted.where(F.col("weight") > 0).select("word", "context", "weight")
 
 
@@ -44,7 +46,7 @@ def propose_words(
     vectors = materialize(word_vectors(materialize(cooccurrences(tokenized, reach)), min_contexts))
     weight = F.col("weight")
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(weight**2)).alias("length"))
-    seeds = vectors.join(lengths.join(flags.where(F.greatest(*CATEGORIES) > 0), "word"), "word")
+    seeds = lookup_join(vectors, lengths.join(flags.where(F.greatest(*CATEGORIES) > 0), "word"), ["word"])
     directions = (F.sum(F.col(c) * weight / F.col("length")).alias(c) for c in CATEGORIES)
     centres = materialize(seeds.groupBy("context").agg(*directions))
     centre_lengths = centres.agg(*(F.sqrt(F.sum(F.col(c) ** 2)).alias(c) for c in CATEGORIES)).first()
@@ -52,7 +54,7 @@ def propose_words(
     def cosine(category: str) -> Column:
         return F.try_divide(F.sum(weight * F.col(category)), F.sqrt(F.sum(weight**2)) * F.lit(centre_lengths[category]))
 
-    unlisted = vectors.join(flags, "word", "left_anti").join(centres, "context", "left")
+    unlisted = lookup_join(vectors.join(flags, "word", "left_anti"), centres, ["context"], "left")
     scores = unlisted.groupBy("word").agg(*(cosine(c).alias(c) for c in CATEGORIES))
     similar = scores.unpivot("word", CATEGORIES, "category", "similarity").where(F.col("similarity") > 0)
     place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("similarity"), "word"))

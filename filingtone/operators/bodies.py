@@ -11,7 +11,7 @@ from filingtone.functions.cells import compact_date
 from filingtone.functions.keys import index_file_name, submission_file_path
 from filingtone.functions.submissions import defect, header, header_field
 from filingtone.operators.filing_index import FILING_KEYS, annual_reports, usable_files
-from filingtone.operators.joins import attach_text, newest_per_key
+from filingtone.operators.joins import newest_per_key, select_rows
 from filingtone.operators.panel import panel_companies, worklist_reports
 
 
@@ -24,14 +24,14 @@ def current_downloads(downloads: DataFrame) -> DataFrame:
     return _landed(downloads).groupBy(*FILING_KEYS).agg(F.max("download_id").alias("download_id"))
 
 
-def with_bodies(selection: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add ``raw_text`` to rows that name a ``download_id``."""
-    return attach_text(selection, downloads, "download_id", "raw_text")
+def bodies_of(selection: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The downloads that the rows of ``selection`` name by ``download_id``, each once."""
+    return select_rows(downloads.select("download_id", *FILING_KEYS, "raw_text"), selection, "download_id")
 
 
 def current_bodies(downloads: DataFrame) -> DataFrame:
     """The current body of each filing, with its keys and ``download_id``."""
-    return with_bodies(current_downloads(downloads), downloads)
+    return bodies_of(current_downloads(downloads), downloads)
 
 
 def locate_bodies(reports: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def missing_files(panel: DataFrame, index_files: DataFrame, downloads: DataFrame
     def wanted(rows: DataFrame, kind: str, folder: str, file: Column) -> DataFrame:
         return rows.select(F.concat(F.lit(folder), file).alias("path"), F.lit(kind).alias("kind"), "*")
 
-    companies = panel_companies(panel).select("cik").join(usable_files(index_files), "cik", "left_anti")
+    indexed = usable_files(index_files).select("cik").distinct()
+    companies = panel_companies(panel).select("cik").join(indexed, "cik", "left_anti")
     reports = worklist_reports(annual_reports(index_files), panel).select(*FILING_KEYS)
     filings = reports.join(current_downloads(downloads), FILING_KEYS, "left_anti")
     return wanted(filings, "body", "Archives/edgar/data/", submission_file_path(*FILING_KEYS)).unionByName(

@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.functions.cells import named
+from filingtone.functions.cells import named, quoted
 from filingtone.functions.keys import NO_MATCH_SENTENCE, canonical_cik, padded_cik
 from filingtone.functions.markup import first_link_text
 from filingtone.functions.names import clean_name, registry_name, search_name
 from filingtone.operators.components import component_roots
-from filingtone.operators.joins import first_with_prefix, many_to_many_join
+from filingtone.operators.joins import first_with_prefix, lookup_join, many_to_many_join
 from filingtone.workspace import materialize
 
 
@@ -50,10 +50,12 @@ def resolve_lists(
     terms = reduce(DataFrame.union, (rows.select("search_name") for rows in searched))
     hits = first_with_prefix(terms, registry_entries(directory), "search_name", "registry_name")
     keys = materialize(hits.select("search_name", F.col("cik").alias(cik)))
-    return [
-        rows.drop(cik).join(keys, "search_name", "left").select(*map(named, dict.fromkeys([*rows.columns, cik])))
-        for rows in searched
-    ]
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        in_order = dict.fromkeys([*rows.columns, cik])
+        return lookup_join(rows.drop(cik), keys, ["search_name"], "left").select(*map(quoted, in_order))
+
+    return [with_key(rows) for rows in searched]
 
 
 def resolve_ids(
@@ -105,10 +107,9 @@ def audit_links(financials: DataFrame, directory: DataFrame) -> DataFrame:
         .when(F.col("registry_name").isNotNull(), "confirmed")
         .otherwise("name_differs")
     )
-    return (
-        rows.join(confirmed, ["cik", "search_name"], "left")
-        .join(claims.join(known, "cik", "left"), "cik", "left")
-        .select("row_id", "cik", padded_cik("cik").alias("cik_padded"), verdict.alias("verdict"), "names_on_cik")
+    checked = lookup_join(rows, confirmed, ["cik", "search_name"], "left")
+    return lookup_join(checked, claims.join(known, "cik", "left"), ["cik"], "left").select(
+        "row_id", "cik", padded_cik("cik").alias("cik_padded"), verdict.alias("verdict"), "names_on_cik"
     )
 
 
@@ -117,11 +118,11 @@ def identity_groups(directory: DataFrame) -> DataFrame:
     entries = registry_entries(directory)
     # Linking every key of a name to the smallest one connects them all without listing their pairs.
     anchors = entries.groupBy("registry_name").agg(F.min("cik_number").alias("anchor"))
-    roots = component_roots(entries.join(anchors, "registry_name"), "cik_number", "anchor")
+    roots = component_roots(lookup_join(entries, anchors, ["registry_name"]), "cik_number", "anchor")
     nodes = entries.select(F.col("cik_number").alias("node")).distinct()
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     others = roots.groupBy("root").count()
-    return members.join(others, "root", "left").select(
+    return lookup_join(members, others, ["root"], "left").select(
         F.col("node").cast("string").alias("cik"),
         F.col("root").cast("string").alias("group_cik"),
         (F.coalesce("count", F.lit(0)) + 1).alias("group_size"),

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingtone.operators.joins import lookup_join
 from filingtone.workspace import materialize
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.min("neighbour").alias("smallest")), "node")
+    return lookup_join(edges, edges.groupBy("node").agg(F.min("neighbour").alias("smallest")), ["node"])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

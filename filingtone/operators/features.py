@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.layout import FEATURE_COLUMNS, METRICS, SECTION_CELL_TYPES, SECTIONS
-from filingtone.operators.bodies import with_bodies
+from filingtone.operators.bodies import bodies_of
 from filingtone.operators.joins import newest_per_key
 from filingtone.operators.scoring import Scorer
-from filingtone.operators.sections import current_section_keys, cut_sections, with_section_texts
+from filingtone.operators.sections import current_section_keys, cut_sections, sections_of
 
 
 def widen(filings: DataFrame, section_metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def report_features(reports: DataFrame, downloads: DataFrame, scorer: Scorer) ->
 
     A body that several rows name is scored once. A report without headings keeps its row.
     """
-    bodies = with_bodies(reports.select("download_id").distinct(), downloads)
+    bodies = bodies_of(reports, downloads).select("download_id", "raw_text")
     return widen(reports, scorer.section_metrics(cut_sections(bodies)), ["download_id"])
 
 
@@ -52,7 +52,7 @@ def delivered_features(deliveries: DataFrame, scorer: Scorer) -> DataFrame:
     """A wide feature row, with its ``accession_number``, for each filing of the current delivered sections."""
     keys = ["cik", "accession_number", "filing_date"]
     current = current_section_keys(deliveries)
-    sections = with_section_texts(current.where(F.col("section_name").isin(*SECTIONS)), deliveries)
+    sections = sections_of(current.where(F.col("section_name").isin(*SECTIONS)), deliveries)
     return widen(current.select(*keys).distinct(), scorer.section_metrics(sections.drop("section_id")), keys)
 
 

@@ -84,6 +84,19 @@ def build_index(files: DataFrame) -> DataFrame:
     return newest_per_key(index_entries(files), FILING_KEYS, ENTRY_ORDER).drop("fetched_at")
 
 
+def disputed_entries(files: DataFrame) -> DataFrame:
+    """The filings whose fetches disagree on the date or the form, with the values that the index takes."""
+    entry, form = F.struct(*ENTRY_ORDER), F.lower("form")
+    filings = index_entries(files).groupBy(*FILING_KEYS).agg(
+        F.max_by("filing_date", entry).alias("filing_date"),
+        F.max_by("form", entry).alias("form"),
+        F.min("filing_date").alias("earliest_date"),
+        F.max("filing_date").alias("latest_date"),
+        (~F.min(form).eqNullSafe(F.max(form))).alias("forms_differ"),
+    )
+    return filings.where(F.col("forms_differ") | (F.col("earliest_date") < F.col("latest_date")))
+
+
 def has_form(*forms: str) -> Column:
     """Whether an entry is of exactly one of these forms, case aside."""
     return F.lower("form").isin([form.lower() for form in forms])

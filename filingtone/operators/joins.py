@@ -35,13 +35,32 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= limit else table
 
 
-def attach_text(selection: DataFrame, texts: DataFrame, row_id: str, text: str) -> DataFrame:
-    """Add the ``text`` column to narrow rows that were chosen without it.
+def select_rows(documents: DataFrame, selection: DataFrame, row_id: str, flags: Sequence[str] = ()) -> DataFrame:
+    """The ``documents`` whose unique ``row_id`` is in ``selection``, with the selection's boolean ``flags``.
 
-    While the selection is small enough to broadcast, the texts stay in the tasks that read them. Beyond
-    that they are shuffled once, by their unique ``row_id``, which has no hot values.
+    The choice is packed into one bit per id, so a quarter of a billion consecutive ids are still small enough
+    to broadcast, and the texts stay in the tasks that read them. Beyond the limit they are shuffled once,
+    by a key that at most 64 of them share.
     """
-    return texts.select(row_id, text).join(broadcast_if_small(materialize(selection)), row_id)
+    word, place = F.shiftright(F.col(row_id).cast("long"), 6), F.pmod(row_id, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmaps = {"_chosen": bit} | {flag: F.when(F.col(flag), bit).otherwise(0) for flag in flags}
+    packed = selection.groupBy(word.alias("_word")).agg(*(F.bit_or(bits).alias(name) for name, bits in bitmaps.items()))
+    joined = documents.withColumn("_word", word).join(broadcast_if_small(materialize(packed)), "_word")
+    unpacked = joined.withColumns({name: F.bit_get(name, place) == 1 for name in bitmaps})
+    return unpacked.where("_chosen").drop("_word", "_chosen")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a table with one row per key, in which Spark can split the rows of a hot key.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and nothing
+    later relies on it. A lookup that was just grouped by the key reuses that shuffle and so prevents the
+    split; joining on a struct of the keys gives both sides a shuffle of their own.
+    """
+    key = F.struct(*keys)
+    keyed = lookup.dropna(subset=list(keys)).withColumn("_key", key).drop(*keys)
+    return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
@@ -99,9 +118,10 @@ def asof_join(
     bounds the window of a key. Use ``asof_join_many`` for a left side without such a bound.
     """
     added = [name for name in right.columns if name not in by]
-    right_first = -1 if not strict else 1
+    # At equal times a right row is seen before the left ones, or after them if they must not match.
+    tie = F.lit(1 if strict else -1)
     offers = right.dropna(subset=[*by, right_time]).select(
-        *by, F.col(right_time).alias("_time"), F.lit(right_first).alias("_tie"), F.struct(*added).alias("_match")
+        *by, F.col(right_time).alias("_time"), tie.alias("_tie"), F.struct(*added).alias("_match")
     )
     timeline = left.withColumns({"_time": F.col(left_time), "_tie": F.lit(0)}).unionByName(
         offers, allowMissingColumns=True
@@ -117,7 +137,7 @@ def asof_join_many(
 ) -> DataFrame:
     """``asof_join`` for any number of left rows per key and time: each such pair is looked up once."""
     moments = left.select(*by, left_time).distinct()
-    return left.join(asof_join(moments, right, by, left_time, right_time, **options), [*by, left_time], "left")
+    return lookup_join(left, asof_join(moments, right, by, left_time, right_time, **options), [*by, left_time], "left")
 
 
 def first_with_prefix(

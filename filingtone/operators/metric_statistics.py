@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.cells import all_finite, is_finite
 from filingtone.layout import METRICS
+from filingtone.operators.joins import lookup_join
 from filingtone.operators.ordered import Running, value_ranks, with_running
 from filingtone.operators.outcomes import with_outcome
 from filingtone.operators.results import SECTION_RESULT_KEYS, metric_values
@@ -35,7 +36,7 @@ def correlations(results: DataFrame) -> DataFrame:
     names = sorted(METRICS)
     complete = materialize(results.where(all_finite(METRICS)).select(*SECTION_RESULT_KEYS, *METRICS))
     values = metric_values(complete, *SECTION_RESULT_KEYS)
-    ranked = values.join(value_ranks(values, _SERIES, "value"), [*_SERIES, "value"]).withColumn(
+    ranked = lookup_join(values, value_ranks(values, _SERIES, "value"), [*_SERIES, "value"]).withColumn(
         "rank", F.col("n_below") + (F.col("n_equal") + 1) / 2
     )
 

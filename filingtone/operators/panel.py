@@ -1,8 +1,9 @@
 """The company-year panel: making it unique, updating it, and planning a feature run from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingtone.functions.cells import is_finite
 from filingtone.functions.keys import year_end, year_start
 from filingtone.layout import FIGURES
 from filingtone.operators.companies import with_valid_cik
@@ -87,3 +88,20 @@ def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     )
     figures = {figure: F.coalesce(F.col("new")[figure], figure) for figure in delivered}
     return merged.withColumns({**figures, "origin": origin}).drop("new")
+
+
+def unit_errors(panel: DataFrame, factor: float = 100, min_years: int = 3) -> DataFrame:
+    """The figures that are over ``factor`` times larger or smaller than the company's median for that metric.
+
+    Such jumps usually come from mixing units and thousands. Profits are left out: they swing through zero.
+    """
+    sizes = [figure for figure in FIGURES if figure not in ("ebit", "utile_netto")]
+    value = F.col("value")
+    figures = first_rows(panel, *sizes).unpivot(PANEL_KEYS, sizes, "metric", "value")
+    # A company has one figure per metric and year here, so the calendar bounds this window.
+    series = Window.partitionBy("cik", "metric")
+    compared = figures.where(is_finite(value) & (value > 0)).withColumns(
+        {"usual": F.median(value).over(series), "n_years": F.count("*").over(series)}
+    )
+    is_far_off = (value > factor * F.col("usual")) | (value * factor < F.col("usual"))
+    return compared.where((F.col("n_years") >= min_years) & is_far_off)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import keep_if
+from filingtone.operators.joins import broadcast_if_small, lookup_join
 from filingtone.workspace import materialize
 
 SEED_TERMS = 40
@@ -25,12 +26,12 @@ def term_sets(tokenized: DataFrame, max_share: float = 0.25) -> DataFrame:
     hashes = F.transform(F.array_distinct("tokens"), lambda token: F.xxhash64(token)).alias("hashes")
     hashed = materialize(tokenized.select("section_id", "cik", F.year("filing_date").alias("year"), hashes))
     postings = hashed.select("section_id", "cik", "year", F.explode("hashes").alias("term"))
-    year_sizes = hashed.groupBy("year").agg(F.count("*").alias("n_sections"))
-    frequencies = postings.groupBy("year", "term").agg(F.count("*").alias("frequency")).join(year_sizes, "year")
-    telling = frequencies.where(F.col("frequency") <= max_share * F.col("n_sections"))
+    year_sizes = broadcast_if_small(hashed.groupBy("year").agg(F.count("*").alias("n_sections")))
+    frequencies = postings.groupBy("year", "term").agg(F.count("*").alias("frequency"))
+    telling = frequencies.join(year_sizes, "year").where(F.col("frequency") <= max_share * F.col("n_sections"))
     shared = F.sort_array(F.collect_list(F.when(F.col("frequency") > 1, F.struct("term", "frequency"))))
     return (
-        postings.join(telling, ["year", "term"])
+        lookup_join(postings, telling, ["year", "term"])
         .groupBy("section_id", "cik", "year")
         .agg(F.count("*").alias("n_terms"), shared.alias("terms"))
     )
@@ -49,7 +50,7 @@ def _seed_pairs(sets: DataFrame) -> DataFrame:
     companies = seeds.groupBy(*shelf, "cik").agg(F.min(pick).alias("pick"))
     order = Window.partitionBy(*shelf).orderBy("pick")
     beside = F.array(F.lag("pick.section_id").over(order), F.lead("pick.section_id").over(order))
-    paired = seeds.join(companies.withColumn("beside", beside), [*shelf, "cik"])
+    paired = lookup_join(seeds, companies.select(*shelf, "cik", beside.alias("beside")), [*shelf, "cik"])
     return paired.select("section_id", F.explode("beside").alias("peer_id")).dropna()
 
 

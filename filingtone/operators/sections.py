@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filingtone.functions.arrays import keep_if, let
 from filingtone.functions.markup import plain_text
 from filingtone.functions.submissions import (
+    ALL_ITEMS,
     MAIN_TYPE,
     document_type,
     documents,
@@ -17,8 +18,9 @@ from filingtone.functions.submissions import (
 )
 from filingtone.functions.text import tokens
 from filingtone.layout import SECTIONS
-from filingtone.operators.bodies import readable, with_bodies
-from filingtone.operators.joins import attach_text
+from filingtone.operators.bodies import bodies_of, readable
+from filingtone.operators.joins import lookup_join, select_rows
+from filingtone.workspace import materialize
 
 SECTION_KEYS = ["cik", "accession_number", "section_name"]
 
@@ -76,11 +78,31 @@ def cut_sections(bodies: DataFrame, items: Sequence[str] = SECTIONS) -> DataFram
     )
 
 
+def suspect_cuts(sections: DataFrame, min_words: int = 20) -> DataFrame:
+    """The cut sections that stand after a later item's section, or that have under ``min_words`` tokens.
+
+    Both happen when a cross-reference near the end of a report is taken for the item's heading.
+    """
+    sized = sections.withColumn("word_count", F.size(tokens("section_text")).cast("long")).drop("section_text")
+    item = F.array_position(F.lit(list(ALL_ITEMS)), F.col("section_name"))
+    so_far = Window.partitionBy("download_id").orderBy("section_pos")
+    flags = {"out_of_order": item < F.max(item).over(so_far), "too_short": F.col("word_count") < min_words}
+    return sized.withColumns(flags).where("out_of_order OR too_short")
+
+
+def shared_documents(reports: DataFrame) -> DataFrame:
+    """The filings whose main ``document`` another company filed too, with its digest and number of filers."""
+    digests = materialize(reports.select("cik", "accession_number", F.sha2("document", 256).alias("digest")))
+    filers = digests.groupBy("digest").agg(F.count_distinct("cik").alias("n_companies"))
+    return lookup_join(digests, filers.where(F.col("n_companies") > 1), ["digest"])
+
+
 def coverage(located: DataFrame, downloads: DataFrame) -> DataFrame:
     """By filing year and section, how many located reports were readable, had it, and had words in it."""
     reports = located.withColumn("year", F.year("filing_date"))
-    sections = cut_sections(with_bodies(readable(reports).select("download_id", "year"), downloads))
-    sized = sections.select("year", "section_name", F.size(tokens("section_text")).alias("words"))
+    sections = cut_sections(bodies_of(readable(reports), downloads))
+    sizes = sections.select("download_id", "section_name", F.size(tokens("section_text")).alias("words"))
+    sized = sizes.join(readable(reports).select("download_id", "year"), "download_id")
     scored_words = F.when(F.col("words") > 0, F.col("words"))
     # The median keeps one counter per distinct length, so its memory doesn't grow with the number of reports.
     found = sized.groupBy("year", "section_name").agg(
@@ -100,11 +122,11 @@ def current_section_keys(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def with_section_texts(selection: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add ``section_text`` to rows that name a ``section_id``."""
-    return attach_text(selection, deliveries, "section_id", "section_text")
+def sections_of(selection: DataFrame, deliveries: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """The deliveries that the rows of ``selection`` name by ``section_id``, with its boolean ``flags``."""
+    return select_rows(deliveries.drop("landed_at"), selection, "section_id", flags)
 
 
 def current_sections(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each section, whatever its text."""
-    return with_section_texts(current_section_keys(deliveries), deliveries)
+    return sections_of(current_section_keys(deliveries), deliveries)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filingtone.functions import text
 from filingtone.functions.arrays import shifted, squared_norm
+from filingtone.operators.joins import lookup_join
 from filingtone.operators.lexicon import flag_terms
 from filingtone.operators.tokens import count_terms
 from filingtone.sources.stored import save_table
@@ -93,7 +94,7 @@ def phrase_mentions(
     )
     first_uses = mentions.groupBy("cik", "phrase").agg(F.min("filing_date").alias("first_date"))
     is_first = F.col("filing_date") == F.col("first_date")
-    return mentions.join(first_uses, ["cik", "phrase"]).select(*mentions.columns, is_first.alias("is_first"))
+    return lookup_join(mentions, first_uses, ["cik", "phrase"]).select(*mentions.columns, is_first.alias("is_first"))
 
 
 def term_odds(tokenized: DataFrame) -> DataFrame:
@@ -121,9 +122,9 @@ def text_changes(tokenized: DataFrame) -> DataFrame:
     # One row per day stands for all the reports of that day, so the calendar bounds the window.
     days = sections.groupBy(*series, "filing_date").agg(F.max("section_id").alias("last_id"))
     previous_id = F.lag("last_id").over(Window.partitionBy(*series).orderBy("filing_date"))
-    links = sections.drop("text").join(days.withColumn("previous_id", previous_id), [*series, "filing_date"])
+    links = lookup_join(sections.drop("text"), days.withColumn("previous_id", previous_id), [*series, "filing_date"])
     earlier = sections.select(F.col("section_id").alias("previous_id"), F.col("text").alias("previous_text"))
-    pairs = links.join(earlier, "previous_id").join(sections.select("section_id", "text"), "section_id")
+    pairs = lookup_join(links, earlier, ["previous_id"]).join(sections.select("section_id", "text"), "section_id")
 
     new, old = F.col("new"), F.col("old")
     measured = pairs.withColumns({"new": F.split("text", " "), "old": F.split("previous_text", " ")}).select(

@@ -11,7 +11,15 @@ from filingtone.operators import filing_index
 from filingtone.operators.bodies import current_bodies, locate_bodies, missing_files, rejected, reporting_periods
 from filingtone.operators.outcomes import reports_around_cases
 from filingtone.operators.panel import worklist_reports
-from filingtone.operators.sections import coverage, cut_sections, list_documents, list_headings, main_documents
+from filingtone.operators.sections import (
+    coverage,
+    cut_sections,
+    list_documents,
+    list_headings,
+    main_documents,
+    shared_documents,
+    suspect_cuts,
+)
 from filingtone.sources.csv_files import save_csv
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
@@ -37,6 +45,11 @@ def worklist_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklist_reports(annual_reports(spark, data_dir), Tables(spark, data_dir)["company_panel"])
 
 
+def index_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filings that the registry has re-dated or re-typed, whose older features have the wrong key."""
+    return filing_index.disputed_entries(Tables(spark, data_dir)["submission_files"])
+
+
 def amendment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 10-K/A with the annual report that it most likely corrects."""
     return filing_index.link_amendments(_index(spark, data_dir))
@@ -118,3 +131,13 @@ def section_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By filing year, how many reports survive each step from the index to a scored section."""
     located = _located_reports(spark, data_dir).select("filing_date", "download_id", "reason")
     return coverage(materialize(located), Tables(spark, data_dir)["raw_filings"])
+
+
+def section_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sections of current bodies that were probably cut at the wrong place, so their scores mislead."""
+    return suspect_cuts(cut_sections(current_bodies(Tables(spark, data_dir)["raw_filings"])))
+
+
+def shared_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that several companies filed word for word, which would leak from training into test folds."""
+    return shared_documents(main_documents(current_bodies(Tables(spark, data_dir)["raw_filings"])))

@@ -186,3 +186,22 @@ FROM (SELECT *, unnest([{literals(SECTIONS)}]) AS section_name FROM ({LOCATED_RE
 LEFT JOIN (SELECT download_id, section_name, len({tokens("section_text")}) AS n_words
            FROM ({DOWNLOAD_SECTIONS_SQL})) USING (download_id, section_name)
 GROUP BY ALL"""
+
+INDEX_CONFLICTS_SQL = f"""
+SELECT cik, accession_number, filing_date, form, earliest_date, latest_date, forms_differ
+FROM ({WINNING_ENTRIES_SQL})
+JOIN (SELECT cik, accession_number, min(filing_date) AS earliest_date, max(filing_date) AS latest_date,
+             count(DISTINCT lower(form)) > 1 AS forms_differ
+      FROM ({INDEX_ENTRIES_SQL}) GROUP BY ALL HAVING forms_differ OR count(DISTINCT filing_date) > 1)
+     USING (cik, accession_number)"""
+
+SECTION_CUT_AUDIT_SQL = f"""
+SELECT download_id, cik, accession_number, section_name, section_pos, len({tokens("section_text")}) AS word_count,
+       section_name < max(section_name) OVER (PARTITION BY download_id ORDER BY section_pos) AS out_of_order,
+       word_count < 20 AS too_short
+FROM ({CURRENT_BODIES_SQL}) JOIN ({DOWNLOAD_SECTIONS_SQL}) USING (download_id)
+QUALIFY out_of_order OR too_short"""
+
+SHARED_REPORTS_SQL = f"""
+SELECT cik, accession_number, sha256(body) AS digest, count(DISTINCT cik) OVER (PARTITION BY body) AS n_companies
+FROM ({CURRENT_BODIES_SQL}) JOIN ({MAIN_DOCUMENTS_SQL}) USING (download_id) QUALIFY n_companies > 1"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingtone.jobs.panel import load_panel, save_panel, store_panel, upsert_panel
 from filingtone.layout import COMPANY_IDS, FIGURES
-from filingtone.operators.panel import exclusion_flags, first_rows, worklist
+from filingtone.operators.panel import exclusion_flags, first_rows, unit_errors, worklist
 from filingtone.operators.ratios import adjust_to_industry, distress_ratios
 from filingtone.operators.reshape import delivered_figures, melt
 from filingtone.sources.stored import VersionedTable
@@ -53,6 +53,11 @@ def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_panel(stored, tables["wide_financials"])
 
 
+def panel_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that seem to be in the wrong unit, to be corrected before ratios are built on them."""
+    return unit_errors(Tables(spark, data_dir)["company_panel"])
+
+
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distress ratios of each company and year."""
     return distress_ratios(Tables(spark, data_dir)["company_panel"])

@@ -55,6 +55,15 @@ SELECT cik, fiscal_year, {each("coalesce(d.@, s.@) AS @", FIGURES)},
        CASE WHEN d.cik IS NULL THEN 'stored' WHEN s.cik IS NULL THEN 'delivered' ELSE 'both' END AS origin
 FROM ({PANEL_FIRST_ROWS_SQL}) s FULL JOIN ({PIVOT_FIRST_SQL}) d USING (cik, fiscal_year)"""
 
+PANEL_UNIT_ERRORS_SQL = f"""
+WITH figures AS (
+    SELECT cik, fiscal_year, metric, value
+    FROM ({PANEL_FIRST_ROWS_SQL}) UNPIVOT (value FOR metric IN ({", ".join(FIGURES)}))
+    WHERE metric NOT IN ('ebit', 'utile_netto') AND isfinite(value) AND value > 0)
+FROM figures
+JOIN (SELECT cik, metric, median(value) AS usual, count(*) AS n_years FROM figures GROUP BY ALL) USING (cik, metric)
+WHERE n_years >= 3 AND greatest(value, usual) > 100 * least(value, usual)"""
+
 
 def _ratio(numerator: str, denominator: str) -> str:
     usable = f"isfinite({numerator}) AND isfinite({denominator}) AND {denominator} > 0"

@@ -10,7 +10,7 @@ from filingtone.models.text_classifiers import filing_tokens, predict_industries
 from filingtone.operators.metric_statistics import area_under_roc
 from filingtone.operators.outcomes import with_outcome
 from filingtone.operators.ratios import latest_industry
-from filingtone.operators.sections import current_section_keys, with_section_texts
+from filingtone.operators.sections import current_section_keys, current_sections, sections_of
 from filingtone.operators.tokens import tokenize
 from filingtone.operators.vocabulary import term_odds
 from filingtone.plans.study import research_dataset
@@ -25,7 +25,7 @@ def _labelled_tokens(tables: Tables) -> DataFrame:
     """The tokens of the current sections, with ``failed``. Labels are joined before the texts are read."""
     deliveries = tables["section_texts"]
     labelled = with_outcome(current_section_keys(deliveries), tables["bankruptcy_cases"], many_per_day=True)
-    return tokenize(with_section_texts(labelled.drop("days_to_case"), deliveries))
+    return tokenize(sections_of(labelled, deliveries, ["failed"]))
 
 
 def _report_accuracy(risks: DataFrame, group: str) -> None:
@@ -71,6 +71,5 @@ def industry_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry that each business description suggests, to fill in and check the vendor's codes."""
     tables = Tables(spark, data_dir)
     descriptions = tables["section_texts"].where(F.col("section_name") == "item1")
-    labelled = current_section_keys(descriptions).join(latest_industry(tables["company_panel"]), "cik", "left")
-    sections = with_section_texts(labelled.select("section_id", "cik", "industry"), descriptions)
-    return predict_industries(tokenize(sections))
+    sections = tokenize(current_sections(descriptions).select("section_id", "cik", "section_text"))
+    return predict_industries(sections, latest_industry(tables["company_panel"]))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingtone.jobs.inputs import table_scorer
 from filingtone.jobs.results import store_results, upsert_features
-from filingtone.operators.results import conflicts, folder_report, newest_results
+from filingtone.operators.results import RESULT_KEYS, conflicts, folder_report, keyed_lines, newest_results
+from filingtone.plans.filings import worklist_filings
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.tables import Tables
 from filingtone.workspace import new_folder
@@ -25,6 +26,13 @@ def result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts(Tables(spark, data_dir)["result_files"])
 
 
+def unscored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list's annual reports for which no run has left a line, which is what a rerun must cover."""
+    reports = worklist_filings(spark, data_dir).select(*RESULT_KEYS, "accession_number")
+    scored = keyed_lines(Tables(spark, data_dir)["result_files"]).select(*RESULT_KEYS).distinct()
+    return reports.join(scored, RESULT_KEYS, "left_anti")
+
+
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results of earlier runs after the delivered sections have been scored into them."""
     tables = Tables(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from filingtone.layout import METRICS, SECTIONS
 from filingtone.plans.features_sql import SECTION_FEATURES_SQL
+from filingtone.plans.filings_sql import WORKLIST_FILINGS_SQL
 from filingtone.plans.shared_sql import cik, each, iso_date, literals
 from filingtone.plans.text_sql import CURRENT_SECTIONS_SQL
 
@@ -75,6 +76,10 @@ SELECT cik, filing_date, section_name, metric, count(DISTINCT v) AS n_values, mi
        max(v) AS highest, count(DISTINCT file_name) AS n_files
 FROM ({metric_rows(_sections(_KEYED_LINES))}) GROUP BY ALL HAVING n_values > 1"""
 
+UNSCORED_REPORTS_SQL = f"""
+SELECT cik, filing_date, accession_number
+FROM ({WORKLIST_FILINGS_SQL}) ANTI JOIN ({_KEYED_LINES}) USING (cik, filing_date)"""
+
 FEATURE_TABLE_UPSERT_SQL = f"""
 WITH fresh AS (
     FROM ({SECTION_FEATURES_SQL}) SEMI JOIN ({CURRENT_SECTIONS_SQL}) USING (section_id)

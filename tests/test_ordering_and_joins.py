@@ -77,6 +77,25 @@ def test_a_key_with_many_pairs_is_shared_among_tasks(table):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(expected) / 2
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    rows = spark.range(0, 20_000, 1, 8).select("id", F.when(F.col("id") > 0, F.least("id", F.lit(99))).alias("k"))
+    joined = joins.lookup_join(rows, rows.groupBy("k").count(), ["k"], "left")
+    totals = joined.groupBy("k").agg(F.max("id"), F.max("count"))
+    assert_rows(totals, [(None, 0, None), *((k, k, 1) for k in range(1, 99)), (99, 19_999, 19_901)])
+    assert "skew=true" in physical_plan(totals)
+
+
+def test_packed_selections_are_exact_for_any_ids(table):
+    ids = [*range(-130, 130), 2**63 - 1, -(2**63)]
+    chosen = [(i, i % 2 == 0) for i in ids if i % 3]
+    selection = table("id long, even boolean", *chosen, *chosen, (None, True), (500, True))
+    selected = joins.select_rows(table("id long", *zip(ids)), selection, "id", ["even"])
+    assert_rows(selected, chosen)
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting(joins.BROADCAST_LIMIT_SETTING, 1000)

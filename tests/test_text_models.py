@@ -157,5 +157,6 @@ def test_descriptions_tell_the_industry_of_unseen_companies(spark, samples):
 
 @pytest.mark.parametrize("known", ["10", "", None])
 def test_industries_come_only_from_the_training_rows(table, known):
-    sections = table("cik string, industry string, tokens array<string>", ("1", known, ["oil"]), ("3", "20", ["drug"]))
-    assert_rows(predict_industries(sections).select("predicted"), [(known,)] * 2)
+    sections = table("cik string, tokens array<string>", ("1", ["oil"]), ("3", ["drug"]), ("4", ["drug"]))
+    industries = table("cik string, industry string", ("1", known), ("3", "20"))
+    assert_rows(predict_industries(sections, industries).select("predicted"), [(known,)] * 3)
