@@ -1,11 +1,17 @@
 """Array helpers that keep the work on one document inside its row."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(value: list | dict, kind: str) -> Column:
+    """A constant array or map of the SQL type ``kind``, sent to the JVM in one piece instead of by element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -49,7 +55,11 @@ def term_counts(tokens: Column) -> Column:
     return let(F.sort_array(tokens), runs)
 
 
-def squared_norm(tokens: Column) -> Column:
-    """The squared length of a token array's count vector."""
-    zero = F.lit(0).cast("long")
-    return F.aggregate(term_counts(tokens), zero, lambda total, term: total + term["n"] * term["n"])
+def vector_size(tokens: Column) -> Column:
+    """``struct<n_terms, squared_norm>`` of a token array's count vector."""
+
+    def measure(terms: Column) -> Column:
+        squares = F.aggregate(terms["n"], F.lit(0).cast("long"), lambda total, n: total + n * n)
+        return F.struct(F.size(terms).cast("long").alias("n_terms"), squares.alias("squared_norm"))
+
+    return let(term_counts(tokens), measure)

@@ -1,12 +1,11 @@
 """HTML to plain text. The input may be a slice that starts or ends in the middle of a tag."""
 
-import json
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingtone.functions.arrays import let
+from filingtone.functions.arrays import let, literal
 from filingtone.functions.text import collapse_spaces, strip
 
 _TAG = "<[A-Za-z/!?][^>]*+>"
@@ -27,7 +26,7 @@ _WINDOWS_CHARACTERS = "".join(map(_windows_1252, _WINDOWS_CODES))
 
 # Spark searches a map from the front, so the short list of HTML 4 names precedes the long one of HTML 5.
 _ENTITY_NAMES = ["amp", *name2codepoint, *(name[:-1] for name in html5 if name.endswith(";"))]
-_NAMED_ENTITIES = json.dumps({name: html5[f"{name};"] for name in _ENTITY_NAMES})
+_NAMED_ENTITIES = {name: html5[f"{name};"] for name in _ENTITY_NAMES}
 
 
 def _character(code: Column) -> Column:
@@ -44,7 +43,7 @@ def _entity_text(entity: Column) -> Column:
         F.regexp_extract(entity, _DECIMAL_ENTITY, 1).try_cast("int"),
         F.conv(F.regexp_extract(entity, _HEX_ENTITY, 1), 16, 10).try_cast("int"),
     )
-    by_name = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), entity)
+    by_name = F.try_element_at(literal(_NAMED_ENTITIES, "map<string,string>"), entity)
     return F.when(entity.startswith("#"), let(code, _character)).otherwise(by_name)
 
 

@@ -1,6 +1,5 @@
 """Logistic models of bankruptcy within two years, from a filing's tone and its company's ratios."""
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingtone.functions.arrays import literal
 from filingtone.functions.cells import is_finite
 from filingtone.layout import CATEGORIES, RATIOS
 from filingtone.models.scaling import standard_points
@@ -68,9 +68,9 @@ def _fit_all(spark: SparkSession, fit: Callable, tasks: Sequence) -> list[list[f
         return list(pool.map(inheritable_thread_target(spark)(fit), tasks))
 
 
-def _risk(inputs: str, models: Sequence[Sequence[float]], choice: Column) -> Column:
+def _risk(inputs: str, models: list[list[float]], choice: Column) -> Column:
     """The probability of failure by the model at position ``choice``."""
-    weights = F.from_json(F.lit(json.dumps(models)), "array<array<double>>")[choice]
+    weights = literal(models, "array<array<double>>")[choice]
     terms = F.zip_with(F.array_prepend(inputs, 1.0), weights, lambda x, w: F.coalesce(x * w, F.lit(0.0)))
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 

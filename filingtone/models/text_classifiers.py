@@ -23,9 +23,12 @@ def is_held_out() -> Column:
 
 
 def filing_tokens(tokenized: DataFrame) -> DataFrame:
-    """One row per filing with the ``tokens`` of its few current sections."""
+    """One row per filing with the ``tokens`` of its few current sections.
+
+    A token counts once per section, so that stock words don't drown out the rest.
+    """
     keys = [name for name in tokenized.columns if name not in ("section_id", "section_name", "tokens")]
-    return tokenized.groupBy(*keys).agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+    return tokenized.groupBy(*keys).agg(F.flatten(F.collect_list(F.array_distinct("tokens"))).alias("tokens"))
 
 
 def _risk() -> Column:

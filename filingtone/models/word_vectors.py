@@ -41,7 +41,8 @@ def propose_words(
 ) -> DataFrame:
     """Per category, the ``limit`` unlisted words whose vectors are closest to the mean of its own words'.
 
-    Returns ``(category, place, word, similarity)``, where the similarity is a cosine.
+    Returns ``(category, place, word, similarity)``, where the similarity is a cosine. Only words of
+    letters are proposed.
     """
     vectors = materialize(word_vectors(materialize(cooccurrences(tokenized, reach)), min_contexts))
     weight = F.col("weight")
@@ -54,7 +55,8 @@ def propose_words(
     def cosine(category: str) -> Column:
         return F.try_divide(F.sum(weight * F.col(category)), F.sqrt(F.sum(weight**2)) * F.lit(centre_lengths[category]))
 
-    unlisted = lookup_join(vectors.join(flags, "word", "left_anti"), centres, ["context"], "left")
+    candidates = vectors.where(F.col("word").rlike(r"^\p{L}+\z")).join(flags, "word", "left_anti")
+    unlisted = lookup_join(candidates, centres, ["context"], "left")
     scores = unlisted.groupBy("word").agg(*(cosine(c).alias(c) for c in CATEGORIES))
     similar = scores.unpivot("word", CATEGORIES, "category", "similarity").where(F.col("similarity") > 0)
     place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("similarity"), "word"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filingtone.functions.arrays import keep_if, let
 from filingtone.functions.cells import iso_date
 from filingtone.functions.keys import canonical_cik
-from filingtone.operators.joins import asof_join_many, newest_per_key
+from filingtone.operators.joins import asof_join_many, lookup_join, newest_per_key
 from filingtone.workspace import materialize
 
 FILING_KEYS = ["cik", "accession_number"]
@@ -128,6 +128,15 @@ def annual_reports(files: DataFrame, start_year: int | None = None, end_year: in
     return select_reports(build_index(files), start, end)
 
 
+def joint_reports(reports: DataFrame) -> DataFrame:
+    """The reports that several companies list, with their number and the ``lead_cik``, the smallest key."""
+    listed = materialize(reports.select(*FILING_KEYS, "filing_date"))
+    filers = listed.groupBy("accession_number").agg(
+        F.count("*").alias("n_companies"), F.min(F.col("cik").cast("long")).cast("string").alias("lead_cik")
+    )
+    return lookup_join(listed, filers.where(F.col("n_companies") > 1), ["accession_number"])
+
+
 def link_amendments(index: DataFrame) -> DataFrame:
     """Each amended report with the company's latest annual report on or before its date."""
     relevant = materialize(index.where(has_form(ANNUAL_FORM, AMENDMENT_FORM) & F.col("filing_date").isNotNull()))

@@ -11,6 +11,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingtone.functions.arrays import literal
 from filingtone.functions.names import folded_name
 from filingtone.operators.companies import with_valid_cik
 from filingtone.workspace import materialize
@@ -21,9 +22,12 @@ SEGMENTS = 8
 
 def _signatures(names: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:
     """A hash of each name without each pair of segments, had these two grown by each of ``growths``."""
-    cuts = [(*pair, *growth) for pair in combinations(range(SEGMENTS), 2) for growth in growths]
-    table_of_cuts = F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})")
-    cut_names = names.select(name, F.inline(table_of_cuts).alias("a", "b", "a_growth", "b_growth"))
+    cuts = [
+        {"a": a, "b": b, "a_growth": a_growth, "b_growth": b_growth}
+        for a, b in combinations(range(SEGMENTS), 2)
+        for a_growth, b_growth in growths
+    ]
+    cut_names = names.select(name, F.inline(literal(cuts, "array<struct<a int, b int, a_growth int, b_growth int>>")))
 
     text, a, b = F.col(name), F.col("a"), F.col("b")
     after_a, after_b = F.col("a_growth"), F.col("a_growth") + F.col("b_growth")

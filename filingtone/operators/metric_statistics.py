@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingtone.functions.arrays import literal
 from filingtone.functions.cells import all_finite, is_finite
 from filingtone.layout import METRICS
 from filingtone.operators.joins import lookup_join
@@ -49,9 +50,9 @@ def correlations(results: DataFrame) -> DataFrame:
         return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
     rows = ranked.groupBy(*SECTION_RESULT_KEYS).agg(side_by_side("value"), side_by_side("rank"))
-    metric_pairs = ", ".join(f"struct{pair}" for pair in combinations(range(len(names)), 2))
+    metric_pairs = [{"a": a, "b": b} for a, b in combinations(range(len(names)), 2)]
     return (
-        rows.select("*", F.inline(F.expr(f"array({metric_pairs})")).alias("a", "b"))
+        rows.select("*", F.inline(literal(metric_pairs, "array<struct<a int, b int>>")))
         .groupBy("section_name", "a", "b")
         .agg(F.count("*").alias("n"), correlation("value").alias("pearson"), correlation("rank").alias("spearman"))
         .withColumns({side: F.lit(names)[F.col(side)] for side in ("a", "b")})

@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.functions.cells import amount, named
+from filingtone.functions.arrays import literal
+from filingtone.functions.cells import amount, named, quoted
 from filingtone.layout import COMPANY_IDS
 from filingtone.operators.companies import with_valid_cik
 
@@ -45,7 +46,7 @@ def melt(export: DataFrame) -> DataFrame:
     long = with_valid_cik(export).select("row_id", "cik", F.posexplode(cells).alias("place", "cell"))
 
     def of_column(values: list, kind: str) -> Column:
-        return F.lit(values).cast(f"array<{kind}>")[F.col("place")]
+        return literal(values, f"array<{kind}>")[F.col("place")]
 
     return long.select(
         "row_id",
@@ -72,18 +73,17 @@ def first_by_year(
     dated = [c for c in variables(export) if c.year is not None and (only is None or c.metric in only)]
     if not dated:
         raise ValueError("No column of the export has a year in its name.")
-    values = export.select(*keys, "row_id", *(read_cell(named(c.name)).alias(c.name) for c in dated))
-    row_id = F.col("row_id")
-    cells = {column: named(column.name) for column in dated}
-    firsts = values.groupBy(*keys).agg(
-        *(F.min_by(cell, F.when(cell.isNotNull(), row_id)).alias(column.name) for column, cell in cells.items())
-    )
+    read = export.select(*keys, "row_id", *(read_cell(named(c.name)).alias(c.name) for c in dated))
+    cells = {column: quoted(column.name) for column in dated}
+    # min_by passes over rows whose ordering value is null.
+    first_cells = (F.expr(f"min_by({cell}, if({cell} IS NULL, NULL, row_id)) AS {cell}") for cell in cells.values())
+    firsts = read.groupBy(*keys).agg(*first_cells)
     metrics = list(dict.fromkeys(column.metric for column in dated))
 
     def row_of(year: int) -> Column:
         sources = {m: [cell for c, cell in cells.items() if (c.year, c.metric) == (year, m)] for m in metrics}
-        firsts_of_year = (F.coalesce(*found or [F.lit(None)]).alias(m) for m, found in sources.items())
-        return F.struct(F.lit(year).alias("year"), *firsts_of_year)
+        values = (f"coalesce({', '.join([*found, 'NULL'])}) AS {quoted(m)}" for m, found in sources.items())
+        return F.expr(f"struct({year} AS year, {', '.join(values)})")
 
     by_year = firsts.select(*keys, F.inline(F.array(*map(row_of, sorted({c.year for c in dated})))))
     return by_year.where(F.coalesce(*map(named, metrics)).isNotNull())

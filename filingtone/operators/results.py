@@ -1,12 +1,11 @@
 """The result files of earlier runs. Each has its own columns, so each line is read by its file's header."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.functions.arrays import let
+from filingtone.functions.arrays import keep_if, let, literal
 from filingtone.functions.cells import blank_to_null, iso_date, quoted, typed
 from filingtone.functions.keys import canonical_cik
 from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, METRIC_TYPES, METRICS, SECTIONS
@@ -60,17 +59,18 @@ def _body(lines: Column) -> Column:
 
 def _aligned_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each line of each CSV file, with its ``cells`` in the order of ``columns``; null if empty or absent."""
-    wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
-
-    def aligned(lines: Column) -> Column:
-        def pick(places: Column, line: Column) -> Column:
-            return let(_cells(line), lambda cells: F.transform(places, lambda p: blank_to_null(F.get(cells, p))))
-
-        places = let(_header(lines), lambda header: F.transform(wanted, lambda c: F.array_position(header, c) - 1))
-        return let(places.cast("array<int>"), lambda found: F.transform(_body(lines), lambda line: pick(found, line)))
-
-    numbered = F.posexplode(let(_lines(), aligned)).alias("line_number", "cells")
-    return files.where(is_csv()).select("file_name", "modified_at", numbered)
+    wanted = literal(list(columns), "array<string>")
+    lines = F.col("lines")
+    places = let(_header(lines), lambda header: F.transform(wanted, lambda name: F.array_position(header, name) - 1))
+    # The header is searched once per file; its lines then only pick their cells by position.
+    numbered = (
+        files.where(is_csv())
+        .withColumn("lines", _lines())
+        .withColumn("places", places.cast("array<int>"))
+        .select("file_name", "modified_at", "places", F.posexplode(_body(lines)).alias("line_number", "line"))
+    )
+    picked = let(_cells(F.col("line")), lambda cells: F.transform("places", lambda p: blank_to_null(F.get(cells, p))))
+    return numbered.select(*LINE_ORDER, keep_if(picked, F.isnotnull).alias("cells"))
 
 
 def folder_report(files: DataFrame) -> DataFrame:

@@ -19,8 +19,7 @@ from filingtone.functions.submissions import (
 from filingtone.functions.text import tokens
 from filingtone.layout import SECTIONS
 from filingtone.operators.bodies import bodies_of, readable
-from filingtone.operators.joins import lookup_join, select_rows
-from filingtone.workspace import materialize
+from filingtone.operators.joins import select_rows
 
 SECTION_KEYS = ["cik", "accession_number", "section_name"]
 
@@ -81,7 +80,7 @@ def cut_sections(bodies: DataFrame, items: Sequence[str] = SECTIONS) -> DataFram
 def suspect_cuts(sections: DataFrame, min_words: int = 20) -> DataFrame:
     """The cut sections that stand after a later item's section, or that have under ``min_words`` tokens.
 
-    Both happen when a cross-reference near the end of a report is taken for the item's heading.
+    Both happen when a mention near the end of a report is taken for the item's heading.
     """
     sized = sections.withColumn("word_count", F.size(tokens("section_text")).cast("long")).drop("section_text")
     item = F.array_position(F.lit(list(ALL_ITEMS)), F.col("section_name"))
@@ -90,13 +89,6 @@ def suspect_cuts(sections: DataFrame, min_words: int = 20) -> DataFrame:
     return sized.withColumns(flags).where("out_of_order OR too_short")
 
 
-def shared_documents(reports: DataFrame) -> DataFrame:
-    """The filings whose main ``document`` another company filed too, with its digest and number of filers."""
-    digests = materialize(reports.select("cik", "accession_number", F.sha2("document", 256).alias("digest")))
-    filers = digests.groupBy("digest").agg(F.count_distinct("cik").alias("n_companies"))
-    return lookup_join(digests, filers.where(F.col("n_companies") > 1), ["digest"])
-
-
 def coverage(located: DataFrame, downloads: DataFrame) -> DataFrame:
     """By filing year and section, how many located reports were readable, had it, and had words in it."""
     reports = located.withColumn("year", F.year("filing_date"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingtone.functions import text
-from filingtone.functions.arrays import shifted, squared_norm
+from filingtone.functions.arrays import shifted, vector_size
 from filingtone.operators.joins import lookup_join
 from filingtone.operators.lexicon import flag_terms
 from filingtone.operators.tokens import count_terms
@@ -17,6 +17,8 @@ from filingtone.workspace import materialize, new_folder
 # Wordings with which auditors and managers disclose that a company may not survive.
 WARNING_PHRASES = ("going concern", "substantial doubt", "material weakness", "covenant violation", "chapter 11")
 
+SKETCH_GROUPS = 1000
+
 
 def word_list(tokenized: DataFrame, flags: DataFrame) -> DataFrame:
     """Every token with how often, how widely and since when it is used, and whether the lexicon has it."""
@@ -64,9 +66,13 @@ def frequent_pairs(tokenized: DataFrame, one_in: int = 1000) -> DataFrame:
     tracked = 2 ** math.ceil(math.log2(16 * one_in))
     neighbours = F.arrays_zip(shifted(F.col("tokens"), 1), "tokens")
     pairs = tokenized.select("section_name", F.inline(neighbours).alias("first", "second")).dropna(subset="first")
-    sketched = pairs.groupBy("section_name").agg(
-        F.count("*").alias("total_pairs"),
-        F.expr(f"approx_top_k(first || ' ' || second, {2 * one_in}, {tracked})").alias("top"),
+    # Sketches are merged in two steps, so that no task has to take in those of all the others.
+    partial = pairs.groupBy("section_name", F.spark_partition_id() % SKETCH_GROUPS).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(first || ' ' || second, {tracked}) AS sketch")
+    )
+    sketched = partial.groupBy("section_name").agg(
+        F.sum("n").alias("total_pairs"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in}) AS top"),
     )
     found = sketched.select("section_name", F.inline("top").alias("phrase", "occurrences"), "total_pairs")
     return found.where(F.col("occurrences") * one_in >= F.col("total_pairs"))
@@ -114,32 +120,38 @@ def term_odds(tokenized: DataFrame) -> DataFrame:
     return counts.dropna(subset="token").withColumn("odds_ratio", odds("failing_sections") / odds("other_sections"))
 
 
-def text_changes(tokenized: DataFrame) -> DataFrame:
-    """How each section's words differ from those of the company's previous section of that name."""
+def _predecessors(sections: DataFrame) -> DataFrame:
+    """Each ``section_id`` with the last one of its company and name from the latest earlier day."""
     series = ["cik", "section_name"]
-    joined = tokenized.select("section_id", *series, "filing_date", F.array_join("tokens", " ").alias("text"))
-    sections = save_table(joined, new_folder(tokenized.sparkSession, "tokens"))
-    # One row per day stands for all the reports of that day, so the calendar bounds the window.
-    days = sections.groupBy(*series, "filing_date").agg(F.max("section_id").alias("last_id"))
+    day = [*series, "filing_date"]
+    # One row stands for all the reports of a day, so the calendar bounds the window.
+    days = sections.groupBy(*day).agg(F.max("section_id").alias("last_id"))
     previous_id = F.lag("last_id").over(Window.partitionBy(*series).orderBy("filing_date"))
-    links = lookup_join(sections.drop("text"), days.withColumn("previous_id", previous_id), [*series, "filing_date"])
-    earlier = sections.select(F.col("section_id").alias("previous_id"), F.col("text").alias("previous_text"))
-    pairs = lookup_join(links, earlier, ["previous_id"]).join(sections.select("section_id", "text"), "section_id")
+    return lookup_join(sections, days.withColumn("previous_id", previous_id), day).select("section_id", "previous_id")
+
+
+def text_changes(tokenized: DataFrame) -> DataFrame:
+    """How each section's words differ from those of the company's previous section of that name.
 
-    new, old = F.col("new"), F.col("old")
-    measured = pairs.withColumns({"new": F.split("text", " "), "old": F.split("previous_text", " ")}).select(
+    The sizes of two count vectors and of their sum give their dot product and overlap, so a pair is compared
+    inside one row. Tokens are stored in sorted order, which makes adding two vectors a merge.
+    """
+    vector = F.struct(F.array_join("tokens", " ").alias("text"), vector_size(F.col("tokens")).alias("size"))
+    vectors = tokenized.withColumn("tokens", F.sort_array("tokens")).withColumn("vector", vector).drop("tokens")
+    sections = save_table(vectors, new_folder(tokenized.sparkSession, "token-vectors"))
+    by_id = sections.select("section_id", "vector")
+    with_old = lookup_join(_predecessors(sections), by_id.toDF("previous_id", "old"), ["previous_id"])
+    pairs = with_old.join(by_id.toDF("section_id", "new"), "section_id").withColumn(
+        "both", vector_size(F.split(F.concat_ws(" ", "new.text", "old.text"), " "))
+    )
+
+    new, old, both = F.col("new.size"), F.col("old.size"), F.col("both")
+    dot_product = (both["squared_norm"] - new["squared_norm"] - old["squared_norm"]) / 2
+    return pairs.select(
         "section_id",
         "previous_id",
-        squared_norm(new).alias("new_norm"),
-        squared_norm(old).alias("old_norm"),
-        squared_norm(F.concat(new, old)).alias("sum_norm"),
-        F.size(F.array_intersect(new, old)).alias("shared"),
-        F.size(F.array_except(new, old)).cast("long").alias("added"),
-        F.size(F.array_except(old, new)).cast("long").alias("dropped"),
-    )
-    dot_product = (F.col("sum_norm") - F.col("new_norm") - F.col("old_norm")) / 2
-    cosine = dot_product / F.sqrt(F.col("new_norm").cast("double") * F.col("old_norm"))
-    jaccard = F.col("shared") / (F.col("shared") + F.col("added") + F.col("dropped"))
-    return measured.select(
-        "section_id", "previous_id", cosine.alias("cosine"), jaccard.alias("jaccard"), "added", "dropped"
+        (dot_product / F.sqrt(new["squared_norm"].cast("double") * old["squared_norm"])).alias("cosine"),
+        ((new["n_terms"] + old["n_terms"] - both["n_terms"]) / both["n_terms"]).alias("jaccard"),
+        (both["n_terms"] - old["n_terms"]).alias("added"),
+        (both["n_terms"] - new["n_terms"]).alias("dropped"),
     )

@@ -17,7 +17,6 @@ from filingtone.operators.sections import (
     list_documents,
     list_headings,
     main_documents,
-    shared_documents,
     suspect_cuts,
 )
 from filingtone.sources.csv_files import save_csv
@@ -139,5 +138,5 @@ def section_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports that several companies filed word for word, which would leak from training into test folds."""
-    return shared_documents(main_documents(current_bodies(Tables(spark, data_dir)["raw_filings"])))
+    """Annual reports that several companies filed jointly, which tie their rows together across folds."""
+    return filing_index.joint_reports(annual_reports(spark, data_dir))

@@ -203,5 +203,6 @@ FROM ({CURRENT_BODIES_SQL}) JOIN ({DOWNLOAD_SECTIONS_SQL}) USING (download_id)
 QUALIFY out_of_order OR too_short"""
 
 SHARED_REPORTS_SQL = f"""
-SELECT cik, accession_number, sha256(body) AS digest, count(DISTINCT cik) OVER (PARTITION BY body) AS n_companies
-FROM ({CURRENT_BODIES_SQL}) JOIN ({MAIN_DOCUMENTS_SQL}) USING (download_id) QUALIFY n_companies > 1"""
+SELECT cik, accession_number, filing_date, count(DISTINCT cik) OVER filers AS n_companies,
+       (min(cik::BIGINT) OVER filers)::VARCHAR AS lead_cik
+FROM ({ANNUAL_REPORTS_SQL}) WINDOW filers AS (PARTITION BY accession_number) QUALIFY n_companies > 1"""

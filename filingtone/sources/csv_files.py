@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from filingtone.functions.cells import named, typed
 from filingtone.operators.ordered import with_row_numbers
+from filingtone.sources.filesystem import require_replaceable
 from filingtone.workspace import materialize
 
 # The headers under which the company lists and the panel are exchanged, by column name.
@@ -59,6 +60,7 @@ def vendor_schema(ddl: str) -> StructType:
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header and no index column, replacing earlier output."""
+    require_replaceable(table.sparkSession, path)
     table.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
 
 

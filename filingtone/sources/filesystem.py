@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,3 +36,10 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     for path in inputs:
         if (qualified(spark, path) + "/").startswith(target):
             raise ValueError(f"Writing to {output} would replace the input {path}.")
+
+
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse an output path that holds anything but the part files and markers of an earlier Spark write."""
+    foreign = [name for name in child_names(spark, output) if not name.startswith(_SPARK_OUTPUT)]
+    if foreign:
+        raise FileExistsError(f"{output} is not an earlier output: it holds {foreign[0]}.")

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingtone.sources.filesystem import child_names, exists
+from filingtone.sources.filesystem import child_names, exists, require_replaceable
 
 
 def write_table(rows: DataFrame, path: str) -> None:
     """Write a Parquet table, replacing an earlier one."""
+    require_replaceable(rows.sparkSession, path)
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     marked.parquet(path, mode="overwrite")
 

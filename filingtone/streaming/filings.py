@@ -76,7 +76,8 @@ class FeatureJob(StreamJob):
     """Scores a stream of ``raw_filings`` against a static table of annual ``reports``.
 
     A body without a main document goes to ``rejected``. It is also stored with its reason in place of
-    features, so that it withdraws an earlier download even if that one arrives after it.
+    features, so that it withdraws an earlier download even if that one arrives after it. Downloads of
+    filings that ``reports`` doesn't list are passed over; ``ArrivalJob`` shows which those are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reports: DataFrame, scorer: Scorer) -> None:

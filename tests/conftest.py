@@ -18,6 +18,7 @@ from tests.odd_rows import write_with_odd_rows
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         **SETTINGS,
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -122,6 +122,7 @@ ODD_ROWS = {
         *(download(next(_ids), 11, number, body) for number, body in enumerate(BODIES)),
         download(next(_ids), 11, 0, None, at=LATER),
         download(next(_ids), 12, 0, document(REPORT)),
+        download(next(_ids), 13, 5, document(REPORT) + document("", "EX-21")),
     ],
     "section_texts": [
         (next(_ids), "11", accession(9), date(2019, 1, 1), "item1", LATER, "replaced by a null text"),

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from filingtone.sources.stored import UpsertTable, VersionedTable
+from filingtone.sources.csv_files import save_csv
+from filingtone.sources.stored import UpsertTable, VersionedTable, save_table
 from filingtone.workspace import shared_folder
 from tests.compare import assert_rows
 
@@ -20,6 +21,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(_session("yarn", {}))
 
 
+@pytest.mark.parametrize("save", [save_table, save_csv])
+def test_a_write_replaces_earlier_output_but_nothing_else(spark, tmp_path, save):
+    save(spark.range(5), str(tmp_path))
+    assert save(spark.range(2), str(tmp_path)).count() == 2
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        save(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
