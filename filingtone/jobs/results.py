@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.cells import named
@@ -54,9 +54,9 @@ def consolidate_folder(spark: SparkSession, folder: str, output: str, across_fil
         distinct = rows.groupBy(*compared).agg(F.min("dataset").alias("dataset"), copies)
     else:
         distinct = rows.groupBy(*compared, "dataset").agg(copies)
-    tally = Observation()
-    merged = save_csv(distinct.observe(tally, F.sum("_copies").alias("n_rows")).drop("_copies"), output)
-    n_rows = tally.get.get("n_rows") or 0
+    counted = materialize(distinct)
+    n_rows = counted.agg(F.sum("_copies")).first()[0] or 0
+    merged = save_csv(counted.drop("_copies"), output)
     log.info("Merged %d files with %d rows, repeats included, into %s.", n_files, n_rows, output)
     return Consolidation(merged, n_files, n_rows)
 

@@ -35,10 +35,10 @@ def _risk() -> Column:
     return vector_to_array("probability")[1].alias("risk")
 
 
-def train_distress_classifier(filings: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Learn ``failed`` from the ``tokens`` of the filings that aren't held out.
+def train_distress_classifier(filings: DataFrame, model_path: str) -> DataFrame:
+    """Learn ``failed`` from the ``tokens`` of the filings that aren't held out, and save the model.
 
-    Returns the model, and every filing with ``held_out`` and its ``risk`` in place of its tokens.
+    Returns every filing with ``held_out`` and its ``risk`` in place of its tokens.
     """
     featurize = [
         HashingTF(inputCol="tokens", outputCol="counts", numFeatures=N_FEATURES),
@@ -53,12 +53,14 @@ def train_distress_classifier(filings: DataFrame) -> tuple[PipelineModel, DataFr
     training = vectors.where(~F.col("held_out")).select(F.col("failed").cast("long").alias("label"), "features")
     training = training.union(PipelineModel(featurize).transform(prior).select("id", "features"))
     classifier = LogisticRegression(regParam=1e-4, standardization=False, maxIter=60, tol=1e-4).fit(training)
-    return PipelineModel([*featurize, classifier]), classifier.transform(vectors).select(*keys, _risk())
+    PipelineModel([*featurize, classifier]).save(model_path)
+    # A freshly fitted model holds on to its session, which can't always be sent to the executors.
+    return PipelineModel.load(model_path).stages[-1].transform(vectors).select(*keys, _risk())
 
 
-def score_filings(model: PipelineModel, filings: DataFrame) -> DataFrame:
-    """Replace the ``tokens`` of later filings by their ``risk`` under a trained or loaded classifier."""
-    return model.transform(filings).select(*filings.drop("tokens").columns, _risk())
+def score_filings(filings: DataFrame, model_path: str) -> DataFrame:
+    """Replace the ``tokens`` of later filings by their ``risk`` under a saved classifier."""
+    return PipelineModel.load(model_path).transform(filings).select(*filings.drop("tokens").columns, _risk())
 
 
 def predict_industries(sections: DataFrame, industries: DataFrame) -> DataFrame:

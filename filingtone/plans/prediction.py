@@ -60,9 +60,8 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distress_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's risk from its words alone. The model is saved for scoring later filings."""
-    model, risks = train_distress_classifier(filing_tokens(_labelled_tokens(Tables(spark, data_dir))))
     path = new_folder(spark, "distress-classifier")
-    model.save(path)
+    risks = train_distress_classifier(filing_tokens(_labelled_tokens(Tables(spark, data_dir))), path)
     log.info("The classifier is saved in %s.", path)
     return risks.select("cik", "accession_number", "filing_date", "failed", "held_out", "risk")
 

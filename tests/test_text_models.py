@@ -6,7 +6,8 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from filingtone.layout import CATEGORIES
 from filingtone.models.text_classifiers import predict_industries, score_filings, train_distress_classifier
@@ -142,9 +143,10 @@ def test_words_foretell_the_bankruptcy_of_unseen_companies(spark, samples):
 @pytest.mark.parametrize("training", [[("1", True, ["loss"]), ("2", False, ["gain"])], []])
 def test_a_saved_classifier_scores_the_same(table, tmp_path, training):
     filings = table("cik string, failed boolean, tokens array<string>", *training, ("3", False, ["loss"]))
-    model, risks = train_distress_classifier(filings)
-    model.save(f"{tmp_path}/model")
-    assert_rows(score_filings(PipelineModel.load(f"{tmp_path}/model"), filings), risks.drop("held_out"))
+    # Observing any query makes the session unserializable, which the classifier must not depend on.
+    filings.observe(Observation(), F.count("*")).collect()
+    risks = train_distress_classifier(filings, f"{tmp_path}/model")
+    assert_rows(score_filings(filings, f"{tmp_path}/model"), risks.drop("held_out"))
     assert risks.where("held_out").first().risk >= 0.5
 
 
