@@ -57,20 +57,23 @@ def _body(lines: Column) -> Column:
     return F.slice(lines, 2, F.size(lines))
 
 
-def _aligned_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each line of each CSV file, with its ``cells`` in the order of ``columns``; null if empty or absent."""
+def _cell(line: Column, place: Column) -> Column:
+    """One cell of a line, empty or null if it has none there. A line without quotes isn't split for it."""
+    up_to_cell = F.call_function("substring_index", F.concat(line, F.lit(",")), F.lit(","), place + 1)
+    return F.when(line.contains('"'), F.get(_cells(line), place)).otherwise(F.substring_index(up_to_cell, ",", -1))
+
+
+def _numbered_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``line`` of each CSV file, with the ``places`` of ``columns`` in its header; -1 for an absent one."""
     wanted = literal(list(columns), "array<string>")
     lines = F.col("lines")
     places = let(_header(lines), lambda header: F.transform(wanted, lambda name: F.array_position(header, name) - 1))
-    # The header is searched once per file; its lines then only pick their cells by position.
-    numbered = (
+    return (
         files.where(is_csv())
         .withColumn("lines", _lines())
         .withColumn("places", places.cast("array<int>"))
         .select("file_name", "modified_at", "places", F.posexplode(_body(lines)).alias("line_number", "line"))
     )
-    picked = let(_cells(F.col("line")), lambda cells: F.transform("places", lambda p: blank_to_null(F.get(cells, p))))
-    return numbered.select(*LINE_ORDER, keep_if(picked, F.isnotnull).alias("cells"))
 
 
 def folder_report(files: DataFrame) -> DataFrame:
@@ -135,8 +138,9 @@ def stack_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
     extra = [name for name in header if name not in (*FEATURE_COLUMNS, "dataset")]
     sources = [*FEATURE_COLUMNS, *extra]
     names = [*FEATURE_COLUMNS, *_safe_names(extra)]
-    by_name = (f"cells[{place}] AS {quoted(name)}" for place, name in enumerate(names))
-    cells = _aligned_lines(files, sources).select("cells", dataset()).selectExpr(*by_name, "dataset")
+    by_name = (f"nullif(get(cells, places[{i}]), '') AS {quoted(name)}" for i, name in enumerate(names))
+    split = keep_if(_cells(F.col("line")), F.isnotnull).alias("cells")
+    cells = _numbered_lines(files, sources).select("places", split, dataset()).selectExpr(*by_name, "dataset")
     values = {field.name: typed(F.col(field.name), field.dataType) for field in FEATURE_SCHEMA}
     rows = cells.withColumns(values | {"cik_code": canonical_cik("cik_code")})
     content = [quoted(name) for name, source in zip(names, sources, strict=True) if source not in header[:1]]
@@ -144,15 +148,16 @@ def stack_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
 
 
 def keyed_lines(files: DataFrame) -> DataFrame:
-    """The lines that name a company and a filing date, with their 60 metric ``cells`` still as text."""
-    cells = F.col("cells")
-    lines = _aligned_lines(files, ["cik_code", "date", *_METRIC_COLUMNS]).select(
-        canonical_cik(cells[0]).alias("cik"),
-        iso_date(cells[1]).alias("filing_date"),
-        *LINE_ORDER,
-        F.slice(cells, 3, len(_METRIC_COLUMNS)).alias("cells"),
-    )
-    return lines.dropna(subset=RESULT_KEYS)
+    """The lines that name a company and a filing date.
+
+    Only these two cells are read here. The 60 metrics are parsed after the shuffle by filing, which skips
+    superseded lines and shares the work on a very large file among all tasks.
+    """
+    columns = [*_METRIC_COLUMNS, "cik_code", "date"]
+    company, day = (_cell(F.col("line"), F.col("places")[columns.index(name)]) for name in ("cik_code", "date"))
+    key = F.struct(canonical_cik(company).alias("cik"), let(day, iso_date).alias("filing_date"))
+    complete = keep_if(key, lambda found: found["cik"].isNotNull() & found["filing_date"].isNotNull())
+    return _numbered_lines(files, columns).withColumn("key", complete).select("key.*", *LINE_ORDER, "line", "places")
 
 
 def newest_lines(lines: DataFrame) -> DataFrame:
@@ -161,14 +166,13 @@ def newest_lines(lines: DataFrame) -> DataFrame:
 
 
 def _by_section(lines: DataFrame) -> DataFrame:
-    width = len(METRICS)
-    parts = [
-        F.struct(F.lit(section).alias("section_name"), F.slice("cells", i * width + 1, width).alias("part"))
-        for i, section in enumerate(SECTIONS)
-    ]
-    metrics = (typed(F.col("part")[i], kind).alias(name) for i, (name, kind) in enumerate(METRIC_TYPES.items()))
-    sections = lines.select(*RESULT_KEYS, "file_name", F.inline(F.array(*parts)))
-    return sections.select(*SECTION_RESULT_KEYS, *metrics, "file_name")
+    def cell(metric: str) -> Column:
+        return F.get("cells", F.col("places")[F.col("section_number") * len(METRICS) + METRICS.index(metric)])
+
+    sections = F.posexplode(F.lit(list(SECTIONS))).alias("section_number", "section_name")
+    metrics = (typed(cell(metric), kind).alias(metric) for metric, kind in METRIC_TYPES.items())
+    split = lines.withColumn("cells", _cells(F.col("line")))
+    return split.select("*", sections).select(*SECTION_RESULT_KEYS, *metrics, "file_name")
 
 
 def scored_sections(lines: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def conflicts(files: DataFrame) -> DataFrame:
     """The metrics of a filing's section for which the lines of all runs hold more than one value."""
     lines = keyed_lines(files)
     # Most filings have one line or equal ones; only the others are unfolded into their 60 metrics.
-    digest = F.sha2(F.to_json("cells"), 256)
+    digest = F.sha2(F.to_json(F.struct("line", "places")), 256)
     versions = lines.groupBy(*RESULT_KEYS).agg(F.count_distinct(digest).alias("n_versions"))
     disputed = lines.join(versions.where(F.col("n_versions") > 1), RESULT_KEYS, "left_semi")
     values = metric_values(_by_section(disputed), *SECTION_RESULT_KEYS, "file_name")

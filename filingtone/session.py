@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     # Recording a call site for every column expression makes the wide feature tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Steps and micro-batches repeat the same plans, which need more than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from filingtone.functions.keys import canonical_cik
 from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
 from filingtone.operators.sections import current_section_keys, current_sections, cut_sections
 from filingtone.operators.tokens import chunk, count_terms, tokenize
 from filingtone.plans import features, features_sql, filings, panel, results, text
+from filingtone.sources.tables import Tables
 from tests.compare import assert_matches_sql, physical_plan
 
 
@@ -43,6 +46,12 @@ def test_no_python_and_no_cross_join(spark, data_dir, query):
     assert not re.search("EvalPython|MapIn|Cartesian|NestedLoop", physical_plan(query(spark, data_dir)))
 
 
+def test_a_company_in_any_spelling_is_filtered_in_the_scan(spark, data_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    own = Tables(spark, data_dir)["raw_filings"].where(F.col("cik") == canonical_cik(F.lit("007.0")))
+    assert "EqualTo(cik,7)" in physical_plan(own)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_the_feature_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, data_dir, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -4,6 +4,7 @@ import pytest
 
 from filingtone.jobs.results import consolidate_folder, store_results, upsert_features
 from filingtone.layout import FEATURE_COLUMNS
+from filingtone.operators.results import newest_results
 from filingtone.sources.stored import VersionedTable
 from tests.compare import assert_rows, csv_rows
 from tests.samples import NOON, delivery
@@ -58,6 +59,12 @@ def test_nothing_is_written_without_a_csv_file(consolidate, tmp_path, caplog):
     assert not (tmp_path / "merged").exists()
 
 
+def test_quoted_cells_are_read_in_the_newest_results_too(table):
+    text = 'note,cik_code,date,item1_word_count\n"a, ""b""","7",2020-01-01,"5"\n5" disk,8,2020-01-01,6\nshort,9\n'
+    results = newest_results(table("result_files", ("a.csv", NOON, text)))
+    assert_rows(results.select("cik", "word_count"), [("7", 5), ("8", 6)])
+
+
 def test_fresh_scores_replace_stored_ones_once(spark, table, scorer, tmp_path):
     lines = "cik_code,date,item1_word_count,item7_word_count\n1,2020-03-09,50,70\n2,2020-03-09,,80\n"
     stored = VersionedTable(spark, str(tmp_path))
