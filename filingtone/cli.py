@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,21 +114,22 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table up to date with the Parquet files that land in a data folder's tables."""
     tables = Tables(spark, args.data)
+    landing = partial(tables.stream, max_files_per_batch=args.max_files_per_batch)
     match args.job:
         case "index":
-            job, source = IndexJob(spark, args.output), tables.stream("submission_files")
+            job, source = IndexJob(spark, args.output), landing("submission_files")
         case "arrivals":
             job = ArrivalJob(spark, args.output)
-            source = arrival_events(tables.stream("submission_files"), tables.stream("raw_filings"))
+            source = arrival_events(landing("submission_files"), landing("raw_filings"))
         case "features":
             job = FeatureJob(spark, args.output, annual_reports(tables["submission_files"]), _scorer(tables, args))
-            source = tables.stream("raw_filings")
+            source = landing("raw_filings")
         case "results":
-            job, source = ResultJob(spark, args.output), tables.stream("result_files")
+            job, source = ResultJob(spark, args.output), landing("result_files")
         case "monthly-tone":
-            job, source = MonthlyToneJob(spark, args.output, _flags(tables, args)), tables.stream("section_texts")
+            job, source = MonthlyToneJob(spark, args.output, _flags(tables, args)), landing("section_texts")
         case "alerts":
-            job, source = ToneAlertJob(spark, args.output, _flags(tables, args)), tables.stream("section_texts")
+            job, source = ToneAlertJob(spark, args.output, _flags(tables, args)), landing("section_texts")
     job.start(source, args.interval).awaitTermination()
 
 
@@ -155,6 +157,7 @@ ARGUMENTS = {
     "--lexicon": {"help": "a word list as CSV, in place of the table tone_lexicon"},
     "--models": {"help": "a folder with the ONNX models finbert and polarity, in place of the table tone_weights"},
     "--across-files": {"action": "store_true", "help": "also remove rows that different data sets share"},
+    "--max-files-per-batch": {"type": int, "help": "work off a backlog in micro-batches of this many files"},
     "--interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
 }
 
@@ -170,7 +173,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     company: "cik --data --start-year --end-year --lexicon --models",
     cohort: "--data --output --lexicon --models",
     consolidate: "input --output --across-files",
-    stream: "job --data --output --interval --lexicon --models",
+    stream: "job --data --output --interval --max-files-per-batch --lexicon --models",
     query: "name --data --output",
 }
 

@@ -80,6 +80,24 @@ def _has_mixed_line_breaks(spark: SparkSession, path: str, header: Sequence[str
     return n_breaks > 0 and spark.read.text(path, lineSep="\n").take(n_breaks + 1)[-1].value.endswith("\r")
 
 
+def _text_records(spark: SparkSession, path: str, null_value: str, multi_line: bool) -> DataFrame:
+    """All cells as text, then the whole record if it is malformed, and its ``_place`` in file order.
+
+    A column without a name is called ``_cN``. Reading fails if the files' headers differ.
+    """
+    reader = spark.read.options(**CSV_DIALECT, nullValue=null_value, multiLine=multi_line)
+    header = reader.csv(path, header=False).first() or ()
+    if _has_mixed_line_breaks(spark, path, header):
+        reader = reader.option("lineSep", "\r\n")
+        header = reader.csv(path, header=False).first()
+    as_parsed = [null_value if name is None else name for name in header]
+    as_text = StructType([StructField(name, StringType()) for name in [*as_parsed, _MALFORMED]])
+    scan = reader.csv(path, schema=as_text, header=True, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    columns = (name or f"_c{position}" for position, name in enumerate(header))
+    return scan.select("*", place).toDF(*columns, _MALFORMED, "_place")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -96,14 +114,8 @@ def read_csv(
     the records in file order. Turn ``multi_line`` off for files without line breaks inside cells, so that
     a large file is read by many tasks.
     """
-    null_value = _UNUSED_CELL if keep_empty_strings else ""
-    reader = spark.read.options(**CSV_DIALECT, nullValue=null_value, multiLine=multi_line)
-    first = reader.csv(path, header=False).first() or ()
-    if _has_mixed_line_breaks(spark, path, first):
-        reader = reader.option("lineSep", "\r\n")
-        first = reader.csv(path, header=False).first()
-    header = [null_value if cell is None else cell for cell in first]
-    columns = [f"_c{place}" if name in ("", null_value) else name for place, name in enumerate(header)]
+    scan = _text_records(spark, path, _UNUSED_CELL if keep_empty_strings else "", multi_line)
+    columns = scan.drop(_MALFORMED, "_place").columns
     missing = [name for name in schema.fieldNames() if name not in columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}.")
@@ -111,12 +123,8 @@ def read_csv(
     if row_id in columns:
         kinds[row_id] = LongType()
 
-    as_text = StructType([StructField(name, StringType()) for name in [*header, _MALFORMED]])
-    scan = reader.csv(path, schema=as_text, header=True, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
     # Spark counts a record's cells only when all are read, so they are parsed once, ahead of any pruning.
-    records = materialize(scan.select("*", place).toDF(*columns, _MALFORMED, "_place"))
-
+    records = materialize(scan)
     values = {name: typed(named(name), kind) for name, kind in kinds.items()}
     reason = F.coalesce(
         F.when(F.col(_MALFORMED).isNotNull(), "wrong number of cells"),

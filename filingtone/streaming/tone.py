@@ -88,7 +88,7 @@ class ToneAlertJob(StreamJob):
         arrived = materialize(hits.select(*columns, "landed_at"))
 
         # Stored totals have no landing time, so each comes first in its company's order.
-        stored = self.history.read_before(batch_id)
+        stored = self.history.read_before(batch_id, matching=arrived.select(*_SERIES).distinct())
         timeline = arrived if stored is None else arrived.unionByName(stored, allowMissingColumns=True)
         running = {total: Running("sum", own) for total, own in _HISTORY.items()}
         compared = with_running(timeline, _SERIES, ["landed_at", "section_id"], **running).withColumns(

@@ -3,8 +3,9 @@
 import json
 
 from filingtone.cli import main
+from filingtone.streaming.filings import IndexJob
 from tests.compare import csv_rows
-from tests.samples import ID_HEADERS, REPORT, accession, document, index_json
+from tests.samples import ID_HEADERS, REPORT, accession, document, index_file, index_json
 
 
 def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, capsys):
@@ -37,3 +38,12 @@ def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, cap
     assert row["dataset"].startswith("panel_")
     assert json.loads(capsys.readouterr().out)["item1a_negative"] == 0.25
     assert spark.read.parquet(f"{tmp_path}/reports").count() == 1
+
+
+def test_a_backlog_is_streamed_in_batches(spark, table, tmp_path):
+    for number in (1, 2):
+        files = table("submission_files", index_file(number, 7, (number, "2020-03-01", "10-K")))
+        files.coalesce(1).write.parquet(f"{tmp_path}/data/submission_files.parquet", mode="append")
+    main(["stream", "index", "--data", f"{tmp_path}/data", "--output", f"{tmp_path}/live", "--max-files-per-batch=1"])
+    job = IndexJob(spark, f"{tmp_path}/live")
+    assert (job.index.read_before(1).count(), job.result().count()) == (1, 2)

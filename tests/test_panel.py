@@ -55,6 +55,14 @@ def test_loading_sets_bad_records_aside(spark, table, tmp_path):
     assert [row["reason"] for row in csv_rows(tmp_path / "bad")] == ["unreadable year", "wrong number of cells"]
 
 
+def test_files_with_swapped_columns_are_refused_rather_than_misread(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "a.csv").write_text(f"{ID_HEADERS},Ricavi 2019,Ricavi 2020\n7,A,0111,C1,2020,1,2\n")
+    (tmp_path / "export" / "b.csv").write_text(f"{ID_HEADERS},Ricavi 2020,Ricavi 2019\n8,B,0111,C1,2020,2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        reshape_export(spark, f"{tmp_path}/export", f"{tmp_path}/panel")
+
+
 def test_only_the_year_before_a_finished_companys_last_is_excluded(table):
     rows = [panel_row(year, "1", year) for year in (2018, 2019, 2020)]
     panel = table("company_panel", *rows, panel_row(1, "2", 2019))

@@ -1,11 +1,12 @@
 """The workspace and the tables that outlast a failure."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from filingtone.sources.csv_files import save_csv
+from filingtone.sources.csv_files import read_csv, save_csv
 from filingtone.sources.stored import UpsertTable, VersionedTable, save_table
 from filingtone.workspace import shared_folder
 from tests.compare import assert_rows
@@ -31,6 +32,14 @@ def test_a_write_replaces_earlier_output_but_nothing_else(spark, tmp_path, save)
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_any_text_survives_a_csv_exchange(spark, table, tmp_path):
+    marks = ["a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "é"]
+    texts = [None, "x" * 100_000, *("".join(text) for n in range(4) for text in product(marks, repeat=n))]
+    rows = table("first string, n int, last string", *((text, n, text) for n, text in enumerate(texts)))
+    assert_rows(save_csv(rows, str(tmp_path)), rows)
+    assert_rows(read_csv(spark, str(tmp_path), rows.schema, keep_empty_strings=True).accepted, rows)
+
+
 def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
