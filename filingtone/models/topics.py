@@ -6,8 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.sources.stored import save_table
-from filingtone.workspace import materialize, new_folder
+from filingtone.workspace import materialize, materialize_table
 
 ITERATIONS = 20
 MIN_SECTIONS_PER_ITERATION = 1000
@@ -29,7 +28,7 @@ def topic_mixes(
     telling words has no topics and gives no rows.
     """
     keys = tokenized.drop("tokens").columns
-    corpus = save_table(tokenized, new_folder(tokenized.sparkSession, "tokens"))
+    corpus = materialize_table(tokenized)
     n_sections = corpus.count()
     vocabulary = topic_vocabulary(corpus, n_sections, vocabulary_size)
     if not vocabulary:

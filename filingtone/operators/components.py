@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.operators.joins import lookup_join
-from filingtone.workspace import materialize
+from filingtone.workspace import materialize_table
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     of a node in one place.
     """
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b), F.least(a, b)).toDF("node", "neighbour")
-    edges = materialize(edges.distinct())
+    edges = materialize_table(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_table(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")

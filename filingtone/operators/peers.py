@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import keep_if
 from filingtone.operators.joins import broadcast_if_small, lookup_join
-from filingtone.workspace import materialize
+from filingtone.workspace import materialize, materialize_table
 
 SEED_TERMS = 40
 COMPANIES_PER_BUCKET = 10_000
@@ -93,13 +93,13 @@ def nearest_peers(tokenized: DataFrame, n_peers: int = 5, min_gain: float = 0.02
     less than the share ``min_gain``.
     """
     sets = materialize(term_sets(tokenized))
-    graph = materialize(_best(_measure(_seed_pairs(sets), sets), n_peers))
+    graph = materialize_table(_best(_measure(_seed_pairs(sets), sets), n_peers))
     previous, total = 0.0, _total(graph)
     while total > previous * (1 + min_gain):
         known = graph.drop("place")
         near = known.unionByName(_best(_reversed(known), n_peers).drop("place"))
         onward = known.select(F.col("section_id").alias("via"), "peer_id")
         candidates = near.select("section_id", F.col("peer_id").alias("via")).join(onward, "via")
-        graph = materialize(_best(known.unionByName(_measure(candidates, sets)).distinct(), n_peers))
+        graph = materialize_table(_best(known.unionByName(_measure(candidates, sets)).distinct(), n_peers))
         previous, total = total, _total(graph)
     return graph

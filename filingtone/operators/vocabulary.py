@@ -11,8 +11,7 @@ from filingtone.functions.arrays import shifted, vector_size
 from filingtone.operators.joins import lookup_join
 from filingtone.operators.lexicon import flag_terms
 from filingtone.operators.tokens import count_terms
-from filingtone.sources.stored import save_table
-from filingtone.workspace import materialize, new_folder
+from filingtone.workspace import materialize, materialize_table
 
 # Wordings with which auditors and managers disclose that a company may not survive.
 WARNING_PHRASES = ("going concern", "substantial doubt", "material weakness", "covenant violation", "chapter 11")
@@ -138,7 +137,7 @@ def text_changes(tokenized: DataFrame) -> DataFrame:
     """
     vector = F.struct(F.array_join("tokens", " ").alias("text"), vector_size(F.col("tokens")).alias("size"))
     vectors = tokenized.withColumn("tokens", F.sort_array("tokens")).withColumn("vector", vector).drop("tokens")
-    sections = save_table(vectors, new_folder(tokenized.sparkSession, "token-vectors"))
+    sections = materialize_table(vectors)
     by_id = sections.select("section_id", "vector")
     with_old = lookup_join(_predecessors(sections), by_id.toDF("previous_id", "old"), ["previous_id"])
     pairs = with_old.join(by_id.toDF("section_id", "new"), "section_id").withColumn(

@@ -36,3 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, readable by column, and of a size that Spark knows.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies, until
+    after a dozen steps the optimizer is busy with numbers of millions of digits.
+    """
+    path = new_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """The general operators against brute force, with one group that spans several tasks."""
 
 import random
+import re
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -108,6 +109,11 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, setting):
     assert "Broadcast" not in plan(1000)
 
 
+def test_the_size_estimate_does_not_snowball_from_step_to_step(spark, capsys):
+    component_roots(spark.range(40).selectExpr("id AS a", "id + 1 AS b"), "a", "b").explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 def test_components_of_long_chains_stars_and_cycles(table):
     nodes = random.Random(4).sample(range(10_000), 400)
     chain, star, cycle = nodes[:200], nodes[200:390], nodes[390:]
