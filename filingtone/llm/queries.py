@@ -3,14 +3,24 @@
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as Parquet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingtone.llm.class_model import ClassModel
 from filingtone.llm.decontamination import Decontaminator
 from filingtone.llm.exact_dedup import exact_copies
+from filingtone.llm.pieces import PieceTokenizer
 from filingtone.llm.simhash import near_copies
+from filingtone.llm.substring_dedup import remove_repeats
 from filingtone.sources.tables import Tables
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def _fold(n_folds: int) -> Column:
+    """A document's fold, which depends on its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of identical texts, of which the one with the largest id stays."""
@@ -35,3 +45,29 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the digests of its ids between the begin and end ids and of the text they decode to."""
+    tokenizer = PieceTokenizer(PIECE_MODEL)
+    decoded = tokenizer.decode(tokenizer.encode(Tables(spark, data_dir)["documents"], packed=True))
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability and perplexity under a class trigram model of nine tenths of them."""
+    docs, held_out = Tables(spark, data_dir)["documents"], _fold(10).eqNullSafe(0)
+    scores = ClassModel.fit(docs.where(~held_out)).score(docs, added_count=0.1)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, what goes because a document with a smaller id has the same 50 bytes, and what is left."""
+    return remove_repeats(Tables(spark, data_dir)["documents"], min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
@@ -27,3 +27,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 @pytest.fixture(scope="session")
 def corpus_dir(samples: str) -> str:
     return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def corpus_rows(spark: SparkSession, corpus_dir: str) -> list[tuple[int, str]]:
+    return sorted(map(tuple, spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text").collect()))

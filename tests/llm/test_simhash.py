@@ -40,9 +40,8 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
-def test_query_matches_brute_force(spark, corpus_dir):
-    rows = spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text").collect()
-    expected = [(doc_id, f"{bits:016x}", root, kept) for doc_id, bits, root, kept in brute_force(rows)]
+def test_query_matches_brute_force(spark, corpus_dir, corpus_rows):
+    expected = [(doc_id, f"{bits:016x}", root, kept) for doc_id, bits, root, kept in brute_force(corpus_rows)]
     assert_rows(queries.simhash_near_dedup(spark, corpus_dir), expected)
 
 
