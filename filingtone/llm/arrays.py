@@ -1,7 +1,9 @@
 """NumPy helpers for tasks: ragged arrays, grouping, and a compact form for sending arrays through a shuffle."""
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,17 @@ import zstandard
 _HEADER = "<3sI"
 
 
+class Dictionary(defaultdict):
+    """Numbers words in the order in which they first appear."""
+
+    def __init__(self) -> None:
+        super().__init__(count().__next__)
+
+    def codes(self, words: Sequence[bytes]) -> np.ndarray:
+        """The number of each word; new words are added."""
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

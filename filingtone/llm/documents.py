@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.cells import named
 from filingtone.operators.joins import select_rows
-from filingtone.sources.tables import spread
+from filingtone.sources.tables import small_table, spread
 from filingtone.workspace import materialize_table
 
 
@@ -31,6 +31,30 @@ def shard_count(rows: DataFrame, load: float = 0, load_per_shard: float = 1) ->
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(load / load_per_shard))
 
 
+def sample_ids(rows: DataFrame, n: int) -> list[int]:
+    """Up to ``n`` distinct ``doc_id`` values, in the order of their hash, so that every run draws the same."""
+    ids = rows.select("doc_id").dropna().distinct()
+    return [doc_id for (doc_id,) in ids.orderBy(F.xxhash64("doc_id")).take(n)]
+
+
+def fetch_texts(texts: DataFrame, doc_ids: list[int], max_bytes: int) -> dict[int, bytes]:
+    """Whole texts for training, by id. In the order given, each is taken that still fits into ``max_bytes``.
+
+    Of several texts with one id, the one that sorts first counts.
+    """
+
+    def listed(ids: list[int]) -> DataFrame:
+        return F.broadcast(small_table(texts.sparkSession, list(zip(ids)), "doc_id long"))
+
+    found = materialize_table(texts.join(listed(doc_ids), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
+    sizes, fitting = dict(found.select("doc_id", F.length("text")).collect()), []
+    for doc_id in doc_ids:
+        if sizes.get(doc_id, math.inf) <= max_bytes:
+            fitting.append(doc_id)
+            max_bytes -= sizes[doc_id]
+    return {doc_id: bytes(text) for doc_id, text in sorted(found.join(listed(fitting), "doc_id").collect())}
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``text_hash``, ``kept``; one per row) keeps.
 

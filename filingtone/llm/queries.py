@@ -6,15 +6,27 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conve
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingtone.llm.chat import format_conversations
 from filingtone.llm.class_model import ClassModel
 from filingtone.llm.decontamination import Decontaminator
 from filingtone.llm.exact_dedup import exact_copies
 from filingtone.llm.pieces import PieceTokenizer
+from filingtone.llm.pii.detector import PiiDetector
 from filingtone.llm.simhash import near_copies
 from filingtone.llm.substring_dedup import remove_repeats
+from filingtone.llm.toxicity import THRESHOLD, ToxicityModel
+from filingtone.llm.url_filter import Rule, judge_urls, path_of
+from filingtone.operators.joins import lookup_join
 from filingtone.sources.tables import Tables
 
 PIECE_MODEL = "piece_bpe_32k.model"
+TOXICITY_TEST_FOLD = 2
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def _fold(n_folds: int) -> Column:
@@ -33,6 +45,37 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).drop("text_hash")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the rules or else by its path template.
+
+    Pages have no labels of their own. One whose last path segment is the id of a labelled document takes that
+    document's: it is bad if of low quality or toxic.
+    """
+    tables = Tables(spark, data_dir)
+    labels = tables["labels"].groupBy("doc_id").agg(F.max(F.expr("greatest(quality = 0, toxic = 1)")).alias("bad"))
+    shown = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(?:\.html?|/)?\z", 1).try_cast("long")
+    pages = tables["pages"].select("page_id", "url", shown.alias("doc_id"))
+    return judge_urls(lookup_join(pages, labels, ["doc_id"], "left"), URL_RULES)
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation that isn't the start of a longer one or a copy, as ChatML with the assistant's spans."""
+    return format_conversations(Tables(spark, data_dir)["conversations"])
+
+
+def toxicity_model(tables: Tables) -> ToxicityModel:
+    """The model of a data folder's labels, without those of the held-out quarter."""
+    return ToxicityModel.fit(tables["documents"], tables["labels"].where(_fold(4) != TOXICITY_TEST_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether that reaches the threshold."""
+    tables = Tables(spark, data_dir)
+    held_out = _fold(4).eqNullSafe(TOXICITY_TEST_FOLD).alias("held_out")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return toxicity_model(tables).score(tables["documents"]).select("doc_id", held_out, "score", predicted)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words that ten-word windows of benchmark items cover, and which items those are."""
     tables = Tables(spark, data_dir)
@@ -62,6 +105,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the counts and digest of its strict matches, and all spans including the trees'."""
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, strict = Tables(spark, data_dir)["documents"], F.filter("spans", lambda span: span.strict)
+    counts = map(count, ("email", "ip", "card", "phone"))
+    digests = F.sha2(listing(strict), 256).alias("base_sha256"), listing(F.col("spans")).alias("spans")
+    return PiiDetector.bootstrap(docs).find(docs).select("doc_id", *counts, *digests)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, what goes because a document with a smaller id has the same 50 bytes, and what is left."""
     return remove_repeats(Tables(spark, data_dir)["documents"], min_bytes=50).select(

@@ -36,3 +36,19 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
     sha256(coalesce(item_ids, '')) AS items_sha256, found.doc_id IS NOT NULL AS contaminated
 FROM texts LEFT JOIN found USING (doc_id)
 """
+
+URL_RULE_MATCHES_SQL = """
+WITH rules(verdict, domain, prefix) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+        ('allow', 'org', '/fr/')
+),
+parts AS (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule,
+    arg_max(verdict, length(domain || prefix)) AS verdict
+FROM parts JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
+GROUP BY ALL
+"""

@@ -5,10 +5,9 @@ dictionaries travel: a word goes to the shard of its hash once per block, howeve
 over its packets and holds just its own distinct words.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, count, groupby, repeat
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -17,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.llm.arrays import flatten_strings, groups, offsets_of, pack, run_starts, string_array, unpack
+from filingtone.llm.arrays import Dictionary, flatten_strings, groups, offsets_of, pack, run_starts, string_array, unpack
 from filingtone.llm.blocks import arrow_schema, each_row, store_blocks, with_answers
 from filingtone.llm.documents import shard_count
 
@@ -36,16 +35,6 @@ def _hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_HASH_SEED)), np.uint64, len(words)).view(np.int64)
 
 
-class _Dictionary(defaultdict):
-    """Numbers words in the order in which they first appear."""
-
-    def __init__(self) -> None:
-        super().__init__(count().__next__)
-
-    def codes(self, words: Sequence[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
-
-
 @dataclass(frozen=True)
 class WordBlock:
     """Documents of ``lengths`` words each. ``codes`` gives every occurrence's position in ``words``."""
@@ -57,7 +46,7 @@ class WordBlock:
 
     @staticmethod
     def encode(documents: Iterable[Sequence[bytes]]) -> dict:
-        dictionary = _Dictionary()
+        dictionary = Dictionary()
         coded = [dictionary.codes(words) for words in documents]
         codes = np.concatenate(coded)
         # Small codes for frequent words compress well.
@@ -91,7 +80,7 @@ def _sum_cells(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 
 def _shard_totals(rows: Iterator[dict], width: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """A shard's words with their rows of counts, a few at a time."""
-    dictionary, parts, n_waiting = _Dictionary(), [], 0
+    dictionary, parts, n_waiting = Dictionary(), [], 0
     for row in rows:
         lengths, data, n_cells, columns, counts = unpack(row["packet"])
         codes = dictionary.codes(string_array(lengths, data).to_pylist()).astype(np.int64)
