@@ -1,49 +1,62 @@
-"""Recurring themes of a kind of section, by latent Dirichlet allocation."""
+"""Recurring themes of a kind of section, by latent Dirichlet allocation.
 
+Every token is hashed into the features, so no vocabulary is gathered or cut, and every iteration of the
+expectation-maximisation covers every section.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingtone.workspace import materialize, materialize_table
 
-ITERATIONS = 20
-MIN_SECTIONS_PER_ITERATION = 1000
+ITERATIONS = 40
+N_FEATURES = 2**18
+
 
+def _hashed(tokenized: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES).transform(tokenized)
 
-def topic_vocabulary(tokenized: DataFrame, n_sections: int, size: int) -> list[str]:
-    """The ``size`` most widely used tokens with a letter, leaving out those in over half of the sections."""
-    uses = tokenized.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
-    telling = uses.where((F.col("count") <= max(1, n_sections / 2)) & F.col("token").rlike(r"\p{L}"))
-    return [row.token for row in telling.orderBy(F.desc("count"), "token").take(size)]
 
+def _top_words(corpus: DataFrame, counts: np.ndarray, n_words: int) -> list[str]:
+    """Each topic's most typical words, from the expected ``counts`` of each feature in each topic.
 
-def topic_mixes(
-    tokenized: DataFrame, n_topics: int = 10, vocabulary_size: int = 5000, n_words: int = 8, seed: int = 1
-) -> DataFrame:
+    A word ranks by its uses in the topic times the logarithm of how much likelier it is there than anywhere.
+    """
+    used = np.flatnonzero(counts.sum(axis=1))
+    shares = counts[used] / counts[used].sum(axis=1, keepdims=True)
+    typical = shares * np.log(np.maximum(shares, np.finfo(float).tiny) / (counts.sum(axis=0) / counts.sum()))
+    by_feature = corpus.sparkSession.createDataFrame(pa.table({"feature": used, "typical": list(typical)}))
+
+    words = corpus.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    feature = F.unwrap_udt("features")["indices"][0]
+    hashed = _hashed(words.withColumn("tokens", F.array("token"))).withColumn("feature", feature)
+    # The table has at most N_FEATURES rows of one number per topic.
+    placed = hashed.join(F.broadcast(by_feature), "feature")
+    ranking = Window.partitionBy("topic").orderBy(F.desc(F.col("count") * F.col("weight")), "token")
+    ranked = placed.select("token", "count", F.posexplode("typical").alias("topic", "weight"))
+    best = ranked.select("topic", F.row_number().over(ranking).alias("place"), "token").where(f"place <= {n_words}")
+    listed = sorted(best.collect())
+    return [" ".join(row.token for row in listed if row.topic == topic) for topic in range(counts.shape[1])]
+
+
+def topic_mixes(tokenized: DataFrame, n_topics: int = 10, n_words: int = 8, seed: int = 1) -> DataFrame:
     """One row per section and ``topic``, with the topic's ``weight`` in the section and its ``top_words``.
 
-    A section's weights add up to 1; they are equal if it has no word of the vocabulary. A corpus without
-    telling words has no topics and gives no rows.
+    A section's weights add up to 1. An empty corpus has no topics and gives no rows.
     """
     keys = tokenized.drop("tokens").columns
     corpus = materialize_table(tokenized)
-    n_sections = corpus.count()
-    vocabulary = topic_vocabulary(corpus, n_sections, vocabulary_size)
-    if not vocabulary:
-        no_topic = {"topic": F.lit(0), "weight": F.lit(0.0), "top_words": F.lit("")}
-        return corpus.where(F.lit(False)).select(*keys).withColumns(no_topic)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    vectors = materialize(counter.transform(corpus).drop("tokens"))
-    # Online learning works through the corpus in mini-batches that together are at least its size.
-    batch_share = min(1.0, max(1 / ITERATIONS, MIN_SECTIONS_PER_ITERATION / n_sections))
-    model = LDA(k=n_topics, seed=seed, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0).fit(vectors)
-
-    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:n_words].T
-    labels = [" ".join(vocabulary[term] for term in terms) for terms in strongest]
-    mix = vector_to_array("topicDistribution")
-    weights = F.when(F.array_max(mix) > 0, mix).otherwise(F.array_repeat(F.lit(1 / n_topics), n_topics))
-    mixes = model.transform(vectors).select(*keys, F.posexplode(weights).alias("topic", "weight"))
-    return mixes.withColumn("top_words", F.lit(labels)[F.col("topic")])
+    if corpus.isEmpty():
+        return corpus.select(*keys).withColumns({"topic": F.lit(0), "weight": F.lit(0.0), "top_words": F.lit("")})
+
+    vectors = materialize(_hashed(corpus).drop("tokens"))
+    priors = {"docConcentration": [1.1], "topicConcentration": 1.001}
+    model = LDA(k=n_topics, seed=seed, maxIter=ITERATIONS, optimizer="em", **priors).fit(vectors).toLocal()
+    labels = _top_words(corpus, model.topicsMatrix().toArray(), n_words)
+    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
+    return model.transform(vectors).select(*keys, weights).withColumn("top_words", F.lit(labels)[F.col("topic")])

@@ -26,38 +26,40 @@ def cooccurrences(tokenized: DataFrame, reach: int) -> DataFrame:
     return unordered.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "context"), F.col("count").alias("n"))
 
 
-def word_vectors(pairs: DataFrame, min_contexts: int) -> DataFrame:
-    """``(word, context, weight)`` for the words that were seen with at least ``min_contexts`` neighbours."""
-    totals = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")).where(F.col("n_word") >= min_contexts))
+def word_vectors(pairs: DataFrame) -> DataFrame:
+    """``(word, context, weight)`` for every word, with ``n_word``, the number of neighbours it was seen with."""
+    totals = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")))
     contexts = totals.select(F.col("word").alias("context"), (F.col("n_word") ** CONTEXT_SMOOTHING).alias("mass"))
     expected = F.col("n_word") * F.col("mass") / contexts.agg(F.sum("mass")).scalar()
     counted = lookup_join(lookup_join(pairs, contexts, ["context"]), totals, ["word"])
     weighted = counted.withColumn("weight", F.ln(F.col("n") / expected))
-    return weighted.where(F.col("weight") > 0).select("word", "context", "weight")
+    return weighted.where(F.col("weight") > 0).select("word", "context", "weight", "n_word")
 
 
 def propose_words(
-    tokenized: DataFrame, flags: DataFrame, limit: int = 25, reach: int = 2, min_contexts: int = 20
+    tokenized: DataFrame, flags: DataFrame, limit: int = 25, reach: int = 2, prior_contexts: int = 20
 ) -> DataFrame:
     """Per category, the ``limit`` unlisted words whose vectors are closest to the mean of its own words'.
 
-    Returns ``(category, place, word, similarity)``, where the similarity is a cosine. Only words of
-    letters are proposed.
+    Returns ``(category, place, word, similarity)``, where the similarity is a cosine times the word's
+    reliability: ``n / (n + prior_contexts)`` after ``n`` neighbours. A listed word counts by its reliability too.
+    All tokens serve as contexts, and only words of letters are proposed.
     """
-    vectors = materialize(word_vectors(materialize(cooccurrences(tokenized, reach)), min_contexts))
-    weight = F.col("weight")
+    vectors = materialize(word_vectors(materialize(cooccurrences(tokenized, reach))))
+    weight, reliability = F.col("weight"), F.col("n_word") / (F.col("n_word") + prior_contexts)
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(weight**2)).alias("length"))
     seeds = lookup_join(vectors, lengths.join(flags.where(F.greatest(*CATEGORIES) > 0), "word"), ["word"])
-    directions = (F.sum(F.col(c) * weight / F.col("length")).alias(c) for c in CATEGORIES)
+    directions = (F.sum(F.col(c) * reliability * weight / F.col("length")).alias(c) for c in CATEGORIES)
     centres = materialize(seeds.groupBy("context").agg(*directions))
     centre_lengths = centres.agg(*(F.sqrt(F.sum(F.col(c) ** 2)).alias(c) for c in CATEGORIES)).first()
 
-    def cosine(category: str) -> Column:
-        return F.try_divide(F.sum(weight * F.col(category)), F.sqrt(F.sum(weight**2)) * F.lit(centre_lengths[category]))
+    def similarity(category: str) -> Column:
+        lengths = F.sqrt(F.sum(weight**2)) * F.lit(centre_lengths[category])
+        return F.try_divide(F.sum(reliability * weight * F.col(category)), lengths)
 
     candidates = vectors.where(F.col("word").rlike(r"^\p{L}+\z")).join(flags, "word", "left_anti")
     unlisted = lookup_join(candidates, centres, ["context"], "left")
-    scores = unlisted.groupBy("word").agg(*(cosine(c).alias(c) for c in CATEGORIES))
+    scores = unlisted.groupBy("word").agg(*(similarity(c).alias(c) for c in CATEGORIES))
     similar = scores.unpivot("word", CATEGORIES, "category", "similarity").where(F.col("similarity") > 0)
     place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("similarity"), "word"))
     return similar.select("category", place.alias("place"), "word", "similarity").where(F.col("place") <= limit)

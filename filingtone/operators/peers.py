@@ -1,7 +1,7 @@
 """Each section's most similar sections of other companies, by an approximate nearest-neighbour search.
 
-Comparing all sections of a year is quadratic. Instead, sections that agree on their smallest term hashes
-are compared first, and the result is refined by NN-descent (Dong, Charikar and Li, 2011): a peer's peers
+Comparing all sections of a year is quadratic. Instead, sections whose MinHash sketches of all their terms
+agree are compared first, and the result is refined by NN-descent (Dong, Charikar and Li, 2011): a peer's peers
 are likely peers. Each step does a fixed amount of work per section, and all similarities are exact.
 """
 
@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import keep_if
 from filingtone.operators.joins import broadcast_if_small, lookup_join
+from filingtone.operators.ordered import with_row_numbers
 from filingtone.workspace import materialize, materialize_table
 
-SEED_TERMS = 40
-COMPANIES_PER_BUCKET = 10_000
+N_BANDS, HASHES_PER_BAND = 40, 3
 
 _ENDS = (("section_id", "peer_id"), ("peer_id", "section_id"))
 
 
 def term_sets(tokenized: DataFrame, max_share: float = 0.25) -> DataFrame:
-    """Each section's ``n_terms``, and in hash order those ``terms`` that another section has too.
+    """Each section's ``n_terms``, and those ``terms`` that another section has too.
 
     Terms are the distinct tokens that occur in at most ``max_share`` of the sections of the filing year.
     """
     hashes = F.transform(F.array_distinct("tokens"), lambda token: F.xxhash64(token)).alias("hashes")
     hashed = materialize(tokenized.select("section_id", "cik", F.year("filing_date").alias("year"), hashes))
     postings = hashed.select("section_id", "cik", "year", F.explode("hashes").alias("term"))
-    year_sizes = broadcast_if_small(hashed.groupBy("year").agg(F.count("*").alias("n_sections")))
+    year_sizes = broadcast_if_small(materialize(hashed.groupBy("year").agg(F.count("*").alias("n_sections"))))
     frequencies = postings.groupBy("year", "term").agg(F.count("*").alias("frequency"))
     telling = frequencies.join(year_sizes, "year").where(F.col("frequency") <= max_share * F.col("n_sections"))
-    shared = F.sort_array(F.collect_list(F.when(F.col("frequency") > 1, F.struct("term", "frequency"))))
+    shared = F.collect_list(F.when(F.col("frequency") > 1, F.col("term")))
     return (
         lookup_join(postings, telling, ["year", "term"])
         .groupBy("section_id", "cik", "year")
@@ -38,20 +38,23 @@ def term_sets(tokenized: DataFrame, max_share: float = 0.25) -> DataFrame:
 
 
 def _seed_pairs(sets: DataFrame) -> DataFrame:
-    """Under each of its first terms, pair a section with the two companies whose next terms are closest."""
-    following = F.slice("terms.term", F.col("place") + 2, 2).alias("following")
-    bucket = F.pmod(F.xxhash64("cik"), F.ceil(F.col("seed.frequency") / COMPANIES_PER_BUCKET)).alias("bucket")
-    seeds = sets.select("*", F.posexplode(F.slice("terms", 1, SEED_TERMS)).alias("place", "seed")).select(
-        "section_id", "cik", "year", "seed.term", bucket, following
-    )
+    """In each band, pair a section with the two companies that are next to it in the order of the sketches.
+
+    The order is one range-partitioned sequence, so it doesn't matter how many sections share a smallest hash.
+    """
+    banded = sets.where(F.size("terms") > 0).withColumn("band", F.explode(F.lit(list(range(N_BANDS)))))
+    hashes = F.sort_array(F.transform("terms", lambda term: F.xxhash64(term, "band")))
+    seeds = banded.select("section_id", "cik", "year", "band", F.slice(hashes, 1, HASHES_PER_BAND).alias("sketch"))
+    shelf = F.struct("year", "band", F.col("sketch")[0].alias("smallest"))
+    seeds = materialize_table(seeds.withColumn("shelf", shelf))
     # One section stands for its company, so a filer of many like reports doesn't crowd out the others.
-    shelf = ["year", "term", "bucket"]
-    pick = F.struct("following", F.xxhash64("section_id", "term"), "section_id")
-    companies = seeds.groupBy(*shelf, "cik").agg(F.min(pick).alias("pick"))
-    order = Window.partitionBy(*shelf).orderBy("pick")
-    beside = F.array(F.lag("pick.section_id").over(order), F.lead("pick.section_id").over(order))
-    paired = lookup_join(seeds, companies.select(*shelf, "cik", beside.alias("beside")), [*shelf, "cik"])
-    return paired.select("section_id", F.explode("beside").alias("peer_id")).dropna()
+    pick = F.struct("sketch", F.xxhash64("section_id", "band"), "section_id")
+    companies = seeds.groupBy("shelf", "cik").agg(F.min(pick).alias("pick"))
+    ordered = materialize_table(with_row_numbers(companies, ["shelf", "pick"], "place"))
+    beside = F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place")
+    offers = ordered.select("shelf", beside, F.col("pick.section_id").alias("peer_id"))
+    neighbours = ordered.join(offers, ["shelf", "place"]).select("shelf", "cik", "peer_id")
+    return seeds.join(neighbours, ["shelf", "cik"]).select("section_id", "peer_id")
 
 
 def _reversed(pairs: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def _reversed(pairs: DataFrame) -> DataFrame:
 def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of different companies that share a term, in both directions, with their similarity."""
     unordered = pairs.select(F.least("section_id", "peer_id"), F.greatest("section_id", "peer_id"))
-    own = sets.select("section_id", "cik", "n_terms", F.col("terms.term").alias("terms"))
+    own = sets.select("section_id", "cik", "n_terms", "terms")
     other = own.toDF("peer_id", "peer_cik", "peer_n_terms", "peer_terms")
     similarity = F.size(F.array_intersect("terms", "peer_terms")) / F.sqrt(F.col("n_terms") * F.col("peer_n_terms"))
     directions = F.array(*(F.struct(F.col(a).alias("section_id"), F.col(b).alias("peer_id")) for a, b in _ENDS))
