@@ -1,5 +1,6 @@
 """HTML to plain text. The input may be a slice that starts or ends in the middle of a tag."""
 
+from functools import reduce
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
@@ -8,9 +9,22 @@ from pyspark.sql import functions as F
 from filingtone.functions.arrays import let, literal
 from filingtone.functions.text import collapse_spaces, strip
 
-_TAG = "<[A-Za-z/!?][^>]*+>"
-_MARKUP = r"(?is)<(?:(script|style)(?![^\s/>]).*?</\1\s*>|!--.*?-->|[a-z/!?][^>]*+>)"
-_LINK = r"(?is)<a(?:\s[^>]*+)?>(.*?)</a\s*>"
+# A tag that is never closed is text up to the end. The last group keeps it, so that it is searched only once.
+_TAG = r"<[A-Za-z/!?][^>]*+>|(<[A-Za-z/!?][^>]*+)"
+_MARKUP = rf"(?is)<(?:(script|style)(?![^\s/>]).*?</\1\s*>|!--.*?-->)|{_TAG}"
+_LINK = r"(?is)\A(?>.*?<a(?=[\s>]))[^>]*+>(.*?)</a\s*>"
+
+# Comments, scripts and styles that open behind their last closer are ordinary tags. Each pattern skips to that
+# closer, and matches the openers after it so that its groups spell such a tag.
+_OPENER = "(?i)<(?:!--|script|style)"
+_UNCLOSED = (
+    r"(?s)(\A.*-->)|(<!)-{2,}+([^>]*+>)|(<!--[^>]*+)",
+    *(
+        rf"(?is)(\A.*</{name}\s*>)|(<s){name[1:]}(?=[\s/>])([^>]*+>)|(<{name}(?=[\s/])[^>]*+)"
+        for name in ("script", "style")
+    ),
+)
+_FEW_OPENERS = 16
 
 _DECIMAL_ENTITY = r"^#0*(\d{1,7})\z"
 _HEX_ENTITY = r"^#[xX]0*(\p{XDigit}{1,6})\z"
@@ -59,11 +73,18 @@ def decode_entities(text: Column | str) -> Column:
     return F.array_join(pieces, "")
 
 
+def _without_unclosed_openers(html: Column) -> Column:
+    """The same visible text. Each unclosed opener costs a search to the end, which many would make quadratic."""
+    respelled = reduce(lambda text, pattern: F.regexp_replace(text, pattern, "$1$2$3$4"), _UNCLOSED, html)
+    return F.when(F.regexp_count(html, F.lit(_OPENER)) > _FEW_OPENERS, respelled).otherwise(html)
+
+
 def plain_text(html: Column | str) -> Column:
     """The visible text on one line. Tags, comments, scripts and styles all count as white space."""
-    return collapse_spaces(decode_entities(F.regexp_replace(html, _MARKUP, " ")))
+    html = _without_unclosed_openers(F.col(html) if isinstance(html, str) else html)
+    return collapse_spaces(decode_entities(F.regexp_replace(html, _MARKUP, "$2 ")))
 
 
 def first_link_text(html: Column) -> Column:
     """The trimmed text of a page's first link, or null if it has no link."""
-    return F.when(html.rlike(_LINK), strip(F.regexp_replace(F.regexp_extract(html, _LINK, 1), _TAG, "")))
+    return F.when(html.rlike(_LINK), strip(F.regexp_replace(F.regexp_extract(html, _LINK, 1), _TAG, "$1")))

@@ -2,60 +2,80 @@
 
 A registry name is cut into equal segments. Two edits touch at most two of them, so a matching name holds
 all the others unchanged. Both sides therefore hash what is left when two segments are taken out, and only
-names with a common hash are compared. They agree in most of their characters, so a frequent suffix such as
-``HOLDINGS INC`` doesn't bring them together. No true match is missed.
+names with a common hash are compared. A family of names, such as a sponsor's trusts, may differ only in the two
+segments that were taken out; those are then cut in the same way, until few names share a hash. No true match is
+missed.
 """
 
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.functions.arrays import literal
+from filingtone.functions.arrays import keep_if, literal
 from filingtone.functions.names import folded_name
 from filingtone.operators.companies import with_valid_cik
-from filingtone.workspace import materialize
+from filingtone.operators.joins import lookup_join, many_to_many_join
+from filingtone.workspace import materialize, materialize_table
 
 MAX_DISTANCE = 2
 SEGMENTS = 8
+NAMES_PER_SIGNATURE = 32
 
 
-def _signatures(names: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """A hash of each name without each pair of segments, had these two grown by each of ``growths``."""
+def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Take each pair of segments out of each ``rest``, had these two grown by each of ``growths``.
+
+    What stays is hashed into the ``signature``, and the two segments become the new ``rest``.
+    """
     cuts = [
         {"a": a, "b": b, "a_growth": a_growth, "b_growth": b_growth}
         for a, b in combinations(range(SEGMENTS), 2)
         for a_growth, b_growth in growths
     ]
-    cut_names = names.select(name, F.inline(literal(cuts, "array<struct<a int, b int, a_growth int, b_growth int>>")))
+    # The names are few bytes before they are cut, so their size must not decide the number of tasks.
+    distinct = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "name").distinct()
+    cut_names = distinct.select("*", F.inline(literal(cuts, "array<struct<a int, b int, a_growth int, b_growth int>>")))
 
-    text, a, b = F.col(name), F.col("a"), F.col("b")
+    text, a, b = F.col("rest"), F.col("a"), F.col("b")
     after_a, after_b = F.col("a_growth"), F.col("a_growth") + F.col("b_growth")
     original_length = F.length(text) - after_b
 
-    def kept(first: Column, end: Column, shift: Column) -> Column:
-        start, stop = (F.floor(segment * original_length / SEGMENTS) for segment in (first, end))
-        return F.substr(text, start + shift + 1, stop - start)
+    def bound(segment: Column, shift: Column | int) -> Column:
+        return F.floor(segment * original_length / SEGMENTS) + shift
 
-    pieces = (kept(F.lit(0), a, F.lit(0)), kept(a + 1, b, after_a), kept(b + 1, F.lit(SEGMENTS), after_b))
-    return cut_names.select(name, F.xxhash64(original_length, a, b, *pieces).alias("signature"))
+    bounds = F.lit(0), bound(a, 0), bound(a + 1, after_a), bound(b, after_a), bound(b + 1, after_b), F.length(text)
+    pieces = [F.substr(text, start + 1, stop - start) for start, stop in pairwise(bounds)]
+    signature = F.xxhash64("signature", original_length, a, b, *pieces[::2])
+    return cut_names.select("name", signature.alias("signature"), F.concat(*pieces[1::2]).alias("rest"))
 
 
-def close_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
-    """All ``(asked, listed, distance)`` within two edits, from two one-column tables of names."""
+def candidate_pairs(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``(asked, listed)`` that share a signature, once per signature, from two one-column tables of names."""
     changes = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
     growths = [(a, b) for a, b in product(changes, changes) if abs(a) + abs(b) <= MAX_DISTANCE]
-    n_tasks = asked.sparkSession.sparkContext.defaultParallelism
-    # The names are few bytes before they are cut, so their size must not decide the number of tasks.
-    asked, listed = (
-        names.toDF(name).dropna().repartition(n_tasks, name).distinct()
-        for names, name in ((asked, "asked"), (listed, "listed"))
-    )
-    candidates = _signatures(asked, "asked", growths).join(
-        _signatures(listed, "listed", [(0, 0)]).hint("merge"), "signature"
-    )
-    measured = candidates.select("asked", "listed", F.levenshtein("asked", "listed").alias("distance"))
-    return measured.where(F.col("distance") <= MAX_DISTANCE).distinct()
+    uncut = {"signature": F.lit(0), "rest": F.col("name")}
+    asked, listed = (names.toDF("name").dropna().withColumns(uncut) for names in (asked, listed))
+    # A rest of two characters matches any other such rest, so cutting it again would separate nothing.
+    is_crowded = (F.count("*") > NAMES_PER_SIGNATURE) & (F.max(F.length("rest")) > MAX_DISTANCE)
+    levels = []
+    while not levels or not listed.isEmpty():
+        listed = _signatures(listed, [(0, 0)])
+        groups = materialize_table(listed.groupBy("signature").agg(is_crowded.alias("crowded")))
+        sides = [lookup_join(side, groups, ["signature"]) for side in (_signatures(asked, growths), listed)]
+        sides = list(map(materialize_table, sides))
+        levels.append([side.where("NOT crowded").select("signature", "name") for side in sides])
+        asked, listed = (side.where("crowded") for side in sides)
+    asked, listed = (reduce(DataFrame.union, parts) for parts in zip(*levels, strict=True))
+    pairs = many_to_many_join(asked.toDF("signature", "asked"), listed.toDF("signature", "listed"), ["signature"])
+    return pairs.drop("signature")
+
+
+def close_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """All ``(asked, listed, distance)`` within two edits, from two one-column tables of names."""
+    distance = F.levenshtein("asked", "listed", MAX_DISTANCE)
+    return candidate_pairs(asked, listed).distinct().withColumn("distance", keep_if(distance, lambda n: n >= 0))
 
 
 def suggest_entries(companies: DataFrame, name_column: str, directory: DataFrame) -> DataFrame:
