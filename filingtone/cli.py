@@ -1,5 +1,6 @@
 """Run the jobs from the command line: ``python -m filingtone COMMAND --help``."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -8,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from filingtone.jobs.cohort import build_cohort
-from filingtone.jobs.companies import CompanyList, link_lists, merge_keyed_lists, resolve_list
-from filingtone.jobs.features import BATCHES_PER_STEP, run_features, score_company
+from filingtone.jobs.companies import CompanyList, apply_answers, link_lists, merge_keyed_lists, resolve_list
+from filingtone.jobs.features import PARALLEL_BATCHES, run_features, score_company
 from filingtone.jobs.filings import extract_sections, load_archive, load_index
 from filingtone.jobs.inputs import read_input
 from filingtone.jobs.panel import reshape_export
-from filingtone.jobs.results import consolidate_folder
-from filingtone.models.transformer import onnx_models
+from filingtone.jobs.results import consolidate_folder, refresh_exclusions
+from filingtone.jobs.watchlist import build_watchlist
+from filingtone.models.transformer import onnx_models, transformer_tone_scores
 from filingtone.operators.filing_index import annual_reports
 from filingtone.operators.lexicon import category_flags
 from filingtone.operators.scoring import Scorer, weight_models
@@ -27,6 +29,7 @@ from filingtone.sources.tables import Tables
 from filingtone.streaming.filings import ArrivalJob, FeatureJob, IndexJob, arrival_events
 from filingtone.streaming.results import ResultJob
 from filingtone.streaming.tone import MonthlyToneJob, ToneAlertJob
+from filingtone.workspace import CHECKPOINT_SETTING
 
 
 def _flags(tables: Tables, args: Namespace) -> DataFrame:
@@ -52,6 +55,12 @@ def resolve(spark: SparkSession, args: Namespace) -> None:
     resolve_list(CompanyList(args.input, args.name_column), directory, args.output, cik="cik_extracted")
 
 
+def answers(spark: SparkSession, args: Namespace) -> None:
+    """Save both lists with the keys that the saved name searches found as CIK_extracted."""
+    lists = dict(zip(("cases", "financials"), _lists(args), strict=True))
+    apply_answers(lists, Tables(spark, args.data)["lookup_pages"], args.output)
+
+
 def link(spark: SparkSession, args: Namespace) -> None:
     """Resolve the bankruptcy list and the financial list by name, and join them."""
     link_lists(*_lists(args), Tables(spark, args.data)["company_directory"], args.output)
@@ -73,7 +82,7 @@ def index(spark: SparkSession, args: Namespace) -> None:
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Load an archive of submissions into a data folder."""
+    """Load the new and changed submissions of an archive into a data folder."""
     load_archive(spark, args.input, Tables(spark, args.data).path("raw_filings"))
 
 
@@ -87,8 +96,8 @@ def sections(spark: SparkSession, args: Namespace) -> None:
 def features(spark: SparkSession, args: Namespace) -> None:
     """Score the annual reports of a panel in batches. Run it again on the same output to resume."""
     tables = Tables(spark, args.data)
-    options = {"scorer": _scorer(tables, args), "batches_per_step": args.batches_per_step}
-    run_features(args.input, args.output, args.exclude, **_filings(tables), **options)
+    pace = {"pieces_per_step": args.pieces_per_step, "parallel_batches": args.parallel_batches}
+    run_features(args.input, args.output, args.exclude, **_filings(tables), scorer=_scorer(tables, args), **pace)
 
 
 def company(spark: SparkSession, args: Namespace) -> None:
@@ -106,11 +115,26 @@ def cohort(spark: SparkSession, args: Namespace) -> None:
     build_cohort(tables, _scorer(tables, args), args.output)
 
 
+def watchlist(spark: SparkSession, args: Namespace) -> None:
+    """Rank each year's annual reports by risk, under a classifier that distress_text_classifier has saved."""
+    build_watchlist(Tables(spark, args.data), args.input, args.output)
+
+
+def chunks(spark: SparkSession, args: Namespace) -> None:
+    """Save each delivered chunk's top label and confidence by a folder's ONNX models finbert and polarity."""
+    write_table(transformer_tone_scores(Tables(spark, args.data)["section_texts"], args.input), args.output)
+
+
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Merge a folder of result files into one table."""
     consolidate_folder(spark, args.input, args.output, args.across_files)
 
 
+def exclusions(spark: SparkSession, args: Namespace) -> None:
+    """Add the companies of a results folder to a list of finished ones, for the next run's --exclude."""
+    refresh_exclusions(spark, args.input, args.finished, args.output)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table up to date with the Parquet files that land in a data folder's tables."""
     tables = Tables(spark, args.data)
@@ -135,25 +159,35 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder and save its result as Parquet."""
-    write_table(named_queries()[args.name](spark, args.data), args.output)
+    run = named_queries()[args.name]
+    if args.artifacts:
+        if "output" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{args.name} saves nothing but its result.")
+        require_apart(spark, args.artifacts, args.data)
+        require_apart(spark, args.output, args.artifacts)
+        run = partial(run, output=args.artifacts)
+    write_table(run(spark, args.data), args.output)
 
 
 ARGUMENTS = {
     "input": {"help": "the file or folder to read"},
     "cases": {"help": "the list of bankrupt companies"},
     "financials": {"help": "the vendor's list of companies"},
+    "finished": {"help": "a file with the cik_code of the companies that were finished before"},
     "cik": {"help": "the company's key, in any spelling"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": ["index", "arrivals", "features", "results", "monthly-tone", "alerts"]},
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--output": {"required": True, "help": "the folder to write to"},
+    "--artifacts": {"help": "where the query puts the tables or model that it saves besides its result"},
     "--name-column": {"choices": ["ragione_sociale", "name_corp"], "default": "ragione_sociale"},
     "--rejects": {"help": "where to put records that don't fit; without it they stop the job"},
     "--companies": {"help": "a file with a cik column, to extract only those companies"},
     "--start-year": {"type": int, "help": "the first filing year"},
     "--end-year": {"type": int, "help": "the last filing year"},
     "--exclude": {"help": "a file with the cik_code of companies that are already analysed"},
-    "--batches-per-step": {"type": int, "default": BATCHES_PER_STEP, "help": "how often progress is saved"},
+    "--pieces-per-step": {"type": int, "help": "save after so many pieces of five companies, not only after a batch"},
+    "--parallel-batches": {"type": int, "default": PARALLEL_BATCHES, "help": "how many batches are scored at once"},
     "--lexicon": {"help": "a word list as CSV, in place of the table tone_lexicon"},
     "--models": {"help": "a folder with the ONNX models finbert and polarity, in place of the table tone_weights"},
     "--across-files": {"action": "store_true", "help": "also remove rows that different data sets share"},
@@ -163,24 +197,29 @@ ARGUMENTS = {
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     resolve: "input --data --output --name-column",
+    answers: "cases financials --data --output",
     link: "cases financials --data --output",
     merge: "cases financials --output",
     reshape: "input --output --rejects",
     index: "input --data",
     archive: "input --data",
     sections: "--data --output --companies --start-year --end-year",
-    features: "input --data --output --exclude --batches-per-step --lexicon --models",
+    features: "input --data --output --exclude --pieces-per-step --parallel-batches --lexicon --models",
     company: "cik --data --start-year --end-year --lexicon --models",
     cohort: "--data --output --lexicon --models",
+    watchlist: "input --data --output",
+    chunks: "input --data --output",
     consolidate: "input --output --across-files",
+    exclusions: "input finished --output",
     stream: "job --data --output --interval --max-files-per-batch --lexicon --models",
-    query: "name --data --output",
+    query: "name --data --output --artifacts",
 }
 
 
 def build_parser() -> ArgumentParser:
     """The parser, with one subcommand per entry of ``COMMANDS``."""
     parser = ArgumentParser(prog="filingtone", description="Text and financial features of annual reports.")
+    parser.add_argument("--scratch", help=f"a shared folder for intermediate results, if {CHECKPOINT_SETTING} is unset")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, arguments in COMMANDS.items():
         subcommand = subcommands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -196,6 +235,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("filingtone").setLevel(logging.INFO)
     spark = build_session()
+    if args.scratch and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(args.scratch)
     if "data" in args and "output" in args:
         require_apart(spark, args.output, args.data)
     args.command(spark, args)

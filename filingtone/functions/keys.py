@@ -47,9 +47,8 @@ def year_end(year: Column | str) -> Column:
 
 
 def batch_label(input_name: str, started_at: datetime, batch: Column) -> Column:
-    """The name of a batch's result: input name without extension, start day, hour, minute and batch."""
-    stem = input_name.rsplit(".", 1)[0]
-    run = f"{stem}_{started_at.day}_{started_at.hour}_{started_at.minute}_"
+    """The name of a batch's result: input name less its last four characters, start day, hour, minute and batch."""
+    run = f"{input_name[:-4]}_{started_at.day}_{started_at.hour}_{started_at.minute}_"
     return F.concat(F.lit(run), batch.cast("string"))
 
 

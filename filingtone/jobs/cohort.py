@@ -1,6 +1,8 @@
 """The bankrupt cohort: each case with its last assets and the features of its last annual report."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingtone.functions.cells import amount
@@ -8,13 +10,27 @@ from filingtone.layout import FEATURE_COLUMNS
 from filingtone.operators.bodies import locate_bodies, readable
 from filingtone.operators.companies import resolve_lists
 from filingtone.operators.features import report_features
-from filingtone.operators.filing_index import annual_reports
-from filingtone.operators.joins import asof_join, lookup_join
+from filingtone.operators.filing_index import FILING_KEYS, annual_reports
+from filingtone.operators.joins import asof_join, lookup_join, select_rows
 from filingtone.operators.reshape import first_by_year
 from filingtone.operators.scoring import Scorer
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
-from filingtone.workspace import materialize
+from filingtone.workspace import materialize, materialize_table
+
+log = logging.getLogger(__name__)
+
+
+def _resolved_lists(tables: Tables) -> list[DataFrame]:
+    lists = [(tables["bankruptcy_cases"], "name_corp"), (tables["wide_financials"], "ragione_sociale")]
+    return resolve_lists(lists, tables["company_directory"])
+
+
+def _earlier_reports(tables: Tables, failures: DataFrame, with_sections: bool = False) -> DataFrame:
+    """The located reports that precede some failure of their company. No other body is parsed."""
+    last = failures.groupBy("cik").agg(F.max("date_filed").alias("date_filed"))
+    reports = annual_reports(tables["submission_files"]).join(last, "cik").where("filing_date < date_filed")
+    return locate_bodies(reports.select(*FILING_KEYS, "filing_date"), tables["raw_filings"], with_sections)
 
 
 def build_cohort(tables: Tables, scorer: Scorer, output: str) -> DataFrame:
@@ -22,18 +38,48 @@ def build_cohort(tables: Tables, scorer: Scorer, output: str) -> DataFrame:
 
     Cases and financial rows are each reduced per company before they meet, so no pairs are formed.
     """
-    lists = [(tables["bankruptcy_cases"], "name_corp"), (tables["wide_financials"], "ragione_sociale")]
-    cases, financials = (rows.dropna(subset="cik") for rows in resolve_lists(lists, tables["company_directory"]))
+    cases, financials = (rows.dropna(subset="cik") for rows in _resolved_lists(tables))
     failures = cases.select("cik", "date_filed").dropna().distinct().join(financials.select("cik").distinct(), "cik")
+    failures = materialize(failures)
 
-    downloads = tables["raw_filings"]
-    reports = readable(locate_bodies(annual_reports(tables["submission_files"]), downloads))
-    reports = reports.select("cik", "filing_date", "download_id")
+    reports = readable(_earlier_reports(tables, failures, with_sections=True))
+    reports = materialize_table(reports.select("cik", "filing_date", "download_id", "sections"))
     assets = first_by_year(financials, ["cik"], amount, ["totale_attivo"]).toDF("cik", "assets_year", "assets")
-    with_report = asof_join(failures, reports, ["cik"], "date_filed", "filing_date", strict=True)
+    with_report = asof_join(failures, reports.drop("sections"), ["cik"], "date_filed", "filing_date", strict=True)
     with_report = with_report.dropna(subset="download_id").withColumn("case_year", F.year("date_filed"))
     members = materialize(asof_join(with_report, assets, ["cik"], "case_year", "assets_year", strict=True))
 
-    features = report_features(members, downloads, scorer).withColumn("cik", F.col("cik_code"))
+    features = members.join(report_features(select_rows(reports, members, "download_id"), scorer), "download_id")
     cohort = lookup_join(cases, features, ["cik", "date_filed"])
     return save_table(cohort.select("case_id", "date_filed", "assets_year", "assets", *FEATURE_COLUMNS), output)
+
+
+def trace_cases(tables: Tables) -> DataFrame:
+    """Each case with its financial rows, its earlier and readable reports, and the ``stage`` where it drops out.
+
+    The cases of stage ``included`` are those of ``build_cohort``. The number of cases per stage is logged.
+    """
+    cases, financials = _resolved_lists(tables)
+    cases = materialize(cases.select("case_id", "cik", "date_filed"))
+    failures = cases.select("cik", "date_filed").dropna().distinct()
+    # A company has one report per day, so the calendar bounds this window.
+    so_far = Window.partitionBy("cik").orderBy("filing_date")
+    counts = F.count("*").over(so_far), F.count_if(F.col("reason").isNull()).over(so_far)
+    history = _earlier_reports(tables, failures).select("cik", "filing_date", *counts)
+    history = history.toDF("cik", "filing_date", "n_reports", "n_readable")
+    before = asof_join(failures, history, ["cik"], "date_filed", "filing_date", strict=True)
+
+    linked = lookup_join(cases, financials.groupBy("cik").agg(F.count("*").alias("n_financials")), ["cik"], "left")
+    stage = (
+        F.when(F.col("date_filed").isNull(), "no_date")
+        .when(F.col("cik").isNull(), "unresolved")
+        .when(F.col("n_financials") == 0, "no_financials")
+        .when(F.col("n_reports") == 0, "no_report")
+        .when(F.col("n_readable") == 0, "unreadable")
+        .otherwise("included")
+    )
+    counted = lookup_join(linked, before, ["cik", "date_filed"], "left").fillna(0)
+    traced = counted.select("case_id", "cik", "n_financials", "n_reports", "n_readable", stage.alias("stage"))
+    traced = materialize(traced)
+    log.info("Cases per stage: %s", dict(sorted(traced.groupBy("stage").count().collect())))
+    return traced

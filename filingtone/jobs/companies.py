@@ -1,13 +1,16 @@
 """Giving company lists their filing keys and joining them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingtone.jobs.inputs import read_input
-from filingtone.operators.companies import merge_lists, resolve_ids, resolve_lists
-from filingtone.sources.csv_files import from_vendor_headers, save_csv, to_vendor_headers
+from filingtone.operators.companies import latest_answers, merge_lists, resolve_ids, resolve_lists, with_answer
+from filingtone.sources.csv_files import from_vendor_headers, save_csv, to_vendor_headers, write_csv
 from filingtone.sources.filesystem import require_apart
+from filingtone.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,10 @@ def link_lists(cases: CompanyList, financials: CompanyList, directory: DataFrame
     """Resolve both lists by name and join them, saving ``cases``, ``financials`` and ``linked`` in ``output``."""
     spark = directory.sparkSession
     require_apart(spark, output, cases.path, financials.path)
-    left, right = resolve_lists([(side.read(spark), side.name_column) for side in (cases, financials)], directory)
-    left = save_csv(to_vendor_headers(left), f"{output}/cases")
-    right = save_csv(to_vendor_headers(right), f"{output}/financials")
+    resolved = resolve_lists([(side.read(spark), side.name_column) for side in (cases, financials)], directory)
+    left, right = (materialize(to_vendor_headers(side)) for side in resolved)
+    write_csv(left, f"{output}/cases")
+    write_csv(right, f"{output}/financials")
     return _save(merge_lists(left, right, "cik"), f"{output}/linked")
 
 
@@ -53,3 +57,19 @@ def merge_keyed_lists(spark: SparkSession, cases: CompanyList, financials: Compa
     require_apart(spark, output, cases.path, financials.path)
     left, right = (side.read(spark, "cik_extracted") for side in (cases, financials))
     return _save(merge_lists(left, right, "cik_extracted"), output)
+
+
+def apply_answers(lists: Mapping[str, CompanyList], pages: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Give each list the keys that saved name searches found, and save it in ``output`` under its name.
+
+    The saved lists keep all rows and columns, with the new key as ``CIK_extracted``. The returned ones also have
+    ``_answer``, which tells where each key came from.
+    """
+    spark = pages.sparkSession
+    require_apart(spark, output, *(companies.path for companies in lists.values()))
+    answers, answered = materialize(latest_answers(pages)), {}
+    for name, companies in lists.items():
+        rows = with_answer(companies.read(spark), companies.name_column, answers)
+        answered[name] = materialize(rows.withColumn("cik_extracted", F.col("_answer.cik")))
+        write_csv(to_vendor_headers(answered[name].drop("_answer")), f"{output}/{name}")
+    return answered

@@ -1,22 +1,28 @@
 """The feature job: from a company-year panel to one wide row of text features per annual report."""
 
 import logging
+import math
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import count
+from itertools import groupby, islice
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.keys import batch_label, canonical_cik, index_file_name
 from filingtone.jobs.inputs import read_input
-from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA
-from filingtone.operators.bodies import locate_bodies, readable, rejected
-from filingtone.operators.features import report_features
-from filingtone.operators.filing_index import annual_reports
+from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, SECTIONS
+from filingtone.operators.bodies import choose_bodies, examine_downloads, locate_bodies, readable, rejected
+from filingtone.operators.features import report_features, widen
+from filingtone.operators.filing_index import FILING_KEYS, annual_reports
 from filingtone.operators.panel import BATCH_SIZE, company_batches, exclusion_flags, in_panel_years
 from filingtone.operators.scoring import Scorer
-from filingtone.sources.batches import read_batches, write_batches
+from filingtone.sources.batches import read_batches
+from filingtone.sources.csv_files import write_csv
+from filingtone.sources.filesystem import exists, is_folder
 from filingtone.sources.stored import VersionedTable, is_finished, write_table
 from filingtone.sources.tables import small_table
 from filingtone.workspace import materialize
@@ -24,18 +30,42 @@ from filingtone.workspace import materialize
 log = logging.getLogger(__name__)
 
 PANEL_COLUMNS = "cik_extracted string, ultimo_anno_disp int, fiscal_year int"
-BATCHES_PER_STEP = 5000
+PIECE_SIZE = 5
+PARALLEL_BATCHES = 16
 
-_REPORT = ("cik", "filing_date", "accession_number")
+_PLAN = (
+    "cik string, accession_number string, filing_date date, piece bigint, download_id bigint, reason string, "
+    "attempts bigint, sections array<struct<section_name: string, section_text: string>>, batch bigint"
+)
+_PIECES = "piece bigint, batch bigint, dataset string, n_companies bigint, listed bigint, saved bigint, rejected bigint"
+_LEDGER = f"{_PIECES}, total_words bigint, step bigint, published boolean"
+
+
+class Step(NamedTuple):
+    """Pieces of one batch that are scored, saved and recorded together."""
+
+    batch: int
+    dataset: str
+    pieces: range
+    begins_batch: bool
+    ends_batch: bool
+
+    def selects(self) -> Column:
+        """Whether a row with ``batch`` and ``piece`` belongs to this step."""
+        in_batch = F.col("batch") == self.batch
+        if self.begins_batch and self.ends_batch:
+            return in_batch
+        return in_batch & F.col("piece").between(self.pieces[0], self.pieces[-1])
 
 
 @dataclass(frozen=True)
 class FeatureRun:
     """The output folder of a feature run.
 
-    ``plan`` fixes each report's body, batch and label at the first start, and ``rejected`` lists the
-    reports that can't be scored. ``results`` has one CSV result per batch. A batch is finished only once
-    ``progress`` names it, which happens after its result is whole.
+    The first start reads the archive once. It stores each report with its cut sections in ``plan``, by batch, those
+    that can't be scored in ``rejected``, and the ``pieces`` of five companies. Later starts need only these, so a
+    changed archive can't alter the run. ``results`` gets one CSV result per finished batch, and ``partial`` the rows
+    of steps that are shorter than a batch. A piece is finished only once ``progress`` names it.
     """
 
     spark: SparkSession
@@ -47,47 +77,134 @@ class FeatureRun:
         return f"{self.folder}/results"
 
     @property
-    def progress(self) -> VersionedTable:
-        """The finished batches, as one table of ``batch`` and ``dataset`` per step."""
+    def _progress(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/progress")
 
+    def _read(self, schema: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _recorded(self) -> DataFrame:
+        return self._read(_LEDGER, *map(self._progress.path, self._progress.versions()))
+
+    def _partial_path(self, first_piece: int) -> str:
+        return f"{self.folder}/partial/{first_piece}"
+
+    def _partial_rows(self, recorded: DataFrame) -> DataFrame:
+        paths = (self._partial_path(step) for (step,) in recorded.select("step").distinct().collect())
+        return self._read(FEATURE_SCHEMA.toDDL(), *paths)
+
     def is_planned(self) -> bool:
         """Whether an earlier start has fixed what this run is to do."""
-        return is_finished(self.spark, f"{self.folder}/plan")
+        return is_finished(self.spark, f"{self.folder}/pieces")
+
+    def plan(self) -> DataFrame:
+        """The run's reports with their ``batch``, ``piece`` and ``sections``, or the ``reason`` why they have none."""
+        return self._read(_PLAN, f"{self.folder}/plan")
+
+    def pieces(self) -> DataFrame:
+        """What each piece holds, whether or not it is finished."""
+        return self._read(_PIECES, f"{self.folder}/pieces")
+
+    def save_plan(self, companies: DataFrame, located: DataFrame) -> None:
+        """Fix the run's work, given its companies with their ``dataset`` and their located reports."""
+        write_table(located, f"{self.folder}/plan", "batch")
+        write_table(rejected(self.plan()), f"{self.folder}/rejected")
+        members = companies.unionByName(self.plan().drop("sections"), allowMissingColumns=True)
+        pieces = members.groupBy("piece", "batch").agg(
+            F.max("dataset").alias("dataset"),
+            F.count("dataset").alias("n_companies"),
+            F.count("filing_date").alias("listed"),
+            (F.count("filing_date") - F.count("reason")).alias("saved"),
+            F.count("reason").alias("rejected"),
+        )
+        write_table(pieces, f"{self.folder}/pieces")
 
-    def save_plan(self, located: DataFrame) -> None:
-        """Fix the run's work, given its located reports with their ``batch`` and ``dataset``."""
-        write_table(rejected(located), f"{self.folder}/rejected")
-        plan = readable(located).select("cik", "filing_date", "download_id", "batch", "dataset")
-        write_table(plan, f"{self.folder}/plan")
+    def pending_steps(self, pieces_per_step: int | None) -> Iterator[Step]:
+        """The steps that are left, in order. The steps of a batch finish in that order too."""
+        pieces = self.pieces().join(self._recorded().select("piece", "step"), "piece", "left")
+        next_piece = F.min(F.when(F.col("step").isNull(), F.col("piece")))
+        batches = pieces.groupBy("batch", "dataset").agg(F.min("piece"), next_piece, F.max("piece") + 1).dropna()
+        for batch, dataset, first, resume_at, end in sorted(batches.collect()):
+            for start in range(resume_at, end, pieces_per_step or end):
+                stop = min(start + (pieces_per_step or end), end)
+                yield Step(batch, dataset, range(start, stop), start == first, stop == end)
 
-    def pending(self) -> DataFrame:
-        """The planned reports of the batches that aren't finished."""
-        plan = self.spark.read.parquet(f"{self.folder}/plan")
-        return plan.join(self.progress.read_all(), "batch", "left_anti") if self.progress.versions() else plan
+    def save_step(self, step: Step, rows: DataFrame) -> None:
+        """Store a step's wide rows, publish its batch if that is now whole, and only then record its pieces."""
+        features = rows.select(*FEATURE_COLUMNS)
+        if not step.ends_batch:
+            write_table(features, self._partial_path(step.pieces.start))
+        else:
+            if not step.begins_batch:
+                features = features.union(self._partial_rows(self._recorded().where(F.col("batch") == step.batch)))
+            write_csv(features, f"{self.results_folder}/dataset={step.dataset}")
+
+        words = F.expr(" + ".join(f"coalesce({section}_word_count, 0)" for section in SECTIONS))
+        totals = dict(rows.groupBy("piece").agg(F.sum(words)).collect())
+        entries = [
+            (*piece, totals.get(piece.piece, 0), step.pieces.start, step.ends_batch)
+            for piece in self.pieces().where(step.selects()).collect()
+        ]
+        self._progress.write(small_table(self.spark, entries, _LEDGER).coalesce(1), step.pieces.start)
+        log.info("Saved pieces %d to %d of %s.", step.pieces[0], step.pieces[-1], self.folder)
+
+    def ledger(self) -> DataFrame:
+        """Each finished piece with its companies, its listed, saved and rejected reports, and their words."""
+        return self._recorded().drop("dataset", "step", "published")
 
     def results(self) -> DataFrame:
-        """The 68 feature columns of the finished batches."""
-        if not self.progress.versions():
-            return small_table(self.spark, [], FEATURE_SCHEMA.toDDL())
+        """The 68 feature columns of the finished pieces, whether or not their batch is finished."""
+        recorded = self._recorded()
+        published = recorded.where("published").select("dataset")
+        rows = self._partial_rows(recorded.join(published, "dataset", "left_anti"))
+        if not exists(self.spark, self.results_folder):
+            return rows
         saved = read_batches(self.spark, self.results_folder)
-        return saved.join(self.progress.read_all(), "dataset", "left_semi").drop("dataset")
+        return rows.unionByName(saved.join(published, "dataset", "left_semi").drop("dataset"))
 
     def rejected(self) -> DataFrame:
         """The reports that can't be scored, with the reason."""
         return self.spark.read.parquet(f"{self.folder}/rejected")
 
 
-def wanted_reports(
-    panel: DataFrame, index_files: DataFrame, analyzed: DataFrame | None, batch_size: int
-) -> DataFrame:
-    """The annual reports of the panel's companies and years, with their ``batch``, less the excluded ones."""
-    reports = in_panel_years(annual_reports(index_files).select(*_REPORT), panel)
+def wanted_reports(panel: DataFrame, index_files: DataFrame, analyzed: DataFrame | None) -> DataFrame:
+    """The annual reports of the panel's years, less the excluded ones."""
+    reports = in_panel_years(annual_reports(index_files), panel)
     if analyzed is not None:
         excluded = exclusion_flags(panel, analyzed).where(~F.col("run_analysis"))
         reports = reports.withColumn("fiscal_year", F.year("filing_date"))
         reports = reports.join(excluded, ["cik", "fiscal_year"], "left_anti")
-    return reports.join(company_batches(panel, batch_size), "cik").select(*_REPORT, "batch")
+    return reports.select(*FILING_KEYS, "filing_date")
+
+
+def _companies(panel: DataFrame, batch_size: int) -> DataFrame:
+    """The work list's companies with ``piece`` and ``batch``. A panel without any year has none."""
+    piece_size = math.gcd(batch_size, PIECE_SIZE)
+    pieces = company_batches(panel, piece_size).withColumnRenamed("batch", "piece")
+    companies = materialize(pieces.withColumn("batch", F.floor(F.col("piece") * piece_size / batch_size)))
+    return companies.where(companies.where(F.size("own_years") > 0).exists()).select("cik", "piece", "batch")
+
+
+def _input_name(spark: SparkSession, path: str) -> str:
+    """A table or a folder of parts goes by the name of the CSV file that it stands for."""
+    name = path.rstrip("/").rpartition("/")[2]
+    return f"{name.partition('.')[0]}.csv" if name.endswith(".parquet") or is_folder(spark, path) else name
+
+
+def _take_steps(run: FeatureRun, steps: list[Step], scorer: Scorer, parallel_batches: int) -> None:
+    """One plan serves all steps: a step's filter reaches the scan, which then opens only its batch."""
+    by_batch = [list(own) for _, own in groupby(steps, lambda step: step.batch)]
+    n_tasks = math.ceil(run.spark.sparkContext.defaultParallelism / min(parallel_batches, len(by_batch)))
+    keys, reports = ["batch", "piece", "download_id"], readable(run.plan())
+    sections = reports.select(*keys, F.inline("sections")).repartition(2 * n_tasks, "download_id")
+    rows = widen(reports.select(*keys, "cik", "filing_date"), scorer.section_metrics(sections), keys)
+
+    def finish(batch: list[Step]) -> None:
+        for step in batch:
+            run.save_step(step, materialize(rows.where(step.selects()).hint("rebalance")))
+
+    with ThreadPoolExecutor(parallel_batches) as pool:
+        list(pool.map(finish, by_batch))
 
 
 def run_features(
@@ -100,14 +217,15 @@ def run_features(
     scorer: Scorer,
     started_at: datetime | None = None,
     batch_size: int = BATCH_SIZE,
-    batches_per_step: int = BATCHES_PER_STEP,
+    pieces_per_step: int | None = None,
+    parallel_batches: int = PARALLEL_BATCHES,
     max_steps: int | None = None,
 ) -> FeatureRun:
     """Score the annual reports of a panel's companies, and save them in batches of companies.
 
-    A step scores ``batches_per_step`` batches in one Spark job and then records them as finished;
-    ``max_steps`` ends this start after so many. A start on a folder that already holds a run goes on with
-    that run's plan: it skips finished batches and writes an unfinished one again.
+    Results and progress are saved after every batch, or after every ``pieces_per_step`` pieces of five companies.
+    ``parallel_batches`` are worked on at once to fill the cluster, and ``max_steps`` ends this start early. A start
+    on a folder that already holds a run goes on with that run's plan, and scores only the unrecorded pieces.
     """
     spark = downloads.sparkSession
     run = FeatureRun(spark, output_folder)
@@ -115,21 +233,12 @@ def run_features(
         bad_records = f"{output_folder}/bad_records"
         panel = read_input(spark, panel_file, PANEL_COLUMNS, f"{bad_records}/panel", row_id="row_id")
         analyzed = exclusion_file and read_input(spark, exclusion_file, "cik_code string", f"{bad_records}/exclusions")
-        label = batch_label(panel_file.rstrip("/").rpartition("/")[2], started_at or datetime.now(), F.col("batch"))
-        reports = wanted_reports(panel, index_files, analyzed, batch_size).withColumn("dataset", label)
-        run.save_plan(materialize(locate_bodies(reports, downloads)))
-
-    for _ in count() if max_steps is None else range(max_steps):
-        pending = run.pending()
-        first, last = pending.agg(F.min("batch"), F.max("batch")).first()
-        if first is None:
-            break
-        step = pending.where(F.col("batch") < first + batches_per_step)
-        write_batches(report_features(step, downloads, scorer).select(*FEATURE_COLUMNS, "dataset"), run.results_folder)
-        run.progress.write(step.select("batch", "dataset").distinct())
-        log.info("Saved batches %d to %d of %s.", first, min(last, first + batches_per_step - 1), output_folder)
-        if last < first + batches_per_step:
-            break
+        label = batch_label(_input_name(spark, panel_file), started_at or datetime.now(), F.col("batch"))
+        companies = _companies(panel, batch_size)
+        reports = wanted_reports(panel, index_files, analyzed).join(companies, "cik")
+        run.save_plan(companies.withColumn("dataset", label), locate_bodies(reports, downloads, with_sections=True))
+    if steps := list(islice(run.pending_steps(pieces_per_step), max_steps)):
+        _take_steps(run, steps, scorer, parallel_batches)
     return run
 
 
@@ -148,6 +257,6 @@ def score_company(
     """
     key = canonical_cik(F.lit(str(cik)))
     reports = annual_reports(index_files.where(F.col("file_name") == index_file_name(key)), start_year, end_year)
-    own_downloads = downloads.where(F.col("cik") == key)
-    located = readable(locate_bodies(reports, own_downloads)).select("cik", "filing_date", "download_id")
-    return report_features(materialize(located), own_downloads, scorer).drop("download_id")
+    bodies = examine_downloads(downloads.where(F.col("cik") == key), with_sections=True)
+    located = readable(choose_bodies(reports, bodies)).select("cik", "filing_date", "download_id", "sections")
+    return report_features(materialize(located), scorer).drop("download_id")

@@ -1,23 +1,27 @@
 """Loading landed index files and submissions, and extracting the sections of annual reports."""
 
 import logging
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtone.operators.bodies import bodies_of, locate_bodies, readable, rejected
+from filingtone.operators.bodies import choose_bodies, downloads_for, examine_downloads, readable, rejected
 from filingtone.operators.companies import with_valid_cik
-from filingtone.operators.filing_index import annual_reports, build_index, unusable_files
-from filingtone.operators.joins import broadcast_if_small
-from filingtone.operators.sections import cut_sections
-from filingtone.sources.filesystem import require_apart
+from filingtone.operators.filing_index import FILING_KEYS, annual_reports, build_index, unusable_files
+from filingtone.operators.joins import join_in_ranges, select_rows
+from filingtone.sources.filesystem import exists, require_apart, require_replaceable
 from filingtone.sources.stored import save_table, write_table
-from filingtone.sources.text_files import read_archive, read_index_folder
-from filingtone.workspace import materialize
+from filingtone.sources.tables import SCHEMAS, small_table
+from filingtone.sources.text_files import read_index_folder, read_new_downloads
+from filingtone.workspace import materialize, materialize_table
 
 log = logging.getLogger(__name__)
 
+# Up to so many companies are also given to the scan as a filter, by which it can skip files.
+_MAX_PUSHED_KEYS = 1000
+
 
 class Extraction(NamedTuple):
     """The stored tables of a section extraction."""
@@ -40,10 +44,16 @@ def load_index(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def load_archive(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Pack an archive of one file per submission into a ``raw_filings`` table, and return it."""
+    """Add an archive's new and changed files, one per submission, to a ``raw_filings`` table, and return it.
+
+    Rows of earlier loads stay as they are, so a ``download_id`` never comes to mean another text.
+    """
     require_apart(spark, output, folder)
-    # Consecutive ids, fixed by the write, keep a selection of bodies small enough to broadcast.
-    return save_table(read_archive(spark, folder).withColumn("download_id", F.monotonically_increasing_id()), output)
+    require_replaceable(spark, output)
+    stored = spark.read.schema(SCHEMAS["raw_filings"]).parquet
+    known = stored(output) if exists(spark, output) else small_table(spark, [], SCHEMAS["raw_filings"])
+    read_new_downloads(folder, known).write.parquet(output, mode="append")
+    return stored(output)
 
 
 def filing_counts(located: DataFrame, start_year: int | None = None, end_year: int | None = None) -> DataFrame:
@@ -72,13 +82,24 @@ def extract_sections(
 
     ``companies``, a table with a ``cik`` in any spelling, and the range of filing years narrow the choice.
     """
-    reports = annual_reports(index_files, start_year, end_year).select("cik", "filing_date", "accession_number")
+    reports = annual_reports(index_files, start_year, end_year).select(*FILING_KEYS, "filing_date")
     if companies is not None:
-        reports = reports.join(with_valid_cik(companies, "cik").select("cik").distinct(), "cik", "left_semi")
-    located = materialize(locate_bodies(reports, downloads))
-    dates = readable(located).select("download_id", "filing_date")
-    dated = cut_sections(bodies_of(dates, downloads)).join(broadcast_if_small(dates), "download_id")
-    sections = dated.select("cik", "filing_date", "section_name", "accession_number", "section_pos", "section_text")
+        keys = materialize(with_valid_cik(companies, "cik").select("cik").distinct())
+        reports = reports.join(keys, "cik", "left_semi")
+        if len(few := [key.cik for key in keys.take(_MAX_PUSHED_KEYS + 1)]) <= _MAX_PUSHED_KEYS:
+            downloads = downloads.where(F.col("cik").isin(few))
+    reports = materialize(reports)
+
+    # The date joins each body where it is read, so the one pass over the archive shuffles no text.
+    dates = downloads_for(reports, downloads).select("download_id", "filing_date")
+    parts = join_in_ranges(downloads.drop("landed_at"), dates, "download_id")
+    examined = reduce(DataFrame.union, (materialize_table(examine_downloads(part, True)) for part in parts))
+    reasons = examined.withColumn("body", F.when(F.col("body").isNotNull(), F.struct("body.reason")))
+    located = materialize(choose_bodies(reports, reasons))
+    current = select_rows(examined, readable(located), "download_id")
+    sections = current.select("*", F.posexplode("body.sections").alias("section_pos", "section")).select(
+        "cik", "filing_date", "section.section_name", "accession_number", "section_pos", "section.section_text"
+    )
     extraction = Extraction(
         sections=save_table(sections, f"{output}/sections"),
         rejected=save_table(rejected(located), f"{output}/rejected"),

@@ -7,21 +7,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtone.functions.cells import named
 from filingtone.functions.keys import batch_label, labelled_batch
+from filingtone.jobs.inputs import read_input
 from filingtone.layout import METRICS, SECTIONS
 from filingtone.operators.features import merge_fresh_features
 from filingtone.operators.joins import lookup_join
 from filingtone.operators.ordered import with_batches
 from filingtone.operators.panel import BATCH_SIZE
-from filingtone.operators.results import SECTION_RESULT_KEYS, header_union, is_csv, newest_results, stack_files
+from filingtone.operators.results import (
+    SECTION_RESULT_KEYS,
+    distinct_records,
+    finished_companies,
+    header_union,
+    newest_results,
+)
 from filingtone.operators.scoring import Scorer
 from filingtone.operators.sections import current_sections
 from filingtone.sources.csv_files import save_csv
 from filingtone.sources.filesystem import require_apart
 from filingtone.sources.stored import VersionedTable
-from filingtone.sources.text_files import read_result_folder
-from filingtone.workspace import materialize
+from filingtone.sources.text_files import ResultFolder
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +46,22 @@ def consolidate_folder(spark: SparkSession, folder: str, output: str, across_fil
     Nothing is written if the folder has no CSV file.
     """
     require_apart(spark, output, folder)
-    files = materialize(read_result_folder(spark, folder).where(is_csv()))
-    n_files = files.count()
-    rows = stack_files(files, header_union(files))
-    if n_files == 0:
+    files = ResultFolder(spark, folder)
+    rows = distinct_records(files.parts(), header_union(files.parts(headers_only=True)), across_files)
+    if not files:
         log.warning("%s holds no CSV file, so nothing was written.", folder)
-        return Consolidation(rows, 0, 0)
-
-    compared = [named(name) for name in rows.columns if name != "dataset"]
-    copies = F.count("*").alias("_copies")
-    if across_files:
-        distinct = rows.groupBy(*compared).agg(F.min("dataset").alias("dataset"), copies)
-    else:
-        distinct = rows.groupBy(*compared, "dataset").agg(copies)
-    counted = materialize(distinct)
-    n_rows = counted.agg(F.sum("_copies")).first()[0] or 0
-    merged = save_csv(counted.drop("_copies"), output)
-    log.info("Merged %d files with %d rows, repeats included, into %s.", n_files, n_rows, output)
-    return Consolidation(merged, n_files, n_rows)
+        return Consolidation(rows.drop("_copies"), 0, 0)
+    n_rows = rows.agg(F.sum("_copies")).first()[0] or 0
+    merged = save_csv(rows.drop("_copies"), output)
+    log.info("Merged %d files with %d rows, repeats included, into %s.", len(files), n_rows, output)
+    return Consolidation(merged, len(files), n_rows)
+
+
+def refresh_exclusions(spark: SparkSession, folder: str, earlier_list: str, output: str) -> DataFrame:
+    """Save and return the companies that ``earlier_list`` or a results folder has, as the next exclusion file."""
+    require_apart(spark, output, folder, earlier_list)
+    analyzed = read_input(spark, earlier_list, "cik_code string")
+    return save_csv(finished_companies(ResultFolder(spark, folder).parts(), analyzed), output)
 
 
 def label_batches(

@@ -11,10 +11,11 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.layout import LABELS, MODELS
+from filingtone.operators.scoring import Scorer
 
 MAX_MODEL_TOKENS = 512
 
@@ -88,3 +89,10 @@ def onnx_model(
 def onnx_models(folder: str, names: Sequence[str] = MODELS) -> dict[str, Callable[[Column], Column]]:
     """The models in the subfolders of these names."""
     return {name: onnx_model(f"{folder}/{name}") for name in names}
+
+
+def transformer_tone_scores(sections: DataFrame, models_folder: str) -> DataFrame:
+    """Every chunk's top label and its confidence by the two pretrained models in a folder."""
+    scorer = Scorer(flags=None, models=onnx_models(models_folder))
+    verdicts = scorer.model_verdicts(sections.select("section_id", "section_text"))
+    return verdicts.select("section_id", "chunk_id", "model_name", "label", "score")

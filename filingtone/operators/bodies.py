@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.cells import compact_date
 from filingtone.functions.keys import index_file_name, submission_file_path
-from filingtone.functions.submissions import defect, header, header_field
+from filingtone.functions.submissions import examine, header, header_field, section_texts
 from filingtone.operators.filing_index import FILING_KEYS, annual_reports, usable_files
-from filingtone.operators.joins import newest_per_key, select_rows
+from filingtone.operators.joins import lookup_join, newest_per_key, select_rows
 from filingtone.operators.panel import panel_companies, worklist_reports
+from filingtone.workspace import materialize
 
 
 def _landed(downloads: DataFrame) -> DataFrame:
@@ -34,27 +35,42 @@ def current_bodies(downloads: DataFrame) -> DataFrame:
     return bodies_of(current_downloads(downloads), downloads)
 
 
-def locate_bodies(reports: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add each report's ``download_id``, its download ``attempts``, and the ``reason`` if it can't be read."""
-    checked = downloads.select(
-        *FILING_KEYS,
-        F.when(F.col("raw_text").isNotNull(), F.col("download_id")).alias("download_id"),
-        defect("raw_text").alias("defect"),
-    )
-    filings = checked.groupBy(*FILING_KEYS).agg(
-        F.max("download_id").alias("download_id"),
-        F.max_by("defect", "download_id").alias("reason"),
-        F.count("*").alias("attempts"),
+def examine_downloads(downloads: DataFrame, with_sections: bool = False) -> DataFrame:
+    """Replace ``raw_text`` by ``body``: its ``reason`` and, if asked for, its ``sections``; null if it failed."""
+    derived = {"sections": section_texts} if with_sections else {}
+    return downloads.withColumn("body", F.explode(F.array(examine("raw_text", **derived)))).drop("raw_text")
+
+
+def choose_bodies(reports: DataFrame, examined: DataFrame) -> DataFrame:
+    """Add each report's ``download_id``, the fields of that ``body``, and its number of download ``attempts``."""
+    landed_id = F.when(F.col("body").isNotNull(), F.col("download_id"))
+    filings = examined.groupBy(*FILING_KEYS).agg(
+        F.max(landed_id).alias("download_id"), F.max_by("body", landed_id).alias("body"), F.count("*").alias("attempts")
     )
     reason = (
         F.when(F.col("attempts").isNull(), "not_downloaded")
         .when(F.col("download_id").isNull(), "download_failed")
         .otherwise(F.col("reason"))
     )
-    located = reports.join(filings, FILING_KEYS, "left")
+    located = reports.join(filings.select(*FILING_KEYS, "download_id", "body.*", "attempts"), FILING_KEYS, "left")
     return located.withColumns({"reason": reason, "attempts": F.coalesce("attempts", F.lit(0))})
 
 
+def downloads_for(reports: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each report with the ``download_id`` of each attempt to fetch it. No text is read."""
+    return lookup_join(downloads.select("download_id", *FILING_KEYS), reports, FILING_KEYS)
+
+
+def locate_bodies(reports: DataFrame, downloads: DataFrame, with_sections: bool = False) -> DataFrame:
+    """Add each report's ``download_id``, its download ``attempts``, and the ``reason`` if it can't be read.
+
+    The texts are read once, and only those of these reports are parsed. ``with_sections`` cuts them in that pass.
+    """
+    reports = materialize(reports)
+    wanted = bodies_of(downloads_for(reports, downloads), downloads)
+    return choose_bodies(reports, examine_downloads(wanted, with_sections))
+
+
 def readable(located: DataFrame) -> DataFrame:
     """The located reports whose current body has a main document."""
     return located.where(F.col("reason").isNull())

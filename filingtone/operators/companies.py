@@ -11,7 +11,7 @@ from filingtone.functions.keys import NO_MATCH_SENTENCE, canonical_cik, padded_c
 from filingtone.functions.markup import first_link_text
 from filingtone.functions.names import clean_name, registry_name, search_name
 from filingtone.operators.components import component_roots
-from filingtone.operators.joins import first_with_prefix, lookup_join, many_to_many_join
+from filingtone.operators.joins import first_with_prefix, lookup_join, many_to_many_join, newest_per_key
 from filingtone.workspace import materialize
 
 
@@ -75,7 +75,7 @@ def merge_lists(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return many_to_many_join(left, right, [key])
 
 
-def page_ids(pages: DataFrame) -> DataFrame:
+def page_ids(pages: DataFrame, *details: str) -> DataFrame:
     """The key in the first link of each saved name search, and why there is none where it is null."""
     linked = pages.withColumn("link", first_link_text(F.col("html"))).withColumn("cik", canonical_cik("link"))
     outcome = (
@@ -84,7 +84,25 @@ def page_ids(pages: DataFrame) -> DataFrame:
         .when(F.col("cik").isNotNull(), "found")
         .otherwise("no_match")
     )
-    return linked.select("lookup_id", "company_name", "cik", outcome.alias("outcome"))
+    return linked.select("lookup_id", "company_name", "cik", outcome.alias("outcome"), *details)
+
+
+def latest_answers(pages: DataFrame) -> DataFrame:
+    """The page that counts for each ``search_name``: the latest that answers, or else the latest failed fetch."""
+    read = page_ids(pages, "fetched_at").withColumns(
+        {"search_name": search_name("company_name"), "answers": F.col("outcome").isin("found", "no_match")}
+    )
+    winners = newest_per_key(read, ["search_name"], ["answers", "fetched_at", "lookup_id"])
+    return winners.select("search_name", "lookup_id", "outcome", "cik")
+
+
+def with_answer(companies: DataFrame, name_column: str, answers: DataFrame) -> DataFrame:
+    """Add ``_answer``, each name's row of ``latest_answers``. Without one its outcome is ``not_asked``."""
+    pages = answers.select(F.col("search_name").alias("_name"), F.struct("*").alias("_page"))
+    joined = lookup_join(companies.withColumn("_name", search_name(named(name_column))), pages, ["_name"], "left")
+    outcome = F.coalesce("_page.outcome", F.lit("not_asked")).alias("outcome")
+    answer = F.struct(F.col("_name").alias("search_name"), "_page.lookup_id", outcome, "_page.cik")
+    return joined.withColumn("_answer", answer).drop("_name", "_page")
 
 
 def audit_links(financials: DataFrame, directory: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.layout import FEATURE_COLUMNS, METRICS, SECTION_CELL_TYPES, SECTIONS
-from filingtone.operators.bodies import bodies_of
 from filingtone.operators.joins import newest_per_key
 from filingtone.operators.scoring import Scorer
-from filingtone.operators.sections import current_section_keys, cut_sections, sections_of
+from filingtone.operators.sections import current_section_keys, sections_of
+from filingtone.sources.tables import spread
 
 
 def widen(filings: DataFrame, section_metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,13 +39,13 @@ def lengthen(wide: DataFrame, keys: Sequence[str], details: Sequence[str] = (),
     return long.select(*keys, "section_name", *details, *cells)
 
 
-def report_features(reports: DataFrame, downloads: DataFrame, scorer: Scorer) -> DataFrame:
-    """A wide feature row for each row of ``cik``, ``filing_date`` and the ``download_id`` of its body.
+def report_features(located: DataFrame, scorer: Scorer) -> DataFrame:
+    """A wide feature row for each stored report with ``cik``, ``filing_date``, ``download_id`` and ``sections``.
 
-    A body that several rows name is scored once. A report without headings keeps its row.
+    A report without headings keeps its row.
     """
-    bodies = bodies_of(reports, downloads).select("download_id", "raw_text")
-    return widen(reports, scorer.section_metrics(cut_sections(bodies)), ["download_id"])
+    metrics = scorer.section_metrics(spread(located.select("download_id", F.inline("sections"))))
+    return widen(located.drop("sections"), metrics, ["download_id"])
 
 
 def delivered_features(deliveries: DataFrame, scorer: Scorer) -> DataFrame:

@@ -1,6 +1,6 @@
 """From fetched index files to one row per filing, and the choice of annual reports among them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,20 +25,18 @@ INDEX_ARRAYS = {
     "primary_document": "primaryDocument",
     "description": "primaryDocDescription",
 }
-INDEX_FILE_TYPE = "struct<filings: struct<recent: struct<{}>>>".format(
-    ", ".join(f"{array}: array<string>" for array in INDEX_ARRAYS.values())
-)
 
 ANNUAL_FORM, AMENDMENT_FORM, LATE_NOTICE_FORM = "10-k", "10-k/a", "nt 10-k"
 
 
-def _read_file() -> Column:
+def _read_file(arrays: Mapping[str, str] = INDEX_ARRAYS) -> Column:
     """``struct<cik, recent, reason>`` of a fetched file; ``reason`` is null if it is usable."""
     cik = canonical_cik(F.regexp_extract("file_name", r"^CIK(\d{10})\.json\z", 1))
+    fields = ", ".join(f"{array}: array<string>" for array in arrays.values())
     # Spark keeps what it could read of broken JSON. The marker is reached only after a complete value.
     parsed = F.from_json(
         F.concat(F.lit('{"file":'), "json_text", F.lit(',"complete":true}')),
-        f"file {INDEX_FILE_TYPE}, complete boolean",
+        f"file struct<filings: struct<recent: struct<{fields}>>>, complete boolean",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
@@ -55,9 +53,9 @@ def _read_file() -> Column:
     return let(parsed, checked)
 
 
-def usable_files(files: DataFrame) -> DataFrame:
+def usable_files(files: DataFrame, arrays: Mapping[str, str] = INDEX_ARRAYS) -> DataFrame:
     """The well-named, well-formed files with their ``cik`` and their ``recent`` arrays."""
-    usable = keep_if(_read_file(), lambda file: file["reason"].isNull()).alias("file")
+    usable = keep_if(_read_file(arrays), lambda file: file["reason"].isNull()).alias("file")
     return files.select("fetch_id", "fetched_at", usable).select("fetch_id", "fetched_at", "file.cik", "file.recent")
 
 
@@ -66,11 +64,11 @@ def unusable_files(files: DataFrame) -> DataFrame:
     return files.select("*", keep_if(_read_file()["reason"], F.isnotnull).alias("reason"))
 
 
-def index_entries(files: DataFrame) -> DataFrame:
+def index_entries(files: DataFrame, arrays: Mapping[str, str] = INDEX_ARRAYS) -> DataFrame:
     """One row per usable file and entry with an accession number; overlapping fetches repeat a filing."""
-    arrays = {name: F.coalesce(F.col("recent")[array], F.array()) for name, array in INDEX_ARRAYS.items()}
-    entries = F.slice(F.arrays_zip(*INDEX_ARRAYS), 1, F.size("form"))
-    listed = usable_files(files).withColumns(arrays)
+    columns = {name: F.coalesce(F.col("recent")[array], F.array()) for name, array in arrays.items()}
+    entries = F.slice(F.arrays_zip(*arrays), 1, F.size("form"))
+    listed = usable_files(files, arrays).withColumns(columns)
     return (
         listed.select("cik", "fetch_id", "fetched_at", F.posexplode(entries).alias("listing_pos", "entry"))
         .select("cik", "entry.*", "listing_pos", "fetch_id", "fetched_at")
@@ -128,6 +126,15 @@ def annual_reports(files: DataFrame, start_year: int | None = None, end_year: in
     return select_reports(build_index(files), start, end)
 
 
+def reports_with_listed_period(files: DataFrame) -> DataFrame:
+    """Each annual report's keys, ``filing_date`` and the ``listed_period`` end that its index entry gives."""
+    entries = index_entries(files, INDEX_ARRAYS | {"listed_period": "reportDate"})
+    index = newest_per_key(entries.drop("primary_document", "description"), FILING_KEYS, ENTRY_ORDER)
+    dated = index.where(has_form(ANNUAL_FORM) & F.col("filing_date").isNotNull())
+    reports = newest_per_key(dated, ["cik", "filing_date"], ["listing_pos", "accession_number"])
+    return reports.select(*FILING_KEYS, "filing_date", iso_date(F.col("listed_period")).alias("listed_period"))
+
+
 def joint_reports(reports: DataFrame) -> DataFrame:
     """The reports that several companies list, with their number and the ``lead_cik``, the smallest key."""
     listed = materialize(reports.select(*FILING_KEYS, "filing_date"))

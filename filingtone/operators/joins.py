@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from filingtone.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.filingtone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+MAX_RANGES = 32
 PAIRS_PER_TASK = 1_000_000
 
 _BYTES_PER_FIELD = 8
@@ -28,11 +31,37 @@ def _bytes(value: Column, kind: DataType) -> Column:
     raise TypeError(f"Can't measure a column of type {kind.simpleString()}.")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a table and mark it for broadcast if it is within the limit; else it joins by shuffle."""
+def _broadcasts_needed(table: DataFrame) -> float:
     size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if size <= limit else table
+    return size / max(1, int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table and mark it for broadcast if it is within the limit; else it joins by shuffle.
+
+    Measuring reads the table, so pass a materialized one.
+    """
+    return F.broadcast(table) if _broadcasts_needed(table) <= 1 else table
+
+
+def join_in_ranges(documents: DataFrame, details: DataFrame, row_id: str) -> Iterator[DataFrame]:
+    """The inner join on a unique ``row_id``, in parts that each broadcast one range of ``details``.
+
+    Texts stay in the tasks that read them, and each range is a filter on the scan. Run the parts one after
+    another, so that only one broadcast is alive. Beyond ``MAX_RANGES`` one shuffle is cheaper than the scans.
+    """
+    details = materialize(details)
+    needed = _broadcasts_needed(details)
+    if needed > MAX_RANGES:
+        yield documents.join(details, row_id)
+    elif needed <= 1:
+        yield documents.join(F.broadcast(details), row_id)
+    else:
+        n_ranges = math.ceil(needed * 1.25)
+        cuts = details.agg(F.percentile_approx(row_id, [n / n_ranges for n in range(1, n_ranges)])).first()[0]
+        above = [F.lit(True), *(F.col(row_id) > cut for cut in cuts), F.lit(False)]
+        for lower, upper in pairwise(above):
+            yield documents.where(lower & ~upper).join(broadcast_if_small(details.where(lower & ~upper)), row_id)
 
 
 def select_rows(documents: DataFrame, selection: DataFrame, row_id: str, flags: Sequence[str] = ()) -> DataFrame:

@@ -28,7 +28,7 @@ def category_flags(lexicon: DataFrame) -> DataFrame:
 
 
 def _lookup(by_word: DataFrame) -> DataFrame:
-    return broadcast_if_small(by_word.withColumnRenamed("word", "token"))
+    return broadcast_if_small(materialize(by_word.withColumnRenamed("word", "token")))
 
 
 def _tone_words(flags: DataFrame) -> DataFrame:

@@ -60,6 +60,23 @@ def study_table(results: DataFrame, ratios: DataFrame, cases: DataFrame) -> Data
     return with_outcome(asof_join(dated, financials, ["cik"], "year", "fiscal_year", strict=True).drop("year"), cases)
 
 
+def by_fiscal_period(study: DataFrame, reports: DataFrame, periods: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Give each row of the study the ratios of exactly the year in which its report's period ends.
+
+    The end is the ``period_end`` that the body states, or else the report's ``listed_period``.
+    """
+    source = F.when(F.col("period_end").isNotNull(), "body").when(F.col("listed_period").isNotNull(), "index")
+    end = F.coalesce("period_end", "listed_period")
+    stated = reports.join(periods.select("cik", "accession_number", "period_end"), ["cik", "accession_number"], "left")
+    stated = stated.withColumns({"period_end": end, "period_source": source, "fiscal_year": F.year(end)})
+    dated = study.drop("fiscal_year", "industry", *RATIOS).join(stated, ["cik", "filing_date"], "left")
+    accounts = ratios.select(*PANEL_KEYS, F.lit(True).alias("has_accounts"), "industry", *RATIOS)
+    period = "accession_number", "period_end", "period_source", "fiscal_year"
+    features = "word_count", *CATEGORIES, "has_accounts", "industry", *RATIOS
+    joined = dated.join(accounts, PANEL_KEYS, "left").fillna({"has_accounts": False})
+    return joined.select("cik", "filing_date", *period, *features, "days_to_case", "failed")
+
+
 def reports_in_years(ranges: DataFrame, reports: DataFrame) -> DataFrame:
     """Pair each row of ``cik``, ``start_year`` and ``end_year`` with that company's reports of those years."""
     first, last = F.col("start_year"), F.col("end_year")

@@ -9,6 +9,7 @@ from filingtone.layout import FIGURES
 from filingtone.operators.companies import with_valid_cik
 from filingtone.operators.joins import broadcast_if_small
 from filingtone.operators.ordered import with_batches
+from filingtone.workspace import materialize
 
 BATCH_SIZE = 200
 PANEL_KEYS = ["cik", "fiscal_year"]
@@ -65,7 +66,7 @@ def worklist(panel: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 def in_panel_years(reports: DataFrame, panel: DataFrame) -> DataFrame:
     """The reports that were filed in a year of the panel."""
-    years = broadcast_if_small(panel_years(panel))
+    years = broadcast_if_small(materialize(panel_years(panel)))
     return reports.join(years, F.year("filing_date") == years["year"], "left_semi")
 
 

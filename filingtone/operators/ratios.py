@@ -51,7 +51,7 @@ def adjust_to_industry(ratios: DataFrame, low: float = 1, high: float = 99) -> D
     )
     ranks = materialize(value_ranks(clipped, ["peers"], "clipped"))
     medians = ranks.groupBy("peers").agg(percentile_of_ranks("clipped", 50).alias("peer_median"))
-    placed = clipped.join(ranks, ["peers", "clipped"]).join(broadcast_if_small(medians), "peers")
+    placed = clipped.join(ranks, ["peers", "clipped"]).join(broadcast_if_small(materialize(medians)), "peers")
     return placed.select(
         *PANEL_KEYS,
         "ratio",

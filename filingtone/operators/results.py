@@ -1,15 +1,18 @@
 """The result files of earlier runs. Each has its own columns, so each line is read by its file's header."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 from filingtone.functions.arrays import keep_if, let, literal
 from filingtone.functions.cells import blank_to_null, iso_date, quoted, typed
 from filingtone.functions.keys import canonical_cik
 from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, METRIC_TYPES, METRICS, SECTIONS
 from filingtone.operators.joins import newest_per_key
+from filingtone.workspace import materialize
 
 RESULT_KEYS = ["cik", "filing_date"]
 SECTION_RESULT_KEYS = [*RESULT_KEYS, "section_name"]
@@ -20,6 +23,7 @@ LINE_ORDER = ["modified_at", "file_name", "line_number"]
 # The most columns that Spark's CSV reader accepts by default.
 MAX_COLUMNS = 20480
 
+_KEY_COLUMNS = ("cik_code", "date")
 _METRIC_COLUMNS = [f"{section}_{metric}" for section in SECTIONS for metric in METRICS]
 _QUOTED = '"(?:[^"]++|"")*+"'
 
@@ -34,10 +38,19 @@ def dataset() -> Column:
     return F.substring_index("file_name", ".", 1).alias("dataset")
 
 
-def _lines() -> Column:
+def _plain_lines() -> Column:
     return F.array_remove(F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def _split_files(files: DataFrame) -> DataFrame:
+    """The CSV files of a table with their ``header`` and other ``records``. A quoted cell may hold line breaks."""
+    text, cell = F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), f"(?:{_QUOTED})?+[^,\n]*+"
+    with_quotes = F.regexp_extract_all(text, F.lit(f"{cell}(?:,{cell})*+"), 0)
+    lines = F.when(F.col("csv_text").contains('"'), F.array_remove(with_quotes, "")).otherwise(_plain_lines())
+    split = files.where(is_csv()).withColumn("lines", lines)
+    return split.withColumns({"header": F.get("lines", 0), "records": _body(F.col("lines"))}).drop("csv_text", "lines")
+
+
 def _cells(line: Column) -> Column:
     """The cells of one line. A cell in quotes may hold commas and doubled quotes."""
 
@@ -49,10 +62,6 @@ def _cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(line, ","))
 
 
-def _header(lines: Column) -> Column:
-    return _cells(F.get(lines, 0))
-
-
 def _body(lines: Column) -> Column:
     return F.slice(lines, 2, F.size(lines))
 
@@ -63,36 +72,32 @@ def _cell(line: Column, place: Column) -> Column:
     return F.when(line.contains('"'), F.get(_cells(line), place)).otherwise(F.substring_index(up_to_cell, ",", -1))
 
 
-def _numbered_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each ``line`` of each CSV file, with the ``places`` of ``columns`` in its header; -1 for an absent one."""
-    wanted = literal(list(columns), "array<string>")
-    lines = F.col("lines")
-    places = let(_header(lines), lambda header: F.transform(wanted, lambda name: F.array_position(header, name) - 1))
-    return (
-        files.where(is_csv())
-        .withColumn("lines", _lines())
-        .withColumn("places", places.cast("array<int>"))
-        .select("file_name", "modified_at", "places", F.posexplode(_body(lines)).alias("line_number", "line"))
-    )
+def _numbered_lines(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each record as a ``line``, with the ``places`` of ``columns`` in its header; -1 for an absent one."""
+    wanted, header = literal(list(columns), "array<string>"), _cells(F.col("header"))
+    places = let(header, lambda names: F.transform(wanted, lambda name: F.array_position(names, name) - 1))
+    placed = parts.withColumn("places", places.cast("array<int>"))
+    return placed.select("*", F.posexplode("records").alias("line_number", "line")).drop("header", "records")
 
 
 def folder_report(files: DataFrame) -> DataFrame:
-    """For each file, whether it counts, and how many of its lines are blank, keyless or repeated."""
-    split = files.select("file_name", F.when(is_csv(), _lines()).alias("lines"))
+    """For each file, whether it counts, and how many of its lines are blank, keyless or repeated.
+
+    This audit takes the text at face value: every line break ends a line and every comma a cell.
+    """
+    split = files.select("file_name", F.when(is_csv(), _plain_lines()).alias("lines"))
     has_header = F.size("lines") > 0
     status = F.when(~is_csv(), "ignored").when(has_header, "read").otherwise("empty")
     parts = split.select(
         "file_name",
         status.alias("status"),
-        _header(F.col("lines")).alias("header"),
+        F.split(F.get("lines", 0), ",").alias("header"),
         F.when(has_header, _body(F.col("lines"))).alias("body"),
-    ).withColumn("rows", F.transform("body", _cells))
-
-    def is_blank(cells: Column) -> Column:
-        return F.forall(F.slice(cells, 2, F.size(cells)), lambda cell: cell == "")
+    )
 
-    def lacks(cells: Column, column: str) -> Column:
-        return blank_to_null(F.get(cells, F.array_position("header", column).cast("int") - 1)).isNull()
+    def is_keyless(line: Column) -> Column:
+        keys = (F.get(F.split(line, ","), F.array_position("header", name).cast("int") - 1) for name in _KEY_COLUMNS)
+        return F.concat(*map(blank_to_null, keys)).isNull()
 
     def count(items: Column) -> Column:
         return F.array_size(items).cast("long")
@@ -103,15 +108,15 @@ def folder_report(files: DataFrame) -> DataFrame:
         "status",
         F.array_size("header").alias("n_columns"),
         count(F.col("body")).alias("n_rows"),
-        count(F.filter("rows", is_blank)).alias("blank_rows"),
-        count(F.filter("rows", lambda cells: lacks(cells, "cik_code") | lacks(cells, "date"))).alias("keyless_rows"),
+        count(F.filter("body", lambda line: line.rlike(r"^[^,]*+,*+\z"))).alias("blank_rows"),
+        count(F.filter("body", is_keyless)).alias("keyless_rows"),
         (count(F.col("body")) - count(F.array_distinct("body"))).alias("repeated_rows"),
     )
 
 
-def header_union(files: DataFrame) -> list[str]:
-    """The column names of all CSV files, in the order in which files sorted by name first show them."""
-    names = files.where(is_csv()).select("file_name", F.posexplode(let(_lines(), _header)).alias("place", "name"))
+def header_union(parts: DataFrame) -> list[str]:
+    """The column names in each ``header``, in the order in which files sorted by name first show them."""
+    names = parts.select("file_name", F.posexplode(_cells(F.col("header"))).alias("place", "name"))
     first_seen = names.groupBy("name").agg(F.min(F.struct("file_name", "place")).alias("seen"))
     found = first_seen.orderBy("seen").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
@@ -121,7 +126,7 @@ def header_union(files: DataFrame) -> list[str]:
 
 def _safe_names(extra: Sequence[str]) -> list[str]:
     """Names for further columns that are not empty and differ from all others in more than case."""
-    taken, names = {*FEATURE_COLUMNS, "dataset", ""}, []
+    taken, names = {*FEATURE_COLUMNS, "dataset", "_copies", ""}, []
     for name in extra:
         while name.lower() in taken:
             name += "_"
@@ -130,21 +135,55 @@ def _safe_names(extra: Sequence[str]) -> list[str]:
     return names
 
 
-def stack_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
-    """All lines as one typed table: the 68 feature columns, the others of ``header``, and ``dataset``.
+def _typed_cells(places: Column, kind: DataType | None) -> Column:
+    """The ``cells`` at ``places`` as values of ``kind``, or without one as company keys."""
 
-    Lines that hold nothing but the first column of ``header`` are left out.
+    def read(place: Column) -> Column:
+        cell = F.get("cells", place)
+        return F.when(cell != "", canonical_cik(cell) if kind is None else typed(cell, kind))
+
+    return F.transform(places, read)
+
+
+def distinct_records(parts: DataFrame, header: Sequence[str], across_files: bool = False) -> DataFrame:
+    """The distinct typed records: the 68 feature columns, the others of ``header``, ``dataset`` and ``_copies``.
+
+    Records that hold nothing but the first column of ``header`` are left out. One that several data sets share is
+    kept for each, or with ``across_files`` only for the first by name.
     """
     extra = [name for name in header if name not in (*FEATURE_COLUMNS, "dataset")]
-    sources = [*FEATURE_COLUMNS, *extra]
-    names = [*FEATURE_COLUMNS, *_safe_names(extra)]
-    by_name = (f"nullif(get(cells, places[{i}]), '') AS {quoted(name)}" for i, name in enumerate(names))
-    split = keep_if(_cells(F.col("line")), F.isnotnull).alias("cells")
-    cells = _numbered_lines(files, sources).select("places", split, dataset()).selectExpr(*by_name, "dataset")
-    values = {field.name: typed(F.col(field.name), field.dataType) for field in FEATURE_SCHEMA}
-    rows = cells.withColumns(values | {"cik_code": canonical_cik("cik_code")})
-    content = [quoted(name) for name, source in zip(names, sources, strict=True) if source not in header[:1]]
-    return rows.where(" OR ".join(f"{name} IS NOT NULL" for name in content))
+    kinds = {field.name: field.dataType for field in FEATURE_SCHEMA} | dict.fromkeys(extra, StringType())
+    # All cells of one type form an array, so the plan has one conversion per type and few grouping keys.
+    by_kind = defaultdict(list)
+    for name, kind in kinds.items():
+        by_kind[None if name == "cik_code" else kind].append(name)
+
+    arrays, cells = {}, {}
+    for kind, names in by_kind.items():
+        array = f"values{len(arrays)}"
+        arrays[array] = _typed_cells(F.slice("places", len(cells) + 1, len(names)), kind)
+        cells |= {name: f"{array}[{place}]" for place, name in enumerate(names)}
+
+    lines = _numbered_lines(parts, list(cells)).withColumn("cells", keep_if(_cells(F.col("line")), F.isnotnull))
+    rows, copies = lines.withColumns(arrays).select(*arrays, dataset()), F.count("*").alias("_copies")
+    if across_files:
+        distinct = rows.groupBy(*arrays).agg(F.min("dataset").alias("dataset"), copies)
+    else:
+        distinct = rows.groupBy(*arrays, "dataset").agg(copies)
+
+    n_filled = " + ".join(f"size(array_compact({array}))" for array in arrays)
+    first = cells.get(header[0], "null") if header else "null"
+    columns = zip(kinds, [*FEATURE_COLUMNS, *_safe_names(extra)], strict=True)
+    filled = materialize(distinct).where(f"{n_filled} > int({first} IS NOT NULL)")
+    return filled.selectExpr(*(f"{cells[source]} AS {quoted(name)}" for source, name in columns), "dataset", "_copies")
+
+
+def _with_filing_key(parts: DataFrame, other_columns: Sequence[str] = ()) -> DataFrame:
+    columns = [*other_columns, *_KEY_COLUMNS]
+    company, day = (_cell(F.col("line"), F.col("places")[columns.index(name)]) for name in _KEY_COLUMNS)
+    key = F.struct(canonical_cik(company).alias("cik"), let(day, iso_date).alias("filing_date"))
+    complete = keep_if(key, lambda found: found["cik"].isNotNull() & found["filing_date"].isNotNull())
+    return _numbered_lines(parts, columns).withColumn("key", complete)
 
 
 def keyed_lines(files: DataFrame) -> DataFrame:
@@ -153,11 +192,19 @@ def keyed_lines(files: DataFrame) -> DataFrame:
     Only these two cells are read here. The 60 metrics are parsed after the shuffle by filing, which skips
     superseded lines and shares the work on a very large file among all tasks.
     """
-    columns = [*_METRIC_COLUMNS, "cik_code", "date"]
-    company, day = (_cell(F.col("line"), F.col("places")[columns.index(name)]) for name in ("cik_code", "date"))
-    key = F.struct(canonical_cik(company).alias("cik"), let(day, iso_date).alias("filing_date"))
-    complete = keep_if(key, lambda found: found["cik"].isNotNull() & found["filing_date"].isNotNull())
-    return _numbered_lines(files, columns).withColumn("key", complete).select("key.*", *LINE_ORDER, "line", "places")
+    return _with_filing_key(_split_files(files), _METRIC_COLUMNS).select("key.*", *LINE_ORDER, "line", "places")
+
+
+def finished_companies(parts: DataFrame, analyzed: DataFrame) -> DataFrame:
+    """The companies that a record or the list ``analyzed`` names, with the number and span of their records' dates."""
+    listed = analyzed.select(canonical_cik("cik_code").alias("cik")).dropna()
+    mentions = _with_filing_key(parts).select("key.*").unionByName(listed, allowMissingColumns=True).distinct()
+    return mentions.groupBy(F.col("cik").alias("cik_code")).agg(
+        F.max(F.col("filing_date").isNull()).alias("was_listed"),
+        F.count("filing_date").alias("n_filings"),
+        F.min("filing_date").alias("first_date"),
+        F.max("filing_date").alias("last_date"),
+    )
 
 
 def newest_lines(lines: DataFrame) -> DataFrame:

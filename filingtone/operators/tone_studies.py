@@ -60,7 +60,7 @@ def run_up_to_bankruptcy(results: DataFrame, cases: DataFrame) -> DataFrame:
     benchmarks = sound.groupBy("section_name", "year").agg(F.avg("negative").alias("benchmark"))
     failing = with_days_to_case(rows.join(listed, "cik", "left_semi"), cases).dropna(subset="days_to_case")
     return (
-        failing.join(broadcast_if_small(benchmarks), ["section_name", "year"], "left")
+        failing.join(broadcast_if_small(materialize(benchmarks)), ["section_name", "year"], "left")
         .groupBy("section_name", F.ceil(F.col("days_to_case") / 365).cast("int").alias("years_before"))
         .agg(
             F.count("*").alias("n_filings"),

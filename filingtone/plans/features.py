@@ -1,5 +1,6 @@
 """Queries that score sections and filings with the lexicon and the tone models."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -7,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingtone.functions.keys import labelled_batch
 from filingtone.jobs.cohort import build_cohort
-from filingtone.jobs.features import run_features, score_company
+from filingtone.jobs.features import FeatureRun, run_features, score_company
 from filingtone.jobs.inputs import table_scorer
 from filingtone.jobs.results import describe_batches, label_batches
 from filingtone.layout import SECTIONS
-from filingtone.models.transformer import onnx_models
 from filingtone.operators.features import delivered_features, lengthen
 from filingtone.operators.scoring import Scorer, label_agreement, signed_tone, weight_models
 from filingtone.operators.sections import current_sections
 from filingtone.sources.batches import read_batches, write_batches
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
-from filingtone.workspace import materialize, new_folder
+from filingtone.workspace import materialize, output_folder
 
 
 def _archive(tables: Tables) -> dict:
@@ -30,6 +30,11 @@ def _archive(tables: Tables) -> dict:
     }
 
 
+def _feature_job(tables: Tables, output: str | None) -> Callable[..., FeatureRun]:
+    folder = output_folder(tables.spark, output, "feature-run")
+    return partial(run_features, tables.path("company_panel"), folder, **_archive(tables))
+
+
 def _by_section(wide: DataFrame) -> DataFrame:
     return lengthen(wide, ["cik_code", "date"], ["year"])
 
@@ -39,9 +44,9 @@ def _verdicts(tables: Tables) -> DataFrame:
     return scorer.model_verdicts(tables["section_texts"].select("section_id", "section_text"))
 
 
-def _stored_filing_features(tables: Tables) -> DataFrame:
+def _stored_filing_features(tables: Tables, output: str | None = None) -> DataFrame:
     features = delivered_features(tables["section_texts"], table_scorer(tables))
-    return save_table(features, new_folder(tables.spark, "filing-features"))
+    return save_table(features, output_folder(tables.spark, output, "filing-features"))
 
 
 def chunk_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +54,6 @@ def chunk_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(Tables(spark, data_dir)).drop("word_count")
 
 
-def transformer_tone_scores(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
-    """Every chunk's top label and confidence by two pretrained models, from ``models`` in the data folder."""
-    scorer = Scorer(flags=None, models=onnx_models(models_dir or f"{data_dir}/models"))
-    verdicts = scorer.model_verdicts(Tables(spark, data_dir)["section_texts"].select("section_id", "section_text"))
-    return verdicts.select("section_id", "chunk_id", "model_name", "label", "score")
-
-
 def signed_model_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's tone of each section from -1 to 1; the plain scores don't tell praise from alarm."""
     return signed_tone(_verdicts(Tables(spark, data_dir)))
@@ -81,44 +79,47 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_agreement(table_scorer(tables).chunk_metrics(sections))
 
 
-def wide_filing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_filing_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a wide feature row per filing of the delivered sections, and show each section's size and tone."""
     shown = [f"{section}_{metric}" for section in SECTIONS for metric in ("word_count", "negative")]
-    stored = _stored_filing_features(Tables(spark, data_dir))
+    stored = _stored_filing_features(Tables(spark, data_dir), output)
     return stored.select("cik_code", "accession_number", "date", "year", *shown)
 
 
 def batched_result_sink(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     input_name: str = "sections.csv",
     started_at: datetime = datetime(2025, 4, 5, 9, 7),
     rewritten_batch: int = 0,
 ) -> DataFrame:
     """Save those rows as labelled CSV batches, write one batch again, and describe what is stored."""
     labelled = materialize(label_batches(_stored_filing_features(Tables(spark, data_dir)), input_name, started_at))
-    folder = new_folder(spark, "batches")
+    folder = output_folder(spark, output, "batches")
     write_batches(labelled, folder)
     write_batches(labelled.where(labelled_batch("dataset") == rewritten_batch), folder)
     return describe_batches(read_batches(spark, folder, labelled.drop("dataset").schema))
 
 
-def company_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the feature job on the panel, and show each saved report as five rows, one per section."""
-    tables = Tables(spark, data_dir)
-    run = run_features(tables.path("company_panel"), new_folder(spark, "feature-run"), **_archive(tables))
-    return _by_section(run.results())
+    return _by_section(_feature_job(Tables(spark, data_dir), output)().results())
 
 
-def company_features_resumed(spark: SparkSession, data_dir: str, batch_size: int = 50) -> DataFrame:
-    """Run it without the company-years already analysed, in two starts: one batch first, then the rest."""
+def company_features_resumed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run it without the company-years already analysed, in two starts: one piece first, then the rest."""
     tables = Tables(spark, data_dir)
-    paths = tables.path("company_panel"), new_folder(spark, "feature-run"), tables.path("already_analyzed")
-    start = partial(run_features, *paths, batch_size=batch_size, **_archive(tables))
-    start(batches_per_step=1, max_steps=1)
+    start = partial(_feature_job(tables, output), tables.path("already_analyzed"))
+    start(pieces_per_step=1, max_steps=1)
     return _by_section(start().results())
 
 
+def feature_run_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the feature job, and show its ledger: what was listed, saved and rejected per piece of five companies."""
+    return _feature_job(Tables(spark, data_dir), output)().ledger()
+
+
 def single_company_features(
     spark: SparkSession, data_dir: str, cik: str = "0002900417", start_year: int = 2020, end_year: int = 2020
 ) -> DataFrame:
@@ -126,8 +127,8 @@ def single_company_features(
     return _by_section(score_company(cik, start_year, end_year, **_archive(Tables(spark, data_dir))))
 
 
-def bankrupt_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def bankrupt_cohort_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each bankruptcy case, the company's last assets and the section features of its last report."""
     tables = Tables(spark, data_dir)
-    cohort = build_cohort(tables, table_scorer(tables), new_folder(spark, "cohort"))
+    cohort = build_cohort(tables, table_scorer(tables), output_folder(spark, output, "cohort"))
     return lengthen(cohort, ["case_id"], ["cik_code", "date", "assets_year", "assets"])

@@ -23,7 +23,7 @@ from filingtone.sources.csv_files import save_csv
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
 from filingtone.sources.text_files import write_archive
-from filingtone.workspace import materialize, new_folder
+from filingtone.workspace import materialize, output_folder
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +64,16 @@ def case_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports_around_cases(Tables(spark, data_dir)["bankruptcy_cases"], annual_reports(spark, data_dir))
 
 
-def fetch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The registry paths that a downloader must still fetch for the feature job, saved as CSV."""
     tables = Tables(spark, data_dir)
     missing = missing_files(tables["company_panel"], tables["submission_files"], tables["raw_filings"])
-    return save_csv(missing, new_folder(spark, "fetch-manifest"))
+    return save_csv(missing, output_folder(spark, output, "fetch-manifest"))
 
 
-def rejected_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The annual reports without a usable body and why, saved so that they can be fetched again."""
-    return save_table(rejected(_located_reports(spark, data_dir)), new_folder(spark, "rejected-filings"))
+    return save_table(rejected(_located_reports(spark, data_dir)), output_folder(spark, output, "rejected-filings"))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_counts(_located_reports(spark, data_dir))
 
 
-def filing_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_archive_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the current bodies as an archive, load it again, and list each file's size and checksum."""
-    folder = new_folder(spark, "archive")
+    folder = output_folder(spark, output, "archive")
     write_archive(current_bodies(Tables(spark, data_dir)["raw_filings"]), f"{folder}/files")
     return load_archive(spark, f"{folder}/files", f"{folder}/table").select(
         *filing_index.FILING_KEYS,
@@ -114,10 +114,10 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.select("download_id", plain_text("document").alias("plain_text"))
 
 
-def filing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_sections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The plain text of the five scored items of every annual report, saved as a table."""
-    tables = Tables(spark, data_dir)
-    return extract_sections(tables["submission_files"], tables["raw_filings"], new_folder(spark, "sections")).sections
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "sections")
+    return extract_sections(tables["submission_files"], tables["raw_filings"], folder).sections
 
 
 def all_item_sections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from filingtone.operators.ratios import adjust_to_industry, distress_ratios
 from filingtone.operators.reshape import delivered_figures, melt
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.tables import Tables
-from filingtone.workspace import new_folder
+from filingtone.workspace import output_folder
 
 
 def melt_financials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,9 @@ def pivot_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_figures(Tables(spark, data_dir)["wide_financials"])
 
 
-def panel_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The panel as a partner gets it: saved as CSV under the vendor's headers and loaded again."""
-    folder = new_folder(spark, "panel-exchange")
+    folder = output_folder(spark, output, "panel-exchange")
     save_panel(Tables(spark, data_dir)["company_panel"], f"{folder}/panel")
     return load_panel(spark, f"{folder}/panel", f"{folder}/bad_records")
 
@@ -45,10 +45,10 @@ def company_year_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklist(Tables(spark, data_dir)["company_panel"])
 
 
-def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored panel after the vendor's newer export has been merged into it."""
     tables = Tables(spark, data_dir)
-    stored = VersionedTable(spark, new_folder(spark, "panel"))
+    stored = VersionedTable(spark, output_folder(spark, output, "panel"))
     store_panel(tables["company_panel"], stored)
     return upsert_panel(stored, tables["wide_financials"])
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingtone.jobs.watchlist import build_watchlist
 from filingtone.models.distress import cross_validated_risks, logit_coefficients, walk_forward_risks
 from filingtone.models.text_classifiers import filing_tokens, predict_industries, train_distress_classifier
 from filingtone.operators.metric_statistics import area_under_roc
@@ -16,7 +17,7 @@ from filingtone.operators.vocabulary import term_odds
 from filingtone.plans.study import research_dataset
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
-from filingtone.workspace import new_folder
+from filingtone.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +29,10 @@ def _labelled_tokens(tables: Tables) -> DataFrame:
     return tokenize(sections_of(labelled, deliveries, ["failed"]))
 
 
-def _report_accuracy(risks: DataFrame, group: str) -> None:
-    path = new_folder(risks.sparkSession, "accuracy")
+def _report_accuracy(risks: DataFrame, group: str, output: str | None) -> None:
+    path = output_folder(risks.sparkSession, output, "accuracy")
     for row in save_table(area_under_roc(risks, [group], "risk"), path).collect():
-        log.info("Area under the ROC curve for %s %s: %s (saved in %s)", group, row[group], row.auc, path)
+        log.info("Area under the ROC curve for %s %s: %s", group, row[group], row.auc)
 
 
 def distress_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,28 +45,34 @@ def distress_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return logit_coefficients(research_dataset(spark, data_dir))
 
 
-def distress_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def distress_risk_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validated risks from ratios, from tone and from both, to tell what the text adds."""
     risks = cross_validated_risks(research_dataset(spark, data_dir))
-    _report_accuracy(risks, "feature_set")
+    _report_accuracy(risks, "feature_set", output)
     return risks
 
 
-def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Risks as they could have been computed at the time, year by year."""
     risks = walk_forward_risks(research_dataset(spark, data_dir))
-    _report_accuracy(risks, "year")
+    _report_accuracy(risks, "year", output)
     return risks
 
 
-def distress_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def distress_text_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each filing's risk from its words alone. The model is saved for scoring later filings."""
-    path = new_folder(spark, "distress-classifier")
+    path = output_folder(spark, output, "distress-classifier")
     risks = train_distress_classifier(filing_tokens(_labelled_tokens(Tables(spark, data_dir))), path)
-    log.info("The classifier is saved in %s.", path)
     return risks.select("cik", "accession_number", "filing_date", "failed", "held_out", "risk")
 
 
+def distress_watchlist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each year's archived reports ranked by risk, under a classifier that saw only the delivered sections."""
+    folder = output_folder(spark, output, "watchlist")
+    distress_text_classifier(spark, data_dir, f"{folder}/model")
+    return build_watchlist(Tables(spark, data_dir), f"{folder}/model", folder)
+
+
 def industry_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry that each business description suggests, to fill in and check the vendor's codes."""
     tables = Tables(spark, data_dir)

@@ -8,7 +8,7 @@ from filingtone.operators.results import RESULT_KEYS, conflicts, folder_report,
 from filingtone.plans.filings import worklist_filings
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.tables import Tables
-from filingtone.workspace import new_folder
+from filingtone.workspace import output_folder
 
 
 def result_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,9 @@ def unscored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.join(scored, RESULT_KEYS, "left_anti")
 
 
-def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored results of earlier runs after the delivered sections have been scored into them."""
     tables = Tables(spark, data_dir)
-    stored = VersionedTable(spark, new_folder(spark, "feature-table"))
+    stored = VersionedTable(spark, output_folder(spark, output, "feature-table"))
     store_results(tables["result_files"], stored)
     return upsert_features(stored, tables["section_texts"], table_scorer(tables))

@@ -2,25 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingtone.jobs.cohort import trace_cases
 from filingtone.models.fixed_effects import tone_residuals
 from filingtone.models.profiles import cluster_profiles, principal_components
 from filingtone.operators import metric_statistics, tone_studies
-from filingtone.operators.outcomes import nearest_controls, study_table
+from filingtone.operators.bodies import reporting_periods
+from filingtone.operators.filing_index import reports_with_listed_period
+from filingtone.operators.outcomes import by_fiscal_period, nearest_controls, study_table
 from filingtone.plans.panel import financial_ratios
 from filingtone.plans.results import latest_results
 from filingtone.sources.stored import save_table, write_table
 from filingtone.sources.tables import Tables
-from filingtone.workspace import new_folder
+from filingtone.workspace import output_folder
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["bankruptcy_cases"]
 
 
-def research_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def research_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The study's stored table: each filing's tone, the ratios known by then, and whether failure followed."""
     study = study_table(latest_results(spark, data_dir), financial_ratios(spark, data_dir), _cases(spark, data_dir))
-    return save_table(study, new_folder(spark, "research-dataset"))
+    return save_table(study, output_folder(spark, output, "research-dataset"))
+
+
+def fiscal_research_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The study's table with the accounts of the fiscal period that each report states, stored as well."""
+    tables = Tables(spark, data_dir)
+    periods = reports_with_listed_period(tables["submission_files"]), reporting_periods(tables["raw_filings"])
+    study = by_fiscal_period(research_dataset(spark, data_dir), *periods, financial_ratios(spark, data_dir))
+    return save_table(study, output_folder(spark, output, "fiscal-research-dataset"))
+
+
+def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each bankruptcy case leaves the study's sample on the way from its name to a readable report."""
+    return trace_cases(Tables(spark, data_dir))
 
 
 def tone_by_industry_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +84,15 @@ def abnormal_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone_residuals(latest_results(spark, data_dir))
 
 
-def tone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def tone_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each section's place among eight tone profiles, whose centres are saved."""
     profiles = cluster_profiles(latest_results(spark, data_dir))
-    write_table(profiles.summary, new_folder(spark, "cluster-centres"))
+    write_table(profiles.summary, output_folder(spark, output, "cluster-centres"))
     return profiles.sections
 
 
-def tone_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def tone_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Two uncorrelated tone indices per section, whose loadings and shares of variance are saved."""
     profiles = principal_components(latest_results(spark, data_dir))
-    write_table(profiles.summary, new_folder(spark, "component-loadings"))
+    write_table(profiles.summary, output_folder(spark, output, "component-loadings"))
     return profiles.sections

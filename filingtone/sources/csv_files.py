@@ -1,15 +1,17 @@
 """CSV exchange that loses nothing: quotes are doubled, and outer spaces and line breaks survive."""
 
-from collections.abc import Sequence
+import csv
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from filingtone.functions.cells import named, typed
+from filingtone.functions.cells import blank_to_null, named, typed
 from filingtone.operators.ordered import with_row_numbers
+from filingtone.sources.csv_records import first_record, read_records
 from filingtone.sources.filesystem import require_replaceable
+from filingtone.sources.landed import Store, matching
 from filingtone.workspace import materialize
 
 # The headers under which the company lists and the panel are exchanged, by column name.
@@ -33,6 +35,8 @@ CSV_DIALECT = {
 # Spark reads a quoted empty cell as null too, unless null is spelled as something that no cell holds.
 _UNUSED_CELL = "\x00"
 _MALFORMED = "_malformed"
+# A single file, or one directly in a folder that isn't among the markers and checksums of a write.
+_DATA_FILE = r"^([^._/][^/]*|[^/]*\.csv|)$"
 
 
 class CsvRecords(NamedTuple):
@@ -71,31 +75,31 @@ def save_csv(table: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, schema=table.schema, multiLine=True)
 
 
-def _has_mixed_line_breaks(spark: SparkSession, path: str, header: Sequence[str | None]) -> bool:
-    """Whether lines end in CRLF while header cells break with LF, which Spark then takes for the ending.
+def _text_records(spark: SparkSession, path: str, null_value: str) -> DataFrame:
+    """All cells as text, then the whole record if it is malformed, and its ``_place`` in file order.
 
-    Spreadsheets export such files.
+    A column without a name is called ``_cN``. Reading fails if the files' headers differ.
     """
-    n_breaks = sum(cell.count("\n") for cell in header if cell)
-    return n_breaks > 0 and spark.read.text(path, lineSep="\n").take(n_breaks + 1)[-1].value.endswith("\r")
+    store = Store.at(spark, path)
+    files = matching(store.files(), _DATA_FILE)
+    headers = (first_record(store, name)[1] for name in files["path"].to_pylist())
+    header = next(filter(None, headers), "")
+    columns = [name or f"_c{position}" for position, name in enumerate(next(csv.reader([header])))]
 
+    ddl = ", ".join(f"{name} string" for name in [*(f"c{position}" for position in range(len(columns))), _MALFORMED])
+    options = {**CSV_DIALECT, "nullValue": null_value, "columnNameOfCorruptRecord": _MALFORMED}
 
-def _text_records(spark: SparkSession, path: str, null_value: str, multi_line: bool) -> DataFrame:
-    """All cells as text, then the whole record if it is malformed, and its ``_place`` in file order.
+    def cells(record: Column) -> Column:
+        return F.from_csv(record, ddl, {name: str(value) for name, value in options.items()})
 
-    A column without a name is called ``_cN``. Reading fails if the files' headers differ.
-    """
-    reader = spark.read.options(**CSV_DIALECT, nullValue=null_value, multiLine=multi_line)
-    header = reader.csv(path, header=False).first() or ()
-    if _has_mixed_line_breaks(spark, path, header):
-        reader = reader.option("lineSep", "\r\n")
-        header = reader.csv(path, header=False).first()
-    as_parsed = [null_value if name is None else name for name in header]
-    as_text = StructType([StructField(name, StringType()) for name in [*as_parsed, _MALFORMED]])
-    scan = reader.csv(path, schema=as_text, header=True, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    columns = (name or f"_c{position}" for position, name in enumerate(header))
-    return scan.select("*", place).toDF(*columns, _MALFORMED, "_place")
+    file_name = F.coalesce(blank_to_null(F.col("path")), F.lit(store.root.rpartition("/")[2])).alias("file_name")
+    records = F.when(cells(F.col("header")) == cells(F.lit(header)), F.col("records")).otherwise(
+        F.raise_error(F.concat(F.lit(f"A header does not conform to the first in {path}: that of "), "path"))
+    )
+    numbered = F.posexplode(records).alias("number", "record")
+    rows = read_records(spark, store, files).select(file_name, "offset", numbered)
+    parsed = rows.select(F.inline(F.array(cells(F.col("record")))), F.struct("file_name", "offset", "number"))
+    return parsed.toDF(*columns, _MALFORMED, "_place")
 
 
 def read_csv(
@@ -105,16 +109,14 @@ def read_csv(
     *,
     row_id: str | None = None,
     keep_empty_strings: bool = False,
-    multi_line: bool = True,
 ) -> CsvRecords:
     """Read a CSV file or folder whose header holds the columns of ``schema``; others pass through as text.
 
     A record with the wrong number of cells, or with a cell that doesn't fit its type, is rejected.
     ``row_id`` names a column of whole numbers that is taken from the file if it has one, and else counts
-    the records in file order. Turn ``multi_line`` off for files without line breaks inside cells, so that
-    a large file is read by many tasks.
+    the records in file order. A large file is read by many tasks.
     """
-    scan = _text_records(spark, path, _UNUSED_CELL if keep_empty_strings else "", multi_line)
+    scan = _text_records(spark, path, _UNUSED_CELL if keep_empty_strings else "")
     columns = scan.drop(_MALFORMED, "_place").columns
     missing = [name for name in schema.fieldNames() if name not in columns]
     if missing:

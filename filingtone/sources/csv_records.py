@@ -1,0 +1,138 @@
+"""Cutting CSV files of any size into records, with many tasks per file, although cells may hold line breaks.
+
+Spark can split such a file only if it is told that no cell has a break. Here each stretch of a large file first
+reports whether it would end inside quotes, for either state in which it might begin. Chaining those answers
+gives every stretch its true state, and with it the start of its first record.
+"""
+
+import codecs
+import io
+import math
+import re
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from filingtone.sources.landed import Store, task_count
+from filingtone.sources.tables import small_table
+from filingtone.workspace import materialize
+
+SPLIT_SETTING = "spark.filingtone.csvSplitBytes"
+DEFAULT_SPLIT_BYTES = 32 << 20
+
+_COMPRESSED = (".gz", ".bz2", ".zst")
+_BYTES_PER_ROW = 1 << 18
+_ROW = pa.schema({"path": pa.string(), "offset": pa.int64(), "header": pa.string(), "records": pa.list_(pa.string())})
+_QUOTED_TEXT = rb'"(?:[^"]++|"")*+'
+# Only a quote at the start of a cell opens one.
+_ENDS_IN_QUOTES = re.compile(rb'(?:(?:%b"|(?!"))[^,]*+,)*+%b' % (_QUOTED_TEXT, _QUOTED_TEXT))
+
+
+def _ends_in_quotes(line: bytes, starts_in_quotes: bool) -> bool:
+    if b'"' not in line:
+        return starts_in_quotes
+    return _ENDS_IN_QUOTES.fullmatch(b'"' + line if starts_in_quotes else line) is not None
+
+
+def _lines(store: Store, path: str, start: int = 0) -> Iterator[tuple[int, bytes]]:
+    """The lines that begin at or after ``start``, each with its offset."""
+    opener = store.system.open_input_file if start else store.system.open_input_stream
+    with io.BufferedReader(opener(store.locate(path)), 1 << 20) as file:
+        if start:
+            start = file.seek(start - 1) + len(file.readline())
+        for line in file:
+            yield start, line if start else line.removeprefix(codecs.BOM_UTF8)
+            start += len(line)
+
+
+def _records(lines: Iterator[tuple[int, bytes]], end: float, in_quotes: bool = False) -> Iterator[tuple[int, str]]:
+    """The non-empty records that begin before ``end``. After a quote that never closes, each line is one."""
+
+    def finished(parts: list[tuple[int, bytes]]) -> Iterator[tuple[int, str]]:
+        if record := b"".join(line for _, line in parts).removesuffix(b"\n").removesuffix(b"\r"):
+            yield parts[0][0], record.decode(errors="replace")
+
+    pending = []
+    for offset, line in lines:
+        if not pending and offset >= end:
+            return
+        if pending or not in_quotes:
+            pending.append((offset, line))
+        in_quotes = _ends_in_quotes(line, in_quotes)
+        if not in_quotes:
+            yield from finished(pending)
+            pending = []
+    for part in pending:
+        yield from finished([part])
+
+
+def first_record(store: Store, path: str) -> tuple[int, str | None]:
+    """The offset and text of a file's header; the text is None if it has none."""
+    return next(_records(_lines(store, path), math.inf), (0, None))
+
+
+def _with_states(store: Store, stretches: DataFrame) -> DataFrame:
+    """Add ``in_quotes``: whether the first line of a stretch begins inside a quoted cell."""
+
+    def outcomes(stretch: dict) -> list[bool]:
+        states = [False, True]
+        if stretch["end"] is not None:
+            for offset, line in _lines(store, stretch["path"], stretch["start"]):
+                if offset >= stretch["end"]:
+                    break
+                states = [_ends_in_quotes(line, state) for state in states]
+        return states
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("outcomes", pa.array(map(outcomes, batch.to_pylist())))
+
+    def advance(states: Column, stretch: Column) -> Column:
+        return F.array_append(states, stretch.outcomes[F.element_at(states, -1).cast("int")])
+
+    probed = stretches.mapInArrow(probe, "path string, start long, end long, outcomes array<boolean>")
+    files = probed.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("start", "end", "outcomes"))).alias("all"))
+    chained = files.withColumn("states", F.aggregate("all", F.array(F.lit(False)), advance))
+    stated = F.transform("all", lambda stretch, number: stretch.withField("in_quotes", F.col("states")[number]))
+    return chained.select("path", F.inline(stated)).drop("outcomes")
+
+
+def read_records(spark: SparkSession, store: Store, files: pa.Table, headers_only: bool = False) -> DataFrame:
+    """``(path, offset, header, records)`` for listed files, a few hundred kilobytes of records per row.
+
+    Records end in LF or CRLF. A file's first non-empty one is its ``header``, and a file with nothing else still
+    gives a row. ``offset`` orders a file's rows. A compressed file can't be split and is streamed by one task.
+    ``headers_only`` reads no further than the headers.
+    """
+
+    def rows(stretch: dict) -> Iterator[dict]:
+        path, (header_offset, header) = stretch["path"], first_record(store, stretch["path"])
+        row = {"path": path, "offset": stretch["start"], "header": header, "records": []}
+        lines = _lines(store, path, stretch["start"])
+        for offset, record in _records(lines, stretch["end"] or math.inf, stretch.get("in_quotes", False)):
+            if offset - row["offset"] > _BYTES_PER_ROW:
+                yield row
+                row = row | {"offset": offset, "records": []}
+            if offset > header_offset:
+                row["records"].append(record)
+        if header is not None:
+            yield row
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stretch in batch.to_pylist():
+                yield from (pa.RecordBatch.from_pylist([row], _ROW) for row in rows(stretch))
+
+    split_bytes, cuts = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES))), []
+    for path, size in zip(files["path"].to_pylist(), files["size"].to_pylist(), strict=True):
+        starts = [0] if path.endswith(_COMPRESSED) else range(0, size, split_bytes)
+        cuts += [(path, 0, 1)] if headers_only else [(path, start, end) for start, end in pairwise([*starts, None])]
+    n_tasks = min(task_count(spark, files, split_bytes), max(len(cuts), 1))
+    stretches = small_table(spark, cuts, "path string, start long, end long").repartition(n_tasks)
+    if any(start for _, start, _ in cuts):
+        stretches = materialize(_with_states(store, stretches).repartition(n_tasks))
+    return stretches.mapInArrow(read, from_arrow_schema(_ROW))

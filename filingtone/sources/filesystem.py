@@ -1,5 +1,8 @@
 """Read-only questions to whichever file system Spark is set up for."""
 
+import string
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
@@ -16,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -30,6 +39,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString().replace(":///", ":/", 1).rstrip("/")
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """A path as an ASCII URI, with Hadoop's mount points followed if it exists."""
+    file_system, location = _locate(spark, path)
+    target = file_system.resolvePath(location) if file_system.exists(location) else file_system.makeQualified(location)
+    return quote(target.toUri().toString(), safe=string.punctuation).rstrip("/")
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output path whose replacement would destroy one of the inputs."""
     target = qualified(spark, output) + "/"
@@ -38,8 +54,9 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ValueError(f"Writing to {output} would replace the input {path}.")
 
 
-def require_replaceable(spark: SparkSession, output: str) -> None:
-    """Refuse an output path that holds anything but the part files and markers of an earlier Spark write."""
-    foreign = [name for name in child_names(spark, output) if not name.startswith(_SPARK_OUTPUT)]
+def require_replaceable(spark: SparkSession, output: str, *partition_by: str) -> None:
+    """Refuse an output path that holds anything but the parts, partitions and markers of an earlier Spark write."""
+    expected = (*_SPARK_OUTPUT, *(f"{name}=" for name in partition_by))
+    foreign = [name for name in child_names(spark, output) if not name.startswith(expected)]
     if foreign:
         raise FileExistsError(f"{output} is not an earlier output: it holds {foreign[0]}.")

@@ -9,15 +9,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingtone.sources.filesystem import child_names, exists, require_replaceable
 
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Write a Parquet table, replacing an earlier one."""
-    require_replaceable(rows.sparkSession, path)
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a Parquet table, replacing an earlier one. A partition gets as few files as its size allows."""
+    require_replaceable(rows.sparkSession, path, *partition_by)
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -33,10 +34,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered Parquet tables in one folder, for one writer at a time."""
+    """Numbered Parquet tables in one folder, with one writer per version."""
 
     spark: SparkSession
     folder: str
+    partition_by: tuple[str, ...] = ()
 
     def path(self, version: int) -> str:
         """Where a version lies."""
@@ -55,7 +57,7 @@ class VersionedTable:
         """Store ``rows`` as the next version, or as ``version`` unless that one is already finished."""
         version = self.latest() + 1 if version is None else version
         if not self._has(version):
-            write_table(rows, self.path(version))
+            write_table(rows, self.path(version), *self.partition_by)
 
     def read(self) -> DataFrame:
         """The latest finished version."""
@@ -86,13 +88,15 @@ class UpsertTable:
     batches its result becomes the new base, so a reader opens a bounded number of folders.
     """
 
+    _PARTITION_BY: tuple[str, ...] = ()
+
     def __init__(
         self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 10
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._base = VersionedTable(spark, f"{folder}/base")
-        self._changes = VersionedTable(spark, f"{folder}/changes")
+        self._base = VersionedTable(spark, f"{folder}/base", self._PARTITION_BY)
+        self._changes = VersionedTable(spark, f"{folder}/changes", self._PARTITION_BY)
         self._merge = merge
         self._compact_every = compact_every
 
@@ -100,21 +104,20 @@ class UpsertTable:
         """Merge a batch's rows into the table. Replaying a stored batch changes nothing."""
         self._changes.write(rows, batch_id)
         if batch_id - self._base.latest() >= self._compact_every:
-            self._base.write(self.read_before(batch_id + 1), batch_id)
+            self._compact(batch_id)
 
     def read_before(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame | None:
         """The table as a batch found it, also when that batch is replayed; None before the first.
 
         ``matching`` is a table of keys to which the rows are narrowed before they are merged.
         """
-        base = self._base.latest(before=batch_id)
-        paths = [self._changes.path(version) for version in self._changes.versions(base) if version < batch_id]
-        if base >= 0:
-            paths.append(self._base.path(base))
+        paths = self._paths(batch_id, matching)
         if not paths:
             return None
         rows = self._spark.read.parquet(*paths)
-        return self._merge(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+        if matching is not None:
+            rows = rows.join(matching, [name for name in matching.columns if name in rows.columns], "left_semi")
+        return self._merge(rows)
 
     def read(self) -> DataFrame:
         """The table after all stored batches."""
@@ -122,3 +125,46 @@ class UpsertTable:
         if rows is None:
             raise FileNotFoundError(f"Nothing has been stored in {self._folder} yet.")
         return rows
+
+    def _recent_changes(self, batch_id: int) -> list[str]:
+        versions = self._changes.versions(self._base.latest(before=batch_id))
+        return [self._changes.path(version) for version in versions if version < batch_id]
+
+    def _paths(self, batch_id: int, matching: DataFrame | None) -> list[str]:
+        base = self._base.latest(before=batch_id)
+        return self._recent_changes(batch_id) + ([self._base.path(base)] if base >= 0 else [])
+
+    def _compact(self, batch_id: int) -> None:
+        self._base.write(self.read_before(batch_id + 1), batch_id)
+
+
+class RangedUpsertTable(UpsertTable):
+    """An ``UpsertTable`` that reads and compacts only the key ranges that batches touch.
+
+    Rows and ``matching`` keys carry ``key_range``, one of a few integers that follows from the key alone. A base
+    holds just the ranges that changed since the one before.
+    """
+
+    _PARTITION_BY = ("key_range",)
+
+    def _ranges_in(self, folder: str) -> set[str]:
+        return {name for name in child_names(self._spark, folder) if name.startswith("key_range=")}
+
+    def _range_paths(self, batch_id: int, wanted: set[str] | None) -> list[str]:
+        bases, version = {}, batch_id
+        while (wanted is None or wanted - bases.keys()) and (version := self._base.latest(before=version)) >= 0:
+            bases = dict.fromkeys(self._ranges_in(self._base.path(version)), self._base.path(version)) | bases
+        changes = [(name, folder) for folder in self._recent_changes(batch_id) for name in self._ranges_in(folder)]
+        return [f"{folder}/{name}" for name, folder in [*bases.items(), *changes] if wanted is None or name in wanted]
+
+    def _paths(self, batch_id: int, matching: DataFrame | None) -> list[str]:
+        if matching is None:
+            return self._range_paths(batch_id, None)
+        touched = matching.select("key_range").distinct().collect()
+        return self._range_paths(batch_id, {f"key_range={key_range}" for (key_range,) in touched})
+
+    def _compact(self, batch_id: int) -> None:
+        if touched := set().union(*map(self._ranges_in, self._recent_changes(batch_id + 1))):
+            rows = self._spark.read.parquet(*self._range_paths(batch_id + 1, touched))
+            key_range = F.regexp_extract("_metadata.file_path", r"/key_range=(-?\d+)/[^/]+$", 1).cast("int")
+            self._base.write(self._merge(rows.withColumn("key_range", key_range)), batch_id)

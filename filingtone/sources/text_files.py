@@ -6,33 +6,51 @@ Each reader returns the columns of the matching input table, so files and tables
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.keys import canonical_cik, submission_file_path
+from filingtone.operators.ordered import with_row_numbers
+from filingtone.sources.csv_records import read_records
 from filingtone.sources.filesystem import qualified
+from filingtone.sources.landed import Store, matching, task_count
 
-SPLITS_PER_TASK = 8
+BYTES_PER_TASK = 128 << 20
 
 # A downloader that keeps every fetch of an index puts "FETCH_ID-EPOCH_MICROSECONDS-" before its name.
 _FETCH_PREFIX = r"^(-?\d+)-(-?\d+)-"
 _ARCHIVE_PATH = r"(?:^|/)([^/]+)/[^/]+/([^/]+)\.txt\z"
+_LANDING = ["cik", "accession_number", "landed_at"]
 _BATCH_PART = r"^dataset=([^/]+)/([^/]+)\z"
 
 
+def _as_table(spark: SparkSession, files: pa.Table) -> DataFrame:
+    return spark.createDataFrame(files.select(["path", "modified_at"]), "path string, modified_at timestamp_ntz")
+
+
+def _with_text(listed: DataFrame, store: Store) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, path in enumerate(batch["path"].to_pylist()):
+                with store.system.open_input_stream(store.locate(path), compression=None) as file:
+                    yield batch.slice(place, 1).append_column("text", pa.array([file.read().decode(errors="replace")]))
+
+    return listed.mapInArrow(read, listed.withColumn("text", F.lit("")).schema.toNullable())
+
+
 def read_text_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """``(path, modified_at, text)`` for each non-empty file below a folder; ``path`` is relative to it."""
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    """``(path, modified_at, text)`` for each file below a folder; ``path`` is relative to it.
+
+    A stream relies on Spark's file source, which doesn't show empty files or names that start with ``.`` or ``_``.
+    """
     if not streaming:
-        # Spark budgets megabytes for opening each file, which leaves a task of small files almost idle.
-        n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // SPLITS_PER_TASK)
-        files = files.select("value", "_metadata").coalesce(n_tasks)
+        store = Store.at(spark, folder)
+        files = store.files()
+        return _with_text(_as_table(spark, files).repartition(task_count(spark, files, BYTES_PER_TASK)), store)
     uri = F.regexp_replace("_metadata.file_path", "^([^:]+):///", "$1:/")
     relative = F.substr(uri, F.lit(len(qualified(spark, folder)) + 2))
     since_epoch = F.unix_micros("_metadata.file_modification_time")
-    return files.select(
+    return spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path"),
         _utc(since_epoch).alias("modified_at"),
         F.col("value").alias("text"),
@@ -48,17 +66,17 @@ def write_text_files(files: DataFrame, folder: str) -> int:
 
     The executors write; a task that is run again writes the same bytes to the same paths.
     """
-    file_system, root = FileSystem.from_uri(qualified(files.sparkSession, folder))
-    file_system.create_dir(root)
+    store = Store.at(files.sparkSession, folder)
+    store.system.create_dir(store.root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, text in zip(batch["path"].to_pylist(), batch["text"], strict=True):
                 if ".." in path.split("/"):
                     raise ValueError(f"The path {path!r} leaves the folder.")
-                target = f"{root}/{path}"
-                file_system.create_dir(target.rpartition("/")[0])
-                with file_system.open_output_stream(target, compression=None) as file:
+                target = store.locate(path)
+                store.system.create_dir(target.rpartition("/")[0])
+                with store.system.open_output_stream(target, compression=None) as file:
                     file.write(text.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
@@ -81,19 +99,35 @@ def read_index_folder(spark: SparkSession, folder: str, streaming: bool = False)
     )
 
 
-def read_archive(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """An archive of ``CIK/ACCESSION/ACCESSION.txt`` files as a ``raw_filings`` table.
+def _with_filing_keys(files: DataFrame) -> DataFrame:
+    cik, accession_number = (F.regexp_extract("path", _ARCHIVE_PATH, part) for part in (1, 2))
+    keyed = files.withColumns({"cik": canonical_cik(cik), "accession_number": accession_number})
+    return keyed.dropna(subset="cik").withColumnRenamed("modified_at", "landed_at")
+
 
-    The keys come from the path. An archive has one file per filing, so a hash of the path is its id.
+def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """An archive of ``CIK/ACCESSION/ACCESSION.txt`` files as a stream of ``raw_filings``.
+
+    The keys come from the path. A stream sees each path once, so a hash of the path is its id.
     """
-    files = read_text_files(spark, folder, streaming).select(
-        F.xxhash64("path").alias("download_id"),
-        canonical_cik(F.regexp_extract("path", _ARCHIVE_PATH, 1)).alias("cik"),
-        F.regexp_extract("path", _ARCHIVE_PATH, 2).alias("accession_number"),
-        F.col("modified_at").alias("landed_at"),
-        F.col("text").alias("raw_text"),
-    )
-    return files.where(F.col("cik").isNotNull())
+    files = _with_filing_keys(read_text_files(spark, folder, streaming=True))
+    return files.select(F.xxhash64("path").alias("download_id"), *_LANDING, F.col("text").alias("raw_text"))
+
+
+def read_new_downloads(folder: str, known: DataFrame) -> DataFrame:
+    """The files of such an archive that the ``raw_filings`` table ``known`` lacks, or that have changed since.
+
+    Only these are opened. Their ids continue the known ones in the order of their paths, so that each task gets
+    few companies and a narrow range of ids, by which later scans can skip its output.
+    """
+    spark = known.sparkSession
+    store = Store.at(spark, folder)
+    files = matching(store.files(), r"\.txt$")
+    new = _with_filing_keys(_as_table(spark, files)).join(known, _LANDING, "left_anti")
+    last_id = known.agg(F.max("download_id")).first()[0] or 0
+    numbered = with_row_numbers(new, ["path"], "number").withColumn("download_id", F.col("number") + last_id)
+    ordered = numbered.repartitionByRange(task_count(spark, files, BYTES_PER_TASK), "path").sortWithinPartitions("path")
+    return _with_text(ordered, store).select("download_id", *_LANDING, F.col("text").alias("raw_text"))
 
 
 def write_archive(bodies: DataFrame, folder: str) -> int:
@@ -115,3 +149,19 @@ def read_result_folder(spark: SparkSession, folder: str, streaming: bool = False
         F.col("text").alias("csv_text"),
     )
     return files.where(~F.col("file_name").contains("/"))
+
+
+class ResultFolder:
+    """The CSV files that ``read_result_folder`` would show, read in parts so that they may have any size."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._store = spark, Store.at(spark, folder)
+        self._files = matching(self._store.files(), r"^(dataset=[^/]+/)?[^/]*\.csv$")
+
+    def __len__(self) -> int:
+        return len(self._files)
+
+    def parts(self, headers_only: bool = False) -> DataFrame:
+        """Rows of ``file_name``, the file's ``header`` and some of its ``records``."""
+        name = F.regexp_replace("path", _BATCH_PART, "$1.$2").alias("file_name")
+        return read_records(self._spark, self._store, self._files, headers_only).select(name, "header", "records")

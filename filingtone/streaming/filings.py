@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtone.operators.bodies import locate_bodies
+from filingtone.operators.bodies import choose_bodies, examine_downloads
 from filingtone.operators.features import report_features
 from filingtone.operators.filing_index import (
     ANNUAL_FORM,
@@ -18,7 +18,7 @@ from filingtone.operators.scoring import Scorer
 from filingtone.sources.stored import UpsertTable, VersionedTable
 from filingtone.sources.tables import spread
 from filingtone.streaming.job import StreamJob
-from filingtone.workspace import materialize
+from filingtone.workspace import materialize, materialize_table
 
 
 class IndexJob(StreamJob):
@@ -75,9 +75,9 @@ class ArrivalJob(StreamJob):
 class FeatureJob(StreamJob):
     """Scores a stream of ``raw_filings`` against a static table of annual ``reports``.
 
-    A body without a main document goes to ``rejected``. It is also stored with its reason in place of
-    features, so that it withdraws an earlier download even if that one arrives after it. Downloads of
-    filings that ``reports`` doesn't list are passed over; ``ArrivalJob`` shows which those are.
+    Every body without a main document goes to ``rejected``, however the stream is cut. It is also stored with
+    its reason in place of features, so that it withdraws an earlier download even if that one arrives after it.
+    Downloads of filings that ``reports`` doesn't list aren't scored; ``ArrivalJob`` shows which those are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reports: DataFrame, scorer: Scorer) -> None:
@@ -92,10 +92,10 @@ class FeatureJob(StreamJob):
         return newest_per_key(rows, ["cik_code", "date"], ["download_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        downloads = spread(batch)
-        arrived = materialize(locate_bodies(self.reports, downloads).dropna(subset="download_id").drop("attempts"))
-        self.rejected.write(arrived.dropna(subset="reason"), batch_id)
-        self.features.upsert(report_features(arrived, downloads, self.scorer), batch_id)
+        examined = materialize_table(examine_downloads(spread(batch), with_sections=True))
+        self.rejected.write(examined.select("download_id", *FILING_KEYS, "body.reason").dropna(), batch_id)
+        arrived = choose_bodies(self.reports, examined).dropna(subset="download_id").drop("attempts")
+        self.features.upsert(report_features(materialize_table(arrived), self.scorer), batch_id)
 
     def result(self) -> DataFrame:
         """Each readable report's 68 feature columns, with the ``accession_number`` and ``download_id`` scored."""

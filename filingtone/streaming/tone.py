@@ -9,7 +9,7 @@ from filingtone.operators.joins import broadcast_if_small, newest_per_key
 from filingtone.operators.lexicon import as_shares, category_hits
 from filingtone.operators.ordered import Running, with_running
 from filingtone.operators.sections import SECTION_KEYS
-from filingtone.sources.stored import UpsertTable, VersionedTable
+from filingtone.sources.stored import RangedUpsertTable, UpsertTable, VersionedTable
 from filingtone.sources.tables import spread
 from filingtone.streaming.job import StreamJob
 from filingtone.workspace import materialize
@@ -30,12 +30,13 @@ class MonthlyToneJob(StreamJob):
     """Keeps the tone of each filing month and section name from a stream of ``section_texts``.
 
     The counts of each current section are stored too, so that a corrected delivery can take them out again.
+    They are kept by the year in their accession number, and a batch reads only the years that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, flags: DataFrame) -> None:
         super().__init__(spark, folder)
         self.flags = materialize(flags)
-        self.sections = UpsertTable(spark, f"{folder}/sections", self._latest)
+        self.sections = RangedUpsertTable(spark, f"{folder}/sections", self._latest)
         self.index = UpsertTable(spark, f"{folder}/index", self._totals)
 
     @staticmethod
@@ -50,14 +51,15 @@ class MonthlyToneJob(StreamJob):
         month = F.trunc("filing_date", "month").alias("month_start")
         hits = _count_hits(batch.select("section_id", *SECTION_KEYS, month, "section_text"), self.flags)
         arrived = materialize(self._latest(hits.withColumn("n_sections", F.signum("word_count").cast("long"))))
-        changes = arrived
-        stored = self.sections.read_before(batch_id, matching=broadcast_if_small(arrived.select(*SECTION_KEYS)))
+        year = F.regexp_extract("accession_number", r"-(\d\d)-", 1).try_cast("int")
+        changes, ranged = arrived, arrived.withColumn("key_range", F.coalesce(year, F.lit(-1)))
+        stored = self.sections.read_before(batch_id, broadcast_if_small(ranged.select(*SECTION_KEYS, "key_range")))
         if stored is not None:
             replaced = materialize(stored)
             withdrawn = replaced.withColumns({name: -F.col(name) for name in _COUNTS})
             changes = self._latest(arrived.unionByName(replaced)).unionByName(withdrawn)
         self.index.upsert(self._totals(changes), batch_id)
-        self.sections.upsert(arrived, batch_id)
+        self.sections.upsert(ranged, batch_id)
 
     def result(self) -> DataFrame:
         """Each month's sections, words and category shares, per section name."""

@@ -1,27 +1,31 @@
 """The shared folder for intermediate results, which must outlive any executor."""
 
-import tempfile
+import logging
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_local_folder: str | None = None
+
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="filingtone-")
+def allow_local_folder(folder: str) -> None:
+    """Let single-machine sessions that name no checkpoint folder use this one. A cluster never does."""
+    global _local_folder
+    _local_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
-        return _local_folder()
+    if _local_folder and (context.master == "local" or context.master.startswith("local[")):
+        return _local_folder
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 
 
@@ -30,6 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Where a query saves something: the caller's choice, or else a new place in the shared folder."""
+    folder = chosen or new_folder(spark, purpose)
+    log.info("Saving %s in %s.", purpose, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that several steps read."""
     context = rows.sparkSession.sparkContext

@@ -5,12 +5,14 @@ import json
 from filingtone.cli import main
 from filingtone.streaming.filings import IndexJob
 from tests.compare import csv_rows
-from tests.samples import ID_HEADERS, REPORT, accession, document, index_file, index_json
+from tests.samples import ID_HEADERS, NOON, REPORT, accession, document, index_file, index_json
 
 
 def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, capsys):
     files = {
         "export.csv": f'{ID_HEADERS},Ricavi 2020\n,"Acme, Inc.",0111,C1,2020,5\n',
+        "cases.csv": "NameCorp\nAcme\n",
+        "done.csv": "cik_code\n5\n",
         "lexicon.csv": "Word,Negative\nLOSS,2009\n",
         "indexes/CIK0000000007.json": index_json((1, "2020-03-01", "10-K")),
         f"archive/7/{accession(1).replace('-', '')}/{accession(1)}.txt": document(REPORT),
@@ -20,6 +22,7 @@ def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, cap
         (tmp_path / name).write_text(text)
     table("company_directory", ("ACME CORP", "0000000007")).write.parquet(f"{tmp_path}/data/company_directory.parquet")
     table("tone_weights", ("finbert", "loss", 1.0, 0.0, 0.0)).write.parquet(f"{tmp_path}/data/tone_weights.parquet")
+    table("lookup_pages", (1, "ACME", NOON, "<a>0008</a>")).write.parquet(f"{tmp_path}/data/lookup_pages.parquet")
 
     for command in (
         "index @/indexes --data @/data",
@@ -28,7 +31,10 @@ def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, cap
         "reshape @/resolved --output @/panel",
         "features @/panel --data @/data --lexicon @/lexicon.csv --output @/run",
         "consolidate @/run/results --output @/merged",
+        "exclusions @/run/results @/done.csv --output @/finished",
+        "answers @/cases.csv @/export.csv --data @/data --output @/answered",
         "query annual_reports --data @/data --output @/reports",
+        "query filing_sections --data @/data --output @/sections --artifacts @/extraction",
         "company 007 --data @/data --lexicon @/lexicon.csv --start-year 2020",
     ):
         main([word.replace("@", str(tmp_path)) for word in command.split()])
@@ -38,6 +44,9 @@ def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, cap
     assert row["dataset"].startswith("panel_")
     assert json.loads(capsys.readouterr().out)["item1a_negative"] == 0.25
     assert spark.read.parquet(f"{tmp_path}/reports").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/extraction/counts").first().n_extracted == 1
+    assert [row["cik_code"] for row in csv_rows(tmp_path / "finished")] == ["5", "7"]
+    assert [row["CIK_extracted"] for row in csv_rows(tmp_path / "answered")] == ["8", "8"]
 
 
 def test_a_backlog_is_streamed_in_batches(spark, table, tmp_path):

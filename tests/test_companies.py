@@ -1,16 +1,19 @@
 """Resolving, joining and fuzzily matching company lists. All names and keys are made up."""
 
 import random
+import string
+from datetime import timedelta
 
 import pytest
 
 from filingtone.functions.keys import NO_MATCH_SENTENCE
-from filingtone.jobs.companies import CompanyList, link_lists, merge_keyed_lists, resolve_list
+from filingtone.jobs.companies import CompanyList, apply_answers, link_lists, merge_keyed_lists, resolve_list
 from filingtone.operators.companies import resolve_ids
-from filingtone.operators.fuzzy_names import close_names
+from filingtone.operators.fuzzy_names import candidate_pairs, close_names
 from filingtone.plans.companies_sql import RESOLVED_FINANCIALS_SQL
 from filingtone.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_rows, csv_rows
+from tests.samples import NOON
 
 
 @pytest.fixture
@@ -83,3 +86,44 @@ def test_close_names_misses_no_pair_at_any_length(table):
     pairs = [(a, b, _edit_distance(a, b)) for a in asked for b in listed if abs(len(a) - len(b)) <= 2]
     found = close_names(table("name string", *zip(asked)), table("name string", (None,), *zip(listed)))
     assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_candidates_grow_in_proportion_to_a_family_of_trusts(table):
+    rng = random.Random(6)
+    stems = ["".join(rng.choices(string.ascii_uppercase, k=8)) for _ in range(1000)]
+    ending = "AUTORECEIVABLESOWNERTRUST"
+    family = [(f"{stem[:2]}0{stem[3:]}1{ending}", stem + ending) for stem in stems]
+
+    def sides(size):
+        return [table("name string", *zip(names)) for names in zip(*family[:size], strict=True)]
+
+    half, whole = (candidate_pairs(*sides(size)).count() for size in (500, 1000))
+    assert whole < min(2.2 * half, 30 * len(family))
+    assert_rows(close_names(*sides(1000)), [(*pair, 2) for pair in family])
+
+
+def test_close_names_misses_no_pair_within_a_dense_family(table):
+    rng = random.Random(7)
+    asked, listed = (
+        {f"TRUST{''.join(rng.choices('0123', k=rng.randint(5, 7)))}OWNERSERIES" for _ in range(n)} for n in (40, 900)
+    )
+    pairs = [(a, b, _edit_distance(a[5:-11], b[5:-11])) for a in asked for b in listed]
+    found = close_names(table("name string", *zip(asked)), table("name string", *zip(listed)))
+    assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_a_later_failed_search_keeps_an_answer_but_a_later_miss_erases_it(lists, table, tmp_path):
+    later = NOON + timedelta(hours=1)
+    pages = table(
+        "lookup_pages",
+        (1, "ACME, Inc.", NOON, "<a>0005</a>"),
+        (2, "acme", NOON, "<a>0006</a>"),
+        (3, "Acme", later, None),
+        (5, "Bolt", NOON, "<a>7</a>"),
+        (4, "Bolt", later, f"<a>{NO_MATCH_SENTENCE}</a>"),
+    )
+    answered = apply_answers(dict(zip(("cases", "firms"), lists, strict=True)), pages, f"{tmp_path}/out")
+    expected = [("ACME", 2, "found", "6"), ("NOBODY", None, "not_asked", None)] * 2 + [("BOLT", 4, "no_match", None)]
+    assert_rows(answered["cases"].select("_answer.*"), expected)
+    assert csv_rows(tmp_path / "out" / "cases")[0] == {"NameCorp": "Acme", "CIK_extracted": "6", "note": "a"}
+    assert [row["CIK_extracted"] for row in csv_rows(tmp_path / "out" / "firms")] == [""] * 4

@@ -1,12 +1,15 @@
 """The feature job's batches, labels and restarts."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from filingtone.jobs.features import FeatureRun, run_features, score_company
+from filingtone.jobs.filings import load_archive
 from filingtone.layout import FEATURE_COLUMNS
 from filingtone.sources.stored import VersionedTable
+from filingtone.sources.text_files import write_archive
 from tests.compare import assert_rows, csv_rows
 from tests.samples import REPORT, document, download, index_file
 
@@ -43,7 +46,7 @@ def test_a_stopped_run_resumes_without_losing_or_repeating_work(spark, archive,
     def stop(*_):
         raise InterruptedError
 
-    start(started_at=START, batches_per_step=1, max_steps=1)
+    start(started_at=START, max_steps=1)
     first_files = set(results.rglob("*.csv"))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -66,6 +69,61 @@ def test_a_stopped_run_resumes_without_losing_or_repeating_work(spark, archive,
     assert set(results.rglob("*.csv")) == all_files
 
 
+def test_reloading_the_archive_between_two_starts_changes_no_id_and_no_score(
+    spark, archive, panel_file, table, tmp_path
+):
+    def land_and_load(*sizes):
+        bodies = (download(0, cik, 2020, document("Item 1 " + "word " * size)) for cik, size in sizes)
+        write_archive(table("raw_filings", *bodies), f"{tmp_path}/files")
+        return load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table")
+
+    def start(downloads, **options):
+        inputs = archive | {"downloads": downloads}
+        return run_features(panel_file, f"{tmp_path}/run", batch_size=1, **inputs, **options)
+
+    start(land_and_load((1, 10), (2, 20), (3, 30)), max_steps=1)
+    reloaded = land_and_load((19, 999))
+    assert_rows(reloaded.select("download_id", "cik"), [(1, "1"), (2, "2"), (3, "3"), (4, "19")])
+    assert_rows(start(reloaded).results().select("cik_code", "item1_word_count"), [("1", 10), ("2", 20), ("3", 30)])
+
+
+def test_a_late_stop_keeps_finished_batches_and_pieces(spark, table, scorer, tmp_path, monkeypatch):
+    lines = ["CIK_extracted,Ultimo anno disp.,year", *(f"{cik},,2020" for cik in range(1, 212))]
+    (tmp_path / "panel.csv").write_text("\n".join(lines))
+    filers = (1, 5, 6, 200, 201, 211)
+    inputs = {
+        "index_files": table("submission_files", *(index_file(n, n, (1, "2020-03-01", "10-K")) for n in (2, *filers))),
+        "downloads": table("raw_filings", *(download(n, n, 1, document("Item 7 " + "word " * n)) for n in filers)),
+    }
+    start = partial(run_features, f"{tmp_path}/panel.csv", f"{tmp_path}/run", scorer=scorer, started_at=START, **inputs)
+    run, save_step = FeatureRun(spark, f"{tmp_path}/run"), FeatureRun.save_step
+
+    def die_in_second_batch(self, step, rows):
+        if step.batch == 1:
+            raise InterruptedError
+        save_step(self, step, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FeatureRun, "save_step", die_in_second_batch)
+        start()
+    assert_rows(run.results().select("item7_word_count"), zip(filers[:4]))
+    assert_rows(start(pieces_per_step=1, max_steps=1).results().select("item7_word_count"), zip(filers[:5]))
+    assert [step.pieces for step in run.pending_steps(None)] == [range(41, 43)]
+
+    assert start().ledger().count() == 43
+    assert_rows(
+        run.ledger().where("listed > 0"),
+        [
+            (0, 0, 5, 3, 2, 1, 6),
+            (1, 0, 5, 1, 1, 0, 6),
+            (39, 0, 5, 1, 1, 0, 200),
+            (40, 1, 5, 1, 1, 0, 201),
+            (42, 1, 1, 1, 1, 0, 211),
+        ],
+    )
+    assert [row["cik_code"] for row in csv_rows(tmp_path / "run/results/dataset=panel_5_9_7_1")] == ["201", "211"]
+
+
 def test_a_run_with_nothing_to_score_is_empty(archive, panel_file, table, tmp_path):
     run = run_features(panel_file, f"{tmp_path}/run", **archive | {"downloads": table("raw_filings")})
     assert run.results().columns == list(FEATURE_COLUMNS)

@@ -2,16 +2,23 @@
 
 import os
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from filingtone.jobs import filings as filing_jobs
 from filingtone.jobs.filings import extract_sections, load_archive, load_index
-from filingtone.operators.filing_index import build_index, select_reports
+from filingtone.operators import bodies as body_operators
+from filingtone.operators.bodies import locate_bodies
+from filingtone.operators.filing_index import annual_reports, build_index, select_reports
+from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
 from filingtone.operators.sections import list_headings
-from filingtone.plans.filings_sql import WINNING_ENTRIES_SQL
+from filingtone.plans.filings_sql import FILING_SECTIONS_SQL, WINNING_ENTRIES_SQL
 from filingtone.sources.tables import Tables
 from filingtone.sources.text_files import write_archive, write_text_files
-from tests.compare import assert_matches_sql, assert_rows
+from filingtone.workspace import materialize_table
+from tests.compare import assert_matches_sql, assert_rows, physical_plan
 from tests.samples import NOON, REPORT, accession, document, download, index_file, index_json
 
 
@@ -27,6 +34,7 @@ def test_loading_a_folder_keeps_the_latest_fetch_and_quarantines_the_rest(spark,
         "5-1000000-CIK0000000007.json": index_json((1, "2020-01-01", "10-K"), (2, "2020-02-30", "8-K")),
         "CIK0000000008.json": index_json()[:-1],
         "CIK0000000009.json": "{}",
+        "CIK0000000006.json": "",
         "CIK0000000007.json.tmp": index_json(),
     }
     for name, text in files.items():
@@ -35,7 +43,7 @@ def test_loading_a_folder_keeps_the_latest_fetch_and_quarantines_the_rest(spark,
     index = load_index(spark, str(landed), f"{tmp_path}/data")
     assert_rows(index.select("cik", "filing_date", "form"), [("7", date(2020, 1, 2), "10-K"), ("7", None, "8-K")])
     reasons = spark.read.parquet(f"{tmp_path}/data/quarantine").select("reason")
-    assert_rows(reasons, [("invalid_json",), ("no_form_array",), ("bad_file_name",)])
+    assert_rows(reasons, [("invalid_json",), ("invalid_json",), ("no_form_array",), ("bad_file_name",)])
 
 
 def test_the_range_includes_both_ends_and_a_later_fetch_may_change_the_form(table):
@@ -87,3 +95,31 @@ def test_extraction_goes_on_past_unusable_filings(table, tmp_path):
         [("download_failed", 1), ("no_documents", 2), ("no_main_document", 1), ("not_downloaded", 0)],
     )
     assert_rows(extraction.counts, [("7", 2019, 2020, 1, 4)])
+
+
+def test_only_the_bodies_of_wanted_reports_are_parsed(table, monkeypatch):
+    def refusing(column):
+        return F.struct(F.when(F.col(column) == "unwanted", F.raise_error("parsed")).cast("string").alias("reason"))
+
+    monkeypatch.setattr(body_operators, "examine", refusing)
+    reports = annual_reports(table("submission_files", index_file(1, 7, (1, "2020-01-01", "10-K"))))
+    unwanted = download(2, 7, 2, "unwanted"), download(3, 8, 1, "unwanted")
+    downloads = table("raw_filings", download(1, 7, 1, ""), *unwanted)
+    assert_rows(locate_bodies(reports, downloads).select("download_id", "reason"), [(1, None)])
+
+
+def test_no_text_is_shuffled_when_the_dates_exceed_one_broadcast(spark, data_dir, setting, monkeypatch, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(BROADCAST_LIMIT_SETTING, 4000)
+    plans, save_table = [], filing_jobs.save_table
+    for name, write in (("materialize_table", materialize_table), ("save_table", save_table)):
+        monkeypatch.setattr(filing_jobs, name, partial(_noting_plan, plans, write))
+    archive = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("submission_files", "raw_filings")]
+    assert_matches_sql(extract_sections(*archive, str(tmp_path)).sections, FILING_SECTIONS_SQL, data_dir)
+    *with_text, _, _ = plans
+    assert len(with_text) > 2 and not any("Exchange hashpartitioning" in plan for plan in with_text)
+
+
+def _noting_plan(plans, write, rows, *path):
+    plans.append(physical_plan(rows))
+    return write(rows, *path)

@@ -1,6 +1,9 @@
 """Column expressions against values worked out by hand."""
 
 from collections import Counter
+import random
+import re
+import time
 from datetime import date, datetime
 
 import pytest
@@ -99,7 +102,7 @@ CASES = {
         },
     ),
     "defect": (
-        submissions.defect,
+        lambda x: submissions.examine(x)["reason"],
         {document(""): None, "": "no_documents", document("", "EX"): "no_main_document", None: None},
     ),
     "section_slices": (
@@ -126,6 +129,29 @@ def test_long_runs_do_not_overflow_the_pattern_matcher(apply):
     assert apply(lambda x: F.length(text.strip(x)), ["a" + " " * 200_000 + "b "]) == [200_002]
 
 
+@pytest.mark.parametrize(
+    ("unit", "visible"),
+    [("<!-- a >b", " b"), ("<script>b", " b"), ("<STYLE x>b", " b"), ("<!--b",) * 2, ("<a<script b",) * 2],
+)
+def test_two_megabytes_of_unclosed_markup_convert_in_seconds(apply, unit, visible):
+    n, started = 2_000_000 // len(unit), time.monotonic()
+    assert apply(markup.plain_text, ["<!-- x > y -->" + unit * n]) == [(visible * n).strip()]
+    assert apply(markup.first_link_text, ["<a>" * 50_000 + unit * n]) == [None]
+    assert time.monotonic() - started < 30
+
+
+def test_many_openers_convert_as_the_plain_rule_says(apply):
+    rng = random.Random(1)
+    parts = ["<!--", "<!--", "-", "-->", "<script", "<Style", "</script>", "</style >", "<", ">", ">", " ", "x", "/"]
+    texts = ["".join(rng.choices(parts, weights=[rng.random() ** 3 for _ in parts], k=150)) for _ in range(1500)]
+    rule = re.compile(r"(?is)<(?:(script|style)(?![^\s/>]).*?</\1\s*>|!--.*?-->|[a-z/!?][^>]*>)")
+    assert apply(markup.plain_text, texts) == [" ".join(rule.sub(" ", source).split()) for source in texts]
+
+
+def test_a_label_drops_the_last_four_characters_of_any_name(apply):
+    assert apply(lambda x: keys.batch_label("panel2024", datetime(2025, 4, 5, 9, 7), x), ["0"]) == ["panel_5_9_7_0"]
+
+
 def _tokens_one_by_one(source: str) -> list[str]:
     kept = "".join(c if c.isalnum() or c == "_" else " " if c.isspace() else "" for c in source)
     halves = ([word[:3], word[3:]] if word in text.FUSED_WORDS else [word] for word in kept.lower().split())

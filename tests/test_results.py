@@ -1,11 +1,15 @@
 """Merging result files and updating the feature table."""
 
+from datetime import date
+
 import pytest
 
-from filingtone.jobs.results import consolidate_folder, store_results, upsert_features
+from filingtone.jobs.results import consolidate_folder, refresh_exclusions, store_results, upsert_features
 from filingtone.layout import FEATURE_COLUMNS
-from filingtone.operators.results import newest_results
+from filingtone.operators.results import folder_report, newest_results
+from filingtone.sources.csv_records import SPLIT_SETTING
 from filingtone.sources.stored import VersionedTable
+from filingtone.sources.text_files import ResultFolder
 from tests.compare import assert_rows, csv_rows
 from tests.samples import NOON, delivery
 
@@ -48,6 +52,44 @@ def test_further_columns_are_kept_and_compared(consolidate, tmp_path):
     assert saved == [("a", 'x, "y"'), ("a", "z"), ("b", "")]
 
 
+def test_hidden_and_empty_files_count(consolidate):
+    files = {name: f"cik_code,year\n{cik},2020\n" for cik, name in enumerate(["a.csv", "_rerun.csv", ".b.csv"], 1)}
+    merged = consolidate(files | {"empty.csv": "", "_temporary/dataset=x/part.csv": "cik_code,year\n9,2020\n"})
+    assert_rows(merged.rows.select("dataset", "cik_code"), [("a", "1"), ("_rerun", "2"), ("", "3")])
+    assert merged.n_files == 4
+
+
+def test_one_large_file_is_merged_by_many_tasks_in_compiled_code(spark, consolidate, setting, tmp_path):
+    setting(SPLIT_SETTING, 4000)
+    setting("spark.sql.codegen.fallback", False)
+    records = "".join(f'{cik},"line\n{cik},break",5" disk\n' for cik in range(1, 1501))
+    merged = consolidate({"large.csv": f"cik_code,note,size\n{records}"})
+    assert ResultFolder(spark, f"{tmp_path}/results").parts().rdd.getNumPartitions() > 10
+    expected = [(str(cik), f"line\n{cik},break", '5" disk') for cik in range(1, 1501)]
+    assert_rows(merged.rows.select("cik_code", "note", "size"), expected)
+
+
+def test_the_list_of_finished_companies_only_grows(spark, tmp_path):
+    (tmp_path / "results").mkdir()
+    records = '"x\n,9,2020-01-01\n",07,2020-03-01\r\n,7.0,2019-03-01\n,7,2020-03-01\n,8,2020-02-30\n,5,2021-01-01'
+    (tmp_path / "results" / "a.csv").write_text(f"note,cik_code,date\n{records}", newline="")
+    (tmp_path / "done.csv").write_text("cik_code\n7\n006\nn.d.\n")
+    finished = refresh_exclusions(spark, f"{tmp_path}/results", f"{tmp_path}/done.csv", f"{tmp_path}/next")
+    assert_rows(
+        finished,
+        [
+            ("7", True, 2, date(2019, 3, 1), date(2020, 3, 1)),
+            ("6", True, 0, None, None),
+            ("5", False, 1, date(2021, 1, 1), date(2021, 1, 1)),
+        ],
+    )
+
+
+def test_the_audit_splits_at_every_comma(table):
+    files = table("result_files", ("a.csv", NOON, 'cik_code,date,"a,b"\n1,,\n1,,\n1,2020-01-01,""\n'))
+    assert_rows(folder_report(files), [("a.csv", "a", "read", 4, 3, 2, 2, 1)])
+
+
 def test_files_without_rows_give_an_empty_table(consolidate):
     merged = consolidate({"a.csv": "cik_code,year\n"})
     assert (merged.rows.count(), merged.n_files, merged.n_rows) == (0, 1, 0)
@@ -60,7 +102,7 @@ def test_nothing_is_written_without_a_csv_file(consolidate, tmp_path, caplog):
 
 
 def test_quoted_cells_are_read_in_the_newest_results_too(table):
-    text = 'note,cik_code,date,item1_word_count\n"a, ""b""","7",2020-01-01,"5"\n5" disk,8,2020-01-01,6\nshort,9\n'
+    text = 'note,cik_code,date,item1_word_count\n"a,\n""b""","7",2020-01-01,"5"\n5" disk,8,2020-01-01,6\nshort,9\n'
     results = newest_results(table("result_files", ("a.csv", NOON, text)))
     assert_rows(results.select("cik", "word_count"), [("7", 5), ("8", 6)])
 

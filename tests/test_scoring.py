@@ -6,11 +6,10 @@ import numpy as np
 import pytest
 
 from filingtone.layout import LABELS
-from filingtone.models.transformer import batch_model, onnx_model
+from filingtone.models.transformer import batch_model, onnx_model, transformer_tone_scores
 from filingtone.operators.lexicon import category_flags, negation_aware_tone
 from filingtone.operators.scoring import Scorer
 from filingtone.operators.tokens import chunk, join_tokens, tokenize
-from filingtone.plans.features import transformer_tone_scores
 from filingtone.sources.lexicon_file import read_lexicon
 from tests.compare import assert_rows
 from tests.samples import delivery
@@ -84,9 +83,8 @@ def test_onnx_models_are_read_with_their_own_label_order(spark, table, tmp_path)
     for name, labels in orders.items():
         _write_model(tmp_path / "models" / name, {"loss": [0, 0, 2]}, labels)
     texts = table("section_texts", delivery(1, 1, "Loss."), delivery(2, 2, "loss x"))
-    texts.write.parquet(f"{tmp_path}/section_texts.parquet")
     assert_rows(
-        transformer_tone_scores(spark, str(tmp_path)),
+        transformer_tone_scores(texts, f"{tmp_path}/models"),
         [
             (section_id, 0, name, label, _confidence(0, 0, 2 / section_id))
             for section_id in (1, 2)

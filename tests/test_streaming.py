@@ -59,6 +59,14 @@ def test_a_damaged_download_withdraws_an_earlier_one_in_either_order(spark, stat
     assert_rows(job.rejected.read_all().select("download_id"), [(2,), (4,)])
 
 
+def test_every_damaged_body_is_set_aside_even_if_its_batch_supersedes_it(spark, state, feed, table, scorer):
+    reports = annual_reports(table("submission_files", index_file(1, 7, (1, "2020-01-01", "10-K"))))
+    job = FeatureJob(spark, state, reports, scorer)
+    batch = [download(1, 7, 1, ""), download(2, 7, 1, document(REPORT)), download(3, 7, 9, document("", "EX-21"))]
+    assert_rows(feed(job, "raw_filings", [*batch, download(4, 7, 1, None)]).select("download_id"), [(2,)])
+    assert_rows(job.rejected.read_all().select("download_id", "reason"), [(1, "no_documents"), (3, "no_main_document")])
+
+
 def test_either_side_of_an_arrival_may_come_first(spark, state, landing, table):
     listed = index_file(1, 7, (1, None, "10-k"), (2, None, "10-K"), (3, None, "10-K"), (4, None, "8-K"))
     early, late = NOON - timedelta(seconds=1.9), NOON + timedelta(days=1000, seconds=0.9)

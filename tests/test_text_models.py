@@ -108,6 +108,60 @@ def test_a_filer_of_many_equal_reports_still_finds_peers(corpus):
     assert len(found) == 5 * 300
 
 
+def test_peers_of_a_large_year_are_found_however_the_work_is_split(corpus, setting, many_tasks):
+    rng, size = np.random.default_rng(8), 6000
+    # Each company takes made-up words of its industry, of its niche, and of no one in particular.
+    pools = [((cik % 8 * 100, 100, 15), (800 + cik % 80 * 30, 30, 8), (3200, 2000, 10)) for cik in range(size)]
+    uses = np.zeros((size, 5200), np.float32)
+    for cik, own in enumerate(pools):
+        uses[cik, np.concatenate([first + rng.integers(0, n, k) for first, n, k in own])] = 1
+    sections = corpus((cik, list(map(str, np.flatnonzero(row)))) for cik, row in enumerate(uses))
+    unit = uses / np.linalg.norm(uses, axis=1, keepdims=True)
+    best = np.sort(unit @ unit.T)[:, -6:-1].sum()
+    assert nearest_peers(sections).agg(F.sum("similarity")).first()[0] >= 0.85 * best
+
+    some = sections.where("section_id < 400")
+    in_eight = nearest_peers(some).collect()
+    setting("spark.sql.adaptive.coalescePartitions.enabled", True)
+    assert_rows(nearest_peers(some), in_eight)
+
+
+def test_a_theme_of_rare_words_is_found(corpus):
+    rng = random.Random(9)
+    rare = ["lithium", "cobalt", "anode", "cathode"]
+    # Each of the 6,000 made-up common words is in six sections, the theme's words in only four.
+    common = [[f"{kind}{word}" for word in range(3000)] for kind in "ab" for _ in range(6)]
+    mixes = topic_mixes(corpus(enumerate([*common, *(rng.choices(rare, k=2000) for _ in range(4))])), 3, 4).toPandas()
+    themed = mixes[(mixes.section_id >= len(common)) & (mixes.weight > 0.9)]
+    assert [set(words.split()) for words in themed.top_words] == [set(rare)] * 4
+
+
+def test_every_sample_section_gets_a_mix_of_distinct_topics(spark, data_dir):
+    terms = sql_frame(f"SELECT section_id, token FROM ({CURRENT_TERMS_SQL}) WHERE section_name = 'item1a'", data_dir)
+    mixes = text.risk_topics(spark, data_dir).toPandas()
+    weights = mixes.groupby("section_id").weight
+    assert weights.sum().to_dict() == pytest.approx(dict.fromkeys(terms.section_id, 1))
+    assert weights.max().median() > 0.3 and mixes.top_words.nunique() == 10
+    assert set(" ".join(mixes.top_words).split()) <= set(terms.token)
+
+
+def test_sample_proposals_are_unlisted_words_in_falling_order(spark, data_dir):
+    listed = sql_frame("SELECT lower(word) AS word FROM tone_lexicon", data_dir).word
+    unlisted = set(sql_frame(CURRENT_TERMS_SQL, data_dir).token) - set(listed)
+    proposed = text.lexicon_expansion(spark, data_dir).toPandas().sort_values("place")
+    assert set(proposed.word) <= unlisted and set(proposed.category) == set(CATEGORIES)
+    for _, rows in proposed.groupby("category"):
+        assert list(rows.place) == list(range(1, 26))
+        assert rows.similarity.is_monotonic_decreasing and rows.similarity.between(0, 1).all()
+
+
+def test_a_word_seen_once_is_proposed_with_a_shrunken_score(corpus, table):
+    sections = [(1, ["feared", "loss", "badly"]), (2, ["feared", "fraud", "badly"]), (3, list("abcdefghijklmnop"))]
+    flags = table("tone_lexicon", ("loss", *(int(category == "negative") for category in CATEGORIES)))
+    proposed = propose_words(corpus(sections), flags, limit=1, reach=1)
+    assert_rows(proposed, [("negative", 1, "fraud", 2 / (2 + 20))])
+
+
 def test_topics_separate_two_kinds_of_text(corpus):
     rng = random.Random(3)
     themes = [["oil", "well", "drill", "barrel"], ["drug", "trial", "dose", "patient"]]
@@ -140,6 +194,14 @@ def test_words_foretell_the_bankruptcy_of_unseen_companies(spark, samples):
     assert area_under_curve(risks[risks.held_out]) >= 0.65
 
 
+def test_a_saved_classifier_ranks_archived_reports_that_it_never_saw(spark, samples, tmp_path):
+    ranking = prediction.distress_watchlist(spark, f"{samples}/sf0.1", str(tmp_path)).toPandas()
+    assert area_under_curve(ranking) >= 0.6 and not ranking.duplicated(["cik", "filing_date"]).any()
+    for _, year in ranking.sort_values("place").groupby("year"):
+        assert list(year.place) == list(range(1, len(year) + 1)) and year.risk.is_monotonic_decreasing
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() > 0
+
+
 @pytest.mark.parametrize("training", [[("1", True, ["loss"]), ("2", False, ["gain"])], []])
 def test_a_saved_classifier_scores_the_same(table, tmp_path, training):
     filings = table("cik string, failed boolean, tokens array<string>", *training, ("3", False, ["loss"]))
