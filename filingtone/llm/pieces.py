@@ -37,18 +37,24 @@ def _segment(model: SentencePieceProcessor, chunks: list[bytes]) -> list[list[in
     return [ids or [model.piece_to_id(MARKER)] for ids in segmented]
 
 
-def _assemble(block: WordBlock, chunk_ids: pa.ListArray, ends: tuple[int, int] | None, packed: bool) -> dict:
+def _assemble(block: WordBlock, chunk_ids: pa.ListArray, ends: tuple[int, int] | None) -> pa.ListArray:
+    """Each document's ids: those of its chunks by position, between the two ``ends``."""
     by_position = chunk_ids.cast(pa.list_(pa.int32())).take(block.codes)
     ids = by_position.flatten().to_numpy()
     lengths = segment_sums(by_position.value_lengths().to_numpy(), block.lengths)
     if ends:
         ids = np.insert(ids, np.repeat(offsets_of(lengths), 2)[1:-1], np.tile(ends, len(lengths)))
         lengths += len(ends)
-    if packed:
-        column = string_array(lengths * _PACKED_ID.itemsize, ids)
-    else:
-        column = pa.ListArray.from_arrays(offsets_of(lengths), ids)
-    return {"doc_id": block.doc_ids, "n_tokens": lengths, "ids": column}
+    return pa.ListArray.from_arrays(offsets_of(lengths), ids)
+
+
+def _decode(model: SentencePieceProcessor, rows: pa.Array) -> pa.Array:
+    def text_of(ids: pa.Scalar) -> bytes:
+        is_array = isinstance(ids, pa.ListScalar)
+        numbers = ids.values.drop_null().to_numpy() if is_array else np.frombuffer(ids.as_buffer(), _PACKED_ID)
+        return model.decode(numbers.tolist()).encode()
+
+    return pa.array([text_of(ids) if ids.is_valid else None for ids in rows], pa.string())
 
 
 class PieceTokenizer:
@@ -75,11 +81,13 @@ class PieceTokenizer:
         text_col: str = "text",
         add_ends: bool = True,
         packed: bool = False,
+        with_decoded: bool = False,
         block_bytes: int = BLOCK_BYTES,
     ) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens`` and ``ids``, between the begin and end ids if ``add_ends``.
 
         ``ids`` is an array, or if ``packed`` little-endian unsigned 32-bit integers in one binary value.
+        ``with_decoded`` adds the text that they decode to, which saves ``decode`` its own pass and worker.
 
         A null or empty text has no ids of its own, and texts and words of any length are encoded whole. Rows with
         null or repeated ids are encoded like all others. Further columns are ignored, and an empty table gives
@@ -89,24 +97,26 @@ class PieceTokenizer:
         if ends and min(ends) < 0:
             raise ValueError("The model has no begin and end ids.")
         shared = docs.sparkSession.sparkContext.broadcast(self._model)
-        chunks = WordBlocks(ids_and_bytes(docs, id_col, text_col), lambda text: _chunks(shared.value, text), block_bytes)
-        return chunks.look_up(
-            lambda distinct: _segment(shared.value, distinct),
-            lambda block, chunk_ids: _assemble(block, chunk_ids, ends, packed),
-            f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}",
-        )
+
+        def finish(block: WordBlock, chunk_ids: pa.ListArray) -> dict:
+            ids = _assemble(block, chunk_ids, ends)
+            lengths = ids.value_lengths().to_numpy()
+            stored = string_array(lengths * _PACKED_ID.itemsize, ids.values.to_numpy()) if packed else ids
+            columns = {"doc_id": block.doc_ids, "n_tokens": lengths, "ids": stored}
+            return columns | {"decoded": _decode(shared.value, ids)} if with_decoded else columns
+
+        texts = ids_and_bytes(docs, id_col, text_col)
+        chunks = WordBlocks(texts, lambda text: _chunks(shared.value, text), block_bytes)
+        schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+        schema += ", decoded string" if with_decoded else ""
+        return chunks.look_up(lambda distinct: _segment(shared.value, distinct), finish, schema)
 
     def decode(self, encoded: DataFrame, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
         """Add or replace ``text_col`` with the text of each row's ids, in either form. Null ids give null."""
         shared = encoded.sparkSession.sparkContext.broadcast(self._model)
 
-        def text_of(ids: pa.Scalar) -> str:
-            is_array = isinstance(ids, pa.ListScalar)
-            numbers = ids.values.drop_null().to_numpy() if is_array else np.frombuffer(ids.as_buffer(), _PACKED_ID)
-            return shared.value.decode(numbers.tolist())
-
         @F.arrow_udf("string")
         def decode(rows: pa.Array) -> pa.Array:
-            return pa.array((text_of(ids).encode() if ids.is_valid else None for ids in rows), pa.string())
+            return _decode(shared.value, rows)
 
         return encoded.withColumn(text_col, decode(named(ids_col)))

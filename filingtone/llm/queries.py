@@ -92,8 +92,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the digests of its ids between the begin and end ids and of the text they decode to."""
-    tokenizer = PieceTokenizer(PIECE_MODEL)
-    decoded = tokenizer.decode(tokenizer.encode(Tables(spark, data_dir)["documents"], packed=True))
+    decoded = PieceTokenizer(PIECE_MODEL).encode(Tables(spark, data_dir)["documents"], packed=True, with_decoded=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
