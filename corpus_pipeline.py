@@ -39,8 +39,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit), and digests of ids and decoded text."""
-    tokenizer = PieceTokenizer(PIECE_MODEL)
-    decoded = tokenizer.decode(tokenizer.encode(docs, packed=True))
+    decoded = PieceTokenizer(PIECE_MODEL).encode(docs, packed=True, with_decoded=True)
     digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(digests).drop("decoded")
 
