@@ -1,29 +1,19 @@
 """NumPy helpers for tasks: ragged arrays, grouping, and a compact form for sending arrays through a shuffle."""
 
 import struct
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+# An odd multiplier made from the golden ratio, for hashing.
+MIXER = 0x9E3779B97F4A7C15
+
 # Before each packed array: its NumPy type code and its compressed size.
 _HEADER = "<3sI"
 
 
-class Dictionary(defaultdict):
-    """Numbers words in the order in which they first appear."""
-
-    def __init__(self) -> None:
-        super().__init__(count().__next__)
-
-    def codes(self, words: Sequence[bytes]) -> np.ndarray:
-        """The number of each word; new words are added."""
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -74,6 +64,14 @@ def string_array(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(data)])
 
 
+def string_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``flatten_strings`` for an Arrow array without nulls, whose bytes it shares."""
+    strings = strings.cast(pa.binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
+    return np.diff(offsets), np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Numeric arrays as one compressed value. Bytes of equal significance lie together, so small numbers are cheap."""
     parts = []
@@ -92,5 +90,5 @@ def unpack(packed: bytes) -> list[np.ndarray]:
         position += struct.calcsize(_HEADER) + size
         kind = np.dtype(code.decode())
         planes = np.frombuffer(zstandard.decompress(packed[position - size : position]), np.uint8)
-        arrays.append(planes.reshape(kind.itemsize, -1).T.ravel().view(kind))
+        arrays.append(np.stack(planes.reshape(kind.itemsize, -1), axis=1).ravel().view(kind))
     return arrays

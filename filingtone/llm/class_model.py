@@ -7,6 +7,7 @@ parameters fix are collected: the bigrams of the frequent words and the class n-
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,18 @@ from filingtone.llm.exchange import END_CLASS, FIRST_OPEN_CLASS, RARE_CLASS, clu
 from filingtone.llm.word_blocks import BLOCK_BYTES, WordBlock, WordBlocks
 from filingtone.workspace import materialize_table
 
-# Being white space, neither can be a word.
-END, _ANY_RARE_WORD = b"\n", b" "
+# Neither can be a word.
+END, _ANY_RARE_WORD = b"", b" "
 MAX_COLLECTED_CELLS = 1 << 24
 
 # Longer words are exchanged with the rare ones, which bounds the size of the frequent list.
 _FREQUENT_WORD_BYTES = 64
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words between ASCII white space, with A-Z lower-cased, and then the end."""
-    return [*text.lower().split(), END]
+def _tokens(texts: list[bytes]) -> pa.ListArray:
+    """Each text's words between ASCII white space, with A-Z lower-cased, and then the end."""
+    spaced = pa.array([(text.lower() + b" ").lstrip() for text in texts], pa.binary())
+    return pc.ascii_split_whitespace(spaced.view(pa.string())).cast(pa.list_(pa.binary()))
 
 
 def _symbols(words: pa.Array, frequent: list[bytes]) -> np.ndarray:
@@ -57,9 +59,8 @@ def _witten_bell(counts: np.ndarray) -> np.ndarray:
 
 def _frequent_bigrams(corpus: WordBlocks, n_frequent: int) -> tuple[list[bytes], np.ndarray]:
     """The frequent list and the bigram counts of its entries."""
-    vocabulary = materialize_table(
-        corpus.count(lambda block: block.codes, 1, lambda words, n: {"word": words, "n": n[:, 0]}, "word binary, n long")
-    )
+    uses = corpus.count(attrgetter("codes"), 1, lambda words, n: {"word": words, "n": n[:, 0]}, "word binary, n long")
+    vocabulary = materialize_table(uses)
     is_end = F.col("word") == F.lit(END)
     n_tokens, n_ends = vocabulary.agg(F.sum("n"), F.sum(F.when(is_end, F.col("n")))).fillna(0).first()
     eligible = vocabulary.where(~is_end & (F.length("word") <= _FREQUENT_WORD_BYTES))
@@ -72,8 +73,8 @@ def _frequent_bigrams(corpus: WordBlocks, n_frequent: int) -> tuple[list[bytes],
         listed = symbols != RARE_CLASS
         return block.codes[listed].astype(np.int64) * width + np.roll(symbols, -1)[listed]
 
-    def rows(words: list[bytes], totals: np.ndarray) -> dict:
-        return {"symbol": _symbols(pa.array(words), frequent), "counts": list(map(pack, totals))}
+    def rows(words: pa.Array, totals: np.ndarray) -> dict:
+        return {"symbol": _symbols(words, frequent), "counts": list(map(pack, totals))}
 
     bigrams = np.zeros((width, width))
     for symbol, row in corpus.count(successors, width, rows, "symbol int, counts binary").collect():
@@ -94,11 +95,11 @@ def _assign_classes(corpus: WordBlocks, n_classes: int, n_frequent: int) -> Data
         counters = np.stack([np.roll(classes, 1), n_classes + np.roll(classes, -1)])
         return (block.codes.astype(np.int64) * (2 * n_classes) + counters).ravel()
 
-    def choose(words: list[bytes], totals: np.ndarray) -> dict:
-        before, after = np.hsplit(totals, 2)
-        current = symbol_classes[_symbols(pa.array(words), frequent)]
+    def choose(words: pa.Array, totals: np.ndarray) -> dict:
+        before, after = np.hsplit(totals.astype(float), 2)
+        current = symbol_classes[_symbols(words, frequent)]
         chosen = np.where(current == RARE_CLASS, exchange_rare_words(before, after, pairs), current)
-        return {"word": words, "n": before.sum(axis=1), "word_class": chosen}
+        return {"word": words, "n": totals[:, :n_classes].sum(axis=1), "word_class": chosen}
 
     return materialize_table(corpus.count(neighbours, 2 * n_classes, choose, "word binary, n long, word_class long"))
 
@@ -154,7 +155,7 @@ class ClassModel:
             raise ValueError("The model needs an order of at least two and at least three classes.")
         if max(n_classes**order, n_frequent**2) > MAX_COLLECTED_CELLS:
             raise ValueError(f"The class n-grams and frequent bigrams may have {MAX_COLLECTED_CELLS} cells each.")
-        corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), tokens, block_bytes)
+        corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), _tokens, block_bytes)
         words = _assign_classes(corpus, n_classes, n_frequent)
         return cls(words, _count_class_grams(corpus, words, (n_classes,) * order))
 
@@ -201,7 +202,7 @@ class ClassModel:
                 "score": total,
             }
 
-        corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), tokens, block_bytes)
+        corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), _tokens, block_bytes)
         schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
         scores = _with_word_table(corpus, self.words, score, schema)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

@@ -6,7 +6,6 @@ chunk of the corpus is therefore segmented once.
 """
 
 import os
-import re
 from pathlib import Path
 
 import numpy as np
@@ -16,19 +15,23 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from filingtone.functions.cells import named
-from filingtone.llm.arrays import offsets_of, segment_sums, string_array
+from filingtone.llm.arrays import flatten_strings, offsets_of, segment_sums, string_array
 from filingtone.llm.documents import ids_and_bytes
 from filingtone.llm.word_blocks import BLOCK_BYTES, WordBlock, WordBlocks
 
 MARKER = "▁"
 
-_CHUNK = re.compile(rb" +[^ ]*")
 _PACKED_ID = np.dtype("<u4")
 
 
-def _chunks(model: SentencePieceProcessor, text: bytes) -> list[bytes]:
-    """The chunks of the normalised text, with spaces for markers."""
-    return _CHUNK.findall(model.normalize(text).replace(MARKER.encode(), b" "))
+def _chunks(model: SentencePieceProcessor, texts: list[bytes]) -> pa.ListArray:
+    """The chunks of each normalised text, with spaces for markers."""
+    lengths, data = flatten_strings([model.normalize(text).replace(MARKER.encode(), b" ") for text in texts])
+    is_marker = data == ord(" ")
+    is_bound = np.concatenate([[False], is_marker[1:] > is_marker[:-1], [False]])
+    is_bound[offsets_of(lengths)] = True
+    bounds = np.flatnonzero(is_bound)
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets_of(lengths)), string_array(np.diff(bounds), data))
 
 
 def _segment(model: SentencePieceProcessor, chunks: list[bytes]) -> list[list[int]]:
@@ -106,7 +109,7 @@ class PieceTokenizer:
             return columns | {"decoded": _decode(shared.value, ids)} if with_decoded else columns
 
         texts = ids_and_bytes(docs, id_col, text_col)
-        chunks = WordBlocks(texts, lambda text: _chunks(shared.value, text), block_bytes)
+        chunks = WordBlocks(texts, lambda block: _chunks(shared.value, block), block_bytes)
         schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
         schema += ", decoded string" if with_decoded else ""
         return chunks.look_up(lambda distinct: _segment(shared.value, distinct), finish, schema)

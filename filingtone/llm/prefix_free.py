@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from filingtone.llm.arrays import offsets_of, ranges, run_starts
+from filingtone.llm.arrays import MIXER, offsets_of, ranges, run_starts
 
 # One occurrence of a phrase: ``count`` suffixes from ``start`` on, whose mark begins ``lead`` bytes after ``start``.
 PHRASE = np.dtype([("start", "<i4"), ("count", "u1"), ("lead", "u1"), ("open", "?")])
@@ -26,8 +26,8 @@ _MAX_REACH = 26
 _PLACE_BITS = 18
 _SUFFIXES_AT_ONCE = (1 << _PLACE_BITS) - _MAX_REACH - 1
 _NO_SUFFIX = np.iinfo(np.uint32).max
-# Odd multipliers made from the golden ratio.
-_BASE, _MIXER = 0x9E3779B1, 0x9E3779B97F4A7C15
+# The rolling hash's base is odd, so that it has an inverse.
+_BASE = 0x9E3779B1
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -89,7 +89,7 @@ class Parser:
         hashes, places = np.zeros(len(phrases), np.uint64), phrases["start"] + phrases["lead"]
         eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
         for offset in (*range(0, self.window - 8, 8), self.window - 8):
-            hashes = (hashes ^ eight_bytes[places + offset]) * _MIXER
+            hashes = (hashes ^ eight_bytes[places + offset]) * MIXER
             hashes ^= hashes >> 32
         return hashes
 

@@ -6,12 +6,14 @@ keep a single shared syllable from deciding a very short text.
 """
 
 import string
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
-from filingtone.llm.arrays import Dictionary, offsets_of, ranges, segment_sums
+from filingtone.llm.arrays import MIXER, offsets_of, ranges, segment_sums
 
 GRAM_SIZES = range(3, 11)
 BUCKET_BITS = 22
@@ -19,8 +21,6 @@ DIMENSIONS = 8
 EMPTY_WORDS = 128
 
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# An odd multiplier made from the golden ratio.
-_MIXER = 0x9E3779B97F4A7C15
 _BYTES_AT_ONCE = 1 << 20
 # Adam's step sizes for the embeddings, the output weights and the bias, and the decay of its two averages.
 _STEP_SIZES, _DECAYS = (1.0, 0.01, 0.05), (0.9, 0.95)
@@ -33,7 +33,7 @@ def _gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     left_in_word = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(characters))
     hashes, buckets = np.zeros(len(characters), np.uint64), np.empty((len(GRAM_SIZES), len(characters)), np.int32)
     for size in range(1, GRAM_SIZES.stop):
-        hashes = (hashes ^ hashes >> 29 ^ np.roll(characters, 1 - size)) * _MIXER
+        hashes = (hashes ^ hashes >> 29 ^ np.roll(characters, 1 - size)) * MIXER
         if size in GRAM_SIZES:
             buckets[size - GRAM_SIZES.start] = hashes >> 64 - BUCKET_BITS
     return np.maximum(sizes[:, None] + 1 - GRAM_SIZES, 0).sum(axis=1), buckets.T[left_in_word[:, None] >= GRAM_SIZES]
@@ -41,12 +41,13 @@ def _gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _bags(texts: Iterable[bytes]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
     """A few texts at a time: the codes of each one's words, and the ``_gram_buckets`` of the distinct words."""
-    dictionary, coded, size = Dictionary(), [], 0
+    dictionary, coded, size = defaultdict(count().__next__), [], 0
     for text in texts:
         if size > _BYTES_AT_ONCE:
             yield coded, *_gram_buckets(list(map(bytes.decode, dictionary)))
-            dictionary, coded, size = Dictionary(), [], 0
-        coded.append(dictionary.codes(text.decode(errors="replace").lower().encode().translate(_SEPARATORS).split()))
+            dictionary, coded, size = defaultdict(count().__next__), [], 0
+        words = text.decode(errors="replace").lower().encode().translate(_SEPARATORS).split()
+        coded.append(np.fromiter(map(dictionary.__getitem__, words), np.int32, len(words)))
         size += len(text)
     if coded:
         yield coded, *_gram_buckets(list(map(bytes.decode, dictionary)))

@@ -5,34 +5,60 @@ dictionaries travel: a word goes to the shard of its hash once per block, howeve
 over its packets and holds just its own distinct words.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, repeat
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.llm.arrays import Dictionary, flatten_strings, groups, offsets_of, pack, run_starts, string_array, unpack
+from filingtone.llm.arrays import (
+    MIXER,
+    groups,
+    offsets_of,
+    pack,
+    ranges,
+    run_starts,
+    string_array,
+    string_parts,
+    unpack,
+)
 from filingtone.llm.blocks import arrow_schema, each_row, store_blocks, with_answers
 from filingtone.llm.documents import shard_count
 
 BLOCK_BYTES = 16 << 20
 WORDS_PER_SHARD = 250_000
 
-# The seed of Spark's ``xxhash64``, so that tables and blocks send a word to the same shard.
-_HASH_SEED = 42
 # The number of shards follows the vocabulary's size, which is estimated from one hash in so many.
 _PROBE_RATE = 1024
-_CELLS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 500_000
+_NEW_WORDS_AT_ONCE = 20_000
+_CELLS_AT_ONCE = 1 << 18
 _PACKETS = "shard long, block long, packet binary"
 
 
-def _hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_HASH_SEED)), np.uint64, len(words)).view(np.int64)
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A non-negative hash of each word, to which every group of eight bytes adds a mixed term."""
+    lengths, data = string_parts(words)
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    n_groups = lengths // 8 + 1
+    firsts = offsets_of(n_groups)
+    left = np.repeat(lengths + 8 * firsts[:-1], n_groups) - np.arange(0, 8 * firsts[-1], 8)
+    own_bits = (1 << 8 * np.minimum(left, 8).astype(np.uint64)) - 1
+    terms = ((eight_bytes[np.repeat(np.cumsum(lengths), n_groups) - left] & own_bits) + left.view(np.uint64)) * MIXER
+    return (np.add.reduceat(terms ^ terms >> 32, firsts[:-1]) * MIXER >> 16).view(np.int64)
+
+
+def _list_array(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(lengths), values.astype(np.int64))
+
+
+def _list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    values = lists.flatten().to_numpy()
+    return lists.value_lengths().to_numpy(), values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 @dataclass(frozen=True)
@@ -45,99 +71,123 @@ class WordBlock:
     words: pa.Array
 
     @staticmethod
-    def encode(documents: Iterable[Sequence[bytes]]) -> dict:
-        dictionary = Dictionary()
-        coded = [dictionary.codes(words) for words in documents]
-        codes = np.concatenate(coded)
+    def encode(documents: pa.ListArray) -> dict:
+        """The stored form of the documents' words."""
+        encoded = documents.flatten().dictionary_encode()
+        codes = encoded.indices.to_numpy()
         # Small codes for frequent words compress well.
         order = np.argsort(-np.bincount(codes), kind="stable")
-        words = list(map(list(dictionary).__getitem__, order.tolist()))
-        lengths, hashes = np.array([len(document) for document in coded]), _hashes(words)
-        content = pack(lengths, np.argsort(order).astype(np.int32)[codes], *flatten_strings(words))
+        renumbered = np.empty(len(order), np.int32)
+        renumbered[order] = np.arange(len(order))
+        words = encoded.dictionary.take(order)
+        content = pack(documents.value_lengths().to_numpy(), renumbered[codes], *string_parts(words))
+        hashes = _hashes(words)
         return {"content": content, "probe": hashes[hashes % _PROBE_RATE == 0]}
 
     @classmethod
     def decode(cls, row: dict) -> "WordBlock":
+        """The block of a stored row."""
         lengths, codes, *words = unpack(row["content"])
         return cls(row["doc_ids"], lengths, codes, string_array(*words))
 
-    def shards(self, n_shards: int) -> np.ndarray:
-        return _hashes(self.words.to_pylist()) % n_shards
 
-    def spell(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lengths and bytes of some of the words."""
-        _, offsets, data = self.words.take(codes).buffers()
-        offsets = np.frombuffer(offsets, np.int32, len(codes) + 1)
-        return np.diff(offsets), np.frombuffer(data, np.uint8, offsets[-1])
+def _numbered(rows: Iterator[dict]) -> Iterator[tuple[pa.Array, list[dict]]]:
+    """A shard's packets, many at a time, with all its distinct words so far.
 
+    Each packet gets the ``codes`` of its words among those, and its further arrays as ``details``.
+    """
 
-def _sum_cells(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    cells, counts = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(cells)
-    starts = run_starts(cells[order])
-    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+    def number(packets: list[dict]) -> pa.Array:
+        parts = [vocabulary, *(packet.pop("words") for packet in packets)]
+        encoded = pa.concat_arrays(parts).dictionary_encode()
+        codes = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, parts))))
+        for packet, own in zip(packets, codes[1:-1], strict=True):
+            packet["codes"] = own
+        return encoded.dictionary
+
+    vocabulary, waiting, n_words = pa.array([], pa.binary()), [], 0
+    for row in rows:
+        if n_words > _WORDS_AT_ONCE:
+            yield (vocabulary := number(waiting)), waiting
+            waiting, n_words = [], 0
+        lengths, data, *details = unpack(row.pop("packet"))
+        waiting.append(row | {"words": string_array(lengths, data), "details": details})
+        n_words += len(lengths)
+    yield number(waiting), waiting
 
 
-def _shard_totals(rows: Iterator[dict], width: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def _shard_totals(rows: Iterator[dict], width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """A shard's words with their rows of counts, a few at a time."""
-    dictionary, parts, n_waiting = Dictionary(), [], 0
-    for row in rows:
-        lengths, data, n_cells, columns, counts = unpack(row["packet"])
-        codes = dictionary.codes(string_array(lengths, data).to_pylist()).astype(np.int64)
-        parts.append((np.repeat(codes, n_cells) * width + columns, counts.astype(np.int64)))
-        n_waiting += len(counts)
-        if n_waiting > _CELLS_AT_ONCE:
-            parts, n_waiting = [_sum_cells(parts)], 0
-
-    (cells, counts), words, step = _sum_cells(parts), list(dictionary), max(1, _CELLS_AT_ONCE // width)
+    cells, counts = np.empty((2, 0), np.int64)
+    for words, packets in _numbered(rows):
+        codes = np.concatenate([packet["codes"] for packet in packets], dtype=np.int64)
+        n_cells, columns, added = map(np.concatenate, zip(*(packet["details"] for packet in packets), strict=True))
+        cells, counts = np.append(cells, np.repeat(codes, n_cells) * width + columns), np.append(counts, added)
+        order = np.argsort(cells)
+        starts = run_starts(cells[order])
+        cells, counts = cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+    step = max(1, _CELLS_AT_ONCE // width)
     for first in range(0, len(words), step):
         some_words = words[first : first + step]
         own = slice(*np.searchsorted(cells, [first * width, (first + step) * width]))
-        totals = np.zeros((len(some_words), width), np.int64)
-        totals.flat[cells[own] - first * width] = counts[own]
-        yield some_words, totals
+        totals = np.zeros(len(some_words) * width, np.int64)
+        totals[cells[own] - first * width] = counts[own]
+        yield some_words, totals.reshape(-1, width)
 
 
 def _shard_answers(rows: Iterator[dict], compute: Callable) -> Iterator[dict]:
-    """Answer a shard's packets from its table, which given rows start and ``compute`` extends."""
-    table = {}
-    for row in rows:
-        if row["block"] is None:
-            table[row["word"]] = row["value"]
-            continue
-        words = string_array(*unpack(row["packet"])).to_pylist()
-        if new := [word for word in words if word not in table]:
-            table.update(zip(new, compute(new), strict=True))
-        values = list(map(table.__getitem__, words))
-        packet = pack(np.fromiter(map(len, values), np.int32), np.fromiter(chain.from_iterable(values), np.int64))
-        yield {"shard": [row["shard"]], "block": [row["block"]], "packet": [packet]}
+    """Answer a shard's packets from its table, which packets without a block start and ``compute`` extends."""
+    table = pa.array([], pa.list_(pa.int64()))
+    for words, packets in _numbered(rows):
+        parts = [table, *(_list_array(*packet["details"]) for packet in packets if packet["block"] is None)]
+        for first in range(sum(map(len, parts)), len(words), _NEW_WORDS_AT_ONCE):
+            parts.append(pa.array(compute(words[first : first + _NEW_WORDS_AT_ONCE].to_pylist()), table.type))
+        table = pa.concat_arrays(parts)
+        asked = [packet for packet in packets if packet["block"] is not None]
+        answers = [pack(*_list_parts(table.take(packet["codes"]))) for packet in asked]
+        yield {name: [packet[name] for packet in asked] for name in ("shard", "block")} | {"packet": answers}
 
 
 def _values_by_code(block: WordBlock, answers: pa.Table, n_shards: int) -> pa.ListArray:
     """Put the shards' answers, each in the order in which it was asked, into the order of the dictionary."""
-    packets = map(unpack, answers.sort_by("shard")["packet"].to_pylist())
-    parts = [pa.ListArray.from_arrays(offsets_of(lengths), values) for lengths, values in packets]
-    asked = np.argsort(block.shards(n_shards), kind="stable")
-    return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks().take(np.argsort(asked))
+    parts = [_list_array(*unpack(packet)) for packet in answers.sort_by("shard")["packet"].to_pylist()]
+    places, n_placed = np.empty(len(block.words), np.int64), 0
+    for _, codes in groups(_hashes(block.words) % n_shards):
+        places[codes], n_placed = n_placed + np.arange(len(codes)), n_placed + len(codes)
+    return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks().take(places)
+
+
+def _table_packets(known: DataFrame, n_shards: int) -> DataFrame:
+    schema = arrow_schema(_PACKETS)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for shard, own in groups(_hashes(batch["word"]) % n_shards):
+                words, values = batch.take(own).columns
+                rows.append({"shard": shard, "packet": pack(*string_parts(words), *_list_parts(values))})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return known.select("word", "value").mapInArrow(send, _PACKETS)
 
 
 class WordBlocks:
-    """``(doc_id, text)`` rows, cut into words by ``split`` and stored."""
+    """``(doc_id, text)`` rows, stored as words. ``split`` gives the list of words of each of a block's texts."""
 
-    def __init__(self, texts: DataFrame, split: Callable[[bytes], list[bytes]], block_bytes: int = BLOCK_BYTES):
+    def __init__(self, texts: DataFrame, split: Callable[[list[bytes]], pa.ListArray], block_bytes: int = BLOCK_BYTES):
         columns = "content binary, probe array<long>"
-        stored = store_blocks(texts, lambda block: WordBlock.encode(map(split, block)), columns, block_bytes)
+        stored = store_blocks(texts, lambda block: WordBlock.encode(split(block)), columns, block_bytes)
         n_probes = stored.select(F.explode("probe").alias("hash")).agg(F.approx_count_distinct("hash")).first()[0]
         self._blocks = stored.drop("probe")
         self._n_shards = shard_count(stored, n_probes * _PROBE_RATE, WORDS_PER_SHARD)
 
-    def _send(self, packets_of: Callable[[WordBlock, np.ndarray], Iterator[tuple[int, bytes]]]) -> DataFrame:
-        n_shards, schema = self._n_shards, arrow_schema(_PACKETS)
+    def _send(self, packets_of: Callable[[WordBlock], Iterator[tuple[int, bytes]]]) -> DataFrame:
+        schema = arrow_schema(_PACKETS)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in each_row(batches):
-                block = WordBlock.decode(row)
-                packets = packets_of(block, block.shards(n_shards))
+                packets = packets_of(WordBlock.decode(row))
                 rows = [{"shard": shard, "block": row["block"], "packet": packet} for shard, packet in packets]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -158,7 +208,7 @@ class WordBlocks:
         self,
         observe: Callable[[WordBlock], np.ndarray],
         width: int,
-        finish: Callable[[list[bytes], np.ndarray], dict],
+        finish: Callable[[pa.Array, np.ndarray], dict],
         schema: str,
     ) -> DataFrame:
         """Keep ``width`` counters per word over the whole corpus.
@@ -166,13 +216,17 @@ class WordBlocks:
         ``observe`` lists a block's events as ``code * width + counter``. ``finish`` turns words that had any, and
         their rows of totals, into columns of ``schema``.
         """
+        n_shards = self._n_shards
 
-        def packets_of(block: WordBlock, shards: np.ndarray) -> Iterator[tuple[int, bytes]]:
-            cells, counts = np.unique(observe(block), return_counts=True)
-            codes, columns, counts = (values.astype(np.int32) for values in (cells // width, cells % width, counts))
-            for shard, own in groups(shards[codes]):
-                words, n_cells = np.unique(codes[own], return_counts=True)
-                yield shard, pack(*block.spell(words), n_cells.astype(np.int32), columns[own], counts[own])
+        def packets_of(block: WordBlock) -> Iterator[tuple[int, bytes]]:
+            events = observe(block).astype(np.min_scalar_type(len(block.words) * width))
+            cells, counts = np.unique(events, return_counts=True)
+            codes, columns, counts = (values.astype(np.int32) for values in (*np.divmod(cells, width), counts))
+            starts = run_starts(codes)
+            words, n_cells = block.words.take(codes[starts]), np.diff(starts, append=len(codes)).astype(np.int32)
+            for shard, own in groups(_hashes(words) % n_shards):
+                places = ranges(starts[own], n_cells[own])
+                yield shard, pack(*string_parts(words.take(own)), n_cells[own], columns[places], counts[places])
 
         def add_up(rows: Iterator[dict]) -> Iterator[dict]:
             return (finish(words, totals) for words, totals in _shard_totals(rows, width))
@@ -186,15 +240,16 @@ class WordBlocks:
         schema: str,
         known: DataFrame | None = None,
     ) -> DataFrame:
-        """Give every distinct word a list of integers, and join the lists back to the blocks by position.
+        """Give every distinct word a list of non-negative integers, and join the lists back to the blocks by position.
 
-        A word's list is taken from ``known`` (``word``, ``value``), or else made by ``compute``, once for the
-        whole corpus. ``finish`` turns a block and the lists of its dictionary into columns of ``schema``.
+        A word's list is taken from ``known`` (distinct ``word``, ``value``), or else made by ``compute``, once for
+        the whole corpus. ``finish`` turns a block and the lists of its dictionary into columns of ``schema``.
         """
         n_shards = self._n_shards
 
-        def packets_of(block: WordBlock, shards: np.ndarray) -> Iterator[tuple[int, bytes]]:
-            return ((shard, pack(*block.spell(codes))) for shard, codes in groups(shards))
+        def packets_of(block: WordBlock) -> Iterator[tuple[int, bytes]]:
+            for shard, codes in groups(_hashes(block.words) % n_shards):
+                yield shard, pack(*string_parts(block.words.take(codes)))
 
         def join_back(row: dict, answers: pa.Table) -> pa.Table:
             block = WordBlock.decode(row)
@@ -202,7 +257,6 @@ class WordBlocks:
 
         rows = self._send(packets_of)
         if known is not None:
-            table = known.select(F.pmod(F.xxhash64("word"), F.lit(n_shards)).alias("shard"), "word", "value")
-            rows = rows.unionByName(table, allowMissingColumns=True)
+            rows = rows.union(_table_packets(known, n_shards))
         answers = self._at_shards(rows, lambda shard: _shard_answers(shard, compute), _PACKETS)
         return with_answers(self._blocks, answers, join_back, schema)

@@ -17,7 +17,7 @@ KINDS = [[f"{kind}{number}" for number in range(12)] for kind in ("who", "does",
 
 
 def plain_tokens(text):
-    return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")), "\n"]
+    return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")), ""]
 
 
 def unigram_columns(training_texts, texts):
