@@ -1,10 +1,7 @@
 """Finding and redacting personal data in one pass over a corpus."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,58 +10,21 @@ from pyspark.sql.types import DataType
 
 from filingtone.functions.cells import named
 from filingtone.llm.documents import document_id, fetch_texts, ids_and_bytes, sample_ids, text_bytes
-from filingtone.llm.pii.boosting import BoostedTrees, calibrate, sigmoid, threshold_for
 from filingtone.llm.pii.examples import bootstrap_examples
-from filingtone.llm.pii.features import describe
-from filingtone.llm.pii.patterns import KINDS, Span, candidates, strict_spans
+from filingtone.llm.pii.selection import SpanSelector
 
 _SPANS = "array<struct<kind: string, start: long, end: long, strict: boolean, probability: double>>"
-_CANDIDATES_AT_ONCE = 4096
-_CALIBRATION_SHARE = 4
-
-
-def _labelled(examples: Iterable[tuple[str, list[Span]]]) -> Iterator[tuple[list[float], bool, str, bool]]:
-    """Features, label, kind and whether it is held out, for each candidate that touches a marked span."""
-    for number, (text, spans) in enumerate(examples):
-        marked, reviewed = set(spans), np.zeros(len(text), bool)
-        for span in spans:
-            reviewed[span.start : span.end] = True
-        for span in candidates(text):
-            if reviewed[span.start : span.end].any():
-                yield describe(text, span), span in marked, span.kind, number % _CALIBRATION_SHARE == 0
 
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """Strict matches, which always count, and the candidates whose calibrated probability passes their threshold.
-
-    Of overlapping candidates the likelier wins, then the longer, then the earlier. One that lies within strict
-    matches, or overlaps one of its own kind, adds nothing.
+    """Applies a ``SpanSelector``, which is about 50 KB and travels with the tasks, where the texts are read.
 
     A null or empty text has no spans, and a long one is searched whole. Every row is judged by its text alone,
-    whatever its id. An empty table gives no rows. The model is about 50 KB and travels with the tasks.
+    whatever its id. An empty table gives no rows.
     """
 
-    trees: BoostedTrees
-    calibration: np.ndarray
-    thresholds: dict[str, float]
-
-    @classmethod
-    def fit(cls, examples: Iterable[tuple[str, list[Span]]], precision: float = 0.98) -> "PiiDetector":
-        """Learn from texts with marked spans, where the kind ``harmless`` marks a look-alike.
-
-        A quarter of the texts is held out to calibrate, and to find each kind's threshold for ``precision``.
-        """
-        columns = list(map(np.array, zip(*_labelled(examples), strict=True)))
-        if not columns or len(set(columns[-1])) < 2:
-            raise ValueError("Too few marked spans have a candidate to train on some and calibrate on others.")
-        rows, labels, kinds, held_out = columns
-        trees = BoostedTrees.fit(rows[~held_out], labels[~held_out])
-        margins, labels, kinds = trees.margins(rows[held_out]), labels[held_out], kinds[held_out]
-        calibration = calibrate(margins, labels)
-        chances = sigmoid(np.polyval(calibration, margins))
-        thresholds = {kind: threshold_for(chances[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
-        return cls(trees, calibration, thresholds)
+    selector: SpanSelector
 
     @classmethod
     def bootstrap(
@@ -82,43 +42,15 @@ class PiiDetector:
         doc_ids = sample_ids(docs.select(document_id(id_col)), sample_documents)
         sample = fetch_texts(ids_and_bytes(docs, id_col, text_col), doc_ids, max_sample_bytes)
         texts = [text.decode(errors="replace") for text in sample.values()]
-        return cls.fit(bootstrap_examples(texts, n_mentions), precision)
-
-    def _accepted(self, text: str, proposed: list[Span]) -> Iterator[tuple[Span, float]]:
-        for spans in batched(proposed, _CANDIDATES_AT_ONCE):
-            margins = self.trees.margins(np.array([describe(text, span) for span in spans]))
-            scored = zip(spans, sigmoid(np.polyval(self.calibration, margins)).tolist(), strict=True)
-            yield from ((span, chance) for span, chance in scored if chance >= self.thresholds[span.kind])
-
-    def spans(self, text: str) -> dict[Span, float | None]:
-        """One text's spans by kind and start, each with its probability, or None for a strict match."""
-        found = dict.fromkeys(strict_spans(text))
-        accepted = dict(self._accepted(text, [span for span in candidates(text) if span not in found]))
-        # Per character: a bit for each kind of strict match, and whether a candidate has it.
-        strict, taken = np.zeros(len(text), np.uint8), np.zeros(len(text), bool)
-        for kind, start, end in found:
-            strict[start:end] |= 1 << KINDS.index(kind)
-        for span in sorted(accepted, key=lambda span: (-accepted[span], span.start - span.end, span.start)):
-            own = slice(span.start, span.end)
-            if not (taken[own].any() or strict[own].all() or (strict[own] >> KINDS.index(span.kind) & 1).any()):
-                found[span], taken[own] = accepted[span], True
-        return {span: found[span] for span in sorted(found, key=lambda span: (KINDS.index(span.kind), span.start))}
-
-    def _redacted(self, text: str) -> str:
-        parts, position = [], 0
-        for kind, start, end in sorted(self.spans(text), key=lambda span: (span.start, -span.end)):
-            if start >= position:
-                parts += [text[position:start], f"[{kind.upper()}]"]
-            position = max(position, end)
-        return "".join(parts) + text[position:]
+        return cls(SpanSelector.fit(bootstrap_examples(texts, n_mentions), precision))
 
     def find(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For every row: ``doc_id`` and its ``spans``, in code points. Further columns are ignored."""
-        spans_type = DataType.fromDDL(_SPANS)
+        selector, spans_type = self.selector, DataType.fromDDL(_SPANS)
 
         @F.arrow_udf(spans_type)
         def find(texts: pa.Array) -> pa.Array:
-            found = (self.spans(text.as_py().decode(errors="replace")).items() for text in texts)
+            found = (selector.spans(text.as_py().decode(errors="replace")).items() for text in texts)
             rows = [[(*span, chance is None, chance) for span, chance in spans] for spans in found]
             return pa.array(rows, to_arrow_type(spans_type))
 
@@ -126,9 +58,10 @@ class PiiDetector:
 
     def redact(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """``docs`` with each span replaced by its kind, as in ``[EMAIL]``. Null texts and other columns stay."""
+        selector = self.selector
 
         @F.arrow_udf("string")
         def redact(texts: pa.Array) -> pa.Array:
-            return pa.array([self._redacted(text.as_py().decode(errors="replace")) for text in texts], pa.string())
+            return pa.array([selector.redacted(text.as_py().decode(errors="replace")) for text in texts], pa.string())
 
         return docs.withColumn(text_col, F.when(named(text_col).isNotNull(), redact(text_bytes(text_col))))

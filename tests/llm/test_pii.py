@@ -57,7 +57,8 @@ def plain_spans(text):
 
 @pytest.fixture(scope="module")
 def detector(documents):
-    return PiiDetector.bootstrap(documents((1, None), (None, "nameless"), (2, "Some plain words, and more.\nAnd so on.")))
+    corpus = documents((1, None), (None, "nameless"), (2, "Some plain words, and more.\nAnd so on."))
+    return PiiDetector.bootstrap(corpus)
 
 
 @settings(deadline=None, database=None, max_examples=1500)
@@ -80,14 +81,14 @@ def test_query_keeps_all_strict_spans_and_leaves_plain_prose_alone(spark, corpus
 
 @pytest.mark.parametrize(("before", "value", "after", "kind"), PERSONAL)
 def test_trees_add_what_the_strict_patterns_miss(detector, before, value, after, kind):
-    spans = detector.spans(before + value + after)
+    spans = detector.selector.spans(before + value + after)
     assert list(spans) == [(kind, len(before), len(before + value))]
     assert None not in spans.values()
 
 
 @pytest.mark.parametrize("text", HARMLESS)
 def test_trees_reject_look_alikes(detector, text):
-    assert detector.spans(text) == {}
+    assert detector.selector.spans(text) == {}
 
 
 def test_odd_rows_are_redacted_in_place(documents, detector):
@@ -106,7 +107,7 @@ def test_empty_table(documents):
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "1 ", "=", "a:", "@", "+1", "-", "a at "])
 def test_long_runs_take_linear_time(detector, unit):
     started = time.process_time()
-    detector.spans(unit * (100_000 // len(unit)) + " @ 1")
+    detector.selector.spans(unit * (100_000 // len(unit)) + " @ 1")
     assert time.process_time() - started < 10
 
 
