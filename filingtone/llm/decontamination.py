@@ -29,8 +29,8 @@ _FINDINGS = (
     "n_words long, item_ids array<string>, spans array<struct<start: long, end: long, first_word: long, n_words: long>>"
 )
 
-type Item = tuple[str | None, bytes]
-type Window = tuple[int, list[str]]
+Item = tuple[str | None, bytes]
+Window = tuple[int, list[str]]
 
 
 def _spaced(words: Sequence[bytes]) -> str:
@@ -82,10 +82,11 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, windows: list[Window],
     # A match ends on a space, and as many words precede it as there are spaces before that one.
     spaces = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == ord(" "))
     last_spaces, numbers = zip(*matches, strict=True)
-    ends = [*np.searchsorted(spaces, last_spaces), *(span["first_word"] + span["n_words"] for span in findings["spans"])]
-    lengths = [*(windows[number][0] for number in numbers), *(span["n_words"] for span in findings["spans"])]
+    ends = np.searchsorted(spaces, last_spaces)
+    covered = np.column_stack([ends - [windows[number][0] for number in numbers], ends])
+    before = [(span["first_word"], span["first_word"] + span["n_words"]) for span in findings["spans"]]
     item_ids = set(findings["item_ids"]).union(*(windows[number][1] for number in set(numbers)))
-    return findings | {"item_ids": sorted(item_ids), "spans": _spans(normal, np.subtract(ends, lengths), np.array(ends))}
+    return findings | {"item_ids": sorted(item_ids), "spans": _spans(normal, *np.vstack([covered, *before]).T)}
 
 
 class Decontaminator:

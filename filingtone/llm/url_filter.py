@@ -119,8 +119,9 @@ class TemplateTree:
             paths = paths.withColumn("template", F.concat_ws("/", "template", step)).drop("branch")
 
         paths = materialize_table(paths)
-        purity = F.try_divide(F.col("n_bad") + self.prior_labels * (prior or 0), F.col("n_labelled") + self.prior_labels)
-        rejected = (F.col("n_labelled") > 0) & (purity >= self.min_purity)
+        n_bad, n_labelled = F.col("n_bad"), F.col("n_labelled")
+        purity = F.try_divide(n_bad + self.prior_labels * (prior or 0), n_labelled + self.prior_labels)
+        rejected = (n_labelled > 0) & (purity >= self.min_purity)
         templates = _totals(paths, "host", "template").withColumns({"purity": purity, "rejected": rejected})
         return lookup_join(paths.select("host", "shape", "template"), templates.drop(*_COUNTS), ["host", "template"])
 
@@ -146,7 +147,8 @@ def judge_urls(
     """
     url = named(url_col)
     parts = pages.select(named(id_col), host_of(url), path_of(url), named(bad_col).cast("boolean"))
-    parts = materialize_table(parts.toDF("page_id", "host", "path", "bad").withColumn("shape", tree.shape(F.col("path"))))
+    parts = parts.toDF("page_id", "host", "path", "bad")
+    parts = materialize_table(parts.withColumn("shape", tree.shape(F.col("path"))))
     judged = lookup_join(parts, tree.fit(parts), ["host", "shape"], "left").withColumn("fit", _longest_rule(rules))
     rule = F.concat("fit.host", "fit.path").alias("rule")
     verdict = F.coalesce("fit.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict")

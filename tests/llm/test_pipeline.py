@@ -24,7 +24,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus_dir, docu
         del cases[name]
         assert docs.dtypes == documents().dtypes
         assert_rows(docs, documents(*clean, *sum(cases.values(), [])))
-    assert_rows(encode(spark, docs, corpus_dir).select("doc_id", "decoded_sha256"), docs.selectExpr("doc_id", "sha2(text, 256)"))
+    decoded = encode(spark, docs, corpus_dir).select("doc_id", "decoded_sha256")
+    assert_rows(decoded, docs.selectExpr("doc_id", "sha2(text, 256)"))
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
@@ -34,5 +35,6 @@ def test_stage_takes_an_empty_table(spark, samples, documents, stage):
 
 def test_run_encodes_most_documents_once(spark, corpus_dir, corpus_rows):
     encoded = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert 0.7 * len(corpus_rows) < len({row.decoded_sha256 for row in encoded}) == len(encoded) < 0.9 * len(corpus_rows)
+    assert 0.7 < len(encoded) / len(corpus_rows) < 0.9
+    assert len({row.decoded_sha256 for row in encoded}) == len(encoded)
     assert all(len(row.ids) == 4 * row.n_tokens for row in encoded)

@@ -30,7 +30,8 @@ def model(documents, table):
 
 def test_unseen_spellings_share_subwords(documents, model):
     words = ["BLARGWIT!!", "blargwitt", "snorkfaaace", "grumbl3ton", "harmless", "grateful"]
-    scores = dict(model.score(documents(*((n, text_with([word] * 2, -n)) for n, word in enumerate(words, 1000)))).collect())
+    rows = [(doc_id, text_with([word] * 2, -doc_id)) for doc_id, word in enumerate(words, 1000)]
+    scores = dict(model.score(documents(*rows)).collect())
     assert [scores[n] >= THRESHOLD for n in sorted(scores)] == [True, True, True, True, False, False]
 
 
@@ -70,5 +71,6 @@ def test_held_out_labels_change_no_score(spark, samples, tmp_path):
     source = f"{samples}/sf0.001"
     spark.read.parquet(f"{source}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(binary(string(doc_id))) % 4 = 2, 1 - toxic, toxic)")
-    spark.read.parquet(f"{source}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{source}/labels.parquet").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, source))

@@ -41,7 +41,8 @@ def test_odd_urls_and_rule_boundaries(pages):
     ] * 2
     rows = pages(*((number % 5 or None, url, None) for number, (url, *_) in enumerate(cases)))
     verdicts = judge_urls(rows, [*queries.URL_RULES, Rule("block", "a.org", "/f")], tree=TemplateTree(max_depth=1))
-    assert_rows(verdicts.drop("template", "purity"), [(number % 5 or None, *case[1:]) for number, case in enumerate(cases)])
+    expected = [(number % 5 or None, *outcome) for number, (_, *outcome) in enumerate(cases)]
+    assert_rows(verdicts.drop("template", "purity"), expected)
 
 
 def test_tree_generalises_merges_and_rejects(pages):
