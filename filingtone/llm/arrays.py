@@ -12,6 +12,7 @@ MIXER = 0x9E3779B97F4A7C15
 
 # Before each packed array: its NumPy type code and its compressed size.
 _HEADER = "<3sI"
+_NUMBERS, _STRINGS, _LISTS = range(3)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -72,6 +73,28 @@ def string_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(offsets), np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A non-negative hash of each string, to which every group of eight bytes adds a mixed term."""
+    lengths, data = string_parts(strings)
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    n_groups = lengths // 8 + 1
+    firsts = offsets_of(n_groups)
+    left = np.repeat(lengths + 8 * firsts[:-1], n_groups) - np.arange(0, 8 * firsts[-1], 8)
+    own_bits = (1 << 8 * np.minimum(left, 8).astype(np.uint64)) - 1
+    terms = ((eight_bytes[np.repeat(np.cumsum(lengths), n_groups) - left] & own_bits) + left.view(np.uint64)) * MIXER
+    return (np.add.reduceat(terms ^ terms >> 32, firsts[:-1]) * MIXER >> 16).view(np.int64)
+
+
+def list_array(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Consecutive segments of integers as an Arrow array of lists."""
+    return pa.ListArray.from_arrays(offsets_of(lengths), values.astype(np.int64, copy=False))
+
+
+def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``list_array``."""
+    return lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Numeric arrays as one compressed value. Bytes of equal significance lie together, so small numbers are cheap."""
     parts = []
@@ -92,3 +115,26 @@ def unpack(packed: bytes) -> list[np.ndarray]:
         planes = np.frombuffer(zstandard.decompress(packed[position - size : position]), np.uint8)
         arrays.append(np.stack(planes.reshape(kind.itemsize, -1), axis=1).ravel().view(kind))
     return arrays
+
+
+def pack_columns(columns: Sequence[pa.Array]) -> bytes:
+    """``pack`` for Arrow columns of numbers, byte strings or lists of non-negative integers, without nulls."""
+    kinds, arrays = [], []
+    for column in columns:
+        if pa.types.is_list(column.type):
+            lengths, values = list_parts(column)
+            kind, parts = _LISTS, (lengths, values.astype(np.min_scalar_type(values.max(initial=0))))
+        elif pa.types.is_primitive(column.type):
+            kind, parts = _NUMBERS, (column.to_numpy(),)
+        else:
+            kind, parts = _STRINGS, string_parts(column)
+        kinds.append(kind)
+        arrays += parts
+    return bytes([len(kinds), *kinds]) + pack(*arrays)
+
+
+def unpack_columns(packed: bytes) -> list[pa.Array]:
+    """The columns given to ``pack_columns``."""
+    kinds, arrays = packed[1 : 1 + packed[0]], iter(unpack(packed[1 + packed[0] :]))
+    ragged = {_STRINGS: string_array, _LISTS: list_array}
+    return [ragged[kind](next(arrays), next(arrays)) if kind in ragged else pa.array(next(arrays)) for kind in kinds]

@@ -1,8 +1,7 @@
 """A corpus stored in blocks of a few megabytes, for operators that ask the whole corpus about parts of each text.
 
-A block sends its distinct questions to the shards that own them, one packet per shard, and the answers come back
-by block. The blocks are a bucketed table in the shared folder: they outlive any executor, and they meet their
-answers without being shuffled themselves.
+The blocks are a bucketed table in the shared folder: they outlive any executor, and they meet the answers to
+their questions (see ``shards``) without being shuffled themselves.
 """
 
 import uuid
@@ -25,12 +24,6 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a task, which are blocks or packets."""
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[list, list[bytes]]]:
     doc_ids, texts, size = [], [], 0
     for batch in batches:
@@ -67,14 +60,25 @@ def store_blocks(texts: DataFrame, encode: Callable[[list[bytes]], dict], column
     return stored
 
 
+def for_each_block(blocks: DataFrame, use: Callable[[dict], pa.Table], schema: str) -> DataFrame:
+    """The rows that ``use`` makes of each block."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from use(row).to_batches()
+
+    return blocks.mapInArrow(visit, schema)
+
+
 def with_answers(
     blocks: DataFrame, answers: DataFrame, use: Callable[[dict, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """The rows that ``use`` makes of each block and the answers addressed to it, which may be none."""
+    """The rows that ``use`` makes of each block and the answers whose ``sender`` it is, which may be none."""
     result = arrow_schema(schema)
 
     def meet(block: pa.Table, received: pa.Table) -> pa.Table:
         rows = use(block.to_pylist()[0], received)
         return rows.cast(result) if len(rows) else result.empty_table()
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(meet, schema)

@@ -64,6 +64,11 @@ class Parser:
         """The size of a trigger or other mark."""
         return self.depth - self.reach
 
+    @property
+    def context_size(self) -> int:
+        """The bytes in a row of ``contexts``."""
+        return self.reach + self.depth + 3
+
     def parse(self, data: np.ndarray, has_suffix: np.ndarray) -> np.ndarray:
         """The phrases, in text order, of the positions that ``has_suffix`` flags."""
         size = min(len(data), _SUFFIXES_AT_ONCE + self.depth)
@@ -84,9 +89,9 @@ class Parser:
             parts.append(np.rec.fromarrays(fields, PHRASE)[marks[starts] != _NO_SUFFIX])
         return np.concatenate(parts)
 
-    def mark_hashes(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each phrase's mark."""
-        hashes, places = np.zeros(len(phrases), np.uint64), phrases["start"] + phrases["lead"]
+    def mark_hashes(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the mark at each of the places."""
+        hashes = np.zeros(len(places), np.uint64)
         eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
         for offset in (*range(0, self.window - 8, 8), self.window - 8):
             hashes = (hashes ^ eight_bytes[places + offset]) * MIXER

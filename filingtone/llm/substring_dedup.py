@@ -11,8 +11,7 @@ Hashes only route; bytes decide. Copies collapse before each shuffle. A mark tha
 such as that of a common line, is split by the whole string of each suffix.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.llm.arrays import flatten_strings, groups, offsets_of, pack, segment_sums, string_array, unpack
-from filingtone.llm.blocks import each_row, store_blocks, with_answers
-from filingtone.llm.documents import ids_and_bytes, shard_count
-from filingtone.llm.prefix_free import MIN_DEPTH, PHRASE, Parser, rank_rows
+from filingtone.llm.arrays import (
+    flatten_strings,
+    offsets_of,
+    pack,
+    segment_sums,
+    string_array,
+    string_parts,
+    unpack,
+    unpack_columns,
+)
+from filingtone.llm.blocks import for_each_block, store_blocks, with_answers
+from filingtone.llm.documents import ids_and_bytes
+from filingtone.llm.prefix_free import MIN_DEPTH, PHRASE, Parser
+from filingtone.llm.shards import PACKETS, Entries, Routing, ask, plan_routing
 from filingtone.operators.joins import lookup_join
 from filingtone.workspace import materialize_table
 
@@ -31,32 +40,45 @@ BLOCK_BYTES = 8 << 20
 MARKS_PER_SHARD = 1_000_000
 PHRASES_PER_SHARD = 60_000
 
-# What the census says of a mark.
-_SINGLE, _REPEATED, _CROWDED = range(3)
+# What the census says of a mark that occurs more than once.
+_REPEATED, _CROWDED = 1, 2
+# The census needs no more than 56 bits: a collision only sends two phrases on that could have stayed.
+_UNUSED_HASH_BITS = 8
 _PHRASES_AT_ONCE = 1 << 18
-_MASKS = "block long, phrases array<long>, masks array<long>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def _smallest_ids(ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    smallest = np.full(ranks.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, ranks, doc_ids)
-    return smallest
+def _add_counts(entries: Entries) -> tuple[Entries, np.ndarray]:
+    """The distinct marks, each with the sum of its counts."""
+    marks, kinds = np.unique(entries[0], return_inverse=True)
+    return [pa.array(marks), pa.array(np.bincount(kinds, entries[1]).astype(np.int64))], kinds
 
 
-def _all_suffixes(counts: np.ndarray) -> np.ndarray:
-    return (1 << counts.astype(np.int64)) - 1
+def _keep_first(entries: Entries) -> tuple[Entries, np.ndarray]:
+    """The distinct contexts, each with the smallest of its document ids."""
+    encoded = entries[0].dictionary_encode()
+    kinds, first_ids = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, kinds, entries[1].to_numpy())
+    return [encoded.dictionary, pa.array(first_ids)], kinds
 
 
-@dataclass(frozen=True)
-class _Copies:
-    """Phrases of one block, grouped by equal context. ``kinds`` gives each member's group."""
+def _context_marks(parser: Parser, entries: Entries) -> np.ndarray:
+    _, data = string_parts(entries[0])
+    return parser.mark_hashes(data, np.arange(parser.reach, len(data), parser.context_size))
 
-    members: np.ndarray
-    kinds: np.ndarray
-    speakers: np.ndarray
-    contexts: np.ndarray
-    first_ids: np.ndarray
+
+def _find_repeats(parser: Parser, entries: Entries) -> Entries:
+    """For each of a shard's contexts: its first document, and a mask of the suffixes that an earlier one has."""
+    first_ids = entries[1].to_numpy()
+    owners, numbers, runs = parser.corpus_order(string_parts(entries[0])[1].reshape(-1, parser.context_size))
+    earliest = np.repeat(np.minimum.reduceat(first_ids[owners], runs), np.diff(runs, append=len(owners)))
+    is_repeat = first_ids[owners] > earliest
+    masks = np.bincount(owners[is_repeat], 1 << numbers[is_repeat], len(first_ids))
+    return [entries[1], pa.array(masks.astype(np.uint32))]
+
+
+def _of_step(answers: pa.Table, step: str) -> pa.Table:
+    return answers.filter(pc.equal(answers["step"], step))
 
 
 class _Block:
@@ -64,13 +86,14 @@ class _Block:
 
     def __init__(self, row: dict, parser: Parser):
         self.lengths, self.data, gaps, *fields = unpack(row["content"])
-        self.number, self.doc_ids, self.parser = row["block"], pa.array(row["doc_ids"], pa.int64()), parser
+        self.doc_ids, self.parser = pa.array(row["doc_ids"], pa.int64()), parser
         phrases = np.rec.fromarrays([offsets_of(fields[0])[:-1] + np.cumsum(gaps), *fields], PHRASE).view(np.ndarray)
         n_phrases = np.diff(np.searchsorted(phrases["start"], offsets_of(self.lengths)))
         has_id = np.repeat(self.doc_ids.is_valid().to_numpy(zero_copy_only=False), n_phrases)
         self.phrases = phrases[has_id]
         self.phrase_ids = np.repeat(self.doc_ids.fill_null(0).to_numpy(), n_phrases)[has_id]
-        self.marks = parser.mark_hashes(self.data, self.phrases)
+        marks = parser.mark_hashes(self.data, self.phrases["start"] + self.phrases["lead"]) >> _UNUSED_HASH_BITS
+        self.marks, self._mark_kinds = _add_counts([marks, np.ones(len(marks))])
 
     @staticmethod
     def encode(texts: list[bytes], parser: Parser) -> dict:
@@ -82,38 +105,38 @@ class _Block:
         content = pack(lengths, data, gaps, phrases["count"], phrases["lead"], phrases["open"])
         return {"content": content, "n_phrases": len(phrases)}
 
-    def census_packets(self, n_shards: int) -> Iterator[dict]:
-        """The distinct marks and their counts. Shards own ranges of hashes, so their answers come back in order."""
-        marks, counts = np.unique(self.marks, return_counts=True)
-        for shard, own in groups((marks >> 32) * n_shards >> 32):
-            packet = pack(np.diff(marks[own], prepend=np.uint64(0)), counts[own].astype(np.int32))
-            yield {"shard": shard, "block": self.number, "packet": packet}
-
-    def frequencies(self, answers: pa.Table) -> np.ndarray:
+    def frequencies(self, by_mark: Routing, answers: pa.Table) -> np.ndarray:
         """What the census says of each phrase's mark."""
-        packets = answers.select(["shard", "packet"]).drop_null().sort_by("shard")["packet"].to_pylist()
-        by_mark = np.concatenate([np.empty(0, np.uint8), *(unpack(packet)[0] for packet in packets)])
-        return by_mark[np.unique(self.marks, return_inverse=True)[1]]
-
-    def copies(self, chosen: np.ndarray) -> Iterator[_Copies]:
-        """The chosen phrases, a bounded number at a time, with one speaker for each distinct context."""
-        places = np.flatnonzero(chosen)
-        for start in range(0, len(places), _PHRASES_AT_ONCE):
-            members = places[start : start + _PHRASES_AT_ONCE]
-            contexts = self.parser.contexts(self.data, self.phrases[members])
-            firsts, kinds = rank_rows(contexts)
-            first_ids = _smallest_ids(kinds, self.phrase_ids[members])
-            yield _Copies(members, kinds, members[firsts], contexts[firsts], first_ids)
-
-    def repeat_starts(self, answers: pa.Table) -> np.ndarray:
+        if not len(self.phrases):
+            return np.empty(0, np.uint8)
+        return by_mark.receive(self.marks, _of_step(answers, "census"))[0].to_numpy()[self._mark_kinds]
+
+    def contexts(self, chosen: np.ndarray) -> tuple[Entries, np.ndarray]:
+        """The distinct contexts of the chosen phrases with their first documents, and which is each phrase's."""
+        parts, kinds, n_entries = [], [], 0
+        for members in np.array_split(np.flatnonzero(chosen), 1 + np.count_nonzero(chosen) // _PHRASES_AT_ONCE):
+            rows = self.parser.contexts(self.data, self.phrases[members])
+            spelled = string_array(np.full(len(rows), self.parser.context_size), rows.ravel())
+            part, own_kinds = _keep_first([spelled, pa.array(self.phrase_ids[members])])
+            parts.append(part)
+            kinds.append(n_entries + own_kinds)
+            n_entries += len(part[0])
+        distinct, merged_kinds = _keep_first(list(map(pa.concat_arrays, zip(*parts, strict=True))))
+        return distinct, merged_kinds[np.concatenate(kinds)]
+
+    def repeat_starts(self, by_mark: Routing, by_context: Routing, answers: pa.Table) -> np.ndarray:
         """The ascending positions whose string starts in a document with a smaller id too."""
-        masks, frequencies = np.zeros(len(self.phrases), "<u4"), self.frequencies(answers)
-        masks[pc.list_flatten(answers["phrases"]).to_numpy()] = pc.list_flatten(answers["masks"]).to_numpy()
-        for frequency in (_REPEATED, _CROWDED):
-            for group in self.copies(frequencies == frequency):
-                is_later = self.phrase_ids[group.members] > group.first_ids[group.kinds]
-                whole = _all_suffixes(self.phrases["count"][group.members])
-                masks[group.members] = np.where(is_later, whole, masks[group.speakers][group.kinds])
+        masks, frequencies = np.zeros(len(self.phrases), np.uint32), self.frequencies(by_mark, answers)
+        for frequency in set(np.unique(frequencies)) - {0}:
+            chosen = frequencies == frequency
+            distinct, kinds = self.contexts(chosen)
+            if frequency == _REPEATED:
+                first_ids, found = map(np.asarray, by_context.receive(distinct, _of_step(answers, "sort")))
+            else:
+                first_ids, found, split = distinct[1].to_numpy(), np.zeros(len(distinct[1])), _of_step(answers, "split")
+                found[split["context"].to_numpy()] = split["mask"].to_numpy()
+            whole = (1 << self.phrases["count"][chosen].astype(np.uint32)) - 1
+            masks[chosen] = np.where(self.phrase_ids[chosen] > first_ids[kinds], whole, found[kinds])
         starts, masks, flags = self.phrases["start"][masks > 0], masks[masks > 0], np.zeros(len(self.data), bool)
         for number in range(self.parser.reach + 1):
             flags[starts[masks >> number & 1 == 1] + number] = True
@@ -141,103 +164,54 @@ class _Block:
         )
 
 
-def _received(packets: pa.Table) -> tuple[list[list[np.ndarray]], list[slice]]:
-    """The arrays of a shard's packets by field, and each packet's share of the entries."""
-    fields = list(map(list, zip(*map(unpack, packets["packet"].to_pylist()), strict=True)))
-    bounds = offsets_of(np.array([len(entries) for entries in fields[0]]))
-    return fields, list(map(slice, bounds[:-1], bounds[1:]))
+def _take_census(blocks: DataFrame, parser: Parser, by_mark: Routing, crowded_above: int) -> DataFrame:
+    """The replies that say how frequent each block's marks are, each with the ``tally`` of its answers."""
 
+    def classify(entries: Entries) -> Entries:
+        return [pa.array(np.digitize(entries[1], [1, crowded_above], right=True).astype(np.uint8))]
 
-def _take_census(blocks: DataFrame, parser: Parser, crowded_above: int) -> DataFrame:
-    """Per block and shard: the frequency class of each mark, and how many phrases are repeated or crowded."""
-    n_shards = shard_count(blocks, blocks.agg(F.sum("n_phrases")).first()[0] or 0, MARKS_PER_SHARD)
+    @F.arrow_udf("n_single long, n_repeated long, n_crowded long")
+    def tally(replies: pa.Array) -> pa.Array:
+        counts = [np.bincount(*unpack_columns(reply), minlength=_CROWDED + 1) for reply in replies.to_pylist()]
+        return pa.StructArray.from_arrays(list(np.transpose(counts)), ["n_single", "n_repeated", "n_crowded"])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            yield from pa.Table.from_pylist(list(_Block(row, parser).census_packets(n_shards))).to_batches()
+    packets = for_each_block(blocks, lambda row: by_mark.send(row["block"], _Block(row, parser).marks), PACKETS)
+    return materialize_table(ask(packets, by_mark, classify).withColumn("tally", tally("packet")))
 
-    def answer(packets: pa.Table) -> pa.Table:
-        (steps, counts), shares = _received(packets)
-        counts = np.concatenate(counts)
-        _, kinds = np.unique(np.concatenate(list(map(np.cumsum, steps))), return_inverse=True)
-        frequencies = np.digitize(np.bincount(kinds, counts), [1, crowded_above], right=True).astype(np.uint8)[kinds]
-        return pa.table(
-            {
-                "shard": packets["shard"],
-                "block": packets["block"],
-                "packet": [pack(frequencies[own]) for own in shares],
-                "n_repeated": [int(counts[own][frequencies[own] == _REPEATED].sum()) for own in shares],
-                "n_crowded": [int(counts[own][frequencies[own] == _CROWDED].sum()) for own in shares],
-            }
-        )
 
-    schema = "shard long, block long, packet binary"
-    by_shard = blocks.mapInArrow(ask, schema).repartition(n_shards, "shard").groupBy("shard")
-    return materialize_table(by_shard.applyInArrow(answer, f"{schema}, n_repeated long, n_crowded long"))
-
-
-def _sort_repeated(blocks: DataFrame, census: DataFrame, parser: Parser, n_shards: int) -> DataFrame:
-    """The masks of the speakers for repeated marks, from the corpus order of each shard."""
-
-    def ask(row: dict, answers: pa.Table) -> pa.Table:
-        block, packets = _Block(row, parser), []
-        for group in block.copies(block.frequencies(answers) == _REPEATED):
-            for shard, own in groups(block.marks[group.speakers] % n_shards):
-                packet = pack(group.speakers[own], group.first_ids[own], group.contexts[own])
-                packets.append({"shard": shard, "block": block.number, "packet": packet})
-        return pa.Table.from_pylist(packets)
-
-    def answer(packets: pa.Table) -> pa.Table:
-        fields, shares = _received(packets)
-        speakers, doc_ids, contexts = map(np.concatenate, fields)
-        contexts = contexts.reshape(len(speakers), -1)
-        places, kinds = rank_rows(contexts)
-        first_ids = _smallest_ids(kinds, doc_ids)
-
-        owners, numbers, runs = parser.corpus_order(contexts[places])
-        earliest = np.repeat(np.minimum.reduceat(first_ids[owners], runs), np.diff(runs, append=len(owners)))
-        is_repeat = first_ids[owners] > earliest
-        masks = np.bincount(owners[is_repeat], 1 << numbers[is_repeat], len(places)).astype(np.int64)
-        masks = np.where(doc_ids > first_ids[kinds], _all_suffixes(contexts[:, -2]), masks[kinds])
-        return pa.table(
-            {
-                "block": packets["block"],
-                "phrases": [speakers[own][masks[own] > 0] for own in shares],
-                "masks": [masks[own][masks[own] > 0] for own in shares],
-            }
-        )
+def _sort_repeated(
+    blocks: DataFrame, census: DataFrame, parser: Parser, by_mark: Routing, by_context: Routing
+) -> DataFrame:
+    """The replies of ``_find_repeats`` to the contexts of repeated marks."""
 
-    packets = with_answers(blocks, census, ask, "shard long, block long, packet binary")
-    return packets.repartition(n_shards, "shard").groupBy("shard").applyInArrow(answer, _MASKS)
+    def send(row: dict, answers: pa.Table) -> pa.Table:
+        block = _Block(row, parser)
+        chosen = block.frequencies(by_mark, answers) == _REPEATED
+        return by_context.send(row["block"], block.contexts(chosen)[0]) if chosen.any() else pa.table({})
 
+    return ask(with_answers(blocks, census, send, PACKETS), by_context, partial(_find_repeats, parser))
 
-def _split_crowded(blocks: DataFrame, census: DataFrame, parser: Parser) -> DataFrame:
-    """The masks of the speakers for crowded marks. Each suffix is keyed by its string, which Spark can split."""
+
+def _split_crowded(blocks: DataFrame, census: DataFrame, parser: Parser, by_mark: Routing) -> DataFrame:
+    """The ``mask`` of each ``context`` of a crowded mark. Each suffix is keyed by its string, which Spark can split."""
 
     def spell(row: dict, answers: pa.Table) -> pa.Table:
-        block, tables = _Block(row, parser), []
-        for group in block.copies(block.frequencies(answers) == _CROWDED):
-            n_rows, width = group.contexts.shape
-            columns = {
-                "block": np.full(n_rows, block.number),
-                "phrase": group.speakers,
-                "doc_id": group.first_ids,
-                "context": string_array(np.full(n_rows, width), group.contexts.ravel()),
-                "first": group.contexts[:, -3],
-                "count": group.contexts[:, -2],
-            }
-            tables.append(pa.table(columns))
-        return pa.concat_tables(tables) if tables else pa.table({})
-
-    schema = "block long, phrase long, doc_id long, context binary, first int, count int"
-    phrases = materialize_table(with_answers(blocks, census, spell, schema))
-    string = F.substring("context", F.col("first") + F.col("number") + 1, F.lit(parser.depth)).alias("string")
-    numbered = phrases.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    suffixes = numbered.select("block", "phrase", "doc_id", "number", string)
+        block = _Block(row, parser)
+        if not (chosen := block.frequencies(by_mark, answers) == _CROWDED).any():
+            return pa.table({})
+        (spelled, first_ids), _ = block.contexts(chosen)
+        first, count, _ = string_parts(spelled)[1].reshape(len(spelled), -1).T[-3:]
+        keys = {"sender": np.full(len(spelled), row["block"]), "context": np.arange(len(spelled))}
+        return pa.table(keys | {"doc_id": first_ids, "spelled": spelled, "first": first, "count": count})
+
+    schema = "sender long, context long, doc_id long, spelled binary, first int, count int"
+    contexts = materialize_table(with_answers(blocks, census, spell, schema))
+    string = F.substring("spelled", F.col("first") + F.col("number") + 1, F.lit(parser.depth)).alias("string")
+    numbered = contexts.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    suffixes = numbered.select("sender", "context", "doc_id", "number", string)
     earliest = suffixes.groupBy("string").agg(F.min("doc_id").alias("earliest"))
     repeats = lookup_join(suffixes, earliest, ["string"]).where("doc_id > earliest")
-    masks = repeats.groupBy("block", "phrase").agg(F.expr("array(bit_or(shiftleft(1L, number)))").alias("masks"))
-    return masks.select("block", F.array("phrase").alias("phrases"), "masks")
+    return materialize_table(repeats.groupBy("sender", "context").agg(F.expr("bit_or(shiftleft(1L, number)) AS mask")))
 
 
 def remove_repeats(
@@ -264,15 +238,21 @@ def remove_repeats(
     parser = Parser(min_bytes)
     texts, columns = ids_and_bytes(docs, id_col, text_col), "content binary, n_phrases long"
     blocks = store_blocks(texts, lambda block: _Block.encode(block, parser), columns, block_bytes)
-    census = _take_census(blocks, parser, phrases_per_shard)
-    n_repeated, n_crowded = census.agg(F.sum("n_repeated"), F.sum("n_crowded")).fillna(0).first()
-
-    masks = _sort_repeated(blocks, census, parser, shard_count(blocks, n_repeated, phrases_per_shard))
+    n_marks = blocks.agg(F.sum("n_phrases")).first()[0] or 0
+    by_mark = plan_routing(blocks, n_marks / MARKS_PER_SHARD, lambda entries: entries[0].to_numpy(), _add_counts)
+    census = _take_census(blocks, parser, by_mark, phrases_per_shard).withColumn("step", F.lit("census"))
+
+    n_single, n_crowded = census.agg(F.sum("tally.n_single"), F.sum("tally.n_crowded")).first()
+    n_shards = (n_marks - (n_single or 0)) / phrases_per_shard
+    by_context = plan_routing(blocks, n_shards, partial(_context_marks, parser), _keep_first)
+    replies = _sort_repeated(blocks, census, parser, by_mark, by_context).withColumn("step", F.lit("sort"))
+    answers = census.unionByName(replies, allowMissingColumns=True)
     if n_crowded:
-        masks = masks.union(_split_crowded(blocks, census, parser))
+        masks = _split_crowded(blocks, census, parser, by_mark).withColumn("step", F.lit("split"))
+        answers = answers.unionByName(masks, allowMissingColumns=True)
 
-    def cut(row: dict, answers: pa.Table) -> pa.Table:
+    def cut(row: dict, received: pa.Table) -> pa.Table:
         block = _Block(row, parser)
-        return block.without(block.repeat_starts(answers))
+        return block.without(block.repeat_starts(by_mark, by_context, received))
 
-    return with_answers(blocks, census.unionByName(masks, allowMissingColumns=True), cut, _RESULT)
+    return with_answers(blocks, answers, cut, _RESULT)

@@ -1,14 +1,12 @@
 """Corpus-wide counts and lookups per distinct word, without a shuffled row per occurrence.
 
 Each block keeps a dictionary of its distinct words and its texts as positions in that dictionary. Only the
-dictionaries travel: a word goes to the shard of its hash once per block, however frequent it is. A shard streams
-over its packets and holds just its own distinct words.
+dictionaries travel: a word leaves a block once, however frequent it is.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,49 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.llm.arrays import (
-    MIXER,
-    groups,
-    offsets_of,
+    list_array,
+    list_parts,
     pack,
-    ranges,
     run_starts,
     string_array,
+    string_hashes,
     string_parts,
     unpack,
 )
-from filingtone.llm.blocks import arrow_schema, each_row, store_blocks, with_answers
-from filingtone.llm.documents import shard_count
+from filingtone.llm.blocks import for_each_block, store_blocks, with_answers
+from filingtone.llm.shards import PACKETS, Entries, Routing, ask, gather, plan_routing
 
 BLOCK_BYTES = 16 << 20
-WORDS_PER_SHARD = 250_000
+WORDS_PER_SHARD = 500_000
 
-# The number of shards follows the vocabulary's size, which is estimated from one hash in so many.
-_PROBE_RATE = 1024
-_WORDS_AT_ONCE = 500_000
 _NEW_WORDS_AT_ONCE = 20_000
 _CELLS_AT_ONCE = 1 << 18
-_PACKETS = "shard long, block long, packet binary"
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    """A non-negative hash of each word, to which every group of eight bytes adds a mixed term."""
-    lengths, data = string_parts(words)
-    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
-    n_groups = lengths // 8 + 1
-    firsts = offsets_of(n_groups)
-    left = np.repeat(lengths + 8 * firsts[:-1], n_groups) - np.arange(0, 8 * firsts[-1], 8)
-    own_bits = (1 << 8 * np.minimum(left, 8).astype(np.uint64)) - 1
-    terms = ((eight_bytes[np.repeat(np.cumsum(lengths), n_groups) - left] & own_bits) + left.view(np.uint64)) * MIXER
-    return (np.add.reduceat(terms ^ terms >> 32, firsts[:-1]) * MIXER >> 16).view(np.int64)
-
-
-def _list_array(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_of(lengths), values.astype(np.int64))
-
-
-def _list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    values = lists.flatten().to_numpy()
-    return lists.value_lengths().to_numpy(), values.astype(np.min_scalar_type(values.max(initial=0)))
+_BATCHES_PER_SENDER = 32
+_LISTS = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -79,10 +53,8 @@ class WordBlock:
         order = np.argsort(-np.bincount(codes), kind="stable")
         renumbered = np.empty(len(order), np.int32)
         renumbered[order] = np.arange(len(order))
-        words = encoded.dictionary.take(order)
-        content = pack(documents.value_lengths().to_numpy(), renumbered[codes], *string_parts(words))
-        hashes = _hashes(words)
-        return {"content": content, "probe": hashes[hashes % _PROBE_RATE == 0]}
+        words = string_parts(encoded.dictionary.take(order))
+        return {"content": pack(documents.value_lengths().to_numpy(), renumbered[codes], *words), "n_words": len(order)}
 
     @classmethod
     def decode(cls, row: dict) -> "WordBlock":
@@ -90,119 +62,68 @@ class WordBlock:
         lengths, codes, *words = unpack(row["content"])
         return cls(row["doc_ids"], lengths, codes, string_array(*words))
 
+    def questions(self) -> Entries:
+        """The words, each with an empty list as its value."""
+        return [self.words, list_array(np.zeros(len(self.words), int), np.empty(0))]
 
-def _numbered(rows: Iterator[dict]) -> Iterator[tuple[pa.Array, list[dict]]]:
-    """A shard's packets, many at a time, with all its distinct words so far.
-
-    Each packet gets the ``codes`` of its words among those, and its further arrays as ``details``.
-    """
-
-    def number(packets: list[dict]) -> pa.Array:
-        parts = [vocabulary, *(packet.pop("words") for packet in packets)]
-        encoded = pa.concat_arrays(parts).dictionary_encode()
-        codes = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, parts))))
-        for packet, own in zip(packets, codes[1:-1], strict=True):
-            packet["codes"] = own
-        return encoded.dictionary
-
-    vocabulary, waiting, n_words = pa.array([], pa.binary()), [], 0
-    for row in rows:
-        if n_words > _WORDS_AT_ONCE:
-            yield (vocabulary := number(waiting)), waiting
-            waiting, n_words = [], 0
-        lengths, data, *details = unpack(row.pop("packet"))
-        waiting.append(row | {"words": string_array(lengths, data), "details": details})
-        n_words += len(lengths)
-    yield number(waiting), waiting
-
-
-def _shard_totals(rows: Iterator[dict], width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """A shard's words with their rows of counts, a few at a time."""
-    cells, counts = np.empty((2, 0), np.int64)
-    for words, packets in _numbered(rows):
-        codes = np.concatenate([packet["codes"] for packet in packets], dtype=np.int64)
-        n_cells, columns, added = map(np.concatenate, zip(*(packet["details"] for packet in packets), strict=True))
-        cells, counts = np.append(cells, np.repeat(codes, n_cells) * width + columns), np.append(counts, added)
-        order = np.argsort(cells)
-        starts = run_starts(cells[order])
-        cells, counts = cells[order[starts]], np.add.reduceat(counts[order], starts)
-
-    step = max(1, _CELLS_AT_ONCE // width)
-    for first in range(0, len(words), step):
-        some_words = words[first : first + step]
-        own = slice(*np.searchsorted(cells, [first * width, (first + step) * width]))
-        totals = np.zeros(len(some_words) * width, np.int64)
-        totals[cells[own] - first * width] = counts[own]
-        yield some_words, totals.reshape(-1, width)
-
-
-def _shard_answers(rows: Iterator[dict], compute: Callable) -> Iterator[dict]:
-    """Answer a shard's packets from its table, which packets without a block start and ``compute`` extends."""
-    table = pa.array([], pa.list_(pa.int64()))
-    for words, packets in _numbered(rows):
-        parts = [table, *(_list_array(*packet["details"]) for packet in packets if packet["block"] is None)]
-        for first in range(sum(map(len, parts)), len(words), _NEW_WORDS_AT_ONCE):
-            parts.append(pa.array(compute(words[first : first + _NEW_WORDS_AT_ONCE].to_pylist()), table.type))
-        table = pa.concat_arrays(parts)
-        asked = [packet for packet in packets if packet["block"] is not None]
-        answers = [pack(*_list_parts(table.take(packet["codes"]))) for packet in asked]
-        yield {name: [packet[name] for packet in asked] for name in ("shard", "block")} | {"packet": answers}
-
-
-def _values_by_code(block: WordBlock, answers: pa.Table, n_shards: int) -> pa.ListArray:
-    """Put the shards' answers, each in the order in which it was asked, into the order of the dictionary."""
-    parts = [_list_array(*unpack(packet)) for packet in answers.sort_by("shard")["packet"].to_pylist()]
-    places, n_placed = np.empty(len(block.words), np.int64), 0
-    for _, codes in groups(_hashes(block.words) % n_shards):
-        places[codes], n_placed = n_placed + np.arange(len(codes)), n_placed + len(codes)
-    return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks().take(places)
-
-
-def _table_packets(known: DataFrame, n_shards: int) -> DataFrame:
-    schema = arrow_schema(_PACKETS)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for shard, own in groups(_hashes(batch["word"]) % n_shards):
-                words, values = batch.take(own).columns
-                rows.append({"shard": shard, "packet": pack(*string_parts(words), *_list_parts(values))})
-            yield pa.RecordBatch.from_pylist(rows, schema)
+def _word_hashes(entries: Entries) -> np.ndarray:
+    return string_hashes(entries[0])
 
-    return known.select("word", "value").mapInArrow(send, _PACKETS)
 
+def _counters(words: pa.Array, cells: np.ndarray, counts: np.ndarray, width: int) -> Entries:
+    """Each word that has any of the sorted ``cells``, with the list of its counters and that of their counts."""
+    codes, counters = np.divmod(cells, width)
+    starts = run_starts(codes)
+    lengths = np.diff(starts, append=len(codes))
+    return [words.take(codes[starts]), list_array(lengths, counters), list_array(lengths, counts)]
 
-class WordBlocks:
-    """``(doc_id, text)`` rows, stored as words. ``split`` gives the list of words of each of a block's texts."""
 
-    def __init__(self, texts: DataFrame, split: Callable[[list[bytes]], pa.ListArray], block_bytes: int = BLOCK_BYTES):
-        columns = "content binary, probe array<long>"
-        stored = store_blocks(texts, lambda block: WordBlock.encode(split(block)), columns, block_bytes)
-        n_probes = stored.select(F.explode("probe").alias("hash")).agg(F.approx_count_distinct("hash")).first()[0]
-        self._blocks = stored.drop("probe")
-        self._n_shards = shard_count(stored, n_probes * _PROBE_RATE, WORDS_PER_SHARD)
+def _add_counters(entries: Entries, width: int) -> tuple[Entries, np.ndarray]:
+    encoded, (lengths, counters), (_, counts) = entries[0].dictionary_encode(), *map(list_parts, entries[1:])
+    codes = encoded.indices.to_numpy()
+    cells = np.repeat(codes.astype(np.int64), lengths) * width + counters
+    order = np.argsort(cells)
+    starts = run_starts(cells[order])
+    return _counters(encoded.dictionary, cells[order[starts]], np.add.reduceat(counts[order], starts), width), codes
 
-    def _send(self, packets_of: Callable[[WordBlock], Iterator[tuple[int, bytes]]]) -> DataFrame:
-        schema = arrow_schema(_PACKETS)
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in each_row(batches):
-                packets = packets_of(WordBlock.decode(row))
-                rows = [{"shard": shard, "block": row["block"], "packet": packet} for shard, packet in packets]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+def _keep_values(entries: Entries) -> tuple[Entries, np.ndarray]:
+    """The distinct words, each with the value that one of its entries may have."""
+    encoded, values = entries[0].dictionary_encode(), entries[1]
+    codes, chosen = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), int)
+    for places in (np.arange(len(codes)), np.flatnonzero(values.value_lengths())):
+        chosen[codes[places]] = places
+    return [encoded.dictionary, values.take(chosen)], codes
 
-        return self._blocks.mapInArrow(send, _PACKETS)
 
-    def _at_shards(self, rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], ddl: str) -> DataFrame:
-        schema = arrow_schema(ddl)
+def _fill_values(entries: Entries, compute: Callable[[list[bytes]], list[list[int]]]) -> Entries:
+    (words, values), places = entries, np.arange(len(entries[0]))
+    missing = np.flatnonzero(values.value_lengths().to_numpy() == 0)
+    portions = (missing[first : first + _NEW_WORDS_AT_ONCE] for first in range(0, len(missing), _NEW_WORDS_AT_ONCE))
+    computed = [pa.array(compute(words.take(portion).to_pylist()), _LISTS) for portion in portions]
+    places[missing] = len(words) + np.arange(len(missing))
+    return [pa.concat_arrays([values, *computed]).take(places)]
 
-        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, shard in groupby(each_row(batches), itemgetter("shard")):
-                for columns in work(shard):
-                    yield pa.record_batch(columns, schema)
 
-        ordered = rows.repartition(self._n_shards, "shard").sortWithinPartitions("shard", "block")
-        return ordered.mapInArrow(receive, ddl)
+def _offer(known: DataFrame, routing: Routing) -> DataFrame:
+    """A table's words and values as the packets of senders with negative numbers, which no block has."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(filter(len, batches), _BATCHES_PER_SENDER):
+            numbers, *entries = pa.concat_batches(some).columns
+            yield from routing.send(~numbers[0].as_py(), entries).to_batches()
+
+    return known.select(F.monotonically_increasing_id(), "word", "value").mapInArrow(send, PACKETS)
+
+
+class WordBlocks:
+    """``(doc_id, text)`` rows, stored as words. ``split`` gives the list of words of each of a block's texts."""
+
+    def __init__(self, texts: DataFrame, split: Callable[[list[bytes]], pa.ListArray], block_bytes: int = BLOCK_BYTES):
+        columns = "content binary, n_words long"
+        self._blocks = store_blocks(texts, lambda block: WordBlock.encode(split(block)), columns, block_bytes)
+        self._n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 0
 
     def count(
         self,
@@ -216,22 +137,24 @@ class WordBlocks:
         ``observe`` lists a block's events as ``code * width + counter``. ``finish`` turns words that had any, and
         their rows of totals, into columns of ``schema``.
         """
-        n_shards = self._n_shards
+        n_shards = self._n_words / WORDS_PER_SHARD
+        routing = plan_routing(self._blocks, n_shards, _word_hashes, lambda entries: _add_counters(entries, width))
 
-        def packets_of(block: WordBlock) -> Iterator[tuple[int, bytes]]:
-            events = observe(block).astype(np.min_scalar_type(len(block.words) * width))
-            cells, counts = np.unique(events, return_counts=True)
-            codes, columns, counts = (values.astype(np.int32) for values in (*np.divmod(cells, width), counts))
-            starts = run_starts(codes)
-            words, n_cells = block.words.take(codes[starts]), np.diff(starts, append=len(codes)).astype(np.int32)
-            for shard, own in groups(_hashes(words) % n_shards):
-                places = ranges(starts[own], n_cells[own])
-                yield shard, pack(*string_parts(words.take(own)), n_cells[own], columns[places], counts[places])
+        def send(row: dict) -> pa.Table:
+            block = WordBlock.decode(row)
+            events = observe(block).astype(np.min_scalar_type((len(block.words) + 1) * width))
+            return routing.send(row["block"], _counters(block.words, *np.unique(events, return_counts=True), width))
 
-        def add_up(rows: Iterator[dict]) -> Iterator[dict]:
-            return (finish(words, totals) for words, totals in _shard_totals(rows, width))
+        def in_rows(entries: Entries) -> Iterator[dict]:
+            step = max(1, _CELLS_AT_ONCE // width)
+            for first in range(0, len(entries[0]), step):
+                words, *lists = (column[first : first + step] for column in entries)
+                (lengths, counters), (_, counts) = map(list_parts, lists)
+                totals = np.zeros((len(words), width), np.int64)
+                totals[np.repeat(np.arange(len(words)), lengths), counters] = counts
+                yield finish(words, totals)
 
-        return self._at_shards(self._send(packets_of), add_up, schema)
+        return gather(for_each_block(self._blocks, send, PACKETS), routing, in_rows, schema)
 
     def look_up(
         self,
@@ -242,21 +165,22 @@ class WordBlocks:
     ) -> DataFrame:
         """Give every distinct word a list of non-negative integers, and join the lists back to the blocks by position.
 
-        A word's list is taken from ``known`` (distinct ``word``, ``value``), or else made by ``compute``, once for
-        the whole corpus. ``finish`` turns a block and the lists of its dictionary into columns of ``schema``.
+        A word's list is taken from the stored table ``known`` (``word``, ``value``), or else made by ``compute``, once
+        for the whole corpus. ``finish`` turns a block and the lists of its dictionary into columns of ``schema``.
         """
-        n_shards = self._n_shards
+        n_words = self._n_words + (0 if known is None else known.count())
+        routing = plan_routing(self._blocks, n_words / WORDS_PER_SHARD, _word_hashes, _keep_values)
 
-        def packets_of(block: WordBlock) -> Iterator[tuple[int, bytes]]:
-            for shard, codes in groups(_hashes(block.words) % n_shards):
-                yield shard, pack(*string_parts(block.words.take(codes)))
+        def send(row: dict) -> pa.Table:
+            return routing.send(row["block"], WordBlock.decode(row).questions())
 
-        def join_back(row: dict, answers: pa.Table) -> pa.Table:
+        def join_back(row: dict, replies: pa.Table) -> pa.Table:
             block = WordBlock.decode(row)
-            return pa.table(finish(block, _values_by_code(block, answers, n_shards)))
+            values = routing.receive(block.questions(), replies)[0] if len(replies) else pa.array([], _LISTS)
+            return pa.table(finish(block, values))
 
-        rows = self._send(packets_of)
+        packets = for_each_block(self._blocks, send, PACKETS)
         if known is not None:
-            rows = rows.union(_table_packets(known, n_shards))
-        answers = self._at_shards(rows, lambda shard: _shard_answers(shard, compute), _PACKETS)
-        return with_answers(self._blocks, answers, join_back, schema)
+            packets = packets.union(_offer(known, routing))
+        replies = ask(packets, routing, lambda entries: _fill_values(entries, compute))
+        return with_answers(self._blocks, replies.where("sender >= 0"), join_back, schema)

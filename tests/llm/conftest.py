@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingtone.llm.shards import FAN_OUT_SETTING
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row", "key", "kept", "keep_id", "rank", "proof", "text_hash", "fingerprint", "component_id", "root", "score",
@@ -32,3 +34,9 @@ def corpus_dir(samples: str) -> str:
 @pytest.fixture(scope="session")
 def corpus_rows(spark: SparkSession, corpus_dir: str) -> list[tuple[int, str]]:
     return sorted(map(tuple, spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text").collect()))
+
+
+@pytest.fixture
+def relays(setting: Callable[[str, object], None]) -> None:
+    """Lets a sender address only three shards, so that entries pass through relays as in a very large corpus."""
+    setting(FAN_OUT_SETTING, 3)

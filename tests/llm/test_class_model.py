@@ -86,7 +86,8 @@ def test_frequent_and_rare_words_are_clustered_by_kind(classes):
 
 
 def test_scores_follow_the_definition(documents, model, classes, training_texts):
-    texts = [None, "", " \n", "WHO1 does2\twhat3", "what3 does2 who1", "new who1 É\xa0x does2", "who1 does1 what1 " * 30_000]
+    texts = [None, "", " \n", "WHO1 does2\twhat3", "what3 does2 who1", "new who1 É\xa0x does2"]
+    texts.append("who1 does1 what1 " * 30_000)
     rows = [(number % 3 or None, text) for number, text in enumerate(texts * 2)]
     score = plain_scorer(training_texts, classes)
     expected = [
@@ -97,11 +98,18 @@ def test_scores_follow_the_definition(documents, model, classes, training_texts)
     assert score(texts[3]) > score(texts[4]) + 5
 
 
+def test_relays_and_block_sizes_leave_the_model_alone(documents, model, training_texts, relays):
+    again = ClassModel.fit(documents(*enumerate(training_texts)), n_classes=5, n_frequent=24, block_bytes=700)
+    assert_rows(again.words, model.words)
+    assert np.array_equal(again.class_grams, model.class_grams)
+
+
 def test_query_has_exact_counts_and_beats_the_unigram_on_held_out_texts(spark, corpus_dir, corpus_rows):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in corpus_rows}
     base = unigram_columns([text for doc_id, text in corpus_rows if not held_out[doc_id]], dict(corpus_rows).values())
     scores = queries.language_model_scores(spark, corpus_dir).checkpoint()
-    assert_rows(scores.drop("score", "perplexity"), [(*fold, *row) for fold, row in zip(held_out.items(), base, strict=True)])
+    expected = [(*fold, *row) for fold, row in zip(held_out.items(), base, strict=True)]
+    assert_rows(scores.drop("score", "perplexity"), expected)
     unseen = scores.where("held_out").toPandas()
     assert (unseen.score.sum() - unseen.base_score.sum()) / unseen.n_tokens.sum() > math.log10(1.5)
 

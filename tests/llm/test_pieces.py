@@ -32,15 +32,16 @@ def test_query_matches_the_library(spark, corpus_dir, corpus_rows, library):
     expected = []
     for doc_id, text in corpus_rows:
         ids = library.encode(text, add_bos=True, add_eos=True)
-        digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()))
-        expected.append((doc_id, len(ids), *digests))
+        forms = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
+        expected.append((doc_id, len(ids), *(sha256(data).hexdigest() for data in forms)))
     assert_rows(queries.sentencepiece_encoding(spark, corpus_dir), expected)
 
 
-def test_odd_texts_match_the_library(documents, tokenizer, library):
+def test_odd_texts_match_the_library(documents, tokenizer, library, relays):
     chance = random.Random(3)
     parts = [" ", " ", "  ", "▁", "\n", "\r", "\t", "\0", "\xa0", "the", "é", "1", ";", "{", "😀", "漢", "<s>", "�"]
-    texts = [None, "", " ", "a ", " " * 37, "a" + " " * 19 + "1", "x" * 50_000, made_up_text(40_000, 1), "twice", "twice"]
+    texts = [None, "", " ", "a ", " " * 37, "a" + " " * 19 + "1", "twice", "twice"]
+    texts += ["x" * 50_000, made_up_text(40_000, 1)]
     texts += ["".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(1500)]
     rows = [(number % 700 or None, text) for number, text in enumerate(texts)]
     encoded = [(doc_id, library.encode(text or "", add_bos=True, add_eos=True)) for doc_id, text in rows]
@@ -63,6 +64,7 @@ def test_null_ids_and_empty_table(table, documents, tokenizer):
 def test_model_with_a_piece_across_words_is_refused(model_file, tmp_path):
     # A copy of the model with one made-up piece appended, as a serialised field.
     piece = "of▁the".encode()
-    (tmp_path / "crossing.model").write_bytes(model_file.read_bytes() + bytes([10, len(piece) + 2, 10, len(piece)]) + piece)
+    field = bytes([10, len(piece) + 2, 10, len(piece)]) + piece
+    (tmp_path / "crossing.model").write_bytes(model_file.read_bytes() + field)
     with pytest.raises(ValueError, match="cross white space"):
         PieceTokenizer("crossing.model", str(tmp_path))

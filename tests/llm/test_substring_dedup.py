@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from filingtone.llm import queries
 from filingtone.llm.prefix_free import Parser
+from filingtone.llm.shards import FAN_OUT_SETTING
 from filingtone.llm.substring_dedup import remove_repeats
 from tests.compare import assert_rows
 from tests.llm.prose import made_up_text
@@ -56,7 +57,8 @@ def test_query_matches_brute_force(spark, samples):
 @pytest.mark.parametrize(
     "options", [{"min_bytes": 50}, {"min_bytes": 50, "block_bytes": 3000, "phrases_per_shard": 400}, {"min_bytes": 17}]
 )
-def test_odd_rows_match_brute_force_however_they_are_split(documents, options):
+def test_odd_rows_match_brute_force_however_they_are_split(documents, setting, options):
+    setting(FAN_OUT_SETTING, 6 if "block_bytes" in options else 1024)
     rows = odd_rows()
     result = remove_repeats(documents(*rows), **options).collect()
     found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result]
