@@ -3,8 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder with ``labels`` and
 ``benchmark``. The filtering stages return unchanged rows with all their columns, whatever those are called. In
 every stage a null text counts as empty, a long text is processed whole, and an empty table gives an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import tempfile
+import uuid
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +19,11 @@ from filingtone.llm.exact_dedup import drop_exact_copies
 from filingtone.llm.pieces import PieceTokenizer
 from filingtone.llm.queries import PIECE_MODEL, toxicity_model
 from filingtone.llm.simhash import drop_near_copies
+from filingtone.session import build_session
 from filingtone.sources.tables import Tables
-from filingtone.workspace import materialize_table
+from filingtone.workspace import allow_local_folder, materialize_table
+
+allow_local_folder(f"{tempfile.gettempdir()}/corpus-{uuid.uuid4().hex}")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a data folder's documents into token ids.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
