@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.jobs.inputs import read_input
+from filingtone.jobs.threads import concurrently
 from filingtone.operators.companies import latest_answers, merge_lists, resolve_ids, resolve_lists, with_answer
 from filingtone.sources.csv_files import from_vendor_headers, save_csv, to_vendor_headers, write_csv
 from filingtone.sources.filesystem import require_apart
@@ -45,17 +47,21 @@ def link_lists(cases: CompanyList, financials: CompanyList, directory: DataFrame
     """Resolve both lists by name and join them, saving ``cases``, ``financials`` and ``linked`` in ``output``."""
     spark = directory.sparkSession
     require_apart(spark, output, cases.path, financials.path)
-    resolved = resolve_lists([(side.read(spark), side.name_column) for side in (cases, financials)], directory)
-    left, right = (materialize(to_vendor_headers(side)) for side in resolved)
-    write_csv(left, f"{output}/cases")
-    write_csv(right, f"{output}/financials")
-    return _save(merge_lists(left, right, "cik"), f"{output}/linked")
+    lists = concurrently(partial(cases.read, spark), partial(financials.read, spark))
+    resolved = resolve_lists(list(zip(lists, (cases.name_column, financials.name_column), strict=True)), directory)
+    left, right = concurrently(*(partial(materialize, to_vendor_headers(side)) for side in resolved))
+    linked, *_ = concurrently(
+        lambda: _save(merge_lists(left, right, "cik"), f"{output}/linked"),
+        lambda: write_csv(left, f"{output}/cases"),
+        lambda: write_csv(right, f"{output}/financials"),
+    )
+    return linked
 
 
 def merge_keyed_lists(spark: SparkSession, cases: CompanyList, financials: CompanyList, output: str) -> DataFrame:
     """Join two lists on the keys that they already carry, save the result and return it."""
     require_apart(spark, output, cases.path, financials.path)
-    left, right = (side.read(spark, "cik_extracted") for side in (cases, financials))
+    left, right = concurrently(*(partial(side.read, spark, "cik_extracted") for side in (cases, financials)))
     return _save(merge_lists(left, right, "cik_extracted"), output)
 
 

@@ -3,9 +3,9 @@
 import logging
 import math
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.keys import batch_label, canonical_cik, index_file_name
 from filingtone.jobs.inputs import read_input
+from filingtone.jobs.threads import concurrently
 from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, SECTIONS
 from filingtone.operators.bodies import choose_bodies, examine_downloads, locate_bodies, readable, rejected
 from filingtone.operators.features import report_features, widen
@@ -129,22 +130,23 @@ class FeatureRun:
                 stop = min(start + (pieces_per_step or end), end)
                 yield Step(batch, dataset, range(start, stop), start == first, stop == end)
 
-    def save_step(self, step: Step, rows: DataFrame) -> None:
-        """Store a step's wide rows, publish its batch if that is now whole, and only then record its pieces."""
-        features = rows.select(*FEATURE_COLUMNS)
+    def _store_rows(self, step: Step, features: DataFrame) -> None:
         if not step.ends_batch:
             write_table(features, self._partial_path(step.pieces.start))
-        else:
-            if not step.begins_batch:
-                features = features.union(self._partial_rows(self._recorded().where(F.col("batch") == step.batch)))
-            write_csv(features, f"{self.results_folder}/dataset={step.dataset}")
+            return
+        if not step.begins_batch:
+            features = features.union(self._partial_rows(self._recorded().where(F.col("batch") == step.batch)))
+        write_csv(features, f"{self.results_folder}/dataset={step.dataset}")
 
+    def save_step(self, step: Step, rows: DataFrame) -> None:
+        """Store a step's wide rows, publish its batch if that is now whole, and only then record its pieces."""
         words = F.expr(" + ".join(f"coalesce({section}_word_count, 0)" for section in SECTIONS))
-        totals = dict(rows.groupBy("piece").agg(F.sum(words)).collect())
-        entries = [
-            (*piece, totals.get(piece.piece, 0), step.pieces.start, step.ends_batch)
-            for piece in self.pieces().where(step.selects()).collect()
-        ]
+        _, totals, pieces = concurrently(
+            lambda: self._store_rows(step, rows.selectExpr(*FEATURE_COLUMNS)),
+            lambda: dict(rows.groupBy("piece").agg(F.sum(words)).collect()),
+            self.pieces().where(step.selects()).collect,
+        )
+        entries = [(*piece, totals.get(piece.piece, 0), step.pieces.start, step.ends_batch) for piece in pieces]
         self._progress.write(small_table(self.spark, entries, _LEDGER).coalesce(1), step.pieces.start)
         log.info("Saved pieces %d to %d of %s.", step.pieces[0], step.pieces[-1], self.folder)
 
@@ -203,8 +205,7 @@ def _take_steps(run: FeatureRun, steps: list[Step], scorer: Scorer, parallel_bat
         for step in batch:
             run.save_step(step, materialize(rows.where(step.selects()).hint("rebalance")))
 
-    with ThreadPoolExecutor(parallel_batches) as pool:
-        list(pool.map(finish, by_batch))
+    concurrently(*(partial(finish, batch) for batch in by_batch), at_most=parallel_batches)
 
 
 def run_features(
@@ -234,9 +235,13 @@ def run_features(
         panel = read_input(spark, panel_file, PANEL_COLUMNS, f"{bad_records}/panel", row_id="row_id")
         analyzed = exclusion_file and read_input(spark, exclusion_file, "cik_code string", f"{bad_records}/exclusions")
         label = batch_label(_input_name(spark, panel_file), started_at or datetime.now(), F.col("batch"))
-        companies = _companies(panel, batch_size)
-        reports = wanted_reports(panel, index_files, analyzed).join(companies, "cik")
-        run.save_plan(companies.withColumn("dataset", label), locate_bodies(reports, downloads, with_sections=True))
+        companies, reports, _ = concurrently(
+            lambda: _companies(panel, batch_size),
+            lambda: materialize(wanted_reports(panel, index_files, analyzed)),
+            scorer.prepare,
+        )
+        located = locate_bodies(reports.join(companies, "cik"), downloads, with_sections=True)
+        run.save_plan(companies.withColumn("dataset", label), located)
     if steps := list(islice(run.pending_steps(pieces_per_step), max_steps)):
         _take_steps(run, steps, scorer, parallel_batches)
     return run

@@ -1,12 +1,13 @@
 """Loading landed index files and submissions, and extracting the sections of annual reports."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingtone.jobs.threads import concurrently
 from filingtone.operators.bodies import choose_bodies, downloads_for, examine_downloads, readable, rejected
 from filingtone.operators.companies import with_valid_cik
 from filingtone.operators.filing_index import FILING_KEYS, annual_reports, build_index, unusable_files
@@ -100,10 +101,7 @@ def extract_sections(
     sections = current.select("*", F.posexplode("body.sections").alias("section_pos", "section")).select(
         "cik", "filing_date", "section.section_name", "accession_number", "section_pos", "section.section_text"
     )
-    extraction = Extraction(
-        sections=save_table(sections, f"{output}/sections"),
-        rejected=save_table(rejected(located), f"{output}/rejected"),
-        counts=save_table(filing_counts(located, start_year, end_year), f"{output}/counts"),
-    )
+    tables = Extraction(sections, rejected(located), filing_counts(located, start_year, end_year))._asdict()
+    extraction = Extraction(*concurrently(*(partial(save_table, tables[name], f"{output}/{name}") for name in tables)))
     log.info("Sections are in %s/sections, and the filings per company in %s/counts.", output, output)
     return extraction

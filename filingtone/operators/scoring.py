@@ -53,6 +53,10 @@ class Scorer:
     chunk_size: int = CHUNK_SIZE
     syllables: DataFrame | None = None
 
+    def prepare(self) -> None:
+        """Build the lookup table now instead of on first use."""
+        _ = self._token_table
+
     def chunk_metrics(self, sections: DataFrame) -> DataFrame:
         """One row per chunk with the 12 metrics, categories as hits, and the ``verdicts`` by model name."""
         keys = [*_keys(sections), "chunk_id"]

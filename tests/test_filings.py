@@ -15,6 +15,7 @@ from filingtone.operators.filing_index import annual_reports, build_index, selec
 from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
 from filingtone.operators.sections import list_headings
 from filingtone.plans.filings_sql import FILING_SECTIONS_SQL, WINNING_ENTRIES_SQL
+from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
 from filingtone.sources.text_files import write_archive, write_text_files
 from filingtone.workspace import materialize_table
@@ -111,15 +112,15 @@ def test_only_the_bodies_of_wanted_reports_are_parsed(table, monkeypatch):
 def test_no_text_is_shuffled_when_the_dates_exceed_one_broadcast(spark, data_dir, setting, monkeypatch, tmp_path):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting(BROADCAST_LIMIT_SETTING, 4000)
-    plans, save_table = [], filing_jobs.save_table
+    plans = []
     for name, write in (("materialize_table", materialize_table), ("save_table", save_table)):
         monkeypatch.setattr(filing_jobs, name, partial(_noting_plan, plans, write))
     archive = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("submission_files", "raw_filings")]
     assert_matches_sql(extract_sections(*archive, str(tmp_path)).sections, FILING_SECTIONS_SQL, data_dir)
-    *with_text, _, _ = plans
-    assert len(with_text) > 2 and not any("Exchange hashpartitioning" in plan for plan in with_text)
+    assert len(plans) > 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
 
 
 def _noting_plan(plans, write, rows, *path):
-    plans.append(physical_plan(rows))
+    if "section_text" in rows.schema.simpleString():
+        plans.append(physical_plan(rows))
     return write(rows, *path)
