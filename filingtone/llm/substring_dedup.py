@@ -15,20 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.llm.arrays import (
-    flatten_strings,
-    offsets_of,
-    pack,
-    segment_sums,
-    string_array,
-    string_parts,
-    unpack,
-    unpack_columns,
-)
+from filingtone.llm.arrays import flatten_strings, offsets_of, pack, segment_sums, string_array, string_parts, unpack
 from filingtone.llm.blocks import for_each_block, store_blocks, with_answers
 from filingtone.llm.documents import ids_and_bytes
 from filingtone.llm.prefix_free import MIN_DEPTH, PHRASE, Parser
@@ -44,7 +34,7 @@ PHRASES_PER_SHARD = 60_000
 _REPEATED, _CROWDED = 1, 2
 # The census needs no more than 56 bits: a collision only sends two phrases on that could have stayed.
 _UNUSED_HASH_BITS = 8
-_PHRASES_AT_ONCE = 1 << 18
+_PHRASES_AT_ONCE = 1 << 16
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -69,16 +59,19 @@ def _context_marks(parser: Parser, entries: Entries) -> np.ndarray:
 
 def _find_repeats(parser: Parser, entries: Entries) -> Entries:
     """For each of a shard's contexts: its first document, and a mask of the suffixes that an earlier one has."""
-    first_ids = entries[1].to_numpy()
-    owners, numbers, runs = parser.corpus_order(string_parts(entries[0])[1].reshape(-1, parser.context_size))
-    earliest = np.repeat(np.minimum.reduceat(first_ids[owners], runs), np.diff(runs, append=len(owners)))
-    is_repeat = first_ids[owners] > earliest
-    masks = np.bincount(owners[is_repeat], 1 << numbers[is_repeat], len(first_ids))
+    # Only a mark whose contexts stem from different documents can hold such a suffix. Plain copies have just one.
+    (_, earliest), marks = _keep_first([pa.array(_context_marks(parser, entries)), entries[1]])
+    chosen = np.flatnonzero(np.isin(marks, marks[np.greater(entries[1], earliest.take(marks))]))
+    owners, numbers, runs = parser.corpus_order(string_parts(entries[0])[1].reshape(-1, parser.context_size)[chosen])
+    first_ids = entries[1].to_numpy()[chosen[owners]]
+    is_repeat = first_ids > np.repeat(np.minimum.reduceat(first_ids, runs), np.diff(runs, append=len(owners)))
+    masks = np.bincount(chosen[owners[is_repeat]], 1 << numbers[is_repeat], len(marks))
     return [entries[1], pa.array(masks.astype(np.uint32))]
 
 
-def _of_step(answers: pa.Table, step: str) -> pa.Table:
-    return answers.filter(pc.equal(answers["step"], step))
+def _frequencies(answers: pa.Table) -> np.ndarray:
+    """What the census says of the mark of each of a block's phrases."""
+    return unpack(answers["frequencies"].drop_null()[0].as_py())[0]
 
 
 class _Block:
@@ -92,8 +85,6 @@ class _Block:
         has_id = np.repeat(self.doc_ids.is_valid().to_numpy(zero_copy_only=False), n_phrases)
         self.phrases = phrases[has_id]
         self.phrase_ids = np.repeat(self.doc_ids.fill_null(0).to_numpy(), n_phrases)[has_id]
-        marks = parser.mark_hashes(self.data, self.phrases["start"] + self.phrases["lead"]) >> _UNUSED_HASH_BITS
-        self.marks, self._mark_kinds = _add_counts([marks, np.ones(len(marks))])
 
     @staticmethod
     def encode(texts: list[bytes], parser: Parser) -> dict:
@@ -105,11 +96,10 @@ class _Block:
         content = pack(lengths, data, gaps, phrases["count"], phrases["lead"], phrases["open"])
         return {"content": content, "n_phrases": len(phrases)}
 
-    def frequencies(self, by_mark: Routing, answers: pa.Table) -> np.ndarray:
-        """What the census says of each phrase's mark."""
-        if not len(self.phrases):
-            return np.empty(0, np.uint8)
-        return by_mark.receive(self.marks, _of_step(answers, "census"))[0].to_numpy()[self._mark_kinds]
+    def marks(self) -> tuple[Entries, np.ndarray]:
+        """The distinct hashes of the phrases' marks with their counts, and which is each phrase's."""
+        hashes = self.parser.mark_hashes(self.data, self.phrases["start"] + self.phrases["lead"])
+        return _add_counts([hashes >> _UNUSED_HASH_BITS, np.ones(len(hashes))])
 
     def contexts(self, chosen: np.ndarray) -> tuple[Entries, np.ndarray]:
         """The distinct contexts of the chosen phrases with their first documents, and which is each phrase's."""
@@ -124,17 +114,18 @@ class _Block:
         distinct, merged_kinds = _keep_first(list(map(pa.concat_arrays, zip(*parts, strict=True))))
         return distinct, merged_kinds[np.concatenate(kinds)]
 
-    def repeat_starts(self, by_mark: Routing, by_context: Routing, answers: pa.Table) -> np.ndarray:
+    def repeat_starts(self, by_context: Routing, answers: pa.Table) -> np.ndarray:
         """The ascending positions whose string starts in a document with a smaller id too."""
-        masks, frequencies = np.zeros(len(self.phrases), np.uint32), self.frequencies(by_mark, answers)
+        masks, frequencies = np.zeros(len(self.phrases), np.uint32), _frequencies(answers)
         for frequency in set(np.unique(frequencies)) - {0}:
             chosen = frequencies == frequency
             distinct, kinds = self.contexts(chosen)
             if frequency == _REPEATED:
-                first_ids, found = map(np.asarray, by_context.receive(distinct, _of_step(answers, "sort")))
+                replies = answers.select(["shard", "packet"]).drop_null()
+                first_ids, found = map(np.asarray, by_context.receive(distinct, replies))
             else:
-                first_ids, found, split = distinct[1].to_numpy(), np.zeros(len(distinct[1])), _of_step(answers, "split")
-                found[split["context"].to_numpy()] = split["mask"].to_numpy()
+                split = answers.select(["context", "mask"]).drop_null()
+                first_ids, found = distinct[1].to_numpy(), np.bincount(*split.columns, len(distinct[1]))
             whole = (1 << self.phrases["count"][chosen].astype(np.uint32)) - 1
             masks[chosen] = np.where(self.phrase_ids[chosen] > first_ids[kinds], whole, found[kinds])
         starts, masks, flags = self.phrases["start"][masks > 0], masks[masks > 0], np.zeros(len(self.data), bool)
@@ -164,42 +155,43 @@ class _Block:
         )
 
 
-def _take_census(blocks: DataFrame, parser: Parser, by_mark: Routing, crowded_above: int) -> DataFrame:
-    """The replies that say how frequent each block's marks are, each with the ``tally`` of its answers."""
+def _take_census(blocks: DataFrame, parser: Parser, crowded_above: int) -> DataFrame:
+    """A row per block with the ``frequencies`` of its phrases' marks, and how many are repeated and crowded."""
+    n_marks = blocks.agg(F.sum("n_phrases")).first()[0] or 0
+    by_mark = plan_routing(blocks, n_marks / MARKS_PER_SHARD, lambda entries: entries[0].to_numpy(), _add_counts)
 
     def classify(entries: Entries) -> Entries:
         return [pa.array(np.digitize(entries[1], [1, crowded_above], right=True).astype(np.uint8))]
 
-    @F.arrow_udf("n_single long, n_repeated long, n_crowded long")
-    def tally(replies: pa.Array) -> pa.Array:
-        counts = [np.bincount(*unpack_columns(reply), minlength=_CROWDED + 1) for reply in replies.to_pylist()]
-        return pa.StructArray.from_arrays(list(np.transpose(counts)), ["n_single", "n_repeated", "n_crowded"])
+    def note(row: dict, replies: pa.Table) -> pa.Table:
+        marks, kinds = _Block(row, parser).marks()
+        frequencies = by_mark.receive(marks, replies)[0].to_numpy()[kinds] if len(replies) else np.empty(0, np.uint8)
+        _, n_repeated, n_crowded = np.bincount(frequencies, minlength=_CROWDED + 1)
+        counts = {"n_repeated": n_repeated, "n_crowded": n_crowded}
+        return pa.Table.from_pylist([{"sender": row["block"], "frequencies": pack(frequencies), **counts}])
 
-    packets = for_each_block(blocks, lambda row: by_mark.send(row["block"], _Block(row, parser).marks), PACKETS)
-    return materialize_table(ask(packets, by_mark, classify).withColumn("tally", tally("packet")))
+    packets = for_each_block(blocks, lambda row: by_mark.send(row["block"], _Block(row, parser).marks()[0]), PACKETS)
+    schema = "sender long, frequencies binary, n_repeated long, n_crowded long"
+    return materialize_table(with_answers(blocks, ask(packets, by_mark, classify), note, schema))
 
 
-def _sort_repeated(
-    blocks: DataFrame, census: DataFrame, parser: Parser, by_mark: Routing, by_context: Routing
-) -> DataFrame:
+def _sort_repeated(blocks: DataFrame, census: DataFrame, parser: Parser, by_context: Routing) -> DataFrame:
     """The replies of ``_find_repeats`` to the contexts of repeated marks."""
 
     def send(row: dict, answers: pa.Table) -> pa.Table:
-        block = _Block(row, parser)
-        chosen = block.frequencies(by_mark, answers) == _REPEATED
-        return by_context.send(row["block"], block.contexts(chosen)[0]) if chosen.any() else pa.table({})
+        chosen = _frequencies(answers) == _REPEATED
+        return by_context.send(row["block"], _Block(row, parser).contexts(chosen)[0]) if chosen.any() else pa.table({})
 
     return ask(with_answers(blocks, census, send, PACKETS), by_context, partial(_find_repeats, parser))
 
 
-def _split_crowded(blocks: DataFrame, census: DataFrame, parser: Parser, by_mark: Routing) -> DataFrame:
+def _split_crowded(blocks: DataFrame, census: DataFrame, parser: Parser) -> DataFrame:
     """The ``mask`` of each ``context`` of a crowded mark. Each suffix is keyed by its string, which Spark can split."""
 
     def spell(row: dict, answers: pa.Table) -> pa.Table:
-        block = _Block(row, parser)
-        if not (chosen := block.frequencies(by_mark, answers) == _CROWDED).any():
+        if not (chosen := _frequencies(answers) == _CROWDED).any():
             return pa.table({})
-        (spelled, first_ids), _ = block.contexts(chosen)
+        (spelled, first_ids), _ = _Block(row, parser).contexts(chosen)
         first, count, _ = string_parts(spelled)[1].reshape(len(spelled), -1).T[-3:]
         keys = {"sender": np.full(len(spelled), row["block"]), "context": np.arange(len(spelled))}
         return pa.table(keys | {"doc_id": first_ids, "spelled": spelled, "first": first, "count": count})
@@ -238,21 +230,16 @@ def remove_repeats(
     parser = Parser(min_bytes)
     texts, columns = ids_and_bytes(docs, id_col, text_col), "content binary, n_phrases long"
     blocks = store_blocks(texts, lambda block: _Block.encode(block, parser), columns, block_bytes)
-    n_marks = blocks.agg(F.sum("n_phrases")).first()[0] or 0
-    by_mark = plan_routing(blocks, n_marks / MARKS_PER_SHARD, lambda entries: entries[0].to_numpy(), _add_counts)
-    census = _take_census(blocks, parser, by_mark, phrases_per_shard).withColumn("step", F.lit("census"))
+    census = _take_census(blocks, parser, phrases_per_shard)
+    n_repeated, n_crowded = census.agg(F.sum("n_repeated"), F.sum("n_crowded")).fillna(0).first()
 
-    n_single, n_crowded = census.agg(F.sum("tally.n_single"), F.sum("tally.n_crowded")).first()
-    n_shards = (n_marks - (n_single or 0)) / phrases_per_shard
-    by_context = plan_routing(blocks, n_shards, partial(_context_marks, parser), _keep_first)
-    replies = _sort_repeated(blocks, census, parser, by_mark, by_context).withColumn("step", F.lit("sort"))
-    answers = census.unionByName(replies, allowMissingColumns=True)
+    by_context = plan_routing(blocks, n_repeated / phrases_per_shard, partial(_context_marks, parser), _keep_first)
+    answers = census.unionByName(_sort_repeated(blocks, census, parser, by_context), allowMissingColumns=True)
     if n_crowded:
-        masks = _split_crowded(blocks, census, parser, by_mark).withColumn("step", F.lit("split"))
-        answers = answers.unionByName(masks, allowMissingColumns=True)
+        answers = answers.unionByName(_split_crowded(blocks, census, parser), allowMissingColumns=True)
 
     def cut(row: dict, received: pa.Table) -> pa.Table:
         block = _Block(row, parser)
-        return block.without(block.repeat_starts(by_mark, by_context, received))
+        return block.without(block.repeat_starts(by_context, received))
 
     return with_answers(blocks, answers, cut, _RESULT)
