@@ -5,7 +5,6 @@ texts, and every training word keeps its own count and class in a distributed ta
 parameters fix are collected: the bigrams of the frequent words and the class n-grams.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from operator import attrgetter
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from filingtone.llm.arrays import pack, segment_sums, unpack
 from filingtone.llm.documents import ids_and_bytes
 from filingtone.llm.exchange import END_CLASS, FIRST_OPEN_CLASS, RARE_CLASS, cluster_frequent_words, exchange_rare_words
-from filingtone.llm.word_blocks import BLOCK_BYTES, WordBlock, WordBlocks
+from filingtone.llm.word_blocks import BLOCK_BYTES, Lookup, WordBlock, WordBlocks
 from filingtone.workspace import materialize_table
 
 # Neither can be a word.
@@ -104,24 +103,23 @@ def _assign_classes(corpus: WordBlocks, n_classes: int, n_frequent: int) -> Data
     return materialize_table(corpus.count(neighbours, 2 * n_classes, choose, "word binary, n long, word_class long"))
 
 
-def _with_word_table(
-    corpus: WordBlocks, words: DataFrame, finish: Callable[[WordBlock, np.ndarray, np.ndarray], dict], schema: str
-) -> DataFrame:
-    """Call ``finish`` with each block and the count and class of its words. An unseen word's count is zero."""
-    return corpus.look_up(
-        lambda unseen: [[0, RARE_CLASS]] * len(unseen),
-        lambda block, values: finish(block, *values.flatten().to_numpy().reshape(-1, 2).T),
-        schema,
-        known=words.select("word", F.array("n", "word_class").alias("value")),
-    )
+def _look_up(corpus: WordBlocks, words: DataFrame) -> Lookup:
+    """Each word's count and class. An unseen word's count is zero."""
+    known = words.select("word", F.array("n", "word_class").alias("value"))
+    return corpus.look_up(lambda unseen: [[0, RARE_CLASS]] * len(unseen), known)
 
 
-def _count_class_grams(corpus: WordBlocks, words: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    def count(block: WordBlock, _: np.ndarray, classes: np.ndarray) -> dict:
-        cells, counts = np.unique(_class_grams(classes.astype(np.int16)[block.codes], shape), return_counts=True)
-        return {"cell": cells, "n": counts}
+def _counts_and_classes(values: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    counts, classes = values.flatten().to_numpy().reshape(-1, 2).T
+    return counts, classes.astype(np.int16)
 
-    totals = _with_word_table(corpus, words, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+
+def _count_class_grams(training: Lookup, shape: tuple[int, ...]) -> np.ndarray:
+    def count(block: WordBlock, values: pa.ListArray) -> dict:
+        counts = np.bincount(_class_grams(_counts_and_classes(values)[1][block.codes], shape))
+        return {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+    totals = training.join_back(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     grams = np.zeros(shape, np.int64)
     grams.flat[totals[0].to_numpy()] = totals[1].to_numpy()
     return grams
@@ -133,6 +131,7 @@ class ClassModel:
 
     words: DataFrame
     class_grams: np.ndarray
+    _training: Lookup
 
     @classmethod
     def fit(
@@ -157,7 +156,8 @@ class ClassModel:
             raise ValueError(f"The class n-grams and frequent bigrams may have {MAX_COLLECTED_CELLS} cells each.")
         corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), _tokens, block_bytes)
         words = _assign_classes(corpus, n_classes, n_frequent)
-        return cls(words, _count_class_grams(corpus, words, (n_classes,) * order))
+        training = _look_up(corpus, words).stored()
+        return cls(words, _count_class_grams(training, (n_classes,) * order), training)
 
     def score(
         self,
@@ -178,14 +178,23 @@ class ClassModel:
         every text the score 0. Each row is scored by itself whatever its id. Further columns are ignored, and an
         empty table gives no rows.
         """
+        corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), _tokens, block_bytes)
+        return self._scores(_look_up(corpus, self.words), added_count)
+
+    def score_training_texts(self, added_count: float = 0.1) -> DataFrame:
+        """``score`` for the rows that the model was fitted on, without reading and splitting them again."""
+        return self._scores(self._training, added_count)
+
+    def _scores(self, corpus: Lookup, added_count: float) -> DataFrame:
         n_words, n_once = self.words.agg(F.count("*"), F.count_if(F.col("n") == 1)).first()
         shape, n_tokens = self.class_grams.shape, int(self.class_grams.sum())
         class_sizes = np.maximum(self.class_grams.reshape(-1, shape[-1]).sum(axis=0), 1)
         unseen_mass = (n_once + 1) / (n_tokens + n_once + 1)
         smoothed = np.maximum(_witten_bell(self.class_grams), np.finfo(float).tiny)
-        transitions = docs.sparkSession.sparkContext.broadcast(np.log10(smoothed).ravel())
+        transitions = self.words.sparkSession.sparkContext.broadcast(np.log10(smoothed).ravel())
 
-        def score(block: WordBlock, counts: np.ndarray, classes: np.ndarray) -> dict:
+        def score(block: WordBlock, values: pa.ListArray) -> dict:
+            counts, classes = _counts_and_classes(values)
             unigram = (counts + added_count) / (n_tokens + added_count * (n_words + 1))
             emission = np.where(counts, (1 - unseen_mass) * counts / class_sizes[classes], unseen_mass / (n_words + 1))
             known = (counts > 0)[block.codes]
@@ -202,7 +211,6 @@ class ClassModel:
                 "score": total,
             }
 
-        corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), _tokens, block_bytes)
         schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-        scores = _with_word_table(corpus, self.words, score, schema)
+        scores = corpus.join_back(score, schema)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

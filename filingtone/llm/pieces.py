@@ -112,7 +112,7 @@ class PieceTokenizer:
         chunks = WordBlocks(texts, lambda block: _chunks(shared.value, block), block_bytes)
         schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
         schema += ", decoded string" if with_decoded else ""
-        return chunks.look_up(lambda distinct: _segment(shared.value, distinct), finish, schema)
+        return chunks.look_up(lambda distinct: _segment(shared.value, distinct)).join_back(finish, schema)
 
     def decode(self, encoded: DataFrame, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
         """Add or replace ``text_col`` with the text of each row's ids, in either form. Null ids give null."""

@@ -100,7 +100,8 @@ def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability and perplexity under a class trigram model of nine tenths of them."""
     docs, held_out = Tables(spark, data_dir)["documents"], _fold(10).eqNullSafe(0)
-    scores = ClassModel.fit(docs.where(~held_out)).score(docs, added_count=0.1)
+    model = ClassModel.fit(docs.where(~held_out))
+    scores = model.score_training_texts(added_count=0.1).union(model.score(docs.where(held_out), added_count=0.1))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -5,7 +5,7 @@ dictionaries travel: a word leaves a block once, however frequent it is.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
@@ -25,6 +25,7 @@ from filingtone.llm.arrays import (
 )
 from filingtone.llm.blocks import for_each_block, store_blocks, with_answers
 from filingtone.llm.shards import PACKETS, Entries, Routing, ask, gather, plan_routing
+from filingtone.workspace import materialize_table
 
 BLOCK_BYTES = 16 << 20
 WORDS_PER_SHARD = 500_000
@@ -117,6 +118,30 @@ def _offer(known: DataFrame, routing: Routing) -> DataFrame:
     return known.select(F.monotonically_increasing_id(), "word", "value").mapInArrow(send, PACKETS)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Blocks with the values of their words."""
+
+    blocks: DataFrame
+    routing: Routing
+    replies: DataFrame
+
+    def stored(self) -> "Lookup":
+        """The same with the values written down, so that they can be joined back more than once."""
+        return replace(self, replies=materialize_table(self.replies))
+
+    def join_back(self, finish: Callable[[WordBlock, pa.ListArray], dict], schema: str) -> DataFrame:
+        """The columns that ``finish`` makes of each block and the values of its dictionary, position by position."""
+        routing = self.routing
+
+        def meet(row: dict, replies: pa.Table) -> pa.Table:
+            block = WordBlock.decode(row)
+            values = routing.receive(block.questions(), replies)[0] if len(replies) else pa.array([], _LISTS)
+            return pa.table(finish(block, values))
+
+        return with_answers(self.blocks, self.replies, meet, schema)
+
+
 class WordBlocks:
     """``(doc_id, text)`` rows, stored as words. ``split`` gives the list of words of each of a block's texts."""
 
@@ -156,17 +181,11 @@ class WordBlocks:
 
         return gather(for_each_block(self._blocks, send, PACKETS), routing, in_rows, schema)
 
-    def look_up(
-        self,
-        compute: Callable[[list[bytes]], list[list[int]]],
-        finish: Callable[[WordBlock, pa.ListArray], dict],
-        schema: str,
-        known: DataFrame | None = None,
-    ) -> DataFrame:
-        """Give every distinct word a list of non-negative integers, and join the lists back to the blocks by position.
+    def look_up(self, compute: Callable[[list[bytes]], list[list[int]]], known: DataFrame | None = None) -> Lookup:
+        """Give every distinct word a non-empty list of non-negative integers.
 
-        A word's list is taken from the stored table ``known`` (``word``, ``value``), or else made by ``compute``, once
-        for the whole corpus. ``finish`` turns a block and the lists of its dictionary into columns of ``schema``.
+        The list is taken from the stored table ``known`` (``word``, ``value``), or else made by ``compute``, once for
+        the whole corpus.
         """
         n_words = self._n_words + (0 if known is None else known.count())
         routing = plan_routing(self._blocks, n_words / WORDS_PER_SHARD, _word_hashes, _keep_values)
@@ -174,13 +193,8 @@ class WordBlocks:
         def send(row: dict) -> pa.Table:
             return routing.send(row["block"], WordBlock.decode(row).questions())
 
-        def join_back(row: dict, replies: pa.Table) -> pa.Table:
-            block = WordBlock.decode(row)
-            values = routing.receive(block.questions(), replies)[0] if len(replies) else pa.array([], _LISTS)
-            return pa.table(finish(block, values))
-
         packets = for_each_block(self._blocks, send, PACKETS)
         if known is not None:
             packets = packets.union(_offer(known, routing))
         replies = ask(packets, routing, lambda entries: _fill_values(entries, compute))
-        return with_answers(self._blocks, replies.where("sender >= 0"), join_back, schema)
+        return Lookup(self._blocks, routing, replies.where("sender >= 0"))
