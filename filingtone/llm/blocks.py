@@ -24,6 +24,11 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def _release_memory() -> None:
+    """Arrow keeps what the last block has freed, and NumPy can't reuse it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[list, list[bytes]]]:
     doc_ids, texts, size = [], [], 0
     for batch in batches:
@@ -49,6 +54,7 @@ def store_blocks(texts: DataFrame, encode: Callable[[list[bytes]], dict], column
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, block in _fill_blocks(batches, block_bytes):
             yield pa.RecordBatch.from_pylist([{"doc_ids": doc_ids, **encode(block)}], schema)
+            _release_memory()
 
     spark, name = texts.sparkSession, f"blocks_{uuid.uuid4().hex}"
     n_buckets = min(shard_count(texts), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
@@ -67,6 +73,7 @@ def for_each_block(blocks: DataFrame, use: Callable[[dict], pa.Table], schema: s
         for batch in batches:
             for row in batch.to_pylist():
                 yield from use(row).to_batches()
+                _release_memory()
 
     return blocks.mapInArrow(visit, schema)
 
@@ -78,6 +85,7 @@ def with_answers(
     result = arrow_schema(schema)
 
     def meet(block: pa.Table, received: pa.Table) -> pa.Table:
+        _release_memory()
         rows = use(block.to_pylist()[0], received)
         return rows.cast(result) if len(rows) else result.empty_table()
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from filingtone.functions.arrays import keep_if
 from filingtone.functions.cells import named
-from filingtone.llm.documents import ids_and_bytes, text_bytes
+from filingtone.llm.documents import ids_and_bytes, limit_batches, text_bytes
 from filingtone.operators.joins import lookup_join
 from filingtone.workspace import materialize_table
 
@@ -162,5 +162,6 @@ class Decontaminator:
 
     def drop_contaminated(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """The unchanged rows of ``docs`` in which no window occurs."""
+        limit_batches(docs.sparkSession)
         texts = docs.select(text_bytes(text_col).alias("text"), F.struct("*").alias("row"))
         return self._with_findings(texts).where(F.size("findings.spans") == 0).select("row.*")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.cells import named
@@ -10,6 +10,18 @@ from filingtone.operators.joins import select_rows
 from filingtone.sources.tables import small_table, spread
 from filingtone.workspace import materialize_table
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session sets the size of Arrow batches, make it small.
+
+    Spark hands up to 10,000 rows to Python at a time. With whole documents, the buffers for that take hundreds of
+    megabytes outside the JVM's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def text_bytes(text_col: str) -> Column:
     """A text column as UTF-8, with null as the empty text."""
@@ -23,6 +35,7 @@ def document_id(id_col: str) -> Column:
 
 def ids_and_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, text)`` on all cores. Leaving the other columns behind keeps their names out of the way."""
+    limit_batches(docs.sparkSession)
     return spread(docs.select(document_id(id_col), text_bytes(text_col).alias("text")))
 
 

@@ -42,7 +42,7 @@ def _segment(model: SentencePieceProcessor, chunks: list[bytes]) -> list[list[in
 
 def _assemble(block: WordBlock, chunk_ids: pa.ListArray, ends: tuple[int, int] | None) -> pa.ListArray:
     """Each document's ids: those of its chunks by position, between the two ``ends``."""
-    by_position = chunk_ids.cast(pa.list_(pa.int32())).take(block.codes)
+    by_position = chunk_ids.take(block.codes)
     ids = by_position.flatten().to_numpy()
     lengths = segment_sums(by_position.value_lengths().to_numpy(), block.lengths)
     if ends:
@@ -101,13 +101,17 @@ class PieceTokenizer:
             raise ValueError("The model has no begin and end ids.")
         shared = docs.sparkSession.sparkContext.broadcast(self._model)
 
-        def finish(block: WordBlock, chunk_ids: pa.ListArray) -> dict:
+        def columns_of(block: WordBlock, chunk_ids: pa.ListArray) -> dict:
             ids = _assemble(block, chunk_ids, ends)
             lengths = ids.value_lengths().to_numpy()
             stored = string_array(lengths * _PACKED_ID.itemsize, ids.values.to_numpy()) if packed else ids
-            columns = {"doc_id": block.doc_ids, "n_tokens": lengths, "ids": stored}
+            columns = {"doc_id": pa.array(block.doc_ids, pa.int64()), "n_tokens": lengths, "ids": stored}
             return columns | {"decoded": _decode(shared.value, ids)} if with_decoded else columns
 
+        def finish(block: WordBlock, chunk_ids: pa.ListArray) -> pa.Table:
+            narrow = chunk_ids.cast(pa.list_(pa.int32()))
+            return pa.concat_tables(pa.table(columns_of(portion, narrow)) for portion in block.portions())
+
         texts = ids_and_bytes(docs, id_col, text_col)
         chunks = WordBlocks(texts, lambda block: _chunks(shared.value, block), block_bytes)
         schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"

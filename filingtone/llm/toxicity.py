@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.functions.cells import named
-from filingtone.llm.documents import document_id, fetch_texts, ids_and_bytes, sample_ids, text_bytes
+from filingtone.llm.documents import document_id, fetch_texts, ids_and_bytes, limit_batches, sample_ids, text_bytes
 from filingtone.llm.subwords import SubwordClassifier
 from filingtone.workspace import materialize_table
 
@@ -76,4 +76,5 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, *, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """The unchanged rows of ``docs`` that score below ``threshold``."""
+        limit_batches(docs.sparkSession)
         return docs.where(self._score(docs, text_bytes(text_col)) < threshold)

@@ -10,14 +10,17 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.llm.arrays import (
     list_array,
     list_parts,
+    offsets_of,
     pack,
     run_starts,
+    slices_by_weight,
     string_array,
     string_hashes,
     string_parts,
@@ -30,6 +33,8 @@ from filingtone.workspace import materialize_table
 BLOCK_BYTES = 16 << 20
 WORDS_PER_SHARD = 500_000
 
+_BYTES_AT_ONCE = 1 << 20
+_OCCURRENCES_AT_ONCE = 1 << 17
 _NEW_WORDS_AT_ONCE = 20_000
 _CELLS_AT_ONCE = 1 << 18
 _BATCHES_PER_SENDER = 32
@@ -46,16 +51,18 @@ class WordBlock:
     words: pa.Array
 
     @staticmethod
-    def encode(documents: pa.ListArray) -> dict:
-        """The stored form of the documents' words."""
-        encoded = documents.flatten().dictionary_encode()
+    def encode(texts: list[bytes], split: Callable[[list[bytes]], pa.ListArray]) -> dict:
+        """The stored form of the texts' words."""
+        sizes = np.fromiter(map(len, texts), int)
+        documents = pa.chunked_array([split(texts[part]) for part in slices_by_weight(sizes, _BYTES_AT_ONCE)])
+        encoded = pc.list_flatten(documents).dictionary_encode().combine_chunks()
         codes = encoded.indices.to_numpy()
         # Small codes for frequent words compress well.
         order = np.argsort(-np.bincount(codes), kind="stable")
         renumbered = np.empty(len(order), np.int32)
         renumbered[order] = np.arange(len(order))
-        words = string_parts(encoded.dictionary.take(order))
-        return {"content": pack(documents.value_lengths().to_numpy(), renumbered[codes], *words), "n_words": len(order)}
+        lengths, words = pc.list_value_length(documents).to_numpy(), string_parts(encoded.dictionary.take(order))
+        return {"content": pack(lengths, renumbered[codes], *words), "n_words": len(order)}
 
     @classmethod
     def decode(cls, row: dict) -> "WordBlock":
@@ -63,6 +70,13 @@ class WordBlock:
         lengths, codes, *words = unpack(row["content"])
         return cls(row["doc_ids"], lengths, codes, string_array(*words))
 
+    def portions(self) -> Iterator["WordBlock"]:
+        """The documents a few at a time, with the same dictionary."""
+        bounds = offsets_of(self.lengths)
+        for part in slices_by_weight(self.lengths, _OCCURRENCES_AT_ONCE):
+            codes = self.codes[bounds[part.start] : bounds[part.stop]]
+            yield WordBlock(self.doc_ids[part], self.lengths[part], codes, self.words)
+
     def questions(self) -> Entries:
         """The words, each with an empty list as its value."""
         return [self.words, list_array(np.zeros(len(self.words), int), np.empty(0))]
@@ -130,7 +144,7 @@ class Lookup:
         """The same with the values written down, so that they can be joined back more than once."""
         return replace(self, replies=materialize_table(self.replies))
 
-    def join_back(self, finish: Callable[[WordBlock, pa.ListArray], dict], schema: str) -> DataFrame:
+    def join_back(self, finish: Callable[[WordBlock, pa.ListArray], dict | pa.Table], schema: str) -> DataFrame:
         """The columns that ``finish`` makes of each block and the values of its dictionary, position by position."""
         routing = self.routing
 
@@ -147,7 +161,7 @@ class WordBlocks:
 
     def __init__(self, texts: DataFrame, split: Callable[[list[bytes]], pa.ListArray], block_bytes: int = BLOCK_BYTES):
         columns = "content binary, n_words long"
-        self._blocks = store_blocks(texts, lambda block: WordBlock.encode(split(block)), columns, block_bytes)
+        self._blocks = store_blocks(texts, lambda block: WordBlock.encode(block, split), columns, block_bytes)
         self._n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 0
 
     def count(
