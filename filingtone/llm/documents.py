@@ -50,8 +50,8 @@ def sample_ids(rows: DataFrame, n: int) -> list[int]:
     return [doc_id for (doc_id,) in ids.orderBy(F.xxhash64("doc_id")).take(n)]
 
 
-def fetch_texts(texts: DataFrame, doc_ids: list[int], max_bytes: int) -> dict[int, bytes]:
-    """Whole texts for training, by id. In the order given, each is taken that still fits into ``max_bytes``.
+def fetch_texts(texts: DataFrame, doc_ids: list[int], max_bytes: int) -> DataFrame:
+    """Whole texts for training. In the order of ``doc_ids``, each is taken that still fits into ``max_bytes``.
 
     Of several texts with one id, the one that sorts first counts.
     """
@@ -65,7 +65,7 @@ def fetch_texts(texts: DataFrame, doc_ids: list[int], max_bytes: int) -> dict[in
         if sizes.get(doc_id, math.inf) <= max_bytes:
             fitting.append(doc_id)
             max_bytes -= sizes[doc_id]
-    return {doc_id: bytes(text) for doc_id, text in sorted(found.join(listed(fitting), "doc_id").collect())}
+    return found.join(listed(fitting), "doc_id")
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:

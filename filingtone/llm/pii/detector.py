@@ -41,7 +41,7 @@ class PiiDetector:
         """Learn without annotations, from ``bootstrap_examples`` on a sample of the stated size, which may be empty."""
         doc_ids = sample_ids(docs.select(document_id(id_col)), sample_documents)
         sample = fetch_texts(ids_and_bytes(docs, id_col, text_col), doc_ids, max_sample_bytes)
-        texts = [text.decode(errors="replace") for text in sample.values()]
+        texts = [text.decode(errors="replace") for _, text in sorted(sample.collect())]
         return cls(SpanSelector.fit(bootstrap_examples(texts, n_mentions), precision))
 
     def find(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

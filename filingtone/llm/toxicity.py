@@ -1,5 +1,6 @@
 """Toxicity scores from a subword classifier that is trained on a bounded sample of labelled documents."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, zip_longest
 
@@ -10,12 +11,31 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.cells import named
 from filingtone.llm.documents import document_id, fetch_texts, ids_and_bytes, limit_batches, sample_ids, text_bytes
-from filingtone.llm.subwords import SubwordClassifier
+from filingtone.llm.subwords import DIMENSIONS, SubwordClassifier
 from filingtone.workspace import materialize_table
 
 THRESHOLD = 0.3
 
 
+def _train(sample: DataFrame, toxic_ids: set[int], shares: np.ndarray) -> SubwordClassifier:
+    """Fit the classifier in a task, where there is more memory to spare, and fetch only its parameters."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Copies would make a text's chance words look like evidence.
+        rows = (row for batch in batches for row in batch.to_pylist())
+        examples = dict(sorted((row["text"], int(row["doc_id"] in toxic_ids)) for row in rows))
+        if len(set(examples.values())) == 2:
+            model = SubwordClassifier.fit(list(examples), np.array(list(examples.values())), shares)
+            yield pa.record_batch({name: [values.ravel()] for name, values in vars(model).items()})
+
+    schema = "buckets array<long>, embeddings array<double>, output array<double>, bias array<double>"
+    fitted = sample.coalesce(1).mapInArrow(train, schema).collect()
+    if not fitted:
+        return SubwordClassifier.always_zero()
+    buckets, embeddings, output, bias = map(np.array, fitted[0])
+    return SubwordClassifier(buckets.astype(int), embeddings.reshape(-1, DIMENSIONS), output.reshape(-1, 2), bias)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Scores documents where they are read; the classifier, under a megabyte, is broadcast.
@@ -52,14 +72,8 @@ class ToxicityModel:
 
         clean, toxic = (sample_ids(marked.where(F.col("label") == value), examples_per_class) for value in (0, 1))
         in_turns = [doc_id for doc_id in chain.from_iterable(zip_longest(toxic, clean)) if doc_id is not None]
-        sample = fetch_texts(texts, in_turns, max_sample_bytes)
-        # Copies would make a text's chance words look like evidence.
-        toxic = set(toxic)
-        examples = dict(sorted((text, int(doc_id in toxic)) for doc_id, text in sample.items()))
-        if len(set(examples.values())) < 2:
-            return cls(SubwordClassifier.always_zero())
-        shares = np.array([sizes[0], sizes[1]]) / sum(sizes.values())
-        return cls(SubwordClassifier.fit(list(examples), np.array(list(examples.values())), shares))
+        shares = np.array([sizes.get(value, 0) for value in (0, 1)]) / max(1, sum(sizes.values()))
+        return cls(_train(fetch_texts(texts, in_turns, max_sample_bytes), set(toxic), shares))
 
     def _score(self, docs: DataFrame, text: Column) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(vars(self.classifier))

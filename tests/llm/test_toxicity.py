@@ -52,9 +52,15 @@ def test_without_both_labels_nothing_is_toxic(documents, table, labels):
     assert_rows(ToxicityModel.fit(docs, table("doc_id long, toxic int", *labels)).score(docs), [(1, 0.0)])
 
 
+def test_two_labelled_texts_give_only_the_base_rate(documents, table):
+    docs = documents((1, "blargwit"), (2, None))
+    model = ToxicityModel.fit(docs, table("doc_id long, toxic int", (1, 1), (2, 0)))
+    assert_rows(model.score(docs), [(1, 0.5), (2, 0.5)])
+
+
 def test_sample_holds_whole_texts_within_its_bound(documents):
     texts = ids_and_bytes(documents((1, "aaaa"), (2, "b" * 50), (3, "cccc"), (4, "dddd")), "doc_id", "text")
-    assert fetch_texts(texts, [3, 9, 2, 1, 4], max_bytes=10) == {1: b"aaaa", 3: b"cccc"}
+    assert_rows(fetch_texts(texts, [3, 9, 2, 1, 4], max_bytes=10), [(1, b"aaaa"), (3, b"cccc")])
 
 
 def test_query_finds_held_out_toxic_documents(spark, samples):
