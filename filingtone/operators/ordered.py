@@ -18,15 +18,19 @@ def _add(own: Column, carried: Column) -> Column:
     return F.coalesce(own + carried, own, carried)
 
 
+def _xor(own: Column, carried: Column) -> Column:
+    return F.coalesce(own.bitwiseXOR(carried), own, carried)
+
+
 # For each kind of running value: its aggregate, and how two partial results combine.
-_KINDS = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+_KINDS = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest), "xor": (F.bit_xor, _xor)}
 
 
 @dataclass(frozen=True)
 class Running:
-    """The sum, minimum or maximum of ``value`` up to and including a row, or from it on if ``backwards``."""
+    """The sum, minimum, maximum or XOR of ``value`` up to and including a row, or from it on if ``backwards``."""
 
-    kind: Literal["sum", "min", "max"]
+    kind: Literal["sum", "min", "max", "xor"]
     value: Column | str
     backwards: bool = False
 

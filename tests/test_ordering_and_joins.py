@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import accumulate, pairwise
+from operator import xor
 
 import numpy as np
 import pytest
@@ -27,6 +28,11 @@ def test_running_values_carry_across_tasks(table):
     assert_rows(result, expected)
 
 
+def test_a_running_xor_carries_across_tasks(spark):
+    result = with_running(spark.range(99), [], ["id"], bits=Running("xor", "id"))
+    assert_rows(result, enumerate(accumulate(range(99), xor)))
+
+
 def test_all_batches_but_the_last_are_full(spark):
     batches = with_batches(spark.range(450, 0, -1), ["id"], 200).groupBy("batch").agg(F.min("id"), F.max("id"))
     assert_rows(batches, [(0, 1, 200), (1, 201, 400), (2, 401, 450)])
