@@ -5,8 +5,9 @@ finds those snapshots without comparing texts. Everything here is built-in Spark
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingtone.functions.cells import named
@@ -17,6 +18,7 @@ from filingtone.workspace import materialize_table
 # Two independent 64-bit hashes make up the rolling hash.
 _LANES = ("hash_a", "hash_b")
 _PREFIX = ["n_turns", *_LANES]
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -57,29 +59,67 @@ def _trained_spans(rendered: Column) -> Column:
     return F.aggregate(rendered, nothing, advance).spans
 
 
+def _digest(message: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(F.to_json(message), 256)), 1, _DIGEST_BYTES).alias("digest")
+
+
 def _term(lane: str) -> Column:
-    """What one turn adds to the rolling hash; as a decimal, so that sums can't overflow."""
-    return F.xxhash64(F.lit(lane), "n_turns", "digest").cast("decimal(28, 0)")
+    """A turn's share of the rolling hash. Terms are keyed by position, so their XOR depends on the order."""
+    return F.xxhash64(F.lit(lane), "n_turns", "digest")
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Number the distinct turns of each conversation, and hash the conversation up to and including each.
+def _part(turns_per_part: int) -> Column:
+    """The part that holds turn number ``n_turns``."""
+    return F.floor((F.col("n_turns") - 1) / turns_per_part).alias("part")
 
-    The hash is a sum of terms keyed by position. So both steps are running totals, which are computed in ranges
-    and never put a whole conversation into one task.
-    """
-    numbered = with_running(turns, ["conv_id"], ["turn", "digest"], n_turns=Running("sum", F.lit(1)))
-    sums = {lane: Running("sum", _term(lane)) for lane in _LANES}
-    return materialize_table(with_running(materialize_table(numbered), ["conv_id"], ["n_turns"], **sums))
+
+class _Hashed(NamedTuple):
+    """The rolling hash after each distinct turn with whether that ``is_last``, and the messages with their ``part``."""
+
+    prefixes: DataFrame
+    messages: DataFrame
+
+
+def _hash_short(rows: DataFrame) -> _Hashed:
+    """Conversations that fit into one part, and so into one window."""
+    turns = rows.select("conv_id", "turn", _digest(F.col("message"))).repartition("conv_id").distinct()
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "digest")
+    numbered = turns.withColumn("n_turns", F.row_number().over(in_order).cast("long"))
+    hashes = (F.bit_xor(_term(lane)).over(in_order).alias(lane) for lane in _LANES)
+    is_last = F.lead("digest").over(in_order).isNull().alias("is_last")
+    messages = rows.withColumn("part", F.lit(0).cast("long"))
+    return _Hashed(numbered.select("conv_id", "n_turns", *hashes, is_last), messages)
+
+
+def _hash_long(rows: DataFrame, turns_per_part: int) -> _Hashed:
+    """Conversations of any length. The same hashes are computed in ranges, so no task holds a whole one."""
+    key = F.struct("conv_id", "turn", _digest(F.col("message"))).alias("key")
+    turns = rows.select(key).distinct().select("key", "key.*")
+    numbered = materialize_table(with_running(turns, ["conv_id"], ["turn", "digest"], n_turns=Running("sum", F.lit(1))))
+    running = {lane: Running("xor", _term(lane)) for lane in _LANES}
+    hashed = with_running(numbered, ["conv_id"], ["n_turns"], end=Running("max", "n_turns", backwards=True), **running)
+    is_last = (F.col("n_turns") == F.col("end")).alias("is_last")
+    placed = rows.select(key, "message").dropDuplicates(["key"]).join(numbered, "key")
+    messages = placed.select("conv_id", "turn", "message", _part(turns_per_part))
+    return _Hashed(hashed.select("conv_id", *_PREFIX, is_last), messages)
+
+
+def _hash(rows: DataFrame, turns_per_part: int) -> _Hashed:
+    sizes = rows.groupBy("conv_id").count()
+    long_ids = materialize_table(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    if long_ids.isEmpty():
+        return _hash_short(rows)
+    long_ids = broadcast_if_small(long_ids)
+    short = _hash_short(rows.join(long_ids, "conv_id", "left_anti"))
+    long = _hash_long(rows.join(long_ids, "conv_id", "left_semi"), turns_per_part)
+    return _Hashed(short.prefixes.unionByName(long.prefixes), short.messages.unionByName(long.messages))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that no longer one starts with."""
-    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct(*_PREFIX)).alias("whole")).select("conv_id", "whole.*")
-    wholes = ends.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    # Taking a turn's own term away gives the hash of the turns before it.
-    before = [(F.col(lane) - _term(lane)).alias(lane) for lane in _LANES]
-    continued = prefixes.where("n_turns > 1").select((F.col("n_turns") - 1).alias("n_turns"), *before).distinct()
+    copies = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+    wholes = prefixes.where("is_last").groupBy(*_PREFIX).agg(*copies)
+    continued = prefixes.where("NOT is_last").select(*_PREFIX).distinct()
     return wholes.join(continued, _PREFIX, "left_anti").drop(*_LANES)
 
 
@@ -104,20 +144,19 @@ def format_conversations(
     written as unknown, and long texts stay whole. Rows with a null id belong to no conversation and are left out.
     Further columns are ignored, and an empty table gives no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn.")
     message = F.struct(named(role_col).alias("role"), F.coalesce(named(text_col), F.lit("")).alias("text"))
-    rows = turns.select(named(id_col), named(turn_col), F.unhex(F.sha2(F.to_json(message), 256)), message)
-    rows = rows.toDF("conv_id", "turn", "digest", "message").dropna(subset=["conv_id"])
-    prefixes = _prefix_hashes(rows.drop("message").distinct())
-
-    # Only the turns beyond a first part need to be told their part, so texts are shuffled just once.
-    key, part = F.struct("conv_id", "turn", "digest"), F.floor((F.col("n_turns") - 1) / turns_per_part)
-    later = prefixes.where(F.col("n_turns") > turns_per_part).select(key.alias("key"), part.alias("part"))
-    placed = rows.withColumn("key", key).join(broadcast_if_small(later), "key", "left").fillna({"part": 0})
-    parts = placed.groupBy("conv_id", "part").agg(F.collect_set(F.struct("turn", "digest", "message")).alias("turns"))
-
-    wanted = _maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), part)))
-    rendered = F.transform(F.sort_array("turns"), lambda turn: template.render(turn.message))
-    kept = parts.join(wanted, ["conv_id", "part"]).withColumn("rendered", rendered)
+    rows = turns.select(named(id_col), named(turn_col), message).toDF("conv_id", "turn", "message")
+    prefixes, messages = _hash(rows.dropna(subset=["conv_id"]), turns_per_part)
+    every_part = F.explode(F.sequence(F.lit(0), _part(turns_per_part)))
+    wanted = materialize_table(_maximal(materialize_table(prefixes)).withColumn("part", every_part))
+
+    # Texts are shuffled once: after the join if it is a broadcast, which leaves snapshots behind, or else for it.
+    keys = ["conv_id", "part", "n_turns", "n_copies"]
+    kept = messages.join(broadcast_if_small(wanted), ["conv_id", "part"])
+    parts = kept.groupBy(*keys).agg(F.collect_set(F.struct("turn", "message")).alias("turns"))
+    in_order = F.sort_array(F.transform("turns", lambda row: F.struct(row.turn, _digest(row.message), row.message)))
+    rendered = parts.withColumn("rendered", F.transform(in_order, lambda row: template.render(row.message)))
     text = F.array_join(F.transform("rendered", lambda turn: F.concat(turn.header, turn.body)), "").alias("text")
-    spans = _trained_spans(F.col("rendered")).alias("trained_spans")
-    return kept.select("conv_id", "part", "n_turns", "n_copies", text, spans)
+    return rendered.select(*keys, text, _trained_spans(F.col("rendered")).alias("trained_spans"))

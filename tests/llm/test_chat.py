@@ -7,7 +7,8 @@ import pytest
 
 from filingtone.llm import queries
 from filingtone.llm.chat import ChatTemplate, format_conversations
-from tests.compare import assert_rows
+from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.compare import assert_rows, physical_plan
 from tests.llm.conftest import with_clashing_columns
 
 
@@ -47,6 +48,27 @@ def test_snapshots_collapse_even_if_a_conversation_spans_many_tasks(turns, many_
     assert_rows(formatted.drop("trained_spans"), brute_force(rows, 100))
 
 
+def test_short_and_long_conversations_have_the_same_hashes(turns, many_tasks):
+    whole = [(None, None, None), (1, "user", "x"), (1, "user", "y"), (2, "assistant", "z"), (3, "user", "bye")]
+    logs = {1: whole[:3], 2: whole, 3: [(0, "user", "again")] * 50, 4: [(7, "user", "again")]}
+    rows = turns(*((conv_id, *turn) for conv_id, log in logs.items() for turn in log))
+    in_parts = sorted(format_conversations(rows, turns_per_part=3).collect())
+    assert [row[:4] for row in in_parts] == [(2, 0, 5, 1), (2, 1, 5, 1), (3, 0, 1, 2)]
+    texts = [(2, in_parts[0].text + in_parts[1].text), (3, "<|im_start|>user\nagain<|im_end|>\n")]
+    assert_rows(format_conversations(rows).select("conv_id", "text"), texts)
+
+
+def test_texts_are_shuffled_once_even_without_a_broadcast(turns, setting):
+    rows = [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", "b")]
+    assert physical_plan(format_conversations(turns(*rows))).count("Exchange hashpartitioning") == 1
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    formatted = format_conversations(turns(*rows))
+    above_join, below_join = physical_plan(formatted).split("SortMergeJoin")
+    assert (above_join.count("Exchange"), below_join.count("Exchange")) == (0, 2)
+    assert_rows(formatted.drop("trained_spans"), brute_force(rows))
+
+
 def test_odd_rows_and_trained_spans(turns):
     long = "long " * 200_000
     rows = turns(
