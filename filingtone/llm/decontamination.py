@@ -1,8 +1,14 @@
-"""Benchmark decontamination with one Aho-Corasick automaton over the word windows of all test items."""
+"""Benchmark decontamination with one Aho-Corasick automaton over the normalised text of all test items.
+
+Overlapping windows of ten words would put every word into the automaton ten times. It holds five words from every
+sixth instead, since each window contains one of these *anchors* whole. The few windows around a match are then
+looked up exactly, so nothing is missed and nothing is added.
+"""
 
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -18,8 +24,8 @@ from filingtone.llm.documents import ids_and_bytes, limit_batches, text_bytes
 from filingtone.operators.joins import lookup_join
 from filingtone.workspace import materialize_table
 
-# With windows of ten words, an automaton takes about 500 times the size of its items' text.
-ITEM_BYTES_PER_AUTOMATON = 1 << 20
+# With windows of ten words, an automaton takes about 40 times the size of its items' text.
+ITEM_BYTES_PER_AUTOMATON = 8 << 20
 
 # Lower-cases A-Z and turns all other ASCII but letters and digits into spaces. Every byte keeps its place.
 _NORMAL_FORM = bytes(
@@ -30,7 +36,6 @@ _FINDINGS = (
 )
 
 Item = tuple[str | None, bytes]
-Window = tuple[int, list[str]]
 
 
 def _spaced(words: Sequence[bytes]) -> str:
@@ -38,18 +43,52 @@ def _spaced(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _build_automaton(items: Iterable[Item], window_words: int) -> tuple[ahocorasick.Automaton, list[Window]]:
-    """An automaton whose matches are numbers of windows, and each window's length in words and items."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        if words := text.translate(_NORMAL_FORM).split():
+def _anchor_words(window_words: int) -> int:
+    return (window_words + 1) // 2
+
+
+class _Index(NamedTuple):
+    """An automaton of anchors and short items, whose matches are their lengths in words, and each window's items."""
+
+    automaton: ahocorasick.Automaton
+    owners: dict[bytes, tuple[str | None, ...]]
+    window_words: int
+
+    @classmethod
+    def build(cls, items: Iterable[Item], window_words: int) -> "_Index":
+        automaton, owners, others = ahocorasick.Automaton(ahocorasick.STORE_INTS), {}, defaultdict(set)
+        for item_id, text in items:
+            if not (words := text.translate(_NORMAL_FORM).split()):
+                continue
+            size = len(words) if len(words) < window_words else _anchor_words(window_words)
+            stride = window_words - size + 1
+            for start in range(min(stride - 1, len(words) - size), len(words) - size + 1, stride):
+                automaton.add_word(_spaced(words[start : start + size]), size)
+            # Most windows belong to one item, and share one tuple.
+            alone = (item_id,)
             for start in range(max(1, len(words) - window_words + 1)):
-                owners[_spaced(words[start : start + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(owners):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    return automaton, [(window.count(" ") - 1, list(item_ids - {None})) for window, item_ids in owners.items()]
+                window = b" ".join(words[start : start + window_words])
+                if owners.setdefault(window, alone) != alone:
+                    others[window].add(item_id)
+        for window, item_ids in others.items():
+            owners[window] += tuple(item_ids)
+        automaton.make_automaton()
+        return cls(automaton, owners, window_words)
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+        """Each window among the words, at least once, with its first word and exclusive end."""
+        spaced, width = _spaced(words), self.window_words
+        end = counted = 0
+        for last_space, size in self.automaton.iter(spaced) if self.owners else ():
+            # A match ends on a space, and as many words precede it as there are spaces before that one.
+            end, counted = end + spaced.count(" ", counted, last_space), last_space
+            stretches = [(end - size, end)]
+            if size == _anchor_words(width):
+                firsts = range(max(0, end - width), min(end - size, len(words) - width) + 1)
+                stretches += ((first, first + width) for first in firsts)
+            for first, stop in stretches:
+                if (window := b" ".join(words[first:stop])) in self.owners:
+                    yield first, stop, window
 
 
 def _edges(flags: np.ndarray) -> np.ndarray:
@@ -69,24 +108,19 @@ def _spans(normal: bytes, firsts: np.ndarray, ends: np.ndarray) -> list[dict]:
     ]
 
 
-def _scan(text: bytes, automaton: ahocorasick.Automaton, windows: list[Window], earlier: dict | None) -> dict:
+def _scan(text: bytes, index: _Index, earlier: dict | None) -> dict:
     """One text's findings, united with those of ``earlier`` automata."""
     normal = text.translate(_NORMAL_FORM)
     words = normal.split()
-    spaced = _spaced(words)
     findings = earlier or {"n_words": len(words), "item_ids": [], "spans": []}
-    matches = list(automaton.iter(spaced)) if windows else []
-    if not matches:
+    covered, windows = [(span["first_word"], span["first_word"] + span["n_words"]) for span in findings["spans"]], set()
+    for first, end, window in index.occurrences(words):
+        covered.append((first, end))
+        windows.add(window)
+    if not windows:
         return findings
-
-    # A match ends on a space, and as many words precede it as there are spaces before that one.
-    spaces = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == ord(" "))
-    last_spaces, numbers = zip(*matches, strict=True)
-    ends = np.searchsorted(spaces, last_spaces)
-    covered = np.column_stack([ends - [windows[number][0] for number in numbers], ends])
-    before = [(span["first_word"], span["first_word"] + span["n_words"]) for span in findings["spans"]]
-    item_ids = set(findings["item_ids"]).union(*(windows[number][1] for number in set(numbers)))
-    return findings | {"item_ids": sorted(item_ids), "spans": _spans(normal, *np.vstack([covered, *before]).T)}
+    item_ids = set(findings["item_ids"]).union(*map(index.owners.get, windows)) - {None}
+    return findings | {"item_ids": sorted(item_ids), "spans": _spans(normal, *np.array(covered).T)}
 
 
 class Decontaminator:
@@ -131,13 +165,13 @@ class Decontaminator:
         yield part, True
 
     def _findings(self, items: list[Item]) -> Column:
-        shared = self._items.sparkSession.sparkContext.broadcast(_build_automaton(items, self._window_words))
+        shared = self._items.sparkSession.sparkContext.broadcast(tuple(_Index.build(items, self._window_words)))
         schema = StructType.fromDDL(_FINDINGS)
 
         @F.arrow_udf(schema)
         def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-            pairs = zip(texts, earlier.to_pylist(), strict=True)
-            return pa.array([_scan(text.as_py(), *shared.value, known) for text, known in pairs], to_arrow_type(schema))
+            index, pairs = _Index(*shared.value), zip(texts, earlier.to_pylist(), strict=True)
+            return pa.array([_scan(text.as_py(), index, known) for text, known in pairs], to_arrow_type(schema))
 
         return scan("text", "earlier")
 

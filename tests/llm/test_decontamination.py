@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from filingtone.llm import queries
@@ -55,6 +57,31 @@ def test_hits_are_whole_words_mapped_to_the_original_text(documents, items, limi
     ]
 
 
+def brute_force(words, items, window_words):
+    hit, item_ids = set(), set()
+    for item_id, item in items:
+        size = min(window_words, len(item))
+        windows = [item[start : start + size] for start in range(len(item) - size + 1)]
+        for start in range(len(words)):
+            if words[start : start + size] in windows:
+                hit.update(range(start, start + size))
+                item_ids.add(str(item_id))
+    return len(words), len(hit), sorted(item_ids)
+
+
+@pytest.mark.parametrize("window_words", [1, 2, 5, 10, 13])
+def test_every_excerpt_of_an_item_is_judged_as_by_brute_force(documents, table, window_words):
+    chance = random.Random(window_words)
+    items = [(size, chance.choices(["a", "b", "ab", "é"], k=size)) for size in (3, 5, 7, 9, 10, 11, 15, 16, 17, 30)]
+    items.append((0, items[-1][1][4:25]))
+    excerpts = [item[start:end] for _, item in items for end in range(len(item) + 1) for start in range(end)]
+    texts = [["x"] * chance.randrange(3) + excerpt + ["a"] * chance.randrange(3) for excerpt in excerpts]
+    benchmark = table("item_id long, text string", *((item_id, " ".join(item)) for item_id, item in items))
+    report = Decontaminator(benchmark, window_words=window_words).report(documents(*enumerate(map(" ".join, texts))))
+    expected = [(doc_id, *brute_force(words, items, window_words)) for doc_id, words in enumerate(texts)]
+    assert_rows(report.drop("spans"), expected)
+
+
 def test_clean_rows_stay_unchanged_without_a_shuffle(documents, items):
     clean = [(1, "nothing"), (1, "nothing"), (None, "nameless"), (2, None)]
     search = Decontaminator(items, text_cols=["answer"])
