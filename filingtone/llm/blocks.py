@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from filingtone.llm.documents import shard_count
 from filingtone.workspace import new_folder
 
+SPLITS_PER_BUCKET = 4
+
 _BYTES_PER_DOCUMENT = 64
 
 
@@ -46,7 +48,8 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
 def store_blocks(texts: DataFrame, encode: Callable[[list[bytes]], dict], columns: str, block_bytes: int) -> DataFrame:
     """Store ``(doc_id, text)`` as rows of ``block``, ``doc_ids`` and the ``columns`` that ``encode`` makes.
 
-    A block ends with the document that fills it, so no text is ever cut.
+    A block ends with the document that fills it, so no text is ever cut. Later steps have one task per bucket, so
+    the buckets grow in number with the splits of the input.
     """
     ddl = f"doc_ids array<long>, {columns}"
     schema = arrow_schema(ddl)
@@ -57,7 +60,8 @@ def store_blocks(texts: DataFrame, encode: Callable[[list[bytes]], dict], column
             _release_memory()
 
     spark, name = texts.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    n_buckets = min(shard_count(texts), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    n_buckets = shard_count(texts, texts.rdd.getNumPartitions(), SPLITS_PER_BUCKET)
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     blocks = texts.mapInArrow(cut, ddl).withColumn("block", F.monotonically_increasing_id())
     blocks.write.bucketBy(n_buckets, "block").saveAsTable(name, "parquet", path=new_folder(spark, "blocks"))
     stored = spark.table(name)
