@@ -8,6 +8,9 @@ compares those at home with the visitors.
 A code over all bits would send a fingerprint to over 100,000 anchors at distance 4. So the two halves are
 covered separately and share the distance: a pair within 4 differs in at most 2 bits of the first half or at most
 1 of the second. That takes about 172 visits and misses no pair.
+
+Anchors with the same leading bits form a *bucket*. A fingerprint travels once to each bucket that it visits, and
+is dealt to the anchors there.
 """
 
 import math
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.llm.arrays import groups, pack, ranges, slices_by_weight, unpack
+from filingtone.llm.arrays import ranges, run_starts, slices_by_weight, string_array, string_parts
 from filingtone.llm.documents import shard_count
 from filingtone.operators.joins import broadcast_if_small
 from filingtone.workspace import materialize_table
@@ -30,12 +33,14 @@ HOMES_PER_TILE, VISITS_PER_TILE = 16_384, 1_000_000
 
 # Bit ``i`` takes part in the parity checks that the binary digits of ``i + 1`` name.
 _PARITY_CHECKS = [sum(1 << i for i in range(CODE_LENGTH) if (i + 1) >> check & 1) for check in range(CHECK_BITS)]
+_CODE_MASK = (1 << CODE_LENGTH) - 1
 _VISITS_PER_TASK = 4_000_000
 _PAIRS_AT_ONCE = 1_000_000
 
 
 def _syndromes(values: np.ndarray) -> np.ndarray:
-    return sum((np.bitwise_count(values & mask) & 1) << check for check, mask in enumerate(_PARITY_CHECKS))
+    parities = ((np.bitwise_count(values & mask) & 1) << check for check, mask in enumerate(_PARITY_CHECKS))
+    return sum(parities).astype(np.int64)
 
 
 class Ball:
@@ -43,61 +48,79 @@ class Ball:
 
     def __init__(self, radius: int):
         bits = [1 << i for i in range(CODE_LENGTH)]
-        flips = np.array([sum(chosen) for n in range(radius + 1) for chosen in combinations(bits, n)], np.uint32)
-        syndromes = _syndromes(flips)
-        self.flips = flips[np.argsort(syndromes, kind="stable")]
-        self.counts = np.bincount(syndromes, minlength=1 << CHECK_BITS)
+        flips = np.array([sum(chosen) for n in range(radius + 1) for chosen in combinations(bits, n)])
+        # In this order the flips of one syndrome are adjacent, and among them those with the same leading bits.
+        self._ways = np.sort(_syndromes(flips) << CODE_LENGTH | flips)
+        self.mean_anchors = len(flips) / 2**CHECK_BITS
+
+    def reach(self, values: np.ndarray, bucket: int = 0, bucket_bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """For each value and anchor around it: the value's position and the flips that give the anchor.
 
-    def reach(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each value and anchor around it: the value's position and the flips that give the anchor."""
-        syndromes = _syndromes(values)
-        counts, starts = self.counts[syndromes], (np.cumsum(self.counts) - self.counts)[syndromes]
-        return np.repeat(np.arange(len(values)), counts), self.flips[ranges(starts, counts)]
+        Only anchors whose leading ``bucket_bits`` equal ``bucket`` count.
+        """
+        open_bits = CODE_LENGTH - bucket_bits
+        lowest = _syndromes(values) << CODE_LENGTH | (values >> open_bits ^ bucket) << open_bits
+        starts, ends = np.searchsorted(self._ways, [lowest, lowest + (1 << open_bits)])
+        flips = (self._ways[ranges(starts, ends - starts)] & _CODE_MASK).astype(np.uint32)
+        return np.repeat(np.arange(len(values)), ends - starts), flips
 
 
 @dataclass(frozen=True)
 class _Half:
-    """How one half of the fingerprints is covered. Anchors with the same leading bits form a bucket."""
+    """How one half of the fingerprints is covered."""
 
     number: int
-    radius: int
-    n_visits: float
+    home: Ball
+    visits: Ball
     bucket_bits: int
 
     @classmethod
-    def plan(cls, number: int, distance: int, n_fingerprints: int) -> "_Half":
-        radius = COVERING_RADIUS + distance
-        n_visits = n_fingerprints * sum(math.comb(CODE_LENGTH, n) for n in range(radius + 1)) / 2**CHECK_BITS
-        n_buckets = 1.25 * max(1, n_visits / VISITS_PER_TILE, n_fingerprints / HOMES_PER_TILE)
-        return cls(number, radius, n_visits, min(math.ceil(math.log2(n_buckets)), CODE_LENGTH - CHECK_BITS))
-
-
-def _half_of(fingerprints: np.ndarray, number: int) -> np.ndarray:
-    return (fingerprints >> 32 * number & 2**CODE_LENGTH - 1).astype(np.uint32)
-
-
-def _packets(fingerprints: np.ndarray, half: _Half, ball: Ball, at_home: bool) -> pa.RecordBatch:
-    """One row per bucket with the fingerprints that reach it, each given once with its flips."""
-    values = _half_of(fingerprints, half.number)
-    owners, flips = ball.reach(values)
-    rows = []
-    for bucket, visits in groups((values[owners] ^ flips) >> CODE_LENGTH - half.bucket_bits):
-        members, repeats = np.unique(owners[visits], return_counts=True)
-        packet = pack(fingerprints[members], repeats.astype(np.int32), flips[visits])
-        rows.append({"half": half.number, "bucket": bucket, "at_home": at_home, "n": len(visits), "packet": packet})
-    return pa.RecordBatch.from_pylist(rows)
+    def plan(cls, number: int, distance: int, n_fingerprints: int, visits_per_bucket: int) -> "_Half":
+        visits = Ball(COVERING_RADIUS + distance)
+        n_buckets = 1.25 * max(1, n_fingerprints * max(visits.mean_anchors / visits_per_bucket, 1 / HOMES_PER_TILE))
+        bucket_bits = min(math.ceil(math.log2(n_buckets)), CODE_LENGTH - CHECK_BITS)
+        return cls(number, Ball(COVERING_RADIUS), visits, bucket_bits)
+
+    def _reach(self, fingerprints: np.ndarray, at_home: bool, *bucket: int) -> tuple[np.ndarray, np.ndarray]:
+        values = (fingerprints >> 32 * self.number & _CODE_MASK).astype(np.uint32)
+        owners, flips = (self.home if at_home else self.visits).reach(values, *bucket)
+        return owners, values[owners] ^ flips
+
+    def packets(self, fingerprints: np.ndarray, at_home: bool) -> pa.RecordBatch:
+        """One row per bucket with the fingerprints that reach it, each once, and their number of visits there."""
+        owners, anchors = self._reach(fingerprints, at_home)
+        buckets = anchors.astype(np.int64) >> CODE_LENGTH - self.bucket_bits
+        trips, n_visits = np.unique(buckets * len(fingerprints) + owners, return_counts=True)
+        buckets, members = np.divmod(trips, len(fingerprints))
+        starts = run_starts(buckets)
+        sizes = np.diff(starts, append=len(members)) * fingerprints.itemsize
+        return pa.record_batch(
+            {
+                "half": np.full(len(starts), self.number),
+                "bucket": buckets[starts],
+                "at_home": np.full(len(starts), at_home),
+                "n": np.add.reduceat(n_visits, starts),
+                "packet": string_array(sizes, fingerprints[members]),
+            }
+        )
+
+    def members(self, tile: pa.Table, at_home: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The anchors and fingerprints of a tile's homes or visitors."""
+        packets = tile["packet"].filter(tile["at_home"].to_numpy() == at_home)
+        fingerprints = string_parts(packets.combine_chunks())[1].view(np.int64)
+        owners, anchors = self._reach(fingerprints, at_home, tile["bucket"][0].as_py(), self.bucket_bits)
+        return anchors, fingerprints[owners]
 
 
 def _replicate(fingerprints: DataFrame, halves: list[_Half]) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roles = [(half, Ball(COVERING_RADIUS), True) for half in halves]
-        roles += [(half, Ball(half.radius), False) for half in halves]
-        for batch in batches:
+        for batch in filter(len, batches):
             values = batch["fingerprint"].to_numpy()
-            for half, ball, at_home in roles:
-                step = max(1, VISITS_PER_TILE // ball.counts.max())
+            for half in halves:
+                yield half.packets(values, at_home=True)
+                step = math.ceil(VISITS_PER_TILE / half.visits.mean_anchors)
                 for start in range(0, len(values), step):
-                    yield _packets(values[start : start + step], half, ball, at_home)
+                    yield half.packets(values[start : start + step], at_home=False)
 
     return fingerprints.mapInArrow(send, "half long, bucket long, at_home boolean, n long, packet binary")
 
@@ -119,17 +142,6 @@ def _deal_to_tiles(packets: DataFrame, homes_per_tile: int, visits_per_tile: int
     return dealt.select("half", "bucket", F.explode(tiles).alias("tile"), "at_home", "packet")
 
 
-def _members(tile: pa.Table, at_home: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors and fingerprints of a tile's homes or visitors."""
-    anchors, fingerprints = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for row in tile.to_pylist():
-        if row["at_home"] == at_home:
-            members, repeats, flips = unpack(row["packet"])
-            fingerprints.append(np.repeat(members, repeats))
-            anchors.append(_half_of(fingerprints[-1], row["half"]) ^ flips)
-    return np.concatenate(anchors), np.concatenate(fingerprints)
-
-
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Join the sets of each pair, where ``roots`` gives every node the smallest node of its set."""
     while (apart := roots[a] != roots[b]).any():
@@ -139,9 +151,10 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = higher
 
 
-def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
+def _link_tile(tile: pa.Table, halves: list[_Half], max_distance: int) -> pa.Table:
     """Compare per anchor, a bounded number of pairs at a time, and keep one link per connected fingerprint."""
-    (home_anchors, homes), (anchors, visitors) = _members(tile, True), _members(tile, False)
+    half = halves[tile["half"][0].as_py()]
+    (home_anchors, homes), (anchors, visitors) = half.members(tile, at_home=True), half.members(tile, at_home=False)
     order = np.argsort(home_anchors)
     home_anchors, homes = home_anchors[order], homes[order]
     firsts = np.searchsorted(home_anchors, anchors)
@@ -163,18 +176,21 @@ def spanning_links(
     max_distance: int,
     homes_per_tile: int = HOMES_PER_TILE,
     visits_per_tile: int = VISITS_PER_TILE,
+    visits_per_bucket: int = VISITS_PER_TILE,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints exactly as all pairs within ``max_distance`` would.
 
-    The tile sizes bound the work of a task and don't change which fingerprints are connected.
+    The sizes of tiles and of an average bucket only bound the work of a task, and don't change the result.
     """
     if not 0 <= max_distance <= 8:
         raise ValueError("The distance must be from 0 to 8 bits; beyond that a fingerprint visits too many anchors.")
-    shares, n_fingerprints = (max_distance // 2, (max_distance - 1) // 2), fingerprints.count()
-    halves = [_Half.plan(number, share, n_fingerprints) for number, share in enumerate(shares) if share >= 0]
-    n_tasks = shard_count(fingerprints, sum(half.n_visits for half in halves), _VISITS_PER_TASK)
+    n_fingerprints = fingerprints.count()
+    shares = [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
+    halves = [_Half.plan(number, share, n_fingerprints, visits_per_bucket) for number, share in enumerate(shares)]
+    n_visits = n_fingerprints * sum(half.visits.mean_anchors for half in halves)
+    n_tasks = shard_count(fingerprints, n_visits, _VISITS_PER_TASK)
     packets = _replicate(fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint"), halves)
     tiles = _deal_to_tiles(materialize_table(packets), homes_per_tile, visits_per_tile)
     keys = "half", "bucket", "tile"
     by_tile = tiles.repartition(n_tasks, *keys).groupBy(*keys)
-    return by_tile.applyInArrow(lambda tile: _link_tile(tile, max_distance), "a long, b long")
+    return by_tile.applyInArrow(lambda tile: _link_tile(tile, halves, max_distance), "a long, b long")

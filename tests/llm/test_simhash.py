@@ -76,7 +76,18 @@ def test_every_value_has_one_home_and_reaches_the_homes_of_its_neighbours():
     assert set(homes) <= set(anchors(np.array([value]), 3))
 
 
-@pytest.mark.parametrize(("distance", "tile_sizes"), [(4, ()), (4, (60, 9000)), (3, ()), (0, ())])
+@pytest.mark.parametrize("bucket_bits", [1, 12, 26])
+def test_each_bucket_finds_exactly_its_own_anchors(bucket_bits):
+    ball, value = Ball(3), np.array([0x2545F491], np.uint32)
+    _, flips = ball.reach(value)
+    buckets = (value ^ flips) >> 31 - bucket_bits
+    for bucket in {0, *buckets.tolist()}:
+        assert sorted(ball.reach(value, bucket, bucket_bits)[1]) == sorted(flips[buckets == bucket])
+
+
+@pytest.mark.parametrize(
+    ("distance", "tile_sizes"), [(4, ()), (4, (60, 9000)), (4, (60, 9000, 2000)), (3, ()), (0, ())]
+)
 def test_links_connect_what_all_close_pairs_connect(table, distance, tile_sizes):
     chance = random.Random(distance)
 
