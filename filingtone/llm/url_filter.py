@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import literal
@@ -58,8 +58,7 @@ class TemplateTree:
     """Grows each host's tree from the root, one level of path segments at a time.
 
     Numbers and long hexadecimal ids are variable by their form. So is a segment that fewer than ``min_pages`` pages
-    of a node have, or less than ``min_share`` of the host's, which bounds a node's branches. Variable segments
-    become wildcards, as does everything below ``max_depth``.
+    of a node have, however large the host. Variable segments become wildcards, as does everything below ``max_depth``.
 
     Sibling branches with ``min_labels`` labels merge, with their subtrees, if their rate of bad pages is within
     ``max_z`` standard errors of the siblings' pooled rate, or beyond it on the same side and in the same fifth of
@@ -68,7 +67,6 @@ class TemplateTree:
     """
 
     min_pages: int = 5
-    min_share: float = 1e-4
     max_depth: int = 6
     min_labels: int = 3
     max_z: float = 2.0
@@ -86,23 +84,25 @@ class TemplateTree:
 
     def _branches(self, paths: DataFrame) -> DataFrame:
         """The ``branch`` of each frequent ``segment`` below each node; merged ones share a name like ``{a|+2}``."""
-        is_frequent = F.col("n_pages") >= F.greatest(F.lit(self.min_pages), F.col("host_pages") * self.min_share)
-        children = _totals(paths.dropna(subset=["segment"]), "host", "host_pages", "template", "segment")
+        node = ["host", "template"]
+        children = _totals(paths.dropna(subset=["segment"]), *node, "segment")
+        children = materialize_table(children.where(F.col("n_pages") >= self.min_pages))
+        siblings = children.groupBy(*node).agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled")).alias("pooled"))
 
-        siblings, n_labelled = Window.partitionBy("host", "template"), F.col("n_labelled")
-        pooled = F.try_divide(F.sum("n_bad").over(siblings), F.sum(n_labelled).over(siblings))
+        pooled, n_labelled = F.col("pooled"), F.col("n_labelled")
         rate = F.try_divide("n_bad", n_labelled)
         z = F.try_divide((rate - pooled) * F.sqrt(n_labelled), F.sqrt(pooled * (1 - pooled)))
         band = F.greatest(F.ceil(rate * _RATE_BANDS), F.lit(1))
         kind = F.struct(
-            F.when(n_labelled < self.min_labels, F.col("segment")).alias("alone"),
+            F.when(n_labelled < self.min_labels, F.col("segment")).otherwise("").alias("alone"),
             F.when(F.abs(z) > self.max_z, F.signum(z) * band).otherwise(0).alias("band"),
         )
-        alike = Window.partitionBy("host", "template", "kind")
-        n_others = F.count("*").over(alike) - 1
-        merged_name = F.format_string("{%s|+%d}", F.min("segment").over(alike), n_others)
-        branch = F.when(n_others > 0, merged_name).otherwise(F.col("segment")).alias("branch")
-        return children.where(is_frequent).withColumn("kind", kind).select("host", "template", "segment", branch)
+        children = lookup_join(children, siblings, node).withColumn("kind", kind)
+
+        first, n_others = F.min("segment"), F.count("*") - 1
+        branch = F.when(n_others > 0, F.format_string("{%s|+%d}", first, n_others)).otherwise(first)
+        alike = children.groupBy(*node, "kind").agg(branch.alias("branch"))
+        return lookup_join(children, alike, [*node, "kind"]).select(*node, "segment", "branch")
 
     def fit(self, pages: DataFrame) -> DataFrame:
         """``template``, ``purity`` and ``rejected`` for each ``host`` and ``shape`` of pages with a boolean ``bad``."""
@@ -110,8 +110,7 @@ class TemplateTree:
         paths = materialize_table(pages.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS))
         depth, prior = paths.agg(F.max(F.size("shape")), F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()
 
-        hosts = paths.groupBy("host").agg(F.sum("n_pages").alias("host_pages"))
-        paths = lookup_join(paths, hosts, ["host"]).withColumn("template", F.lit(""))
+        paths = paths.withColumn("template", F.lit(""))
         for level in range(depth or 0):
             paths = materialize_table(paths.withColumn("segment", F.get("shape", level)))
             paths = lookup_join(paths, self._branches(paths), ["host", "template", "segment"], "left")

@@ -68,5 +68,13 @@ def test_tree_generalises_merges_and_rejects(pages):
     assert_rows(verdicts.where("verdict = 'block'").select("purity").distinct(), [((23 + 10 * 28 / 108) / 34,)])
 
 
+def test_small_directories_of_a_large_host_keep_their_own_verdicts(spark):
+    directory = "CASE WHEN id < 19 THEN 'casino' WHEN id < 38 THEN 'recipes' ELSE 'news' END"
+    url = f"concat('https://a.example/', {directory}, '/', id) AS url"
+    verdicts = judge_urls(spark.range(200_000).selectExpr("id AS page_id", url, "id < 19 AS bad"))
+    expected = [("/casino/{n}", "block", 19), ("/recipes/{n}", "allow", 19), ("/news/{n}", "allow", 199_962)]
+    assert_rows(verdicts.groupBy("template", "verdict").count(), expected)
+
+
 def test_empty_table(pages):
     assert judge_urls(pages(), queries.URL_RULES).isEmpty()
