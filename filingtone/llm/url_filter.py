@@ -3,6 +3,7 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -55,10 +56,10 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Grows each host's tree from the root, one level of path segments at a time.
+    """Grows each host's tree from the root, from one fork to the next, until every path has ended.
 
     Numbers and long hexadecimal ids are variable by their form. So is a segment that fewer than ``min_pages`` pages
-    of a node have, however large the host. Variable segments become wildcards, as does everything below ``max_depth``.
+    of a node have, however large the host. Variable segments become wildcards.
 
     Sibling branches with ``min_labels`` labels merge, with their subtrees, if their rate of bad pages is within
     ``max_z`` standard errors of the siblings' pooled rate, or beyond it on the same side and in the same fifth of
@@ -67,7 +68,6 @@ class TemplateTree:
     """
 
     min_pages: int = 5
-    max_depth: int = 6
     min_labels: int = 3
     max_z: float = 2.0
     prior_labels: float = 10.0
@@ -75,18 +75,15 @@ class TemplateTree:
 
     def shape(self, path: Column) -> Column:
         """A path's non-empty segments, with those parts generalised that are variable by their form."""
-        segments = F.array_remove(F.split(path, "/"), "")
-        shapes = F.transform(
-            F.slice(segments, 1, self.max_depth),
+        return F.transform(
+            F.array_remove(F.split(path, "/"), ""),
             lambda segment: F.regexp_replace(F.regexp_replace(segment, _HEX_ID, "{id}"), "[0-9]+", "{n}"),
         )
-        return F.when(F.size(segments) > self.max_depth, F.array_append(shapes, "**")).otherwise(shapes)
 
-    def _branches(self, paths: DataFrame) -> DataFrame:
+    def _branches(self, segments: DataFrame) -> DataFrame:
         """The ``branch`` of each frequent ``segment`` below each node; merged ones share a name like ``{a|+2}``."""
-        node = ["host", "template"]
-        children = _totals(paths.dropna(subset=["segment"]), *node, "segment")
-        children = materialize_table(children.where(F.col("n_pages") >= self.min_pages))
+        node = ["origin", "level"]
+        children = materialize_table(_totals(segments, *node, "segment").where(F.col("n_pages") >= self.min_pages))
         siblings = children.groupBy(*node).agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled")).alias("pooled"))
 
         pooled, n_labelled = F.col("pooled"), F.col("n_labelled")
@@ -104,20 +101,44 @@ class TemplateTree:
         alike = children.groupBy(*node, "kind").agg(branch.alias("branch"))
         return lookup_join(children, alike, [*node, "kind"]).select(*node, "segment", "branch")
 
+    def _descend(self, paths: DataFrame) -> DataFrame:
+        """Move segments from each path's ``rest`` to its ``template``, through the next fork or else to the end.
+
+        Paths with the same host and template stay in one node until those that go on take different steps. All
+        levels down to that fork are therefore judged at once, and a long path needs no pass per segment.
+        """
+        # A digest, so that a long template isn't repeated beside each of the segments below it.
+        origin = F.unhex(F.sha2(F.concat("host", "template"), 256))
+        segments = paths.withColumns({"origin": origin, "last_level": F.size("rest") - 1}).select(
+            "path_id", "origin", "last_level", *_COUNTS, F.posexplode("rest").alias("level", "segment")
+        )
+        steps = lookup_join(segments, self._branches(segments), ["origin", "level", "segment"], "left")
+        step = F.coalesce("branch", F.lit("*")).alias("step")
+        steps = materialize_table(steps.select("path_id", "origin", "last_level", "level", step))
+
+        ways_on = steps.where("level < last_level").select("origin", "level", "step").distinct()
+        forks = ways_on.groupBy("origin", "level").count().where("count > 1")
+        next_forks = forks.groupBy("origin").agg(F.min("level").alias("fork"))
+        steps = lookup_join(steps, next_forks, ["origin"], "left").where("fork IS NULL OR level <= fork")
+        taken = steps.groupBy("path_id").agg(F.sort_array(F.collect_list(F.struct("level", "step"))).alias("taken"))
+
+        template = F.concat_ws("/", "template", "taken.step")
+        rest = F.slice("rest", F.size("taken") + 1, F.size("rest"))
+        return paths.join(taken, "path_id").withColumns({"template": template, "rest": rest}).drop("taken")
+
     def fit(self, pages: DataFrame) -> DataFrame:
         """``template``, ``purity`` and ``rejected`` for each ``host`` and ``shape`` of pages with a boolean ``bad``."""
         counts = F.count("*"), F.count("bad"), F.count_if("bad")
-        paths = materialize_table(pages.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS))
-        depth, prior = paths.agg(F.max(F.size("shape")), F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()
+        paths = pages.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
+        at_root = {"path_id": F.monotonically_increasing_id(), "template": F.lit(""), "rest": F.col("shape")}
+        paths = materialize_table(paths.withColumns(at_root))
+        prior = paths.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()[0]
 
-        paths = paths.withColumn("template", F.lit(""))
-        for level in range(depth or 0):
-            paths = materialize_table(paths.withColumn("segment", F.get("shape", level)))
-            paths = lookup_join(paths, self._branches(paths), ["host", "template", "segment"], "left")
-            step = F.when(F.col("segment").isNotNull(), F.coalesce("branch", F.lit("*")))
-            paths = paths.withColumn("template", F.concat_ws("/", "template", step)).drop("branch")
+        passes = [paths]
+        while not (unfinished := passes[-1].where(F.size("rest") > 0)).isEmpty():
+            passes.append(materialize_table(self._descend(unfinished)))
 
-        paths = materialize_table(paths)
+        paths = reduce(DataFrame.unionByName, passes).where(F.size("rest") == 0)
         n_bad, n_labelled = F.col("n_bad"), F.col("n_labelled")
         purity = F.try_divide(n_bad + self.prior_labels * (prior or 0), n_labelled + self.prior_labels)
         rejected = (n_labelled > 0) & (purity >= self.min_purity)

@@ -1,5 +1,8 @@
 """All URLs in these tests are made up."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from filingtone.llm import queries
@@ -40,7 +43,7 @@ def test_odd_urls_and_rule_boundaries(pages):
         (f"x://a.net{deep}", "a.net", deep, "net/", "block"),
     ] * 2
     rows = pages(*((number % 5 or None, url, None) for number, (url, *_) in enumerate(cases)))
-    verdicts = judge_urls(rows, [*queries.URL_RULES, Rule("block", "a.org", "/f")], tree=TemplateTree(max_depth=1))
+    verdicts = judge_urls(rows, [*queries.URL_RULES, Rule("block", "a.org", "/f")])
     expected = [(number % 5 or None, *outcome) for number, (_, *outcome) in enumerate(cases)]
     assert_rows(verdicts.drop("template", "purity"), expected)
 
@@ -76,5 +79,28 @@ def test_small_directories_of_a_large_host_keep_their_own_verdicts(spark):
     assert_rows(verdicts.groupBy("template", "verdict").count(), expected)
 
 
+@pytest.mark.parametrize("depth", [6, 2000])
+def test_deep_segments_separate_the_labels(pages, depth):
+    paths = [(stem * depth + end, end == "/spam") for stem in ("/a", "/b") for end in ("/spam", "/news")] * 10
+    verdicts = judge_urls(pages(*((n, f"https://a.example{path}/{n}", bad) for n, (path, bad) in enumerate(paths))))
+    stem = "/{a|+1}" * depth
+    expected = [(stem + "/spam/{n}", "block", 20), (stem + "/news/{n}", "allow", 20)]
+    assert_rows(verdicts.groupBy("template", "verdict").count(), expected)
+
+
+def test_templates_are_those_of_a_descent_level_by_level(pages):
+    chance, names = random.Random(1), ["a"] * 40 + ["b"] * 8 + made_up_words(12, 1)
+    paths = [chance.choices(names, k=chance.randint(0, 10)) for _ in range(90)]
+    hosts = [f"{chance.choice('xxy')}.example" for _ in paths]
+    templates = [""] * len(paths)
+    for level in range(10):
+        places = {n: (hosts[n], templates[n], path[level]) for n, path in enumerate(paths) if level < len(path)}
+        n_pages = Counter(places.values())
+        for n, place in places.items():
+            templates[n] += "/" + (place[2] if n_pages[place] >= TemplateTree.min_pages else "*")
+    rows = pages(*((n, "/".join([f"https://{hosts[n]}", *path]), None) for n, path in enumerate(paths)))
+    assert_rows(judge_urls(rows).select("page_id", "template"), list(enumerate(templates)))
+
+
 def test_empty_table(pages):
     assert judge_urls(pages(), queries.URL_RULES).isEmpty()
