@@ -28,8 +28,8 @@ _NOT_DIGITS = re.compile("[^0-9]+")
 
 _DIGITS = tuple("0123456789")
 _AT, _DOT = r"(?: ?[@＠] ?| ?[\[({]at[\])}] ?| at )", r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
-_ADDRESS_SIGNS = ("@", "＠", "at]", "at)", "at}", "AT]", "AT)", "AT}", " dot ", " DOT ")
-# A kind, strings of which a text needs one to be searched at all, and a pattern whose group is the candidate.
+_ADDRESS_SIGNS = ("@", "＠", "at]", "at)", "at}", " at ")
+# A kind, strings of which every match holds one once it is lower-cased, and a pattern whose group is the candidate.
 _GENERATORS = [
     (kind, signs, re.compile(pattern))
     for kind, signs, pattern in (
@@ -93,10 +93,11 @@ def strict_spans(text: str) -> Iterator[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Whatever might be personal data. The spans overlap, and most of them are harmless."""
+    lowered = text.lower()
     found = {
         Span(kind, *match.span(1))
         for kind, signs, pattern in _GENERATORS
-        if any(map(text.__contains__, signs))
+        if any(map(lowered.__contains__, signs))
         for match in pattern.finditer(text)
     }
     return sorted(found)

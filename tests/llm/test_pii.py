@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from filingtone.llm import queries
 from filingtone.llm.pii.boosting import BoostedTrees, calibrate, sigmoid, threshold_for
 from filingtone.llm.pii.detector import PiiDetector
-from filingtone.llm.pii.patterns import strict_spans
+from filingtone.llm.pii.patterns import candidates, strict_spans
 from tests.compare import assert_rows
 
 # Written by hand, apart from the shapes that training draws from.
@@ -67,6 +67,13 @@ def test_strict_spans_are_those_of_the_plain_patterns(parts):
     assert list(strict_spans("".join(parts))) == plain_spans("".join(parts))
 
 
+@pytest.mark.parametrize("at", ["@", " ＠ ", " at ", " AT ", " [At] ", "(aT)", "{at}"])
+def test_every_spelling_of_an_address_is_a_candidate(at):
+    for dot in (".", " [dot] ", "(dot)", "{.}", " Dot "):
+        address = f"jane{at}mailbox{dot}example"
+        assert ("email", 0, len(address)) in candidates(address)
+
+
 def test_query_keeps_all_strict_spans_and_leaves_plain_prose_alone(spark, corpus_dir, corpus_rows):
     found = {row.doc_id: row for row in queries.personal_data(spark, corpus_dir).collect()}
     assert len(found) == len(corpus_rows)
