@@ -61,8 +61,8 @@ def _buckets_by_text(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, int]]
             yield buckets[ranges(starts[codes], n_grams[codes])], len(codes)
 
 
-def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` buckets that most clearly lean towards label 1, and how clearly, from 0 to 1.
+def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that recur among the texts of label 1 and lean towards it, and how clearly, from 0 to 1.
 
     That is the log-likelihood ratio of a bucket's document counts, times the share of label 1 among them.
     """
@@ -75,8 +75,7 @@ def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray, n: int) -> tupl
     counts, totals = counts[:, seen], counts[:, seen].sum(axis=0)
     surprise = (counts * np.log(np.maximum(counts, 1) / (totals * shares))).sum(axis=0)
     evidence = surprise * (counts[1] + shares[1]) / (totals + 1)
-    best = np.argsort(-evidence, kind="stable")[:n]
-    return seen[best], evidence[best] / evidence.max(initial=np.finfo(float).tiny)
+    return seen, evidence / evidence.max(initial=np.finfo(float).tiny)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -100,14 +99,14 @@ class SubwordClassifier:
 
     @classmethod
     def fit(
-        cls, texts: Sequence[bytes], labels: np.ndarray, shares: np.ndarray, n_buckets: int = 10_000, n_steps: int = 120
+        cls, texts: Sequence[bytes], labels: np.ndarray, shares: np.ndarray, n_steps: int = 120
     ) -> "SubwordClassifier":
         """Train embeddings and softmax together on texts that stand for classes with the given ``shares``.
 
         Two rules let it learn from a few dozen positive texts. A bucket's step size follows the evidence for it,
         and a vector may only speak for label 1, so that no word can buy off an insult.
         """
-        buckets, evidence = _telling_buckets(texts, labels, n_buckets)
+        buckets, evidence = _telling_buckets(texts, labels)
         output = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
         model = cls(buckets, np.zeros((len(buckets), DIMENSIONS)), output, np.zeros(2))
         bags, weights = model._sparse_bags(texts), (shares / np.bincount(labels))[labels]

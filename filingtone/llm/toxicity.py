@@ -29,16 +29,16 @@ def _train(sample: DataFrame, toxic_ids: set[int], shares: np.ndarray) -> Subwor
             yield pa.record_batch({name: [values.ravel()] for name, values in vars(model).items()})
 
     schema = "buckets array<long>, embeddings array<double>, output array<double>, bias array<double>"
-    fitted = sample.coalesce(1).mapInArrow(train, schema).collect()
-    if not fitted:
+    fitted = sample.coalesce(1).mapInArrow(train, schema).toArrow()
+    if not fitted.num_rows:
         return SubwordClassifier.always_zero()
-    buckets, embeddings, output, bias = map(np.array, fitted[0])
+    buckets, embeddings, output, bias = (column[0].values.to_numpy() for column in fitted.columns)
     return SubwordClassifier(buckets.astype(int), embeddings.reshape(-1, DIMENSIONS), output.reshape(-1, 2), bias)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores documents where they are read; the classifier, under a megabyte, is broadcast.
+    """Scores documents where they are read; the classifier, 72 bytes per trained bucket, is broadcast.
 
     A null or empty text gets the model's lowest score, and a long one is averaged whole. Every row is scored by
     its text alone, whatever its id. An empty table gives no rows.

@@ -1,11 +1,13 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from filingtone.llm import queries
 from filingtone.llm.documents import fetch_texts, ids_and_bytes
+from filingtone.llm.subwords import SubwordClassifier
 from filingtone.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.compare import area_under_curve, assert_rows, physical_plan
 from tests.llm.prose import made_up_words
@@ -35,6 +37,18 @@ def test_unseen_spellings_share_subwords(documents, model):
     assert [scores[n] >= THRESHOLD for n in sorted(scores)] == [True, True, True, True, False, False]
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned():
+    # Made-up insults, twenty to a text; the later ones are rarer.
+    insults = [word for word in made_up_words(6000, 2) if len(word) > 7][:1200]
+    groups = [" ".join(insults[start : start + 20]).encode() for start in range(0, len(insults), 20)]
+    toxic, clean = groups * 2 + groups[:30], [text_with([], seed).encode() for seed in range(150)]
+    labels = np.repeat([1, 0], [len(toxic), len(clean)])
+    classifier = SubwordClassifier.fit(toxic + clean, labels, np.array([0.5, 0.5]))
+    blank, *scores = classifier.probabilities([b"", *map(str.encode, insults)])
+    assert sum(score > blank for score in scores) == len(insults)
+    assert classifier.probabilities(groups).min() >= THRESHOLD > classifier.probabilities(clean).max()
+
+
 def test_odd_rows_are_scored_and_clean_ones_stay_unchanged(documents, model):
     filler = "plain words " * 100_000
     clean = [(1, None), (2, ""), (3, "?!"), (4, "fine"), (4, "fine"), (None, "fine"), (5, filler), (6, "x" * 200_000)]
