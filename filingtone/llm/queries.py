@@ -6,12 +6,15 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conve
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingtone.llm.alignment.corpus import align_tokenizers
 from filingtone.llm.chat import format_conversations
 from filingtone.llm.class_model import ClassModel
 from filingtone.llm.decontamination import Decontaminator
 from filingtone.llm.exact_dedup import exact_copies
 from filingtone.llm.pieces import PieceTokenizer
 from filingtone.llm.pii.detector import PiiDetector
+from filingtone.llm.quality import classifier as quality
+from filingtone.llm.search.index import LexicalIndex
 from filingtone.llm.simhash import near_copies
 from filingtone.llm.substring_dedup import remove_repeats
 from filingtone.llm.toxicity import THRESHOLD, ToxicityModel
@@ -19,8 +22,10 @@ from filingtone.llm.url_filter import Rule, judge_urls, path_of
 from filingtone.operators.joins import lookup_join
 from filingtone.sources.tables import Tables
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOXICITY_TEST_FOLD = 2
+QUALITY_TEST_FOLD = 1
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -129,3 +134,24 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, by trees that never saw the labels of the held-out third."""
+    tables, held_out = Tables(spark, data_dir), _fold(3).eqNullSafe(QUALITY_TEST_FOLD)
+    model = quality.QualityModel.fit(tables["documents"], tables["labels"].where(~held_out))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
+    return model.score(tables["documents"]).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how its byte-level and SentencePiece tokens link up, and the digest of their groups."""
+    alignment = align_tokenizers(Tables(spark, data_dir)["documents"], BYTE_TOKENIZER, PIECE_MODEL)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.documents(as_text=True).withColumn("groups_sha256", digest).drop("groups")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    tables = Tables(spark, data_dir)
+    return LexicalIndex.build(tables["documents"]).search(tables["benchmark"], k=10)

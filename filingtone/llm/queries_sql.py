@@ -52,3 +52,24 @@ SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix))
 FROM parts JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
 GROUP BY ALL
 """
+
+LEXICAL_SEARCH_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents WHERE len(words) > 0),
+corpus AS (SELECT count(*) AS n_documents, sum(len(words))::BIGINT AS n_terms FROM texts),
+counts AS (
+    SELECT doc_id, n, term, count(*) AS tf
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS term FROM texts) GROUP BY ALL
+),
+impacts AS (
+    SELECT doc_id, term,
+        floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_documents // n_terms)) AS impact
+    FROM counts, corpus
+),
+items AS (SELECT DISTINCT item_id, unnest({_WORDS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * impact)::BIGINT AS score FROM items JOIN impacts USING (term) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
