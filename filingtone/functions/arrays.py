@@ -1,7 +1,8 @@
 """Array helpers that keep the work on one document inside its row."""
 
 import json
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,20 @@ def literal(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def looked_up(table: Mapping[str, object], kind: str, key: Column) -> Column:
+    """The value, of the SQL type ``kind``, that a constant table has for a key; null without one.
+
+    Spark would search a map from the front, so the table is cut into short lists, of which the key's CRC-32 picks one.
+    """
+    buckets = [{} for _ in range(len(table) // 2 + 1)]
+    for name, value in table.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    number = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+    keys = literal([list(bucket) for bucket in buckets], "array<array<string>>")[number]
+    values = literal([list(bucket.values()) for bucket in buckets], f"array<array<{kind}>>")[number]
+    return F.get(values, F.array_position(keys, key).cast("int") - 1)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,12 +1,12 @@
 """HTML to plain text. The input may be a slice that starts or ends in the middle of a tag."""
 
 from functools import reduce
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingtone.functions.arrays import let, literal
+from filingtone.functions.arrays import let, looked_up
 from filingtone.functions.text import collapse_spaces, strip
 
 # A tag that is never closed is text up to the end. The last group keeps it, so that it is searched only once.
@@ -38,9 +38,7 @@ def _windows_1252(code: int) -> str:
 _WINDOWS_CODES = range(128, 160)
 _WINDOWS_CHARACTERS = "".join(map(_windows_1252, _WINDOWS_CODES))
 
-# Spark searches a map from the front, so the short list of HTML 4 names precedes the long one of HTML 5.
-_ENTITY_NAMES = ["amp", *name2codepoint, *(name[:-1] for name in html5 if name.endswith(";"))]
-_NAMED_ENTITIES = {name: html5[f"{name};"] for name in _ENTITY_NAMES}
+_NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 
 def _character(code: Column) -> Column:
@@ -57,7 +55,7 @@ def _entity_text(entity: Column) -> Column:
         F.regexp_extract(entity, _DECIMAL_ENTITY, 1).try_cast("int"),
         F.conv(F.regexp_extract(entity, _HEX_ENTITY, 1), 16, 10).try_cast("int"),
     )
-    by_name = F.try_element_at(literal(_NAMED_ENTITIES, "map<string,string>"), entity)
+    by_name = looked_up(_NAMED_ENTITIES, "string", entity)
     return F.when(entity.startswith("#"), let(code, _character)).otherwise(by_name)
 
 
