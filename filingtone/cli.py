@@ -8,23 +8,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingtone.jobs.chain import run_chain
 from filingtone.jobs.cohort import build_cohort
 from filingtone.jobs.companies import CompanyList, apply_answers, link_lists, merge_keyed_lists, resolve_list
-from filingtone.jobs.features import PARALLEL_BATCHES, run_features, score_company
-from filingtone.jobs.filings import extract_sections, load_archive, load_index
+from filingtone.jobs.features import BATCHES_PER_WAVE, run_features, score_company
+from filingtone.jobs.filings import extract_bodies, extract_sections, load_archive, load_index, store_filings
 from filingtone.jobs.inputs import read_input
 from filingtone.jobs.panel import reshape_export
 from filingtone.jobs.results import consolidate_folder, refresh_exclusions
 from filingtone.jobs.watchlist import build_watchlist
 from filingtone.models.transformer import onnx_models, transformer_tone_scores
-from filingtone.operators.filing_index import annual_reports
+from filingtone.operators.column_types import describe_columns
 from filingtone.operators.lexicon import category_flags
 from filingtone.operators.scoring import Scorer, weight_models
 from filingtone.plans.catalog import named_queries
 from filingtone.session import build_session
+from filingtone.sources.csv_files import load_csv
 from filingtone.sources.filesystem import require_apart
+from filingtone.sources.filings import Filings, index_path, open_index
 from filingtone.sources.lexicon_file import read_lexicon
-from filingtone.sources.stored import write_table
+from filingtone.sources.stored import is_finished, save_table, write_table
 from filingtone.sources.tables import Tables
 from filingtone.streaming.filings import ArrivalJob, FeatureJob, IndexJob, arrival_events
 from filingtone.streaming.results import ResultJob
@@ -41,8 +44,12 @@ def _scorer(tables: Tables, args: Namespace) -> Scorer:
     return Scorer(_flags(tables, args), models)
 
 
-def _filings(tables: Tables) -> dict[str, DataFrame]:
-    return {"index_files": tables["submission_files"], "downloads": tables["raw_filings"]}
+def _filings(spark: SparkSession, args: Namespace) -> Filings:
+    return Filings.open(Tables(spark, args.store or args.data))
+
+
+def _companies(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return read_input(spark, path, "cik string") if path else None
 
 
 def _lists(args: Namespace) -> tuple[CompanyList, CompanyList]:
@@ -82,28 +89,54 @@ def index(spark: SparkSession, args: Namespace) -> None:
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Load the new and changed submissions of an archive into a data folder."""
-    load_archive(spark, args.input, Tables(spark, args.data).path("raw_filings"))
+    """Load the new and changed submissions of an archive into a data folder. Load its index first."""
+    tables = Tables(spark, args.data)
+    stored_index = open_index(tables) if is_finished(spark, index_path(tables)) else None
+    load_archive(spark, args.input, tables.path("raw_filings"), stored_index)
+
+
+def store(spark: SparkSession, args: Namespace) -> None:
+    """Lay out a data folder's index files and downloads by year and company, for the --store of other commands."""
+    tables = Tables(spark, args.data)
+    store_filings(tables["submission_files"], tables["raw_filings"], args.output)
+
+
+def bodies(spark: SparkSession, args: Namespace) -> None:
+    """Save the unchanged annual reports that the companies in a file's cik column filed in a range of years."""
+    extract_bodies(_filings(spark, args), _companies(spark, args.input), args.start_year, args.end_year, args.output)
 
 
 def sections(spark: SparkSession, args: Namespace) -> None:
     """Extract the sections of annual reports as plain text."""
-    companies = read_input(spark, args.companies, "cik string") if args.companies else None
-    years = {"start_year": args.start_year, "end_year": args.end_year}
-    extract_sections(**_filings(Tables(spark, args.data)), output=args.output, companies=companies, **years)
+    companies = _companies(spark, args.companies)
+    extract_sections(_filings(spark, args), args.output, companies, args.start_year, args.end_year)
 
 
 def features(spark: SparkSession, args: Namespace) -> None:
     """Score the annual reports of a panel in batches. Run it again on the same output to resume."""
+    inputs = {"filings": _filings(spark, args), "scorer": _scorer(Tables(spark, args.data), args)}
+    pace = {"pieces_per_step": args.pieces_per_step, "batches_per_wave": args.batches_per_wave}
+    run_features(args.input, args.output, args.exclude, **inputs, **pace)
+
+
+def chain(spark: SparkSession, args: Namespace) -> None:
+    """Run resolve, reshape, features and consolidate in a row, from the vendor's export to one feature table."""
     tables = Tables(spark, args.data)
-    pace = {"pieces_per_step": args.pieces_per_step, "parallel_batches": args.parallel_batches}
-    run_features(args.input, args.output, args.exclude, **_filings(tables), scorer=_scorer(tables, args), **pace)
+    inputs = {"filings": _filings(spark, args), "scorer": _scorer(tables, args)}
+    run_chain(args.input, args.output, directory=tables["company_directory"], **inputs)
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Save CSV files that have no schema as a typed Parquet table, and print a JSON line on each column."""
+    require_apart(spark, args.output, args.input)
+    for line in describe_columns(save_table(load_csv(spark, args.input), args.output)).toJSON().collect():
+        print(line)
 
 
 def company(spark: SparkSession, args: Namespace) -> None:
     """Print the features of one company's annual reports as JSON lines."""
-    tables = Tables(spark, args.data)
-    rows = score_company(args.cik, args.start_year, args.end_year, **_filings(tables), scorer=_scorer(tables, args))
+    inputs = {"filings": _filings(spark, args), "scorer": _scorer(Tables(spark, args.data), args)}
+    rows = score_company(args.cik, args.start_year, args.end_year, **inputs)
     # A company has at most one annual report per day.
     for line in rows.orderBy("date").toJSON().collect():
         print(line)
@@ -146,7 +179,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             job = ArrivalJob(spark, args.output)
             source = arrival_events(landing("submission_files"), landing("raw_filings"))
         case "features":
-            job = FeatureJob(spark, args.output, annual_reports(tables["submission_files"]), _scorer(tables, args))
+            job = FeatureJob(spark, args.output, open_index(tables).reports(), _scorer(tables, args))
             source = landing("raw_filings")
         case "results":
             job, source = ResultJob(spark, args.output), landing("result_files")
@@ -178,6 +211,7 @@ ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": ["index", "arrivals", "features", "results", "monthly-tone", "alerts"]},
     "--data": {"required": True, "help": "the folder of the input tables"},
+    "--store": {"help": "a folder that the command store wrote, in place of the data folder's index and archive"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--artifacts": {"help": "where the query puts the tables or model that it saves besides its result"},
     "--name-column": {"choices": ["ragione_sociale", "name_corp"], "default": "ragione_sociale"},
@@ -187,7 +221,7 @@ ARGUMENTS = {
     "--end-year": {"type": int, "help": "the last filing year"},
     "--exclude": {"help": "a file with the cik_code of companies that are already analysed"},
     "--pieces-per-step": {"type": int, "help": "save after so many pieces of five companies, not only after a batch"},
-    "--parallel-batches": {"type": int, "default": PARALLEL_BATCHES, "help": "how many batches are scored at once"},
+    "--batches-per-wave": {"type": int, "default": BATCHES_PER_WAVE, "help": "how many batches are saved together"},
     "--lexicon": {"help": "a word list as CSV, in place of the table tone_lexicon"},
     "--models": {"help": "a folder with the ONNX models finbert and polarity, in place of the table tone_weights"},
     "--across-files": {"action": "store_true", "help": "also remove rows that different data sets share"},
@@ -203,9 +237,13 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     reshape: "input --output --rejects",
     index: "input --data",
     archive: "input --data",
-    sections: "--data --output --companies --start-year --end-year",
-    features: "input --data --output --exclude --pieces-per-step --parallel-batches --lexicon --models",
-    company: "cik --data --start-year --end-year --lexicon --models",
+    store: "--data --output",
+    bodies: "input --data --store --output --start-year --end-year",
+    sections: "--data --store --output --companies --start-year --end-year",
+    features: "input --data --store --output --exclude --pieces-per-step --batches-per-wave --lexicon --models",
+    chain: "input --data --store --output --lexicon --models",
+    load: "input --output",
+    company: "cik --data --store --start-year --end-year --lexicon --models",
     cohort: "--data --output --lexicon --models",
     watchlist: "input --data --output",
     chunks: "input --data --output",

@@ -36,6 +36,12 @@ def submission_file_path(cik: Column | str, accession_number: Column | str) -> C
     return F.format_string("%s/%s/%s.txt", cik, F.replace(accession_number, F.lit("-")), accession_number)
 
 
+def accession_year(accession_number: Column | str) -> Column:
+    """The year in which an accession number was issued, usually that of the filing. Electronic filing began in 1993."""
+    digits = F.regexp_extract(accession_number, r"-(\d\d)-", 1).try_cast("int")
+    return 1993 + F.pmod(digits - 93, F.lit(100))
+
+
 def year_start(year: Column | str) -> Column:
     """1 January of a year."""
     return F.make_date(year, F.lit(1), F.lit(1))

@@ -4,14 +4,13 @@ Everything here works inside one row, so a submission of several megabytes is ne
 or per heading.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import all_but_last, let
 from filingtone.functions.cells import blank_to_null
-from filingtone.functions.markup import plain_text
 from filingtone.functions.text import SPACE, WORD_CHARACTERS, strip
 from filingtone.layout import SECTIONS
 
@@ -52,29 +51,19 @@ def is_annual_report(document: Column) -> Column:
     return document_type(document).eqNullSafe(MAIN_TYPE)
 
 
-def _last_report(blocks: Column) -> Column:
-    return F.try_element_at(F.filter(blocks, is_annual_report), F.lit(-1))
-
-
 def main_document(submission: Column | str) -> Column:
     """A submission's last document of type 10-K, or null."""
-    return _last_report(documents(submission))
-
+    return F.try_element_at(F.filter(documents(submission), is_annual_report), F.lit(-1))
 
-def examine(submission: Column | str, **derive: Callable[[Column], Column]) -> Column:
-    """A struct of ``reason`` and what each of ``derive`` makes of the main document, which is sought only once.
-
-    The reason is ``no_documents`` or ``no_main_document`` for a text that can't be cut into sections, else null.
-    """
 
-    def from_blocks(blocks: Column) -> Column:
-        def from_report(report: Column) -> Column:
-            reason = F.when(F.size(blocks) == 0, "no_documents").when(report.isNull(), "no_main_document")
-            return F.struct(reason.alias("reason"), *(make(report).alias(name) for name, make in derive.items()))
+def defect(submission: Column | str) -> Column:
+    """``no_documents`` or ``no_main_document`` for a text that can't be cut into sections, else null."""
 
-        return F.when(blocks.isNotNull(), let(_last_report(blocks), from_report))
+    def of_blocks(blocks: Column) -> Column:
+        lacks_report = ~F.exists(blocks, is_annual_report)
+        return F.when(F.array_size(blocks) == 0, "no_documents").when(lacks_report, "no_main_document")
 
-    return let(documents(submission), from_blocks)
+    return let(documents(submission), of_blocks)
 
 
 def passages(document: Column | str, items: Sequence[str] = SECTIONS) -> Column:
@@ -128,12 +117,3 @@ def section_slices(document: Column | str, items: Sequence[str] = SECTIONS) -> C
         )
 
     return let(passages(document, items), sections)
-
-
-def section_texts(document: Column) -> Column:
-    """A document's five scored sections in order, as ``array<struct<section_name, section_text>>``."""
-
-    def converted(part: Column) -> Column:
-        return F.struct(part["section_name"].alias("section_name"), plain_text(part["html"]).alias("section_text"))
-
-    return F.transform(section_slices(document), converted)

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.cells import amount
 from filingtone.layout import FEATURE_COLUMNS
-from filingtone.operators.bodies import locate_bodies, readable
+from filingtone.operators.bodies import readable
 from filingtone.operators.companies import resolve_lists
 from filingtone.operators.features import report_features
-from filingtone.operators.filing_index import FILING_KEYS, annual_reports
-from filingtone.operators.joins import asof_join, lookup_join, select_rows
+from filingtone.operators.filing_index import FILING_KEYS
+from filingtone.operators.joins import asof_join, lookup_join
 from filingtone.operators.reshape import first_by_year
 from filingtone.operators.scoring import Scorer
+from filingtone.operators.sections import cut_sections
+from filingtone.sources.filings import Filings
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
-from filingtone.workspace import materialize, materialize_table
+from filingtone.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,30 +28,34 @@ def _resolved_lists(tables: Tables) -> list[DataFrame]:
     return resolve_lists(lists, tables["company_directory"])
 
 
-def _earlier_reports(tables: Tables, failures: DataFrame, with_sections: bool = False) -> DataFrame:
-    """The located reports that precede some failure of their company. No other body is parsed."""
+def _earlier_reports(filings: Filings, failures: DataFrame) -> DataFrame:
+    """The located reports that precede some failure of their company."""
     last = failures.groupBy("cik").agg(F.max("date_filed").alias("date_filed"))
-    reports = annual_reports(tables["submission_files"]).join(last, "cik").where("filing_date < date_filed")
-    return locate_bodies(reports.select(*FILING_KEYS, "filing_date"), tables["raw_filings"], with_sections)
+    reports = filings.index.reports().join(last, "cik").where("filing_date < date_filed")
+    return filings.archive.locate(reports.select(*FILING_KEYS, "filing_date"))
 
 
 def build_cohort(tables: Tables, scorer: Scorer, output: str) -> DataFrame:
     """Save and return one row per case that links to the financial list by name and has an earlier report.
 
-    Cases and financial rows are each reduced per company before they meet, so no pairs are formed.
+    Cases and financial rows are each reduced per company before they meet, so no pairs are formed. Only the last
+    report before each case is cut and scored.
     """
     cases, financials = (rows.dropna(subset="cik") for rows in _resolved_lists(tables))
     failures = cases.select("cik", "date_filed").dropna().distinct().join(financials.select("cik").distinct(), "cik")
     failures = materialize(failures)
 
-    reports = readable(_earlier_reports(tables, failures, with_sections=True))
-    reports = materialize_table(reports.select("cik", "filing_date", "download_id", "sections"))
+    filings = Filings.open(tables)
+    reports = materialize(readable(_earlier_reports(filings, failures)))
+    keys = ["cik", "filing_date", "download_id"]
     assets = first_by_year(financials, ["cik"], amount, ["totale_attivo"]).toDF("cik", "assets_year", "assets")
-    with_report = asof_join(failures, reports.drop("sections"), ["cik"], "date_filed", "filing_date", strict=True)
+    with_report = asof_join(failures, reports.select(*keys), ["cik"], "date_filed", "filing_date", strict=True)
     with_report = with_report.dropna(subset="download_id").withColumn("case_year", F.year("date_filed"))
     members = materialize(asof_join(with_report, assets, ["cik"], "case_year", "assets_year", strict=True))
 
-    features = members.join(report_features(select_rows(reports, members, "download_id"), scorer), "download_id")
+    last = materialize(reports.join(members.select("download_id").distinct(), "download_id"))
+    sections = cut_sections(filings.archive.bodies(last))
+    features = members.join(report_features(last.select(*keys), sections, scorer), "download_id")
     cohort = lookup_join(cases, features, ["cik", "date_filed"])
     return save_table(cohort.select("case_id", "date_filed", "assets_year", "assets", *FEATURE_COLUMNS), output)
 
@@ -65,7 +71,7 @@ def trace_cases(tables: Tables) -> DataFrame:
     # A company has one report per day, so the calendar bounds this window.
     so_far = Window.partitionBy("cik").orderBy("filing_date")
     counts = F.count("*").over(so_far), F.count_if(F.col("reason").isNull()).over(so_far)
-    history = _earlier_reports(tables, failures).select("cik", "filing_date", *counts)
+    history = _earlier_reports(Filings.open(tables), failures).select("cik", "filing_date", *counts)
     history = history.toDF("cik", "filing_date", "n_reports", "n_readable")
     before = asof_join(failures, history, ["cik"], "date_filed", "filing_date", strict=True)
 

@@ -17,16 +17,21 @@ from filingtone.workspace import materialize
 
 @dataclass(frozen=True)
 class CompanyList:
-    """A file of companies, the column with their names, and the types of any columns that aren't text."""
+    """A file of companies, the column with their names, and the types of any columns that aren't text.
+
+    ``row_id`` names a column with the file order, which is added if the file lacks it.
+    """
 
     path: str
     name_column: str
     typed_columns: str = ""
+    row_id: str | None = None
 
     def read(self, spark: SparkSession, *text_columns: str) -> DataFrame:
         """The list, which must have its name column, its typed columns and ``text_columns``."""
         declared = [f"{name} string" for name in (self.name_column, *text_columns)]
-        return read_input(spark, self.path, ", ".join(filter(None, [*declared, self.typed_columns])))
+        ddl = ", ".join(filter(None, [*declared, self.typed_columns]))
+        return read_input(spark, self.path, ddl, row_id=self.row_id)
 
 
 def _save(companies: DataFrame, path: str) -> DataFrame:

@@ -1,211 +1,126 @@
-"""The feature job: from a company-year panel to one wide row of text features per annual report."""
+"""The feature job: from a company-year panel to one wide row of text features per annual report.
 
-import logging
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+Downloads are chosen among rows without text. A body is cut in the task that reads it, and a section is scored in the
+task that holds it, so only numbers are shuffled.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
-from itertools import groupby, islice
-from typing import NamedTuple
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtone.functions.keys import batch_label, canonical_cik, index_file_name
+from filingtone.functions.keys import canonical_cik
+from filingtone.jobs.feature_run import FeatureRun, Manifest
 from filingtone.jobs.inputs import read_input
 from filingtone.jobs.threads import concurrently
-from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, SECTIONS
-from filingtone.operators.bodies import choose_bodies, examine_downloads, locate_bodies, readable, rejected
-from filingtone.operators.features import report_features, widen
-from filingtone.operators.filing_index import FILING_KEYS, annual_reports
-from filingtone.operators.panel import BATCH_SIZE, company_batches, exclusion_flags, in_panel_years
+from filingtone.operators.bodies import readable, rejected
+from filingtone.operators.digests import table_digest
+from filingtone.operators.features import report_features
+from filingtone.operators.filing_index import FILING_KEYS
+from filingtone.operators.panel import BATCH_SIZE, company_batches, exclusion_flags, panel_years
 from filingtone.operators.scoring import Scorer
-from filingtone.sources.batches import read_batches
-from filingtone.sources.csv_files import write_csv
-from filingtone.sources.filesystem import exists, is_folder
-from filingtone.sources.stored import VersionedTable, is_finished, write_table
-from filingtone.sources.tables import small_table
+from filingtone.operators.sections import cut_sections
+from filingtone.sources.archive import Archive
+from filingtone.sources.filesystem import exists, is_folder, mark
+from filingtone.sources.filings import Filings
+from filingtone.sources.index import Index
+from filingtone.sources.stored import save_parts, save_table, write_table
 from filingtone.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 PANEL_COLUMNS = "cik_extracted string, ultimo_anno_disp int, fiscal_year int"
-PIECE_SIZE = 5
-PARALLEL_BATCHES = 16
-
-_PLAN = (
-    "cik string, accession_number string, filing_date date, piece bigint, download_id bigint, reason string, "
-    "attempts bigint, sections array<struct<section_name: string, section_text: string>>, batch bigint"
-)
-_PIECES = "piece bigint, batch bigint, dataset string, n_companies bigint, listed bigint, saved bigint, rejected bigint"
-_LEDGER = f"{_PIECES}, total_words bigint, step bigint, published boolean"
-
-
-class Step(NamedTuple):
-    """Pieces of one batch that are scored, saved and recorded together."""
-
-    batch: int
-    dataset: str
-    pieces: range
-    begins_batch: bool
-    ends_batch: bool
-
-    def selects(self) -> Column:
-        """Whether a row with ``batch`` and ``piece`` belongs to this step."""
-        in_batch = F.col("batch") == self.batch
-        if self.begins_batch and self.ends_batch:
-            return in_batch
-        return in_batch & F.col("piece").between(self.pieces[0], self.pieces[-1])
-
-
-@dataclass(frozen=True)
-class FeatureRun:
-    """The output folder of a feature run.
-
-    The first start reads the archive once. It stores each report with its cut sections in ``plan``, by batch, those
-    that can't be scored in ``rejected``, and the ``pieces`` of five companies. Later starts need only these, so a
-    changed archive can't alter the run. ``results`` gets one CSV result per finished batch, and ``partial`` the rows
-    of steps that are shorter than a batch. A piece is finished only once ``progress`` names it.
-    """
+BATCHES_PER_WAVE = 50
 
-    spark: SparkSession
-    folder: str
-
-    @property
-    def results_folder(self) -> str:
-        """The folder of the labelled CSV results."""
-        return f"{self.folder}/results"
-
-    @property
-    def _progress(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/progress")
-
-    def _read(self, schema: str, *paths: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
-
-    def _recorded(self) -> DataFrame:
-        return self._read(_LEDGER, *map(self._progress.path, self._progress.versions()))
-
-    def _partial_path(self, first_piece: int) -> str:
-        return f"{self.folder}/partial/{first_piece}"
-
-    def _partial_rows(self, recorded: DataFrame) -> DataFrame:
-        paths = (self._partial_path(step) for (step,) in recorded.select("step").distinct().collect())
-        return self._read(FEATURE_SCHEMA.toDDL(), *paths)
-
-    def is_planned(self) -> bool:
-        """Whether an earlier start has fixed what this run is to do."""
-        return is_finished(self.spark, f"{self.folder}/pieces")
-
-    def plan(self) -> DataFrame:
-        """The run's reports with their ``batch``, ``piece`` and ``sections``, or the ``reason`` why they have none."""
-        return self._read(_PLAN, f"{self.folder}/plan")
-
-    def pieces(self) -> DataFrame:
-        """What each piece holds, whether or not it is finished."""
-        return self._read(_PIECES, f"{self.folder}/pieces")
-
-    def save_plan(self, companies: DataFrame, located: DataFrame) -> None:
-        """Fix the run's work, given its companies with their ``dataset`` and their located reports."""
-        write_table(located, f"{self.folder}/plan", "batch")
-        write_table(rejected(self.plan()), f"{self.folder}/rejected")
-        members = companies.unionByName(self.plan().drop("sections"), allowMissingColumns=True)
-        pieces = members.groupBy("piece", "batch").agg(
-            F.max("dataset").alias("dataset"),
-            F.count("dataset").alias("n_companies"),
-            F.count("filing_date").alias("listed"),
-            (F.count("filing_date") - F.count("reason")).alias("saved"),
-            F.count("reason").alias("rejected"),
-        )
-        write_table(pieces, f"{self.folder}/pieces")
-
-    def pending_steps(self, pieces_per_step: int | None) -> Iterator[Step]:
-        """The steps that are left, in order. The steps of a batch finish in that order too."""
-        pieces = self.pieces().join(self._recorded().select("piece", "step"), "piece", "left")
-        next_piece = F.min(F.when(F.col("step").isNull(), F.col("piece")))
-        batches = pieces.groupBy("batch", "dataset").agg(F.min("piece"), next_piece, F.max("piece") + 1).dropna()
-        for batch, dataset, first, resume_at, end in sorted(batches.collect()):
-            for start in range(resume_at, end, pieces_per_step or end):
-                stop = min(start + (pieces_per_step or end), end)
-                yield Step(batch, dataset, range(start, stop), start == first, stop == end)
-
-    def _store_rows(self, step: Step, features: DataFrame) -> None:
-        if not step.ends_batch:
-            write_table(features, self._partial_path(step.pieces.start))
-            return
-        if not step.begins_batch:
-            features = features.union(self._partial_rows(self._recorded().where(F.col("batch") == step.batch)))
-        write_csv(features, f"{self.results_folder}/dataset={step.dataset}")
-
-    def save_step(self, step: Step, rows: DataFrame) -> None:
-        """Store a step's wide rows, publish its batch if that is now whole, and only then record its pieces."""
-        words = F.expr(" + ".join(f"coalesce({section}_word_count, 0)" for section in SECTIONS))
-        _, totals, pieces = concurrently(
-            lambda: self._store_rows(step, rows.selectExpr(*FEATURE_COLUMNS)),
-            lambda: dict(rows.groupBy("piece").agg(F.sum(words)).collect()),
-            self.pieces().where(step.selects()).collect,
-        )
-        entries = [(*piece, totals.get(piece.piece, 0), step.pieces.start, step.ends_batch) for piece in pieces]
-        self._progress.write(small_table(self.spark, entries, _LEDGER).coalesce(1), step.pieces.start)
-        log.info("Saved pieces %d to %d of %s.", step.pieces[0], step.pieces[-1], self.folder)
-
-    def ledger(self) -> DataFrame:
-        """Each finished piece with its companies, its listed, saved and rejected reports, and their words."""
-        return self._recorded().drop("dataset", "step", "published")
-
-    def results(self) -> DataFrame:
-        """The 68 feature columns of the finished pieces, whether or not their batch is finished."""
-        recorded = self._recorded()
-        published = recorded.where("published").select("dataset")
-        rows = self._partial_rows(recorded.join(published, "dataset", "left_anti"))
-        if not exists(self.spark, self.results_folder):
-            return rows
-        saved = read_batches(self.spark, self.results_folder)
-        return rows.unionByName(saved.join(published, "dataset", "left_semi").drop("dataset"))
-
-    def rejected(self) -> DataFrame:
-        """The reports that can't be scored, with the reason."""
-        return self.spark.read.parquet(f"{self.folder}/rejected")
-
-
-def wanted_reports(panel: DataFrame, index_files: DataFrame, analyzed: DataFrame | None) -> DataFrame:
-    """The annual reports of the panel's years, less the excluded ones."""
-    reports = in_panel_years(annual_reports(index_files), panel)
+_CUT_SECTIONS = "download_id bigint, number bigint, section_name string, section_text string"
+
+
+def wanted_reports(index: Index, years: list[int], panel: DataFrame, analyzed: DataFrame | None) -> DataFrame:
+    """The annual reports of the panel's ``years``, less the excluded ones."""
+    reports = index.reports(min(years, default=None), max(years, default=None))
+    reports = reports.withColumn("fiscal_year", F.year("filing_date")).where(F.col("fiscal_year").isin(years))
     if analyzed is not None:
         excluded = exclusion_flags(panel, analyzed).where(~F.col("run_analysis"))
-        reports = reports.withColumn("fiscal_year", F.year("filing_date"))
         reports = reports.join(excluded, ["cik", "fiscal_year"], "left_anti")
     return reports.select(*FILING_KEYS, "filing_date")
 
 
-def _companies(panel: DataFrame, batch_size: int) -> DataFrame:
-    """The work list's companies with ``piece`` and ``batch``. A panel without any year has none."""
-    piece_size = math.gcd(batch_size, PIECE_SIZE)
-    pieces = company_batches(panel, piece_size).withColumnRenamed("batch", "piece")
-    companies = materialize(pieces.withColumn("batch", F.floor(F.col("piece") * piece_size / batch_size)))
-    return companies.where(companies.where(F.size("own_years") > 0).exists()).select("cik", "piece", "batch")
-
-
 def _input_name(spark: SparkSession, path: str) -> str:
     """A table or a folder of parts goes by the name of the CSV file that it stands for."""
     name = path.rstrip("/").rpartition("/")[2]
     return f"{name.partition('.')[0]}.csv" if name.endswith(".parquet") or is_folder(spark, path) else name
 
 
-def _take_steps(run: FeatureRun, steps: list[Step], scorer: Scorer, parallel_batches: int) -> None:
-    """One plan serves all steps: a step's filter reaches the scan, which then opens only its batch."""
-    by_batch = [list(own) for _, own in groupby(steps, lambda step: step.batch)]
-    n_tasks = math.ceil(run.spark.sparkContext.defaultParallelism / min(parallel_batches, len(by_batch)))
-    keys, reports = ["batch", "piece", "download_id"], readable(run.plan())
-    sections = reports.select(*keys, F.inline("sections")).repartition(2 * n_tasks, "download_id")
-    rows = widen(reports.select(*keys, "cik", "filing_date"), scorer.section_metrics(sections), keys)
+def _digests(panel: DataFrame, analyzed: DataFrame | None, scorer: Scorer) -> dict[str, str | None]:
+    """What a run's results depend on beyond its plan. The order of rows and further columns don't count."""
+    return {
+        "scorer": scorer.digest(),
+        "panel": table_digest(panel.select("cik_extracted", "ultimo_anno_disp", "fiscal_year")),
+        "exclusions": None if analyzed is None else table_digest(analyzed.select("cik_code")),
+    }
+
+
+def _plan(run: FeatureRun, panel: DataFrame, analyzed: DataFrame | None, filings: Filings) -> int:
+    """Store the plan and the rejected reports, and return the number of companies; none if the panel has no year."""
 
-    def finish(batch: list[Step]) -> None:
-        for step in batch:
-            run.save_step(step, materialize(rows.where(step.selects()).hint("rebalance")))
+    def listed() -> tuple[DataFrame, bool]:
+        # Years that no date has are folded onto the two ends, so at most ten thousand are fetched.
+        years = panel_years(panel).selectExpr("greatest(0, least(year, 10000))").distinct().collect()
+        reports = wanted_reports(filings.index, [year for (year,) in years if 0 < year < 10000], panel, analyzed)
+        return materialize(reports), bool(years)
 
-    concurrently(*(partial(finish, batch) for batch in by_batch), at_most=parallel_batches)
+    def numbered() -> tuple[DataFrame, int]:
+        companies = materialize(company_batches(panel, 1).select("cik", F.col("batch").alias("number")))
+        return companies, companies.count()
+
+    (reports, has_years), (companies, n_companies) = concurrently(listed, numbered)
+    plan = save_table(filings.archive.locate(reports.join(companies, "cik")), f"{run.folder}/plan")
+    write_table(rejected(plan), f"{run.folder}/rejected")
+    return n_companies * has_years
+
+
+def _require_same_inputs(run: FeatureRun, given: dict, archive: Archive) -> None:
+    changed = [name for name, value in given.items() if getattr(run.manifest, name) != value]
+    if not readable(run.plan()).join(archive.keys(), ["download_id", *FILING_KEYS], "left_anti").isEmpty():
+        changed.append("downloads")
+    if changed:
+        raise ValueError(f"The run in {run.folder} was started with other inputs: {', '.join(changed)}.")
+
+
+def _cut_ahead(run: FeatureRun, plan: DataFrame, archive: Archive, first_piece: int) -> Callable[[range], DataFrame]:
+    """Cut all reports that are left into a folder per wave, and return the reader of a step's sections.
+
+    Every wave has companies all over the archive, so without this each would scan all of it. A slice of the archive
+    that an earlier start has finished isn't read again.
+    """
+    spark, manifest, folders = run.spark, run.manifest, []
+    left = readable(plan).where(manifest.selects(range(first_piece, manifest.n_pieces)))
+    left = left.withColumn("wave", F.floor(manifest.piece() / manifest.pieces_per_wave))
+    for name, reports in archive.slices(left).items():
+        folders.append(folder := f"{run.folder}/sections/{name}")
+        if not exists(spark, f"{folder}/_CUT"):
+            bodies = (part.drop(*FILING_KEYS) for part in archive.bodies_with(reports, "wave", "number"))
+            save_parts([cut_sections(part).sortWithinPartitions("wave", "number") for part in bodies], folder, "wave")
+            mark(spark, f"{folder}/_CUT")
+
+    def sections(step: range) -> DataFrame:
+        paths = (f"{folder}/wave={step.start // manifest.pieces_per_wave}" for folder in folders)
+        wave = spark.read.schema(_CUT_SECTIONS).parquet(*(path for path in paths if exists(spark, path)))
+        return wave.where(manifest.selects(step))
+
+    return sections
+
+
+def _take_steps(run: FeatureRun, steps: list[range], archive: Archive, scorer: Scorer) -> None:
+    """A single step scores its bodies straight from the archive."""
+    plan = run.plan()
+    is_cut_ahead = len(steps) > 1 or exists(run.spark, f"{run.folder}/sections")
+    stored = _cut_ahead(run, plan, archive, steps[0].start) if is_cut_ahead else None
+    for step in steps:
+        reports = plan.where(run.manifest.selects(step))
+        sections = stored(step) if stored else cut_sections(archive.bodies(readable(reports)))
+        run.record(step, report_features(reports, sections, scorer))
+        run.publish()
 
 
 def run_features(
@@ -213,55 +128,55 @@ def run_features(
     output_folder: str,
     exclusion_file: str | None = None,
     *,
-    index_files: DataFrame,
-    downloads: DataFrame,
+    filings: Filings,
     scorer: Scorer,
     started_at: datetime | None = None,
     batch_size: int = BATCH_SIZE,
+    batches_per_wave: int = BATCHES_PER_WAVE,
     pieces_per_step: int | None = None,
-    parallel_batches: int = PARALLEL_BATCHES,
     max_steps: int | None = None,
 ) -> FeatureRun:
     """Score the annual reports of a panel's companies, and save them in batches of companies.
 
-    Results and progress are saved after every batch, or after every ``pieces_per_step`` pieces of five companies.
-    ``parallel_batches`` are worked on at once to fill the cluster, and ``max_steps`` ends this start early. A start
-    on a folder that already holds a run goes on with that run's plan, and scores only the unrecorded pieces.
+    Results and progress are committed once per wave of batches, which should be large enough to fill the cluster, or
+    after every ``pieces_per_step`` pieces of five companies. ``max_steps`` ends this start early.
+
+    A start on a folder that already holds a run keeps that run's plan, labels and waves, and scores only the
+    unrecorded pieces. It refuses another panel, exclusion list, lexicon, model or batch size, and an archive that has
+    lost a planned download; one that has only grown changes nothing.
     """
-    spark = downloads.sparkSession
-    run = FeatureRun(spark, output_folder)
-    if not run.is_planned():
-        bad_records = f"{output_folder}/bad_records"
-        panel = read_input(spark, panel_file, PANEL_COLUMNS, f"{bad_records}/panel", row_id="row_id")
-        analyzed = exclusion_file and read_input(spark, exclusion_file, "cik_code string", f"{bad_records}/exclusions")
-        label = batch_label(_input_name(spark, panel_file), started_at or datetime.now(), F.col("batch"))
-        companies, reports, _ = concurrently(
-            lambda: _companies(panel, batch_size),
-            lambda: materialize(wanted_reports(panel, index_files, analyzed)),
-            scorer.prepare,
+    if min(batch_size, batches_per_wave, 1 if pieces_per_step is None else pieces_per_step) < 1:
+        raise ValueError("Batches, waves and steps can't be empty.")
+    spark, bad_records = filings.index.rows.sparkSession, f"{output_folder}/bad_records"
+    run, analyzed = FeatureRun(spark, output_folder), None
+    panel = read_input(spark, panel_file, PANEL_COLUMNS, f"{bad_records}/panel", row_id="row_id")
+    if exclusion_file:
+        analyzed = read_input(spark, exclusion_file, "cik_code string", f"{bad_records}/exclusions")
+
+    if run.is_planned():
+        _require_same_inputs(run, _digests(panel, analyzed, scorer) | {"batch_size": batch_size}, filings.archive)
+        run.publish()
+    else:
+        label = _input_name(spark, panel_file), (started_at or datetime.now()).replace(tzinfo=None)
+        n_companies, digests = concurrently(
+            lambda: _plan(run, panel, analyzed, filings), lambda: _digests(panel, analyzed, scorer)
         )
-        located = locate_bodies(reports.join(companies, "cik"), downloads, with_sections=True)
-        run.save_plan(companies.withColumn("dataset", label), located)
+        run.save_manifest(Manifest(*label, n_companies, batch_size, batches_per_wave, **digests))
     if steps := list(islice(run.pending_steps(pieces_per_step), max_steps)):
-        _take_steps(run, steps, scorer, parallel_batches)
+        _take_steps(run, steps, filings.archive, scorer)
     return run
 
 
 def score_company(
-    cik: str,
-    start_year: int | None,
-    end_year: int | None,
-    *,
-    index_files: DataFrame,
-    downloads: DataFrame,
-    scorer: Scorer,
+    cik: str, start_year: int | None, end_year: int | None, *, filings: Filings, scorer: Scorer
 ) -> DataFrame:
     """The wide feature rows of one company's reports of a range of filing years.
 
-    The company is a filter on both scans, so an archive that is sorted or partitioned by it is skipped.
+    The company is a filter on all scans, and of a stored archive only its shelves of those years are opened.
     """
-    key = canonical_cik(F.lit(str(cik)))
-    reports = annual_reports(index_files.where(F.col("file_name") == index_file_name(key)), start_year, end_year)
-    bodies = examine_downloads(downloads.where(F.col("cik") == key), with_sections=True)
-    located = readable(choose_bodies(reports, bodies)).select("cik", "filing_date", "download_id", "sections")
-    return report_features(materialize(located), scorer).drop("download_id")
+    index, archive = filings.of_companies([canonical_cik(F.lit(str(cik)))])
+    located, _ = concurrently(
+        lambda: materialize(readable(archive.locate(index.reports(start_year, end_year)))), scorer.prepare
+    )
+    reports = located.select("cik", "filing_date", "download_id")
+    return report_features(reports, cut_sections(archive.bodies(located)), scorer).drop("download_id")

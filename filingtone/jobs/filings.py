@@ -1,27 +1,29 @@
-"""Loading landed index files and submissions, and extracting the sections of annual reports."""
+"""Storing landed index files and submissions once, and pulling reports or their sections out of them."""
 
 import logging
-from functools import partial, reduce
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.jobs.threads import concurrently
-from filingtone.operators.bodies import choose_bodies, downloads_for, examine_downloads, readable, rejected
-from filingtone.operators.companies import with_valid_cik
-from filingtone.operators.filing_index import FILING_KEYS, annual_reports, build_index, unusable_files
-from filingtone.operators.joins import join_in_ranges, select_rows
-from filingtone.sources.filesystem import exists, require_apart, require_replaceable
-from filingtone.sources.stored import save_table, write_table
-from filingtone.sources.tables import SCHEMAS, small_table
+from filingtone.operators.bodies import readable, rejected
+from filingtone.operators.filing_index import build_index, unusable_files
+from filingtone.operators.sections import cut_sections
+from filingtone.operators.tallies import tallied
+from filingtone.sources.archive import StoredArchive
+from filingtone.sources.filesystem import require_apart
+from filingtone.sources.filings import Filings, index_path
+from filingtone.sources.index import Index, StoredIndex
+from filingtone.sources.stored import save_parts, save_table, write_table
+from filingtone.sources.tables import Tables, small_table
 from filingtone.sources.text_files import read_index_folder, read_new_downloads
-from filingtone.workspace import materialize, materialize_table
 
 log = logging.getLogger(__name__)
 
-# Up to so many companies are also given to the scan as a filter, by which it can skip files.
-_MAX_PUSHED_KEYS = 1000
+_REPORT_COLUMNS = ["cik", "filing_date", "accession_number", "download_id"]
+_SECTION_COLUMNS = ["cik", "filing_date", "section_name", "accession_number", "section_pos", "section_text"]
 
 
 class Extraction(NamedTuple):
@@ -33,28 +35,55 @@ class Extraction(NamedTuple):
 
 
 def load_index(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Load a folder of index files, and return the index.
+    """Load a folder of index files into the data folder ``output``, and return the entries.
 
-    ``output`` gets the ``index``, the unusable files in ``quarantine``, and all files as the input table
+    It gets the stored ``index``, the unusable files in ``quarantine``, and all files as the input table
     ``submission_files.parquet``, so that the many small files are opened only once.
     """
     require_apart(spark, output, folder)
-    files = save_table(read_index_folder(spark, folder), f"{output}/submission_files.parquet")
-    write_table(unusable_files(files), f"{output}/quarantine")
-    return save_table(build_index(files), f"{output}/index")
+    tables = Tables(spark, output)
+    files = save_table(read_index_folder(spark, folder), tables.path("submission_files"))
+    index, _ = concurrently(
+        lambda: StoredIndex.write(build_index(files), index_path(tables)),
+        lambda: write_table(unusable_files(files), f"{output}/quarantine"),
+    )
+    return index.entries()
 
 
-def load_archive(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Add an archive's new and changed files, one per submission, to a ``raw_filings`` table, and return it.
+def load_archive(spark: SparkSession, folder: str, output: str, index: Index | None = None) -> StoredArchive:
+    """Add a folder's new and changed files, one per submission, to a stored archive, and return that.
 
     Rows of earlier loads stay as they are, so a ``download_id`` never comes to mean another text.
     """
     require_apart(spark, output, folder)
-    require_replaceable(spark, output)
-    stored = spark.read.schema(SCHEMAS["raw_filings"]).parquet
-    known = stored(output) if exists(spark, output) else small_table(spark, [], SCHEMAS["raw_filings"])
-    read_new_downloads(folder, known).write.parquet(output, mode="append")
-    return stored(output)
+    return StoredArchive.add(read_new_downloads(folder, StoredArchive.open(spark, output).catalog), output, index)
+
+
+def store_filings(index_files: DataFrame, downloads: DataFrame, output: str) -> Filings:
+    """Store both tables in the folder ``output`` for any later request. A second call adds only new downloads."""
+    tables = Tables(downloads.sparkSession, output)
+    index = StoredIndex.write(build_index(index_files), index_path(tables))
+    return Filings(index, StoredArchive.add(downloads, tables.path("raw_filings"), index))
+
+
+def extract_bodies(
+    filings: Filings,
+    companies: DataFrame | Iterable[str | int],
+    start_year: int | None,
+    end_year: int | None,
+    output: str,
+) -> DataFrame:
+    """Save and return the annual reports that some companies filed in a range of years, with their ``raw_text``.
+
+    ``companies`` are keys in any spelling, or a table with such a ``cik``. The text is that of the current body,
+    unchanged even if it is damaged; it and ``download_id`` are null for a report that has none.
+    """
+    if not isinstance(companies, DataFrame):
+        companies = small_table(filings.index.rows.sparkSession, [(str(cik),) for cik in companies], "cik string")
+    located, archive = filings.request(companies, start_year, end_year)
+    missing = located.where(F.col("download_id").isNull()).withColumn("raw_text", F.lit(None).cast("string"))
+    parts = [missing, *archive.bodies_with(located, "filing_date")]
+    return save_parts([part.select(*_REPORT_COLUMNS, "raw_text") for part in parts], output)
 
 
 def filing_counts(located: DataFrame, start_year: int | None = None, end_year: int | None = None) -> DataFrame:
@@ -72,8 +101,7 @@ def filing_counts(located: DataFrame, start_year: int | None = None, end_year: i
 
 
 def extract_sections(
-    index_files: DataFrame,
-    downloads: DataFrame,
+    filings: Filings,
     output: str,
     companies: DataFrame | None = None,
     start_year: int | None = None,
@@ -81,27 +109,16 @@ def extract_sections(
 ) -> Extraction:
     """Save the plain-text sections of annual reports, the reports that had none to give, and their counts.
 
-    ``companies``, a table with a ``cik`` in any spelling, and the range of filing years narrow the choice.
+    ``companies``, a table with a ``cik`` in any spelling, and the range of filing years narrow the choice. Each
+    chosen body is cut in the task that reads it, and its sections are written once.
     """
-    reports = annual_reports(index_files, start_year, end_year).select(*FILING_KEYS, "filing_date")
-    if companies is not None:
-        keys = materialize(with_valid_cik(companies, "cik").select("cik").distinct())
-        reports = reports.join(keys, "cik", "left_semi")
-        if len(few := [key.cik for key in keys.take(_MAX_PUSHED_KEYS + 1)]) <= _MAX_PUSHED_KEYS:
-            downloads = downloads.where(F.col("cik").isin(few))
-    reports = materialize(reports)
-
-    # The date joins each body where it is read, so the one pass over the archive shuffles no text.
-    dates = downloads_for(reports, downloads).select("download_id", "filing_date")
-    parts = join_in_ranges(downloads.drop("landed_at"), dates, "download_id")
-    examined = reduce(DataFrame.union, (materialize_table(examine_downloads(part, True)) for part in parts))
-    reasons = examined.withColumn("body", F.when(F.col("body").isNotNull(), F.struct("body.reason")))
-    located = materialize(choose_bodies(reports, reasons))
-    current = select_rows(examined, readable(located), "download_id")
-    sections = current.select("*", F.posexplode("body.sections").alias("section_pos", "section")).select(
-        "cik", "filing_date", "section.section_name", "accession_number", "section_pos", "section.section_text"
+    located, archive = filings.request(companies, start_year, end_year)
+    bodies = archive.bodies_with(readable(located), "filing_date")
+    counts, totals = tallied(filing_counts(located, start_year, end_year), saved="n_extracted", rejected="n_rejected")
+    saved = concurrently(
+        lambda: save_parts([cut_sections(part).select(*_SECTION_COLUMNS) for part in bodies], f"{output}/sections"),
+        lambda: save_table(rejected(located), f"{output}/rejected"),
+        lambda: save_table(counts, f"{output}/counts"),
     )
-    tables = Extraction(sections, rejected(located), filing_counts(located, start_year, end_year))._asdict()
-    extraction = Extraction(*concurrently(*(partial(save_table, tables[name], f"{output}/{name}") for name in tables)))
-    log.info("Sections are in %s/sections, and the filings per company in %s/counts.", output, output)
-    return extraction
+    log.info("Sections are in %s/sections, and the filings per company in %s/counts: %s.", output, output, totals())
+    return Extraction(*saved)

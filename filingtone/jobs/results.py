@@ -16,13 +16,14 @@ from filingtone.operators.ordered import with_batches
 from filingtone.operators.panel import BATCH_SIZE
 from filingtone.operators.results import (
     SECTION_RESULT_KEYS,
+    TALLIES,
     distinct_records,
     finished_companies,
-    header_union,
     newest_results,
 )
 from filingtone.operators.scoring import Scorer
 from filingtone.operators.sections import current_sections
+from filingtone.operators.tallies import tallied
 from filingtone.sources.csv_files import save_csv
 from filingtone.sources.filesystem import require_apart
 from filingtone.sources.stored import VersionedTable
@@ -32,36 +33,41 @@ log = logging.getLogger(__name__)
 
 
 class Consolidation(NamedTuple):
-    """The merged table, the number of CSV files read, and the number of rows before repeats were removed."""
+    """The merged table, and the numbers of CSV files, of rows before repeats were removed, and of malformed records."""
 
     rows: DataFrame
     n_files: int
     n_rows: int
+    n_malformed: int
 
 
 def consolidate_folder(spark: SparkSession, folder: str, output: str, across_files: bool = False) -> Consolidation:
     """Merge a folder's CSV files into one CSV table without blank or repeated rows.
 
-    A row that two data sets share is kept for each, or with ``across_files`` only for the first by name.
+    A row that two data sets share is kept for each, or with ``across_files`` only for the first by name. A record
+    with an open quote or another width than its header is merged by the cells that it has, and reported.
     Nothing is written if the folder has no CSV file.
     """
     require_apart(spark, output, folder)
     files = ResultFolder(spark, folder)
-    rows = distinct_records(files.parts(), header_union(files.parts(headers_only=True)), across_files)
-    if not files:
+    rows, n_files = distinct_records(files.named_headers(), files.records(), across_files), files.count_files()
+    if not n_files:
         log.warning("%s holds no CSV file, so nothing was written.", folder)
-        return Consolidation(rows.drop("_copies"), 0, 0)
-    n_rows = rows.agg(F.sum("_copies")).first()[0] or 0
-    merged = save_csv(rows.drop("_copies"), output)
-    log.info("Merged %d files with %d rows, repeats included, into %s.", len(files), n_rows, output)
-    return Consolidation(merged, len(files), n_rows)
+        return Consolidation(rows.drop(*TALLIES), 0, 0, 0)
+    is_kept = ~F.col("_blank")
+    counted, totals = tallied(rows, n_rows=F.when(is_kept, F.col("_copies")), n_malformed="_malformed")
+    merged = Consolidation(save_csv(counted.where(is_kept).drop(*TALLIES), output), n_files, **totals())
+    log.info("Merged %d files with %d rows, repeats included, into %s.", n_files, merged.n_rows, output)
+    if merged.n_malformed:
+        log.warning("%d records in %s don't fit the header of their file.", merged.n_malformed, folder)
+    return merged
 
 
 def refresh_exclusions(spark: SparkSession, folder: str, earlier_list: str, output: str) -> DataFrame:
     """Save and return the companies that ``earlier_list`` or a results folder has, as the next exclusion file."""
     require_apart(spark, output, folder, earlier_list)
-    analyzed = read_input(spark, earlier_list, "cik_code string")
-    return save_csv(finished_companies(ResultFolder(spark, folder).parts(), analyzed), output)
+    analyzed, files = read_input(spark, earlier_list, "cik_code string"), ResultFolder(spark, folder)
+    return save_csv(finished_companies(files.named_headers(), files.records(), analyzed), output)
 
 
 def label_batches(

@@ -3,8 +3,13 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
-def concurrently[T](*tasks: Callable[[], T], at_most: int | None = None) -> list[T]:
-    """The results of the tasks in order. After a failure the running ones end, and those still waiting don't start."""
-    with ThreadPoolExecutor(at_most or len(tasks)) as pool:
-        return list(pool.map(lambda task: task(), tasks))
+
+def concurrently[T](*tasks: Callable[[], T]) -> list[T]:
+    """The results of the tasks in order. Their jobs keep the caller's job group, tags and scheduler pool."""
+    session = SparkSession.active()
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(session)(task)) for task in tasks]
+    return [task.result() for task in running]

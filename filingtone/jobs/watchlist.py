@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtone.functions.arrays import keep_if
+from filingtone.functions.arrays import keep_if, let
+from filingtone.functions.markup import plain_text
+from filingtone.functions.submissions import main_document, section_slices
 from filingtone.functions.text import tokens
 from filingtone.models.text_classifiers import score_filings
-from filingtone.operators.bodies import locate_bodies, readable, rejected
-from filingtone.operators.filing_index import annual_reports
+from filingtone.operators.bodies import readable, rejected
 from filingtone.operators.ordered import Running, with_running
 from filingtone.operators.outcomes import with_outcome
+from filingtone.sources.filings import Filings
 from filingtone.sources.stored import save_table, write_table
-from filingtone.sources.tables import Tables, spread
+from filingtone.sources.tables import Tables
 from filingtone.workspace import materialize_table
 
 _REPORT = ("cik", "filing_date", "accession_number")
@@ -23,15 +25,16 @@ def build_watchlist(tables: Tables, model_path: str, output: str) -> DataFrame:
     ``output`` gets the ``ranking``, which is returned, and the ``rejected`` reports. Nothing is learned here;
     ``failed`` is added afterwards, to judge the ranking by.
     """
-    reports = annual_reports(tables["submission_files"]).select(*_REPORT)
-    located = materialize_table(locate_bodies(reports, tables["raw_filings"], with_sections=True))
+    located, archive = Filings.open(tables).request()
     write_table(rejected(located), f"{output}/rejected")
 
     # As in training, a token counts once per section.
-    words = F.flatten(F.transform("sections", lambda section: F.array_distinct(tokens(section["section_text"]))))
-    bodies = spread(readable(located).select("download_id", *_REPORT, "sections"))
-    tokenized = bodies.select(*_REPORT, keep_if(words, lambda found: F.size(found) > 0).alias("tokens"))
-    risks = materialize_table(with_outcome(score_filings(tokenized, model_path), tables["bankruptcy_cases"]))
+    sections = section_slices(main_document("raw_text"))
+    words = F.flatten(F.transform(sections, lambda section: F.array_distinct(let(plain_text(section["html"]), tokens))))
+    found = keep_if(words, lambda some: F.size(some) > 0).alias("tokens")
+    scored = score_filings(archive.bodies(readable(located)).select("download_id", found), model_path)
+    reports = scored.join(readable(located).select("download_id", *_REPORT), "download_id")
+    risks = materialize_table(with_outcome(reports, tables["bankruptcy_cases"]))
 
     ordered = risks.withColumns({"year": F.year("filing_date"), "safety": -F.col("risk")})
     ranked = with_running(ordered, ["year"], ["safety", "cik", "filing_date"], place=Running("sum", F.lit(1)))

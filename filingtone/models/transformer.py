@@ -83,7 +83,9 @@ def onnx_model(
 
         return predict
 
-    return batch_model(load, batch_size)
+    model = batch_model(load, batch_size)
+    model.digest = f"{location}, cut at {max_tokens}"
+    return model
 
 
 def onnx_models(folder: str, names: Sequence[str] = MODELS) -> dict[str, Callable[[Column], Column]]:

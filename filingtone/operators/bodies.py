@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.cells import compact_date
 from filingtone.functions.keys import index_file_name, submission_file_path
-from filingtone.functions.submissions import examine, header, header_field, section_texts
-from filingtone.operators.filing_index import FILING_KEYS, annual_reports, usable_files
+from filingtone.functions.submissions import defect, header, header_field
+from filingtone.operators.filing_index import FILING_KEYS, usable_files
 from filingtone.operators.joins import lookup_join, newest_per_key, select_rows
 from filingtone.operators.panel import panel_companies, worklist_reports
 from filingtone.workspace import materialize
@@ -35,40 +35,38 @@ def current_bodies(downloads: DataFrame) -> DataFrame:
     return bodies_of(current_downloads(downloads), downloads)
 
 
-def examine_downloads(downloads: DataFrame, with_sections: bool = False) -> DataFrame:
-    """Replace ``raw_text`` by ``body``: its ``reason`` and, if asked for, its ``sections``; null if it failed."""
-    derived = {"sections": section_texts} if with_sections else {}
-    return downloads.withColumn("body", F.explode(F.array(examine("raw_text", **derived)))).drop("raw_text")
+def examination() -> dict[str, Column]:
+    """Whether a download ``has_text``, and the ``reason`` if that text has no main document."""
+    return {"has_text": F.col("raw_text").isNotNull(), "reason": defect("raw_text")}
+
+
+def examine_downloads(downloads: DataFrame) -> DataFrame:
+    """Replace ``raw_text`` by its ``examination``."""
+    return downloads.withColumns(examination()).drop("raw_text")
 
 
 def choose_bodies(reports: DataFrame, examined: DataFrame) -> DataFrame:
-    """Add each report's ``download_id``, the fields of that ``body``, and its number of download ``attempts``."""
-    landed_id = F.when(F.col("body").isNotNull(), F.col("download_id"))
-    filings = examined.groupBy(*FILING_KEYS).agg(
-        F.max(landed_id).alias("download_id"), F.max_by("body", landed_id).alias("body"), F.count("*").alias("attempts")
-    )
+    """Add the columns of each report's current body, the ``reason`` if it has none, and its download ``attempts``."""
+    body = F.struct(*examined.drop(*FILING_KEYS, "has_text").columns)
+    current = F.max_by(body, F.when(F.col("has_text"), F.col("download_id"))).alias("body")
+    filings = examined.groupBy(*FILING_KEYS).agg(current, F.count("*").alias("attempts"))
     reason = (
         F.when(F.col("attempts").isNull(), "not_downloaded")
         .when(F.col("download_id").isNull(), "download_failed")
         .otherwise(F.col("reason"))
     )
-    located = reports.join(filings.select(*FILING_KEYS, "download_id", "body.*", "attempts"), FILING_KEYS, "left")
+    located = reports.join(filings.select(*FILING_KEYS, "body.*", "attempts"), FILING_KEYS, "left")
     return located.withColumns({"reason": reason, "attempts": F.coalesce("attempts", F.lit(0))})
 
 
-def downloads_for(reports: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each report with the ``download_id`` of each attempt to fetch it. No text is read."""
-    return lookup_join(downloads.select("download_id", *FILING_KEYS), reports, FILING_KEYS)
-
-
-def locate_bodies(reports: DataFrame, downloads: DataFrame, with_sections: bool = False) -> DataFrame:
+def locate_bodies(reports: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add each report's ``download_id``, its download ``attempts``, and the ``reason`` if it can't be read.
 
-    The texts are read once, and only those of these reports are parsed. ``with_sections`` cuts them in that pass.
+    The texts are read once, and only those of these reports are searched for their main document.
     """
     reports = materialize(reports)
-    wanted = bodies_of(downloads_for(reports, downloads), downloads)
-    return choose_bodies(reports, examine_downloads(wanted, with_sections))
+    attempts = lookup_join(downloads.select("download_id", *FILING_KEYS), reports, FILING_KEYS)
+    return choose_bodies(reports, examine_downloads(bodies_of(attempts, downloads)))
 
 
 def readable(located: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def rejected(located: DataFrame) -> DataFrame:
     return unreadable.select("cik", "filing_date", "accession_number", "reason", "attempts")
 
 
-def missing_files(panel: DataFrame, index_files: DataFrame, downloads: DataFrame) -> DataFrame:
+def missing_files(panel: DataFrame, index_files: DataFrame, reports: DataFrame, downloads: DataFrame) -> DataFrame:
     """The indexes and submissions that a feature run on the panel still needs, by their registry paths."""
 
     def wanted(rows: DataFrame, kind: str, folder: str, file: Column) -> DataFrame:
@@ -90,8 +88,8 @@ def missing_files(panel: DataFrame, index_files: DataFrame, downloads: DataFrame
 
     indexed = usable_files(index_files).select("cik").distinct()
     companies = panel_companies(panel).select("cik").join(indexed, "cik", "left_anti")
-    reports = worklist_reports(annual_reports(index_files), panel).select(*FILING_KEYS)
-    filings = reports.join(current_downloads(downloads), FILING_KEYS, "left_anti")
+    listed = worklist_reports(reports, panel).select(*FILING_KEYS)
+    filings = listed.join(current_downloads(downloads), FILING_KEYS, "left_anti")
     return wanted(filings, "body", "Archives/edgar/data/", submission_file_path(*FILING_KEYS)).unionByName(
         wanted(companies, "index", "submissions/", index_file_name("cik")), allowMissingColumns=True
     )

@@ -9,7 +9,6 @@ from filingtone.layout import FEATURE_COLUMNS, METRICS, SECTION_CELL_TYPES, SECT
 from filingtone.operators.joins import newest_per_key
 from filingtone.operators.scoring import Scorer
 from filingtone.operators.sections import current_section_keys, sections_of
-from filingtone.sources.tables import spread
 
 
 def widen(filings: DataFrame, section_metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,13 +38,13 @@ def lengthen(wide: DataFrame, keys: Sequence[str], details: Sequence[str] = (),
     return long.select(*keys, "section_name", *details, *cells)
 
 
-def report_features(located: DataFrame, scorer: Scorer) -> DataFrame:
-    """A wide feature row for each stored report with ``cik``, ``filing_date``, ``download_id`` and ``sections``.
+def report_features(reports: DataFrame, sections: DataFrame, scorer: Scorer) -> DataFrame:
+    """A wide feature row for each report with ``cik``, ``filing_date`` and ``download_id``, from its cut sections.
 
-    A report without headings keeps its row.
+    A report without sections keeps its row.
     """
-    metrics = scorer.section_metrics(spread(located.select("download_id", F.inline("sections"))))
-    return widen(located.drop("sections"), metrics, ["download_id"])
+    metrics = scorer.section_metrics(sections.select("download_id", "section_name", "section_text"))
+    return widen(reports, metrics, ["download_id"])
 
 
 def delivered_features(deliveries: DataFrame, scorer: Scorer) -> DataFrame:

@@ -64,10 +64,24 @@ def unusable_files(files: DataFrame) -> DataFrame:
     return files.select("*", keep_if(_read_file()["reason"], F.isnotnull).alias("reason"))
 
 
-def index_entries(files: DataFrame, arrays: Mapping[str, str] = INDEX_ARRAYS) -> DataFrame:
-    """One row per usable file and entry with an accession number; overlapping fetches repeat a filing."""
+def _first_mentions(numbers: Column) -> Column:
+    """Whether each number occurs for the first time. They are searched only in a list that has repeats."""
+    searched = F.transform(numbers, lambda number, place: F.array_position(numbers, number) == place + 1)
+    has_repeats = F.size(F.array_distinct(numbers)) < F.size(numbers)
+    return F.when(has_repeats, searched).otherwise(F.array_repeat(F.lit(True), F.size(numbers)))
+
+
+def index_entries(
+    files: DataFrame, arrays: Mapping[str, str] = INDEX_ARRAYS, first_mention: str | None = None
+) -> DataFrame:
+    """One row per usable file and entry with an accession number; overlapping fetches repeat a filing.
+
+    ``first_mention`` names a further column that is true for one entry per file and filing.
+    """
     columns = {name: F.coalesce(F.col("recent")[array], F.array()) for name, array in arrays.items()}
-    entries = F.slice(F.arrays_zip(*arrays), 1, F.size("form"))
+    if first_mention:
+        columns[first_mention] = let(columns["accession_number"], _first_mentions)
+    entries = F.slice(F.arrays_zip(*columns), 1, F.size("form"))
     listed = usable_files(files, arrays).withColumns(columns)
     return (
         listed.select("cik", "fetch_id", "fetched_at", F.posexplode(entries).alias("listing_pos", "entry"))
@@ -119,11 +133,14 @@ def select_reports(
     )
 
 
+def year_range(start_year: int | None, end_year: int | None) -> tuple[date | None, date | None]:
+    """The first and last day of a range of years, either end of which may be open."""
+    return start_year and date(start_year, 1, 1), end_year and date(end_year, 12, 31)
+
+
 def annual_reports(files: DataFrame, start_year: int | None = None, end_year: int | None = None) -> DataFrame:
     """``select_reports`` straight from the index files, for whole filing years."""
-    start = None if start_year is None else date(start_year, 1, 1)
-    end = None if end_year is None else date(end_year, 12, 31)
-    return select_reports(build_index(files), start, end)
+    return select_reports(build_index(files), *year_range(start_year, end_year))
 
 
 def reports_with_listed_period(files: DataFrame) -> DataFrame:

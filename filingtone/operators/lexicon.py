@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from filingtone.functions.arrays import shifted, term_counts
+from filingtone.functions.arrays import let, looked_up, shifted, term_counts
 from filingtone.functions.text import STOP_WORDS, words
 from filingtone.layout import CATEGORIES
 from filingtone.operators.joins import broadcast_if_small
@@ -17,6 +17,8 @@ from filingtone.workspace import materialize
 NEGATIONS = ("no", "not", "none", "neither", "never", "nobody")
 NEGATION_REACH = 3
 
+MAX_TONE_WORDS = 200_000
+
 
 def _by_word(lexicon: DataFrame) -> GroupedData:
     return lexicon.where(F.col("word") != "").groupBy(F.lower("word").alias("word"))
@@ -60,6 +62,28 @@ def category_hits(tokenized: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def hits_in_row(tokenized: DataFrame, flags: DataFrame) -> DataFrame:
+    """``category_hits`` for each row by itself, as a stream needs it, where an aggregation would keep state.
+
+    The words with a category become a constant of the plan, so there may be at most ``MAX_TONE_WORDS``.
+    """
+    bits = sum(F.col(category) * (1 << place) for place, category in enumerate(CATEGORIES)).alias("bits")
+    words = dict(flags.select("word", bits).where("bits > 0").take(MAX_TONE_WORDS + 1))
+    if len(words) > MAX_TONE_WORDS:
+        raise ValueError(f"The lexicon has more than {MAX_TONE_WORDS} words with a category.")
+
+    def count(found: Column, place: int) -> Column:
+        hits = F.filter(found, lambda word_bits: F.bit_get(word_bits, F.lit(place)) == 1)
+        return F.size(hits).cast("long").alias(CATEGORIES[place])
+
+    def counts(tokens: Column) -> Column:
+        word_count = F.size(tokens).cast("long").alias("word_count")
+        found = F.array_compact(F.transform(tokens, lambda token: looked_up(words, "int", token)))
+        return let(found, lambda bound: F.struct(word_count, *(count(bound, n) for n in range(len(CATEGORIES)))))
+
+    return tokenized.select("*", F.inline(F.array(let(F.coalesce("tokens", F.array()), counts)))).drop("tokens")
+
+
 def as_shares(hits: DataFrame) -> DataFrame:
     """Turn the hits per category into shares of ``word_count``."""
     return hits.withColumns({c: F.try_divide(c, "word_count") for c in CATEGORIES})

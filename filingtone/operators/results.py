@@ -10,9 +10,9 @@ from pyspark.sql.types import DataType, StringType
 from filingtone.functions.arrays import keep_if, let, literal
 from filingtone.functions.cells import blank_to_null, iso_date, quoted, typed
 from filingtone.functions.keys import canonical_cik
+from filingtone.functions.records import QUOTED_CELL, cell_at, cell_count, split_cells
 from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, METRIC_TYPES, METRICS, SECTIONS
-from filingtone.operators.joins import newest_per_key
-from filingtone.workspace import materialize
+from filingtone.operators.joins import lookup_join, newest_per_key
 
 RESULT_KEYS = ["cik", "filing_date"]
 SECTION_RESULT_KEYS = [*RESULT_KEYS, "section_name"]
@@ -23,9 +23,11 @@ LINE_ORDER = ["modified_at", "file_name", "line_number"]
 # The most columns that Spark's CSV reader accepts by default.
 MAX_COLUMNS = 20480
 
+# What ``distinct_records`` tells about each row beside its cells.
+TALLIES = ("_copies", "_malformed", "_blank")
+
 _KEY_COLUMNS = ("cik_code", "date")
 _METRIC_COLUMNS = [f"{section}_{metric}" for section in SECTIONS for metric in METRICS]
-_QUOTED = '"(?:[^"]++|"")*+"'
 
 
 def is_csv() -> Column:
@@ -44,40 +46,29 @@ def _plain_lines() -> Column:
 
 def _split_files(files: DataFrame) -> DataFrame:
     """The CSV files of a table with their ``header`` and other ``records``. A quoted cell may hold line breaks."""
-    text, cell = F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), f"(?:{_QUOTED})?+[^,\n]*+"
+    text, cell = F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), f"(?:{QUOTED_CELL})?+[^,\n]*+"
     with_quotes = F.regexp_extract_all(text, F.lit(f"{cell}(?:,{cell})*+"), 0)
     lines = F.when(F.col("csv_text").contains('"'), F.array_remove(with_quotes, "")).otherwise(_plain_lines())
     split = files.where(is_csv()).withColumn("lines", lines)
     return split.withColumns({"header": F.get("lines", 0), "records": _body(F.col("lines"))}).drop("csv_text", "lines")
 
 
-def _cells(line: Column) -> Column:
-    """The cells of one line. A cell in quotes may hold commas and doubled quotes."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.rlike(rf"^{_QUOTED}\z"), inner).otherwise(cell)
-
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(line.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(line, ","))
-
-
 def _body(lines: Column) -> Column:
     return F.slice(lines, 2, F.size(lines))
 
 
-def _cell(line: Column, place: Column) -> Column:
-    """One cell of a line, empty or null if it has none there. A line without quotes isn't split for it."""
-    up_to_cell = F.call_function("substring_index", F.concat(line, F.lit(",")), F.lit(","), place + 1)
-    return F.when(line.contains('"'), F.get(_cells(line), place)).otherwise(F.substring_index(up_to_cell, ",", -1))
+def _places(columns: Sequence[str]) -> Column:
+    """Where a row's ``header`` has each of the columns; -1 for an absent one."""
+    wanted, header = literal(list(columns), "array<string>"), split_cells(F.col("header"))
+    places = let(header, lambda names: F.transform(wanted, lambda name: F.array_position(names, name) - 1))
+    return places.cast("array<int>")
 
 
-def _numbered_lines(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each record as a ``line``, with the ``places`` of ``columns`` in its header; -1 for an absent one."""
-    wanted, header = literal(list(columns), "array<string>"), _cells(F.col("header"))
-    places = let(header, lambda names: F.transform(wanted, lambda name: F.array_position(names, name) - 1))
-    placed = parts.withColumn("places", places.cast("array<int>"))
-    return placed.select("*", F.posexplode("records").alias("line_number", "line")).drop("header", "records")
+def _lines_by_header(headers: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each record as a ``line``, with what is worked out once per file: ``dataset``, ``places`` and ``width``."""
+    width = cell_count(F.col("header")).alias("width")
+    files = headers.select("file_path", dataset(), _places(columns).alias("places"), width)
+    return lookup_join(records.select("file_path", F.col("record").alias("line")), files, ["file_path"])
 
 
 def folder_report(files: DataFrame) -> DataFrame:
@@ -114,9 +105,9 @@ def folder_report(files: DataFrame) -> DataFrame:
     )
 
 
-def header_union(parts: DataFrame) -> list[str]:
+def header_union(headers: DataFrame) -> list[str]:
     """The column names in each ``header``, in the order in which files sorted by name first show them."""
-    names = parts.select("file_name", F.posexplode(_cells(F.col("header"))).alias("place", "name"))
+    names = headers.select("file_name", F.posexplode(split_cells(F.col("header"))).alias("place", "name"))
     first_seen = names.groupBy("name").agg(F.min(F.struct("file_name", "place")).alias("seen"))
     found = first_seen.orderBy("seen").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
@@ -126,7 +117,7 @@ def header_union(parts: DataFrame) -> list[str]:
 
 def _safe_names(extra: Sequence[str]) -> list[str]:
     """Names for further columns that are not empty and differ from all others in more than case."""
-    taken, names = {*FEATURE_COLUMNS, "dataset", "_copies", ""}, []
+    taken, names = {*FEATURE_COLUMNS, "dataset", *TALLIES, ""}, []
     for name in extra:
         while name.lower() in taken:
             name += "_"
@@ -145,12 +136,14 @@ def _typed_cells(places: Column, kind: DataType | None) -> Column:
     return F.transform(places, read)
 
 
-def distinct_records(parts: DataFrame, header: Sequence[str], across_files: bool = False) -> DataFrame:
-    """The distinct typed records: the 68 feature columns, the others of ``header``, ``dataset`` and ``_copies``.
+def distinct_records(headers: DataFrame, records: DataFrame, across_files: bool = False) -> DataFrame:
+    """The distinct typed records of some files: the 68 feature columns, all others, ``dataset`` and the ``TALLIES``.
 
-    Records that hold nothing but the first column of ``header`` are left out. One that several data sets share is
-    kept for each, or with ``across_files`` only for the first by name.
+    Those are a row's ``_copies``, how many of them are ``_malformed`` by an open quote or another width than their
+    header's, and whether it is ``_blank`` in all but the first column of the first file. A row that several data sets
+    share is kept for each, or with ``across_files`` only for the first by name.
     """
+    header = header_union(headers)
     extra = [name for name in header if name not in (*FEATURE_COLUMNS, "dataset")]
     kinds = {field.name: field.dataType for field in FEATURE_SCHEMA} | dict.fromkeys(extra, StringType())
     # All cells of one type form an array, so the plan has one conversion per type and few grouping keys.
@@ -164,26 +157,30 @@ def distinct_records(parts: DataFrame, header: Sequence[str], across_files: bool
         arrays[array] = _typed_cells(F.slice("places", len(cells) + 1, len(names)), kind)
         cells |= {name: f"{array}[{place}]" for place, name in enumerate(names)}
 
-    lines = _numbered_lines(parts, list(cells)).withColumn("cells", keep_if(_cells(F.col("line")), F.isnotnull))
-    rows, copies = lines.withColumns(arrays).select(*arrays, dataset()), F.count("*").alias("_copies")
+    line, lines = F.col("line"), _lines_by_header(headers, records, list(cells))
+    is_malformed = ~F.coalesce(cell_count(line) == F.col("width"), F.lit(False))
+    rows = lines.withColumn("cells", keep_if(split_cells(line), F.isnotnull)).withColumns(arrays)
+    rows = rows.select(*arrays, "dataset", is_malformed.alias("_malformed"))
+    counts = F.count("*").alias("_copies"), F.count_if("_malformed").alias("_malformed")
     if across_files:
-        distinct = rows.groupBy(*arrays).agg(F.min("dataset").alias("dataset"), copies)
+        distinct = rows.groupBy(*arrays).agg(F.min("dataset").alias("dataset"), *counts)
     else:
-        distinct = rows.groupBy(*arrays, "dataset").agg(copies)
+        distinct = rows.groupBy(*arrays, "dataset").agg(*counts)
 
     n_filled = " + ".join(f"size(array_compact({array}))" for array in arrays)
     first = cells.get(header[0], "null") if header else "null"
     columns = zip(kinds, [*FEATURE_COLUMNS, *_safe_names(extra)], strict=True)
-    filled = materialize(distinct).where(f"{n_filled} > int({first} IS NOT NULL)")
-    return filled.selectExpr(*(f"{cells[source]} AS {quoted(name)}" for source, name in columns), "dataset", "_copies")
+    named_cells = (f"{cells[source]} AS {quoted(name)}" for source, name in columns)
+    is_blank = f"{n_filled} <= int({first} IS NOT NULL) AS _blank"
+    return distinct.selectExpr(*named_cells, "dataset", "_copies", "_malformed", is_blank)
 
 
-def _with_filing_key(parts: DataFrame, other_columns: Sequence[str] = ()) -> DataFrame:
-    columns = [*other_columns, *_KEY_COLUMNS]
-    company, day = (_cell(F.col("line"), F.col("places")[columns.index(name)]) for name in _KEY_COLUMNS)
+def _with_filing_key(lines: DataFrame) -> DataFrame:
+    """The lines whose last two ``places`` hold a company and a date, with those as ``key``."""
+    company, day = (cell_at(F.col("line"), F.element_at("places", place)) for place in (-2, -1))
     key = F.struct(canonical_cik(company).alias("cik"), let(day, iso_date).alias("filing_date"))
     complete = keep_if(key, lambda found: found["cik"].isNotNull() & found["filing_date"].isNotNull())
-    return _numbered_lines(parts, columns).withColumn("key", complete)
+    return lines.withColumn("key", complete)
 
 
 def keyed_lines(files: DataFrame) -> DataFrame:
@@ -192,13 +189,16 @@ def keyed_lines(files: DataFrame) -> DataFrame:
     Only these two cells are read here. The 60 metrics are parsed after the shuffle by filing, which skips
     superseded lines and shares the work on a very large file among all tasks.
     """
-    return _with_filing_key(_split_files(files), _METRIC_COLUMNS).select("key.*", *LINE_ORDER, "line", "places")
+    placed = _split_files(files).withColumn("places", _places([*_METRIC_COLUMNS, *_KEY_COLUMNS]))
+    lines = placed.select("*", F.posexplode("records").alias("line_number", "line")).drop("header", "records")
+    return _with_filing_key(lines).select("key.*", *LINE_ORDER, "line", "places")
 
 
-def finished_companies(parts: DataFrame, analyzed: DataFrame) -> DataFrame:
+def finished_companies(headers: DataFrame, records: DataFrame, analyzed: DataFrame) -> DataFrame:
     """The companies that a record or the list ``analyzed`` names, with the number and span of their records' dates."""
     listed = analyzed.select(canonical_cik("cik_code").alias("cik")).dropna()
-    mentions = _with_filing_key(parts).select("key.*").unionByName(listed, allowMissingColumns=True).distinct()
+    keys = _with_filing_key(_lines_by_header(headers, records, _KEY_COLUMNS)).select("key.*")
+    mentions = keys.unionByName(listed, allowMissingColumns=True).distinct()
     return mentions.groupBy(F.col("cik").alias("cik_code")).agg(
         F.max(F.col("filing_date").isNull()).alias("was_listed"),
         F.count("filing_date").alias("n_filings"),
@@ -218,7 +218,7 @@ def _by_section(lines: DataFrame) -> DataFrame:
 
     sections = F.posexplode(F.lit(list(SECTIONS))).alias("section_number", "section_name")
     metrics = (typed(cell(metric), kind).alias(metric) for metric, kind in METRIC_TYPES.items())
-    split = lines.withColumn("cells", _cells(F.col("line")))
+    split = lines.withColumn("cells", split_cells(F.col("line")))
     return split.select("*", sections).select(*SECTION_RESULT_KEYS, *metrics, "file_name")
 
 

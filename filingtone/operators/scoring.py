@@ -7,6 +7,7 @@ chunk's tokens stay in one task and are added up there; only a row of numbers pe
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from hashlib import sha256
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from filingtone.functions.text import STOP_WORDS, reading_ease, syllable_count
 from filingtone.layout import CATEGORIES, LABELS, METRICS, MODEL_SCORES, MODELS
+from filingtone.operators.digests import table_digest
 from filingtone.operators.joins import broadcast_if_small
 from filingtone.operators.lexicon import as_shares
 from filingtone.operators.tokens import CHUNK_SIZE, chunk, tokenize
@@ -57,6 +59,15 @@ class Scorer:
         """Build the lookup table now instead of on first use."""
         _ = self._token_table
 
+    def digest(self) -> str:
+        """A text that changes with anything that could change a score.
+
+        A model that is a function counts by its name and, if it has that attribute, its ``digest``.
+        """
+        models = {name: vars(model).get("digest") if callable(model) else "" for name, model in self.models.items()}
+        tables = None if self._token_table is None else table_digest(self._token_table)
+        return sha256(repr([models, tables, sorted(self.stop_words), self.chunk_size]).encode()).hexdigest()
+
     def chunk_metrics(self, sections: DataFrame) -> DataFrame:
         """One row per chunk with the 12 metrics, categories as hits, and the ``verdicts`` by model name."""
         keys = [*_keys(sections), "chunk_id"]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingtone.functions.keys import labelled_batch
 from filingtone.jobs.cohort import build_cohort
-from filingtone.jobs.features import FeatureRun, run_features, score_company
+from filingtone.jobs.feature_run import FeatureRun
+from filingtone.jobs.features import run_features, score_company
 from filingtone.jobs.inputs import table_scorer
 from filingtone.jobs.results import describe_batches, label_batches
 from filingtone.layout import SECTIONS
@@ -16,6 +17,7 @@ from filingtone.operators.features import delivered_features, lengthen
 from filingtone.operators.scoring import Scorer, label_agreement, signed_tone, weight_models
 from filingtone.operators.sections import current_sections
 from filingtone.sources.batches import read_batches, write_batches
+from filingtone.sources.filings import Filings
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
 from filingtone.workspace import materialize, output_folder
@@ -23,11 +25,7 @@ from filingtone.workspace import materialize, output_folder
 
 def _archive(tables: Tables) -> dict:
     """The arguments that the jobs on raw filings take from a data folder."""
-    return {
-        "index_files": tables["submission_files"],
-        "downloads": tables["raw_filings"],
-        "scorer": table_scorer(tables),
-    }
+    return {"filings": Filings.open(tables), "scorer": table_scorer(tables)}
 
 
 def _feature_job(tables: Tables, output: str | None) -> Callable[..., FeatureRun]:
@@ -115,9 +113,12 @@ def company_features_resumed(spark: SparkSession, data_dir: str, output: str | N
     return _by_section(start().results())
 
 
-def feature_run_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the feature job, and show its ledger: what was listed, saved and rejected per piece of five companies."""
-    return _feature_job(Tables(spark, data_dir), output)().ledger()
+def feature_run_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None, pieces_per_step: int | None = None
+) -> DataFrame:
+    """Run the feature job with a save after every batch, and show what its ledger has per piece of five companies."""
+    start = _feature_job(Tables(spark, data_dir), output)
+    return start(batches_per_wave=1, pieces_per_step=pieces_per_step).ledger()
 
 
 def single_company_features(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from filingtone.functions.markup import plain_text
 from filingtone.functions.submissions import ALL_ITEMS
 from filingtone.functions.text import tokens
-from filingtone.jobs.filings import extract_sections, filing_counts, load_archive
+from filingtone.jobs.filings import extract_bodies, extract_sections, filing_counts, load_archive, store_filings
 from filingtone.operators import filing_index
-from filingtone.operators.bodies import current_bodies, locate_bodies, missing_files, rejected, reporting_periods
+from filingtone.operators.bodies import current_bodies, missing_files, rejected, reporting_periods
 from filingtone.operators.outcomes import reports_around_cases
 from filingtone.operators.panel import worklist_reports
 from filingtone.operators.sections import (
@@ -20,6 +20,7 @@ from filingtone.operators.sections import (
     suspect_cuts,
 )
 from filingtone.sources.csv_files import save_csv
+from filingtone.sources.filings import Filings, open_archive, open_index
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
 from filingtone.sources.text_files import write_archive
@@ -27,16 +28,16 @@ from filingtone.workspace import materialize, output_folder
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filing_index.build_index(Tables(spark, data_dir)["submission_files"])
+    return open_index(Tables(spark, data_dir)).entries()
 
 
 def _located_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return locate_bodies(annual_reports(spark, data_dir), Tables(spark, data_dir)["raw_filings"])
+    return open_archive(Tables(spark, data_dir)).locate(annual_reports(spark, data_dir))
 
 
 def annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's 10-K filings, one per filing date."""
-    return filing_index.select_reports(_index(spark, data_dir))
+    return open_index(Tables(spark, data_dir)).reports()
 
 
 def worklist_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,8 @@ def case_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The registry paths that a downloader must still fetch for the feature job, saved as CSV."""
-    tables = Tables(spark, data_dir)
-    missing = missing_files(tables["company_panel"], tables["submission_files"], tables["raw_filings"])
+    tables, reports = Tables(spark, data_dir), annual_reports(spark, data_dir)
+    missing = missing_files(tables["company_panel"], tables["submission_files"], reports, tables["raw_filings"])
     return save_csv(missing, output_folder(spark, output, "fetch-manifest"))
 
 
@@ -85,7 +86,7 @@ def filing_archive_load(spark: SparkSession, data_dir: str, output: str | None =
     """Export the current bodies as an archive, load it again, and list each file's size and checksum."""
     folder = output_folder(spark, output, "archive")
     write_archive(current_bodies(Tables(spark, data_dir)["raw_filings"]), f"{folder}/files")
-    return load_archive(spark, f"{folder}/files", f"{folder}/table").select(
+    return load_archive(spark, f"{folder}/files", f"{folder}/table").rows.select(
         *filing_index.FILING_KEYS,
         F.octet_length("raw_text").cast("long").alias("n_bytes"),
         F.length("raw_text").cast("long").alias("n_chars"),
@@ -93,6 +94,18 @@ def filing_archive_load(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def archive_range_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None, start_year: int = 2020, end_year: int = 2020
+) -> DataFrame:
+    """Store the index and the archive, pull out the panel's reports of some years, and give each body's checksum."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "range-extract")
+    filings = store_filings(tables["submission_files"], tables["raw_filings"], f"{folder}/store")
+    companies = tables["company_panel"].select(F.col("cik_extracted").alias("cik"))
+    bodies = extract_bodies(filings, companies, start_year, end_year, f"{folder}/bodies")
+    measures = {"n_bytes": F.octet_length("raw_text").cast("long"), "digest": F.sha2("raw_text", 256)}
+    return bodies.withColumns(measures).drop("raw_text")
+
+
 def fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fiscal period of each filing, to align its features with the accounts of the same year."""
     return reporting_periods(Tables(spark, data_dir)["raw_filings"])
@@ -116,8 +129,7 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_sections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The plain text of the five scored items of every annual report, saved as a table."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "sections")
-    return extract_sections(tables["submission_files"], tables["raw_filings"], folder).sections
+    return extract_sections(Filings.open(Tables(spark, data_dir)), output_folder(spark, output, "sections")).sections
 
 
 def all_item_sections(spark: SparkSession, data_dir: str) -> DataFrame:

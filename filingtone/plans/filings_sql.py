@@ -2,7 +2,7 @@
 
 from filingtone.layout import SECTIONS
 from filingtone.plans.panel_sql import COMPANY_YEAR_WORKLIST_SQL
-from filingtone.plans.shared_sql import KEYED_CASES_SQL, SPACE, iso_date, literals, plain_text, stripped, tokens
+from filingtone.plans.shared_sql import KEYED_CASES_SQL, SPACE, cik, iso_date, literals, plain_text, stripped, tokens
 
 USABLE_INDEX_FILES_SQL = r"""
 SELECT fetch_id, fetched_at, ltrim(file_name[4:13], '0') AS cik,
@@ -65,6 +65,11 @@ CURRENT_BODIES_SQL = """
 FROM raw_filings WHERE raw_text IS NOT NULL
 QUALIFY download_id = max(download_id) OVER (PARTITION BY cik, accession_number)"""
 
+ARCHIVE_RANGE_EXTRACT_SQL = f"""
+SELECT cik, filing_date, accession_number, download_id, strlen(raw_text) AS n_bytes, sha256(raw_text) AS digest
+FROM ({ANNUAL_REPORTS_SQL}) LEFT JOIN ({CURRENT_BODIES_SQL}) USING (cik, accession_number)
+WHERE year(filing_date) = 2020 AND cik IN (SELECT {cik("cik_extracted")} FROM company_panel)"""
+
 FETCH_MANIFEST_SQL = f"""
 SELECT DISTINCT 'submissions/CIK' || lpad(cik, 10, '0') || '.json' AS path, 'index' AS kind, cik,
        NULL::VARCHAR AS accession_number

@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks that open files carry this package's code with them, so it need not be installed on the executors.
+# Tasks that write files carry this package's code with them, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

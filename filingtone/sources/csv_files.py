@@ -1,17 +1,18 @@
 """CSV exchange that loses nothing: quotes are doubled, and outer spaces and line breaks survive."""
 
-import csv
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from filingtone.functions.cells import blank_to_null, named, typed
+from filingtone.functions.cells import quoted, typed
+from filingtone.functions.records import has_open_quote, split_cells
+from filingtone.operators.column_types import infer_types
 from filingtone.operators.ordered import with_row_numbers
-from filingtone.sources.csv_records import first_record, read_records
+from filingtone.sources.csv_scan import CsvScan
 from filingtone.sources.filesystem import require_replaceable
-from filingtone.sources.landed import Store, matching
+from filingtone.sources.landed import Landed
 from filingtone.workspace import materialize
 
 # The headers under which the company lists and the panel are exchanged, by column name.
@@ -34,9 +35,6 @@ CSV_DIALECT = {
 
 # Spark reads a quoted empty cell as null too, unless null is spelled as something that no cell holds.
 _UNUSED_CELL = "\x00"
-_MALFORMED = "_malformed"
-# A single file, or one directly in a folder that isn't among the markers and checksums of a write.
-_DATA_FILE = r"^([^._/][^/]*|[^/]*\.csv|)$"
 
 
 class CsvRecords(NamedTuple):
@@ -65,7 +63,8 @@ def vendor_schema(ddl: str) -> StructType:
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header and no index column, replacing earlier output."""
     require_replaceable(table.sparkSession, path)
-    table.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    # In a single column, a null or a cell of spaces would be a blank line without its quotes.
+    table.write.options(**CSV_DIALECT, quoteAll=len(table.columns) == 1).csv(path, mode="overwrite")
 
 
 def save_csv(table: DataFrame, path: str) -> DataFrame:
@@ -75,31 +74,18 @@ def save_csv(table: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, schema=table.schema, multiLine=True)
 
 
-def _text_records(spark: SparkSession, path: str, null_value: str) -> DataFrame:
-    """All cells as text, then the whole record if it is malformed, and its ``_place`` in file order.
-
-    A column without a name is called ``_cN``. Reading fails if the files' headers differ.
-    """
-    store = Store.at(spark, path)
-    files = matching(store.files(), _DATA_FILE)
-    headers = (first_record(store, name)[1] for name in files["path"].to_pylist())
-    header = next(filter(None, headers), "")
-    columns = [name or f"_c{position}" for position, name in enumerate(next(csv.reader([header])))]
-
-    ddl = ", ".join(f"{name} string" for name in [*(f"c{position}" for position in range(len(columns))), _MALFORMED])
-    options = {**CSV_DIALECT, "nullValue": null_value, "columnNameOfCorruptRecord": _MALFORMED}
-
-    def cells(record: Column) -> Column:
-        return F.from_csv(record, ddl, {name: str(value) for name, value in options.items()})
-
-    file_name = F.coalesce(blank_to_null(F.col("path")), F.lit(store.root.rpartition("/")[2])).alias("file_name")
-    records = F.when(cells(F.col("header")) == cells(F.lit(header)), F.col("records")).otherwise(
-        F.raise_error(F.concat(F.lit(f"A header does not conform to the first in {path}: that of "), "path"))
-    )
-    numbered = F.posexplode(records).alias("number", "record")
-    rows = read_records(spark, store, files).select(file_name, "offset", numbered)
-    parsed = rows.select(F.inline(F.array(cells(F.col("record")))), F.struct("file_name", "offset", "number"))
-    return parsed.toDF(*columns, _MALFORMED, "_place")
+def _column_names(scan: CsvScan, path: str) -> list[str]:
+    """The header that all files share. A column without a name is ``_cN``, and a repeated name gets its position."""
+    headers = scan.headers().groupBy(split_cells(F.col("header")).alias("names")).agg(F.min(scan.file_name()))
+    found = headers.coalesce(1).take(2)
+    if len(found) > 1:
+        raise ValueError(f"A header does not conform to the others in {path}: compare {found[0][1]} and {found[1][1]}.")
+    names = {}
+    for position, name in enumerate(found[0].names if found else []):
+        while not name or name.lower() in names:
+            name += f"_c{position}"
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def read_csv(
@@ -109,34 +95,53 @@ def read_csv(
     *,
     row_id: str | None = None,
     keep_empty_strings: bool = False,
+    infer_others: bool = False,
 ) -> CsvRecords:
-    """Read a CSV file or folder whose header holds the columns of ``schema``; others pass through as text.
+    """Read a CSV file, folder or pattern whose header holds the columns of ``schema``.
 
-    A record with the wrong number of cells, or with a cell that doesn't fit its type, is rejected.
-    ``row_id`` names a column of whole numbers that is taken from the file if it has one, and else counts
-    the records in file order. A large file is read by many tasks.
+    Other columns stay text, or with ``infer_others`` get the type that all their cells fit. A record with an open
+    quote, the wrong number of cells or a cell that doesn't fit its type is rejected. ``row_id`` names a column of
+    whole numbers that is taken from the files if they have one, and else counts the records in file order.
     """
-    scan = _text_records(spark, path, _UNUSED_CELL if keep_empty_strings else "")
-    columns = scan.drop(_MALFORMED, "_place").columns
-    missing = [name for name in schema.fieldNames() if name not in columns]
-    if missing:
+    scan = CsvScan(Landed.with_hidden(spark, path, ".csv"))
+    columns = _column_names(scan, path)
+    if missing := [name for name in schema.fieldNames() if name not in columns]:
         raise ValueError(f"{path} lacks the columns {missing}.")
-    kinds = {field.name: field.dataType for field in schema if not isinstance(field.dataType, StringType)}
-    if row_id in columns:
-        kinds[row_id] = LongType()
-
+    if not columns:
+        raise ValueError(f"{path} has no header.")
+    kinds = {field.name: field.dataType for field in schema} | ({row_id: LongType()} if row_id in columns else {})
+
+    # Cells go by position until the end, so no name in the header can clash with ours.
+    cells = {name: f"c{position}" for position, name in enumerate(columns)}
+    options = CSV_DIALECT | {"nullValue": _UNUSED_CELL * keep_empty_strings, "columnNameOfCorruptRecord": "misfit"}
+    ddl = ", ".join(f"{name} string" for name in [*cells.values(), "misfit"])
+    parsed = F.from_csv("record", ddl, {name: str(value) for name, value in options.items()})
     # Spark counts a record's cells only when all are read, so they are parsed once, ahead of any pruning.
-    records = materialize(scan)
-    values = {name: typed(named(name), kind) for name, kind in kinds.items()}
-    reason = F.coalesce(
-        F.when(F.col(_MALFORMED).isNotNull(), "wrong number of cells"),
-        *(F.when((named(name) != "") & value.isNull(), f"unreadable {name}") for name, value in values.items()),
-    )
-    record = F.coalesce(_MALFORMED, F.to_csv(F.struct(*map(named, columns)), {"escape": '"'}))
-    rejected = records.where(reason.isNotNull()).select(
-        "_place.file_name", reason.alias("reason"), record.alias("record")
-    )
-    accepted = records.where(reason.isNull()).withColumns(values).drop(_MALFORMED)
+    records = materialize(scan.records().select("*", F.inline(F.array(parsed))))
+
+    shape = F.when(has_open_quote(F.col("record")), "open quote")
+    shape = shape.when(F.col("misfit").isNotNull(), "wrong number of cells")
+    if infer_others:
+        inferred = infer_types(records.where(shape.isNull()), [cells[name] for name in columns if name not in kinds])
+        kinds = {name: inferred[cell] for name, cell in cells.items() if cell in inferred} | kinds
+    values = {name: typed(F.col(cells[name]), kind) for name, kind in kinds.items() if not isinstance(kind, StringType)}
+    declared = [name for name in values if name == row_id or name in schema.fieldNames()]
+    unreadable = (F.when((F.col(cells[name]) != "") & values[name].isNull(), f"unreadable {name}") for name in declared)
+    reason = F.coalesce(shape, *unreadable).alias("reason")
+
+    rejected = records.where(reason.isNotNull()).select(scan.file_name().alias("file_name"), reason, "record")
+    accepted = records.where(reason.isNull()).withColumns({cells[name]: value for name, value in values.items()})
     if row_id is not None and row_id not in columns:
-        accepted = with_row_numbers(accepted, ["_place"], row_id)
-    return CsvRecords(accepted.drop("_place"), rejected)
+        accepted, cells[row_id] = with_row_numbers(accepted.drop("record"), ["file_path", "place"], "number"), "number"
+    return CsvRecords(accepted.selectExpr(*(f"{cell} AS {quoted(name)}" for name, cell in cells.items())), rejected)
+
+
+def load_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of CSV files that come without a schema, typed as ``infer_types`` finds. Empty cells are null.
+
+    A record that doesn't fit the header stops the load; ``read_csv`` can set such records aside instead.
+    """
+    records = read_csv(spark, path, StructType(), infer_others=True)
+    if example := records.rejected.first():
+        raise ValueError(f"{path} has records that don't fit its header, such as {example}.")
+    return records.accepted

@@ -1,4 +1,4 @@
-"""Read-only questions to whichever file system Spark is set up for."""
+"""Questions to whichever file system Spark is set up for, and markers and copies in it."""
 
 import string
 from urllib.parse import quote
@@ -25,6 +25,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -33,6 +45,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files, not folders, that a pattern with wildcards names."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or [] if status.isFile()]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, which may lie in another file system."""
+    ends = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as an absolute URI, in the form of Spark's ``_metadata.file_path``."""
     file_system, location = _locate(spark, path)

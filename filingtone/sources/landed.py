@@ -1,65 +1,66 @@
-"""Listing and opening landed files directly.
+"""Landed files as Spark's file sources list them, and the two kinds of files that those pass over.
 
-Spark's own readers pass over empty files and over names that start with a dot or an underscore, and they open a
-file before a join can decide against it. So folders of landed files are listed here and read by the executors.
+A scan gives no row for an empty file, and the listing leaves out names that start with a dot or an underscore.
 """
 
 import re
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filingtone.sources.filesystem import resolved
+from filingtone.sources.filesystem import copy_file, matching_files, qualified
+from filingtone.workspace import new_folder
 
-# Opening a file takes about as long as reading this much of it.
-_OPEN_COST_BYTES = 1 << 16
-_MIN_TASK_BYTES = 1 << 20
-_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
-_HIDDEN_FOLDER = re.compile(r"(?:^|/)[._][^/]*/")
+_COPY_PREFIX = "copy-"
+
+
+def uniform(uri: Column | str) -> Column:
+    """A file's URI in one spelling, whether a listing, a scan or a stream gave it."""
+    return F.regexp_replace(uri, "^([^:]+):///", "$1:/")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that Spark has listed for a scan, empty ones included."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    # This is ``scan.inputFiles()``, but left in the JVM instead of being fetched name by name.
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing))
+    table = spark._jsparkSession.createDataset(paths.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).select(uniform("value").alias("file_path"))
 
 
 @dataclass(frozen=True)
-class Store:
-    """A folder that tasks can open by themselves."""
+class Landed:
+    """A file, folder or pattern, and the folder with visible ``copies`` of its hidden files if it has any."""
 
-    system: FileSystem
+    spark: SparkSession
     root: str
+    copies: str | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "Store":
-        """The folder that Spark would find under this path."""
-        return cls(*FileSystem.from_uri(re.sub("^s3a:", "s3:", resolved(spark, folder))))
-
-    def locate(self, path: str) -> str:
-        """Where a path relative to the folder lies; the empty path is the folder itself."""
-        return f"{self.root}/{path}".rstrip("/")
-
-    def files(self) -> pa.Table:
-        """``path``, ``size`` and ``modified_at`` of every file, in order, except those below hidden subfolders.
+    def with_hidden(cls, spark: SparkSession, root: str, suffix: str) -> "Landed":
+        """Also the hidden files with this suffix that lie directly in ``root``, or ``root`` itself if it is one.
 
-        If the store is a single file, that has the empty path.
+        Spark can't be made to open them, so they are copied to the shared folder first.
         """
-        found = [self.system.get_file_info(self.root)]
-        if not found[0].is_file:
-            found = self.system.get_file_info(FileSelector(self.root, recursive=True))
-        by_path = {info.path[len(self.root) + 1 :]: info for info in found if info.is_file}
-        rows = [
-            {"path": path, "size": info.size, "modified_at": info.mtime_ns // 1000}
-            for path, info in sorted(by_path.items())
-            if not _HIDDEN_FOLDER.search(path)
-        ]
-        return pa.Table.from_pylist(rows, _LISTING)
-
-
-def matching(files: pa.Table, pattern: str) -> pa.Table:
-    """The listed files whose path holds a match of ``pattern``."""
-    return files.filter(pc.match_substring_regex(files["path"], pattern))
-
-
-def task_count(spark: SparkSession, files: pa.Table, bytes_per_task: int) -> int:
-    """Enough tasks to keep each below ``bytes_per_task``, and to use all cores if the files are worth it."""
-    cost = (pc.sum(files["size"]).as_py() or 0) + len(files) * min(_OPEN_COST_BYTES, bytes_per_task)
-    return max(1 + cost // bytes_per_task, min(spark.sparkContext.defaultParallelism, cost // _MIN_TASK_BYTES))
+        is_hidden = root.rstrip("/").rpartition("/")[2].startswith((".", "_"))
+        hidden = matching_files(spark, f"{root}/[._]*{suffix}") + (matching_files(spark, root) if is_hidden else [])
+        copies = new_folder(spark, "visible") if hidden else None
+        for path in hidden:
+            copy_file(spark, path, f"{copies}/{_COPY_PREFIX}{path.rpartition('/')[2]}")
+        return cls(spark, root, copies)
+
+    @property
+    def paths(self) -> list[str]:
+        """What to give to a reader."""
+        return [self.root, self.copies] if self.copies else [self.root]
+
+    def relative(self, uri: Column | str) -> Column:
+        """A file's own path below the root folder, or else below the last folder before a wildcard or file name."""
+        root = qualified(self.spark, self.root)
+        fixed_part = re.split(r"\*|%3F|%5B|%7B", root)[0]
+        copies = [f"{qualified(self.spark, self.copies)}/{_COPY_PREFIX}"] if self.copies else []
+        prefixes = "|".join(rf"\Q{prefix}\E" for prefix in [*copies, f"{root}/", f"{fixed_part.rpartition('/')[0]}/"])
+        below = F.regexp_replace(uniform(uri), f"^(?:{prefixes})", "")
+        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

@@ -5,20 +5,35 @@ written again. Superseded versions stay for readers that still use them; expire
 own retention rules.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filingtone.sources.filesystem import child_names, exists, require_replaceable
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_WHOLE_TABLE = {_MARK_SUCCESS: True, "partitionOverwriteMode": "static"}
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write a Parquet table, replacing an earlier one. A partition gets as few files as its size allows."""
+
+def write_table(rows: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table, replacing an earlier one. A partition gets as few sorted files as its size allows."""
     require_replaceable(rows.sparkSession, path, *partition_by)
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    rows.write.partitionBy(list(partition_by)).options(**_WHOLE_TABLE).parquet(path, mode="overwrite")
+
+
+def save_parts(parts: Sequence[DataFrame], path: str, *partition_by: str) -> DataFrame:
+    """Write one table from parts, one after another and without a shuffle, and return what was stored."""
+    spark = parts[0].sparkSession
+    require_replaceable(spark, path, *partition_by)
+    for number, part in enumerate(parts, 1):
+        options = _WHOLE_TABLE | {_MARK_SUCCESS: number == len(parts)}
+        writer = part.write.partitionBy(list(partition_by)).options(**options)
+        writer.parquet(path, mode="overwrite" if number == 1 else "append")
+    return spark.read.schema(parts[0].schema).parquet(path)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -38,133 +53,43 @@ class VersionedTable:
 
     spark: SparkSession
     folder: str
-    partition_by: tuple[str, ...] = ()
 
     def path(self, version: int) -> str:
         """Where a version lies."""
         return f"{self.folder}/{version:09d}"
 
+    def has(self, version: int) -> bool:
+        """Whether a version is finished."""
+        return is_finished(self.spark, self.path(version))
+
     def versions(self, after: int = -1) -> list[int]:
         """The finished versions above ``after``, in rising order."""
-        return [version for version in self._started() if version > after and self._has(version)]
+        return [version for version in self._started() if version > after and self.has(version)]
 
     def latest(self, before: int | None = None) -> int:
         """The greatest finished version, below ``before`` if that is given; -1 if there is none."""
         started = (version for version in reversed(self._started()) if before is None or version < before)
-        return next(filter(self._has, started), -1)
+        return next(filter(self.has, started), -1)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the next version, or as ``version`` unless that one is already finished."""
         version = self.latest() + 1 if version is None else version
-        if not self._has(version):
-            write_table(rows, self.path(version), *self.partition_by)
+        if not self.has(version):
+            write_table(rows, self.path(version))
 
-    def read(self) -> DataFrame:
-        """The latest finished version."""
-        latest = self.latest()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest finished version, below ``before`` if that is given."""
+        latest = self.latest(before)
         return self._read([latest] if latest >= 0 else [])
 
-    def read_all(self) -> DataFrame:
+    def read_all(self, schema: StructType | None = None) -> DataFrame:
         """The rows of all finished versions, for a table that is only added to."""
-        return self._read(self.versions())
+        return self._read(self.versions(), schema)
 
-    def _read(self, versions: list[int]) -> DataFrame:
+    def _read(self, versions: list[int], schema: StructType | None = None) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
-        return self.spark.read.parquet(*map(self.path, versions))
+        return self.spark.read.load(list(map(self.path, versions)), "parquet", schema)
 
     def _started(self) -> list[int]:
         return sorted(int(name) for name in child_names(self.spark, self.folder) if name.isdigit())
-
-    def _has(self, version: int) -> bool:
-        return is_finished(self.spark, self.path(version))
-
-
-class UpsertTable:
-    """A keyed table that a stream updates at the cost of the batch, not of the table.
-
-    Each batch stores its own rows. ``merge`` reduces any set of stored rows to one per key; it must not
-    depend on how they were grouped before. It is applied on reading, and after every ``compact_every``
-    batches its result becomes the new base, so a reader opens a bounded number of folders.
-    """
-
-    _PARTITION_BY: tuple[str, ...] = ()
-
-    def __init__(
-        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 10
-    ) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._base = VersionedTable(spark, f"{folder}/base", self._PARTITION_BY)
-        self._changes = VersionedTable(spark, f"{folder}/changes", self._PARTITION_BY)
-        self._merge = merge
-        self._compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch's rows into the table. Replaying a stored batch changes nothing."""
-        self._changes.write(rows, batch_id)
-        if batch_id - self._base.latest() >= self._compact_every:
-            self._compact(batch_id)
-
-    def read_before(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame | None:
-        """The table as a batch found it, also when that batch is replayed; None before the first.
-
-        ``matching`` is a table of keys to which the rows are narrowed before they are merged.
-        """
-        paths = self._paths(batch_id, matching)
-        if not paths:
-            return None
-        rows = self._spark.read.parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching, [name for name in matching.columns if name in rows.columns], "left_semi")
-        return self._merge(rows)
-
-    def read(self) -> DataFrame:
-        """The table after all stored batches."""
-        rows = self.read_before(self._changes.latest() + 1)
-        if rows is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self._folder} yet.")
-        return rows
-
-    def _recent_changes(self, batch_id: int) -> list[str]:
-        versions = self._changes.versions(self._base.latest(before=batch_id))
-        return [self._changes.path(version) for version in versions if version < batch_id]
-
-    def _paths(self, batch_id: int, matching: DataFrame | None) -> list[str]:
-        base = self._base.latest(before=batch_id)
-        return self._recent_changes(batch_id) + ([self._base.path(base)] if base >= 0 else [])
-
-    def _compact(self, batch_id: int) -> None:
-        self._base.write(self.read_before(batch_id + 1), batch_id)
-
-
-class RangedUpsertTable(UpsertTable):
-    """An ``UpsertTable`` that reads and compacts only the key ranges that batches touch.
-
-    Rows and ``matching`` keys carry ``key_range``, one of a few integers that follows from the key alone. A base
-    holds just the ranges that changed since the one before.
-    """
-
-    _PARTITION_BY = ("key_range",)
-
-    def _ranges_in(self, folder: str) -> set[str]:
-        return {name for name in child_names(self._spark, folder) if name.startswith("key_range=")}
-
-    def _range_paths(self, batch_id: int, wanted: set[str] | None) -> list[str]:
-        bases, version = {}, batch_id
-        while (wanted is None or wanted - bases.keys()) and (version := self._base.latest(before=version)) >= 0:
-            bases = dict.fromkeys(self._ranges_in(self._base.path(version)), self._base.path(version)) | bases
-        changes = [(name, folder) for folder in self._recent_changes(batch_id) for name in self._ranges_in(folder)]
-        return [f"{folder}/{name}" for name, folder in [*bases.items(), *changes] if wanted is None or name in wanted]
-
-    def _paths(self, batch_id: int, matching: DataFrame | None) -> list[str]:
-        if matching is None:
-            return self._range_paths(batch_id, None)
-        touched = matching.select("key_range").distinct().collect()
-        return self._range_paths(batch_id, {f"key_range={key_range}" for (key_range,) in touched})
-
-    def _compact(self, batch_id: int) -> None:
-        if touched := set().union(*map(self._ranges_in, self._recent_changes(batch_id + 1))):
-            rows = self._spark.read.parquet(*self._range_paths(batch_id + 1, touched))
-            key_range = F.regexp_extract("_metadata.file_path", r"/key_range=(-?\d+)/[^/]+$", 1).cast("int")
-            self._base.write(self._merge(rows.withColumn("key_range", key_range)), batch_id)

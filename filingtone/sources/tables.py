@@ -54,6 +54,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def _declared(table: DataFrame, name: str) -> DataFrame:
+    """A table without the further columns by which its folder may be partitioned."""
+    return table.selectExpr(*(field.split()[0] for field in SCHEMAS[name].split(",")))
+
+
 @dataclass(frozen=True)
 class Tables:
     """A data folder with one ``NAME.parquet`` file or folder per table, read as ``tables["NAME"]``."""
@@ -66,8 +71,9 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        table = reader.parquet(self.path(name))
+        if name not in SCHEMAS:
+            return self.spark.read.parquet(self.path(name))
+        table = _declared(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)), name)
         return spread(table) if name in DOCUMENT_TABLES else table
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -75,4 +81,4 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path(name))
+        return _declared(reader.parquet(self.path(name)), name)

@@ -1,82 +1,74 @@
 """Folders with one document per file: filing indexes, submissions and result files.
 
-Each reader returns the columns of the matching input table, so files and tables are interchangeable.
+Each reader returns the columns of the matching input table, so files and tables are interchangeable. Spark lists and
+opens the files, in a batch and in a stream alike.
 """
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.keys import canonical_cik, submission_file_path
+from filingtone.operators.joins import broadcast_if_small
 from filingtone.operators.ordered import with_row_numbers
-from filingtone.sources.csv_records import read_records
-from filingtone.sources.filesystem import qualified
-from filingtone.sources.landed import Store, matching, task_count
-
-BYTES_PER_TASK = 128 << 20
+from filingtone.sources.csv_scan import CsvScan
+from filingtone.sources.filesystem import resolved
+from filingtone.sources.landed import Landed, listed_files
+from filingtone.workspace import materialize
 
 # A downloader that keeps every fetch of an index puts "FETCH_ID-EPOCH_MICROSECONDS-" before its name.
 _FETCH_PREFIX = r"^(-?\d+)-(-?\d+)-"
 _ARCHIVE_PATH = r"(?:^|/)([^/]+)/[^/]+/([^/]+)\.txt\z"
 _LANDING = ["cik", "accession_number", "landed_at"]
 _BATCH_PART = r"^dataset=([^/]+)/([^/]+)\z"
+_RESULT_FILE = r"^(dataset=[^/]+/)?[^/]*\.csv\z"
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _as_table(spark: SparkSession, files: pa.Table) -> DataFrame:
-    return spark.createDataFrame(files.select(["path", "modified_at"]), "path string, modified_at timestamp_ntz")
-
-
-def _with_text(listed: DataFrame, store: Store) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, path in enumerate(batch["path"].to_pylist()):
-                with store.system.open_input_stream(store.locate(path), compression=None) as file:
-                    yield batch.slice(place, 1).append_column("text", pa.array([file.read().decode(errors="replace")]))
-
-    return listed.mapInArrow(read, listed.withColumn("text", F.lit("")).schema.toNullable())
+def _utc(epoch_microseconds: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", epoch_microseconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def read_text_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """``(path, modified_at, text)`` for each file below a folder; ``path`` is relative to it.
+    """``(path, modified_at, text)`` for each visible file below a folder; ``path`` is relative to it.
 
-    A stream relies on Spark's file source, which doesn't show empty files or names that start with ``.`` or ``_``.
+    A file is opened only if its text is used and no filter on its path or time rules it out. An empty file has no
+    ``modified_at``, and a stream doesn't show it.
     """
-    if not streaming:
-        store = Store.at(spark, folder)
-        files = store.files()
-        return _with_text(_as_table(spark, files).repartition(task_count(spark, files, BYTES_PER_TASK)), store)
-    uri = F.regexp_replace("_metadata.file_path", "^([^:]+):///", "$1:/")
-    relative = F.substr(uri, F.lit(len(qualified(spark, folder)) + 2))
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    return spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path"),
-        _utc(since_epoch).alias("modified_at"),
-        F.col("value").alias("text"),
+    reader, landed = spark.readStream if streaming else spark.read, Landed(spark, folder)
+    scan = reader.load(folder, "binaryFile", _WHOLE_FILE, recursiveFileLookup=True)
+    files = scan.select(
+        landed.relative("_metadata.file_path").alias("path"),
+        _utc(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
-
-
-def _utc(epoch_microseconds: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", epoch_microseconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    if streaming:
+        return files
+    listed = listed_files(scan).select(landed.relative("file_path").alias("path"))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("text", F.lit(""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def write_text_files(files: DataFrame, folder: str) -> int:
     """Write each ``(path, text)`` row as a UTF-8 file below a folder, and return the number of files.
 
-    The executors write; a task that is run again writes the same bytes to the same paths.
+    Spark has no sink for that, so the executors write through PyArrow. A task that is run again writes the same
+    bytes to the same paths.
     """
-    store = Store.at(files.sparkSession, folder)
-    store.system.create_dir(store.root)
+    system, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", resolved(files.sparkSession, folder)))
+    system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, text in zip(batch["path"].to_pylist(), batch["text"], strict=True):
                 if ".." in path.split("/"):
                     raise ValueError(f"The path {path!r} leaves the folder.")
-                target = store.locate(path)
-                store.system.create_dir(target.rpartition("/")[0])
-                with store.system.open_output_stream(target, compression=None) as file:
+                system.create_dir(f"{root}/{path}".rpartition("/")[0])
+                with system.open_output_stream(f"{root}/{path}", compression=None) as file:
                     file.write(text.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
@@ -102,7 +94,7 @@ def read_index_folder(spark: SparkSession, folder: str, streaming: bool = False)
 def _with_filing_keys(files: DataFrame) -> DataFrame:
     cik, accession_number = (F.regexp_extract("path", _ARCHIVE_PATH, part) for part in (1, 2))
     keyed = files.withColumns({"cik": canonical_cik(cik), "accession_number": accession_number})
-    return keyed.dropna(subset="cik").withColumnRenamed("modified_at", "landed_at")
+    return keyed.dropna(subset="cik").withColumnsRenamed({"modified_at": "landed_at", "text": "raw_text"})
 
 
 def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,23 +103,24 @@ def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
     The keys come from the path. A stream sees each path once, so a hash of the path is its id.
     """
     files = _with_filing_keys(read_text_files(spark, folder, streaming=True))
-    return files.select(F.xxhash64("path").alias("download_id"), *_LANDING, F.col("text").alias("raw_text"))
+    return files.select(F.xxhash64("path").alias("download_id"), *_LANDING, "raw_text")
 
 
 def read_new_downloads(folder: str, known: DataFrame) -> DataFrame:
-    """The files of such an archive that the ``raw_filings`` table ``known`` lacks, or that have changed since.
+    """The files of such an archive that the downloads ``known`` lack, or that have changed since, as ``raw_filings``.
 
-    Only these are opened. Their ids continue the known ones in the order of their paths, so that each task gets
-    few companies and a narrow range of ids, by which later scans can skip its output.
+    Their ids continue the known ones in the order of their paths. Files older than all of them aren't opened.
     """
-    spark = known.sparkSession
-    store = Store.at(spark, folder)
-    files = matching(store.files(), r"\.txt$")
-    new = _with_filing_keys(_as_table(spark, files)).join(known, _LANDING, "left_anti")
+    files = _with_filing_keys(read_text_files(known.sparkSession, folder))
+    landing = F.struct(*_LANDING).alias("landing")
+    new = files.select("path", landing).join(known.select(landing), "landing", "left_anti")
     last_id = known.agg(F.max("download_id")).first()[0] or 0
-    numbered = with_row_numbers(new, ["path"], "number").withColumn("download_id", F.col("number") + last_id)
-    ordered = numbered.repartitionByRange(task_count(spark, files, BYTES_PER_TASK), "path").sortWithinPartitions("path")
-    return _with_text(ordered, store).select("download_id", *_LANDING, F.col("text").alias("raw_text"))
+    numbered = with_row_numbers(materialize(new), ["path"], "number")
+    numbered = materialize(numbered.select("path", "landing", (F.col("number") + last_id).alias("download_id")))
+    oldest = numbered.agg(F.min("landing.landed_at").cast("string")).first()[0]
+    recent = files.where(F.col("landed_at").isNull() | (F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz")))
+    chosen = recent.select("path", landing, "raw_text").join(broadcast_if_small(numbered), ["path", "landing"])
+    return chosen.select("download_id", "landing.*", "raw_text")
 
 
 def write_archive(bodies: DataFrame, folder: str) -> int:
@@ -151,17 +144,15 @@ def read_result_folder(spark: SparkSession, folder: str, streaming: bool = False
     return files.where(~F.col("file_name").contains("/"))
 
 
-class ResultFolder:
-    """The CSV files that ``read_result_folder`` would show, read in parts so that they may have any size."""
+class ResultFolder(CsvScan):
+    """The CSV files of such a folder, hidden ones too, read by record so that they may have any size."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._store = spark, Store.at(spark, folder)
-        self._files = matching(self._store.files(), r"^(dataset=[^/]+/)?[^/]*\.csv$")
+        super().__init__(Landed.with_hidden(spark, folder, ".csv"), _RESULT_FILE)
 
-    def __len__(self) -> int:
-        return len(self._files)
+    def file_name(self) -> Column:
+        return F.regexp_replace(super().file_name(), _BATCH_PART, "$1.$2")
 
-    def parts(self, headers_only: bool = False) -> DataFrame:
-        """Rows of ``file_name``, the file's ``header`` and some of its ``records``."""
-        name = F.regexp_replace("path", _BATCH_PART, "$1.$2").alias("file_name")
-        return read_records(self._spark, self._store, self._files, headers_only).select(name, "header", "records")
+    def named_headers(self) -> DataFrame:
+        """``(file_path, header, file_name)``, ready to be joined to the records."""
+        return self.headers(for_join=True).withColumn("file_name", self.file_name())

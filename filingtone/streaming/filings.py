@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtone.operators.bodies import choose_bodies, examine_downloads
+from filingtone.operators.bodies import bodies_of, choose_bodies, examine_downloads, readable
 from filingtone.operators.features import report_features
 from filingtone.operators.filing_index import (
     ANNUAL_FORM,
@@ -15,32 +15,38 @@ from filingtone.operators.filing_index import (
 )
 from filingtone.operators.joins import newest_per_key
 from filingtone.operators.scoring import Scorer
-from filingtone.sources.stored import UpsertTable, VersionedTable
+from filingtone.operators.sections import cut_sections
+from filingtone.sources.stored import VersionedTable
 from filingtone.sources.tables import spread
-from filingtone.streaming.job import StreamJob
+from filingtone.streaming.job import KeyedJob, StreamJob
 from filingtone.workspace import materialize, materialize_table
 
 
-class IndexJob(StreamJob):
+class IndexJob(KeyedJob):
     """Keeps the filing index from a stream of ``submission_files``; unusable ones go to ``quarantine``."""
 
+    keys = FILING_KEYS
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.index = UpsertTable(spark, f"{folder}/index", self._merge)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
-    @staticmethod
-    def _merge(entries: DataFrame) -> DataFrame:
-        return newest_per_key(entries, FILING_KEYS, ENTRY_ORDER, n_fetches=F.sum("n_fetches"))
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """A query has one sink, so each row holds either a changed ``entry`` or an ``unusable`` file."""
+        entries = index_entries(stream, first_mention="n_fetches")
+        winners = newest_per_key(entries, FILING_KEYS, ENTRY_ORDER, n_fetches=F.count_if("n_fetches"))
+        unusable = unusable_files(stream).select(F.struct("*").alias("unusable"))
+        return winners.select(F.struct("*").alias("entry")).unionByName(unusable, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(unusable_files(batch), batch_id)
-        per_fetch = newest_per_key(index_entries(batch), [*FILING_KEYS, "fetch_id"], ENTRY_ORDER)
-        self.index.upsert(self._merge(per_fetch.withColumn("n_fetches", F.lit(1))), batch_id)
+        rows = materialize_table(batch)
+        self.quarantine.write(rows.where("unusable IS NOT NULL").select("unusable.*"), batch_id)
+        super().process(rows.where("entry IS NOT NULL").select("entry.*"), batch_id)
 
     def result(self) -> DataFrame:
         """Each filing's winning entry, and the number of fetches that list it."""
-        return self.index.read().drop("fetched_at")
+        entries = super().result()
+        return entries.select(*entries.drop("fetched_at", "n_fetches").columns, "n_fetches")
 
 
 def arrival_events(index_files: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -50,30 +56,24 @@ def arrival_events(index_files: DataFrame, downloads: DataFrame) -> DataFrame:
     return listings.select(*FILING_KEYS, F.col("fetched_at").alias("listed_at")).unionByName(landings, True)
 
 
-class ArrivalJob(StreamJob):
+class ArrivalJob(KeyedJob):
     """Keeps each filing's first listing and first landing from a stream of ``arrival_events``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.status = UpsertTable(spark, f"{folder}/status", self._merge)
+    keys = FILING_KEYS
 
-    @staticmethod
-    def _merge(events: DataFrame) -> DataFrame:
-        firsts = events.groupBy(*FILING_KEYS).agg(*(F.min(name).alias(name) for name in ("listed_at", "landed_at")))
+    def updates(self, stream: DataFrame) -> DataFrame:
+        firsts = stream.groupBy(*FILING_KEYS).agg(*(F.min(name).alias(name) for name in ("listed_at", "landed_at")))
         status = F.when(F.col("landed_at").isNull(), "pending").when(F.col("listed_at").isNull(), "unlisted")
         wait = (F.col("landed_at") - F.col("listed_at")).cast("interval second").cast("long")
         return firsts.withColumns({"status": status.otherwise("ready"), "wait_seconds": wait})
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.status.upsert(self._merge(batch), batch_id)
-
     def result(self) -> DataFrame:
         """Whether each filing is ``ready``, ``pending`` or ``unlisted``, and how long its body took."""
-        return self.status.read().drop("listed_at", "landed_at")
+        return super().result().drop("listed_at", "landed_at")
 
 
 class FeatureJob(StreamJob):
-    """Scores a stream of ``raw_filings`` against a static table of annual ``reports``.
+    """Scores a stream of ``raw_filings`` against a static table of annual ``reports``. It needs no state.
 
     Every body without a main document goes to ``rejected``, however the stream is cut. It is also stored with
     its reason in place of features, so that it withdraws an earlier download even if that one arrives after it.
@@ -84,19 +84,18 @@ class FeatureJob(StreamJob):
         super().__init__(spark, folder)
         self.reports = materialize(reports.select(*FILING_KEYS, "filing_date"))
         self.scorer = scorer
-        self.features = UpsertTable(spark, f"{folder}/features", self._merge)
+        self.features = VersionedTable(spark, f"{folder}/features")
         self.rejected = VersionedTable(spark, f"{folder}/rejected")
 
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, ["cik_code", "date"], ["download_id"])
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        examined = materialize_table(examine_downloads(spread(batch), with_sections=True))
-        self.rejected.write(examined.select("download_id", *FILING_KEYS, "body.reason").dropna(), batch_id)
-        arrived = choose_bodies(self.reports, examined).dropna(subset="download_id").drop("attempts")
-        self.features.upsert(report_features(materialize_table(arrived), self.scorer), batch_id)
+        downloads = spread(batch.select("download_id", *FILING_KEYS, "raw_text"))
+        examined = materialize_table(examine_downloads(downloads))
+        self.rejected.write(examined.drop("has_text").dropna(), batch_id)
+        arrived = materialize(choose_bodies(self.reports, examined).dropna(subset="download_id").drop("attempts"))
+        sections = cut_sections(bodies_of(readable(arrived), downloads))
+        self.features.write(report_features(arrived, sections, self.scorer), batch_id)
 
     def result(self) -> DataFrame:
         """Each readable report's 68 feature columns, with the ``accession_number`` and ``download_id`` scored."""
-        return self.features.read().where(F.col("reason").isNull()).drop("reason")
+        current = newest_per_key(self.features.read_all(), ["cik_code", "date"], ["download_id"])
+        return readable(current).drop("reason")

@@ -1,25 +1,41 @@
-"""What the streaming jobs share: a state folder, a checkpoint, and one call per micro-batch.
+"""What the streaming jobs share: a folder with a checkpoint, and tables with one Parquet partition per micro-batch.
 
-Filings and corrections may land years late, so no job uses a watermark. Their state lies in stored tables
-instead of Spark's state store, where it would grow without bound.
+Keyed state lies in Spark's state store, so a micro-batch costs what it brings, not what came before. Filings and
+corrections may land years late, so no job uses a watermark and no key expires.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from filingtone.operators.joins import newest_per_key
+from filingtone.sources.stored import VersionedTable
+
+
+def save_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Store a micro-batch's rows once. A replay still computes them, since that is what commits their state."""
+    if table.has(batch_id):
+        rows.write.format("noop").save(mode="append")
+    else:
+        table.write(rows, batch_id)
+
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables lie in one folder. Starting on the same folder resumes it."""
+    """A job whose checkpoint, state and tables lie in one folder. Starting on the same folder resumes it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan, with all its state. In each micro-batch it gives the rows that have changed."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. After a failure Spark repeats the call, which must then add nothing twice."""
+        """Store one micro-batch of ``updates``. After a failure Spark repeats the call, which must add nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -28,9 +44,25 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has landed and stop, or keep looking for more at an ``interval`` like ``"5 minutes"``."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.updates(stream).writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has landed, and wait until that is done."""
         self.start(stream).awaitTermination()
+
+
+class KeyedJob(StreamJob):
+    """A job whose ``updates`` are an aggregation by ``keys``. ``changes`` gets the new row of each key touched."""
+
+    keys: list[str]
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.changes = VersionedTable(spark, f"{folder}/changes")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        save_batch(self.changes, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    def result(self) -> DataFrame:
+        return newest_per_key(self.changes.read_all(), self.keys, ["batch_id"]).drop("batch_id")

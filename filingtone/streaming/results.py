@@ -1,25 +1,22 @@
 """Continuous consolidation of the result files that feature runs write."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from filingtone.operators.results import keyed_lines, newest_lines, scored_sections
-from filingtone.sources.stored import UpsertTable
-from filingtone.streaming.job import StreamJob
+from filingtone.operators.results import RESULT_KEYS, keyed_lines, newest_lines, scored_sections
+from filingtone.streaming.job import KeyedJob
 
 
-class ResultJob(StreamJob):
+class ResultJob(KeyedJob):
     """Keeps each filing's newest line from a stream of ``result_files``.
 
-    Whole lines are stored, not sections, so a newer line also removes the sections that it lacks.
+    Whole lines are kept, not sections, so a newer line also removes the sections that it lacks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.lines = UpsertTable(spark, f"{folder}/lines", newest_lines)
+    keys = RESULT_KEYS
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.upsert(newest_lines(keyed_lines(batch)), batch_id)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        return newest_lines(keyed_lines(stream))
 
     def result(self) -> DataFrame:
         """The newest features of each filing, one row per scored section."""
-        return scored_sections(self.lines.read())
+        return scored_sections(super().result())

@@ -1,65 +1,74 @@
 """Streams of delivered sections: a monthly tone index, and alerts on sudden negativity."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from filingtone.functions.text import tokens
 from filingtone.layout import CATEGORIES
-from filingtone.operators.joins import broadcast_if_small, newest_per_key
-from filingtone.operators.lexicon import as_shares, category_hits
+from filingtone.operators.lexicon import as_shares, hits_in_row
 from filingtone.operators.ordered import Running, with_running
 from filingtone.operators.sections import SECTION_KEYS
-from filingtone.sources.stored import RangedUpsertTable, UpsertTable, VersionedTable
-from filingtone.sources.tables import spread
-from filingtone.streaming.job import StreamJob
-from filingtone.workspace import materialize
+from filingtone.sources.stored import VersionedTable
+from filingtone.streaming.job import StreamJob, save_batch
+from filingtone.workspace import materialize, materialize_table
 
 _MONTH = ["month_start", "section_name"]
 _COUNTS = ["n_sections", "word_count", *CATEGORIES]
 _SERIES = ["cik", "section_name"]
 
+# What the state holds of a section's current delivery; the month is in days since 1970.
+_CURRENT = ["section_id", "month", *_COUNTS]
+
 # The counts of a section that add up to its company's history, by the name of their total.
 _HISTORY = {"history_words": "word_count", "history_hits": "negative_hits"}
 
 
 def _count_hits(deliveries: DataFrame, flags: DataFrame) -> DataFrame:
-    return category_hits(spread(deliveries).withColumn("tokens", tokens("section_text")).drop("section_text"), flags)
+    return hits_in_row(deliveries.withColumn("tokens", tokens("section_text")).drop("section_text"), flags)
+
+
+def _corrections(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """If a section has a newer delivery: its counts, and the negative of those that it replaces."""
+    stored = [tuple(state.get)] if state.exists else []
+    arrived = (tuple(max(some[_CURRENT].to_numpy().tolist())) for some in deliveries)
+    if (current := max([*stored, *arrived])) not in stored:
+        state.update(current)
+        withdrawn = [(month, *(-n for n in counts)) for _, month, *counts in stored]
+        rows = [(key[-1], *change) for change in [current[1:], *withdrawn]]
+        yield pd.DataFrame(rows, columns=["section_name", *_CURRENT[1:]])
 
 
 class MonthlyToneJob(StreamJob):
     """Keeps the tone of each filing month and section name from a stream of ``section_texts``.
 
-    The counts of each current section are stored too, so that a corrected delivery can take them out again.
-    They are kept by the year in their accession number, and a batch reads only the years that it touches.
+    The state holds the counts of each current section, so that a corrected delivery can take them out again. The
+    ``index`` has only a row per month and section name, and each batch stores it whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, flags: DataFrame) -> None:
         super().__init__(spark, folder)
         self.flags = materialize(flags)
-        self.sections = RangedUpsertTable(spark, f"{folder}/sections", self._latest)
-        self.index = UpsertTable(spark, f"{folder}/index", self._totals)
-
-    @staticmethod
-    def _latest(sections: DataFrame) -> DataFrame:
-        return newest_per_key(sections, SECTION_KEYS, ["section_id"])
-
-    @staticmethod
-    def _totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_MONTH).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        self.index = VersionedTable(spark, f"{folder}/index")
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        month = F.unix_date(F.trunc("filing_date", "month")).alias("month")
+        hits = _count_hits(stream.select("section_id", *SECTION_KEYS, month, "section_text"), self.flags)
+        sections = hits.withColumn("n_sections", F.signum("word_count").cast("long")).groupBy(*SECTION_KEYS)
+        state, change = (", ".join(f"{name} long" for name in names) for names in (_CURRENT, _CURRENT[1:]))
+        return sections.applyInPandasWithState(
+            _corrections, f"section_name string, {change}", state, "update", GroupStateTimeout.NoTimeout
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        month = F.trunc("filing_date", "month").alias("month_start")
-        hits = _count_hits(batch.select("section_id", *SECTION_KEYS, month, "section_text"), self.flags)
-        arrived = materialize(self._latest(hits.withColumn("n_sections", F.signum("word_count").cast("long"))))
-        year = F.regexp_extract("accession_number", r"-(\d\d)-", 1).try_cast("int")
-        changes, ranged = arrived, arrived.withColumn("key_range", F.coalesce(year, F.lit(-1)))
-        stored = self.sections.read_before(batch_id, broadcast_if_small(ranged.select(*SECTION_KEYS, "key_range")))
-        if stored is not None:
-            replaced = materialize(stored)
-            withdrawn = replaced.withColumns({name: -F.col(name) for name in _COUNTS})
-            changes = self._latest(arrived.unionByName(replaced)).unionByName(withdrawn)
-        self.index.upsert(self._totals(changes), batch_id)
-        self.sections.upsert(ranged, batch_id)
+        counts = batch.withColumn("month_start", F.date_from_unix_date(F.col("month").cast("int"))).drop("month")
+        if self.index.latest(before=batch_id) >= 0:
+            counts = counts.unionByName(self.index.read(before=batch_id))
+        totals = counts.groupBy(*_MONTH).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        save_batch(self.index, totals.coalesce(1), batch_id)
 
     def result(self) -> DataFrame:
         """Each month's sections, words and category shares, per section name."""
@@ -77,29 +86,28 @@ class ToneAlertJob(StreamJob):
         super().__init__(spark, folder)
         self.flags = materialize(flags)
         self.min_words = min_words
-        self.history = UpsertTable(spark, f"{folder}/history", self._totals)
         self.alerts = VersionedTable(spark, f"{folder}/alerts")
 
-    @staticmethod
-    def _totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_SERIES).agg(*(F.sum(name).alias(name) for name in _HISTORY.values()))
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The counts of each arrived section, and without a ``section_id`` the state's new totals of its series."""
+        delivery = F.struct("section_id", *_SERIES, "filing_date", "landed_at").alias("delivery")
+        hits = _count_hits(stream.select(delivery, "section_text"), self.flags)
+        # Both branches need every column of this shuffle, so they share it and each text is tokenized once.
+        shared = hits.select("delivery", "word_count", "negative").repartition("delivery", "word_count", "negative")
+        arrived = shared.select("delivery.*", "word_count", F.col("negative").alias("negative_hits"))
+        totals = arrived.groupBy(*_SERIES).agg(*(F.sum(name).alias(name) for name in _HISTORY.values()))
+        return arrived.unionByName(totals, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ["section_id", *_SERIES, "filing_date", *_HISTORY.values()]
-        hits = _count_hits(batch, self.flags).withColumnRenamed("negative", "negative_hits")
-        arrived = materialize(hits.select(*columns, "landed_at"))
-
-        # Stored totals have no landing time, so each comes first in its company's order.
-        stored = self.history.read_before(batch_id, matching=arrived.select(*_SERIES).distinct())
-        timeline = arrived if stored is None else arrived.unionByName(stored, allowMissingColumns=True)
-        running = {total: Running("sum", own) for total, own in _HISTORY.items()}
-        compared = with_running(timeline, _SERIES, ["landed_at", "section_id"], **running).withColumns(
-            {total: F.col(total) - F.col(own) for total, own in _HISTORY.items()}
-        )
+        # A section's history is the new total, which sorts last, less this section and all later ones.
+        timeline = materialize_table(batch).withColumn("is_total", F.col("section_id").isNull())
+        sign = F.when(F.col("is_total"), 1).otherwise(-1)
+        running = {total: Running("sum", sign * F.col(own), backwards=True) for total, own in _HISTORY.items()}
+        compared = with_running(timeline, _SERIES, ["is_total", "landed_at", "section_id"], **running)
         long_enough = F.least("word_count", "history_words") >= self.min_words
         darker = 2 * F.col("negative_hits") * F.col("history_words") > 3 * F.col("history_hits") * F.col("word_count")
-        self.alerts.write(compared.where(long_enough & darker).select(*columns, *_HISTORY), batch_id)
-        self.history.upsert(self._totals(arrived), batch_id)
+        alerts = compared.where(F.when(~F.col("is_total"), long_enough & darker))
+        self.alerts.write(alerts.drop("landed_at", "is_total"), batch_id)
 
     def result(self) -> DataFrame:
         """All alerts so far, each once."""

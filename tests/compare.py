@@ -2,14 +2,16 @@
 
 import csv
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -71,6 +73,44 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_read(rows: DataFrame, column: str) -> int:
+    """Run a query, and count the files that its scans of a column have read, by Spark's own metric."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        if node.getClass().getSimpleName() == "FileSourceScanExec" and column in node.requiredSchema().fieldNames():
+            return node.metrics().apply("numFiles").value()
+        return sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards, the list holds the physical plan of each query that ran inside the block."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverse()
+
+    earlier, plans = executions(), []
+    last_id = -1 if earlier.isEmpty() else earlier.head().executionId()
+    yield plans
+    later = executions()
+    newest_first = (later.apply(place) for place in range(later.size()))
+    plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last_id, newest_first)]
+
+
+def columns_into(step: str, plans: Iterable[str]) -> list[str]:
+    """The names of the columns that enter the steps of this name, such as ``Exchange``, in recorded plans."""
+    inputs = (found for plan in plans for found in set(re.findall(rf"\) {step}\nInput \[\d+\]: (.*)", plan)))
+    return [name for found in inputs for name in re.findall(r"(\w+)#\d+", found)]
+
+
 def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
     """DuckDB's result for the tables of a data folder."""
     with connect(data_dir) as connection:

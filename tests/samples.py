@@ -5,6 +5,8 @@ from datetime import date, datetime
 
 NOON = datetime(2020, 6, 1, 12)
 
+TEXT_COLUMNS = {"raw_text", "slice", "section_text", "tokens"}
+
 ID_HEADERS = (
     'CIK_extracted,Ragione sociale,"Codice NACE Rev. 2, core code (4 cifre)",Codice di consolidamento,Ultimo anno disp.'
 )

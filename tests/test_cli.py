@@ -12,6 +12,7 @@ def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, cap
     files = {
         "export.csv": f'{ID_HEADERS},Ricavi 2020\n,"Acme, Inc.",0111,C1,2020,5\n',
         "cases.csv": "NameCorp\nAcme\n",
+        "wanted.csv": "cik\n7.0\n",
         "done.csv": "cik_code\n5\n",
         "lexicon.csv": "Word,Negative\nLOSS,2009\n",
         "indexes/CIK0000000007.json": index_json((1, "2020-03-01", "10-K")),
@@ -35,6 +36,8 @@ def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, cap
         "answers @/cases.csv @/export.csv --data @/data --output @/answered",
         "query annual_reports --data @/data --output @/reports",
         "query filing_sections --data @/data --output @/sections --artifacts @/extraction",
+        "store --data @/data --output @/store",
+        "bodies @/wanted.csv --data @/data --store @/store --start-year 2020 --output @/bodies",
         "company 007 --data @/data --lexicon @/lexicon.csv --start-year 2020",
     ):
         main([word.replace("@", str(tmp_path)) for word in command.split()])
@@ -43,6 +46,7 @@ def test_each_commands_output_is_the_next_ones_input(spark, table, tmp_path, cap
     assert (row["cik_code"], row["date"], row["item1a_negative"]) == ("7", "2020-03-01", "0.25")
     assert row["dataset"].startswith("panel_")
     assert json.loads(capsys.readouterr().out)["item1a_negative"] == 0.25
+    assert spark.read.parquet(f"{tmp_path}/bodies").first().raw_text == document(REPORT)
     assert spark.read.parquet(f"{tmp_path}/reports").count() == 1
     assert spark.read.parquet(f"{tmp_path}/extraction/counts").first().n_extracted == 1
     assert [row["cik_code"] for row in csv_rows(tmp_path / "finished")] == ["5", "7"]
@@ -55,4 +59,12 @@ def test_a_backlog_is_streamed_in_batches(spark, table, tmp_path):
         files.coalesce(1).write.parquet(f"{tmp_path}/data/submission_files.parquet", mode="append")
     main(["stream", "index", "--data", f"{tmp_path}/data", "--output", f"{tmp_path}/live", "--max-files-per-batch=1"])
     job = IndexJob(spark, f"{tmp_path}/live")
-    assert (job.index.read_before(1).count(), job.result().count()) == (1, 2)
+    assert (job.changes.read(before=1).count(), job.result().count()) == (1, 2)
+
+
+def test_a_file_without_a_schema_becomes_a_typed_table(spark, tmp_path, capsys):
+    (tmp_path / "figures.csv").write_text("n,name\n1,a\n3,\n")
+    main(["load", f"{tmp_path}/figures.csv", "--output", f"{tmp_path}/table"])
+    assert spark.read.parquet(f"{tmp_path}/table").dtypes == [("n", "bigint"), ("name", "string")]
+    columns = {line["column_name"]: line for line in map(json.loads, capsys.readouterr().out.splitlines())}
+    assert (columns["n"]["mean"], columns["name"]["n_null"]) == (2.0, 1)

@@ -1,19 +1,25 @@
 """The feature job's batches, labels and restarts."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 import pytest
 
-from filingtone.jobs.features import FeatureRun, run_features, score_company
-from filingtone.jobs.filings import load_archive
+from filingtone.jobs import feature_run
+from filingtone.jobs.chain import run_chain
+from filingtone.jobs.feature_run import FeatureRun
+from filingtone.jobs.features import run_features, score_company
+from filingtone.jobs.filings import load_archive, store_filings
 from filingtone.layout import FEATURE_COLUMNS
-from filingtone.sources.stored import VersionedTable
+from filingtone.sources.archive import Archive
+from filingtone.sources.filings import Filings
 from filingtone.sources.text_files import write_archive
-from tests.compare import assert_rows, csv_rows
-from tests.samples import REPORT, document, download, index_file
+from tests.compare import assert_rows, columns_into, csv_rows, recorded_plans
+from tests.samples import ID_HEADERS, REPORT, TEXT_COLUMNS, document, download, index_file
 
 START = datetime(2025, 4, 5, 9, 7)
+FILERS = (1, 5, 6, 200, 201, 211)
 
 
 @pytest.fixture
@@ -22,11 +28,8 @@ def archive(table, scorer):
     listed = [(year, f"{year}-03-01", "10-K") for year in (2019, 2020, 2021)]
     bodies = [(cik, year) for cik in (1, 2) for year in (2019, 2020, 2021)]
     downloads = (download(i, *body, document("" if i else REPORT)) for i, body in enumerate(bodies))
-    return {
-        "index_files": table("submission_files", *(index_file(cik, cik, *listed) for cik in (1, 2, 3))),
-        "downloads": table("raw_filings", *downloads),
-        "scorer": scorer,
-    }
+    index_files = table("submission_files", *(index_file(cik, cik, *listed) for cik in (1, 2, 3)))
+    return {"filings": Filings.landed(index_files, table("raw_filings", *downloads)), "scorer": scorer}
 
 
 @pytest.fixture
@@ -41,7 +44,8 @@ def test_a_stopped_run_resumes_without_losing_or_repeating_work(spark, archive,
     results = tmp_path / "run" / "results"
 
     def start(**options):
-        return run_features(panel_file, f"{tmp_path}/run", f"{tmp_path}/done.csv", batch_size=1, **archive, **options)
+        options |= {"batch_size": 1, "batches_per_wave": 1}
+        return run_features(panel_file, f"{tmp_path}/run", f"{tmp_path}/done.csv", **archive, **options)
 
     def stop(*_):
         raise InterruptedError
@@ -50,10 +54,11 @@ def test_a_stopped_run_resumes_without_losing_or_repeating_work(spark, archive,
     first_files = set(results.rglob("*.csv"))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "write", stop)
+        patch.setattr(feature_run, "write_batches", stop)
         start()
-    assert (results / "dataset=panel_5_9_7_1").exists()
-    assert_rows(FeatureRun(spark, f"{tmp_path}/run").results().select("cik_code", "year"), [("2", 2020)])
+    assert set(results.rglob("*.csv")) == first_files
+    recorded = FeatureRun(spark, f"{tmp_path}/run").results()
+    assert_rows(recorded.select("cik_code", "year"), [("2", 2020), ("1", 2019), ("1", 2020)])
 
     run = start()
     assert_rows(
@@ -78,37 +83,81 @@ def test_reloading_the_archive_between_two_starts_changes_no_id_and_no_score(
         return load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table")
 
     def start(downloads, **options):
-        inputs = archive | {"downloads": downloads}
+        inputs = archive | {"filings": archive["filings"]._replace(archive=downloads)}
         return run_features(panel_file, f"{tmp_path}/run", batch_size=1, **inputs, **options)
 
     start(land_and_load((1, 10), (2, 20), (3, 30)), max_steps=1)
     reloaded = land_and_load((19, 999))
-    assert_rows(reloaded.select("download_id", "cik"), [(1, "1"), (2, "2"), (3, "3"), (4, "19")])
+    assert_rows(reloaded.rows.select("download_id", "cik"), [(1, "1"), (2, "2"), (3, "3"), (4, "19")])
     assert_rows(start(reloaded).results().select("cik_code", "item1_word_count"), [("1", 10), ("2", 20), ("3", 30)])
 
 
-def test_a_late_stop_keeps_finished_batches_and_pieces(spark, table, scorer, tmp_path, monkeypatch):
-    lines = ["CIK_extracted,Ultimo anno disp.,year", *(f"{cik},,2020" for cik in range(1, 212))]
-    (tmp_path / "panel.csv").write_text("\n".join(lines))
-    filers = (1, 5, 6, 200, 201, 211)
-    inputs = {
-        "index_files": table("submission_files", *(index_file(n, n, (1, "2020-03-01", "10-K")) for n in (2, *filers))),
-        "downloads": table("raw_filings", *(download(n, n, 1, document("Item 7 " + "word " * n)) for n in filers)),
+def test_a_restart_with_other_inputs_is_refused(archive, panel_file, table, flags, tmp_path):
+    run_features(panel_file, f"{tmp_path}/run", max_steps=0, **archive)
+    (tmp_path / "other.csv").write_text("CIK_extracted,Ultimo anno disp.,year\n1,2020,2020\n")
+    (tmp_path / "done.csv").write_text("cik_code\n2\n")
+    others = {
+        "scorer": replace(archive["scorer"], flags=flags.where("word <> 'loss'")),
+        "filings": archive["filings"]._replace(archive=Archive(table("raw_filings", download(0, 9, 1, "another")))),
     }
-    start = partial(run_features, f"{tmp_path}/panel.csv", f"{tmp_path}/run", scorer=scorer, started_at=START, **inputs)
-    run, save_step = FeatureRun(spark, f"{tmp_path}/run"), FeatureRun.save_step
+    with pytest.raises(ValueError, match="scorer, panel, exclusions, batch_size, downloads"):
+        run_features(f"{tmp_path}/other.csv", f"{tmp_path}/run", f"{tmp_path}/done.csv", batch_size=5, **others)
+
 
-    def die_in_second_batch(self, step, rows):
-        if step.batch == 1:
+@pytest.fixture
+def start_large(table, scorer, tmp_path):
+    """Starts a run on 211 companies. Each of the ``FILERS`` has a report with as many words as its key says."""
+    lines = ["CIK_extracted,Ultimo anno disp.,year", *(f"{cik},,2020" for cik in range(1, 212))]
+    (tmp_path / "panel.csv").write_text("\n".join(lines))
+    filings = Filings.landed(
+        table("submission_files", *(index_file(n, n, (1, "2020-03-01", "10-K")) for n in (2, *FILERS))),
+        table("raw_filings", *(download(n, n, 1, document("Item 7 " + "word " * n)) for n in FILERS)),
+    )
+    return partial(run_features, f"{tmp_path}/panel.csv", filings=filings, scorer=scorer, started_at=START)
+
+
+def test_a_wave_takes_the_same_queries_for_any_number_of_batches_and_shuffles_no_text(spark, start_large, tmp_path):
+    n_queries = set()
+    for batch_size in (500, 5):
+        with recorded_plans(spark) as plans:
+            start_large(f"{tmp_path}/run{batch_size}", batch_size=batch_size)
+        n_queries.add(len(plans))
+    assert len(n_queries) == 1
+    assert not TEXT_COLUMNS & {*columns_into("Exchange", plans), *columns_into("WriteFiles", plans)}
+    labels = {path.name for path in (tmp_path / "run5/results").glob("dataset=*")}
+    assert labels == {f"dataset=panel_5_9_7_{batch}" for batch in (0, 1, 39, 40, 42)}
+
+
+def test_waves_read_a_stored_archive_once_and_never_again_after_a_stop(spark, archive, panel_file, tmp_path):
+    stored = store_filings(*(part.rows for part in archive["filings"]), f"{tmp_path}/store")
+    inputs = archive | {"filings": stored, "batch_size": 1, "batches_per_wave": 1}
+    (tmp_path / "panel.csv").write_text("CIK_extracted,Ultimo anno disp.,year\n3,,2019\n2,,2020\n1,,2020\n")
+    with recorded_plans(spark) as plans:
+        run_features(panel_file, f"{tmp_path}/run", max_steps=2, **inputs)
+    assert not TEXT_COLUMNS & set(columns_into("Exchange", plans))
+    # The bodies are destroyed on purpose, so reading any of them would fail.
+    for path in tmp_path.glob("store/raw_filings.parquet/load=*/**/*.parquet"):
+        path.write_bytes(b"gone")
+    results = run_features(panel_file, f"{tmp_path}/run", **inputs).results()
+    expected = [("1", 2019, 8), ("1", 2020, None), ("2", 2019, None), ("2", 2020, None)]
+    assert_rows(results.select("cik_code", "year", "item1a_word_count"), expected)
+
+
+def test_a_late_stop_keeps_finished_batches_and_pieces(spark, start_large, tmp_path, monkeypatch):
+    start = partial(start_large, f"{tmp_path}/run", batches_per_wave=1)
+    run, record = FeatureRun(spark, f"{tmp_path}/run"), FeatureRun.record
+
+    def die_in_second_batch(self, pieces, reports):
+        if pieces.start > 0:
             raise InterruptedError
-        save_step(self, step, rows)
+        record(self, pieces, reports)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FeatureRun, "save_step", die_in_second_batch)
+        patch.setattr(FeatureRun, "record", die_in_second_batch)
         start()
-    assert_rows(run.results().select("item7_word_count"), zip(filers[:4]))
-    assert_rows(start(pieces_per_step=1, max_steps=1).results().select("item7_word_count"), zip(filers[:5]))
-    assert [step.pieces for step in run.pending_steps(None)] == [range(41, 43)]
+    assert_rows(run.results().select("item7_word_count"), zip(FILERS[:4]))
+    assert_rows(start(pieces_per_step=1, max_steps=1).results().select("item7_word_count"), zip(FILERS[:5]))
+    assert list(run.pending_steps()) == [range(41, 43)]
 
     assert start().ledger().count() == 43
     assert_rows(
@@ -125,7 +174,8 @@ def test_a_late_stop_keeps_finished_batches_and_pieces(spark, table, scorer, tmp
 
 
 def test_a_run_with_nothing_to_score_is_empty(archive, panel_file, table, tmp_path):
-    run = run_features(panel_file, f"{tmp_path}/run", **archive | {"downloads": table("raw_filings")})
+    filings = archive["filings"]._replace(archive=Archive(table("raw_filings")))
+    run = run_features(panel_file, f"{tmp_path}/run", **archive | {"filings": filings})
     assert run.results().columns == list(FEATURE_COLUMNS)
     assert (run.results().count(), run.rejected().count()) == (0, 6)
 
@@ -133,3 +183,15 @@ def test_a_run_with_nothing_to_score_is_empty(archive, panel_file, table, tmp_pa
 @pytest.mark.parametrize(("cik", "years"), [(" 01.0", [2020, 2021]), ("3", []), ("n.d.", [])])
 def test_one_company_in_any_spelling(archive, cik, years):
     assert_rows(score_company(cik, 2020, 2021, **archive).select("year"), zip(years))
+
+
+def test_the_chain_goes_by_names_leaves_the_export_alone_and_can_be_repeated(archive, table, tmp_path):
+    export = f'{ID_HEADERS},Ricavi 2019,Ricavi 2021\n2,"Acme, Inc.",0111,C1,2020,n.d.,\n2,Unknown,0111,C1,2020,1,1\n'
+    (tmp_path / "export.csv").write_text(export)
+    directory = table("company_directory", ("ACME CORP", "0000000001"))
+    for _ in range(2):
+        merged = run_chain(f"{tmp_path}/export.csv", f"{tmp_path}/out", directory=directory, **archive)
+        assert_rows(merged.rows.select("cik_code", "year", "item1a_negative"), [("1", 2019, 3 / 8)])
+    (row,) = csv_rows(tmp_path / "out/features")
+    assert list(row) == [*FEATURE_COLUMNS, "dataset"] and row["dataset"].startswith("panel_")
+    assert (tmp_path / "export.csv").read_text() == export

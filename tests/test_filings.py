@@ -2,12 +2,10 @@
 
 import os
 from datetime import date, timedelta
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from filingtone.jobs import filings as filing_jobs
 from filingtone.jobs.filings import extract_sections, load_archive, load_index
 from filingtone.operators import bodies as body_operators
 from filingtone.operators.bodies import locate_bodies
@@ -15,12 +13,11 @@ from filingtone.operators.filing_index import annual_reports, build_index, selec
 from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
 from filingtone.operators.sections import list_headings
 from filingtone.plans.filings_sql import FILING_SECTIONS_SQL, WINNING_ENTRIES_SQL
-from filingtone.sources.stored import save_table
+from filingtone.sources.filings import Filings
 from filingtone.sources.tables import Tables
-from filingtone.sources.text_files import write_archive, write_text_files
-from filingtone.workspace import materialize_table
-from tests.compare import assert_matches_sql, assert_rows, physical_plan
-from tests.samples import NOON, REPORT, accession, document, download, index_file, index_json
+from filingtone.sources.text_files import read_new_downloads, write_archive, write_text_files
+from tests.compare import assert_matches_sql, assert_rows, columns_into, files_read, physical_plan, recorded_plans
+from tests.samples import NOON, REPORT, TEXT_COLUMNS, accession, document, download, index_file, index_json
 
 
 def test_index_matches_sql(spark, data_dir):
@@ -60,8 +57,27 @@ def test_an_archive_returns_texts_byte_for_byte(spark, table, tmp_path):
     texts = ["\ufeffline\r\nends\r\n\n", " é📉 ", "x" * 3_000_000]
     bodies = table("raw_filings", download(9, 7, 9, ""), *(download(n, 7, n, t) for n, t in enumerate(texts)))
     assert write_archive(bodies, f"{tmp_path}/files") == len(texts)
-    loaded = load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table").select("cik", "accession_number", "raw_text")
-    assert_rows(loaded, [("7", accession(n), text) for n, text in enumerate(texts)])
+    loaded = load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table").rows
+    expected = [("7", accession(n), text) for n, text in enumerate(texts)]
+    assert_rows(loaded.select("cik", "accession_number", "raw_text"), expected)
+
+
+def test_a_reload_opens_only_recent_files_and_none_in_python(spark, tmp_path):
+    def land(number, text, second):
+        path = tmp_path / "files" / "007" / str(number) / f"{accession(number)}.txt"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        os.utime(path, (second, second))
+
+    for number, text in enumerate(["a", "b", "c", ""]):
+        land(number, text, 100)
+    known = load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table")
+    land(1, "changed", 200)
+    land(4, "new", 300)
+    new = read_new_downloads(f"{tmp_path}/files", known.catalog)
+    assert files_read(new, "content") == 2 and "MapIn" not in physical_plan(new)
+    loaded = load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table").rows
+    assert_rows(loaded.select("download_id", "raw_text"), enumerate(["a", "b", "c", "", "changed", "new"], 1))
 
 
 def test_a_path_in_the_data_cannot_leave_the_folder(table, tmp_path):
@@ -82,7 +98,8 @@ def test_extraction_goes_on_past_unusable_filings(table, tmp_path):
     files = table("submission_files", index_file(1, 7, *listed), index_file(2, 8, *listed))
     bodies = [(1, document(REPORT)), (1, None), (2, None), (3, document(REPORT)), (3, ""), (4, document("", "EX"))]
     downloads = table("raw_filings", *(download(i, 7, *body) for i, body in enumerate(bodies)))
-    extraction = extract_sections(files, downloads, str(tmp_path), table("cik string", ("007",)), 2019, 2020)
+    companies = table("cik string", ("007",))
+    extraction = extract_sections(Filings.landed(files, downloads), str(tmp_path), companies, 2019, 2020)
     assert_rows(
         extraction.sections.select("section_pos", "section_name", "section_text"),
         [
@@ -100,27 +117,22 @@ def test_extraction_goes_on_past_unusable_filings(table, tmp_path):
 
 def test_only_the_bodies_of_wanted_reports_are_parsed(table, monkeypatch):
     def refusing(column):
-        return F.struct(F.when(F.col(column) == "unwanted", F.raise_error("parsed")).cast("string").alias("reason"))
+        return F.when(F.col(column) == "unwanted", F.raise_error("parsed")).cast("string")
 
-    monkeypatch.setattr(body_operators, "examine", refusing)
+    monkeypatch.setattr(body_operators, "defect", refusing)
     reports = annual_reports(table("submission_files", index_file(1, 7, (1, "2020-01-01", "10-K"))))
     unwanted = download(2, 7, 2, "unwanted"), download(3, 8, 1, "unwanted")
     downloads = table("raw_filings", download(1, 7, 1, ""), *unwanted)
     assert_rows(locate_bodies(reports, downloads).select("download_id", "reason"), [(1, None)])
 
 
-def test_no_text_is_shuffled_when_the_dates_exceed_one_broadcast(spark, data_dir, setting, monkeypatch, tmp_path):
+def test_no_text_is_shuffled_when_the_dates_exceed_one_broadcast(spark, data_dir, setting, tmp_path):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting(BROADCAST_LIMIT_SETTING, 4000)
-    plans = []
-    for name, write in (("materialize_table", materialize_table), ("save_table", save_table)):
-        monkeypatch.setattr(filing_jobs, name, partial(_noting_plan, plans, write))
-    archive = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("submission_files", "raw_filings")]
-    assert_matches_sql(extract_sections(*archive, str(tmp_path)).sections, FILING_SECTIONS_SQL, data_dir)
-    assert len(plans) > 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
-
-
-def _noting_plan(plans, write, rows, *path):
-    if "section_text" in rows.schema.simpleString():
-        plans.append(physical_plan(rows))
-    return write(rows, *path)
+    tables = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("submission_files", "raw_filings")]
+    with recorded_plans(spark) as plans:
+        sections = extract_sections(Filings.landed(*tables), str(tmp_path)).sections
+    assert_matches_sql(sections, FILING_SECTIONS_SQL, data_dir)
+    text_writes = [plan for plan in plans if TEXT_COLUMNS & set(columns_into("WriteFiles", [plan]))]
+    assert len(text_writes) > 1 and all(f"{tmp_path}/sections" in plan for plan in text_writes)
+    assert "download_id" in (shuffled := set(columns_into("Exchange", plans))) and not TEXT_COLUMNS & shuffled

@@ -102,7 +102,7 @@ CASES = {
         },
     ),
     "defect": (
-        lambda x: submissions.examine(x)["reason"],
+        submissions.defect,
         {document(""): None, "": "no_documents", document("", "EX"): "no_main_document", None: None},
     ),
     "section_slices": (

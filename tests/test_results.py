@@ -7,10 +7,9 @@ import pytest
 from filingtone.jobs.results import consolidate_folder, refresh_exclusions, store_results, upsert_features
 from filingtone.layout import FEATURE_COLUMNS
 from filingtone.operators.results import folder_report, newest_results
-from filingtone.sources.csv_records import SPLIT_SETTING
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.text_files import ResultFolder
-from tests.compare import assert_rows, csv_rows
+from tests.compare import assert_rows, csv_rows, recorded_plans
 from tests.samples import NOON, delivery
 
 
@@ -59,14 +58,26 @@ def test_hidden_and_empty_files_count(consolidate):
     assert merged.n_files == 4
 
 
-def test_one_large_file_is_merged_by_many_tasks_in_compiled_code(spark, consolidate, setting, tmp_path):
-    setting(SPLIT_SETTING, 4000)
+def test_a_large_file_is_split_beside_one_with_line_breaks_in_compiled_code(spark, consolidate, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 2000)
     setting("spark.sql.codegen.fallback", False)
-    records = "".join(f'{cik},"line\n{cik},break",5" disk\n' for cik in range(1, 1501))
-    merged = consolidate({"large.csv": f"cik_code,note,size\n{records}"})
-    assert ResultFolder(spark, f"{tmp_path}/results").parts().rdd.getNumPartitions() > 10
-    expected = [(str(cik), f"line\n{cik},break", '5" disk') for cik in range(1, 1501)]
+    notes = {"broken": "line\n{},break", "plain": "one line,{}"}
+    lines = {name: [f'{cik},"{note.format(cik)}",5" disk' for cik in range(1, 1501)] for name, note in notes.items()}
+    merged = consolidate({f"{name}.csv": "\n".join(["cik_code,note,size", *lines[name]]) for name in notes})
+    assert ResultFolder(spark, f"{tmp_path}/results").records().rdd.getNumPartitions() > 10
+    expected = [(str(cik), note.format(cik), '5" disk') for cik in range(1, 1501) for note in notes.values()]
     assert_rows(merged.rows.select("cik_code", "note", "size"), expected)
+    assert merged.n_malformed == 0
+
+
+def test_a_stray_quote_swallows_no_row_and_misfits_are_counted_in_the_write(spark, consolidate, caplog):
+    # The first record and the last two are damaged on purpose.
+    records = ['1,"open', *(f"{cik},x" for cik in range(2, 100)), '100,"quoted"', "101,x,surplus", "102"]
+    with recorded_plans(spark) as plans:
+        merged = consolidate({"a.csv": "\n".join(["cik_code,note", *records])})
+    assert (merged.rows.count(), merged.n_rows, merged.n_malformed) == (101, 101, 3)
+    assert "3 records" in caplog.text
+    assert sum("_copies#" in plan for plan in plans) == 1
 
 
 def test_the_list_of_finished_companies_only_grows(spark, tmp_path):

@@ -1,21 +1,13 @@
 """The workspace and the tables that outlast a failure."""
 
-import csv
-import gzip
-import random
-from itertools import product
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from filingtone.operators.joins import newest_per_key
-from filingtone.sources.csv_files import read_csv, save_csv
-from filingtone.sources.csv_records import SPLIT_SETTING
-from filingtone.sources.stored import RangedUpsertTable, UpsertTable, VersionedTable, save_table
+from filingtone.jobs.threads import concurrently
+from filingtone.sources.csv_files import save_csv
+from filingtone.sources.stored import VersionedTable, save_table
 from filingtone.workspace import shared_folder
-from tests.compare import assert_rows
 
 
 def _session(master: str, settings: dict) -> SimpleNamespace:
@@ -38,32 +30,6 @@ def test_a_write_replaces_earlier_output_but_nothing_else(spark, tmp_path, save)
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_any_text_survives_a_csv_exchange(spark, table, tmp_path):
-    marks = ["a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "é"]
-    texts = [None, "x" * 100_000, *("".join(text) for n in range(4) for text in product(marks, repeat=n))]
-    rows = table("first string, n int, last string", *((text, n, text) for n, text in enumerate(texts)))
-    assert_rows(save_csv(rows, str(tmp_path)), rows)
-    assert_rows(read_csv(spark, str(tmp_path), rows.schema, keep_empty_strings=True).accepted, rows)
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_large_file_is_split_although_cells_hold_line_breaks(spark, setting, tmp_path, line_end):
-    rng = random.Random(1)
-    texts = ["".join(rng.choices(['"', ",", "\n", "\n", "é", "1,x"], k=rng.randint(1, 30))) for _ in range(2000)]
-    texts[900] = '2,"y"\n' * 9000
-    with (tmp_path / "export.csv").open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("n", "two\nlines"), *enumerate(texts)])
-    setting(SPLIT_SETTING, 12_000)
-    records = read_csv(spark, f"{tmp_path}/export.csv", StructType.fromDDL("n int"), row_id="row_id")
-    assert records.rejected.rdd.getNumPartitions() > 10
-    assert_rows(records.accepted, [(n, text, n + 1) for n, text in enumerate(texts)])
-
-
-def test_a_compressed_export_is_read_too(spark, tmp_path):
-    (tmp_path / "export.csv.gz").write_bytes(gzip.compress(b"n\n1\n2"))
-    assert_rows(read_csv(spark, f"{tmp_path}/export.csv.gz", StructType.fromDDL("n int")).accepted, [(1,), (2,)])
-
-
 def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -76,23 +42,11 @@ def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_pat
     assert (stored.versions(), stored.read().count(), stored.read_all().count()) == ([0, 1], 2, 3)
 
 
-def test_upserts_survive_replays_and_compaction(spark, table, tmp_path):
-    totals = UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), 2)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
-        totals.upsert(table("k string, n long", ("a", 10**batch_id)), batch_id)
-    assert_rows(totals.read(), [("a", 11111)])
-    assert_rows(totals.read_before(3), [("a", 111)])
-    assert totals.read_before(0) is None
-    assert len({path.rpartition("/")[0] for path in totals.read().inputFiles()}) == 2
-
-
-def test_ranged_upserts_read_and_compact_only_the_ranges_touched(spark, table, tmp_path):
-    totals = RangedUpsertTable(spark, str(tmp_path), lambda rows: newest_per_key(rows, ["k"], ["n"]), 2)
-    for batch_id, key_ranges in enumerate([(1, 2), (2,), (2,), (3,), (), (), (3,)]):
-        rows = ((f"key {key_range}", batch_id, key_range) for key_range in key_ranges)
-        totals.upsert(table("k string, n int, key_range int", *rows), batch_id)
-    assert_rows(totals.read(), [("key 1", 0), ("key 2", 2), ("key 3", 6)])
-    assert len(list(tmp_path.glob("base/*/key_range=1"))) == 1
-    found = totals.read_before(7, table("k string, key_range int", ("key 1", 1)))
-    assert_rows(found, [("key 1", 0)])
-    assert len(found.inputFiles()) == 1
+def test_jobs_run_side_by_side_stay_in_the_callers_group(spark):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        assert concurrently(spark.range(1).collect, spark.range(1).collect) == [[(0,)]] * 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("nightly")) == 2

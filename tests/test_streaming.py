@@ -25,14 +25,21 @@ def state(tmp_path):
 
 
 @pytest.fixture
-def feed(landing, table):
-    """Lands each list of rows and restarts the job; then repeats the last batch, as Spark does after a crash."""
+def feed(landing, table, monkeypatch):
+    """Lands each list of rows and restarts the job. It dies after storing the last batch, so Spark repeats that."""
 
     def run(job, name, *batches):
+        def store_and_die(batch, batch_id):
+            type(job).process(job, batch, batch_id)
+            raise InterruptedError("lost before the commit")
+
         for rows in batches:
             table(name, *rows).write.parquet(landing.path(name), mode="append")
+            if rows is batches[-1]:
+                with monkeypatch.context() as patch, pytest.raises(Exception, match="lost before the commit"):
+                    patch.setattr(job, "process", store_and_die)
+                    job.catch_up(landing.stream(name))
             job.catch_up(landing.stream(name))
-        job.process(table(name, *batches[-1]), len(batches) - 1)
         return job.result()
 
     return run
@@ -122,3 +129,14 @@ def test_alerts_compare_with_the_history_of_all_batches(spark, state, feed, flag
     second = [section(3, 19), section(4, 99, words=99), section(5, 54), section(6, 90, cik=2), delivery(7, 1, None)]
     alerts = feed(ToneAlertJob(spark, state, flags), "section_texts", first, second)
     assert_rows(alerts.select("section_id", "history_words", "history_hits"), [(3, 200, 25), (5, 399, 143)])
+
+
+def test_a_batch_reads_each_text_once_and_touches_only_its_own_state(spark, state, landing, table, flags):
+    job = ToneAlertJob(spark, state, flags)
+    for ciks in ([1, 2, 3], [3, 4]):
+        sections = (delivery(10 * len(ciks) + cik, 1, "loss", cik=cik) for cik in ciks)
+        table("section_texts", *sections).write.parquet(landing.path("section_texts"), mode="append")
+        query = job.start(landing.stream("section_texts"))
+        query.awaitTermination()
+    (history,) = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, history.numRowsUpdated, history.numRowsTotal) == (2, 2, 4)
