@@ -1,4 +1,4 @@
-"""Benchmark decontamination with one Aho-Corasick automaton over the normalised text of all test items.
+"""Benchmark decontamination with one Aho-Corasick automaton over the normalised words of all test items.
 
 Overlapping windows of ten words would put every word into the automaton ten times. It holds five words from every
 sixth instead, since each window contains one of these *anchors* whole. The few windows around a match are then
@@ -6,121 +6,187 @@ looked up exactly, so nothing is missed and nothing is added.
 """
 
 import string
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from filingtone.functions.arrays import keep_if
 from filingtone.functions.cells import named
+from filingtone.llm.arrays import MIXER, ranges, run_starts, slices_by_weight, string_array, string_parts
+from filingtone.llm.automaton import Automaton
 from filingtone.llm.documents import ids_and_bytes, limit_batches, text_bytes
-from filingtone.operators.joins import lookup_join
-from filingtone.workspace import materialize_table
 
-# With windows of ten words, an automaton takes about 40 times the size of its items' text.
-ITEM_BYTES_PER_AUTOMATON = 8 << 20
+# The automaton and the table of windows take about eight times the size of the items' text.
+MAX_BENCHMARK_BYTES = 64 << 20
 
 # Lower-cases A-Z and turns all other ASCII but letters and digits into spaces. Every byte keeps its place.
 _NORMAL_FORM = bytes(
     byte if byte >= 0x80 or chr(byte) in string.ascii_letters + string.digits else ord(" ") for byte in range(256)
 ).lower()
+# No normalised text has this word. It stands around every text, and shares the symbol 0 with all unknown words.
+_BOUNDARY = b" . "
+_BYTES_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 18
 _FINDINGS = (
     "n_words long, item_ids array<string>, spans array<struct<start: long, end: long, first_word: long, n_words: long>>"
 )
 
-Item = tuple[str | None, bytes]
 
+def _edges(flags: np.ndarray) -> np.ndarray:
+    """The start and exclusive end of each run of true flags, as rows."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """Words with one space around each, so that a match covers whole words; one character per byte."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+
+def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all texts in a row between boundaries, and each text's first place and number of words."""
+    data = np.frombuffer(_BOUNDARY.join([b"", *(text.translate(_NORMAL_FORM) for text in texts), b""]), np.uint8)
+    starts, ends = _edges(is_inside := data != ord(" ")).T
+    boundaries = np.flatnonzero(data[starts] == ord("."))
+    return string_array(ends - starts, data[is_inside]), boundaries[:-1] + 1, np.diff(boundaries) - 1
 
 
 def _anchor_words(window_words: int) -> int:
     return (window_words + 1) // 2
 
 
-class _Index(NamedTuple):
-    """An automaton of anchors and short items, whose matches are their lengths in words, and each window's items."""
+class _Stretches(NamedTuple):
+    """Runs of words in an array of symbols."""
 
-    automaton: ahocorasick.Automaton
-    owners: dict[bytes, tuple[str | None, ...]]
-    window_words: int
+    symbols: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
-    @classmethod
-    def build(cls, items: Iterable[Item], window_words: int) -> "_Index":
-        automaton, owners, others = ahocorasick.Automaton(ahocorasick.STORE_INTS), {}, defaultdict(set)
-        for item_id, text in items:
-            if not (words := text.translate(_NORMAL_FORM).split()):
-                continue
-            size = len(words) if len(words) < window_words else _anchor_words(window_words)
-            stride = window_words - size + 1
-            for start in range(min(stride - 1, len(words) - size), len(words) - size + 1, stride):
-                automaton.add_word(_spaced(words[start : start + size]), size)
-            # Most windows belong to one item, and share one tuple.
-            alone = (item_id,)
-            for start in range(max(1, len(words) - window_words + 1)):
-                window = b" ".join(words[start : start + window_words])
-                if owners.setdefault(window, alone) != alone:
-                    others[window].add(item_id)
-        for window, item_ids in others.items():
-            owners[window] += tuple(item_ids)
-        automaton.make_automaton()
-        return cls(automaton, owners, window_words)
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
-        """Each window among the words, at least once, with its first word and exclusive end."""
-        spaced, width = _spaced(words), self.window_words
-        end = counted = 0
-        for last_space, size in self.automaton.iter(spaced) if self.owners else ():
-            # A match ends on a space, and as many words precede it as there are spaces before that one.
-            end, counted = end + spaced.count(" ", counted, last_space), last_space
-            stretches = [(end - size, end)]
-            if size == _anchor_words(width):
-                firsts = range(max(0, end - width), min(end - size, len(words) - width) + 1)
-                stretches += ((first, first + width) for first in firsts)
-            for first, stop in stretches:
-                if (window := b" ".join(words[first:stop])) in self.owners:
-                    yield first, stop, window
+    def take(self, places: np.ndarray) -> "_Stretches":
+        return _Stretches(self.symbols, self.starts[places], self.sizes[places])
 
+    def _columns(self, width: int) -> Iterator[np.ndarray]:
+        return (self.symbols.take(self.starts + n, mode="clip") * (n < self.sizes) for n in range(width))
 
-def _edges(flags: np.ndarray) -> np.ndarray:
-    """The start and exclusive end of each run of true flags, as rows."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    def hashes(self, width: int, seed: int) -> np.ndarray:
+        hashes = np.full(len(self.starts), seed, np.uint64)
+        for column in self._columns(width):
+            hashes = (hashes ^ hashes >> 32 ^ column.astype(np.uint64)) * MIXER
+        return hashes
+
+    def equal(self, other: "_Stretches", width: int) -> np.ndarray:
+        same = self.sizes == other.sizes
+        for own, theirs in zip(self._columns(width), other._columns(width), strict=True):
+            same &= own == theirs
+        return same
 
 
-def _spans(normal: bytes, firsts: np.ndarray, ends: np.ndarray) -> list[dict]:
-    """Merge ranges of words, and map them to code point offsets in the original text."""
-    data = np.frombuffer(normal, np.uint8)
-    words = _edges(data != ord(" "))
-    words -= np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), words)
-    depth = np.cumsum(np.bincount(firsts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1))
+def _in_hash_order(windows: _Stretches, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The order, the sorted hashes and their seed: the first under which only equal windows share a hash."""
+    for seed in count():
+        order = np.argsort(hashes := windows.hashes(width, seed))
+        tied = np.flatnonzero(np.diff(hashes := hashes[order]) == 0)
+        if windows.take(order[tied]).equal(windows.take(order[tied + 1]), width).all():
+            return order, hashes, seed
+
+
+class _Index(NamedTuple):
+    """The automaton of anchors and short items, and the distinct windows by hash, each with the items that own it.
+
+    The parts are plain tuples, since a broadcast can't carry a class that the executors lack.
+    """
+
+    width: int
+    vocabulary: pa.Array
+    automaton: tuple
+    windows: tuple
+    hashes: np.ndarray
+    seed: int
+    owner_offsets: np.ndarray
+    owners: np.ndarray
+    item_ids: pa.Array
+
+    @classmethod
+    def build(cls, item_ids: pa.Array, texts: list[bytes], width: int) -> "_Index":
+        words, firsts, n_words = _words(texts)
+        coded, items = words.dictionary_encode(), np.flatnonzero(n_words).astype(np.int32)
+        symbols, firsts, n_words = coded.indices.to_numpy(), firsts[items], n_words[items]
+
+        sizes = np.where(n_words < width, n_words, _anchor_words(width))
+        stride = width - _anchor_words(width) + 1
+        lead = np.minimum(stride - 1, n_words - sizes)
+        n_anchors = (n_words - sizes - lead) // stride + 1
+        anchors = np.repeat(firsts + lead, n_anchors) + stride * ranges(0 * firsts, n_anchors)
+        automaton = Automaton.build(symbols, anchors, np.repeat(sizes, n_anchors))
+
+        sizes = np.minimum(n_words, width).astype(np.min_scalar_type(width))
+        n_windows = n_words - sizes + 1
+        windows = _Stretches(symbols, ranges(firsts, n_windows).astype(np.int32), np.repeat(sizes, n_windows))
+        order, hashes, seed = _in_hash_order(windows, width)
+        distinct = run_starts(hashes).astype(np.int32)
+        table = tuple(windows.take(order[distinct])), hashes[distinct], seed
+        owners = np.append(distinct, np.int32(len(order))), np.repeat(items, n_windows)[order]
+        return cls(width, coded.dictionary, tuple(automaton), *table, *owners, item_ids)
+
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        """Each word's symbol. The vocabulary may be far larger than the words, so it is the side that probes."""
+        coded = words.dictionary_encode()
+        places = pc.index_in(self.vocabulary, coded.dictionary).fill_null(-1).to_numpy()
+        by_code = np.zeros(len(coded.dictionary), np.int32)
+        by_code[places[places >= 0]] = np.flatnonzero(places >= 0)
+        return by_code[coded.indices.to_numpy()]
+
+    def _candidates(self, symbols: np.ndarray) -> Iterator[_Stretches]:
+        """Every match, which may be a short item, and every stretch of a window's width around an anchor."""
+        anchor_words, may_start = _anchor_words(self.width), np.zeros(len(symbols), bool)
+        for starts, sizes in Automaton(*self.automaton).matches(symbols):
+            yield _Stretches(symbols, starts, sizes)
+            for back in range(self.width - anchor_words + 1):
+                may_start[np.maximum(starts[sizes == anchor_words] - back, 0)] = True
+        starts = np.flatnonzero(may_start[: max(len(symbols) - self.width + 1, 0)])
+        yield _Stretches(symbols, starts, np.full(len(starts), self.width))
+
+    def occurrences(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The starts, sizes and numbers of all windows among the symbols, each at least once, a portion at a time."""
+        for first in range(0, len(symbols), _WORDS_AT_ONCE):
+            for found in self._candidates(symbols[first : first + _WORDS_AT_ONCE + self.width]):
+                numbers = np.searchsorted(self.hashes, found.hashes(self.width, self.seed), "right") - 1
+                is_window = found.equal(_Stretches(*self.windows).take(numbers), self.width)
+                yield first + found.starts[is_window], found.sizes[is_window], numbers[is_window]
+
+    def owner_ids(self, windows: np.ndarray) -> list[str]:
+        """The sorted ids of the items that have any of these windows."""
+        starts = self.owner_offsets[windows]
+        items = np.unique(self.owners[ranges(starts, self.owner_offsets[windows + 1] - starts)])
+        return sorted(set(self.item_ids.take(items).drop_null().to_pylist()))
+
+
+def _spans(text: bytes, is_hit: np.ndarray) -> list[dict]:
+    """The runs of hit words, mapped to code point offsets in the original text."""
+    data, runs = np.frombuffer(text.translate(_NORMAL_FORM), np.uint8), _edges(is_hit)
+    places = _edges(data != ord(" "))[runs - [0, 1], [0, 1]]
+    places -= np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)
     return [
-        {"start": words[first, 0], "end": words[end - 1, 1], "first_word": first, "n_words": end - first}
-        for first, end in _edges(depth > 0)
+        {"start": start, "end": end, "first_word": first, "n_words": stop - first}
+        for (start, end), (first, stop) in zip(places, runs, strict=True)
     ]
 
 
-def _scan(text: bytes, index: _Index, earlier: dict | None) -> dict:
-    """One text's findings, united with those of ``earlier`` automata."""
-    normal = text.translate(_NORMAL_FORM)
-    words = normal.split()
-    findings = earlier or {"n_words": len(words), "item_ids": [], "spans": []}
-    covered, windows = [(span["first_word"], span["first_word"] + span["n_words"]) for span in findings["spans"]], set()
-    for first, end, window in index.occurrences(words):
-        covered.append((first, end))
-        windows.add(window)
-    if not windows:
-        return findings
-    item_ids = set(findings["item_ids"]).union(*map(index.owners.get, windows)) - {None}
-    return findings | {"item_ids": sorted(item_ids), "spans": _spans(normal, *np.array(covered).T)}
+def _scan(texts: list[bytes], index: _Index) -> list[dict]:
+    """The findings in each text. Hits are merged as they are found, so their number doesn't drive the memory."""
+    words, firsts, n_words = _words(texts)
+    is_hit, seen = np.zeros(len(words), bool), [np.zeros(0, np.int64)]
+    for starts, sizes, windows in index.occurrences(index.symbols(words)):
+        is_hit[ranges(starts, sizes)] = True
+        seen.append(np.unique(np.searchsorted(firsts, starts, "right") - 1 << 32 | windows))
+
+    findings = [{"n_words": n, "item_ids": [], "spans": []} for n in n_words.tolist()]
+    numbers, windows = np.divmod(np.unique(np.concatenate(seen)), 1 << 32)
+    for number, own in zip(np.unique(numbers), np.split(windows, run_starts(numbers)[1:]), strict=False):
+        spans = _spans(texts[number], is_hit[firsts[number] :][: n_words[number]])
+        findings[number] |= {"item_ids": index.owner_ids(own), "spans": spans}
+    return findings
 
 
 class Decontaminator:
@@ -131,8 +197,8 @@ class Decontaminator:
     shorter text is one window, and a null or wordless one gives none. Repeated items count once. An item with a
     null id hits words but isn't listed.
 
-    The automaton is broadcast, and each document is scanned once where it is read. A benchmark with more than
-    ``item_bytes_per_automaton`` of text is searched in parts, one scan each, with the same result.
+    The automaton is broadcast, and each document is scanned once where it is read. The benchmark is measured first,
+    and refused if its texts and ids exceed ``max_benchmark_bytes``.
 
     A null or empty document has no words and is clean, a long one is scanned whole, and every row is judged by
     itself whatever its id. An empty benchmark hits nothing, and an empty corpus gives no rows.
@@ -145,57 +211,41 @@ class Decontaminator:
         item_col: str = "item_id",
         text_cols: Sequence[str] = ("text",),
         window_words: int = 10,
-        item_bytes_per_automaton: int = ITEM_BYTES_PER_AUTOMATON,
+        max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
     ):
         if window_words < 1:
             raise ValueError("A window must hold at least one word.")
-        self._items = benchmark.select(named(item_col).cast("string"), F.explode(F.array(*map(text_bytes, text_cols))))
-        self._window_words = window_words
-        self._item_bytes_per_automaton = item_bytes_per_automaton
-
-    def _parts(self) -> Iterator[tuple[list[Item], bool]]:
-        """The items in parts within the size limit, each with whether it is the last."""
-        part, size = [], 0
-        for item_id, text in self._items.toLocalIterator():
-            if part and size + len(text) > self._item_bytes_per_automaton:
-                yield part, False
-                part, size = [], 0
-            part.append((item_id, bytes(text)))
-            size += len(text) + 1
-        yield part, True
-
-    def _findings(self, items: list[Item]) -> Column:
-        shared = self._items.sparkSession.sparkContext.broadcast(tuple(_Index.build(items, self._window_words)))
-        schema = StructType.fromDDL(_FINDINGS)
+        texts = F.explode(F.array(*map(text_bytes, text_cols))).alias("text")
+        items = benchmark.select(named(item_col).cast("string").alias("item_id"), texts)
+        item_bytes = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + len(_BOUNDARY)
+        if (size := items.agg(F.sum(item_bytes)).first()[0] or 0) > max_benchmark_bytes:
+            raise ValueError(f"The benchmark has {size} bytes. Raise max_benchmark_bytes, or apply its parts in turn.")
+        item_ids, texts = items.toArrow().columns
+        index = _Index.build(item_ids.combine_chunks(), texts.to_pylist(), window_words)
+        self._index = benchmark.sparkSession.sparkContext.broadcast(tuple(index))
+
+    def _findings(self, text: Column) -> Column:
+        shared, schema = self._index, StructType.fromDDL(_FINDINGS)
 
         @F.arrow_udf(schema)
-        def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-            index, pairs = _Index(*shared.value), zip(texts, earlier.to_pylist(), strict=True)
-            return pa.array([_scan(text.as_py(), index, known) for text, known in pairs], to_arrow_type(schema))
-
-        return scan("text", "earlier")
-
-    def _with_findings(self, texts: DataFrame) -> DataFrame:
-        keyed = texts.withColumn("digest", F.sha2("text", 256))
-        known = keyed.withColumn("earlier", F.lit(None).cast(StructType.fromDDL(_FINDINGS)))
-        for items, is_last in self._parts():
-            findings = self._findings(items)
-            if not is_last:
-                hits = known.select("digest", keep_if(findings, lambda found: F.size(found.spans) > 0).alias("earlier"))
-                known = lookup_join(keyed, materialize_table(hits.dropDuplicates(["digest"])), ["digest"], "left")
-        return known.withColumn("findings", findings)
+        def scan(texts: pa.Array) -> pa.Array:
+            index, parts = _Index(*shared.value), slices_by_weight(string_parts(texts)[0], _BYTES_AT_ONCE)
+            findings = [row for part in parts for row in _scan(texts[part].to_pylist(), index)]
+            return pa.array(findings, to_arrow_type(schema))
+
+        return scan(text)
 
     def report(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For every row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` and the maximal hit ``spans``.
 
         A span's ``start`` and exclusive ``end`` count code points of the original text. Further columns are ignored.
         """
-        found = self._with_findings(ids_and_bytes(docs, id_col, text_col)).select("doc_id", "findings.*")
+        texts = ids_and_bytes(docs, id_col, text_col)
+        found = texts.withColumn("findings", self._findings(F.col("text"))).select("doc_id", "findings.*")
         n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.n_words)
         return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
 
     def drop_contaminated(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """The unchanged rows of ``docs`` in which no window occurs."""
         limit_batches(docs.sparkSession)
-        texts = docs.select(text_bytes(text_col).alias("text"), F.struct("*").alias("row"))
-        return self._with_findings(texts).where(F.size("findings.spans") == 0).select("row.*")
+        return docs.where(F.size(self._findings(text_bytes(text_col)).spans) == 0)

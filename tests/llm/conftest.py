@@ -1,5 +1,6 @@
 """Fixtures for the corpus operators."""
 
+import tracemalloc
 from collections.abc import Callable
 
 import pytest
@@ -26,6 +27,15 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in rows.columns})
 
 
+def with_peak_megabytes[T](work: Callable[[], T]) -> tuple[T, float]:
+    """A result, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="session")
 def corpus_dir(samples: str) -> str:
     return f"{samples}/sf0.01"

@@ -1,12 +1,18 @@
 import random
+import re
+from collections import defaultdict
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from filingtone.llm import queries
-from filingtone.llm.decontamination import Decontaminator
+from filingtone.llm.automaton import Automaton
+from filingtone.llm.decontamination import Decontaminator, _Index, _scan
 from filingtone.llm.queries_sql import BENCHMARK_DECONTAMINATION_SQL
 from tests.compare import assert_matches_sql, assert_rows, physical_plan
-from tests.llm.conftest import with_clashing_columns
+from tests.llm.conftest import with_clashing_columns, with_peak_megabytes
 
 # A made-up benchmark.
 ITEMS = [
@@ -38,9 +44,8 @@ def test_query_matches_sql(spark, corpus_dir):
     assert_matches_sql(queries.benchmark_decontamination(spark, corpus_dir), BENCHMARK_DECONTAMINATION_SQL, corpus_dir)
 
 
-@pytest.mark.parametrize("limit", [1 << 20, 60])
-def test_hits_are_whole_words_mapped_to_the_original_text(documents, items, limit):
-    search = Decontaminator(items, text_cols=["question", "answer"], window_words=3, item_bytes_per_automaton=limit)
+def test_hits_are_whole_words_mapped_to_the_original_text(documents, items):
+    search = Decontaminator(items, text_cols=["question", "answer"], window_words=3)
     found = [
         (row.n_words, row.n_hit, row.item_ids, [TEXTS[row.doc_id][span.start : span.end] for span in row.spans])
         for row in sorted(search.report(documents(*enumerate(TEXTS))).collect())
@@ -94,3 +99,48 @@ def test_empty_tables(documents, items):
     assert Decontaminator(items, text_cols=["answer"]).report(documents()).isEmpty()
     report = Decontaminator(items.limit(0), text_cols=["answer"]).report(documents((1, "Fredville")))
     assert_rows(report, [(1, 1, 0, [], [])])
+
+
+def test_the_query_lists_the_items_that_a_plain_lookup_finds(spark, corpus_dir, corpus_rows):
+    def words(text):
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()))
+
+    owners = defaultdict(set)
+    for item_id, text in spark.read.parquet(f"{corpus_dir}/benchmark.parquet").collect():
+        for start in range(max(len(item := words(text)) - 9, 1)):
+            owners[item[start : start + 10]].add(str(item_id))
+
+    def digest(text):
+        sizes = set(map(len, owners))
+        found = (owners.get(text[start : start + size], ()) for size in sizes for start in range(len(text)))
+        return sha256(",".join(sorted(set().union(*found))).encode()).hexdigest()
+
+    expected = [(doc_id, digest(words(text))) for doc_id, text in corpus_rows]
+    assert_rows(queries.benchmark_decontamination(spark, corpus_dir).select("doc_id", "items_sha256"), expected)
+
+
+def test_the_automaton_finds_every_occurrence_once():
+    chance = np.random.default_rng(1)
+    text, starts, sizes = chance.integers(1, 4, 1000), chance.integers(0, 900, 40), chance.integers(1, 9, 40)
+    patterns = {tuple(text[start : start + size]) for start, size in zip(starts, sizes, strict=True)}
+    found = [pair for some in Automaton.build(text, starts, sizes).matches(text) for pair in zip(*some, strict=True)]
+    stretches = ((start, size) for start in range(1000) for size in range(1, min(9, 1001 - start)))
+    assert sorted(found) == [(start, size) for start, size in stretches if tuple(text[start:][:size]) in patterns]
+
+
+def test_a_text_that_matches_everywhere_takes_little_memory():
+    index = _Index.build(pa.array(["zeros"]), [b"0 " * 12], 10)
+    (found,), megabytes = with_peak_megabytes(lambda: _scan([b"0 " * 1_000_000], index))
+    assert found["spans"] == [{"start": 0, "end": 1_999_999, "first_word": 0, "n_words": 1_000_000}]
+    assert found["item_ids"] == ["zeros"] and megabytes < 150
+
+
+def test_a_benchmark_of_fifty_megabytes_takes_one_scan_and_a_larger_one_is_measured(spark, documents):
+    text = "array_join(transform(sequence(1, 30), n -> md5(string(pmod(hash(id, n), 50000)))), ' ') AS text"
+    benchmark = spark.range(53_000).selectExpr("id AS item_id", text)
+    first, last = (row.text for row in benchmark.where("item_id IN (0, 52999)").collect())
+    report = Decontaminator(benchmark).report(documents((1, f"{first[:329]} and {last[33:]}"), (2, first[:296])))
+    assert physical_plan(report).count("ArrowEvalPython") == 1 and "Join" not in physical_plan(report)
+    assert_rows(report.drop("spans"), [(1, 40, 39, ["0", "52999"]), (2, 9, 0, [])])
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        Decontaminator(benchmark.limit(9), max_benchmark_bytes=1000)
