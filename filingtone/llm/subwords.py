@@ -5,11 +5,15 @@ much of its vector with the ones that were. A text's vector is the mean over its
 keep a single shared syllable from deciding a very short text.
 """
 
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import reduce
+from itertools import count, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,43 +26,72 @@ EMPTY_WORDS = 128
 
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _BYTES_AT_ONCE = 1 << 20
+_PASSAGE_SIZE = 1 << 17
 # Adam's step sizes for the embeddings, the output weights and the bias, and the decay of its two averages.
 _STEP_SIZES, _DECAYS = (1.0, 0.01, 0.05), (0.9, 0.95)
 
 
-def _gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How many n-grams each word has between boundary marks, and the buckets of all of them, word by word."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    characters = np.frombuffer("".join(map("<{}>".format, words)).encode("utf-32-le"), np.uint32)
-    left_in_word = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(characters))
+def _gram_buckets(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many n-grams start in the first ``_PASSAGE_SIZE`` characters of each unit, and the buckets of them all."""
+    sizes = np.fromiter(map(len, units), np.int64, len(units))
+    characters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+    left_in_unit = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(characters))
+    overlaps = np.maximum(sizes - _PASSAGE_SIZE, 0)
+    left_in_unit[ranges(np.cumsum(sizes) - overlaps, overlaps)] = 0
     hashes, buckets = np.zeros(len(characters), np.uint64), np.empty((len(GRAM_SIZES), len(characters)), np.int32)
     for size in range(1, GRAM_SIZES.stop):
         hashes = (hashes ^ hashes >> 29 ^ np.roll(characters, 1 - size)) * MIXER
         if size in GRAM_SIZES:
             buckets[size - GRAM_SIZES.start] = hashes >> 64 - BUCKET_BITS
-    return np.maximum(sizes[:, None] + 1 - GRAM_SIZES, 0).sum(axis=1), buckets.T[left_in_word[:, None] >= GRAM_SIZES]
+    n_grams = (sizes[:, None] + 1 - GRAM_SIZES).clip(0, _PASSAGE_SIZE).sum(axis=1)
+    return n_grams, buckets.T[left_in_unit[:, None] >= GRAM_SIZES]
 
 
-def _bags(texts: Iterable[bytes]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
-    """A few texts at a time: the codes of each one's words, and the ``_gram_buckets`` of the distinct words."""
+def _passages(text: bytes) -> Iterator[tuple[list[bytes] | list[str], int, int]]:
+    """A text in at least one passage of bounded size, as its units, its number of words and its weight.
+
+    Units are words. One too long for a passage gets its boundary marks here, and comes as slices that overlap by
+    as much as an n-gram can reach.
+    """
+    normal = text.decode(errors="replace").lower().encode().translate(_SEPARATORS)
+    for passage in re.finditer(rb"(?s)(\A\s*\Z|\S.{0,%d}(?!\S))|\S+" % (_PASSAGE_SIZE - 3), normal):
+        if passage[1] is not None:
+            yield (words := passage[1].split()), len(words), len(passage[1])
+            continue
+        marked = f"<{passage[0].decode()}>"
+        for start in range(0, len(marked), _PASSAGE_SIZE):
+            yield [marked[start : start + _PASSAGE_SIZE + GRAM_SIZES[-1] - 1]], int(start == 0), _BYTES_AT_ONCE
+
+
+class _Bag(NamedTuple):
+    """Some passages, each as its text's number, its number of words and the codes of its units, and their n-grams."""
+
+    passages: list[tuple[int, int, np.ndarray]]
+    n_grams: np.ndarray
+    buckets: np.ndarray
+
+
+def _bags(texts: Iterable[bytes]) -> Iterator[_Bag]:
+    def filled() -> _Bag:
+        return _Bag(coded, *_gram_buckets([u if isinstance(u, str) else f"<{u.decode()}>" for u in dictionary]))
+
     dictionary, coded, size = defaultdict(count().__next__), [], 0
-    for text in texts:
-        if size > _BYTES_AT_ONCE:
-            yield coded, *_gram_buckets(list(map(bytes.decode, dictionary)))
-            dictionary, coded, size = defaultdict(count().__next__), [], 0
-        words = text.decode(errors="replace").lower().encode().translate(_SEPARATORS).split()
-        coded.append(np.fromiter(map(dictionary.__getitem__, words), np.int32, len(words)))
-        size += len(text)
+    for number, text in enumerate(texts):
+        for units, n_words, weight in _passages(text):
+            coded.append((number, n_words, np.fromiter(map(dictionary.__getitem__, units), np.int32, len(units))))
+            if (size := size + weight) >= _BYTES_AT_ONCE:
+                yield filled()
+                dictionary, coded, size = defaultdict(count().__next__), [], 0
     if coded:
-        yield coded, *_gram_buckets(list(map(bytes.decode, dictionary)))
+        yield filled()
 
 
-def _buckets_by_text(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, int]]:
-    """The bucket of every n-gram of each text, and its number of words."""
-    for coded, n_grams, buckets in _bags(texts):
+def _buckets_by_passage(texts: Iterable[bytes]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each passage: its text's number, its number of words, and the bucket of every n-gram."""
+    for passages, n_grams, buckets in _bags(texts):
         starts = offsets_of(n_grams)
-        for codes in coded:
-            yield buckets[ranges(starts[codes], n_grams[codes])], len(codes)
+        for number, n_words, codes in passages:
+            yield number, n_words, buckets[ranges(starts[codes], n_grams[codes])]
 
 
 def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +100,8 @@ def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray) -> tuple[np.nda
     That is the log-likelihood ratio of a bucket's document counts, times the share of label 1 among them.
     """
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for (buckets, _), label in zip(_buckets_by_text(texts), labels, strict=True):
-        counts[label, buckets] += 1
+    for number, passages in groupby(_buckets_by_passage(texts), itemgetter(0)):
+        counts[labels[number], reduce(np.union1d, map(itemgetter(2), passages))] += 1
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     seen = np.flatnonzero(counts[1] >= 2)
     seen = seen[counts[1, seen] * shares[0] > counts[0, seen] * shares[1]]
@@ -132,11 +165,14 @@ class SubwordClassifier:
     def _sparse_bags(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many embeddings each text uses, which they are, and how often per word."""
         rows_by_bucket, rows, rates = self._rows_by_bucket(), [], []
-        for buckets, n_words in _buckets_by_text(texts):
-            used = rows_by_bucket[buckets]
-            used, counts = np.unique(used[used >= 0], return_counts=True)
+        for _, passages in groupby(_buckets_by_passage(texts), itemgetter(0)):
+            n_words, parts = EMPTY_WORDS, []
+            for _, n, buckets in passages:
+                used, n_words = rows_by_bucket[buckets], n_words + n
+                parts.append(np.unique(used[used >= 0], return_counts=True))
+            used, counts = map(np.concatenate, zip(*parts, strict=True))
             rows.append(used)
-            rates.append((counts / (n_words + EMPTY_WORDS)).astype(np.float32))
+            rates.append((counts / n_words).astype(np.float32))
         return np.array([len(used) for used in rows]), np.concatenate(rows), np.concatenate(rates)
 
     def _gradients(self, bags: tuple, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -150,10 +186,13 @@ class SubwordClassifier:
 
     def probabilities(self, texts: Iterable[bytes]) -> np.ndarray:
         """Each text's probability of label 1. A text without words gets that of the bias alone."""
-        rows_by_bucket, logits = self._rows_by_bucket(), [np.empty((0, 2))]
+        rows_by_bucket, by_passage = self._rows_by_bucket(), [np.empty((4, 0))]
         projected = np.vstack([self.embeddings @ self.output, np.zeros(2)])
-        for coded, n_grams, buckets in _bags(texts):
+        for passages, n_grams, buckets in _bags(texts):
+            numbers, n_words, coded = zip(*passages, strict=True)
             rows, codes, lengths = rows_by_bucket[buckets], np.concatenate(coded), np.array(list(map(len, coded)))
             sums = [segment_sums(segment_sums(by_row[rows], n_grams)[codes], lengths) for by_row in projected.T]
-            logits.append(np.column_stack(sums) / (lengths[:, None] + EMPTY_WORDS))
-        return _softmax(np.concatenate(logits) + self.bias)[:, 1]
+            by_passage.append(np.array([numbers, n_words, *sums]))
+        numbers, *columns = np.hstack(by_passage)
+        n_words, *sums = (np.bincount(numbers.astype(int), column) for column in columns)
+        return _softmax(np.column_stack(sums) / (n_words[:, None] + EMPTY_WORDS) + self.bias)[:, 1]

@@ -1,15 +1,19 @@
 import random
+import re
+import string
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filingtone.llm import queries
+from filingtone.llm import queries, subwords
+from filingtone.llm.arrays import MIXER
 from filingtone.llm.documents import fetch_texts, ids_and_bytes
 from filingtone.llm.subwords import SubwordClassifier
 from filingtone.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.compare import area_under_curve, assert_rows, physical_plan
+from tests.llm.conftest import with_peak_megabytes
 from tests.llm.prose import made_up_words
 
 # Made-up insults.
@@ -30,6 +34,53 @@ def model(documents, table):
     return ToxicityModel.fit(documents(*rows, rows[0], (400, None), (401, ""), (None, "nameless")), labels)
 
 
+def plain_buckets(text):
+    """The bucket of each n-gram of each word."""
+
+    def bucket(gram):
+        value = 0
+        for character in gram:
+            value = (value ^ value >> 29 ^ ord(character)) * MIXER % 2**64
+        return value >> 64 - subwords.BUCKET_BITS
+
+    marked = (f"<{word}>" for word in re.findall(rf"(?a)[^\s{re.escape(string.punctuation)}]+", text.lower()))
+    return [[bucket(word[i : i + n]) for n in range(3, 11) for i in range(len(word) - n + 1)] for word in marked]
+
+
+def plain_probability(classifier, text):
+    vectors, words = dict(zip(classifier.buckets, classifier.embeddings, strict=True)), plain_buckets(text)
+    total = sum((vectors.get(bucket, 0) for word in words for bucket in word), np.zeros(subwords.DIMENSIONS))
+    odds = np.exp(total / (len(words) + subwords.EMPTY_WORDS) @ classifier.output + classifier.bias)
+    return odds[1] / odds.sum()
+
+
+@pytest.mark.parametrize("passage_size", [1 << 17, 16])
+def test_scores_and_gradients_equal_plain_loops_however_texts_are_cut(monkeypatch, passage_size):
+    monkeypatch.setattr(subwords, "_PASSAGE_SIZE", passage_size)
+    long_words = " ".join("xyz"[n % 3] * n for n in range(10, 36))
+    texts = ["", " ?! ", "a", "Ab, AB\tÉ📉ß", long_words, "".join(VOCABULARY[:30])]
+    chance, encoded = np.random.default_rng(1), [text.encode() for text in texts]
+    buckets = np.unique([bucket for text in texts for word in plain_buckets(text) for bucket in word])[::2]
+    parameters = [chance.normal(size=shape) for shape in ((len(buckets), 8), (8, 2), (2,))]
+    classifier, labels, weights = SubwordClassifier(buckets, *parameters), np.arange(6) % 2, chance.random(6)
+    assert np.allclose(classifier.probabilities(encoded), [plain_probability(classifier, text) for text in texts])
+
+    def loss(step, directions):
+        moved = SubwordClassifier(buckets, *(p + step * d for p, d in zip(parameters, directions, strict=True)))
+        return -weights @ np.log(np.abs(1 - labels - [plain_probability(moved, text) for text in texts]))
+
+    for place, gradient in enumerate(classifier._gradients(classifier._sparse_bags(encoded), labels, weights)):
+        directions = [chance.normal(size=p.shape) * (n == place) for n, p in enumerate(parameters)]
+        slope = (loss(1e-5, directions) - loss(-1e-5, directions)) / 2e-5
+        assert (gradient * directions[place]).sum() == pytest.approx(slope, rel=1e-4)
+
+
+def test_a_huge_word_takes_little_memory(model):
+    text = b"x" * 10_000_000 + b"blargwit" * 10
+    (score,), megabytes = with_peak_megabytes(lambda: model.classifier.probabilities([text]))
+    assert score >= THRESHOLD and megabytes < 150
+
+
 def test_unseen_spellings_share_subwords(documents, model):
     words = ["BLARGWIT!!", "blargwitt", "snorkfaaace", "grumbl3ton", "harmless", "grateful"]
     rows = [(doc_id, text_with([word] * 2, -doc_id)) for doc_id, word in enumerate(words, 1000)]
@@ -83,7 +134,7 @@ def test_query_finds_held_out_toxic_documents(spark, samples):
     assert scores.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in scores.doc_id]
     unseen = scores[scores.held_out]
     assert area_under_curve(unseen.assign(risk=unseen.score, failed=unseen.toxic == 1)) > 0.95
-    assert unseen.predicted[unseen.toxic == 1].mean() > 0.85
+    assert unseen.predicted[unseen.toxic == 1].mean() > 0.9
     assert unseen.predicted[unseen.toxic == 0].mean() < 0.01
 
 
