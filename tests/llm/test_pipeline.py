@@ -38,3 +38,9 @@ def test_run_encodes_most_documents_once(spark, corpus_dir, corpus_rows):
     assert 0.7 < len(encoded) / len(corpus_rows) < 0.9
     assert len({row.decoded_sha256 for row in encoded}) == len(encoded)
     assert all(len(row.ids) == 4 * row.n_tokens for row in encoded)
+
+
+def test_run_takes_a_folder_without_documents(spark, samples, tmp_path):
+    for name, kept in (("documents", "false"), ("labels", "true"), ("benchmark", "true")):
+        spark.read.parquet(f"{samples}/sf0.001/{name}.parquet").where(kept).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
