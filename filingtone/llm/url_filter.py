@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingtone.functions.arrays import literal
@@ -56,7 +56,7 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Grows each host's tree from the root, from one fork to the next, until every path has ended.
+    """Each host's tree of paths, in which a node is the template of the segments so far.
 
     Numbers and long hexadecimal ids are variable by their form. So is a segment that fewer than ``min_pages`` pages
     of a node have, however large the host. Variable segments become wildcards.
@@ -101,44 +101,49 @@ class TemplateTree:
         alike = children.groupBy(*node, "kind").agg(branch.alias("branch"))
         return lookup_join(children, alike, [*node, "kind"]).select(*node, "segment", "branch")
 
-    def _descend(self, paths: DataFrame) -> DataFrame:
-        """Move segments from each path's ``rest`` to its ``template``, through the next fork or else to the end.
+    def _revise(self, steps: DataFrame) -> DataFrame:
+        """Judge every segment in the node that the present steps above it lead to, all levels in one aggregation.
 
-        Paths with the same host and template stay in one node until those that go on take different steps. All
-        levels down to that fork are therefore judged at once, and a long path needs no pass per segment.
+        ``moved`` marks a step that has changed and has segments below it. Paths that have just ``joined`` others may
+        go on merging, so their further steps are blanked, which keeps them in one node for this pass.
         """
-        # A digest, so that a long template isn't repeated beside each of the segments below it.
-        origin = F.unhex(F.sha2(F.concat("host", "template"), 256))
-        segments = paths.withColumns({"origin": origin, "last_level": F.size("rest") - 1}).select(
-            "path_id", "origin", "last_level", *_COUNTS, F.posexplode("rest").alias("level", "segment")
-        )
-        steps = lookup_join(segments, self._branches(segments), ["origin", "level", "segment"], "left")
-        step = F.coalesce("branch", F.lit("*")).alias("step")
-        steps = materialize_table(steps.select("path_id", "origin", "last_level", "level", step))
-
-        ways_on = steps.where("level < last_level").select("origin", "level", "step").distinct()
-        forks = ways_on.groupBy("origin", "level").count().where("count > 1")
-        next_forks = forks.groupBy("origin").agg(F.min("level").alias("fork"))
-        steps = lookup_join(steps, next_forks, ["origin"], "left").where("fork IS NULL OR level <= fork")
-        taken = steps.groupBy("path_id").agg(F.sort_array(F.collect_list(F.struct("level", "step"))).alias("taken"))
-
-        template = F.concat_ws("/", "template", "taken.step")
-        rest = F.slice("rest", F.size("taken") + 1, F.size("rest"))
-        return paths.join(taken, "path_id").withColumns({"template": template, "rest": rest}).drop("taken")
+        above = Window.partitionBy("path_id").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+        steps = steps.withColumn("step", F.when(F.max("joined").over(above), "").otherwise(F.col("step")))
+        # A rolling hash of 128 bits names the node, so a long template isn't repeated beside each segment.
+        hashes = (F.bit_xor(F.xxhash64(F.lit(half), "level", "step")).over(above).alias(half) for half in ("a", "b"))
+        segments = steps.withColumn("origin", F.struct("site", *hashes))
+        judged = lookup_join(segments, self._branches(segments), ["origin", "level", "segment"], "left")
+        step = F.coalesce("branch", F.lit("*"))
+        moved = (step != F.col("step")) & (F.col("level") < F.col("last_level"))
+        joined = moved & (F.col("step") != "")
+        return judged.withColumns({"moved": moved, "joined": joined, "step": step}).drop("origin", "branch")
+
+    def _templates(self, paths: DataFrame) -> DataFrame:
+        """The ``template`` of each ``path_id`` that has a segment.
+
+        Each step begins as its own segment, and a host is revised until none moves. That is the tree which a descent
+        level by level would grow, but only merging and pooling call for another pass; depth and forks don't.
+        """
+        places = F.xxhash64("host").alias("site"), (F.size("shape") - 1).alias("last_level")
+        segments = paths.select("path_id", *places, *_COUNTS, F.posexplode("shape").alias("level", "segment"))
+        steps = materialize_table(self._revise(segments.selectExpr("*", "segment AS step", "false AS joined")))
+        settled = []
+        while not steps.where("moved").isEmpty():
+            marked = lookup_join(steps, steps.groupBy("site").agg(F.max("moved").alias("again")), ["site"])
+            settled.append(marked.where("NOT again").drop("again"))
+            steps = materialize_table(self._revise(marked.where("again").drop("again")))
+        in_order = F.sort_array(F.collect_list(F.struct("level", "step")))["step"]
+        template = F.concat_ws("/", F.lit(""), in_order).alias("template")
+        return reduce(DataFrame.unionByName, settled, steps).groupBy("path_id").agg(template)
 
     def fit(self, pages: DataFrame) -> DataFrame:
         """``template``, ``purity`` and ``rejected`` for each ``host`` and ``shape`` of pages with a boolean ``bad``."""
         counts = F.count("*"), F.count("bad"), F.count_if("bad")
         paths = pages.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
-        at_root = {"path_id": F.monotonically_increasing_id(), "template": F.lit(""), "rest": F.col("shape")}
-        paths = materialize_table(paths.withColumns(at_root))
+        paths = materialize_table(paths.withColumn("path_id", F.monotonically_increasing_id()))
         prior = paths.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()[0]
 
-        passes = [paths]
-        while not (unfinished := passes[-1].where(F.size("rest") > 0)).isEmpty():
-            passes.append(materialize_table(self._descend(unfinished)))
-
-        paths = reduce(DataFrame.unionByName, passes).where(F.size("rest") == 0)
+        paths = materialize_table(paths.join(self._templates(paths), "path_id", "left").fillna("", "template"))
         n_bad, n_labelled = F.col("n_bad"), F.col("n_labelled")
         purity = F.try_divide(n_bad + self.prior_labels * (prior or 0), n_labelled + self.prior_labels)
         rejected = (n_labelled > 0) & (purity >= self.min_purity)

@@ -1,14 +1,15 @@
 """All URLs in these tests are made up."""
 
+import math
 import random
-from collections import Counter
+from collections import defaultdict
 
 import pytest
 
 from filingtone.llm import queries
 from filingtone.llm.queries_sql import URL_RULE_MATCHES_SQL
 from filingtone.llm.url_filter import Rule, TemplateTree, judge_urls
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, recorded_plans
 from tests.llm.conftest import with_clashing_columns
 from tests.llm.prose import made_up_words
 
@@ -88,18 +89,63 @@ def test_deep_segments_separate_the_labels(pages, depth):
     assert_rows(verdicts.groupBy("template", "verdict").count(), expected)
 
 
-def test_templates_are_those_of_a_descent_level_by_level(pages):
-    chance, names = random.Random(1), ["a"] * 40 + ["b"] * 8 + made_up_words(12, 1)
-    paths = [chance.choices(names, k=chance.randint(0, 10)) for _ in range(90)]
-    hosts = [f"{chance.choice('xxy')}.example" for _ in paths]
-    templates = [""] * len(paths)
+def plain_branches(labels_by_segment, tree):
+    """The step that each frequent segment of one node takes."""
+    frequent = (item for item in labels_by_segment.items() if len(item[1]) >= tree.min_pages)
+    known = {segment: [bad for bad in labels if bad is not None] for segment, labels in frequent}
+    pooled, alike = sum(map(sum, known.values())) / max(sum(map(len, known.values())), 1), defaultdict(list)
+    for segment, labels in sorted(known.items()):
+        rate, error = sum(labels) / max(len(labels), 1), math.sqrt(pooled * (1 - pooled) / max(len(labels), 1))
+        band = (rate > pooled, max(math.ceil(rate * 5), 1)) if abs(rate - pooled) > tree.max_z * error else None
+        alike[band if len(labels) >= tree.min_labels else segment].append(segment)
+    names = ((group, f"{{{group[0]}|+{len(group) - 1}}}" if len(group) > 1 else group[0]) for group in alike.values())
+    return {segment: name for group, name in names for segment in group}
+
+
+@pytest.mark.parametrize("labelled_share", [0.02, 0.7])
+def test_templates_and_verdicts_are_those_of_a_descent_level_by_level(pages, labelled_share):
+    chance, tree = random.Random(1), TemplateTree()
+    names = ["a"] * 30 + ["b", "c", "spam", "ads"] * 6 + made_up_words(12, 1)
+    paths = [chance.choices(names, k=chance.randint(0, 10)) for _ in range(400)]
+    hosts, templates = [f"{chance.choice('xxy')}.example" for _ in paths], [""] * len(paths)
+    is_bad = (chance.random() < (0.95 if {"spam", "ads"} & set(path[:2]) else 0.1) for path in paths)
+    labels = [bad if chance.random() < labelled_share else None for bad in is_bad]
     for level in range(10):
-        places = {n: (hosts[n], templates[n], path[level]) for n, path in enumerate(paths) if level < len(path)}
-        n_pages = Counter(places.values())
-        for n, place in places.items():
-            templates[n] += "/" + (place[2] if n_pages[place] >= TemplateTree.min_pages else "*")
-    rows = pages(*((n, "/".join([f"https://{hosts[n]}", *path]), None) for n, path in enumerate(paths)))
-    assert_rows(judge_urls(rows).select("page_id", "template"), list(enumerate(templates)))
+        places = {n: (hosts[n], templates[n]) for n, path in enumerate(paths) if level < len(path)}
+        nodes = defaultdict(lambda: defaultdict(list))
+        for n, node in places.items():
+            nodes[node][paths[n][level]].append(labels[n])
+        for n, node in places.items():
+            templates[n] += "/" + plain_branches(nodes[node], tree).get(paths[n][level], "*")
+
+    expected, known = [], [(hosts[n], templates[n], bad) for n, bad in enumerate(labels) if bad is not None]
+    for n, node in enumerate(zip(hosts, templates, strict=True)):
+        own = [bad for *place, bad in known if tuple(place) == node]
+        purity = (sum(own) + 10 * sum(bad for *_, bad in known) / len(known)) / (len(own) + 10)
+        expected.append((n, "block" if own and purity >= 0.4 else "allow", templates[n], purity))
+    rows = pages(*((n, "/".join([f"https://{hosts[n]}", *path]), labels[n]) for n, path in enumerate(paths)))
+    assert_rows(judge_urls(rows, tree=TemplateTree(min_purity=0.4)).drop("host", "path", "rule"), expected)
+    assert labelled_share < 0.5 or {verdict for _, verdict, *_ in expected} == {"allow", "block"}
+
+
+def test_a_trap_that_forks_at_every_level_takes_no_more_passes_for_being_deep(spark, pages):
+    n_queries = set()
+    for depth in (5, 200):
+        paths = ["/a" * level + "/b/x" for level in range(depth)]
+        rows = pages(*((n, f"https://a.example{path}", None) for n, path in enumerate(paths * 5)))
+        with recorded_plans(spark) as plans:
+            assert_rows(judge_urls(rows).select("template"), zip(paths * 5))
+        n_queries.add(len(plans))
+    assert len(n_queries) == 1
+
+
+def test_the_query_blocks_a_planted_template(spark, table, tmp_path):
+    urls = ((n, f"https://a.example/{'offers' if n < 30 else 'articles'}/{n}.html") for n in range(100))
+    table("page_id long, url string", *urls).write.parquet(f"{tmp_path}/pages.parquet")
+    labels = ((n, int(n >= 30), 0) for n in range(100) if n % 3)
+    table("doc_id long, quality int, toxic int", *labels).write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert_rows(blocked.select("page_id", "rule", "template"), [(n, None, "/offers/{n}.html") for n in range(30)])
 
 
 def test_empty_table(pages):
