@@ -8,8 +8,12 @@ second. Repetitive text has few distinct phrases, so few bytes are ever compared
 Only the first ``depth`` bytes of a suffix matter here. If they hold no trigger they lie inside one phrase and are
 compared whole; such a long phrase is stored in *open* stretches, each marked by its window with the smallest hash.
 Either way the mark depends on the ``depth`` bytes alone, so equal strings have equal marks.
+
+Suffixes are sorted in shards, by a *key* that equal strings share. At first that is the mark. A phrase can be halved
+by how far before the mark its suffixes start. Those of one half have more bytes in common, which make a finer key.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +22,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from filingtone.llm.arrays import MIXER, offsets_of, ranges, run_starts
 
 # One occurrence of a phrase: ``count`` suffixes from ``start`` on, whose mark begins ``lead`` bytes after ``start``.
-PHRASE = np.dtype([("start", "<i4"), ("count", "u1"), ("lead", "u1"), ("open", "?")])
+PHRASE = np.dtype([("start", "<i4"), ("count", "u1"), ("lead", "u1"), ("open", "?"), ("halvings", "u1")])
 MIN_DEPTH = 16
+# After so many, a phrase is a single suffix and its key the whole string.
+MAX_HALVINGS = 5
 WINDOWS_PER_TRIGGER = 16
 
 _MAX_REACH = 26
@@ -48,6 +54,25 @@ def rank_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(strings, return_index=True, return_inverse=True)[1:]
 
 
+def suffix_ranks(parse: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The rank of every suffix of some sequences of phrase ids, laid end to end, by prefix doubling."""
+    left, ranks = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(parse)), parse
+    for known in 1 << np.arange((int(lengths.max(initial=1)) - 1).bit_length()):
+        rest = np.where(left > known, np.roll(ranks, -known) + 1, 0)
+        ranks = np.unique(ranks * (rest.max() + 1) + rest, return_inverse=True)[1]
+    return ranks
+
+
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of at least eight bytes."""
+    hashes = sizes.astype(np.uint64)
+    eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    for offset in range(0, sizes.max(initial=0), 8):
+        mixed = (hashes ^ eight_bytes[starts + np.minimum(offset, sizes - 8)]) * MIXER
+        np.bitwise_xor(mixed, mixed >> 32, out=hashes, where=offset < sizes)
+    return hashes
+
+
 @dataclass(frozen=True)
 class Parser:
     """Parses texts so that their suffixes can be ordered by the first ``depth`` bytes."""
@@ -67,53 +92,83 @@ class Parser:
     @property
     def context_size(self) -> int:
         """The bytes in a row of ``contexts``."""
-        return self.reach + self.depth + 3
+        return self.reach + self.depth + 4
 
-    def parse(self, data: np.ndarray, has_suffix: np.ndarray) -> np.ndarray:
-        """The phrases, in text order, of the positions that ``has_suffix`` flags."""
+    def _levels(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For overlapping pieces of the data: the leading bits of each window's rolling hash, or 0 for a trigger."""
         size = min(len(data), _SUFFIXES_AT_ONCE + self.depth)
         powers, inverses = _powers(_BASE, size + 1)[1:], _powers(pow(_BASE, -1, 1 << 32), size)
-        parts = [np.empty(0, PHRASE)]
         for first in range(0, len(data) - self.depth + 1, _SUFFIXES_AT_ONCE):
             piece = data[first : first + _SUFFIXES_AT_ONCE + self.depth - 1]
             sums = np.cumulative_sum(piece * powers[: len(piece)], dtype=np.uint32, include_initial=True)
             hashes = (sums[self.window :] - sums[: -self.window]) * inverses[: len(piece) - self.window + 1]
+            yield first, (hashes >> _PLACE_BITS) * (hashes >= (1 << 32) // WINDOWS_PER_TRIGGER)
+
+    def parse(self, data: np.ndarray, has_suffix: np.ndarray) -> np.ndarray:
+        """The phrases, in text order, of the positions that ``has_suffix`` flags."""
+        parts = [np.empty(0, PHRASE)]
+        for first, levels in self._levels(data):
             # All triggers tie at zero, so a minimum is the first trigger or, without one, the smallest hash.
-            levels = (hashes >> _PLACE_BITS) * (hashes >= (1 << 32) // WINDOWS_PER_TRIGGER)
             marks = _sliding_minimum(levels << _PLACE_BITS | np.arange(len(levels), dtype=np.uint32), self.reach + 1)
             marks[~has_suffix[first : first + len(marks)]] = _NO_SUFFIX
 
             starts = run_starts(marks)
             level, place = np.divmod(marks[starts], 1 << _PLACE_BITS)
-            fields = [first + starts, np.diff(starts, append=len(marks)), place - starts, level > 0]
+            fields = [first + starts, np.diff(starts, append=len(marks)), place - starts, level > 0, 0 * starts]
             parts.append(np.rec.fromarrays(fields, PHRASE)[marks[starts] != _NO_SUFFIX])
         return np.concatenate(parts)
 
-    def mark_hashes(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the mark at each of the places."""
-        hashes = np.zeros(len(places), np.uint64)
-        eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
-        for offset in (*range(0, self.window - 8, 8), self.window - 8):
-            hashes = (hashes ^ eight_bytes[places + offset]) * MIXER
-            hashes ^= hashes >> 32
-        return hashes
+    def _column_range(self, first: np.ndarray, halvings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of a context among which a phrase's suffixes start after so many halvings; end exclusive."""
+        width = (1 << MAX_HALVINGS) >> halvings.astype(np.int32)
+        low = first & -width
+        return low, np.minimum(low + width, self.reach + 1)
+
+    def halve(self, phrases: np.ndarray) -> np.ndarray:
+        """The same suffixes in up to twice as many phrases."""
+        near, far, first = phrases.copy(), phrases.copy(), self.reach - phrases["lead"]
+        far["count"] = np.minimum(self._column_range(first, phrases["halvings"] + 1)[1] - first, phrases["count"])
+        near["start"] += far["count"]
+        near["lead"] -= far["count"]
+        near["count"] -= far["count"]
+        halves = np.concatenate([far, near[near["count"] > 0]])
+        halves["halvings"] += 1
+        return halves
+
+    def _keys(self, data: np.ndarray, origins: np.ndarray, first: np.ndarray, halvings: np.ndarray) -> np.ndarray:
+        low, high = self._column_range(first, halvings)
+        return _stretch_hashes(data, origins + high - 1, low + self.depth - high + 1)
+
+    def phrase_keys(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+        """A hash of each phrase's key."""
+        first = self.reach - phrases["lead"]
+        return self._keys(data, phrases["start"] - first, first, phrases["halvings"])
+
+    def context_keys(self, contexts: np.ndarray) -> np.ndarray:
+        """The same for the rows of ``contexts``."""
+        origins = self.context_size * np.arange(len(contexts))
+        return self._keys(contexts.ravel(), origins, contexts[:, -3], contexts[:, -4])
+
+    def context_hashes(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+        """A hash of all the bytes that each phrase's suffixes cover."""
+        return _stretch_hashes(data, phrases["start"], phrases["count"].astype(np.int32) + self.depth - 1)
 
     def contexts(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
         """A row per phrase with the bytes that its suffixes cover, aligned at the mark and padded with zeros.
 
-        The last three columns hold the first suffix's column, the number of suffixes, and whether it is open.
+        The last four columns hold its halvings, the first suffix's column, the number of suffixes, and if it is open.
         """
         columns = np.arange(self.reach + self.depth, dtype=np.int32)
         rows = sliding_window_view(np.pad(data, self.reach), len(columns))[phrases["start"] + phrases["lead"]]
         first = self.reach - phrases["lead"]
         end = (first + phrases["count"]).astype(np.int32) + self.depth - 1
         rows *= (columns >= first[:, None]) & (columns < end[:, None])
-        return np.column_stack([rows, first, phrases["count"], phrases["open"]])
+        return np.column_stack([rows, phrases["halvings"], first, phrases["count"], phrases["open"]])
 
     def _dictionary_ranks(self, contexts: np.ndarray) -> np.ndarray:
         """For each suffix of each context, the rank of its phrase suffix in the dictionary's suffix array."""
         spelled = contexts.copy()
-        spelled[contexts[:, -1] == 0, self.depth : -3] = 0
+        spelled[contexts[:, -1] == 0, self.depth : -4] = 0
         places, parse = rank_rows(spelled)
         dictionary = spelled[places]
         firsts, counts = dictionary[:, -3], dictionary[:, -2]
@@ -121,14 +176,32 @@ class Parser:
         _, ranks = rank_rows(sliding_window_view(dictionary, self.depth, axis=1)[owners, ranges(firsts, counts)])
         return ranks[ranges(offsets_of(counts)[parse], counts[parse])]
 
+    def _parse_onwards(self, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``depth`` bytes that begin with a trigger, as sequences of phrase ids, and the length of each.
+
+        Ids are ranks in the sorted dictionary. A row's last phrase is cut short, as nothing beyond it matters.
+        """
+        is_trigger = np.zeros(tails.size, bool)
+        for first, levels in self._levels(tails.ravel()):
+            is_trigger[first : first + len(levels)] = levels == 0
+        is_trigger[:: self.depth] = True
+        rows, starts = np.nonzero(is_trigger.reshape(tails.shape)[:, : self.reach + 1])
+        ends = np.where(np.roll(starts, -1) > 0, np.roll(starts, -1) + self.window, self.depth)
+        spelled = sliding_window_view(np.pad(tails, ((0, 0), (0, self.reach))), self.depth, axis=1)[rows, starts]
+        spelled *= np.arange(self.depth) < (ends - starts)[:, None]
+        return rank_rows(spelled)[1], np.bincount(rows, minlength=len(tails))
+
     def _parse_ranks(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of what follows each context's phrase in the parse's suffix array, and a table of agreement.
 
-        Parse suffixes sort like the text they spell, of which only ``reach`` bytes can matter. Two ranks spell the
-        same first ``n`` bytes if the table gives them the same number in column ``n``.
+        No phrase is a prefix of another, so suffixes of the parse sort like the text they spell. Two ranks spell the
+        same first ``n`` bytes beyond the mark if the table gives them the same number in column ``n``.
         """
-        following = contexts[:, self.depth : -3] * (contexts[:, -1:] == 0)
-        places, ranks = rank_rows(following)
+        tails = contexts[:, self.reach : -4] * (contexts[:, -1:] == 0)
+        parse, lengths = self._parse_onwards(tails)
+        suffixes = suffix_ranks(parse, lengths)[offsets_of(lengths)[:-1]]
+        _, places, ranks = np.unique(suffixes, return_index=True, return_inverse=True)
+        following = tails[:, self.window :]
         differs = np.logical_or.accumulate(following[places[1:]] != following[places[:-1]], axis=1)
         return ranks, np.pad(np.cumsum(differs, axis=0, dtype=np.int32), (1, 0))
 

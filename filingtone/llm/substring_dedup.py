@@ -7,11 +7,13 @@
    reads the runs of equal strings off their combined order. Equal strings always share a shard.
 4. The suffixes that an earlier document also has come back to their blocks as bit masks, and are cut out.
 
-Hashes only route; bytes decide. Copies collapse before each shuffle. A mark that is too frequent for one shard,
-such as that of a common line, is split by the whole string of each suffix.
+Hashes only route; bytes decide. Copies of a phrase in the same context collapse before each shuffle, so a shard's
+load is its distinct contexts. A mark with too many for one shard, such as the end of a common line, has its phrases
+halved and counted again under their finer keys until they fit. All of them are then sorted alike.
 """
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtone.llm.arrays import flatten_strings, offsets_of, pack, segment_sums, string_array, string_parts, unpack
-from filingtone.llm.blocks import for_each_block, store_blocks, with_answers
+from filingtone.llm.blocks import store_blocks, with_answers
 from filingtone.llm.documents import ids_and_bytes
-from filingtone.llm.prefix_free import MIN_DEPTH, PHRASE, Parser
+from filingtone.llm.prefix_free import MAX_HALVINGS, MIN_DEPTH, PHRASE, Parser
 from filingtone.llm.shards import PACKETS, Entries, Routing, ask, plan_routing
-from filingtone.operators.joins import lookup_join
 from filingtone.workspace import materialize_table
 
 BLOCK_BYTES = 8 << 20
 MARKS_PER_SHARD = 1_000_000
 PHRASES_PER_SHARD = 60_000
 
-# What the census says of a mark that occurs more than once.
+# What the census says of a key that occurs more than once.
 _REPEATED, _CROWDED = 1, 2
 # The census needs no more than 56 bits: a collision only sends two phrases on that could have stayed.
 _UNUSED_HASH_BITS = 8
 _PHRASES_AT_ONCE = 1 << 16
+_CENSUS = "sender long, frequencies binary, n_contexts long, n_pending long"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -52,39 +54,48 @@ def _keep_first(entries: Entries) -> tuple[Entries, np.ndarray]:
     return [encoded.dictionary, pa.array(first_ids)], kinds
 
 
-def _context_marks(parser: Parser, entries: Entries) -> np.ndarray:
-    _, data = string_parts(entries[0])
-    return parser.mark_hashes(data, np.arange(parser.reach, len(data), parser.context_size))
+def _context_rows(parser: Parser, entries: Entries) -> np.ndarray:
+    return string_parts(entries[0])[1].reshape(-1, parser.context_size)
+
+
+def _context_keys(parser: Parser, entries: Entries) -> np.ndarray:
+    return parser.context_keys(_context_rows(parser, entries))
 
 
 def _find_repeats(parser: Parser, entries: Entries) -> Entries:
     """For each of a shard's contexts: its first document, and a mask of the suffixes that an earlier one has."""
     # Only a mark whose contexts stem from different documents can hold such a suffix. Plain copies have just one.
-    (_, earliest), marks = _keep_first([pa.array(_context_marks(parser, entries)), entries[1]])
+    (_, earliest), marks = _keep_first([pa.array(_context_keys(parser, entries)), entries[1]])
     chosen = np.flatnonzero(np.isin(marks, marks[np.greater(entries[1], earliest.take(marks))]))
-    owners, numbers, runs = parser.corpus_order(string_parts(entries[0])[1].reshape(-1, parser.context_size)[chosen])
+    owners, numbers, runs = parser.corpus_order(_context_rows(parser, entries)[chosen])
     first_ids = entries[1].to_numpy()[chosen[owners]]
     is_repeat = first_ids > np.repeat(np.minimum.reduceat(first_ids, runs), np.diff(runs, append=len(owners)))
     masks = np.bincount(chosen[owners[is_repeat]], 1 << numbers[is_repeat], len(marks))
     return [entries[1], pa.array(masks.astype(np.uint32))]
 
 
-def _frequencies(answers: pa.Table) -> np.ndarray:
-    """What the census says of the mark of each of a block's phrases."""
-    return unpack(answers["frequencies"].drop_null()[0].as_py())[0]
+def _frequencies(answers: pa.Table) -> list[np.ndarray]:
+    """What each count so far has said of a block's phrases: the first of all, the next of the crowded ones' halves."""
+    return unpack(answers["frequencies"].drop_null()[0].as_py())
 
 
 class _Block:
-    """A stored block with its parse. Documents without an id have no phrases."""
+    """A stored block with its phrases, as those found ``repeated`` and those still ``pending`` after some counts.
+
+    Documents without an id have no phrases.
+    """
 
-    def __init__(self, row: dict, parser: Parser):
+    def __init__(self, row: dict, parser: Parser, frequencies: list[np.ndarray]):
         self.lengths, self.data, gaps, *fields = unpack(row["content"])
         self.doc_ids, self.parser = pa.array(row["doc_ids"], pa.int64()), parser
-        phrases = np.rec.fromarrays([offsets_of(fields[0])[:-1] + np.cumsum(gaps), *fields], PHRASE).view(np.ndarray)
-        n_phrases = np.diff(np.searchsorted(phrases["start"], offsets_of(self.lengths)))
-        has_id = np.repeat(self.doc_ids.is_valid().to_numpy(zero_copy_only=False), n_phrases)
-        self.phrases = phrases[has_id]
-        self.phrase_ids = np.repeat(self.doc_ids.fill_null(0).to_numpy(), n_phrases)[has_id]
+        starts = offsets_of(fields[0])[:-1] + np.cumsum(gaps)
+        phrases = np.rec.fromarrays([starts, *fields, 0 * fields[0]], PHRASE).view(np.ndarray)
+        n_phrases = np.diff(np.searchsorted(starts, offsets_of(self.lengths)))
+        self.pending = phrases[np.repeat(self.doc_ids.is_valid().to_numpy(zero_copy_only=False), n_phrases)]
+        self.repeated = phrases[:0]
+        for found in frequencies:
+            self.repeated = np.concatenate([self.repeated, self.pending[found == _REPEATED]])
+            self.pending = parser.halve(self.pending[found == _CROWDED])
 
     @staticmethod
     def encode(texts: list[bytes], parser: Parser) -> dict:
@@ -96,18 +107,30 @@ class _Block:
         content = pack(lengths, data, gaps, phrases["count"], phrases["lead"], phrases["open"])
         return {"content": content, "n_phrases": len(phrases)}
 
-    def marks(self) -> tuple[Entries, np.ndarray]:
-        """The distinct hashes of the phrases' marks with their counts, and which is each phrase's."""
-        hashes = self.parser.mark_hashes(self.data, self.phrases["start"] + self.phrases["lead"])
-        return _add_counts([hashes >> _UNUSED_HASH_BITS, np.ones(len(hashes))])
-
-    def contexts(self, chosen: np.ndarray) -> tuple[Entries, np.ndarray]:
-        """The distinct contexts of the chosen phrases with their first documents, and which is each phrase's."""
-        parts, kinds, n_entries = [], [], 0
-        for members in np.array_split(np.flatnonzero(chosen), 1 + np.count_nonzero(chosen) // _PHRASES_AT_ONCE):
-            rows = self.parser.contexts(self.data, self.phrases[members])
+    def loads(self) -> tuple[Entries, np.ndarray]:
+        """The pending phrases' distinct keys with their loads, and which is each phrase's.
+
+        A key's load is its number of distinct contexts, but at least two if it occurs twice.
+        """
+        hashes = self.parser.phrase_keys(self.data, self.pending) >> _UNUSED_HASH_BITS
+        keys, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(counts[kinds] > 1)
+        distinct = np.unique(self.parser.context_hashes(self.data, self.pending[shared]), return_index=True)[1]
+        n_contexts = np.bincount(kinds[shared[distinct]], minlength=len(keys))
+        return [pa.array(keys), pa.array(np.maximum(n_contexts, counts.clip(max=2)))], kinds
+
+    def _repeated_ids(self) -> np.ndarray:
+        documents = np.searchsorted(np.cumsum(self.lengths), self.repeated["start"], "right")
+        return self.doc_ids.fill_null(0).to_numpy()[documents]
+
+    def contexts(self) -> tuple[Entries, np.ndarray]:
+        """The distinct contexts of the repeated phrases with their first documents, and which is each phrase's."""
+        parts, kinds, n_entries, doc_ids = [], [], 0, self._repeated_ids()
+        for first in range(0, len(self.repeated), _PHRASES_AT_ONCE):
+            members = slice(first, first + _PHRASES_AT_ONCE)
+            rows = self.parser.contexts(self.data, self.repeated[members])
             spelled = string_array(np.full(len(rows), self.parser.context_size), rows.ravel())
-            part, own_kinds = _keep_first([spelled, pa.array(self.phrase_ids[members])])
+            part, own_kinds = _keep_first([spelled, pa.array(doc_ids[members])])
             parts.append(part)
             kinds.append(n_entries + own_kinds)
             n_entries += len(part[0])
@@ -116,19 +139,13 @@ class _Block:
 
     def repeat_starts(self, by_context: Routing, answers: pa.Table) -> np.ndarray:
         """The ascending positions whose string starts in a document with a smaller id too."""
-        masks, frequencies = np.zeros(len(self.phrases), np.uint32), _frequencies(answers)
-        for frequency in set(np.unique(frequencies)) - {0}:
-            chosen = frequencies == frequency
-            distinct, kinds = self.contexts(chosen)
-            if frequency == _REPEATED:
-                replies = answers.select(["shard", "packet"]).drop_null()
-                first_ids, found = map(np.asarray, by_context.receive(distinct, replies))
-            else:
-                split = answers.select(["context", "mask"]).drop_null()
-                first_ids, found = distinct[1].to_numpy(), np.bincount(*split.columns, len(distinct[1]))
-            whole = (1 << self.phrases["count"][chosen].astype(np.uint32)) - 1
-            masks[chosen] = np.where(self.phrase_ids[chosen] > first_ids[kinds], whole, found[kinds])
-        starts, masks, flags = self.phrases["start"][masks > 0], masks[masks > 0], np.zeros(len(self.data), bool)
+        if not len(self.repeated):
+            return np.zeros(0, np.int32)
+        (distinct, kinds), replies = self.contexts(), answers.select(["shard", "packet"]).drop_null()
+        first_ids, found = map(np.asarray, by_context.receive(distinct, replies))
+        whole = (1 << self.repeated["count"].astype(np.uint32)) - 1
+        masks = np.where(self._repeated_ids() > first_ids[kinds], whole, found[kinds])
+        starts, masks, flags = self.repeated["start"][masks > 0], masks[masks > 0], np.zeros(len(self.data), bool)
         for number in range(self.parser.reach + 1):
             flags[starts[masks >> number & 1 == 1] + number] = True
         return np.flatnonzero(flags).astype(np.int32)
@@ -155,57 +172,53 @@ class _Block:
         )
 
 
-def _take_census(blocks: DataFrame, parser: Parser, crowded_above: int) -> DataFrame:
-    """A row per block with the ``frequencies`` of its phrases' marks, and how many are repeated and crowded."""
-    n_marks = blocks.agg(F.sum("n_phrases")).first()[0] or 0
-    by_mark = plan_routing(blocks, n_marks / MARKS_PER_SHARD, lambda entries: entries[0].to_numpy(), _add_counts)
+def _count_again(blocks: DataFrame, census: DataFrame, parser: Parser, n_pending: int, max_load: float) -> DataFrame:
+    """The census after one more count of every block's pending phrases."""
+    by_key = plan_routing(blocks, n_pending / MARKS_PER_SHARD, lambda entries: entries[0].to_numpy(), _add_counts)
+
+    def send(row: dict, answers: pa.Table) -> pa.Table:
+        if not answers["n_pending"][0].as_py():
+            return pa.table({})
+        return by_key.send(row["block"], _Block(row, parser, _frequencies(answers)).loads()[0])
 
     def classify(entries: Entries) -> Entries:
-        return [pa.array(np.digitize(entries[1], [1, crowded_above], right=True).astype(np.uint8))]
+        return [pa.array(np.digitize(entries[1], [1, max_load], right=True).astype(np.uint8))]
 
-    def note(row: dict, replies: pa.Table) -> pa.Table:
-        marks, kinds = _Block(row, parser).marks()
-        frequencies = by_mark.receive(marks, replies)[0].to_numpy()[kinds] if len(replies) else np.empty(0, np.uint8)
-        _, n_repeated, n_crowded = np.bincount(frequencies, minlength=_CROWDED + 1)
-        counts = {"n_repeated": n_repeated, "n_crowded": n_crowded}
-        return pa.Table.from_pylist([{"sender": row["block"], "frequencies": pack(frequencies), **counts}])
+    def note(row: dict, answers: pa.Table) -> pa.Table:
+        if not len(replies := answers.select(["shard", "packet"]).drop_null()):
+            return answers.drop_columns(["shard", "packet"])
+        block = _Block(row, parser, earlier := _frequencies(answers))
+        loads, kinds = block.loads()
+        found = by_key.receive(loads, replies)[0].to_numpy()
+        n_contexts = answers["n_contexts"].drop_null()[0].as_py() + loads[1].to_numpy()[found == _REPEATED].sum()
+        counts = {"n_contexts": n_contexts, "n_pending": len(parser.halve(block.pending[found[kinds] == _CROWDED]))}
+        return pa.Table.from_pylist([{"sender": row["block"], "frequencies": pack(*earlier, found[kinds]), **counts}])
 
-    packets = for_each_block(blocks, lambda row: by_mark.send(row["block"], _Block(row, parser).marks()[0]), PACKETS)
-    schema = "sender long, frequencies binary, n_repeated long, n_crowded long"
-    return materialize_table(with_answers(blocks, ask(packets, by_mark, classify), note, schema))
+    replies = ask(with_answers(blocks, census, send, PACKETS), by_key, classify)
+    return materialize_table(with_answers(blocks, census.unionByName(replies, allowMissingColumns=True), note, _CENSUS))
+
+
+def _take_census(blocks: DataFrame, parser: Parser, max_load: int) -> tuple[DataFrame, int]:
+    """A row per block with the ``frequencies`` of its phrases, and how many contexts all blocks have to send."""
+    census = blocks.selectExpr("block AS sender", "X'' AS frequencies", "0L AS n_contexts", "n_phrases AS n_pending")
+    for halvings in count():
+        n_contexts, n_pending = census.agg(F.sum("n_contexts"), F.sum("n_pending")).fillna(0).first()
+        if not n_pending:
+            return census, n_contexts
+        # In the end a key has a single context, however many blocks send it.
+        census = _count_again(blocks, census, parser, n_pending, max_load if halvings < MAX_HALVINGS else np.inf)
 
 
 def _sort_repeated(blocks: DataFrame, census: DataFrame, parser: Parser, by_context: Routing) -> DataFrame:
-    """The replies of ``_find_repeats`` to the contexts of repeated marks."""
+    """The replies of ``_find_repeats`` to the contexts of repeated phrases."""
 
     def send(row: dict, answers: pa.Table) -> pa.Table:
-        chosen = _frequencies(answers) == _REPEATED
-        return by_context.send(row["block"], _Block(row, parser).contexts(chosen)[0]) if chosen.any() else pa.table({})
+        block = _Block(row, parser, _frequencies(answers))
+        return by_context.send(row["block"], block.contexts()[0]) if len(block.repeated) else pa.table({})
 
     return ask(with_answers(blocks, census, send, PACKETS), by_context, partial(_find_repeats, parser))
 
 
-def _split_crowded(blocks: DataFrame, census: DataFrame, parser: Parser) -> DataFrame:
-    """The ``mask`` of each ``context`` of a crowded mark. Each suffix is keyed by its string, which Spark can split."""
-
-    def spell(row: dict, answers: pa.Table) -> pa.Table:
-        if not (chosen := _frequencies(answers) == _CROWDED).any():
-            return pa.table({})
-        (spelled, first_ids), _ = _Block(row, parser).contexts(chosen)
-        first, count, _ = string_parts(spelled)[1].reshape(len(spelled), -1).T[-3:]
-        keys = {"sender": np.full(len(spelled), row["block"]), "context": np.arange(len(spelled))}
-        return pa.table(keys | {"doc_id": first_ids, "spelled": spelled, "first": first, "count": count})
-
-    schema = "sender long, context long, doc_id long, spelled binary, first int, count int"
-    contexts = materialize_table(with_answers(blocks, census, spell, schema))
-    string = F.substring("spelled", F.col("first") + F.col("number") + 1, F.lit(parser.depth)).alias("string")
-    numbered = contexts.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    suffixes = numbered.select("sender", "context", "doc_id", "number", string)
-    earliest = suffixes.groupBy("string").agg(F.min("doc_id").alias("earliest"))
-    repeats = lookup_join(suffixes, earliest, ["string"]).where("doc_id > earliest")
-    return materialize_table(repeats.groupBy("sender", "context").agg(F.expr("bit_or(shiftleft(1L, number)) AS mask")))
-
-
 def remove_repeats(
     docs: DataFrame,
     *,
@@ -230,16 +243,12 @@ def remove_repeats(
     parser = Parser(min_bytes)
     texts, columns = ids_and_bytes(docs, id_col, text_col), "content binary, n_phrases long"
     blocks = store_blocks(texts, lambda block: _Block.encode(block, parser), columns, block_bytes)
-    census = _take_census(blocks, parser, phrases_per_shard)
-    n_repeated, n_crowded = census.agg(F.sum("n_repeated"), F.sum("n_crowded")).fillna(0).first()
-
-    by_context = plan_routing(blocks, n_repeated / phrases_per_shard, partial(_context_marks, parser), _keep_first)
+    census, n_contexts = _take_census(blocks, parser, phrases_per_shard)
+    by_context = plan_routing(blocks, n_contexts / phrases_per_shard, partial(_context_keys, parser), _keep_first)
     answers = census.unionByName(_sort_repeated(blocks, census, parser, by_context), allowMissingColumns=True)
-    if n_crowded:
-        answers = answers.unionByName(_split_crowded(blocks, census, parser), allowMissingColumns=True)
 
     def cut(row: dict, received: pa.Table) -> pa.Table:
-        block = _Block(row, parser)
+        block = _Block(row, parser, _frequencies(received))
         return block.without(block.repeat_starts(by_context, received))
 
     return with_answers(blocks, answers, cut, _RESULT)

@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filingtone.llm import queries
-from filingtone.llm.prefix_free import Parser
+from filingtone.llm.prefix_free import Parser, suffix_ranks
 from filingtone.llm.shards import FAN_OUT_SETTING
 from filingtone.llm.substring_dedup import remove_repeats
 from tests.compare import assert_rows
-from tests.llm.prose import made_up_text
+from tests.llm.prose import made_up_text, made_up_words
 
 
 def brute_force(rows, size=50):
@@ -65,6 +65,14 @@ def test_odd_rows_match_brute_force_however_they_are_split(documents, setting, o
     assert sorted(found, key=repr) == sorted(brute_force(rows, options["min_bytes"]), key=repr)
 
 
+def test_a_line_repeated_100_000_times_between_different_neighbours(documents):
+    line, words = made_up_text(9, 5), made_up_words(3000, 6)
+    texts = (line.join(random.Random(n).choices(words, k=101)) for n in range(1000))
+    rows = list(enumerate(texts))
+    result = remove_repeats(documents(*rows), phrases_per_shard=8000).select("doc_id", "kept")
+    assert dict(result.collect()) == {doc_id: kept for doc_id, *_, kept in brute_force(rows)}
+
+
 def test_tables_without_long_texts(documents):
     assert remove_repeats(documents()).isEmpty()
     assert_rows(remove_repeats(documents((1, None), (2, "a"))), [(1, 0, [], b""), (2, 1, [], b"a")])
@@ -80,3 +88,11 @@ def test_combined_order_is_that_of_the_sorted_suffixes(parts):
     ordered = [text[start : start + 20] for start in phrases["start"][owners] + numbers]
     assert ordered == sorted(text[start : start + 20] for start in range(len(text) - 19))
     assert [ordered[start] for start in runs] == sorted(set(ordered))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=12), min_size=1))
+def test_suffixes_of_the_parse_are_ranked_like_sorted_lists(sequences):
+    suffixes = [tuple(sequence[start:]) for sequence in sequences for start in range(len(sequence))]
+    ranks = suffix_ranks(np.concatenate(sequences), np.array(list(map(len, sequences))))
+    assert np.unique(ranks, return_inverse=True)[1].tolist() == list(map(sorted(set(suffixes)).index, suffixes))
