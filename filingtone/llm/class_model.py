@@ -5,6 +5,7 @@ texts, and every training word keeps its own count and class in a distributed ta
 parameters fix are collected: the bigrams of the frequent words and the class n-grams.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from operator import attrgetter
 
@@ -16,7 +17,14 @@ from pyspark.sql import functions as F
 
 from filingtone.llm.arrays import pack, segment_sums, unpack
 from filingtone.llm.documents import ids_and_bytes
-from filingtone.llm.exchange import END_CLASS, FIRST_OPEN_CLASS, RARE_CLASS, cluster_frequent_words, exchange_rare_words
+from filingtone.llm.exchange import (
+    END_CLASS,
+    FIRST_OPEN_CLASS,
+    RARE_CLASS,
+    cluster_frequent_words,
+    exchange_words,
+    log_likelihood,
+)
 from filingtone.llm.word_blocks import BLOCK_BYTES, Lookup, WordBlock, WordBlocks
 from filingtone.workspace import materialize_table
 
@@ -24,7 +32,7 @@ from filingtone.workspace import materialize_table
 END, _ANY_RARE_WORD = b"", b" "
 MAX_COLLECTED_CELLS = 1 << 24
 
-# Longer words are exchanged with the rare ones, which bounds the size of the frequent list.
+# Longer words don't seed the classes, which bounds the size of the frequent list.
 _FREQUENT_WORD_BYTES = 64
 
 
@@ -83,24 +91,26 @@ def _frequent_bigrams(corpus: WordBlocks, n_frequent: int) -> tuple[list[bytes],
     return frequent, bigrams
 
 
-def _assign_classes(corpus: WordBlocks, n_classes: int, n_frequent: int) -> DataFrame:
-    """``(word, n, word_class)`` for every word of the corpus."""
-    frequent, bigrams = _frequent_bigrams(corpus, n_frequent)
-    symbol_classes, pairs = cluster_frequent_words(bigrams, n_classes)
-    symbol_classes = symbol_classes.astype(np.int16)
+def _exchange(
+    corpus: WordBlocks, classes_of: Callable[..., np.ndarray], pairs: np.ndarray, lookup: Lookup | None = None
+) -> DataFrame:
+    """``(word, n, word_class)`` after one round over every word. ``classes_of`` gives those of a block's dictionary."""
+    n_classes = len(pairs)
 
-    def neighbours(block: WordBlock) -> np.ndarray:
-        classes = symbol_classes[_symbols(block.words, frequent)][block.codes]
-        counters = np.stack([np.roll(classes, 1), n_classes + np.roll(classes, -1)])
-        return (block.codes.astype(np.int64) * (2 * n_classes) + counters).ravel()
+    def contexts(block: WordBlock, *values: pa.ListArray) -> np.ndarray:
+        """A word's counters are the classes before it, those after it, and its own."""
+        own, firsts = classes_of(block, *values), 3 * n_classes * np.arange(len(block.words))
+        firsts, classes = firsts.astype(np.min_scalar_type(firsts[-1] + 3 * n_classes)), own.astype("u2")[block.codes]
+        neighbours = firsts[block.codes] + np.stack([np.roll(classes, 1), n_classes + np.roll(classes, -1)])
+        return np.append(neighbours, firsts + 2 * n_classes + own.astype("u2"))
 
     def choose(words: pa.Array, totals: np.ndarray) -> dict:
-        before, after = np.hsplit(totals.astype(float), 2)
-        current = symbol_classes[_symbols(words, frequent)]
-        chosen = np.where(current == RARE_CLASS, exchange_rare_words(before, after, pairs), current)
+        neighbours, own = np.hsplit(totals, [2 * n_classes])
+        chosen = exchange_words(neighbours, own.argmax(axis=1), pairs)
         return {"word": words, "n": totals[:, :n_classes].sum(axis=1), "word_class": chosen}
 
-    return materialize_table(corpus.count(neighbours, 2 * n_classes, choose, "word binary, n long, word_class long"))
+    schema = "word binary, n long, word_class long"
+    return materialize_table(corpus.count(contexts, 3 * n_classes, choose, schema, lookup))
 
 
 def _look_up(corpus: WordBlocks, words: DataFrame) -> Lookup:
@@ -127,10 +137,14 @@ def _count_class_grams(training: Lookup, shape: tuple[int, ...]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model: ``words`` (``word``, ``n``, ``word_class``) and the counts of all class n-grams."""
+    """A fitted model: ``words`` (``word``, ``n``, ``word_class``) and the counts of all class n-grams.
+
+    ``likelihoods`` has the class bigrams' gain per token over a unigram model, after seeding and each kept round.
+    """
 
     words: DataFrame
     class_grams: np.ndarray
+    likelihoods: tuple[float, ...]
     _training: Lookup
 
     @classmethod
@@ -143,21 +157,35 @@ class ClassModel:
         n_classes: int = 64,
         order: int = 3,
         n_frequent: int = 2000,
+        tolerance: float = 0.05,
         block_bytes: int = BLOCK_BYTES,
     ) -> "ClassModel":
         """Learn from every row of ``docs``, repeated ones included. A null text is an empty one.
 
-        The ``n_frequent`` most frequent words are exchanged one by one, since each of them shifts the class counts.
-        All other words are then exchanged in parallel, on the shards that hold their contexts.
+        The ``n_frequent`` most frequent words, of equally frequent ones those first in byte order, seed the classes.
+        Then all words are exchanged in rounds, on the shards that hold their contexts, and the class pairs are
+        counted again after each. That ends with the first round that lowers the training perplexity by less than
+        the share ``tolerance``; one that raises it is undone.
         """
         if order < 2 or n_classes <= FIRST_OPEN_CLASS:
             raise ValueError("The model needs an order of at least two and at least three classes.")
         if max(n_classes**order, n_frequent**2) > MAX_COLLECTED_CELLS:
             raise ValueError(f"The class n-grams and frequent bigrams may have {MAX_COLLECTED_CELLS} cells each.")
         corpus = WordBlocks(ids_and_bytes(docs, id_col, text_col), _tokens, block_bytes)
-        words = _assign_classes(corpus, n_classes, n_frequent)
-        training = _look_up(corpus, words).stored()
-        return cls(words, _count_class_grams(training, (n_classes,) * order), training)
+        frequent, bigrams = _frequent_bigrams(corpus, n_frequent)
+        seeds, pairs = cluster_frequent_words(bigrams, n_classes)
+        words = _exchange(corpus, lambda block: seeds[_symbols(block.words, frequent)], pairs)
+        model, likelihoods = None, [log_likelihood(pairs)]
+        while True:
+            training = _look_up(corpus, words).stored()
+            grams = _count_class_grams(training, (n_classes,) * order)
+            likelihoods.append(log_likelihood(pairs := grams.reshape(-1, n_classes, n_classes).sum(axis=0)))
+            gain = likelihoods[-1] - likelihoods[-2]
+            if gain > 0 or model is None:
+                model = cls(words, grams, tuple(likelihoods), training)
+            if gain <= -np.log1p(-tolerance):
+                return model
+            words = _exchange(corpus, lambda _, values: _counts_and_classes(values)[1], pairs, training)
 
     def score(
         self,

@@ -2,16 +2,25 @@
 
 import numpy as np
 
+from filingtone.llm.arrays import run_starts
+
 # The end of a text is a class of its own. Words start as rare until there is evidence for another class.
 END_CLASS, RARE_CLASS, FIRST_OPEN_CLASS = 0, 1, 2
 
-_MAX_SWEEPS = 10
+# A gain below this share of the likelihood's size may be a rounding error.
+_ROUNDING = 1e-13
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """Per token, what the class bigram model's log likelihood exceeds that of the unigram model by."""
+    sizes, total = pairs.sum(axis=1), pairs.sum()
+    return float((_x_log_x(pairs).sum() - 2 * _x_log_x(sizes).sum() + _x_log_x(total)) / max(total, 1))
+
+
 def _gains(pairs: np.ndarray, sizes: np.ndarray, before: np.ndarray, after: np.ndarray, loops: float) -> np.ndarray:
     """For each class, the change in log likelihood if it took in a word with these neighbours."""
     now, diagonal = _x_log_x(pairs), pairs.diagonal()
@@ -26,7 +35,7 @@ def cluster_frequent_words(bigrams: np.ndarray, n_classes: int) -> tuple[np.ndar
     """The class of each row of a bigram count matrix, and the counts of class pairs.
 
     The first two rows are the end of a text and all rare words together. The others, most frequent first, are
-    exchanged one at a time until none moves.
+    exchanged one at a time until none moves. Of classes with equal gains a word keeps its own, or takes the lowest.
     """
     words = range(FIRST_OPEN_CLASS, len(bigrams))
     dealt = FIRST_OPEN_CLASS + np.arange(len(words)) % (n_classes - FIRST_OPEN_CLASS)
@@ -41,7 +50,8 @@ def cluster_frequent_words(bigrams: np.ndarray, n_classes: int) -> tuple[np.ndar
         pairs[word_class, word_class] += loops
         sizes[word_class] += after.sum() + loops
 
-    for _ in range(_MAX_SWEEPS):
+    previous, margin = None, _ROUNDING * _x_log_x(pairs.sum())
+    while not np.array_equal(classes, previous):
         previous = classes.copy()
         for word in words:
             loops = bigrams[word, word]
@@ -49,24 +59,32 @@ def cluster_frequent_words(bigrams: np.ndarray, n_classes: int) -> tuple[np.ndar
             before[classes[word]] -= loops
             after[classes[word]] -= loops
             book(classes[word], -before, -after, -loops)
-            classes[word] = FIRST_OPEN_CLASS + _gains(pairs, sizes, before, after, loops)[FIRST_OPEN_CLASS:].argmax()
+            gains = _gains(pairs, sizes, before, after, loops)
+            gains[classes[word]] += margin
+            classes[word] = FIRST_OPEN_CLASS + gains[FIRST_OPEN_CLASS:].argmax()
             book(classes[word], before, after, loops)
-        if np.array_equal(classes, previous):
-            break
     return classes, pairs
 
 
-def exchange_rare_words(before: np.ndarray, after: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The best class of each rare word, from the counts of the classes before and after it.
+def exchange_words(neighbours: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The next class of any number of words at once, each judged by the likelihood as if it alone moved.
 
-    The class pairs are held fixed, so all words can move at once. A word leaves the rare class only if that gains
-    more than it costs to name another, which keeps one chance context from deciding.
+    A row of ``neighbours`` counts the classes before a word and then those after it; the two sides are booked
+    apart. A word moves only if that gains more than it costs to name a class, which keeps one chance context from
+    deciding. Of classes with equal gains it takes the lowest.
     """
-    n_classes = len(pairs)
-    shares = (pairs.sum(axis=1) + 1) / (pairs.sum() + n_classes)
-    by_chance = np.outer(shares, shares)
-    affinity = np.log((pairs / by_chance + pairs.size) / (pairs.sum() + pairs.size))
-    gains = before @ affinity + after @ affinity.T
-    gains[:, RARE_CLASS] += np.log(n_classes)
+    cells, sizes, width = np.vstack([pairs, pairs.T]), pairs.sum(axis=1), neighbours.shape[1]
+    words, counters = np.nonzero(neighbours)
+    counts, starts, n = neighbours[words, counters], run_starts(words), neighbours.sum(axis=1) // 2
+
+    def growth(now: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return _x_log_x(now + added) - _x_log_x(now)
+
+    # Most words are rare, so the same few counts recur.
+    (terms, term_of), (totals, total_of) = (np.unique(v, return_inverse=True) for v in (counts * width + counters, n))
+    gains = np.add.reduceat(growth(cells[terms % width], (terms // width)[:, None])[term_of], starts)
+    gains -= 2 * growth(sizes, totals[:, None])[total_of]
+    staying = np.add.reduceat(growth(cells[counters, classes[words]] - counts, counts), starts)
+    gains[np.arange(len(classes)), classes] = staying - 2 * growth(sizes[classes] - n, n) + np.log(len(pairs))
     gains[:, END_CLASS] = -np.inf
-    return gains.argmax(axis=1)
+    return np.where(classes == END_CLASS, END_CLASS, gains.argmax(axis=1))

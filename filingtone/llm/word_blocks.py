@@ -45,6 +45,7 @@ _LISTS = pa.list_(pa.int64())
 class WordBlock:
     """Documents of ``lengths`` words each. ``codes`` gives every occurrence's position in ``words``."""
 
+    number: int
     doc_ids: list[int | None]
     lengths: np.ndarray
     codes: np.ndarray
@@ -68,14 +69,14 @@ class WordBlock:
     def decode(cls, row: dict) -> "WordBlock":
         """The block of a stored row."""
         lengths, codes, *words = unpack(row["content"])
-        return cls(row["doc_ids"], lengths, codes, string_array(*words))
+        return cls(row["block"], row["doc_ids"], lengths, codes, string_array(*words))
 
     def portions(self) -> Iterator["WordBlock"]:
         """The documents a few at a time, with the same dictionary."""
         bounds = offsets_of(self.lengths)
         for part in slices_by_weight(self.lengths, _OCCURRENCES_AT_ONCE):
             codes = self.codes[bounds[part.start] : bounds[part.stop]]
-            yield WordBlock(self.doc_ids[part], self.lengths[part], codes, self.words)
+            yield WordBlock(self.number, self.doc_ids[part], self.lengths[part], codes, self.words)
 
     def questions(self) -> Entries:
         """The words, each with an empty list as its value."""
@@ -166,23 +167,23 @@ class WordBlocks:
 
     def count(
         self,
-        observe: Callable[[WordBlock], np.ndarray],
+        observe: Callable[..., np.ndarray],
         width: int,
         finish: Callable[[pa.Array, np.ndarray], dict],
         schema: str,
+        lookup: Lookup | None = None,
     ) -> DataFrame:
         """Keep ``width`` counters per word over the whole corpus.
 
-        ``observe`` lists a block's events as ``code * width + counter``. ``finish`` turns words that had any, and
-        their rows of totals, into columns of ``schema``.
+        ``observe`` lists a block's events as ``code * width + counter``; with a ``lookup`` it also gets the values
+        of the block's words. ``finish`` turns words that had any, and their rows of totals, into columns of ``schema``.
         """
         n_shards = self._n_words / WORDS_PER_SHARD
         routing = plan_routing(self._blocks, n_shards, _word_hashes, lambda entries: _add_counters(entries, width))
 
-        def send(row: dict) -> pa.Table:
-            block = WordBlock.decode(row)
-            events = observe(block).astype(np.min_scalar_type((len(block.words) + 1) * width))
-            return routing.send(row["block"], _counters(block.words, *np.unique(events, return_counts=True), width))
+        def send(block: WordBlock, *values: pa.ListArray) -> pa.Table:
+            events = observe(block, *values).astype(np.min_scalar_type((len(block.words) + 1) * width))
+            return routing.send(block.number, _counters(block.words, *np.unique(events, return_counts=True), width))
 
         def in_rows(entries: Entries) -> Iterator[dict]:
             step = max(1, _CELLS_AT_ONCE // width)
@@ -193,7 +194,10 @@ class WordBlocks:
                 totals[np.repeat(np.arange(len(words)), lengths), counters] = counts
                 yield finish(words, totals)
 
-        return gather(for_each_block(self._blocks, send, PACKETS), routing, in_rows, schema)
+        if lookup:
+            return gather(lookup.join_back(send, PACKETS), routing, in_rows, schema)
+        packets = for_each_block(self._blocks, lambda row: send(WordBlock.decode(row)), PACKETS)
+        return gather(packets, routing, in_rows, schema)
 
     def look_up(self, compute: Callable[[list[bytes]], list[list[int]]], known: DataFrame | None = None) -> Lookup:
         """Give every distinct word a non-empty list of non-negative integers.

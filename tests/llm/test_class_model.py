@@ -3,13 +3,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from filingtone.llm import queries
 from filingtone.llm.class_model import ClassModel
-from filingtone.llm.exchange import FIRST_OPEN_CLASS, cluster_frequent_words
+from filingtone.llm.exchange import FIRST_OPEN_CLASS, cluster_frequent_words, exchange_words
 from tests.compare import assert_rows
 
 # A made-up language in which every sentence takes one word of each kind in turn.
@@ -85,6 +86,25 @@ def test_frequent_and_rare_words_are_clustered_by_kind(classes):
     assert sorted(map(sorted, found)) == [[2], [3], [4]]
 
 
+def test_rounds_over_all_words_raise_the_likelihood_until_it_stops(documents, corpus_rows):
+    model = ClassModel.fit(documents(*corpus_rows[:150]), n_classes=12, n_frequent=100)
+    gains = np.diff(model.likelihoods)
+    assert len(gains) > 1 and gains[:-1].min() > 0.05 and gains[-1] > 0
+
+    classes = {row.word.decode(): row.word_class for row in model.words.collect()}
+    path = [classes[token] for _, text in corpus_rows[:150] for token in plain_tokens(text)]
+    sizes, pairs = Counter(path), Counter(pairwise([0, *path]))
+    recounted = sum(n * math.log(n * len(path) / sizes[a] / sizes[b]) for (a, b), n in pairs.items()) / len(path)
+    assert model.likelihoods[-1] == pytest.approx(recounted)
+
+
+def test_a_tie_keeps_a_word_in_its_class_or_else_takes_the_lowest():
+    assert cluster_frequent_words(np.ones((8, 8)), 5)[0].tolist() == [0, 1, 2, 3, 4, 2, 3, 4]
+    pairs = np.array([[0, 10, 400, 400], [10, 5000, 0, 0], [400, 0, 0, 0], [400, 0, 0, 0]])
+    between_ends = np.array([[10, 0, 0, 0] * 2] * 2)
+    assert exchange_words(between_ends, np.array([1, 3]), pairs).tolist() == [2, 3]
+
+
 def test_scores_follow_the_definition(documents, model, classes, training_texts):
     texts = [None, "", " \n", "WHO1 does2\twhat3", "what3 does2 who1", "new who1 É\xa0x does2"]
     texts.append("who1 does1 what1 " * 30_000)
