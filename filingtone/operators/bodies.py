@@ -80,8 +80,8 @@ def rejected(located: DataFrame) -> DataFrame:
     return unreadable.select("cik", "filing_date", "accession_number", "reason", "attempts")
 
 
-def missing_files(panel: DataFrame, index_files: DataFrame, reports: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The indexes and submissions that a feature run on the panel still needs, by their registry paths."""
+def missing_files(panel: DataFrame, index_files: DataFrame, reports: DataFrame, current: DataFrame) -> DataFrame:
+    """The registry paths of the indexes and submissions that a run on the panel needs beyond the ``current`` bodies."""
 
     def wanted(rows: DataFrame, kind: str, folder: str, file: Column) -> DataFrame:
         return rows.select(F.concat(F.lit(folder), file).alias("path"), F.lit(kind).alias("kind"), "*")
@@ -89,7 +89,7 @@ def missing_files(panel: DataFrame, index_files: DataFrame, reports: DataFrame,
     indexed = usable_files(index_files).select("cik").distinct()
     companies = panel_companies(panel).select("cik").join(indexed, "cik", "left_anti")
     listed = worklist_reports(reports, panel).select(*FILING_KEYS)
-    filings = listed.join(current_downloads(downloads), FILING_KEYS, "left_anti")
+    filings = listed.join(current, FILING_KEYS, "left_anti")
     return wanted(filings, "body", "Archives/edgar/data/", submission_file_path(*FILING_KEYS)).unionByName(
         wanted(companies, "index", "submissions/", index_file_name("cik")), allowMissingColumns=True
     )

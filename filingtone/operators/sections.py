@@ -1,6 +1,7 @@
 """Cutting submissions into documents and sections, and choosing among delivered sections."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from filingtone.functions.submissions import (
 )
 from filingtone.functions.text import tokens
 from filingtone.layout import SECTIONS
-from filingtone.operators.bodies import bodies_of, readable
+from filingtone.operators.bodies import readable
 from filingtone.operators.joins import select_rows
 
 SECTION_KEYS = ["cik", "accession_number", "section_name"]
@@ -65,16 +66,20 @@ def list_headings(downloads: DataFrame, items: Sequence[str] = SECTIONS) -> Data
     )
 
 
+@cache
+def _cutting(items: tuple[str, ...]) -> tuple[Column, Column]:
+    """These take thousands of calls to the JVM to build, and every step and micro-batch needs them again."""
+    slices = F.posexplode(section_slices(main_document("raw_text"), items)).alias("section_pos", "slice")
+    return slices, plain_text("slice.html").alias("section_text")
+
+
 def cut_sections(bodies: DataFrame, items: Sequence[str] = SECTIONS) -> DataFrame:
     """Replace ``raw_text`` by one row per section of the report, with its position and plain text.
 
     There is no shuffle. A body without a report, or a report without headings, gives no rows.
     """
-    keys = [name for name in bodies.columns if name != "raw_text"]
-    slices = F.posexplode(section_slices(main_document("raw_text"), items)).alias("section_pos", "slice")
-    return bodies.select(*keys, slices).select(
-        *keys, "slice.section_name", "section_pos", plain_text("slice.html").alias("section_text")
-    )
+    keys, (slices, text) = [name for name in bodies.columns if name != "raw_text"], _cutting(tuple(items))
+    return bodies.select(*keys, slices).select(*keys, "slice.section_name", "section_pos", text)
 
 
 def suspect_cuts(sections: DataFrame, min_words: int = 20) -> DataFrame:
@@ -89,10 +94,10 @@ def suspect_cuts(sections: DataFrame, min_words: int = 20) -> DataFrame:
     return sized.withColumns(flags).where("out_of_order OR too_short")
 
 
-def coverage(located: DataFrame, downloads: DataFrame) -> DataFrame:
+def coverage(located: DataFrame, bodies: DataFrame) -> DataFrame:
     """By filing year and section, how many located reports were readable, had it, and had words in it."""
     reports = located.withColumn("year", F.year("filing_date"))
-    sections = cut_sections(bodies_of(readable(reports), downloads))
+    sections = cut_sections(bodies)
     sizes = sections.select("download_id", "section_name", F.size(tokens("section_text")).alias("words"))
     sized = sizes.join(readable(reports).select("download_id", "year"), "download_id")
     scored_words = F.when(F.col("words") > 0, F.col("words"))

@@ -8,7 +8,7 @@ from filingtone.functions.submissions import ALL_ITEMS
 from filingtone.functions.text import tokens
 from filingtone.jobs.filings import extract_bodies, extract_sections, filing_counts, load_archive, store_filings
 from filingtone.operators import filing_index
-from filingtone.operators.bodies import current_bodies, missing_files, rejected, reporting_periods
+from filingtone.operators.bodies import missing_files, readable, rejected, reporting_periods
 from filingtone.operators.outcomes import reports_around_cases
 from filingtone.operators.panel import worklist_reports
 from filingtone.operators.sections import (
@@ -24,7 +24,7 @@ from filingtone.sources.filings import Filings, open_archive, open_index
 from filingtone.sources.stored import save_table
 from filingtone.sources.tables import Tables
 from filingtone.sources.text_files import write_archive
-from filingtone.workspace import materialize, output_folder
+from filingtone.workspace import output_folder
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def _located_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_archive(Tables(spark, data_dir)).locate(annual_reports(spark, data_dir))
 
 
+def _current_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = open_archive(Tables(spark, data_dir))
+    return archive.bodies(archive.current())
+
+
 def annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's 10-K filings, one per filing date."""
     return open_index(Tables(spark, data_dir)).reports()
@@ -68,7 +73,8 @@ def case_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The registry paths that a downloader must still fetch for the feature job, saved as CSV."""
     tables, reports = Tables(spark, data_dir), annual_reports(spark, data_dir)
-    missing = missing_files(tables["company_panel"], tables["submission_files"], reports, tables["raw_filings"])
+    current = open_archive(tables).current()
+    missing = missing_files(tables["company_panel"], tables["submission_files"], reports, current)
     return save_csv(missing, output_folder(spark, output, "fetch-manifest"))
 
 
@@ -85,7 +91,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def filing_archive_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the current bodies as an archive, load it again, and list each file's size and checksum."""
     folder = output_folder(spark, output, "archive")
-    write_archive(current_bodies(Tables(spark, data_dir)["raw_filings"]), f"{folder}/files")
+    write_archive(_current_bodies(spark, data_dir), f"{folder}/files")
     return load_archive(spark, f"{folder}/files", f"{folder}/table").rows.select(
         *filing_index.FILING_KEYS,
         F.octet_length("raw_text").cast("long").alias("n_bytes"),
@@ -134,19 +140,19 @@ def filing_sections(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def all_item_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item from 1 to 16 of each current body, so that no section runs on into the next items."""
-    sections = cut_sections(current_bodies(Tables(spark, data_dir)["raw_filings"]), ALL_ITEMS)
+    sections = cut_sections(_current_bodies(spark, data_dir), ALL_ITEMS)
     return sections.drop("download_id").withColumn("word_count", F.size(tokens("section_text")).cast("long"))
 
 
 def section_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By filing year, how many reports survive each step from the index to a scored section."""
-    located = _located_reports(spark, data_dir).select("filing_date", "download_id", "reason")
-    return coverage(materialize(located), Tables(spark, data_dir)["raw_filings"])
+    located, archive = Filings.open(Tables(spark, data_dir)).request()
+    return coverage(located, archive.bodies(readable(located)))
 
 
 def section_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections of current bodies that were probably cut at the wrong place, so their scores mislead."""
-    return suspect_cuts(cut_sections(current_bodies(Tables(spark, data_dir)["raw_filings"])))
+    return suspect_cuts(cut_sections(_current_bodies(spark, data_dir)))
 
 
 def shared_reports(spark: SparkSession, data_dir: str) -> DataFrame:

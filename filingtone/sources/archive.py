@@ -14,9 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.keys import accession_year
-from filingtone.operators.bodies import bodies_of, choose_bodies, examination, examine_downloads, locate_bodies
+from filingtone.operators.bodies import (
+    bodies_of,
+    choose_bodies,
+    current_downloads,
+    examination,
+    examine_downloads,
+    locate_bodies,
+)
 from filingtone.operators.filing_index import ANNUAL_FORM, FILING_KEYS, has_form
-from filingtone.operators.joins import broadcast_if_small, join_in_ranges, lookup_join
+from filingtone.operators.joins import broadcast_if_small, join_in_ranges, lookup_join, newest_per_key
 from filingtone.sources.filesystem import child_names
 from filingtone.sources.index import Index
 from filingtone.sources.stored import VersionedTable, write_table
@@ -51,6 +58,10 @@ class Archive:
         """Each ``download_id`` with its filing. No text is read."""
         return self.rows.select("download_id", *FILING_KEYS)
 
+    def current(self) -> DataFrame:
+        """Every filing that has a current body, listed or not, located."""
+        return current_downloads(self.rows)
+
     def locate(self, reports: DataFrame) -> DataFrame:
         """Add each report's ``download_id``, its download ``attempts``, and the ``reason`` if it can't be read."""
         return locate_bodies(reports, self.rows)
@@ -63,7 +74,7 @@ class Archive:
         return self.rows
 
     def bodies(self, located: DataFrame) -> DataFrame:
-        """The keys, ``download_id`` and ``raw_text`` of stored or materialized located reports, where they are read."""
+        """The keys, ``download_id`` and ``raw_text`` of located filings, in the tasks that read them."""
         return bodies_of(located, self._holding(located))
 
     def bodies_with(self, located: DataFrame, *columns: str) -> Iterator[DataFrame]:
@@ -127,6 +138,9 @@ class StoredArchive(Archive):
     def keys(self) -> DataFrame:
         return self.catalog.select("download_id", *FILING_KEYS)
 
+    def current(self) -> DataFrame:
+        return newest_per_key(self.catalog.where("has_text"), FILING_KEYS, ["download_id"])
+
     def locate(self, reports: DataFrame) -> DataFrame:
         return choose_bodies(reports, self.catalog.drop("landed_at"))
 

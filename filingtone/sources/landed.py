@@ -13,6 +13,7 @@ from filingtone.sources.filesystem import copy_file, matching_files, qualified
 from filingtone.workspace import new_folder
 
 _COPY_PREFIX = "copy-"
+_HIDDEN_NAME = r"(^|/)(\.[^/]*|_[^/=]*)$"
 
 
 def uniform(uri: Column | str) -> Column:
@@ -44,8 +45,9 @@ class Landed:
 
         Spark can't be made to open them, so they are copied to the shared folder first.
         """
-        is_hidden = root.rstrip("/").rpartition("/")[2].startswith((".", "_"))
-        hidden = matching_files(spark, f"{root}/[._]*{suffix}") + (matching_files(spark, root) if is_hidden else [])
+        is_hidden = re.compile(_HIDDEN_NAME).search
+        patterns = [f"{root}/[._]*{suffix}", *filter(is_hidden, [root])]
+        hidden = [path for pattern in patterns for path in matching_files(spark, pattern) if is_hidden(path)]
         copies = new_folder(spark, "visible") if hidden else None
         for path in hidden:
             copy_file(spark, path, f"{copies}/{_COPY_PREFIX}{path.rpartition('/')[2]}")

@@ -49,6 +49,11 @@ def test_nothing_is_lost_by_storing(spark, landed, stored, folder):
     assert_rows(Tables(spark, str(folder))["raw_filings"], landed.archive.rows)
 
 
+def test_current_bodies_are_found_in_the_catalog(landed, stored):
+    assert files_read(stored.archive.current(), "raw_text") == 0
+    assert_rows(*(archive.bodies(archive.current()) for archive in (stored.archive, landed.archive)))
+
+
 def test_a_year_of_the_index_is_one_folder_with_form_and_date_pushed_down(stored, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     plan = physical_plan(reports := stored.index.reports(2020, 2020))
