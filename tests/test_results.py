@@ -6,6 +6,7 @@ import pytest
 
 from filingtone.jobs.results import consolidate_folder, refresh_exclusions, store_results, upsert_features
 from filingtone.layout import FEATURE_COLUMNS
+from filingtone.models.text_classifiers import train_distress_classifier
 from filingtone.operators.results import folder_report, newest_results
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.text_files import ResultFolder
@@ -80,6 +81,12 @@ def test_a_stray_quote_swallows_no_row_and_misfits_are_counted_in_the_write(spar
     assert sum("_copies#" in plan for plan in plans) == 1
 
 
+def test_a_classifier_can_be_trained_after_a_write_was_observed(consolidate, table, tmp_path):
+    consolidate({"a.csv": "cik_code,year\n7,2020\n"})
+    filings = table("cik string, failed boolean, tokens array<string>", ("7", True, ["loss"]), ("8", False, ["gain"]))
+    assert len(train_distress_classifier(filings, f"{tmp_path}/model").collect()) == 2
+
+
 def test_the_list_of_finished_companies_only_grows(spark, tmp_path):
     (tmp_path / "results").mkdir()
     records = '"x\n,9,2020-01-01\n",07,2020-03-01\r\n,7.0,2019-03-01\n,7,2020-03-01\n,8,2020-02-30\n,5,2021-01-01'

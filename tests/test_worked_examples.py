@@ -6,9 +6,9 @@ import pytest
 
 from filingtone.plans.catalog import named_queries
 from tests.compare import assert_rows
-from tests.worked import filings, results, study, text
+from tests.worked import companies, filings, results, study, text
 
-EXAMPLES = {name: example for example in (filings, results, study, text) for name in example.EXPECTED}
+EXAMPLES = {name: example for example in (companies, filings, results, study, text) for name in example.EXPECTED}
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from hashlib import sha256
 
 from filingtone.functions.keys import NO_MATCH_SENTENCE
 from filingtone.sources.tables import VENDOR_IDS
@@ -67,6 +68,16 @@ TABLES = {
 }
 
 EXPECTED = {
+    "all_item_sections": (
+        f"accession_number = '{accession(1)}'",
+        "section_pos section_name word_count",
+        [(0, "item1", 3), (1, "item1a", 5), (2, "item2", 1), (3, "item7", 3)],
+    ),
+    "archive_range_extract": (
+        "true",
+        "cik filing_date download_id digest",
+        [("7", DATES[4], 4, sha256(document(REPORT).encode()).hexdigest()), ("12", DATES[4], None, None)],
+    ),
     "cik_link_audit": (
         "true",
         "row_id verdict names_on_cik",

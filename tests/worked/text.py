@@ -33,6 +33,17 @@ TABLES = {
 }
 
 EXPECTED = {
+    "term_frequencies": (
+        "section_id IN (2, 4)",
+        "token n in_lexicon negative",
+        [("loss", 2, True, 1), ("fraud", 1, True, 1), ("risk", 1, True, 1), ("gain", 1, True, 0), ("x", 1, False, 0)],
+    ),
+    "lexicon_scores": ("true", "section_id positive negative", [(1, 2, 0), (2, 0, 4), (3, 2, 2), (4, 1, 0)]),
+    "chunk_features": (
+        "section_id IN (2, 5)",
+        "chunk_id word_count avg_word_length reading_ease finbert_score polarity_score negative",
+        [(0, 4, 20 / 4, 206.835 - 1.015 * 4 - 84.6, 0.5, 1 / 3, 4.0)],
+    ),
     "dated_lexicon_scores": (
         "true",
         "section_id year word_count negative",
