@@ -12,7 +12,7 @@ from filingtone.operators.bodies import readable, rejected
 from filingtone.operators.filing_index import build_index, unusable_files
 from filingtone.operators.sections import cut_sections
 from filingtone.operators.tallies import tallied
-from filingtone.sources.archive import StoredArchive
+from filingtone.sources.archive import StoredArchive, read_catalog, shelve
 from filingtone.sources.filesystem import require_apart
 from filingtone.sources.filings import Filings, index_path
 from filingtone.sources.index import Index, StoredIndex
@@ -56,14 +56,17 @@ def load_archive(spark: SparkSession, folder: str, output: str, index: Index | N
     Rows of earlier loads stay as they are, so a ``download_id`` never comes to mean another text.
     """
     require_apart(spark, output, folder)
-    return StoredArchive.add(read_new_downloads(folder, StoredArchive.open(spark, output).catalog), output, index)
+    for downloads in read_new_downloads(folder, read_catalog(spark, output)):
+        shelve(downloads, output, index)
+    return StoredArchive.open(spark, output)
 
 
 def store_filings(index_files: DataFrame, downloads: DataFrame, output: str) -> Filings:
     """Store both tables in the folder ``output`` for any later request. A second call adds only new downloads."""
     tables = Tables(downloads.sparkSession, output)
     index = StoredIndex.write(build_index(index_files), index_path(tables))
-    return Filings(index, StoredArchive.add(downloads, tables.path("raw_filings"), index))
+    shelve(downloads, tables.path("raw_filings"), index)
+    return Filings(index, StoredArchive.open(tables.spark, tables.path("raw_filings")))
 
 
 def extract_bodies(

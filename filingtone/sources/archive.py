@@ -23,11 +23,11 @@ from filingtone.operators.bodies import (
     locate_bodies,
 )
 from filingtone.operators.filing_index import ANNUAL_FORM, FILING_KEYS, has_form
-from filingtone.operators.joins import broadcast_if_small, join_in_ranges, lookup_join, newest_per_key
+from filingtone.operators.joins import join_in_ranges, lookup_join, newest_per_key
 from filingtone.sources.filesystem import child_names
 from filingtone.sources.index import Index
 from filingtone.sources.stored import VersionedTable, write_table
-from filingtone.sources.tables import SCHEMAS, small_table
+from filingtone.sources.tables import SCHEMAS
 from filingtone.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -104,32 +104,8 @@ class StoredArchive(Archive):
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredArchive":
         """The finished loads at ``path``; an empty archive if there is none."""
-        if not cls.exists(spark, path):
-            return cls(nothing := small_table(spark, [], _COLUMNS), nothing.drop("raw_text"))
-        rows = spark.read.schema(_COLUMNS).parquet(path)
-        return cls(rows, _loads(spark, path).read_all(rows.drop("raw_text").schema))
-
-    @classmethod
-    def add(cls, downloads: DataFrame, path: str, index: Index | None = None) -> "StoredArchive":
-        """Shelve the rows of a ``raw_filings`` table whose ``download_id`` is new, and return the whole archive.
-
-        This is the one time that texts are shuffled. ``index`` gives their forms and years; one that it doesn't list
-        goes by the year in its accession number. A load counts once its catalog is written, and is otherwise redone.
-        """
-        spark = downloads.sparkSession
-        if foreign := [name for name in child_names(spark, path) if not name.startswith(("load=", _CATALOG))]:
-            raise FileExistsError(f"{path} is not a stored archive: it holds {foreign[0]}.")
-        new = Archive(downloads).keys().join(cls.open(spark, path).catalog, "download_id", "left_anti")
-        shelves = materialize(_shelves(new, index))
-        if n_new := shelves.count():
-            loads, n_buckets = _loads(spark, path), max(MIN_BUCKETS, math.ceil(n_new / DOWNLOADS_PER_BUCKET))
-            load, bucket = loads.latest() + 1, F.pmod(F.hash("cik"), F.lit(n_buckets))
-            rows = downloads.join(broadcast_if_small(shelves), "download_id").withColumn("bucket", bucket)
-            write_table(rows.withColumns(examination()), f"{path}/load={load}", *SHELF[1:], sort_by=FILING_KEYS)
-            stored = spark.read.schema(_COLUMNS).option("basePath", path).parquet(f"{path}/load={load}")
-            loads.write(stored.drop("raw_text").hint("rebalance", "bucket").sortWithinPartitions("cik"), load)
-        log.info("Added %d downloads to %s.", n_new, path)
-        return cls.open(spark, path)
+        rows = spark.read.schema(_COLUMNS).parquet(*([path] if cls.exists(spark, path) else []))
+        return cls(rows, read_catalog(spark, path))
 
     def of_companies(self, ciks: Sequence[Column | str]) -> "StoredArchive":
         is_wanted = F.col("cik").isin(list(ciks))
@@ -167,3 +143,37 @@ def _shelves(keys: DataFrame, index: Index | None) -> DataFrame:
     form_group = F.when(has_form(ANNUAL_FORM), "annual").when(F.col("form").isNull(), "unlisted").otherwise("other")
     year = F.coalesce(F.year("filing_date"), accession_year("accession_number"), F.lit(0))
     return listed.select("download_id", form_group.alias("form_group"), year.alias("shelf_year"))
+
+
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog of the finished loads at ``path``, without listing their bodies."""
+    loads = _loads(spark, path)
+    return spark.read.schema(_COLUMNS).parquet(*map(loads.path, loads.versions())).drop("raw_text")
+
+
+def _write_load(rows: DataFrame, path: str) -> None:
+    loads = _loads(rows.sparkSession, path)
+    folder = f"{path}/load={loads.latest() + 1}"
+    write_table(rows.withColumns(examination()), folder, *SHELF[1:], sort_by=FILING_KEYS)
+    stored = rows.sparkSession.read.schema(_COLUMNS).option("basePath", path).parquet(folder)
+    loads.write(stored.drop("raw_text").hint("rebalance", "bucket").sortWithinPartitions("cik"))
+
+
+def shelve(downloads: DataFrame, path: str, index: Index | None = None) -> None:
+    """Add the rows of a ``raw_filings`` table whose ``download_id`` is new to the stored archive at ``path``.
+
+    This is the one time that texts are shuffled. ``index`` gives their forms and years; one that it doesn't list
+    goes by the year in its accession number. Millions of downloads become several loads, by ranges of ids. Each
+    counts once its catalog is written, so a stop costs only the unfinished one.
+    """
+    spark = downloads.sparkSession
+    if foreign := [name for name in child_names(spark, path) if not name.startswith(("load=", _CATALOG))]:
+        raise FileExistsError(f"{path} is not a stored archive: it holds {foreign[0]}.")
+    new = Archive(downloads).keys().join(read_catalog(spark, path), "download_id", "left_anti")
+    shelves = materialize(_shelves(new, index))
+    if n_new := shelves.count():
+        parts = list(join_in_ranges(downloads, shelves, "download_id"))
+        n_buckets = max(MIN_BUCKETS, math.ceil(n_new / len(parts) / DOWNLOADS_PER_BUCKET))
+        for part in parts:
+            _write_load(part.withColumn("bucket", F.pmod(F.hash("cik"), F.lit(n_buckets))), path)
+    log.info("Added %d downloads to %s.", n_new, path)

@@ -18,7 +18,9 @@ from filingtone.operators.ordered import with_row_numbers
 from filingtone.sources.csv_scan import CsvScan
 from filingtone.sources.filesystem import resolved
 from filingtone.sources.landed import Landed, listed_files
-from filingtone.workspace import materialize
+from filingtone.workspace import materialize, materialize_table
+
+FILES_PER_PART = 500_000
 
 # A downloader that keeps every fetch of an index puts "FETCH_ID-EPOCH_MICROSECONDS-" before its name.
 _FETCH_PREFIX = r"^(-?\d+)-(-?\d+)-"
@@ -106,21 +108,24 @@ def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.xxhash64("path").alias("download_id"), *_LANDING, "raw_text")
 
 
-def read_new_downloads(folder: str, known: DataFrame) -> DataFrame:
+def read_new_downloads(folder: str, known: DataFrame, files_per_part: int = FILES_PER_PART) -> Iterator[DataFrame]:
     """The files of such an archive that the downloads ``known`` lack, or that have changed since, as ``raw_filings``.
 
-    Their ids continue the known ones in the order of their paths. Files older than all of them aren't opened.
+    Their ids continue the known ones in the order of their paths, and they come in parts whose ids fit a broadcast.
+    A part opens no file outside its range of paths or older than all of its own.
     """
     files = _with_filing_keys(read_text_files(known.sparkSession, folder))
     landing = F.struct(*_LANDING).alias("landing")
-    new = files.select("path", landing).join(known.select(landing), "landing", "left_anti")
+    new = materialize(files.select("path", landing).join(known.select(landing), "landing", "left_anti"))
     last_id = known.agg(F.max("download_id")).first()[0] or 0
-    numbered = with_row_numbers(materialize(new), ["path"], "number")
-    numbered = materialize(numbered.select("path", "landing", (F.col("number") + last_id).alias("download_id")))
-    oldest = numbered.agg(F.min("landing.landed_at").cast("string")).first()[0]
-    recent = files.where(F.col("landed_at").isNull() | (F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz")))
-    chosen = recent.select("path", landing, "raw_text").join(broadcast_if_small(numbered), ["path", "landing"])
-    return chosen.select("download_id", "landing.*", "raw_text")
+    places = f"number + {last_id} AS download_id", f"(number - 1) div {files_per_part:d} AS part"
+    numbered = materialize_table(with_row_numbers(new, ["path"], "number").selectExpr("path", "landing", *places))
+    parts = numbered.groupBy("part").agg(F.min("path"), F.max("path"), F.min("landing.landed_at").cast("string"))
+    for part, first, last, oldest in sorted(parts.collect()):
+        is_recent = F.col("landed_at").isNull() | (F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
+        opened = files.where(F.col("path").between(first, last) & is_recent).select("path", landing, "raw_text")
+        ids = broadcast_if_small(numbered.where(F.col("part") == part))
+        yield opened.join(ids, ["path", "landing"]).select("download_id", "landing.*", "raw_text")
 
 
 def write_archive(bodies: DataFrame, folder: str) -> int:

@@ -6,8 +6,9 @@ from datetime import date, timedelta
 import pytest
 
 from filingtone.jobs.filings import extract_bodies, extract_sections, store_filings
+from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
 from filingtone.sources import filings as filing_sources
-from filingtone.sources.archive import StoredArchive
+from filingtone.sources.archive import shelve
 from filingtone.sources.filings import Filings
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.tables import Tables
@@ -116,7 +117,18 @@ def test_later_loads_may_fail_repeat_redate_and_replace(spark, table, tmp_path,
     assert filings.archive.rows.count() == 4
 
 
+def test_a_load_too_large_for_one_broadcast_is_split_and_still_shuffles_each_text_once(spark, table, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(BROADCAST_LIMIT_SETTING, 700)
+    downloads = table("raw_filings", *(download(n, 7, n, f"text {n}") for n in range(20)))
+    with recorded_plans(spark) as plans:
+        shelve(downloads, f"{tmp_path}/raw_filings.parquet")
+    assert len(list(tmp_path.glob("raw_filings.parquet/load=*/form_group=unlisted/shelf_year=2020"))) == 2
+    assert columns_into("Exchange", plans).count("raw_text") == 2
+    assert_rows(Tables(spark, str(tmp_path))["raw_filings"], downloads)
+
+
 def test_a_plain_table_is_not_taken_for_an_archive(table, tmp_path):
     table("raw_filings", download(1, 7, 1, "x")).write.parquet(f"{tmp_path}/plain")
     with pytest.raises(FileExistsError, match="not a stored archive"):
-        StoredArchive.add(table("raw_filings"), f"{tmp_path}/plain")
+        shelve(table("raw_filings"), f"{tmp_path}/plain")

@@ -74,7 +74,8 @@ def test_a_reload_opens_only_recent_files_and_none_in_python(spark, tmp_path):
     known = load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table")
     land(1, "changed", 200)
     land(4, "new", 300)
-    new = read_new_downloads(f"{tmp_path}/files", known.catalog)
+    (new,) = read_new_downloads(f"{tmp_path}/files", known.catalog)
+    assert [files_read(part, "content") for part in read_new_downloads(f"{tmp_path}/files", known.catalog, 1)] == [1, 1]
     assert files_read(new, "content") == 2 and "MapIn" not in physical_plan(new)
     loaded = load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table").rows
     assert_rows(loaded.select("download_id", "raw_text"), enumerate(["a", "b", "c", "", "changed", "new"], 1))
