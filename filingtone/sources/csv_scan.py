@@ -29,6 +29,10 @@ def _first_records(records: DataFrame, *others: Column) -> DataFrame:
     return records.groupBy("file_path").agg(header, *others)
 
 
+def _some_paths(files: DataFrame) -> list[str]:
+    return [path for (path,) in files.select("file_path").coalesce(1).take(_MAX_NAMED_FILES + 1)]
+
+
 class CsvScan:
     """The files of ``landed``, in any subfolder, whose relative path holds a match of ``pattern``.
 
@@ -38,29 +42,30 @@ class CsvScan:
     def __init__(self, landed: Landed, pattern: str = "") -> None:
         self._landed, self._pattern = landed, pattern
         self._lines = landed.spark.read.text(landed.paths, recursiveFileLookup=True)
+        surveyed = materialize(self._survey())
+        # Which files are read which way: split by lines under None, or else streamed with this line end.
+        self._ways, self._headers = {None: F.lit(True)}, surveyed.drop("is_open")
+        if with_breaks := _some_paths(surveyed.where("is_open")):
+            self._stream(F.col("file_path").isin(with_breaks) | F.lit(len(with_breaks) > _MAX_NAMED_FILES), "\n")
+            with_returns = _some_paths(self._headers.where(has_bare_return(F.col("header"))))
+            if len(with_returns) > _MAX_NAMED_FILES:
+                raise ValueError(f"{landed.root} has too many files with both CR line ends and breaks in cells.")
+            if with_returns:
+                self._stream(F.col("file_path").isin(with_returns), "\r")
+
+    def _survey(self) -> DataFrame:
+        """Each file's first line as its ``header``, and whether any of its lines ``is_open``."""
         path = F.col("_metadata.file_path")
         lines = self._lines.where(self._is_chosen(path) & F.col("value").rlike(r"[^\x00-\x20]"))
         lines = lines.select(path, _place().alias("place"), F.col("value").alias("record"))
         telling = lines.withColumn("is_open", has_open_quote(F.col("record"))).where("is_open OR place.block = 0")
-        surveyed = materialize(_first_records(telling, F.max("is_open").alias("is_open")))
-
-        # For each line end that a streamed file may have, and None for split files: which files are read that way.
-        self._ways, headers = {None: F.lit(True)}, surveyed.drop("is_open")
-        if streamed := self._some_files(surveyed.where("is_open")):
-            is_streamed = F.col("file_path").isin(streamed) if len(streamed) <= _MAX_NAMED_FILES else F.lit(True)
-            self._ways = {None: ~is_streamed, "\n": is_streamed}
-            headers = materialize(headers.where(~is_streamed).union(_first_records(self._read("\n", header=False))))
-            if with_returns := self._some_files(headers.where(is_streamed & has_bare_return(F.col("header")))):
-                if len(with_returns) > _MAX_NAMED_FILES:
-                    raise ValueError(f"{landed.root} has too many files with both CR line ends and breaks in cells.")
-                has_returns = F.col("file_path").isin(with_returns)
-                self._ways |= {"\n": is_streamed & ~has_returns, "\r": has_returns}
-                headers = materialize(headers.where(~has_returns).union(_first_records(self._read("\r", header=False))))
-        self._headers = headers.dropna()
-
-    @staticmethod
-    def _some_files(files: DataFrame) -> list[str]:
-        return [path for (path,) in files.select("file_path").coalesce(1).take(_MAX_NAMED_FILES + 1)]
+        return _first_records(telling, F.max("is_open").alias("is_open"))
+
+    def _stream(self, is_chosen: Column, line_end: str) -> None:
+        """From now on stream these files with this line end, and read their headers again that way."""
+        self._ways = {way: files & ~is_chosen for way, files in self._ways.items()} | {line_end: is_chosen}
+        headers = _first_records(self._read(line_end, header=False))
+        self._headers = materialize(self._headers.where(~is_chosen).union(headers))
 
     def _is_chosen(self, path: Column | str) -> Column:
         return self._landed.relative(path).rlike(self._pattern) if self._pattern else F.lit(True)
