@@ -89,20 +89,21 @@ def _total(graph: DataFrame) -> float:
     return graph.agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def nearest_peers(tokenized: DataFrame, n_peers: int = 5, min_gain: float = 0.02) -> DataFrame:
+def nearest_peers(tokenized: DataFrame, n_peers: int = 5, min_gain: float = 0.02, breadth: int = 10) -> DataFrame:
     """``(section_id, peer_id, similarity, place)`` for the best ``n_peers`` of the same filing year.
 
-    Similarity is the cosine of two term sets. Refinement ends once a step raises the total similarity by
-    less than the share ``min_gain``.
+    Similarity is the cosine of two term sets. The search keeps ``breadth`` peers per section, since the runners-up
+    often lead to the best; its work grows with the square of that. Refinement ends once a step raises the total
+    similarity by less than the share ``min_gain``.
     """
-    sets = materialize(term_sets(tokenized))
-    graph = materialize_table(_best(_measure(_seed_pairs(sets), sets), n_peers))
+    sets, breadth = materialize(term_sets(tokenized)), max(breadth, n_peers)
+    graph = materialize_table(_best(_measure(_seed_pairs(sets), sets), breadth))
     previous, total = 0.0, _total(graph)
     while total > previous * (1 + min_gain):
         known = graph.drop("place")
-        near = known.unionByName(_best(_reversed(known), n_peers).drop("place"))
+        near = known.unionByName(_best(_reversed(known), breadth).drop("place"))
         onward = known.select(F.col("section_id").alias("via"), "peer_id")
         candidates = near.select("section_id", F.col("peer_id").alias("via")).join(onward, "via")
-        graph = materialize_table(_best(known.unionByName(_measure(candidates, sets)).distinct(), n_peers))
+        graph = materialize_table(_best(known.unionByName(_measure(candidates, sets)).distinct(), breadth))
         previous, total = total, _total(graph)
-    return graph
+    return graph.where(F.col("place") <= n_peers)

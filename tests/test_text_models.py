@@ -117,8 +117,10 @@ def test_peers_of_a_large_year_are_found_however_the_work_is_split(corpus, setti
         uses[cik, np.concatenate([first + rng.integers(0, n, k) for first, n, k in own])] = 1
     sections = corpus((cik, list(map(str, np.flatnonzero(row)))) for cik, row in enumerate(uses))
     unit = uses / np.linalg.norm(uses, axis=1, keepdims=True)
-    best = np.sort(unit @ unit.T)[:, -6:-1].sum()
-    assert nearest_peers(sections).agg(F.sum("similarity")).first()[0] >= 0.85 * best
+    best, found = np.sort(unit @ unit.T)[:, -6:-1], nearest_peers(sections).toPandas()
+    assert found.similarity.sum() >= 0.85 * best.sum()
+    recall = (found.similarity >= best[found.section_id, 0] - 1e-6).sum() / best.size
+    assert recall >= 0.9
 
     some = sections.where("section_id < 400")
     in_eight = nearest_peers(some).collect()
