@@ -1,7 +1,7 @@
 """The alignment of a whole corpus: which ids of two vocabularies cover the same bytes, and how often.
 
 Each block of texts is encoded once and stored with its partial counts. Spark adds those up, and sends every block
-the totals of just its own pairs, so neither tokens nor the table of pairs are ever shuffled whole or broadcast.
+the totals of just its own pairs, so tokens are never shuffled and the table of pairs needn't fit a broadcast.
 """
 
 import os
@@ -120,8 +120,9 @@ def align_tokenizers(
 
     ``folder`` defaults to ``$TOKENIZER_DIR``. Special tokens are neither added nor recognised. A text that is null
     or empty, or that the tokens of either side don't spell byte for byte, has no tokens and totals of zero. A long
-    text is aligned whole. Every row counts, also a repeated one or one with a null id. Further columns are
-    ignored, and an empty table gives empty results.
+    text is aligned whole, in passages; only a stretch without any space must fit the tokenizers in one piece. Every
+    row counts, also a repeated one or one with a null id. Further columns are ignored, and an empty table gives
+    empty results.
     """
     root = Path(folder or os.environ.get("TOKENIZER_DIR", ""))
     pair = TokenizerPair.load(root / a_file, root / b_file)
