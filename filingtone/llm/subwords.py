@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ EMPTY_WORDS = 128
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _BYTES_AT_ONCE = 1 << 20
 _PASSAGE_SIZE = 1 << 17
+_TEXTS_AT_ONCE = 16
 # Adam's step sizes for the embeddings, the output weights and the bias, and the decay of its two averages.
 _STEP_SIZES, _DECAYS = (1.0, 0.01, 0.05), (0.9, 0.95)
 
@@ -116,6 +117,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _adam_step(
+    values: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, size: np.ndarray, step: int
+) -> None:
+    """Update the values and both averages in place. The gradient's array serves as the only working copy."""
+    gradient *= 1 - _DECAYS[0]
+    mean *= _DECAYS[0]
+    mean += gradient
+    gradient *= gradient
+    gradient *= (1 - _DECAYS[1]) / (1 - _DECAYS[0]) ** 2
+    square *= _DECAYS[1]
+    square += gradient
+    spread = np.sqrt(np.divide(square, 1 - _DECAYS[1] ** step, out=gradient), out=gradient)
+    spread += 1e-12
+    values -= np.multiply(np.divide(mean, spread, out=spread), size / (1 - _DECAYS[0] ** step), out=spread)
+
+
 @dataclass(frozen=True)
 class SubwordClassifier:
     """Two classes. ``embeddings`` has a row for each of ``buckets``; every other bucket has the zero vector."""
@@ -150,10 +167,7 @@ class SubwordClassifier:
         for step in range(1, n_steps + 1):
             updates = zip(parameters, model._gradients(bags, labels, weights), averages, step_sizes, strict=True)
             for parameter, gradient, (mean, square), step_size in updates:
-                mean += (1 - _DECAYS[0]) * (gradient - mean)
-                square += (1 - _DECAYS[1]) * (gradient**2 - square)
-                spread = np.sqrt(square / (1 - _DECAYS[1] ** step)) + 1e-12
-                parameter -= step_size * mean / (1 - _DECAYS[0] ** step) / spread
+                _adam_step(parameter, gradient, mean, square, step_size, step)
             model.embeddings[model.embeddings @ (output[:, 1] - output[:, 0]) < 0] = 0
         return model
 
@@ -162,27 +176,33 @@ class SubwordClassifier:
         rows[self.buckets] = np.arange(len(self.buckets))
         return rows
 
-    def _sparse_bags(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many embeddings each text uses, which they are, and how often per word."""
-        rows_by_bucket, rows, rates = self._rows_by_bucket(), [], []
+    def _used_rows(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The embeddings that each text uses, and how often per word."""
+        rows_by_bucket = self._rows_by_bucket()
         for _, passages in groupby(_buckets_by_passage(texts), itemgetter(0)):
             n_words, parts = EMPTY_WORDS, []
             for _, n, buckets in passages:
                 used, n_words = rows_by_bucket[buckets], n_words + n
                 parts.append(np.unique(used[used >= 0], return_counts=True))
             used, counts = map(np.concatenate, zip(*parts, strict=True))
-            rows.append(used)
-            rates.append((counts / n_words).astype(np.float32))
-        return np.array([len(used) for used in rows]), np.concatenate(rows), np.concatenate(rates)
+            yield used, (counts / n_words).astype(np.float32)
+
+    def _sparse_bags(self, texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Those of a few texts at a time laid end to end, with each text's length, so that working copies are small."""
+        groups = (zip(*some, strict=True) for some in batched(self._used_rows(texts), _TEXTS_AT_ONCE))
+        return [(np.array(list(map(len, rows))), np.concatenate(rows), np.concatenate(rates)) for rows, rates in groups]
 
-    def _gradients(self, bags: tuple, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _gradients(self, bags: list[tuple], labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of the weighted cross-entropy. Averaging commutes with the output layer, so that is applied first."""
-        lengths, rows, rates = bags
-        logits = [segment_sums(by_row[rows] * rates, lengths) for by_row in (self.embeddings @ self.output).T]
-        errors = (_softmax(np.column_stack(logits) + self.bias)[:, 1] - labels) * weights
-        signs = np.array([-1, 1])
-        by_row = np.outer(np.bincount(rows, rates * np.repeat(errors, lengths), len(self.buckets)), signs)
-        return by_row @ self.output.T, self.embeddings.T @ by_row, errors.sum() * signs
+        signs, by_row, by_bias = np.array([-1, 1]), np.zeros(len(self.buckets)), 0
+        leanings = self.embeddings @ (self.output @ signs)
+        for first, (lengths, rows, rates) in zip(count(0, _TEXTS_AT_ONCE), bags):
+            own, rows = slice(first, first + _TEXTS_AT_ONCE), rows.astype(np.intp)
+            logits = np.outer(segment_sums(leanings[rows] * rates, lengths), [0, 1]) + self.bias
+            errors = (_softmax(logits)[:, 1] - labels[own]) * weights[own]
+            np.add.at(by_row, rows, rates * np.repeat(errors, lengths))
+            by_bias += errors.sum()
+        return np.outer(by_row, self.output @ signs), np.outer(by_row @ self.embeddings, signs), by_bias * signs
 
     def probabilities(self, texts: Iterable[bytes]) -> np.ndarray:
         """Each text's probability of label 1. A text without words gets that of the bias alone."""
