@@ -143,7 +143,7 @@ class FeatureRun:
             f"least({manifest.piece_size}, {manifest.n_companies} - id * {manifest.piece_size}) AS n_companies",
         )
         ledger, totals = tallied(planned.join(filled, "piece", "left").fillna(0), **{name: name for name in _COUNTS})
-        self._progress.write(ledger, pieces.stop)
+        write_table(ledger, self._progress.path(pieces.stop))
         log.info("Saved %d of %d pieces in %s; this step: %s.", pieces.stop, manifest.n_pieces, self.folder, totals())
 
     def _recorded(self, after_piece: int = 0) -> DataFrame:

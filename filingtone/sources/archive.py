@@ -28,7 +28,7 @@ from filingtone.sources.filesystem import child_names
 from filingtone.sources.index import Index
 from filingtone.sources.stored import VersionedTable, write_table
 from filingtone.sources.tables import SCHEMAS
-from filingtone.workspace import materialize
+from filingtone.workspace import materialize, materialize_table
 
 log = logging.getLogger(__name__)
 
@@ -118,15 +118,20 @@ class StoredArchive(Archive):
         return newest_per_key(self.catalog.where("has_text"), FILING_KEYS, ["download_id"])
 
     def locate(self, reports: DataFrame) -> DataFrame:
-        return choose_bodies(reports, self.catalog.drop("landed_at"))
+        return choose_bodies(reports, self.catalog.drop("landed_at", *SHELF))
+
+    def _shelved(self, located: DataFrame) -> DataFrame:
+        """Shelves are looked up afresh, so a stored choice of downloads outlives a rebuilt archive."""
+        return located.select("download_id").join(self.catalog.select("download_id", *SHELF), "download_id")
 
     def slices(self, located: DataFrame) -> dict[str, DataFrame]:
-        years = sorted(year for (year,) in located.select("shelf_year").dropna().distinct().collect())
-        return {str(year): located.where(F.col("shelf_year") == year) for year in years}
+        dated = materialize_table(located.join(self._shelved(located), "download_id"))
+        years = sorted(year for (year,) in dated.select("shelf_year").distinct().collect())
+        return {str(year): dated.where(F.col("shelf_year") == year) for year in years}
 
     def _holding(self, located: DataFrame) -> DataFrame:
         # Spark prunes partitions by a broadcast side that has a filter. This one has at most a row per folder.
-        shelves = located.where(F.col("load") >= 0).select(*SHELF).distinct()
+        shelves = self._shelved(located).where(F.col("load") >= 0).select(*SHELF).distinct()
         return self.rows.join(F.broadcast(shelves), SHELF, "left_semi")
 
 

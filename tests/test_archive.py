@@ -55,6 +55,11 @@ def test_current_bodies_are_found_in_the_catalog(landed, stored):
     assert_rows(*(archive.bodies(archive.current()) for archive in (stored.archive, landed.archive)))
 
 
+def test_a_choice_made_on_the_plain_table_can_be_read_from_the_shelves(landed, stored):
+    located, plain = landed.request(start_year=2021)
+    assert_rows(stored.archive.bodies(located), plain.bodies(located))
+
+
 def test_a_year_of_the_index_is_one_folder_with_form_and_date_pushed_down(stored, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     plan = physical_plan(reports := stored.index.reports(2020, 2020))
