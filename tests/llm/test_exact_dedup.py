@@ -20,6 +20,11 @@ def test_query_matches_sql(spark, corpus_dir):
     assert_matches_sql(queries.exact_dedup(spark, corpus_dir), EXACT_DEDUP_SQL, corpus_dir)
 
 
+def test_the_query_gives_the_digests_of_plain_python(spark, corpus_dir, corpus_rows):
+    expected = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in corpus_rows]
+    assert_rows(queries.exact_dedup(spark, corpus_dir).select("doc_id", "text_sha256"), expected)
+
+
 def test_odd_rows_get_defined_verdicts(documents):
     verdicts = exact_copies(documents(*ODD_ROWS)).select("doc_id", "keep_id", "group_size", "kept")
     expected = [

@@ -1,5 +1,6 @@
 """All personal data and credentials in these tests are made up."""
 
+import random
 import re
 import time
 from hashlib import sha256
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from filingtone.llm import queries
 from filingtone.llm.pii.boosting import BoostedTrees, calibrate, sigmoid, threshold_for
 from filingtone.llm.pii.detector import PiiDetector
+from filingtone.llm.pii.examples import _fill, _with_check_digits
 from filingtone.llm.pii.patterns import candidates, strict_spans
 from tests.compare import assert_rows
 
@@ -37,6 +39,28 @@ HARMLESS = [
     "Warning: something failed, see https://docs.example/errors/12345",
     "Look at the dot product of 3.14159265 and mode=strict.",
 ]
+# A kind, the words before it, and a shape that no training example has.
+UNSEEN_SHAPES = [
+    ("email", "", "?_? [AT] ?-? [DOT] ~"),
+    ("email", "write to ", "?+?{at}?.?.~"),
+    ("email", "", "?é.?@?ö.~"),
+    ("ip", "", "$(.)$(.)$(.)$"),
+    ("ip", "from ", "fe80::&&&&:&&&&:&&&&:&&&&"),
+    ("ip", "", "$[.]$.$.$"),
+    ("card", "", "6011.####.####.####"),
+    ("card", "card ", "34##/######/#####"),
+    ("phone", "call ", "(0%#) ####-####"),
+    ("phone", "", "%##/%##-####"),
+    ("phone", "mobile: ", "0%.##.##.##.##"),
+    ("national_id", "SSN ", "0##-##-####"),
+    ("national_id", "social security number ", "%##-######"),
+    ("iban", "", "NL00 ^^^^ #### #### ##"),
+    ("iban", "IBAN ", "CH00" + "#" * 17),
+    ("secret", "token: ", "*" * 14 + "-" + "*" * 14),
+    ("secret", "password=", "??!##"),
+    ("secret", "secret_key=", "&" * 48),
+]
+UNSEEN_LOOK_ALIKES = ["20##/<", "#.##.#-rc#", "%##.%##,##", "<-<-20##", "ref ####/###", "%### %###", "ZX-#####-^^"]
 
 
 def plain_spans(text):
@@ -132,3 +156,16 @@ def test_threshold_is_the_lowest_with_the_wanted_precision():
     chances, labels = np.array([0.2, 0.6, 0.7, 0.8, 0.9]), np.array([1, 1, 0, 1, 1], bool)
     assert [threshold_for(chances, labels, precision) for precision in (0.75, 0.9)] == [0.5, 0.8]
     assert threshold_for(chances, ~labels, 0.9) == np.inf
+
+
+def test_recall_on_planted_formats_that_training_never_saw(documents, detector, corpus_rows):
+    chance, planted, rows = random.Random(1), [], []
+    for kind, lead, shape in UNSEEN_SHAPES * 20:
+        before, value = f"{chance.choice(corpus_rows)[1][:80]} {lead}", _with_check_digits(kind, _fill(shape, chance))
+        planted.append((len(rows), kind, len(before), len(before) + len(value)))
+        rows.append((len(rows), f"{before}{value} and so on"))
+    rows += [(-1, f"the {_fill(shape, chance)} of") for shape in UNSEEN_LOOK_ALIKES * 20]
+    spans = detector.find(documents(*rows)).selectExpr("doc_id", "inline(spans)")
+    found = set(map(tuple, spans.select("doc_id", "kind", "start", "end").collect()))
+    assert len(found.intersection(planted)) / len(planted) > 0.9
+    assert sum(doc_id == -1 for doc_id, *_ in found) <= 2
