@@ -42,10 +42,10 @@ class CsvScan:
     def __init__(self, landed: Landed, pattern: str = "") -> None:
         self._landed, self._pattern = landed, pattern
         self._lines = landed.spark.read.text(landed.paths, recursiveFileLookup=True)
-        surveyed = materialize(self._survey())
+        probed = materialize(self._probe())
         # Which files are read which way: split by lines under None, or else streamed with this line end.
-        self._ways, self._headers = {None: F.lit(True)}, surveyed.drop("is_open")
-        if with_breaks := _some_paths(surveyed.where("is_open")):
+        self._ways, self._headers = {None: F.lit(True)}, probed.drop("is_open")
+        if with_breaks := _some_paths(probed.where("is_open")):
             self._stream(F.col("file_path").isin(with_breaks) | F.lit(len(with_breaks) > _MAX_NAMED_FILES), "\n")
             with_returns = _some_paths(self._headers.where(has_bare_return(F.col("header"))))
             if len(with_returns) > _MAX_NAMED_FILES:
@@ -53,7 +53,7 @@ class CsvScan:
             if with_returns:
                 self._stream(F.col("file_path").isin(with_returns), "\r")
 
-    def _survey(self) -> DataFrame:
+    def _probe(self) -> DataFrame:
         """Each file's first line as its ``header``, and whether any of its lines ``is_open``."""
         path = F.col("_metadata.file_path")
         lines = self._lines.where(self._is_chosen(path) & F.col("value").rlike(r"[^\x00-\x20]"))
