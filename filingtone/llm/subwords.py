@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from filingtone.llm.arrays import MIXER, offsets_of, ranges, segment_sums
+from filingtone.llm.arrays import MIXER, offsets_of, ranges, segment_sums, slices_by_weight
 
 GRAM_SIZES = range(3, 11)
 BUCKET_BITS = 22
@@ -27,7 +27,10 @@ EMPTY_WORDS = 128
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _BYTES_AT_ONCE = 1 << 20
 _PASSAGE_SIZE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 14
 _TEXTS_AT_ONCE = 16
+_SIGNS = np.array([-1, 1])
+_STEPS_PER_REVIEW = 10
 # Adam's step sizes for the embeddings, the output weights and the bias, and the decay of its two averages.
 _STEP_SIZES, _DECAYS = (1.0, 0.01, 0.05), (0.9, 0.95)
 
@@ -48,6 +51,12 @@ def _gram_buckets(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return n_grams, buckets.T[left_in_unit[:, None] >= GRAM_SIZES]
 
 
+def _in_portions(units: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for a few units at a time, so that the working arrays stay in the processor's cache."""
+    parts = list(slices_by_weight(np.fromiter(map(len, units), np.int64, len(units)), _CHARACTERS_AT_ONCE))
+    return (_gram_buckets(units[part]) for part in parts or [slice(0)])
+
+
 def _passages(text: bytes) -> Iterator[tuple[list[bytes] | list[str], int, int]]:
     """A text in at least one passage of bounded size, as its units, its number of words and its weight.
 
@@ -65,16 +74,15 @@ def _passages(text: bytes) -> Iterator[tuple[list[bytes] | list[str], int, int]]
 
 
 class _Bag(NamedTuple):
-    """Some passages, each as its text's number, its number of words and the codes of its units, and their n-grams."""
+    """Some passages, each as its text's number, its number of words and the codes of its units, and those units."""
 
     passages: list[tuple[int, int, np.ndarray]]
-    n_grams: np.ndarray
-    buckets: np.ndarray
+    units: list[str]
 
 
 def _bags(texts: Iterable[bytes]) -> Iterator[_Bag]:
     def filled() -> _Bag:
-        return _Bag(coded, *_gram_buckets([u if isinstance(u, str) else f"<{u.decode()}>" for u in dictionary]))
+        return _Bag(coded, [unit if isinstance(unit, str) else f"<{unit.decode()}>" for unit in dictionary])
 
     dictionary, coded, size = defaultdict(count().__next__), [], 0
     for number, text in enumerate(texts):
@@ -89,7 +97,8 @@ def _bags(texts: Iterable[bytes]) -> Iterator[_Bag]:
 
 def _buckets_by_passage(texts: Iterable[bytes]) -> Iterator[tuple[int, int, np.ndarray]]:
     """For each passage: its text's number, its number of words, and the bucket of every n-gram."""
-    for passages, n_grams, buckets in _bags(texts):
+    for passages, units in _bags(texts):
+        n_grams, buckets = map(np.concatenate, zip(*_in_portions(units), strict=True))
         starts = offsets_of(n_grams)
         for number, n_words, codes in passages:
             yield number, n_words, buckets[ranges(starts[codes], n_grams[codes])]
@@ -112,9 +121,9 @@ def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray) -> tuple[np.nda
     return seen, evidence / evidence.max(initial=np.finfo(float).tiny)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def _softmax(margins: np.ndarray) -> np.ndarray:
+    """The probability of label 1, given by how much its logit exceeds that of label 0."""
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 def _adam_step(
@@ -133,6 +142,29 @@ def _adam_step(
     values -= np.multiply(np.divide(mean, spread, out=spread), size / (1 - _DECAYS[0] ** step), out=spread)
 
 
+class Leanings(NamedTuple):
+    """All that scoring needs, 8 bytes per bucket: how far the output layer takes its vector towards label 1."""
+
+    buckets: np.ndarray
+    values: np.ndarray
+    bias: float
+
+    def probabilities(self, batches: Iterable[Iterable[bytes]]) -> Iterator[np.ndarray]:
+        """For each batch, its texts' probabilities of label 1. A text without words gets that of the bias alone."""
+        by_bucket = np.zeros(1 << BUCKET_BITS, self.values.dtype)
+        by_bucket[self.buckets] = self.values
+        for texts in batches:
+            by_passage = [np.empty((3, 0))]
+            for passages, units in _bags(texts):
+                numbers, n_words, coded = zip(*passages, strict=True)
+                by_unit = np.concatenate([segment_sums(by_bucket[grams], n) for n, grams in _in_portions(units)])
+                sums = segment_sums(by_unit[np.concatenate(coded)], np.array(list(map(len, coded))))
+                by_passage.append(np.array([numbers, n_words, sums]))
+            numbers, *columns = np.hstack(by_passage)
+            n_words, sums = (np.bincount(numbers.astype(int), column) for column in columns)
+            yield _softmax(sums / (n_words + EMPTY_WORDS) + self.bias)
+
+
 @dataclass(frozen=True)
 class SubwordClassifier:
     """Two classes. ``embeddings`` has a row for each of ``buckets``; every other bucket has the zero vector."""
@@ -142,43 +174,39 @@ class SubwordClassifier:
     output: np.ndarray
     bias: np.ndarray
 
-    @classmethod
-    def always_zero(cls) -> "SubwordClassifier":
-        """The classifier that gives no text any chance of label 1."""
-        return cls(np.empty(0, int), np.empty((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.array([0, -np.inf]))
-
     @classmethod
     def fit(
-        cls, texts: Sequence[bytes], labels: np.ndarray, shares: np.ndarray, n_steps: int = 120
+        cls, texts: Sequence[bytes], labels: np.ndarray, shares: np.ndarray, tolerance: float = 0.005
     ) -> "SubwordClassifier":
         """Train embeddings and softmax together on texts that stand for classes with the given ``shares``.
 
         Two rules let it learn from a few dozen positive texts. A bucket's step size follows the evidence for it,
-        and a vector may only speak for label 1, so that no word can buy off an insult.
+        and a vector may only speak for label 1, so that no word can buy off an insult. Training ends once ten steps
+        lower the cross-entropy by less than ``tolerance``.
         """
         buckets, evidence = _telling_buckets(texts, labels)
         output = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
-        model = cls(buckets, np.zeros((len(buckets), DIMENSIONS)), output, np.zeros(2))
+        model = cls(buckets, np.zeros((len(buckets), DIMENSIONS), np.float32), output, np.zeros(2))
         bags, weights = model._sparse_bags(texts), (shares / np.bincount(labels))[labels]
 
         parameters = model.embeddings, model.output, model.bias
-        step_sizes = _STEP_SIZES[0] * evidence[:, None], *_STEP_SIZES[1:]
-        averages = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-        for step in range(1, n_steps + 1):
-            updates = zip(parameters, model._gradients(bags, labels, weights), averages, step_sizes, strict=True)
-            for parameter, gradient, (mean, square), step_size in updates:
-                _adam_step(parameter, gradient, mean, square, step_size, step)
-            model.embeddings[model.embeddings @ (output[:, 1] - output[:, 0]) < 0] = 0
-        return model
-
-    def _rows_by_bucket(self) -> np.ndarray:
-        rows = np.full(1 << BUCKET_BITS, -1, np.int32)
-        rows[self.buckets] = np.arange(len(self.buckets))
-        return rows
+        step_sizes = (_STEP_SIZES[0] * evidence[:, None]).astype(np.float32), *_STEP_SIZES[1:]
+        averages = [np.zeros((2, *parameter.shape), parameter.dtype) for parameter in parameters]
+        reviewed_loss = np.inf
+        for step in count():
+            loss, gradients = model._loss_and_gradients(bags, labels, weights)
+            if step % _STEPS_PER_REVIEW == 0:
+                if not reviewed_loss - loss >= tolerance:
+                    return model
+                reviewed_loss = loss
+            for parameter, gradient, average, size in zip(parameters, gradients, averages, step_sizes, strict=True):
+                _adam_step(parameter, gradient, *average, size, step + 1)
+            model.embeddings[model.leanings().values < 0] = 0
 
     def _used_rows(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The embeddings that each text uses, and how often per word."""
-        rows_by_bucket = self._rows_by_bucket()
+        rows_by_bucket = np.full(1 << BUCKET_BITS, -1, np.int32)
+        rows_by_bucket[self.buckets] = np.arange(len(self.buckets))
         for _, passages in groupby(_buckets_by_passage(texts), itemgetter(0)):
             n_words, parts = EMPTY_WORDS, []
             for _, n, buckets in passages:
@@ -192,27 +220,27 @@ class SubwordClassifier:
         groups = (zip(*some, strict=True) for some in batched(self._used_rows(texts), _TEXTS_AT_ONCE))
         return [(np.array(list(map(len, rows))), np.concatenate(rows), np.concatenate(rates)) for rows, rates in groups]
 
-    def _gradients(self, bags: list[tuple], labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the weighted cross-entropy. Averaging commutes with the output layer, so that is applied first."""
-        signs, by_row, by_bias = np.array([-1, 1]), np.zeros(len(self.buckets)), 0
-        leanings = self.embeddings @ (self.output @ signs)
+    def _loss_and_gradients(
+        self, bags: list[tuple], labels: np.ndarray, weights: np.ndarray
+    ) -> tuple[float, tuple[np.ndarray, ...]]:
+        """The weighted cross-entropy. Averaging commutes with the output layer, so that is applied first."""
+        _, leanings, bias = self.leanings()
+        loss, by_row, by_bias = 0, np.zeros_like(leanings), 0
         for first, (lengths, rows, rates) in zip(count(0, _TEXTS_AT_ONCE), bags):
             own, rows = slice(first, first + _TEXTS_AT_ONCE), rows.astype(np.intp)
-            logits = np.outer(segment_sums(leanings[rows] * rates, lengths), [0, 1]) + self.bias
-            errors = (_softmax(logits)[:, 1] - labels[own]) * weights[own]
-            np.add.at(by_row, rows, rates * np.repeat(errors, lengths))
+            margins = segment_sums(leanings[rows] * rates, lengths) + bias
+            loss += weights[own] @ np.logaddexp(0, -_SIGNS[labels[own]] * margins)
+            errors = (_softmax(margins) - labels[own]) * weights[own]
+            np.add.at(by_row, rows, rates * np.repeat(errors.astype(rates.dtype), lengths))
             by_bias += errors.sum()
-        return np.outer(by_row, self.output @ signs), np.outer(by_row @ self.embeddings, signs), by_bias * signs
+        by_embedding = np.outer(by_row, (self.output @ _SIGNS).astype(by_row.dtype))
+        return loss, (by_embedding, np.outer(by_row @ self.embeddings, _SIGNS), by_bias * _SIGNS)
+
+    def leanings(self) -> Leanings:
+        """The classifier with its output layer applied to every embedding."""
+        values = self.embeddings @ (self.output @ _SIGNS).astype(self.embeddings.dtype)
+        return Leanings(self.buckets.astype(np.int32), values.astype(np.float32), self.bias @ _SIGNS)
 
     def probabilities(self, texts: Iterable[bytes]) -> np.ndarray:
-        """Each text's probability of label 1. A text without words gets that of the bias alone."""
-        rows_by_bucket, by_passage = self._rows_by_bucket(), [np.empty((4, 0))]
-        projected = np.vstack([self.embeddings @ self.output, np.zeros(2)])
-        for passages, n_grams, buckets in _bags(texts):
-            numbers, n_words, coded = zip(*passages, strict=True)
-            rows, codes, lengths = rows_by_bucket[buckets], np.concatenate(coded), np.array(list(map(len, coded)))
-            sums = [segment_sums(segment_sums(by_row[rows], n_grams)[codes], lengths) for by_row in projected.T]
-            by_passage.append(np.array([numbers, n_words, *sums]))
-        numbers, *columns = np.hstack(by_passage)
-        n_words, *sums = (np.bincount(numbers.astype(int), column) for column in columns)
-        return _softmax(np.column_stack(sums) / (n_words[:, None] + EMPTY_WORDS) + self.bias)[:, 1]
+        """Each text's probability of label 1."""
+        return next(self.leanings().probabilities([texts]))

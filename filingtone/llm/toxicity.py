@@ -6,19 +6,33 @@ from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.cells import named
 from filingtone.llm.documents import document_id, fetch_texts, ids_and_bytes, limit_batches, sample_ids, text_bytes
-from filingtone.llm.subwords import DIMENSIONS, SubwordClassifier
+from filingtone.llm.subwords import Leanings, SubwordClassifier
 from filingtone.workspace import materialize_table
 
 THRESHOLD = 0.3
 
+_LEANINGS = "buckets array<int>, values array<float>, bias double"
 
-def _train(sample: DataFrame, toxic_ids: set[int], shares: np.ndarray) -> SubwordClassifier:
-    """Fit the classifier in a task, where there is more memory to spare, and fetch only its parameters."""
+
+def _as_row(leanings: Leanings) -> pa.Table:
+    return pa.table({name: [value] for name, value in leanings._asdict().items()})
+
+
+def _from_row(row: pa.Table) -> Leanings:
+    """Without a row, no text has any chance of being toxic."""
+    if not row.num_rows:
+        return Leanings(np.empty(0, np.int32), np.empty(0, np.float32), -np.inf)
+    buckets, values, bias = (column[0] for column in row.columns)
+    return Leanings(buckets.values.to_numpy(), values.values.to_numpy(), bias.as_py())
+
+
+def _train(sample: DataFrame, toxic_ids: set[int], shares: np.ndarray) -> Leanings:
+    """Fit the classifier in a task, where there is more memory to spare, and fetch only what scoring needs."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies would make a text's chance words look like evidence.
@@ -26,25 +40,20 @@ def _train(sample: DataFrame, toxic_ids: set[int], shares: np.ndarray) -> Subwor
         examples = dict(sorted((row["text"], int(row["doc_id"] in toxic_ids)) for row in rows))
         if len(set(examples.values())) == 2:
             model = SubwordClassifier.fit(list(examples), np.array(list(examples.values())), shares)
-            yield pa.record_batch({name: [values.ravel()] for name, values in vars(model).items()})
+            yield from _as_row(model.leanings()).to_batches()
 
-    schema = "buckets array<long>, embeddings array<double>, output array<double>, bias array<double>"
-    fitted = sample.coalesce(1).mapInArrow(train, schema).toArrow()
-    if not fitted.num_rows:
-        return SubwordClassifier.always_zero()
-    buckets, embeddings, output, bias = (column[0].values.to_numpy() for column in fitted.columns)
-    return SubwordClassifier(buckets.astype(int), embeddings.reshape(-1, DIMENSIONS), output.reshape(-1, 2), bias)
+    return _from_row(sample.coalesce(1).mapInArrow(train, _LEANINGS).toArrow())
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores documents where they are read; the classifier, 72 bytes per trained bucket, is broadcast.
+    """Scores documents where they are read; the classifier, which can't exceed 34 MB, is broadcast.
 
     A null or empty text gets the model's lowest score, and a long one is averaged whole. Every row is scored by
     its text alone, whatever its id. An empty table gives no rows.
     """
 
-    classifier: SubwordClassifier
+    leanings: Leanings
 
     @classmethod
     def fit(
@@ -75,12 +84,25 @@ class ToxicityModel:
         shares = np.array([sizes.get(value, 0) for value in (0, 1)]) / max(1, sum(sizes.values()))
         return cls(_train(fetch_texts(texts, in_turns, max_sample_bytes), set(toxic), shares))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table, so that further corpora are scored without training again."""
+        spark.createDataFrame(_as_row(self.leanings), _LEANINGS).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` wrote."""
+        saved = spark.read.schema(_LEANINGS).parquet(path).dropna().limit(2).toArrow()
+        if saved.num_rows != 1:
+            raise ValueError(f"{path} doesn't hold one toxicity model.")
+        return cls(_from_row(saved))
+
     def _score(self, docs: DataFrame, text: Column) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self.classifier))
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(self.leanings))
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(SubwordClassifier(**shared.value).probabilities(text.as_py() for text in texts))
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            texts = ((text.as_py() for text in batch) for batch in batches)
+            return map(pa.array, Leanings(*shared.value).probabilities(texts))
 
         return toxicity(text)
 

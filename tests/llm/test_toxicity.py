@@ -69,7 +69,9 @@ def test_scores_and_gradients_equal_plain_loops_however_texts_are_cut(monkeypatc
         moved = SubwordClassifier(buckets, *(p + step * d for p, d in zip(parameters, directions, strict=True)))
         return -weights @ np.log(np.abs(1 - labels - [plain_probability(moved, text) for text in texts]))
 
-    for place, gradient in enumerate(classifier._gradients(classifier._sparse_bags(encoded), labels, weights)):
+    cross_entropy, gradients = classifier._loss_and_gradients(classifier._sparse_bags(encoded), labels, weights)
+    assert cross_entropy == pytest.approx(loss(0, parameters))
+    for place, gradient in enumerate(gradients):
         directions = [chance.normal(size=p.shape) * (n == place) for n, p in enumerate(parameters)]
         slope = (loss(1e-5, directions) - loss(-1e-5, directions)) / 2e-5
         assert (gradient * directions[place]).sum() == pytest.approx(slope, rel=1e-4)
@@ -77,7 +79,7 @@ def test_scores_and_gradients_equal_plain_loops_however_texts_are_cut(monkeypatc
 
 def test_a_huge_word_takes_little_memory(model):
     text = b"x" * 10_000_000 + b"blargwit" * 10
-    (score,), megabytes = with_peak_megabytes(lambda: model.classifier.probabilities([text]))
+    (score,), megabytes = with_peak_megabytes(lambda: next(model.leanings.probabilities([[text]])))
     assert score >= THRESHOLD and megabytes < 150
 
 
@@ -88,6 +90,15 @@ def test_unseen_spellings_share_subwords(documents, model):
     assert [scores[n] >= THRESHOLD for n in sorted(scores)] == [True, True, True, True, False, False]
 
 
+def test_a_saved_model_gives_the_same_scores_and_another_table_is_refused(spark, documents, model, tmp_path):
+    docs = documents((1, text_with(INSULTS, 1)), (2, text_with([], 2)), (3, None))
+    model.save(spark, f"{tmp_path}/model")
+    assert_rows(ToxicityModel.load(spark, f"{tmp_path}/model").score(docs), model.score(docs))
+    spark.range(1).write.parquet(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="toxicity model"):
+        ToxicityModel.load(spark, f"{tmp_path}/other")
+
+
 def test_every_word_of_a_large_toxic_vocabulary_is_learned():
     # Made-up insults, twenty to a text; the later ones are rarer.
     insults = [word for word in made_up_words(6000, 2) if len(word) > 7][:1200]
