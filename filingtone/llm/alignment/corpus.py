@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +44,8 @@ class _BlockAligner:
     passage_tokens: int
 
     def partial_counts(self, block: EncodedBlock) -> dict[str, np.ndarray]:
-        counts = [count_pairs(link_tokens(*ids, *self.widths)) for _, *ids in block.passages(self.passage_tokens)]
+        passages = block.passages(self.widths, self.passage_tokens)
+        counts = [count_pairs(link_tokens(*ids, *self.widths)) for _, *ids in passages]
         summed = add_counts(counts) if counts else None
         return {name: summed[name].to_numpy() if counts else [] for name in (*PAIR, "n")}
 
@@ -53,7 +53,7 @@ class _BlockAligner:
         totals = {name: np.zeros(len(block.n_chunks), np.int64) for name in (*TOTALS, "n_bytes")}
         spellings = numerals(max(map(len, self.widths))) if as_text else None
         parts = [[np.zeros(0, np.uint8)] if as_text else [np.zeros(0, np.int32)] * len(_ARRAYS)]
-        for members, *ids in block.passages(self.passage_tokens):
+        for members, *ids in block.passages(self.widths, self.passage_tokens):
             links = link_tokens(*ids, *self.widths)
             sums, sizes = document_totals(links, pair_counts), group_sizes(links)
             if as_text:
@@ -120,14 +120,14 @@ def align_tokenizers(
 
     ``folder`` defaults to ``$TOKENIZER_DIR``. Special tokens are neither added nor recognised. A text that is null
     or empty, or that the tokens of either side don't spell byte for byte, has no tokens and totals of zero. A long
-    text is aligned whole, in passages; only a stretch without any space must fit the tokenizers in one piece. Every
+    text is aligned whole, in passages that end with a group, whether or not it has any spaces. Every
     row counts, also a repeated one or one with a null id. Further columns are ignored, and an empty table gives
     empty results.
     """
     root = Path(folder or os.environ.get("TOKENIZER_DIR", ""))
     pair = TokenizerPair.load(root / a_file, root / b_file)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(pair))
-    aligner = _BlockAligner((pc.binary_length(pair.a_bytes), pc.binary_length(pair.b_bytes)), passage_tokens)
+    aligner = _BlockAligner(pair.widths(), passage_tokens)
 
     def encode(texts: list[bytes]) -> dict:
         block = TokenizerPair(*shared.value).encode(texts)

@@ -7,6 +7,7 @@ distinct chunk of a block is encoded once, which gives exactly the ids of the wh
 import json
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from filingtone.llm.alignment.stretches import encode_in_windows, group_bounds
 from filingtone.llm.arrays import (
     flatten_strings,
     offsets_of,
@@ -29,6 +31,7 @@ from filingtone.llm.arrays import (
 
 _MARKER = "▁"
 _CHUNKS_PER_CALL = 64
+_WINDOW_BYTES = 1 << 14
 _ID_LISTS = pa.list_(pa.int32())
 
 # The first bytes of the UTF-8 sequences among which there is white space or the marker.
@@ -51,8 +54,14 @@ def _follow_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _with_space(text: bytes) -> bytes:
-    """What is encoded of a text: nothing if it is empty or no valid UTF-8."""
-    return b" " + text if text and text.decode(errors="ignore").encode() == text else b""
+    """What is encoded of a text: nothing if it is empty, is no valid UTF-8, or holds B's marker for a space."""
+    is_plain = text and text.decode(errors="ignore").encode() == text and _MARKER.encode() not in text
+    return b" " + text if is_plain else b""
+
+
+def _between(lists: pa.ListArray, start: int, stop: int) -> pa.ListArray:
+    """All lists, with only the values from ``start`` up to ``stop``."""
+    return pa.ListArray.from_arrays(lists.offsets.to_numpy().clip(start, stop) - start, lists.values[start:stop])
 
 
 class EncodedBlock(NamedTuple):
@@ -73,7 +82,9 @@ class EncodedBlock(NamedTuple):
         n_chunks, codes, *ids = unpack_columns(packed)
         return cls(n_chunks, codes, *(side.cast(_ID_LISTS) for side in ids))
 
-    def passages(self, max_tokens: int) -> Iterator[tuple[slice, pa.ListArray, pa.ListArray]]:
+    def passages(
+        self, widths: tuple[pa.Array, pa.Array], max_tokens: int
+    ) -> Iterator[tuple[slice, pa.ListArray, pa.ListArray]]:
         """Runs of documents with a list of A's and of B's ids for each. A long document goes on in the next run."""
         codes, doc_offsets = self.codes.to_numpy(), offsets_of(self.n_chunks.to_numpy())
         if not len(codes):
@@ -83,7 +94,9 @@ class EncodedBlock(NamedTuple):
             first, end = np.searchsorted(doc_offsets, part.start, "right") - 1, np.searchsorted(doc_offsets, part.stop)
             bounds = doc_offsets[first : end + 1].clip(part.start, part.stop) - part.start
             by_chunk = self.a_ids.take(codes[part]), self.b_ids.take(codes[part])
-            yield slice(first, end), *(pa.ListArray.from_arrays(s.offsets.take(bounds), s.flatten()) for s in by_chunk)
+            sides = [pa.ListArray.from_arrays(side.offsets.take(bounds), side.flatten()) for side in by_chunk]
+            for starts, stops in pairwise(group_bounds([side.values for side in sides], widths, max_tokens)):
+                yield slice(first, end), *map(_between, sides, starts, stops)
 
 
 class TokenizerPair(NamedTuple):
@@ -107,7 +120,8 @@ class TokenizerPair(NamedTuple):
         b = SentencePieceProcessor(model_proto=b_path.read_bytes())
         pieces = b.id_to_piece(list(range(b.get_piece_size())))
         keeps_spaces = b.normalize("a  b ") == " a  b ".replace(" ", _MARKER) and _MARKER in pieces
-        if not keeps_spaces or any(_MARKER in piece.lstrip(_MARKER) for piece in pieces):
+        crosses = (_MARKER in piece.lstrip(_MARKER) or "\n" in piece for piece in pieces if len(piece) > 1)
+        if not keeps_spaces or any(crosses):
             raise ValueError(f"{b_path} changes white space or has pieces that cross it.")
         b_bytes = [
             bytes.fromhex(piece[3:-1]) if b.is_byte(n) else piece.replace(_MARKER, " ").encode()
@@ -115,6 +129,17 @@ class TokenizerPair(NamedTuple):
         ]
         return cls(a, b, pa.array(a_bytes), pa.array(b_bytes))
 
+    def widths(self) -> tuple[pa.Array, pa.Array]:
+        """How many bytes each id of A, and each of B, stands for."""
+        return pc.binary_length(self.a_bytes), pc.binary_length(self.b_bytes)
+
+    def _ids_a(self, text: str) -> list[int]:
+        return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _ids_b(self, text: str) -> list[int]:
+        """The space that the model adds is spent on a line break in front, which joins no piece."""
+        return self.b.encode(f"\n{text}")[len(self.b.encode("\n")) :]
+
     def _encode_a(self, chunks: pa.Array) -> pa.ListArray:
         """A call costs more than a word, so chunks are encoded in runs and told apart again by their bytes."""
         lengths, data = string_parts(chunks)
@@ -122,11 +147,7 @@ class TokenizerPair(NamedTuple):
         ends_run = ~_follow_visible(data, ends)
         ends_run[::-_CHUNKS_PER_CALL] = True
         runs = string_array(np.diff(ends[ends_run], prepend=0), data).view(pa.string()).to_pylist()
-        # Spark runs one task per core already. The switch for special tokens isn't kept in a broadcast.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.a.encode_special_tokens = True
-        encoded = (self.a.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
-        ids = pa.array([np.array(run, np.int32) for run in encoded], _ID_LISTS).flatten()
+        ids = pa.array([np.array(self._ids_a(run), np.int32) for run in runs], _ID_LISTS).flatten()
         token_offsets = offsets_of(pc.binary_length(self.a_bytes).take(ids).to_numpy())
         return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets_of(lengths)), ids)
 
@@ -138,6 +159,19 @@ class TokenizerPair(NamedTuple):
             parts.append(pa.array([ids or space for ids in self.b.encode(some, num_threads=1)], _ID_LISTS))
         return pa.concat_arrays(parts)
 
+    def _encode_chunks(self, chunks: pa.Array) -> Iterator[pa.ListArray]:
+        """A's ids of each chunk, then B's. The libraries take over 100 bytes per byte, so long ones go in windows."""
+        # Spark runs one task per core already. The switch for special tokens isn't kept in a broadcast.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.a.encode_special_tokens = True
+        is_long = string_parts(chunks)[0] > _WINDOW_BYTES
+        short, long = chunks.filter(~is_long), chunks.filter(is_long).to_pylist()
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        sides = zip((self._encode_a, self._encode_b), (self._ids_a, self._ids_b), self.widths(), strict=True)
+        for encode_many, encode_one, widths in sides:
+            stretches = [encode_in_windows(chunk, encode_one, widths.to_numpy(), _WINDOW_BYTES) for chunk in long]
+            yield pa.concat_arrays([encode_many(short), pa.array(stretches, _ID_LISTS)]).take(places)
+
     def encode(self, texts: list[bytes]) -> EncodedBlock:
         """Encode each text after a space. One that the tokens of either side don't spell exactly gets no chunks."""
         lengths, data = flatten_strings(list(map(_with_space, texts)))
@@ -148,7 +182,7 @@ class TokenizerPair(NamedTuple):
         coded = string_array(np.diff(bounds), data).dictionary_encode()
         n_chunks, chunks = np.diff(np.searchsorted(bounds, offsets_of(lengths))), coded.dictionary
 
-        ids, is_garbled = (self._encode_a(chunks), self._encode_b(chunks)), np.zeros(len(chunks), bool)
+        ids, is_garbled = list(self._encode_chunks(chunks)), np.zeros(len(chunks), bool)
         for side, token_bytes in zip(ids, (self.a_bytes, self.b_bytes), strict=True):
             spelled = pc.binary_join(pa.ListArray.from_arrays(side.offsets, token_bytes.take(side.flatten())), b"")
             is_garbled |= pc.not_equal(spelled, chunks).to_numpy(zero_copy_only=False)

@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from filingtone.llm.alignment import encoding
 from filingtone.llm.alignment.corpus import align_tokenizers
 from filingtone.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_alignment
 from tests.compare import assert_rows
@@ -90,6 +91,31 @@ def test_awkward_texts_in_many_blocks_and_passages_equal_brute_force(documents,
     assert_rows(alignment.documents(), [(*totals, *arrays(groups)) for *totals, groups in expected])
 
 
+@pytest.fixture(scope="module")
+def pair():
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    return encoding.TokenizerPair.load(folder / BYTE_TOKENIZER, folder / PIECE_MODEL)
+
+
+@pytest.mark.parametrize("window_bytes", [16, 200])
+def test_windows_give_the_ids_of_whole_stretches(pair, monkeypatch, window_bytes):
+    monkeypatch.setattr(encoding, "_WINDOW_BYTES", window_bytes)
+    chance = random.Random(window_bytes)
+    alphabets = ["x", "ab", "etaoinshr", " \n", " ", "'s!re", "=-", "0123456789", "語한📉é", "aZ09+/\n\t'"]
+    texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 1500))) for alphabet in alphabets * 10]
+    ((_, a_ids, b_ids),) = pair.encode(list(map(str.encode, texts))).passages(pair.widths(), 1 << 30)
+    assert a_ids.to_pylist() == [pair.a.encode(f" {text}", add_special_tokens=False).ids for text in texts]
+    assert b_ids.to_pylist() == pair.b.encode(texts)
+
+
+def test_a_text_without_spaces_is_encoded_and_linked_in_small_parts(pair, monkeypatch):
+    sizes, encode = [], encoding.TokenizerPair._ids_a
+    monkeypatch.setattr(type(pair), "_ids_a", lambda self, text: sizes.append(len(text)) or encode(self, text))
+    block = pair.encode(["".join(random.Random(1).choices("etaoinshr", k=200_000)).encode()])
+    assert max(sizes) <= encoding._WINDOW_BYTES
+    assert 0 < max(len(a.values) + len(b.values) for _, a, b in block.passages(pair.widths(), 1000)) <= 2000
+
+
 def test_texts_without_tokens_and_empty_tables(documents, table):
     # The last text is corrupted on purpose.
     rows = table("doc_id long, text binary", (1, None), (2, b""), (3, "a▁b".encode()), (4, b"a \xff b"))
