@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingtone.jobs.threads import concurrently
 from filingtone.operators.bodies import readable, rejected
-from filingtone.operators.filing_index import build_index, unusable_files
+from filingtone.operators.filing_index import unusable_files
 from filingtone.operators.sections import cut_sections
 from filingtone.operators.tallies import tallied
 from filingtone.sources.archive import StoredArchive, read_catalog, shelve
@@ -44,7 +44,7 @@ def load_index(spark: SparkSession, folder: str, output: str) -> DataFrame:
     tables = Tables(spark, output)
     files = save_table(read_index_folder(spark, folder), tables.path("submission_files"))
     index, _ = concurrently(
-        lambda: StoredIndex.write(build_index(files), index_path(tables)),
+        lambda: StoredIndex.write(files, index_path(tables)),
         lambda: write_table(unusable_files(files), f"{output}/quarantine"),
     )
     return index.entries()
@@ -64,7 +64,7 @@ def load_archive(spark: SparkSession, folder: str, output: str, index: Index | N
 def store_filings(index_files: DataFrame, downloads: DataFrame, output: str) -> Filings:
     """Store both tables in the folder ``output`` for any later request. A second call adds only new downloads."""
     tables = Tables(downloads.sparkSession, output)
-    index = StoredIndex.write(build_index(index_files), index_path(tables))
+    index = StoredIndex.write(index_files, index_path(tables))
     shelve(downloads, tables.path("raw_filings"), index)
     return Filings(index, StoredArchive.open(tables.spark, tables.path("raw_filings")))
 

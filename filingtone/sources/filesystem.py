@@ -5,6 +5,9 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Starts the name of an empty file in a table's folder that goes on with a digest of the table's input.
+ORIGIN_MARK = "_MADE_FROM-"
+
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
 
 
@@ -80,7 +83,7 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
 
 def require_replaceable(spark: SparkSession, output: str, *partition_by: str) -> None:
     """Refuse an output path that holds anything but the parts, partitions and markers of an earlier Spark write."""
-    expected = (*_SPARK_OUTPUT, *(f"{name}=" for name in partition_by))
+    expected = (*_SPARK_OUTPUT, ORIGIN_MARK, *(f"{name}=" for name in partition_by))
     foreign = [name for name in child_names(spark, output) if not name.startswith(expected)]
     if foreign:
         raise FileExistsError(f"{output} is not an earlier output: it holds {foreign[0]}.")

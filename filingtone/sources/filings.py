@@ -1,5 +1,6 @@
 """An index and an archive together: what every job on annual reports starts from."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from filingtone.operators.companies import with_valid_cik
 from filingtone.operators.filing_index import FILING_KEYS
 from filingtone.sources.archive import Archive, StoredArchive
+from filingtone.sources.filesystem import exists
 from filingtone.sources.index import Index, StoredIndex
 from filingtone.sources.stored import is_finished
 from filingtone.sources.tables import Tables
 from filingtone.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Up to so many companies are also given to the scans as a filter, by which they can skip row groups.
 _MAX_PUSHED_KEYS = 1000
 
@@ -23,9 +27,13 @@ def index_path(tables: Tables) -> str:
 
 
 def open_index(tables: Tables) -> Index:
-    """A data folder's stored index, or without one that of its ``submission_files``."""
-    if is_finished(tables.spark, index_path(tables)):
-        return StoredIndex.open(tables.spark, index_path(tables))
+    """A data folder's stored index. Without one, or if its ``submission_files`` have changed since, that of those."""
+    spark, path = tables.spark, index_path(tables)
+    if is_finished(spark, path):
+        has_files = exists(spark, tables.path("submission_files"))
+        if not has_files or StoredIndex.is_made_from(tables["submission_files"], path):
+            return StoredIndex.open(spark, path)
+        log.warning("%s is out of date, so all index files are parsed. Store it again to spare that.", path)
     return Index(tables["submission_files"])
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.keys import index_file_name
+from filingtone.operators.digests import table_digest
 from filingtone.operators.filing_index import ANNUAL_FORM, build_index, select_reports, year_range
+from filingtone.sources.filesystem import ORIGIN_MARK, exists, mark
 from filingtone.sources.stored import write_table
 
 # Spark can't push ``lower(form)`` into a scan, so the table has that as ``form_key``.
@@ -39,6 +41,11 @@ class Index:
         return select_reports(self.entries(), *year_range(start_year, end_year), forms)
 
 
+def _origin_mark(files: DataFrame, path: str) -> str:
+    """Fetches are told apart by id, name and time, so no text is read for this."""
+    return f"{path}/{ORIGIN_MARK}{table_digest(files.select('fetch_id', 'file_name', 'fetched_at'))}"
+
+
 class StoredIndex(Index):
     """The index as a table with a folder per filing year, sorted by form and company.
 
@@ -46,11 +53,17 @@ class StoredIndex(Index):
     """
 
     @classmethod
-    def write(cls, entries: DataFrame, path: str) -> "StoredIndex":
-        """Store the entries of an index, replacing an earlier one."""
-        rows = entries.withColumns({"form_key": F.lower("form"), "filing_year": F.year("filing_date")})
+    def write(cls, files: DataFrame, path: str) -> "StoredIndex":
+        """Store the index of a ``submission_files`` table, replacing an earlier one."""
+        rows = build_index(files).withColumns({"form_key": F.lower("form"), "filing_year": F.year("filing_date")})
         write_table(rows, path, "filing_year", sort_by=("form_key", "cik"))
-        return cls.open(entries.sparkSession, path)
+        mark(files.sparkSession, _origin_mark(files, path))
+        return cls.open(files.sparkSession, path)
+
+    @staticmethod
+    def is_made_from(files: DataFrame, path: str) -> bool:
+        """Whether the index at ``path`` was stored from exactly these fetches."""
+        return exists(files.sparkSession, _origin_mark(files, path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredIndex":

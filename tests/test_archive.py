@@ -9,7 +9,8 @@ from filingtone.jobs.filings import extract_bodies, extract_sections, store_fili
 from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
 from filingtone.sources import filings as filing_sources
 from filingtone.sources.archive import shelve
-from filingtone.sources.filings import Filings
+from filingtone.sources.filings import Filings, open_index
+from filingtone.sources.index import StoredIndex
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.tables import Tables
 from tests.compare import assert_rows, columns_into, files_read, physical_plan, recorded_plans
@@ -122,6 +123,23 @@ def test_later_loads_may_fail_repeat_redate_and_replace(spark, table, tmp_path,
     assert filings.archive.rows.count() == 4
 
 
+def test_an_index_that_lacks_a_landed_fetch_is_passed_over_until_it_is_stored_again(spark, table, tmp_path, caplog):
+    def land(fetch_id, filing_date):
+        fetch = index_file(fetch_id, 7, (1, filing_date, "10-K"))
+        table("submission_files", fetch).write.parquet(tables.path("submission_files"), mode="append")
+
+    tables, redated = Tables(spark, str(tmp_path)), [(date(2021, 1, 2),)]
+    land(1, "2019-12-31")
+    StoredIndex.write(tables["submission_files"], f"{tmp_path}/index")
+    land(2, "2021-01-02")
+    assert_rows(open_index(tables).reports().select("filing_date"), redated)
+    assert "out of date" in caplog.text
+
+    StoredIndex.write(tables["submission_files"], f"{tmp_path}/index")
+    assert isinstance(index := open_index(tables), StoredIndex)
+    assert_rows(index.reports().select("filing_date"), redated)
+
+
 def test_a_load_too_large_for_one_broadcast_is_split_and_still_shuffles_each_text_once(spark, table, setting, tmp_path):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting(BROADCAST_LIMIT_SETTING, 700)
