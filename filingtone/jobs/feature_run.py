@@ -27,6 +27,10 @@ _MANIFEST = (
     "input_name string, started_at timestamp_ntz, n_companies bigint, batch_size int, batches_per_wave int, "
     "panel string, exclusions string, scorer string"
 )
+_PLAN = (
+    "cik string, accession_number string, filing_date date, number bigint, download_id bigint, reason string, "
+    "attempts bigint"
+)
 _COUNTS = ("n_companies", "listed", "saved", "rejected", "total_words")
 _LEDGER = ", ".join(f"{name} bigint" for name in ("piece", "batch", *_COUNTS))
 _PROGRESS = f"{_LEDGER}, features array<{FEATURE_SCHEMA.simpleString()}>"
@@ -188,7 +192,7 @@ class FeatureRun:
 
     def plan(self) -> DataFrame:
         """The listed reports with their company's ``number`` and their ``download_id``, or a ``reason``."""
-        return self.spark.read.parquet(f"{self.folder}/plan")
+        return self.spark.read.schema(_PLAN).parquet(f"{self.folder}/plan")
 
     def rejected(self) -> DataFrame:
         """The reports that can't be scored, with the reason."""

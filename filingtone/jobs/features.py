@@ -19,7 +19,7 @@ from filingtone.operators.bodies import readable, rejected
 from filingtone.operators.digests import table_digest
 from filingtone.operators.features import report_features
 from filingtone.operators.filing_index import FILING_KEYS
-from filingtone.operators.panel import BATCH_SIZE, company_batches, exclusion_flags, panel_years
+from filingtone.operators.panel import BATCH_SIZE, company_batches, exclusion_flags, panel_companies, panel_years
 from filingtone.operators.scoring import Scorer
 from filingtone.operators.sections import cut_sections
 from filingtone.sources.archive import Archive
@@ -63,18 +63,18 @@ def _digests(panel: DataFrame, analyzed: DataFrame | None, scorer: Scorer) -> di
 def _plan(run: FeatureRun, panel: DataFrame, analyzed: DataFrame | None, filings: Filings) -> int:
     """Store the plan and the rejected reports, and return the number of companies; none if the panel has no year."""
 
-    def listed() -> tuple[DataFrame, bool]:
+    def located() -> tuple[DataFrame, bool]:
         # Years that no date has are folded onto the two ends, so at most ten thousand are fetched.
         years = panel_years(panel).selectExpr("greatest(0, least(year, 10000))").distinct().collect()
         reports = wanted_reports(filings.index, [year for (year,) in years if 0 < year < 10000], panel, analyzed)
-        return materialize(reports), bool(years)
+        return filings.archive.locate(reports.join(panel_companies(panel), "cik", "left_semi")), bool(years)
 
     def numbered() -> tuple[DataFrame, int]:
         companies = materialize(company_batches(panel, 1).select("cik", F.col("batch").alias("number")))
         return companies, companies.count()
 
-    (reports, has_years), (companies, n_companies) = concurrently(listed, numbered)
-    plan = save_table(filings.archive.locate(reports.join(companies, "cik")), f"{run.folder}/plan")
+    (reports, has_years), (companies, n_companies) = concurrently(located, numbered)
+    plan = save_table(reports.join(companies, "cik"), f"{run.folder}/plan")
     write_table(rejected(plan), f"{run.folder}/rejected")
     return n_companies * has_years
 
