@@ -23,6 +23,9 @@ from filingtone.session import build_session
 from filingtone.sources.tables import Tables
 from filingtone.workspace import allow_local_folder, materialize_table
 
+# Encoding comes last, when the executors still hold what the stages before it have used.
+ENCODING_BLOCK_BYTES = 8 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that score 0.3 or more. Only the text counts, so repeated rows and null ids may stay."""
@@ -46,7 +49,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit), and digests of ids and decoded text."""
-    decoded = PieceTokenizer(PIECE_MODEL).encode(docs, packed=True, with_decoded=True)
+    decoded = PieceTokenizer(PIECE_MODEL).encode(docs, packed=True, with_decoded=True, block_bytes=ENCODING_BLOCK_BYTES)
     digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(digests).drop("decoded")
 
