@@ -25,9 +25,10 @@ from filingtone.plans.catalog import named_queries
 from filingtone.session import build_session
 from filingtone.sources.csv_files import load_csv
 from filingtone.sources.filesystem import require_apart
-from filingtone.sources.filings import Filings, index_path, open_index
+from filingtone.sources.filings import Filings, index_path, open_archive, open_index
+from filingtone.sources.index import StoredIndex
 from filingtone.sources.lexicon_file import read_lexicon
-from filingtone.sources.stored import is_finished, save_table, write_table
+from filingtone.sources.stored import save_table, write_table
 from filingtone.sources.tables import Tables
 from filingtone.streaming.filings import ArrivalJob, FeatureJob, IndexJob, arrival_events
 from filingtone.streaming.results import ResultJob
@@ -84,14 +85,14 @@ def reshape(spark: SparkSession, args: Namespace) -> None:
 
 
 def index(spark: SparkSession, args: Namespace) -> None:
-    """Load a folder of filing indexes into a data folder."""
+    """Load the new and changed files of a folder of filing indexes into a data folder."""
     load_index(spark, args.input, args.data)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Load the new and changed submissions of an archive into a data folder. Load its index first."""
     tables = Tables(spark, args.data)
-    stored_index = open_index(tables) if is_finished(spark, index_path(tables)) else None
+    stored_index = open_index(tables) if StoredIndex.exists(spark, index_path(tables)) else None
     load_archive(spark, args.input, tables.path("raw_filings"), stored_index)
 
 
@@ -116,7 +117,7 @@ def features(spark: SparkSession, args: Namespace) -> None:
     """Score the annual reports of a panel in batches. Run it again on the same output to resume."""
     inputs = {"filings": _filings(spark, args), "scorer": _scorer(Tables(spark, args.data), args)}
     pace = {"pieces_per_step": args.pieces_per_step, "batches_per_wave": args.batches_per_wave}
-    run_features(args.input, args.output, args.exclude, **inputs, **pace)
+    run_features(args.input, args.output, args.exclude, earlier_run=args.earlier_run, **inputs, **pace)
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
@@ -180,6 +181,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             source = arrival_events(landing("submission_files"), landing("raw_filings"))
         case "features":
             job = FeatureJob(spark, args.output, open_index(tables).reports(), _scorer(tables, args))
+            job.score_late_listings(open_archive(tables))
             source = landing("raw_filings")
         case "results":
             job, source = ResultJob(spark, args.output), landing("result_files")
@@ -220,6 +222,7 @@ ARGUMENTS = {
     "--start-year": {"type": int, "help": "the first filing year"},
     "--end-year": {"type": int, "help": "the last filing year"},
     "--exclude": {"help": "a file with the cik_code of companies that are already analysed"},
+    "--earlier-run": {"help": "the output of an earlier run, whose scores are kept for all unchanged reports"},
     "--pieces-per-step": {"type": int, "help": "save after so many pieces of five companies, not only after a batch"},
     "--batches-per-wave": {"type": int, "default": BATCHES_PER_WAVE, "help": "how many batches are saved together"},
     "--lexicon": {"help": "a word list as CSV, in place of the table tone_lexicon"},
@@ -240,7 +243,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     store: "--data --output",
     bodies: "input --data --store --output --start-year --end-year",
     sections: "--data --store --output --companies --start-year --end-year",
-    features: "input --data --store --output --exclude --pieces-per-step --batches-per-wave --lexicon --models",
+    features: "input --data --store --output --exclude --earlier-run --pieces-per-step --batches-per-wave "
+    "--lexicon --models",
     chain: "input --data --store --output --lexicon --models",
     load: "input --output",
     company: "cik --data --store --start-year --end-year --lexicon --models",

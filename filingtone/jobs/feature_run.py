@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.keys import batch_label, labelled_batch
-from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, SECTIONS
+from filingtone.layout import FEATURE_COLUMNS, FEATURE_SCHEMA, METRIC_TYPES, SECTIONS
+from filingtone.operators.bodies import readable
+from filingtone.operators.features import lengthen
 from filingtone.operators.tallies import tallied
 from filingtone.sources.batches import read_batches, write_batches
 from filingtone.sources.filesystem import exists, make_folder, mark
@@ -25,11 +27,14 @@ PIECE_SIZE = 5
 
 _MANIFEST = (
     "input_name string, started_at timestamp_ntz, n_companies bigint, batch_size int, batches_per_wave int, "
-    "panel string, exclusions string, scorer string"
+    "panel string, exclusions string, scorer string, earlier_run string"
 )
 _PLAN = (
     "cik string, accession_number string, filing_date date, number bigint, download_id bigint, reason string, "
-    "attempts bigint"
+    "attempts bigint, is_carried boolean"
+)
+_CARRIED = "wave bigint, number bigint, download_id bigint, section_name string, " + ", ".join(
+    f"{metric} {kind.simpleString()}" for metric, kind in METRIC_TYPES.items()
 )
 _COUNTS = ("n_companies", "listed", "saved", "rejected", "total_words")
 _LEDGER = ", ".join(f"{name} bigint" for name in ("piece", "batch", *_COUNTS))
@@ -50,6 +55,7 @@ class Manifest(NamedTuple):
     panel: str
     exclusions: str | None
     scorer: str
+    earlier_run: str | None
 
     @property
     def piece_size(self) -> int:
@@ -88,10 +94,11 @@ class Manifest(NamedTuple):
 class FeatureRun:
     """The folder of one run.
 
-    ``plan`` holds each listed report with the download chosen for it, ``rejected`` those that can't be scored, and
-    ``manifest``, which is written last, the rest of what the first start fixed. Each step commits one table to
-    ``progress``, with the ledger row and the feature rows of each of its pieces, so neither exists without the other.
-    The batches that it completes are then published in ``results``, as one labelled CSV result each.
+    ``plan`` holds each listed report with the download chosen for it, ``rejected`` those that can't be scored,
+    ``carried`` the scores taken over from an earlier run, and ``manifest``, which is written last, the rest of what the
+    first start fixed. Each step commits one table to ``progress``, with the ledger row and the feature rows of each of
+    its pieces, so neither exists without the other. The batches that it completes are then published in ``results``,
+    as one labelled CSV result each.
     """
 
     spark: SparkSession
@@ -192,7 +199,28 @@ class FeatureRun:
 
     def plan(self) -> DataFrame:
         """The listed reports with their company's ``number`` and their ``download_id``, or a ``reason``."""
-        return self.spark.read.schema(_PLAN).parquet(f"{self.folder}/plan")
+        return self.spark.read.schema(_PLAN).parquet(f"{self.folder}/plan").fillna({"is_carried": False})
+
+    def scored_downloads(self) -> DataFrame:
+        """The plan's rows whose features are recorded, whether or not they have any section."""
+        return readable(self.plan()).where(self.manifest.selects(range(max(self._progress.latest(), 0))))
+
+    def carry_over(self, earlier: "FeatureRun", companies_per_wave: int) -> None:
+        """Copy the scores of the downloads that the plan marks, so that no later start needs the earlier run."""
+        scored = earlier.scored_downloads().selectExpr("cik AS cik_code", "filing_date AS date", "download_id")
+        wanted = self.plan().where("is_carried").select("download_id", "number")
+        rows = earlier._rows_from(0).join(scored.join(wanted, "download_id"), ["cik_code", "date"])
+        sections = lengthen(rows, ["number", "download_id"]).dropna(subset="word_count")
+        waves = sections.withColumn("wave", F.expr(f"number div {companies_per_wave}"))
+        write_table(waves, f"{self.folder}/carried", "wave", sort_by=["number"])
+
+    def carried(self, pieces: range) -> DataFrame | None:
+        """The section metrics that a step takes over, by ``download_id``; None if the run refreshes no other."""
+        if self.manifest.earlier_run is None:
+            return None
+        rows = self.spark.read.schema(_CARRIED).parquet(f"{self.folder}/carried")
+        in_wave = F.col("wave") == pieces.start // self.manifest.pieces_per_wave
+        return rows.where(in_wave & self.manifest.selects(pieces)).drop("wave", "number")
 
     def rejected(self) -> DataFrame:
         """The reports that can't be scored, with the reason."""

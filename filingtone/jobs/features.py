@@ -23,7 +23,7 @@ from filingtone.operators.panel import BATCH_SIZE, company_batches, exclusion_fl
 from filingtone.operators.scoring import Scorer
 from filingtone.operators.sections import cut_sections
 from filingtone.sources.archive import Archive
-from filingtone.sources.filesystem import exists, is_folder, mark
+from filingtone.sources.filesystem import exists, is_folder, mark, require_apart
 from filingtone.sources.filings import Filings
 from filingtone.sources.index import Index
 from filingtone.sources.stored import save_parts, save_table, write_table
@@ -60,7 +60,32 @@ def _digests(panel: DataFrame, analyzed: DataFrame | None, scorer: Scorer) -> di
     }
 
 
-def _plan(run: FeatureRun, panel: DataFrame, analyzed: DataFrame | None, filings: Filings) -> int:
+def _open_earlier(run: FeatureRun, folder: str, scorer: Scorer) -> FeatureRun:
+    require_apart(run.spark, run.folder, folder)
+    earlier = FeatureRun(run.spark, folder)
+    if not earlier.is_planned():
+        raise FileNotFoundError(f"{folder} holds no feature run.")
+    if earlier.manifest.scorer != scorer.digest():
+        raise ValueError(f"The run in {folder} has another lexicon or model, so its scores can't be carried over.")
+    return earlier
+
+
+def _with_carried(reports: DataFrame, earlier: FeatureRun | None) -> DataFrame:
+    """Add ``is_carried``: whether the earlier run has scored this very download, under whichever filing date."""
+    if earlier is None:
+        return reports.withColumn("is_carried", F.lit(False))
+    keys = ["download_id", *FILING_KEYS]
+    scored = earlier.scored_downloads().select(*keys, F.lit(True).alias("is_carried"))
+    return reports.join(scored, keys, "left").fillna({"is_carried": False})
+
+
+def _to_score(plan: DataFrame) -> DataFrame:
+    return readable(plan).where("NOT is_carried")
+
+
+def _plan(
+    run: FeatureRun, panel: DataFrame, analyzed: DataFrame | None, filings: Filings, earlier: FeatureRun | None
+) -> int:
     """Store the plan and the rejected reports, and return the number of companies; none if the panel has no year."""
 
     def located() -> tuple[DataFrame, bool]:
@@ -74,14 +99,14 @@ def _plan(run: FeatureRun, panel: DataFrame, analyzed: DataFrame | None, filings
         return companies, companies.count()
 
     (reports, has_years), (companies, n_companies) = concurrently(located, numbered)
-    plan = save_table(reports.join(companies, "cik"), f"{run.folder}/plan")
+    plan = save_table(_with_carried(reports, earlier).join(companies, "cik"), f"{run.folder}/plan")
     write_table(rejected(plan), f"{run.folder}/rejected")
     return n_companies * has_years
 
 
 def _require_same_inputs(run: FeatureRun, given: dict, archive: Archive) -> None:
     changed = [name for name, value in given.items() if getattr(run.manifest, name) != value]
-    if not readable(run.plan()).join(archive.keys(), ["download_id", *FILING_KEYS], "left_anti").isEmpty():
+    if not _to_score(run.plan()).join(archive.keys(), ["download_id", *FILING_KEYS], "left_anti").isEmpty():
         changed.append("downloads")
     if changed:
         raise ValueError(f"The run in {run.folder} was started with other inputs: {', '.join(changed)}.")
@@ -94,7 +119,7 @@ def _cut_ahead(run: FeatureRun, plan: DataFrame, archive: Archive, first_piece:
     that an earlier start has finished isn't read again.
     """
     spark, manifest, folders = run.spark, run.manifest, []
-    left = readable(plan).where(manifest.selects(range(first_piece, manifest.n_pieces)))
+    left = _to_score(plan).where(manifest.selects(range(first_piece, manifest.n_pieces)))
     left = left.withColumn("wave", F.floor(manifest.piece() / manifest.pieces_per_wave))
     for name, reports in archive.slices(left).items():
         folders.append(folder := f"{run.folder}/sections/{name}")
@@ -118,8 +143,8 @@ def _take_steps(run: FeatureRun, steps: list[range], archive: Archive, scorer: S
     stored = _cut_ahead(run, plan, archive, steps[0].start) if is_cut_ahead else None
     for step in steps:
         reports = plan.where(run.manifest.selects(step))
-        sections = stored(step) if stored else cut_sections(archive.bodies(readable(reports)))
-        run.record(step, report_features(reports, sections, scorer))
+        sections = stored(step) if stored else cut_sections(archive.bodies(_to_score(reports)))
+        run.record(step, report_features(reports, sections, scorer, run.carried(step)))
         run.publish()
 
 
@@ -130,6 +155,7 @@ def run_features(
     *,
     filings: Filings,
     scorer: Scorer,
+    earlier_run: str | None = None,
     started_at: datetime | None = None,
     batch_size: int = BATCH_SIZE,
     batches_per_wave: int = BATCHES_PER_WAVE,
@@ -144,6 +170,10 @@ def run_features(
     A start on a folder that already holds a run keeps that run's plan, labels and waves, and scores only the
     unrecorded pieces. It refuses another panel, exclusion list, lexicon, model or batch size, and an archive that has
     lost a planned download; one that has only grown changes nothing.
+
+    To take in what has landed since a run, finished or not, start a new one with its folder as ``earlier_run``. The
+    result is that of a run from scratch, but a body that the earlier run has scored isn't opened again. The panel may
+    differ; the scorer must be the same, and a ``download_id`` must still mean the same text.
     """
     if min(batch_size, batches_per_wave, 1 if pieces_per_step is None else pieces_per_step) < 1:
         raise ValueError("Batches, waves and steps can't be empty.")
@@ -158,10 +188,14 @@ def run_features(
         run.publish()
     else:
         label = _input_name(spark, panel_file), (started_at or datetime.now()).replace(tzinfo=None)
+        earlier = None if earlier_run is None else _open_earlier(run, earlier_run, scorer)
         n_companies, digests = concurrently(
-            lambda: _plan(run, panel, analyzed, filings), lambda: _digests(panel, analyzed, scorer)
+            lambda: _plan(run, panel, analyzed, filings, earlier), lambda: _digests(panel, analyzed, scorer)
         )
-        run.save_manifest(Manifest(*label, n_companies, batch_size, batches_per_wave, **digests))
+        if earlier is not None:
+            run.carry_over(earlier, batch_size * batches_per_wave)
+        sizes = n_companies, batch_size, batches_per_wave
+        run.save_manifest(Manifest(*label, *sizes, **digests, earlier_run=earlier_run))
     if steps := list(islice(run.pending_steps(pieces_per_step), max_steps)):
         _take_steps(run, steps, filings.archive, scorer)
     return run

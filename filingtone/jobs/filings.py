@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from filingtone.jobs.threads import concurrently
 from filingtone.operators.bodies import readable, rejected
-from filingtone.operators.filing_index import unusable_files
+from filingtone.operators.filing_index import files_of, unknown_fetches
 from filingtone.operators.sections import cut_sections
 from filingtone.operators.tallies import tallied
 from filingtone.sources.archive import StoredArchive, read_catalog, shelve
-from filingtone.sources.filesystem import require_apart
+from filingtone.sources.filesystem import exists, require_apart
 from filingtone.sources.filings import Filings, index_path
 from filingtone.sources.index import Index, StoredIndex
-from filingtone.sources.stored import save_parts, save_table, write_table
+from filingtone.sources.stored import save_parts, save_table
 from filingtone.sources.tables import Tables, small_table
 from filingtone.sources.text_files import read_index_folder, read_new_downloads
 
@@ -35,19 +35,17 @@ class Extraction(NamedTuple):
 
 
 def load_index(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Load a folder of index files into the data folder ``output``, and return the entries.
+    """Add a folder's new and changed index files to the data folder ``output``, and return all entries.
 
-    It gets the stored ``index``, the unusable files in ``quarantine``, and all files as the input table
-    ``submission_files.parquet``, so that the many small files are opened only once.
+    The files are appended to its table ``submission_files.parquet``, so that each is opened only once, and a fetch
+    survives being overwritten by the next. From there they go into the stored ``index``, or else to ``quarantine``.
     """
     require_apart(spark, output, folder)
-    tables = Tables(spark, output)
-    files = save_table(read_index_folder(spark, folder), tables.path("submission_files"))
-    index, _ = concurrently(
-        lambda: StoredIndex.write(files, index_path(tables)),
-        lambda: write_table(unusable_files(files), f"{output}/quarantine"),
-    )
-    return index.entries()
+    tables, files = Tables(spark, output), read_index_folder(spark, folder)
+    if exists(spark, tables.path("submission_files")):
+        files = files_of(unknown_fetches(files, tables["submission_files"]), files)
+    files.write.parquet(tables.path("submission_files"), mode="append")
+    return StoredIndex.write(tables["submission_files"], index_path(tables), f"{output}/quarantine").entries()
 
 
 def load_archive(spark: SparkSession, folder: str, output: str, index: Index | None = None) -> StoredArchive:
@@ -62,7 +60,7 @@ def load_archive(spark: SparkSession, folder: str, output: str, index: Index | N
 
 
 def store_filings(index_files: DataFrame, downloads: DataFrame, output: str) -> Filings:
-    """Store both tables in the folder ``output`` for any later request. A second call adds only new downloads."""
+    """Store both tables in the folder ``output`` for any later request. A second call adds only their new rows."""
     tables = Tables(downloads.sparkSession, output)
     index = StoredIndex.write(index_files, index_path(tables))
     shelve(downloads, tables.path("raw_filings"), index)

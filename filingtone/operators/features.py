@@ -38,13 +38,15 @@ def lengthen(wide: DataFrame, keys: Sequence[str], details: Sequence[str] = (),
     return long.select(*keys, "section_name", *details, *cells)
 
 
-def report_features(reports: DataFrame, sections: DataFrame, scorer: Scorer) -> DataFrame:
+def report_features(
+    reports: DataFrame, sections: DataFrame, scorer: Scorer, known: DataFrame | None = None
+) -> DataFrame:
     """A wide feature row for each report with ``cik``, ``filing_date`` and ``download_id``, from its cut sections.
 
-    A report without sections keeps its row.
+    ``known`` holds the section metrics of further downloads. A report without sections keeps its row.
     """
     metrics = scorer.section_metrics(sections.select("download_id", "section_name", "section_text"))
-    return widen(reports, metrics, ["download_id"])
+    return widen(reports, metrics if known is None else metrics.unionByName(known), ["download_id"])
 
 
 def delivered_features(deliveries: DataFrame, scorer: Scorer) -> DataFrame:

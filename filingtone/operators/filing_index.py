@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from filingtone.functions.arrays import keep_if, let
 from filingtone.functions.cells import iso_date
 from filingtone.functions.keys import canonical_cik
-from filingtone.operators.joins import asof_join_many, lookup_join, newest_per_key
+from filingtone.operators.joins import asof_join_many, lookup_join, newest_per_key, select_rows
 from filingtone.workspace import materialize
 
 FILING_KEYS = ["cik", "accession_number"]
+FETCH_KEYS = ["fetch_id", "file_name", "fetched_at"]
 
 # Of several entries for one filing, the greatest in this order counts.
 ENTRY_ORDER = ["fetched_at", "fetch_id", "listing_pos"]
@@ -64,6 +65,19 @@ def unusable_files(files: DataFrame) -> DataFrame:
     return files.select("*", keep_if(_read_file()["reason"], F.isnotnull).alias("reason"))
 
 
+def unknown_fetches(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``FETCH_KEYS`` of the files that ``known`` lacks, materialized. No text is read."""
+    fetch = F.struct(*FETCH_KEYS).alias("fetch")
+    return materialize(files.select(fetch).join(known.select(fetch), "fetch", "left_anti").select("fetch.*"))
+
+
+def files_of(fetches: DataFrame, files: DataFrame) -> DataFrame:
+    """The files of some fetches, in the tasks that read them. The oldest fetch's time is a filter on the scan."""
+    oldest = F.lit(fetches.agg(F.min("fetched_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    recent = files.where(F.col("fetched_at").isNull() | (F.col("fetched_at") >= oldest))
+    return select_rows(recent, fetches, "fetch_id")
+
+
 def _first_mentions(numbers: Column) -> Column:
     """Whether each number occurs for the first time. They are searched only in a list that has repeats."""
     searched = F.transform(numbers, lambda number, place: F.array_position(numbers, number) == place + 1)

@@ -11,7 +11,6 @@ from filingtone.operators.filing_index import FILING_KEYS
 from filingtone.sources.archive import Archive, StoredArchive
 from filingtone.sources.filesystem import exists
 from filingtone.sources.index import Index, StoredIndex
-from filingtone.sources.stored import is_finished
 from filingtone.sources.tables import Tables
 from filingtone.workspace import materialize
 
@@ -27,14 +26,15 @@ def index_path(tables: Tables) -> str:
 
 
 def open_index(tables: Tables) -> Index:
-    """A data folder's stored index. Without one, or if its ``submission_files`` have changed since, that of those."""
+    """A data folder's stored index with any ``submission_files`` that have landed since, or else the index of those."""
     spark, path = tables.spark, index_path(tables)
-    if is_finished(spark, path):
-        has_files = exists(spark, tables.path("submission_files"))
-        if not has_files or StoredIndex.is_made_from(tables["submission_files"], path):
-            return StoredIndex.open(spark, path)
-        log.warning("%s is out of date, so all index files are parsed. Store it again to spare that.", path)
-    return Index(tables["submission_files"])
+    if not StoredIndex.exists(spark, path):
+        return Index(tables["submission_files"])
+    index, has_files = StoredIndex.open(spark, path), exists(spark, tables.path("submission_files"))
+    if has_files and (pending := StoredIndex.pending(tables["submission_files"], path)) is not None:
+        log.warning("%s is out of date, so all its years are read. Store it again to spare that.", path)
+        return index.with_files(pending)
+    return index
 
 
 def open_archive(tables: Tables) -> Archive:

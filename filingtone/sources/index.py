@@ -1,4 +1,4 @@
-"""The filing index as jobs read it: parsed from the fetched files, or stored once by filing year."""
+"""The filing index as jobs read it: parsed from the fetched files, or stored by filing year and added to."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,15 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtone.functions.keys import index_file_name
-from filingtone.operators.digests import table_digest
-from filingtone.operators.filing_index import ANNUAL_FORM, build_index, select_reports, year_range
-from filingtone.sources.filesystem import ORIGIN_MARK, exists, mark
-from filingtone.sources.stored import write_table
+from filingtone.operators.filing_index import (
+    ANNUAL_FORM,
+    ENTRY_ORDER,
+    FETCH_KEYS,
+    FILING_KEYS,
+    build_index,
+    files_of,
+    index_entries,
+    select_reports,
+    unknown_fetches,
+    unusable_files,
+    year_range,
+)
+from filingtone.operators.joins import newest_per_key
+from filingtone.sources.stored import VersionedTable, write_table
 
 # Spark can't push ``lower(form)`` into a scan, so the table has that as ``form_key``.
 _STORED = (
     "cik string, accession_number string, filing_date date, form string, primary_document string, "
-    "description string, listing_pos int, fetch_id bigint, form_key string, filing_year int"
+    "description string, listing_pos int, fetch_id bigint, fetched_at timestamp_ntz, form_key string, filing_year int"
 )
 
 
@@ -41,9 +52,9 @@ class Index:
         return select_reports(self.entries(), *year_range(start_year, end_year), forms)
 
 
-def _origin_mark(files: DataFrame, path: str) -> str:
-    """Fetches are told apart by id, name and time, so no text is read for this."""
-    return f"{path}/{ORIGIN_MARK}{table_digest(files.select('fetch_id', 'file_name', 'fetched_at'))}"
+def _fetches(spark: SparkSession, path: str) -> VersionedTable:
+    """The fetches that each version of a stored index has added. A version counts once these are written."""
+    return VersionedTable(spark, f"{path}/_fetches")
 
 
 class StoredIndex(Index):
@@ -52,29 +63,53 @@ class StoredIndex(Index):
     A choice of reports opens only its years, and their statistics pass over other forms and companies.
     """
 
-    @classmethod
-    def write(cls, files: DataFrame, path: str) -> "StoredIndex":
-        """Store the index of a ``submission_files`` table, replacing an earlier one."""
-        rows = build_index(files).withColumns({"form_key": F.lower("form"), "filing_year": F.year("filing_date")})
-        write_table(rows, path, "filing_year", sort_by=("form_key", "cik"))
-        mark(files.sparkSession, _origin_mark(files, path))
-        return cls.open(files.sparkSession, path)
-
     @staticmethod
-    def is_made_from(files: DataFrame, path: str) -> bool:
-        """Whether the index at ``path`` was stored from exactly these fetches."""
-        return exists(files.sparkSession, _origin_mark(files, path))
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a version at ``path`` is finished."""
+        return _fetches(spark, path).latest() >= 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredIndex":
-        """The index that ``write`` stored."""
-        return cls(spark.read.schema(_STORED).parquet(path))
+        """The latest finished version at ``path``; an empty index if there is none."""
+        version = _fetches(spark, path).latest()
+        return cls(spark.read.schema(_STORED).parquet(*([f"{path}/version={version}"] if version >= 0 else [])))
+
+    @classmethod
+    def pending(cls, files: DataFrame, path: str) -> DataFrame | None:
+        """The rows of a ``submission_files`` table that the index at ``path`` lacks; None if it has them all."""
+        if not cls.exists(files.sparkSession, path):
+            return files
+        fetches = unknown_fetches(files, _fetches(files.sparkSession, path).read_all())
+        return None if fetches.isEmpty() else files_of(fetches, files)
+
+    @classmethod
+    def write(cls, files: DataFrame, path: str, quarantine: str | None = None) -> "StoredIndex":
+        """Add the pending rows of a ``submission_files`` table as the next version, and return the index.
+
+        Only those files are parsed, and the unusable ones among them go to ``quarantine``. An entry stays even if its
+        file is gone. Readers keep the version before until this one is finished, so a stop costs only this update.
+        """
+        if (new := cls.pending(files, path)) is not None:
+            fetches = _fetches(files.sparkSession, path)
+            version = fetches.latest() + 1
+            updated = cls.open(files.sparkSession, path).with_files(new)
+            write_table(updated.rows, f"{path}/version={version}", "filing_year", sort_by=("form_key", "cik"))
+            if quarantine:
+                write_table(unusable_files(new), f"{quarantine}/version={version}")
+            fetches.write(new.select(*FETCH_KEYS), version)
+        return cls.open(files.sparkSession, path)
+
+    def with_files(self, files: DataFrame) -> "StoredIndex":
+        """This index with further fetches, which may be older than its own. Nothing is stored."""
+        layout = {"form_key": F.lower("form"), "filing_year": F.year("filing_date")}
+        entries = self.rows.unionByName(index_entries(files).withColumns(layout))
+        return StoredIndex(newest_per_key(entries, FILING_KEYS, ENTRY_ORDER))
 
     def of_companies(self, ciks: Sequence[Column | str]) -> "StoredIndex":
         return StoredIndex(self.rows.where(F.col("cik").isin(list(ciks))))
 
     def entries(self) -> DataFrame:
-        return self.rows.drop("form_key", "filing_year")
+        return self.rows.drop("fetched_at", "form_key", "filing_year")
 
     def reports(
         self, start_year: int | None = None, end_year: int | None = None, forms: Sequence[str] = (ANNUAL_FORM,)

@@ -81,12 +81,13 @@ def write_text_files(files: DataFrame, folder: str) -> int:
 def read_index_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Landed filing indexes as a ``submission_files`` table.
 
-    A file without the fetch prefix was fetched when it was last modified, and a hash of its path is its id.
+    A file without the fetch prefix was fetched when it was last modified, and a hash of its path and that time is
+    its id.
     """
     name = F.substring_index("path", "/", -1)
     fetch_id, fetched_at = (F.regexp_extract(name, _FETCH_PREFIX, part).try_cast("long") for part in (1, 2))
     return read_text_files(spark, folder, streaming).select(
-        F.coalesce(fetch_id, F.xxhash64("path")).alias("fetch_id"),
+        F.coalesce(fetch_id, F.xxhash64("path", "modified_at")).alias("fetch_id"),
         F.regexp_replace(name, _FETCH_PREFIX, "").alias("file_name"),
         F.coalesce(_utc(fetched_at), "modified_at").alias("fetched_at"),
         F.col("text").alias("json_text"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtone.operators.bodies import bodies_of, choose_bodies, examine_downloads, readable
+from filingtone.operators.bodies import choose_bodies, examine_downloads, readable
 from filingtone.operators.features import report_features
 from filingtone.operators.filing_index import (
     ANNUAL_FORM,
@@ -16,6 +16,7 @@ from filingtone.operators.filing_index import (
 from filingtone.operators.joins import newest_per_key
 from filingtone.operators.scoring import Scorer
 from filingtone.operators.sections import cut_sections
+from filingtone.sources.archive import Archive
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.tables import spread
 from filingtone.streaming.job import KeyedJob, StreamJob
@@ -77,25 +78,59 @@ class FeatureJob(StreamJob):
 
     Every body without a main document goes to ``rejected``, however the stream is cut. It is also stored with
     its reason in place of features, so that it withdraws an earlier download even if that one arrives after it.
-    Downloads of filings that ``reports`` doesn't list aren't scored; ``ArrivalJob`` shows which those are.
+
+    A restart may bring newer ``reports``. The result follows their dates and their choice among filings of one day.
+    Every download is noted in ``seen``, so ``score_late_listings`` finds those that came before their listing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reports: DataFrame, scorer: Scorer) -> None:
         super().__init__(spark, folder)
         self.reports = materialize(reports.select(*FILING_KEYS, "filing_date"))
         self.scorer = scorer
+        self.seen = VersionedTable(spark, f"{folder}/seen")
         self.features = VersionedTable(spark, f"{folder}/features")
+        self.late_features = VersionedTable(spark, f"{folder}/late_features")
         self.rejected = VersionedTable(spark, f"{folder}/rejected")
 
+    def digest(self) -> str:
+        return self.scorer.digest()
+
+    def _arrived(self, examined: DataFrame) -> DataFrame:
+        return choose_bodies(self.reports, examined).dropna(subset="download_id").drop("attempts")
+
+    def _score(self, arrived: DataFrame, archive: Archive) -> DataFrame:
+        return report_features(arrived, cut_sections(archive.bodies(readable(arrived))), self.scorer)
+
+    def _stored(self) -> DataFrame:
+        rows = self.features.read_all()
+        return rows if self.late_features.latest() < 0 else rows.unionByName(self.late_features.read_all())
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         downloads = spread(batch.select("download_id", *FILING_KEYS, "raw_text"))
-        examined = materialize_table(examine_downloads(downloads))
+        self.seen.write(examine_downloads(downloads), batch_id)
+        examined = self.seen.read(before=batch_id + 1)
         self.rejected.write(examined.drop("has_text").dropna(), batch_id)
-        arrived = materialize(choose_bodies(self.reports, examined).dropna(subset="download_id").drop("attempts"))
-        sections = cut_sections(bodies_of(readable(arrived), downloads))
-        self.features.write(report_features(arrived, sections, self.scorer), batch_id)
+        self.features.write(self._score(materialize(self._arrived(examined)), Archive(downloads)), batch_id)
+
+    def score_late_listings(self, archive: Archive) -> None:
+        """Score the reports whose current body passed while they were unlisted, reading only those from ``archive``.
+
+        Call it before ``start``. A second call adds nothing.
+        """
+        self.require_same_inputs()
+        if self.features.latest() < 0:
+            return
+        late = materialize(self._arrived(self.seen.read_all()).join(self._stored(), "download_id", "left_anti"))
+        if late.isEmpty():
+            return
+        if not readable(late).join(archive.keys(), ["download_id", *FILING_KEYS], "left_anti").isEmpty():
+            raise ValueError(f"The archive lacks downloads that the stream in {self.folder} has seen.")
+        self.late_features.write(self._score(late, archive))
 
     def result(self) -> DataFrame:
         """Each readable report's 68 feature columns, with the ``accession_number`` and ``download_id`` scored."""
-        current = newest_per_key(self.features.read_all(), ["cik_code", "date"], ["download_id"])
-        return readable(current).drop("reason")
+        keys = ["cik_code", "accession_number"]
+        current = readable(newest_per_key(self._stored(), keys, ["download_id"])).drop("reason")
+        listed = current.join(self.reports.withColumnRenamed("cik", "cik_code"), keys)
+        dated = listed.withColumns({"year": F.year("filing_date"), "date": F.col("filing_date")})
+        return dated.select(*current.columns)

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingtone.operators.joins import newest_per_key
+from filingtone.sources.filesystem import child_names, mark
 from filingtone.sources.stored import VersionedTable
 
+# Starts the name of an empty file in a job's folder that goes on with the job's digest.
+_DIGEST_MARK = "_STARTED_WITH-"
+
 
 def save_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Store a micro-batch's rows once. A replay still computes them, since that is what commits their state."""
@@ -29,6 +33,17 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def digest(self) -> str:
+        """A text that changes with whatever, beside the stream, would make old and new rows incomparable."""
+        return ""
+
+    def require_same_inputs(self) -> None:
+        """Refuse a folder that was started with another digest."""
+        own = _DIGEST_MARK + self.digest()
+        if {name for name in child_names(self.spark, self.folder) if name.startswith(_DIGEST_MARK)} - {own}:
+            raise ValueError(f"The stream in {self.folder} was started with another lexicon, model or setting.")
+        mark(self.spark, f"{self.folder}/{own}")
+
     def updates(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, with all its state. In each micro-batch it gives the rows that have changed."""
         return stream
@@ -43,6 +58,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has landed and stop, or keep looking for more at an ``interval`` like ``"5 minutes"``."""
+        self.require_same_inputs()
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.updates(stream).writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from filingtone.functions.text import tokens
 from filingtone.layout import CATEGORIES
+from filingtone.operators.digests import table_digest
 from filingtone.operators.lexicon import as_shares, hits_in_row
 from filingtone.operators.ordered import Running, with_running
 from filingtone.operators.sections import SECTION_KEYS
@@ -54,6 +55,9 @@ class MonthlyToneJob(StreamJob):
         self.flags = materialize(flags)
         self.index = VersionedTable(spark, f"{folder}/index")
 
+    def digest(self) -> str:
+        return table_digest(self.flags)
+
     def updates(self, stream: DataFrame) -> DataFrame:
         month = F.unix_date(F.trunc("filing_date", "month")).alias("month")
         hits = _count_hits(stream.select("section_id", *SECTION_KEYS, month, "section_text"), self.flags)
@@ -88,6 +92,9 @@ class ToneAlertJob(StreamJob):
         self.min_words = min_words
         self.alerts = VersionedTable(spark, f"{folder}/alerts")
 
+    def digest(self) -> str:
+        return f"{table_digest(self.flags)}-{self.min_words}"
+
     def updates(self, stream: DataFrame) -> DataFrame:
         """The counts of each arrived section, and without a ``section_id`` the state's new totals of its series."""
         delivery = F.struct("section_id", *_SERIES, "filing_date", "landed_at").alias("delivery")

@@ -123,7 +123,7 @@ def test_later_loads_may_fail_repeat_redate_and_replace(spark, table, tmp_path,
     assert filings.archive.rows.count() == 4
 
 
-def test_an_index_that_lacks_a_landed_fetch_is_passed_over_until_it_is_stored_again(spark, table, tmp_path, caplog):
+def test_an_index_that_lacks_a_landed_fetch_is_completed_until_it_is_stored_again(spark, table, tmp_path, caplog):
     def land(fetch_id, filing_date):
         fetch = index_file(fetch_id, 7, (1, filing_date, "10-K"))
         table("submission_files", fetch).write.parquet(tables.path("submission_files"), mode="append")
@@ -136,7 +136,7 @@ def test_an_index_that_lacks_a_landed_fetch_is_passed_over_until_it_is_stored_ag
     assert "out of date" in caplog.text
 
     StoredIndex.write(tables["submission_files"], f"{tmp_path}/index")
-    assert isinstance(index := open_index(tables), StoredIndex)
+    assert "from_json" not in physical_plan((index := open_index(tables)).reports())
     assert_rows(index.reports().select("filing_date"), redated)
 
 
