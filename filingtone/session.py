@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Steps and micro-batches repeat the same plans, which need more than the default 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has one session. With a class loader per session, executors ask the driver for each name that they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     # No key of a stream ever expires, so state is kept on disk and only its changes go to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
