@@ -1,7 +1,7 @@
 """The alignment of a whole corpus: which ids of two vocabularies cover the same bytes, and how often.
 
-Each block of texts is encoded once and stored with its partial counts. Spark adds those up, and sends every block
-the totals of just its own pairs, so tokens are never shuffled and the table of pairs needn't fit a broadcast.
+Each block of texts is encoded and linked once, and stored with its partial counts. Spark adds those up, and sends every
+block the totals of just its own pairs, so tokens are never shuffled and the table of pairs needn't fit a broadcast.
 """
 
 import os
@@ -20,18 +20,20 @@ from filingtone.llm.alignment.links import (
     count_pairs,
     document_totals,
     group_sizes,
+    link_ends,
     link_tokens,
     numerals,
+    restore_links,
     spell_groups,
 )
-from filingtone.llm.arrays import offsets_of, string_array, string_parts
+from filingtone.llm.arrays import offsets_of, pack, string_array, string_parts, unpack
 from filingtone.llm.blocks import store_blocks, with_answers
 from filingtone.llm.documents import ids_and_bytes
 from filingtone.workspace import materialize_table
 
 TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
-_BLOCK = "tokens binary, a_id array<int>, b_id array<int>, n array<long>"
+_BLOCK = "tokens binary, ends binary, a_id array<int>, b_id array<int>, n array<long>"
 # The arrays of an aligned document, and the total that is the length of each.
 _ARRAYS = {"a_ids": "n_a", "b_ids": "n_b", "a_sizes": "n_groups", "b_sizes": "n_groups"}
 
@@ -43,18 +45,24 @@ class _BlockAligner:
     widths: tuple[pa.Array, pa.Array]
     passage_tokens: int
 
-    def partial_counts(self, block: EncodedBlock) -> dict[str, np.ndarray]:
-        passages = block.passages(self.widths, self.passage_tokens)
-        counts = [count_pairs(link_tokens(*ids, *self.widths)) for _, *ids in passages]
+    def link(self, block: EncodedBlock) -> dict[str, np.ndarray | bytes]:
+        """The block's partial counts, and the ``ends`` of its links, which spare ``documents`` a second join."""
+        counts, ends = [], []
+        for _, *ids in block.passages(self.widths, self.passage_tokens):
+            links = link_tokens(*ids, *self.widths)
+            counts.append(count_pairs(links))
+            ends.append(link_ends(links))
         summed = add_counts(counts) if counts else None
-        return {name: summed[name].to_numpy() if counts else [] for name in (*PAIR, "n")}
+        return {"ends": pack(*ends)} | {name: summed[name].to_numpy() if counts else [] for name in (*PAIR, "n")}
 
-    def documents(self, block: EncodedBlock, pair_counts: pa.Table, as_text: bool) -> dict[str, pa.Array]:
+    def documents(self, block: EncodedBlock, ends: bytes, pair_counts: pa.Table, as_text: bool) -> dict[str, pa.Array]:
+        """The totals and groups of the block's documents, given the corpus-wide counts of its pairs."""
         totals = {name: np.zeros(len(block.n_chunks), np.int64) for name in (*TOTALS, "n_bytes")}
         spellings = numerals(max(map(len, self.widths))) if as_text else None
         parts = [[np.zeros(0, np.uint8)] if as_text else [np.zeros(0, np.int32)] * len(_ARRAYS)]
-        for members, *ids in block.passages(self.widths, self.passage_tokens):
-            links = link_tokens(*ids, *self.widths)
+        passages = block.passages(self.widths, self.passage_tokens)
+        for (members, *ids), own_ends in zip(passages, unpack(ends), strict=True):
+            links = restore_links(*ids, own_ends)
             sums, sizes = document_totals(links, pair_counts), group_sizes(links)
             if as_text:
                 lengths, data = string_parts(spell_groups(ids, sizes, totals["n_a"][members] == 0, spellings))
@@ -95,13 +103,14 @@ class Alignment:
         aligner = self._aligner
 
         def describe(block: dict, answers: pa.Table) -> pa.Table:
-            columns = aligner.documents(EncodedBlock.unpack(block["tokens"]), answers.drop_columns("sender"), as_text)
+            encoded, pair_counts = EncodedBlock.unpack(block["tokens"]), answers.drop_columns("sender")
+            columns = aligner.documents(encoded, block["ends"], pair_counts, as_text)
             return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64())} | columns)
 
         asked = self._blocks.select(F.col("block").alias("sender"), F.inline(F.arrays_zip(*PAIR)))
         groups = ["groups string"] if as_text else [f"{name} array<int>" for name in _ARRAYS]
         schema = ", ".join([*(f"{name} long" for name in ("doc_id", *TOTALS)), *groups])
-        tokens = self._blocks.select("block", "doc_ids", "tokens")
+        tokens = self._blocks.select("block", "doc_ids", "tokens", "ends")
         return with_answers(tokens, asked.join(self.pair_counts, PAIR), describe, schema)
 
 
@@ -131,7 +140,7 @@ def align_tokenizers(
 
     def encode(texts: list[bytes]) -> dict:
         block = TokenizerPair(*shared.value).encode(texts)
-        return {"tokens": block.pack()} | aligner.partial_counts(block)
+        return {"tokens": block.pack()} | aligner.link(block)
 
     blocks = store_blocks(ids_and_bytes(docs, id_col, text_col), encode, _BLOCK, block_bytes)
     counts = blocks.select(F.inline(F.arrays_zip(*PAIR, "n"))).groupBy(*PAIR).agg(F.sum("n").alias("count"))

@@ -35,6 +35,21 @@ def link_tokens(a_ids: pa.ListArray, b_ids: pa.ListArray, a_widths: pa.Array, b_
     return pa.table(links | {"ends_a": ends_a, "ends_b": ends_b, "ends_group": pc.and_(ends_a, ends_b)})
 
 
+def link_ends(links: pa.Table) -> np.ndarray:
+    """Which of its two tokens end with each link, as two bits."""
+    ends_a, ends_b = (links[side].to_numpy().view(np.uint8) for side in ("ends_a", "ends_b"))
+    return ends_a | ends_b << 1
+
+
+def restore_links(a_ids: pa.ListArray, b_ids: pa.ListArray, ends: np.ndarray) -> pa.Table:
+    """The result of ``link_tokens`` from its ``link_ends``. A link's token is the first that hasn't ended before it."""
+    ends_a, ends_b = ends & 1 > 0, ends & 2 > 0
+    in_a, in_b = (np.cumsum(side, dtype=np.int32) - side for side in (ends_a, ends_b))
+    links = {"document": pc.list_parent_indices(a_ids).take(in_a)}
+    links |= {"a_id": pc.list_flatten(a_ids).take(in_a), "b_id": pc.list_flatten(b_ids).take(in_b)}
+    return pa.table(links | {"ends_a": ends_a, "ends_b": ends_b, "ends_group": ends_a & ends_b})
+
+
 def count_pairs(links: pa.Table) -> pa.Table:
     """Each pair of ids with its number ``n`` of links."""
     return links.group_by(PAIR, use_threads=False).aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
@@ -63,7 +78,9 @@ def group_sizes(links: pa.Table) -> list[np.ndarray]:
 
 def numerals(n_ids: int) -> pa.Array:
     """Every id in decimal after every separator, for ``spell_groups``."""
-    return pa.array([f"{separator}{n}".encode() for n in range(n_ids) for separator in _SEPARATORS])
+    ids, separators = np.divmod(np.arange(n_ids * len(_SEPARATORS)), len(_SEPARATORS))
+    parts = pa.array(_SEPARATORS).take(separators), pa.array(ids).cast(pa.string())
+    return pc.binary_join_element_wise(*parts, "").view(pa.binary())
 
 
 def spell_groups(
