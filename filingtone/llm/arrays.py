@@ -1,5 +1,6 @@
 """NumPy helpers for tasks: ragged arrays, grouping, and a compact form for sending arrays through a shuffle."""
 
+import re
 import struct
 from collections.abc import Iterator, Sequence
 
@@ -54,6 +55,19 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(weights)])
 
 
+def passages(texts: pa.Array, gap: bytes, size: int) -> Iterator[pa.Array]:
+    """The texts' bytes in parts that end with the first match of the pattern ``gap`` after ``size`` bytes.
+
+    Every part has a row for each text, which is empty if the text lies outside it. There is at least one part.
+    """
+    lengths, data = string_parts(texts)
+    offsets, search, cuts = offsets_of(lengths), re.compile(gap).search, [0]
+    while found := search(data, cuts[-1] + size):
+        cuts.append(found.end())
+    for start, stop in zip(cuts, [*cuts[1:], len(data)], strict=True):
+        yield string_array(np.diff(offsets.clip(start, stop)), data[start:stop])
+
+
 def flatten_strings(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The lengths of byte strings and their concatenation."""
     return np.fromiter(map(len, strings), np.int32, len(strings)), np.frombuffer(b"".join(strings), np.uint8)

@@ -1,4 +1,7 @@
-"""Statistics that tell prose from junk in any language: kinds of characters, word and line shapes, and repetition."""
+"""Statistics that tell prose from junk in any language: kinds of characters, word and line shapes, and repetition.
+
+Texts are worked through in passages, so a long one needs memory only for its distinct words, phrases and lines.
+"""
 
 import string
 
@@ -6,7 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from filingtone.llm.arrays import MIXER, offsets_of, run_starts, segment_sums, slices_by_weight, string_parts
+from filingtone.llm.arrays import (
+    MIXER,
+    offsets_of,
+    passages,
+    run_starts,
+    segment_sums,
+    slices_by_weight,
+    string_hashes,
+    string_parts,
+)
 
 # The bytes that each share counts.
 BYTE_KINDS = {
@@ -68,51 +80,63 @@ def _filled(parts: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(parts).filter(is_filled).to_numpy(), values.filter(is_filled)
 
 
-def _codes(values: pa.Array) -> np.ndarray:
-    return values.dictionary_encode().indices.to_numpy().astype(np.uint64)
-
-
-def _repetition(owners: np.ndarray, codes: np.ndarray, n_texts: int) -> list[np.ndarray]:
-    """Per text, the share of its items that are distinct and the share of the commonest."""
-    keys = np.sort(owners.astype(np.uint64) << _HASH_BITS | codes)
-    starts = run_starts(keys)
-    n_distinct, top = np.bincount(owners[starts], minlength=n_texts), np.zeros(n_texts, np.int64)
-    np.maximum.at(top, owners[starts], np.diff(starts, append=len(keys)))
-    n_items = np.bincount(owners, minlength=n_texts)
-    return [_share(n_distinct, n_items), _share(top, n_items)]
+def _keys(owners: np.ndarray, items: pa.Array) -> np.ndarray:
+    """The number of each item's text, followed by ``_HASH_BITS`` of the item's hash."""
+    return (owners << _HASH_BITS | string_hashes(items) % (1 << _HASH_BITS)).view(np.uint64)
 
 
-def _phrases(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and a hash of each run of ``PHRASE_WORDS`` words."""
-    n_runs = max(len(codes) - PHRASE_WORDS + 1, 0)
+def _phrases(words: np.ndarray) -> np.ndarray:
+    """From the keys of words, the key of each run of ``PHRASE_WORDS`` of them inside one text."""
+    owners, codes = words >> _HASH_BITS, words & (1 << _HASH_BITS) - 1
+    n_runs = max(len(words) - PHRASE_WORDS + 1, 0)
     hashes = np.zeros(n_runs, np.uint64)
     for place in range(PHRASE_WORDS):
         hashes = (hashes ^ hashes >> 32 ^ codes[place : place + n_runs]) * MIXER
     is_inside = owners[:n_runs] == owners[PHRASE_WORDS - 1 :]
-    return owners[:n_runs][is_inside], hashes[is_inside] >> 64 - _HASH_BITS
+    return (owners[:n_runs] << _HASH_BITS | hashes >> 64 - _HASH_BITS)[is_inside]
+
+
+def _repetition(tallies: list[tuple[np.ndarray, np.ndarray]], n_texts: int) -> list[np.ndarray]:
+    """From each passage's keys and counts: per text, the share of its items that are distinct and of the commonest."""
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    counts = counts[np.argsort(keys, kind="stable")]
+    keys.sort(kind="stable")
+    starts = run_starts(keys)
+    owners, totals = (keys[starts] >> _HASH_BITS).view(np.int64), np.add.reduceat(counts, starts)
+    n_items, top = np.bincount(owners, totals, n_texts), np.zeros(n_texts, np.int64)
+    np.maximum.at(top, owners, totals)
+    return [_share(np.bincount(owners, minlength=n_texts), n_items), _share(top, n_items)]
 
 
 def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
-    owners, words = _filled(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-    n_words, lengths, codes = np.bincount(owners, minlength=len(texts)), string_parts(words)[0], _codes(words)
-    means = [_share(segment_sums(values, n_words), n_words) for values in (lengths, lengths <= 3, lengths >= 20)]
-    repeats = *_repetition(owners, codes, len(texts)), *_repetition(*_phrases(owners, codes), len(texts))
-    return [n_words, *means, *repeats]
+    sums, recent, word_tallies, phrase_tallies = np.zeros((4, len(texts)), np.int64), np.zeros(0, np.uint64), [], []
+    for passage in passages(texts, rb"\s", _WORKING_BYTES):
+        owners, words = _filled(pc.ascii_split_whitespace(pc.ascii_lower(passage.view(pa.string()))))
+        n_words, lengths, keys = np.bincount(owners, minlength=len(texts)), string_parts(words)[0], _keys(owners, words)
+        sums += [n_words, *(segment_sums(values, n_words) for values in (lengths, lengths <= 3, lengths >= 20))]
+        recent = np.concatenate([recent[1 - PHRASE_WORDS :], keys])
+        word_tallies.append(np.unique(keys, return_counts=True))
+        phrase_tallies.append(np.unique(_phrases(recent), return_counts=True))
+    repeats = *_repetition(word_tallies, len(texts)), *_repetition(phrase_tallies, len(texts))
+    return [sums[0], *_share(sums[1:], sums[0]), *repeats]
 
 
 def _line_statistics(texts: pa.Array) -> list[np.ndarray]:
-    parts = pc.split_pattern(texts, "\n")
-    owners, lines = _filled(pa.ListArray.from_arrays(parts.offsets, pc.ascii_trim_whitespace(parts.flatten())))
-    n_lines, (lengths, data) = np.bincount(owners, minlength=len(texts)), string_parts(lines)
-    is_finished = np.isin(data[np.cumsum(lengths) - 1], list(b'.?!"'))
-    means = [_share(segment_sums(values, n_lines), n_lines) for values in (lengths, is_finished)]
-    return [n_lines, *means, *_repetition(owners, _codes(lines), len(texts))]
+    sums, tallies = np.zeros((3, len(texts)), np.int64), []
+    for passage in passages(texts, b"\n", _WORKING_BYTES):
+        parts = pc.split_pattern(passage.view(pa.string()), "\n")
+        owners, lines = _filled(pa.ListArray.from_arrays(parts.offsets, pc.ascii_trim_whitespace(parts.flatten())))
+        n_lines, (lengths, data) = np.bincount(owners, minlength=len(texts)), string_parts(lines)
+        is_finished = np.isin(data[np.cumsum(lengths) - 1], list(b'.?!"'))
+        sums += [n_lines, *(segment_sums(values, n_lines) for values in (lengths, is_finished))]
+        tallies.append(np.unique(_keys(owners, lines), return_counts=True))
+    return [sums[0], *_share(sums[1:], sums[0]), *_repetition(tallies, len(texts))]
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """A row of ``STATISTICS`` for each whole UTF-8 text. Lengths count bytes, and a share of nothing is 0."""
     rows = np.zeros((len(texts), len(STATISTICS)), np.float32)
     for part in slices_by_weight(string_parts(texts)[0] + 256, _WORKING_BYTES):
-        some = texts[part].view(pa.string())
+        some = texts[part]
         rows[part] = np.column_stack([*_byte_statistics(some), *_word_statistics(some), *_line_statistics(some)])
     return rows

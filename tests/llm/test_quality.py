@@ -1,6 +1,8 @@
 """The quality classifier against plain loops and held-out labels."""
 
 import math
+import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from filingtone.llm.quality import statistics
 from filingtone.llm.quality.classifier import QualityModel, describe_documents
 from filingtone.llm.quality.statistics import BYTE_KINDS, STATISTICS, document_statistics
 from filingtone.llm.quality.trees import Boosting, boost
@@ -66,6 +69,24 @@ def test_statistics_equal_plain_counting(corpus_rows):
     assert np.allclose(document_statistics(pa.array(texts)), list(map(plain_statistics, texts)), rtol=1e-5)
 
 
+@pytest.mark.parametrize("working_bytes", [1, 9, 700])
+def test_statistics_do_not_depend_on_where_passages_end(monkeypatch, working_bytes):
+    monkeypatch.setattr(statistics, "_WORKING_BYTES", working_bytes)
+    chance, parts = random.Random(4), ["a", "A", "bb.", "é", " ", " ", "\n", "\r\n", "\t"]
+    texts = ["".join(chance.choices(parts, k=chance.choice([0, 3, 40, 900]))).encode() for _ in range(12)]
+    assert np.allclose(document_statistics(pa.array(texts)), list(map(plain_statistics, texts)), rtol=1e-5)
+
+
+@pytest.mark.parametrize("unit", [b"0 ", b"0\n", b"xx"])
+def test_ten_megabytes_are_measured_in_little_memory(unit):
+    texts = pa.array([unit * 5_000_000])
+    tracemalloc.start()
+    measured = dict(zip(STATISTICS, document_statistics(texts)[0], strict=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert measured["n_words"] == (1 if unit == b"xx" else 5_000_000) and peak < 80 << 20
+
+
 def test_histograms_and_flat_traversal_equal_an_exhaustive_search():
     chance, settings = np.random.default_rng(3), Boosting(max_trees=8, depth=3)
     rows = chance.integers(0, 12, (500, 4)).astype(np.float32)
