@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from filingtone.llm.arrays import offsets_of, pack, ranges, run_starts, string_array, string_parts, unpack
+from filingtone.llm.arrays import offsets_of, pack, passages, ranges, string_array, string_parts, unpack
 
 TILE_COLUMNS = "doc_ids array<long>, n_terms array<long>, term array<binary>, df array<int>, postings binary"
 MAX_IMPACT = 1_000_000
@@ -17,6 +17,8 @@ MAX_IMPACT = 1_000_000
 _EXACT_LIMIT = 1 << 53
 # Each byte with A to Z in lower case, and 0 for those that part terms.
 _FOLDED = np.array([byte if byte > 127 else chr(byte).isalnum() * ord(chr(byte).lower()) for byte in range(256)], "u1")
+_GAP = rb"[^0-9A-Za-z\x80-\xFF]"
+_WORKING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -50,21 +52,34 @@ class Saturation:
         return MAX_IMPACT * thousandths // (thousandths + damping)
 
 
-def index_documents(documents: pa.RecordBatch) -> pa.RecordBatch:
-    """One row of ``TILE_COLUMNS`` for some ``(doc_id, text)`` rows, which are put in the order of their ids."""
-    documents = documents.sort_by("doc_id")
-    lengths, data = string_parts(pc.binary_join_element_wise(documents["text"], b"", b" "))
+def _count_terms(texts: pa.Array) -> pa.RecordBatch:
+    """Each ``term`` and ``document`` that holds it, with its count ``n``. Every text ends in a gap or is empty."""
+    lengths, data = string_parts(texts)
     folded = _FOLDED[data]
     is_inside = folded > 0
     starts, ends = np.flatnonzero(np.diff(is_inside, prepend=False)).reshape(-1, 2).T
     terms = string_array(ends - starts, folded[is_inside]).dictionary_encode()
-    n_terms = np.diff(np.searchsorted(starts, offsets_of(lengths)))
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets_of(lengths))))
+    cells, counts = np.unique(terms.indices.to_numpy().astype(np.int64) * len(texts) + owners, return_counts=True)
+    rows, columns = np.divmod(cells, len(texts))
+    term = pa.DictionaryArray.from_arrays(rows, terms.dictionary)
+    return pa.record_batch({"term": term, "document": columns, "n": counts})
 
-    owners = np.repeat(np.arange(len(documents)), n_terms)
-    cells = np.sort(terms.indices.to_numpy().astype(np.int64) * len(documents) + owners)
-    firsts = run_starts(cells)
-    rows, columns = np.divmod(cells[firsts], len(documents))
-    postings = pack(columns.astype(np.int32), np.diff(firsts, append=len(cells)).astype(np.int32))
+
+def index_documents(documents: pa.RecordBatch) -> pa.RecordBatch:
+    """One row of ``TILE_COLUMNS`` for some ``(doc_id, text)`` rows, which are put in the order of their ids.
+
+    Terms are counted passage by passage, so a long text needs no array over all its occurrences.
+    """
+    documents = documents.sort_by("doc_id")
+    texts = pc.binary_join_element_wise(documents["text"], b"", b" ")
+    counted = pa.concat_batches(list(map(_count_terms, passages(texts, _GAP, _WORKING_BYTES))))
+    terms, owners, counts = counted["term"], counted["document"].to_numpy(), counted["n"].to_numpy()
+    n_terms = np.bincount(owners, counts, len(documents)).astype(np.int64)
+
+    cells, places = np.unique(terms.indices.to_numpy() * len(documents) + owners, return_inverse=True)
+    rows, columns = np.divmod(cells, len(documents))
+    postings = pack(columns.astype(np.int32), np.bincount(places, counts).astype(np.int32))
     df = np.bincount(rows, minlength=len(terms.dictionary)).astype(np.int32)
     lists = {"doc_ids": documents["doc_id"], "n_terms": n_terms, "term": terms.dictionary, "df": df}
     row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}

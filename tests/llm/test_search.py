@@ -3,13 +3,16 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from filingtone.llm.queries import lexical_search
 from filingtone.llm.queries_sql import LEXICAL_SEARCH_SQL
+from filingtone.llm.search import tiles
 from filingtone.llm.search.index import LexicalIndex
 from filingtone.llm.search.tiles import MAX_IMPACT, Saturation, TileShape, exact_width, tile_top
 from tests.compare import assert_matches_sql, assert_rows
@@ -69,6 +72,25 @@ def test_long_texts_count_to_their_end(documents, table):
     assert_rows(found, brute_force(docs, items, 10))
 
 
+@pytest.mark.parametrize("working_bytes", [1, 50])
+def test_a_tile_does_not_depend_on_where_passages_end(monkeypatch, working_bytes):
+    chance, parts = random.Random(6), ["a", "B", "7", "é", " ", "?", "\n"]
+    texts = ["".join(chance.choices(parts, k=chance.choice([0, 2, 90]))).encode() for _ in range(40)]
+    documents = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    whole = tiles.index_documents(documents)
+    monkeypatch.setattr(tiles, "_WORKING_BYTES", working_bytes)
+    assert tiles.index_documents(documents) == whole
+
+
+def test_ten_megabytes_are_indexed_in_little_memory():
+    documents = pa.record_batch({"doc_id": [1], "text": [b"0 " * 5_000_000]})
+    tracemalloc.start()
+    tile = tiles.index_documents(documents)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tile["n_terms"].to_pylist() == [[5_000_000]] and peak < 50 << 20
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_nothing_is_found_in_or_for_nothing(documents, table, docs, items):
     found = LexicalIndex.build(documents(*docs)).search(table("item_id long, text string", *items))
