@@ -5,6 +5,9 @@ all the others unchanged. Both sides therefore hash what is left when two segmen
 names with a common hash are compared. A family of names, such as a sponsor's trusts, may differ only in the two
 segments that were taken out; those are then cut in the same way, until few names share a hash. No true match is
 missed.
+
+Spark judges a table of signatures by the size of the compressed names that it came from, which is hundreds of times
+too little, and would gather it in the driver for a broadcast. All joins here therefore ask for a shuffle.
 """
 
 from functools import reduce
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from filingtone.functions.arrays import keep_if, literal
 from filingtone.functions.names import folded_name
 from filingtone.operators.companies import with_valid_cik
-from filingtone.operators.joins import lookup_join, many_to_many_join
+from filingtone.operators.joins import many_to_many_join
 from filingtone.workspace import materialize, materialize_table
 
 MAX_DISTANCE = 2
@@ -63,13 +66,13 @@ def candidate_pairs(asked: DataFrame, listed: DataFrame) -> DataFrame:
     while not levels or not listed.isEmpty():
         listed = _signatures(listed, [(0, 0)])
         groups = materialize_table(listed.groupBy("signature").agg(is_crowded.alias("crowded")))
-        sides = [lookup_join(side, groups, ["signature"]) for side in (_signatures(asked, growths), listed)]
+        sides = [side.join(groups.hint("merge"), "signature") for side in (_signatures(asked, growths), listed)]
         sides = list(map(materialize_table, sides))
         levels.append([side.where("NOT crowded").select("signature", "name") for side in sides])
         asked, listed = (side.where("crowded") for side in sides)
     asked, listed = (reduce(DataFrame.union, parts) for parts in zip(*levels, strict=True))
-    pairs = many_to_many_join(asked.toDF("signature", "asked"), listed.toDF("signature", "listed"), ["signature"])
-    return pairs.drop("signature")
+    asked, listed = asked.toDF("signature", "asked"), listed.toDF("signature", "listed")
+    return many_to_many_join(asked, listed.hint("merge"), ["signature"]).drop("signature")
 
 
 def close_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
@@ -86,5 +89,6 @@ def suggest_entries(companies: DataFrame, name_column: str, directory: DataFrame
     asked = materialize(companies.select("row_id", folded_name(name_column).alias("asked")))
     listed = with_valid_cik(directory, "cik").select("cik", folded_name("company_name").alias("listed"))
     close = close_names(asked.select("asked"), listed.select("listed"))
-    by_key = close.join(listed.distinct(), "listed").groupBy("asked", "cik").agg(F.min("distance").alias("distance"))
-    return asked.join(by_key, "asked").select("row_id", "cik", "distance")
+    entries = close.join(listed.distinct().hint("merge"), "listed")
+    by_key = entries.groupBy("asked", "cik").agg(F.min("distance").alias("distance"))
+    return asked.join(by_key.hint("merge"), "asked").select("row_id", "cik", "distance")

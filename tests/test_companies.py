@@ -9,10 +9,10 @@ import pytest
 from filingtone.functions.keys import NO_MATCH_SENTENCE
 from filingtone.jobs.companies import CompanyList, apply_answers, link_lists, merge_keyed_lists, resolve_list
 from filingtone.operators.companies import resolve_ids
-from filingtone.operators.fuzzy_names import candidate_pairs, close_names
+from filingtone.operators.fuzzy_names import candidate_pairs, close_names, suggest_entries
 from filingtone.plans.companies_sql import RESOLVED_FINANCIALS_SQL
 from filingtone.sources.tables import Tables
-from tests.compare import assert_matches_sql, assert_rows, csv_rows
+from tests.compare import assert_matches_sql, assert_rows, columns_into, csv_rows, recorded_plans
 from tests.samples import NOON
 
 
@@ -112,6 +112,14 @@ def test_close_names_misses_no_pair_within_a_dense_family(table):
     assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_no_names_or_signatures_are_broadcast(spark, table):
+    companies = table("row_id long, name string", (1, "Acme Motros"), (2, "Unrelated"))
+    with recorded_plans(spark) as plans:
+        found = suggest_entries(companies, "name", table("company_directory", ("ACME MOTORS", "05")))
+        assert_rows(found, [(1, "5", 2)])
+    assert plans and not columns_into("BroadcastExchange", plans)
+
+
 def test_a_later_failed_search_keeps_an_answer_but_a_later_miss_erases_it(lists, table, tmp_path):
     later = NOON + timedelta(hours=1)
     pages = table(
