@@ -18,7 +18,7 @@ from filingtone.operators.features import lengthen
 from filingtone.operators.tallies import tallied
 from filingtone.sources.batches import read_batches, write_batches
 from filingtone.sources.filesystem import exists, make_folder, mark
-from filingtone.sources.stored import VersionedTable, is_finished, write_table
+from filingtone.sources.stored import VersionedTable, append_by_task, is_finished, write_table
 from filingtone.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -89,6 +89,12 @@ class Manifest(NamedTuple):
         """Whether such a row belongs to these pieces."""
         return F.col("number").between(pieces.start * self.piece_size, pieces.stop * self.piece_size - 1)
 
+    def by_batch(self, pieces: range, rows: DataFrame) -> DataFrame:
+        """Give such rows of these pieces one partition per batch, whose number is their ``task``."""
+        first, last = (piece // self.pieces_per_batch for piece in (pieces[0], pieces[-1]))
+        task = F.expr(f"int(number div {self.batch_size} - {first})")
+        return rows.withColumn("task", task).repartitionById(last - first + 1, "task")
+
 
 @dataclass(frozen=True)
 class FeatureRun:
@@ -96,9 +102,9 @@ class FeatureRun:
 
     ``plan`` holds each listed report with the download chosen for it, ``rejected`` those that can't be scored,
     ``carried`` the scores taken over from an earlier run, and ``manifest``, which is written last, the rest of what the
-    first start fixed. Each step commits one table to ``progress``, with the ledger row and the feature rows of each of
-    its pieces, so neither exists without the other. The batches that it completes are then published in ``results``,
-    as one labelled CSV result each.
+    first start fixed. Each step writes one table to ``progress``, in which a piece's ledger row holds its feature rows,
+    so neither exists without the other. A piece is recorded as soon as its task has ended, even if its step never does.
+    The batches that a step completes are then published in ``results``, as one labelled CSV result each.
     """
 
     spark: SparkSession
@@ -136,12 +142,26 @@ class FeatureRun:
             yield range(start, stop)
             start = stop
 
+    def unrecorded(self, pieces: range) -> Column:
+        """Whether a row with its company's ``number`` belongs to one of a step's pieces that no earlier start saved."""
+        manifest, wave = self.manifest, self.manifest.pieces_per_wave
+        versions = [v for v in self._progress.started(pieces.start) if v <= (pieces.start // wave + 1) * wave]
+        if not versions:
+            return manifest.selects(pieces)
+        saved = [piece for (piece,) in self._read(versions).select("piece").collect() if piece in pieces]
+        return manifest.selects(pieces) & ~manifest.piece().isin(saved)
+
     def record(self, pieces: range, reports: DataFrame) -> None:
-        """Commit a step, given its listed reports with their company's ``number``, their ``reason`` and features."""
+        """Save a step, given its listed reports with their company's ``number``, their ``reason`` and features.
+
+        Reports that were partitioned by ``Manifest.by_batch`` stay in their tasks.
+        """
         manifest = self.manifest
+        keys = ["task", "piece"] if "task" in reports.columns else ["piece"]
         words = " + ".join(f"coalesce({section}_word_count, 0)" for section in SECTIONS)
         # A company has one report per day, so the calendar bounds the rows of a piece.
-        filled = reports.groupBy(manifest.piece().alias("piece")).agg(
+        by_piece = reports.withColumn("piece", manifest.piece()).groupBy(*keys)
+        filled = by_piece.agg(
             F.count("*").alias("listed"),
             F.count_if(F.col("reason").isNull()).alias("saved"),
             F.count("reason").alias("rejected"),
@@ -152,14 +172,21 @@ class FeatureRun:
             "id AS piece",
             f"id div {manifest.pieces_per_batch} AS batch",
             f"least({manifest.piece_size}, {manifest.n_companies} - id * {manifest.piece_size}) AS n_companies",
+            f"id * {manifest.piece_size} AS number",
         )
-        ledger, totals = tallied(planned.join(filled, "piece", "left").fillna(0), **{name: name for name in _COUNTS})
-        write_table(ledger, self._progress.path(pieces.stop))
+        planned = planned.where(self.unrecorded(pieces))
+        if "task" in keys:
+            planned = manifest.by_batch(pieces, planned).hint("merge")
+        rows = planned.join(filled, keys, "left").drop("task", "number").fillna(0)
+        ledger, totals = tallied(rows, **{name: name for name in _COUNTS})
+        append_by_task(ledger, self._progress.path(pieces.stop))
         log.info("Saved %d of %d pieces in %s; this step: %s.", pieces.stop, manifest.n_pieces, self.folder, totals())
 
+    def _read(self, versions: list[int]) -> DataFrame:
+        return self.spark.read.schema(_PROGRESS).parquet(*map(self._progress.path, versions))
+
     def _recorded(self, after_piece: int = 0) -> DataFrame:
-        paths = map(self._progress.path, self._progress.versions(after_piece))
-        return self.spark.read.schema(_PROGRESS).parquet(*paths)
+        return self._read(self._progress.started(after_piece))
 
     def _publication_mark(self, version: int) -> str:
         return f"{self._progress.path(version)}/_PUBLISHED"
@@ -203,7 +230,7 @@ class FeatureRun:
 
     def scored_downloads(self) -> DataFrame:
         """The plan's rows whose features are recorded, whether or not they have any section."""
-        return readable(self.plan()).where(self.manifest.selects(range(max(self._progress.latest(), 0))))
+        return readable(self.plan()).join(self.ledger(), self.manifest.piece() == F.col("piece"), "left_semi")
 
     def carry_over(self, earlier: "FeatureRun", companies_per_wave: int) -> None:
         """Copy the scores of the downloads that the plan marks, so that no later start needs the earlier run."""

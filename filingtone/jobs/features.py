@@ -1,11 +1,12 @@
 """The feature job: from a company-year panel to one wide row of text features per annual report.
 
 Downloads are chosen among rows without text. A body is cut in the task that reads it, and a section is scored in the
-task that holds it, so only numbers are shuffled.
+task that holds it, so only numbers are shuffled. Only a run that saves each batch sends sections to their batch's task.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from filingtone.jobs.inputs import read_input
 from filingtone.jobs.threads import concurrently
 from filingtone.operators.bodies import readable, rejected
 from filingtone.operators.digests import table_digest
-from filingtone.operators.features import report_features
+from filingtone.operators.features import report_features, report_features_by_task
 from filingtone.operators.filing_index import FILING_KEYS
 from filingtone.operators.panel import BATCH_SIZE, company_batches, exclusion_flags, panel_companies, panel_years
 from filingtone.operators.scoring import Scorer
@@ -136,15 +137,22 @@ def _cut_ahead(run: FeatureRun, plan: DataFrame, archive: Archive, first_piece:
     return sections
 
 
-def _take_steps(run: FeatureRun, steps: list[range], archive: Archive, scorer: Scorer) -> None:
-    """A single step scores its bodies straight from the archive."""
+def _take_steps(run: FeatureRun, steps: list[range], archive: Archive, scorer: Scorer, save_each_batch: bool) -> None:
+    """A single step that is saved as a whole scores its bodies straight from the archive."""
     plan = run.plan()
-    is_cut_ahead = len(steps) > 1 or exists(run.spark, f"{run.folder}/sections")
+    is_cut_ahead = save_each_batch or len(steps) > 1 or exists(run.spark, f"{run.folder}/sections")
     stored = _cut_ahead(run, plan, archive, steps[0].start) if is_cut_ahead else None
+
+    def take(step: range) -> None:
+        is_left = run.unrecorded(step)
+        reports = plan.where(is_left)
+        sections = stored(step).where(is_left) if stored else cut_sections(archive.bodies(_to_score(reports)))
+        inputs = reports, sections, scorer, run.carried(step)
+        by_batch = partial(run.manifest.by_batch, step)
+        run.record(step, report_features_by_task(*inputs, by_batch) if save_each_batch else report_features(*inputs))
+
     for step in steps:
-        reports = plan.where(run.manifest.selects(step))
-        sections = stored(step) if stored else cut_sections(archive.bodies(_to_score(reports)))
-        run.record(step, report_features(reports, sections, scorer, run.carried(step)))
+        take(step)
         run.publish()
 
 
@@ -159,13 +167,15 @@ def run_features(
     started_at: datetime | None = None,
     batch_size: int = BATCH_SIZE,
     batches_per_wave: int = BATCHES_PER_WAVE,
+    save_each_batch: bool = False,
     pieces_per_step: int | None = None,
     max_steps: int | None = None,
 ) -> FeatureRun:
     """Score the annual reports of a panel's companies, and save them in batches of companies.
 
     Results and progress are committed once per wave of batches, which should be large enough to fill the cluster, or
-    after every ``pieces_per_step`` pieces of five companies. ``max_steps`` ends this start early.
+    after every ``pieces_per_step`` pieces of five companies. ``max_steps`` ends this start early. With
+    ``save_each_batch``, one task scores a batch and commits it at once, so a stop loses only the batches in progress.
 
     A start on a folder that already holds a run keeps that run's plan, labels and waves, and scores only the
     unrecorded pieces. It refuses another panel, exclusion list, lexicon, model or batch size, and an archive that has
@@ -196,8 +206,12 @@ def run_features(
             run.carry_over(earlier, batch_size * batches_per_wave)
         sizes = n_companies, batch_size, batches_per_wave
         run.save_manifest(Manifest(*label, *sizes, **digests, earlier_run=earlier_run))
+    if save_each_batch and any(map(callable, scorer.models.values())):
+        # Spark shuffles again after a Python function, so with such a model each batch needs a step of its own.
+        per_batch = run.manifest.pieces_per_batch
+        save_each_batch, pieces_per_step = False, min(pieces_per_step or per_batch, per_batch)
     if steps := list(islice(run.pending_steps(pieces_per_step), max_steps)):
-        _take_steps(run, steps, filings.archive, scorer)
+        _take_steps(run, steps, filings.archive, scorer, save_each_batch)
     return run
 
 

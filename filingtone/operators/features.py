@@ -1,6 +1,6 @@
 """Feature rows in their two shapes: long, with a row per section, and wide, with a row per filing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,29 @@ def report_features(
     return widen(reports, metrics if known is None else metrics.unionByName(known), ["download_id"])
 
 
+def report_features_by_task(
+    reports: DataFrame,
+    sections: DataFrame,
+    scorer: Scorer,
+    known: DataFrame | None,
+    partition: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``report_features`` in which a task can save its rows without waiting for any other.
+
+    ``partition`` deals rows to tasks by their company's ``number``, and adds that ``task``. As this is a key of every
+    later grouping and join, nothing is shuffled after it. The hints keep Spark from broadcasting the scores.
+    """
+    keys = ["task", "download_id", "section_name"]
+    metrics = scorer.section_metrics(partition(sections).select(*keys, "section_text"))
+    if known is not None:
+        known = known.join(reports.select("download_id", "number"), "download_id")
+        listed = partition(known.unionByName(sections.drop("section_text"), allowMissingColumns=True))
+        scored = metrics.withColumnsRenamed({name: f"scored_{name}" for name in METRICS}).hint("merge")
+        either = (F.coalesce(name, f"scored_{name}").alias(name) for name in METRICS)
+        metrics = listed.join(scored, keys, "left").select(*keys, *either)
+    return widen(partition(reports).hint("merge"), metrics, keys[:2])
+
+
 def delivered_features(deliveries: DataFrame, scorer: Scorer) -> DataFrame:
     """A wide feature row, with its ``accession_number``, for each filing of the current delivered sections."""
     keys = ["cik", "accession_number", "filing_date"]

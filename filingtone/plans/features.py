@@ -118,7 +118,7 @@ def feature_run_progress(
 ) -> DataFrame:
     """Run the feature job with a save after every batch, and show what its ledger has per piece of five companies."""
     start = _feature_job(Tables(spark, data_dir), output)
-    return start(batches_per_wave=1, pieces_per_step=pieces_per_step).ledger()
+    return start(save_each_batch=True, pieces_per_step=pieces_per_step).ledger()
 
 
 def single_company_features(

@@ -14,6 +14,7 @@ from filingtone.sources.filesystem import child_names, exists, require_replaceab
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WHOLE_TABLE = {_MARK_SUCCESS: True, "partitionOverwriteMode": "static"}
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()) -> None:
@@ -24,6 +25,11 @@ def write_table(rows: DataFrame, path: str, *partition_by: str, sort_by: Sequenc
     rows.write.partitionBy(list(partition_by)).options(**_WHOLE_TABLE).parquet(path, mode="overwrite")
 
 
+def append_by_task(rows: DataFrame, path: str) -> None:
+    """Add rows that are each of use alone. A task's file appears when that task ends, and outlives a failed job."""
+    rows.write.options(**_COMMIT_BY_TASK, **{_MARK_SUCCESS: True}).parquet(path, mode="append")
+
+
 def save_parts(parts: Sequence[DataFrame], path: str, *partition_by: str) -> DataFrame:
     """Write one table from parts, one after another and without a shuffle, and return what was stored."""
     spark = parts[0].sparkSession
@@ -65,6 +71,10 @@ class VersionedTable:
         """The finished versions above ``after``, in rising order."""
         return [version for version in self._started() if version > after and self.has(version)]
 
+    def started(self, after: int = -1) -> list[int]:
+        """The versions above ``after``, finished or not, in rising order."""
+        return [version for version in self._started() if version > after]
+
     def latest(self, before: int | None = None) -> int:
         """The greatest finished version, below ``before`` if that is given; -1 if there is none."""
         started = (version for version in reversed(self._started()) if before is None or version < before)

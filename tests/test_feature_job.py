@@ -1,10 +1,12 @@
 """The feature job's batches, labels and restarts."""
 
+import time
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from filingtone.jobs import feature_run
 from filingtone.jobs.chain import run_chain
@@ -173,6 +175,69 @@ def test_a_late_stop_keeps_finished_batches_and_pieces(spark, start_large, tmp_p
     assert [row["cik_code"] for row in csv_rows(tmp_path / "run/results/dataset=panel_5_9_7_1")] == ["201", "211"]
 
 
+def test_saving_each_batch_takes_the_same_queries_for_any_number_of_batches(spark, start_large, scorer, tmp_path):
+    scorer.prepare()
+    n_queries = set()
+    for batch_size, n_batches in ((200, 2), (20, 11)):
+        with recorded_plans(spark) as plans:
+            run = start_large(f"{tmp_path}/run{batch_size}", batch_size=batch_size, save_each_batch=True)
+        n_queries.add(len(plans))
+        assert len(run.ledger().inputFiles()) == n_batches
+    assert len(n_queries) == 1
+
+    refreshed = start_large(f"{tmp_path}/refreshed", earlier_run=run.folder, save_each_batch=True)
+    assert_rows(refreshed.results().select("item7_word_count"), zip(FILERS))
+
+
+def test_a_batch_outlives_the_failure_of_its_wave(spark, start_large, tmp_path, monkeypatch):
+    start, append = partial(start_large, f"{tmp_path}/run", save_each_batch=True), feature_run.append_by_task
+
+    @F.udf("boolean")
+    def survives(batch):
+        deadline = time.monotonic() + 60
+        while batch and not any(tmp_path.glob("run/progress/*/*.parquet")) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        if batch:
+            raise InterruptedError("the task died")
+        return True
+
+    is_spared = survives.asNondeterministic()("batch")
+    with recorded_plans(spark) as plans, monkeypatch.context() as patch, pytest.raises(Exception, match="task died"):
+        patch.setattr(feature_run, "append_by_task", lambda rows, path: append(rows.where(is_spared), path))
+        start()
+    assert "word_count" not in columns_into("Exchange", plans)
+    assert_rows(FeatureRun(spark, f"{tmp_path}/run").results().select("item7_word_count"), zip(FILERS[:4]))
+
+    run = start(pieces_per_step=41)
+    assert_rows(run.ledger().select("piece"), zip(range(43)))
+    assert_rows(run.results().select("item7_word_count"), zip(FILERS))
+
+
+def test_a_batch_is_saved_while_the_next_is_scored_and_is_never_scored_again(spark, start_large, scorer, tmp_path):
+    def start_failing_at(n_words, **options):
+        @F.udf("array<double>")
+        def model(text):
+            if len(text.split()) != n_words:
+                return [0.0, 1.0, 0.0]
+            deadline = time.monotonic() + 60
+            while not any(tmp_path.glob("run/progress/*/*.parquet")) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            raise InterruptedError("the model died")
+
+        failing = replace(scorer, models={"finbert": model})
+        return start_large(f"{tmp_path}/run", scorer=failing, save_each_batch=True, **options)
+
+    with pytest.raises(Exception, match="the model died"):
+        start_failing_at(211)
+    run = FeatureRun(spark, f"{tmp_path}/run")
+    assert_rows(run.ledger().select("piece"), zip(range(40)))
+    assert_rows(run.results().select("item7_word_count"), zip(FILERS[:4]))
+
+    start_failing_at(200, pieces_per_step=41)
+    assert_rows(run.ledger().select("piece"), zip(range(43)))
+    assert_rows(run.results().select("item7_word_count"), zip(FILERS))
+
+
 def test_a_run_with_nothing_to_score_is_empty(archive, panel_file, table, tmp_path):
     filings = archive["filings"]._replace(archive=Archive(table("raw_filings")))
     run = run_features(panel_file, f"{tmp_path}/run", **archive | {"filings": filings})
