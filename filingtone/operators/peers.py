@@ -3,23 +3,31 @@
 Comparing all sections of a year is quadratic. Instead, sections whose MinHash sketches of all their terms
 agree are compared first, and the result is refined by NN-descent (Dong, Charikar and Li, 2011): a peer's peers
 are likely peers. Each step does a fixed amount of work per section, and all similarities are exact.
+
+Term sets are far larger than ids, so they are never shuffled once per pair. A year's sections are split into blocks
+that fit a task, and a section visits a block once, with the list of all its candidates there.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingtone.functions.arrays import keep_if
+from filingtone.functions.arrays import literal
 from filingtone.operators.joins import broadcast_if_small, lookup_join
-from filingtone.operators.ordered import with_row_numbers
+from filingtone.operators.ordered import Running, with_running
 from filingtone.workspace import materialize, materialize_table
 
 N_BANDS, HASHES_PER_BAND = 40, 3
+TERMS_PER_BLOCK = 8_000_000
 
-_ENDS = (("section_id", "peer_id"), ("peer_id", "section_id"))
+# A section's other columns take the room of so many terms.
+_ROW_SIZE = 30
 
 
 def term_sets(tokenized: DataFrame, max_share: float = 0.25) -> DataFrame:
-    """Each section's ``n_terms``, and those ``terms`` that another section has too.
+    """Each section's ``n_terms``, and those ``terms`` that another section has too, as hashes and as short ``numbers``.
 
     Terms are the distinct tokens that occur in at most ``max_share`` of the sections of the filing year.
     """
@@ -29,60 +37,108 @@ def term_sets(tokenized: DataFrame, max_share: float = 0.25) -> DataFrame:
     year_sizes = broadcast_if_small(materialize(hashed.groupBy("year").agg(F.count("*").alias("n_sections"))))
     frequencies = postings.groupBy("year", "term").agg(F.count("*").alias("frequency"))
     telling = frequencies.join(year_sizes, "year").where(F.col("frequency") <= max_share * F.col("n_sections"))
-    shared = F.collect_list(F.when(F.col("frequency") > 1, F.col("term")))
+    is_shared = F.col("frequency") > 1
+    numbered = with_running(telling, ["year"], ["term"], number=Running("sum", is_shared.cast("int")))
+    terms, numbers = (F.collect_list(F.when(is_shared, key)) for key in (F.col("term"), F.col("number").cast("int")))
     return (
-        lookup_join(postings, telling, ["year", "term"])
+        lookup_join(postings, numbered, ["year", "term"])
         .groupBy("section_id", "cik", "year")
-        .agg(F.count("*").alias("n_terms"), shared.alias("terms"))
+        .agg(F.count("*").alias("n_terms"), terms.alias("terms"), F.sort_array(numbers).alias("numbers"))
     )
 
 
-def _seed_pairs(sets: DataFrame) -> DataFrame:
-    """In each band, pair a section with the two companies that are next to it in the order of the sketches.
+def _seeds(sets: DataFrame) -> DataFrame:
+    """In each band, a section's ``peers`` are the two companies that are next to it in the order of the sketches.
 
-    The order is one range-partitioned sequence, so it doesn't matter how many sections share a smallest hash.
+    A shelf's sections share a term, so it holds at most a quarter of one band of one year.
     """
     banded = sets.where(F.size("terms") > 0).withColumn("band", F.explode(F.lit(list(range(N_BANDS)))))
     hashes = F.sort_array(F.transform("terms", lambda term: F.xxhash64(term, "band")))
     seeds = banded.select("section_id", "cik", "year", "band", F.slice(hashes, 1, HASHES_PER_BAND).alias("sketch"))
     shelf = F.struct("year", "band", F.col("sketch")[0].alias("smallest"))
-    seeds = materialize_table(seeds.withColumn("shelf", shelf))
+    seeds, on_shelf = seeds.withColumn("shelf", shelf).repartition("shelf"), Window.partitionBy("shelf")
     # One section stands for its company, so a filer of many like reports doesn't crowd out the others.
-    pick = F.struct("sketch", F.xxhash64("section_id", "band"), "section_id")
-    companies = seeds.groupBy("shelf", "cik").agg(F.min(pick).alias("pick"))
-    ordered = materialize_table(with_row_numbers(companies, ["shelf", "pick"], "place"))
-    beside = F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place")
-    offers = ordered.select("shelf", beside, F.col("pick.section_id").alias("peer_id"))
-    neighbours = ordered.join(offers, ["shelf", "place"]).select("shelf", "cik", "peer_id")
-    return seeds.join(neighbours, ["shelf", "cik"]).select("section_id", "peer_id")
+    pick = F.min(F.struct("sketch", F.xxhash64("section_id", "band"), "section_id"))
+    picked = seeds.withColumn("pick", pick.over(Window.partitionBy("shelf", "cik")))
+    placed = picked.withColumn("place", F.dense_rank().over(on_shelf.orderBy("pick")))
+    beside = (F.first("pick.section_id").over(on_shelf.orderBy("place").rangeBetween(n, n)) for n in (-1, 1))
+    return placed.select("section_id", F.array(*beside).alias("peers")).withColumn("peers", F.array_compact("peers"))
 
 
 def _reversed(pairs: DataFrame) -> DataFrame:
     return pairs.select("peer_id", "section_id", "similarity").toDF("section_id", "peer_id", "similarity")
 
 
-def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of different companies that share a term, in both directions, with their similarity."""
-    unordered = pairs.select(F.least("section_id", "peer_id"), F.greatest("section_id", "peer_id"))
-    own = sets.select("section_id", "cik", "n_terms", "terms")
-    other = own.toDF("peer_id", "peer_cik", "peer_n_terms", "peer_terms")
-    similarity = F.size(F.array_intersect("terms", "peer_terms")) / F.sqrt(F.col("n_terms") * F.col("peer_n_terms"))
-    directions = F.array(*(F.struct(F.col(a).alias("section_id"), F.col(b).alias("peer_id")) for a, b in _ENDS))
-    return (
-        unordered.toDF("section_id", "peer_id")
-        .distinct()
-        .join(own, "section_id")
-        .join(other, "peer_id")
-        .where(F.col("cik") != F.col("peer_cik"))
-        .withColumn("similarity", keep_if(similarity, lambda value: value > 0))
-        .select(F.inline(directions), "similarity")
-    )
+@dataclass(frozen=True)
+class _Tiles:
+    """Term sets with their year's ``grid``. A tile is one task, in which a slice of the sections visits one block."""
+
+    sets: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, sets: DataFrame) -> "_Tiles":
+        """A year gets as many blocks as its size needs, and as many slices as fill its share of the cores."""
+        sizes = dict(sets.groupBy("year").agg(F.sum(F.size("numbers") + _ROW_SIZE)).collect())
+        n_tasks, grids, count = 2 * sets.sparkSession.sparkContext.defaultParallelism, {}, 0
+        for year, size in sorted(sizes.items()):
+            wanted = math.ceil(n_tasks * size / sum(sizes.values()))
+            n_blocks = max(math.ceil(size / TERMS_PER_BLOCK), math.isqrt(wanted))
+            n_slices = math.ceil(wanted / n_blocks)
+            grids[year] = {"start": count, "n_blocks": n_blocks, "n_slices": n_slices}
+            count += n_blocks * n_slices
+        by_year = literal(grids, "map<string, struct<start int, n_blocks int, n_slices int>>")
+        return cls(sets.withColumn("grid", by_year[F.col("year").cast("string")]).drop("terms"), max(count, 1))
+
+    def measure(self, candidates: DataFrame, floors: DataFrame | None = None) -> DataFrame:
+        """The pairs of different companies that share a term, in both directions, with their similarity.
+
+        ``candidates`` has lists of ``peers`` by ``section_id``. A section gets no pair that is below its ``floor``.
+        """
+
+        def part(section_id: Column | str, n_parts: str) -> Column:
+            return F.pmod(F.xxhash64(section_id), F.col("grid")[n_parts]).cast("int")
+
+        def in_tiles(rows: DataFrame, *columns: str) -> DataFrame:
+            tile = F.expr("grid.start + block * grid.n_slices + slice").alias("tile")
+            return rows.select(tile, *details, *columns).repartitionById(self.count, "tile")
+
+        details = "section_id", "cik", "n_terms", "numbers", "floor"
+        sets = self.sets.hint("merge")
+        sets = sets.withColumn("floor", F.lit(None)) if floors is None else sets.join(floors, "section_id", "left")
+        sets = sets.withColumn("floor", F.coalesce("floor", F.lit(math.ulp(0.0))))
+        peers = F.array_distinct(F.flatten(F.collect_list("peers"))).alias("peers")
+        visitors = (
+            sets.join(candidates.repartition("section_id").groupBy("section_id").agg(peers).hint("merge"), "section_id")
+            .withColumn("block", F.explode_outer(F.array_distinct(F.transform("peers", lambda p: part(p, "n_blocks")))))
+            .withColumn("peers", F.filter("peers", lambda peer: part(peer, "n_blocks") == F.col("block")))
+            .withColumn("slice", part("section_id", "n_slices"))
+        )
+        every_slice = F.explode_outer(F.sequence(F.lit(0), F.col("grid.n_slices") - 1))
+        blocks = in_tiles(sets.withColumn("block", part("section_id", "n_blocks")).withColumn("slice", every_slice))
+        blocks = blocks.toDF("tile", "peer_id", *(f"peer_{name}" for name in details[1:]))
+
+        # Spark hashes the second array, so that should be the shorter one.
+        common = F.when(F.col("n_terms") > F.col("peer_n_terms"), F.array_intersect("numbers", "peer_numbers"))
+        n_shared = F.size(common.otherwise(F.array_intersect("peer_numbers", "numbers")))
+        backwards = "struct(peer_id AS section_id, section_id AS peer_id, peer_floor AS floor)"
+        return (
+            in_tiles(visitors, "peers")
+            .withColumn("peer_id", F.explode_outer("peers"))
+            .join(blocks.hint("shuffle_hash"), ["tile", "peer_id"])
+            .where("cik != peer_cik")
+            .withColumn("similarity", n_shared / F.sqrt(F.col("n_terms") * F.col("peer_n_terms")))
+            .where("similarity >= least(floor, peer_floor)")
+            .selectExpr(f"inline(array(struct(section_id, peer_id, floor), {backwards}))", "similarity")
+            .where("similarity >= floor")
+            .drop("floor")
+        )
 
 
 def _best(pairs: DataFrame, n_peers: int) -> DataFrame:
-    """Each section's best pairs. Spark applies the limit before the shuffle, so a hub's list stays short."""
-    place = F.row_number().over(Window.partitionBy("section_id").orderBy(F.desc("similarity"), "peer_id"))
-    return pairs.withColumn("place", place).where(F.col("place") <= n_peers)
+    """Each section's best pairs, each once. Spark applies the limit before the shuffle, so a hub's list stays short."""
+    place = F.dense_rank().over(Window.partitionBy("section_id").orderBy(F.desc("similarity"), "peer_id"))
+    return pairs.withColumn("place", place).where(F.col("place") <= n_peers).distinct()
 
 
 def _total(graph: DataFrame) -> float:
@@ -96,14 +152,16 @@ def nearest_peers(tokenized: DataFrame, n_peers: int = 5, min_gain: float = 0.02
     often lead to the best; its work grows with the square of that. Refinement ends once a step raises the total
     similarity by less than the share ``min_gain``.
     """
-    sets, breadth = materialize(term_sets(tokenized)), max(breadth, n_peers)
-    graph = materialize_table(_best(_measure(_seed_pairs(sets), sets), breadth))
+    sets, breadth = materialize_table(term_sets(tokenized)), max(breadth, n_peers)
+    tiles = _Tiles.of(sets)
+    graph = materialize_table(_best(tiles.measure(_seeds(sets)), breadth))
     previous, total = 0.0, _total(graph)
     while total > previous * (1 + min_gain):
         known = graph.drop("place")
         near = known.unionByName(_best(_reversed(known), breadth).drop("place"))
-        onward = known.select(F.col("section_id").alias("via"), "peer_id")
-        candidates = near.select("section_id", F.col("peer_id").alias("via")).join(onward, "via")
-        graph = materialize_table(_best(known.unionByName(_measure(candidates, sets)).distinct(), breadth))
+        onward = known.groupBy(F.col("section_id").alias("peer_id")).agg(F.collect_list("peer_id").alias("peers"))
+        candidates = lookup_join(near, onward.hint("merge"), ["peer_id"])
+        floors = graph.where(F.col("place") == breadth).select("section_id", F.col("similarity").alias("floor"))
+        graph = materialize_table(_best(known.unionByName(tiles.measure(candidates, floors)), breadth))
         previous, total = total, _total(graph)
     return graph.where(F.col("place") <= n_peers)

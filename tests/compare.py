@@ -105,6 +105,13 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last_id, newest_first)]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def columns_into(step: str, plans: Iterable[str]) -> list[str]:
     """The names of the columns that enter the steps of this name, such as ``Exchange``, in recorded plans."""
     inputs = (found for plan in plans for found in set(re.findall(rf"\) {step}\nInput \[\d+\]: (.*)", plan)))

@@ -13,11 +13,12 @@ from filingtone.layout import CATEGORIES
 from filingtone.models.text_classifiers import predict_industries, score_filings, train_distress_classifier
 from filingtone.models.topics import topic_mixes
 from filingtone.models.word_vectors import propose_words
+from filingtone.operators import peers as peer_search
 from filingtone.operators.peers import nearest_peers
 from filingtone.operators.vocabulary import frequent_pairs, phrase_mentions
 from filingtone.plans import prediction, text
 from filingtone.plans.text_sql import CURRENT_PHRASES_SQL, CURRENT_TERMS_SQL
-from tests.compare import area_under_curve, assert_rows, sql_frame
+from tests.compare import area_under_curve, assert_rows, shuffled_bytes, sql_frame
 
 DAY = date(2020, 1, 1)
 
@@ -128,6 +129,17 @@ def test_peers_of_a_large_year_are_found_however_the_work_is_split(corpus, setti
     assert_rows(nearest_peers(some), in_eight)
 
 
+def test_term_sets_are_not_shuffled_per_pair_and_blocks_change_no_peer(spark, corpus, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rng, n_sections, n_terms = random.Random(5), 400, 500
+    sections = corpus((cik, list(map(str, rng.sample(range(10_000), n_terms)))) for cik in range(n_sections))
+    before = shuffled_bytes(spark)
+    found = nearest_peers(sections, min_gain=1).collect()
+    assert shuffled_bytes(spark) - before < 180 * n_sections * n_terms
+    monkeypatch.setattr(peer_search, "TERMS_PER_BLOCK", 20 * n_terms)
+    assert_rows(nearest_peers(sections, min_gain=1), found)
+
+
 def test_a_theme_of_rare_words_is_found(corpus):
     rng = random.Random(9)
     rare = ["lithium", "cobalt", "anode", "cathode"]
