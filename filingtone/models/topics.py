@@ -6,13 +6,12 @@ expectation-maximisation covers every section.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingtone.workspace import materialize, materialize_table
+from filingtone.models.topic_fit import fit_topics, topic_weights
+from filingtone.workspace import materialize_table
 
 ITERATIONS = 40
 N_FEATURES = 2**18
@@ -54,9 +53,8 @@ def topic_mixes(tokenized: DataFrame, n_topics: int = 10, n_words: int = 8, seed
     if corpus.isEmpty():
         return corpus.select(*keys).withColumns({"topic": F.lit(0), "weight": F.lit(0.0), "top_words": F.lit("")})
 
-    vectors = materialize(_hashed(corpus).drop("tokens"))
-    priors = {"docConcentration": [1.1], "topicConcentration": 1.001}
-    model = LDA(k=n_topics, seed=seed, maxIter=ITERATIONS, optimizer="em", **priors).fit(vectors).toLocal()
-    labels = _top_words(corpus, model.topicsMatrix().toArray(), n_words)
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    return model.transform(vectors).select(*keys, weights).withColumn("top_words", F.lit(labels)[F.col("topic")])
+    vectors = _hashed(corpus).drop("tokens")
+    counts = fit_topics(vectors, n_topics, N_FEATURES, ITERATIONS, seed)
+    labels = _top_words(corpus, counts, n_words)
+    weights = F.posexplode_outer(topic_weights(corpus.sparkSession, counts)).alias("topic", "weight")
+    return vectors.select(*keys, weights).withColumn("top_words", F.lit(labels)[F.col("topic")])

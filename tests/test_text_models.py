@@ -6,11 +6,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from filingtone.layout import CATEGORIES
 from filingtone.models.text_classifiers import predict_industries, score_filings, train_distress_classifier
+from filingtone.models.topic_fit import SECTION_PRIOR, WORD_PRIOR, fit_topics, topic_weights
 from filingtone.models.topics import topic_mixes
 from filingtone.models.word_vectors import propose_words
 from filingtone.operators import peers as peer_search
@@ -140,6 +143,21 @@ def test_term_sets_are_not_shuffled_per_pair_and_blocks_change_no_peer(spark, co
     assert_rows(nearest_peers(sections, min_gain=1), found)
 
 
+def test_topics_are_those_of_mllib_for_a_fraction_of_its_shuffle(spark, corpus):
+    rng = random.Random(10)
+    texts = [[f"{cik % 3}-{rng.randrange(300)}" for _ in range(200)] for cik in range(400)]
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=512)
+    vectors, before = hashing.transform(corpus(enumerate([[], *texts]))).coalesce(2), shuffled_bytes(spark)
+    counts = fit_topics(vectors, n_topics=3, n_features=512, iterations=8, seed=1)
+    own = shuffled_bytes(spark) - before
+    priors = {"docConcentration": [SECTION_PRIOR], "topicConcentration": WORD_PRIOR}
+    model = LDA(k=3, seed=1, maxIter=8, optimizer="em", **priors).fit(vectors).toLocal()
+    assert 3 * own < shuffled_bytes(spark) - before - own
+    assert np.allclose(counts, model.topicsMatrix().toArray(), rtol=1e-3, atol=1e-3)
+    both = model.transform(vectors).select(topic_weights(spark, counts), "topicDistribution").collect()
+    assert all(np.allclose(found, expected.toArray(), atol=1e-2) for found, expected in both)
+
+
 def test_a_theme_of_rare_words_is_found(corpus):
     rng = random.Random(9)
     rare = ["lithium", "cobalt", "anode", "cathode"]
