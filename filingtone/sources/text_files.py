@@ -1,14 +1,12 @@
 """Folders with one document per file: filing indexes, submissions and result files.
 
 Each reader returns the columns of the matching input table, so files and tables are interchangeable. Spark lists and
-opens the files, in a batch and in a stream alike.
+opens the files, in a batch and in a stream alike. Only a large archive is left to its executors, as a ``FileTree``.
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +14,14 @@ from filingtone.functions.keys import canonical_cik, submission_file_path
 from filingtone.operators.joins import broadcast_if_small
 from filingtone.operators.ordered import with_row_numbers
 from filingtone.sources.csv_scan import CsvScan
-from filingtone.sources.filesystem import resolved
+from filingtone.sources.file_tree import FileTree, arrow_location
 from filingtone.sources.landed import Landed, listed_files
 from filingtone.workspace import materialize, materialize_table
 
 FILES_PER_PART = 500_000
+FILES_PER_TASK = 2_000
+# The largest archive whose listing may be held in the driver, as Spark's own file source does.
+MAX_LISTED_FILES = 10_000
 
 # A downloader that keeps every fetch of an index puts "FETCH_ID-EPOCH_MICROSECONDS-" before its name.
 _FETCH_PREFIX = r"^(-?\d+)-(-?\d+)-"
@@ -61,7 +62,7 @@ def write_text_files(files: DataFrame, folder: str) -> int:
     Spark has no sink for that, so the executors write through PyArrow. A task that is run again writes the same
     bytes to the same paths.
     """
-    system, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", resolved(files.sparkSession, folder)))
+    system, root = arrow_location(files.sparkSession, folder)
     system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,18 +116,28 @@ def read_new_downloads(folder: str, known: DataFrame, files_per_part: int = FILE
     Their ids continue the known ones in the order of their paths, and they come in parts whose ids fit a broadcast.
     A part opens no file outside its range of paths or older than all of its own.
     """
-    files = _with_filing_keys(read_text_files(known.sparkSession, folder))
+    spark = known.sparkSession
+    tree = FileTree.open(spark, folder)
+    is_large = tree is not None and (listed := tree.files(spark)).count() > MAX_LISTED_FILES
+    modified_at = _utc(F.col("modified_ms") * 1000).alias("modified_at")
+    files = _with_filing_keys(listed.select("path", modified_at) if is_large else read_text_files(spark, folder))
     landing = F.struct(*_LANDING).alias("landing")
     new = materialize(files.select("path", landing).join(known.select(landing), "landing", "left_anti"))
     last_id = known.agg(F.max("download_id")).first()[0] or 0
     places = f"number + {last_id} AS download_id", f"(number - 1) div {files_per_part:d} AS part"
     numbered = materialize_table(with_row_numbers(new, ["path"], "number").selectExpr("path", "landing", *places))
-    parts = numbered.groupBy("part").agg(F.min("path"), F.max("path"), F.min("landing.landed_at").cast("string"))
-    for part, first, last, oldest in sorted(parts.collect()):
-        is_recent = F.col("landed_at").isNull() | (F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        opened = files.where(F.col("path").between(first, last) & is_recent).select("path", landing, "raw_text")
-        ids = broadcast_if_small(numbered.where(F.col("part") == part))
-        yield opened.join(ids, ["path", "landing"]).select("download_id", "landing.*", "raw_text")
+    bounds = F.min("path"), F.max("path"), F.min("landing.landed_at").cast("string")
+    for part, n_files, first, last, oldest in sorted(numbered.groupBy("part").agg(F.count("*"), *bounds).collect()):
+        ids = numbered.where(F.col("part") == part)
+        if is_large:
+            n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
+            text = F.make_valid_utf8(tree.content("path").cast("string"))
+            downloads = ids.repartition(n_tasks, "download_id").withColumn("raw_text", text)
+        else:
+            is_recent = F.col("landed_at").isNull() | (F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
+            opened = files.where(F.col("path").between(first, last) & is_recent).select("path", landing, "raw_text")
+            downloads = opened.join(broadcast_if_small(ids), ["path", "landing"])
+        yield downloads.select("download_id", "landing.*", "raw_text")
 
 
 def write_archive(bodies: DataFrame, folder: str) -> int:

@@ -13,6 +13,7 @@ from filingtone.operators.filing_index import annual_reports, build_index, selec
 from filingtone.operators.joins import BROADCAST_LIMIT_SETTING
 from filingtone.operators.sections import list_headings
 from filingtone.plans.filings_sql import FILING_SECTIONS_SQL, WINNING_ENTRIES_SQL
+from filingtone.sources import file_tree, text_files
 from filingtone.sources.filings import Filings
 from filingtone.sources.tables import Tables
 from filingtone.sources.text_files import read_new_downloads, write_archive, write_text_files
@@ -81,6 +82,26 @@ def test_a_reload_opens_only_recent_files_and_none_in_python(spark, tmp_path):
     assert_rows(loaded.select("download_id", "raw_text"), enumerate(["a", "b", "c", "", "changed", "new"], 1))
 
 
+def test_a_large_archive_gives_the_same_rows_without_a_listing_in_the_driver(spark, table, tmp_path, monkeypatch):
+    # Made-up files: one is not UTF-8, one is empty, and the last three are hidden or have no key.
+    files = {"007/1/a.txt": "é\r\n".encode(), "7/2/b c+%41.txt": b"\xff!", "x/8/3/c.txt": b"", "8/4/d.txt": b"d" * 99}
+    files |= {f"9/{n}/{n}.txt": b"more" for n in range(30)}
+    files |= {"8/_tmp/e.txt": b"e", "8/5/.f.txt": b"f", "notes/6/g.txt": b"g"}
+    for name, content in files.items():
+        (path := tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    (small,) = read_new_downloads(f"{tmp_path}/files", table("raw_filings"))
+    expected = small.collect()
+
+    monkeypatch.setattr(text_files, "MAX_LISTED_FILES", 3)
+    monkeypatch.setattr(file_tree, "BYTES_PER_BATCH", 6)
+    monkeypatch.delattr(text_files, "read_text_files")
+    loaded = load_archive(spark, f"{tmp_path}/files", f"{tmp_path}/table")
+    assert len(expected) == 34
+    assert_rows(loaded.rows.select(*small.columns), expected)
+    assert not list(read_new_downloads(f"{tmp_path}/files", loaded.catalog))
+
+
 def test_a_path_in_the_data_cannot_leave_the_folder(table, tmp_path):
     with pytest.raises(Exception, match="leaves the folder"):
         write_text_files(table("path string, text string", ("../outside", "x")), f"{tmp_path}/files")
