@@ -1,8 +1 @@
 """Streaming jobs that keep stored tables up to date as files land."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The one stateful function in Python travels with its tasks, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,7 @@
 """Streams of delivered sections: a monthly tone index, and alerts on sudden negativity."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from filingtone.functions.text import tokens
 from filingtone.layout import CATEGORIES
@@ -21,9 +17,6 @@ _MONTH = ["month_start", "section_name"]
 _COUNTS = ["n_sections", "word_count", *CATEGORIES]
 _SERIES = ["cik", "section_name"]
 
-# What the state holds of a section's current delivery; the month is in days since 1970.
-_CURRENT = ["section_id", "month", *_COUNTS]
-
 # The counts of a section that add up to its company's history, by the name of their total.
 _HISTORY = {"history_words": "word_count", "history_hits": "negative_hits"}
 
@@ -32,21 +25,16 @@ def _count_hits(deliveries: DataFrame, flags: DataFrame) -> DataFrame:
     return hits_in_row(deliveries.withColumn("tokens", tokens("section_text")).drop("section_text"), flags)
 
 
-def _corrections(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If a section has a newer delivery: its counts, and the negative of those that it replaces."""
-    stored = [tuple(state.get)] if state.exists else []
-    arrived = (tuple(max(some[_CURRENT].to_numpy().tolist())) for some in deliveries)
-    if (current := max([*stored, *arrived])) not in stored:
-        state.update(current)
-        withdrawn = [(month, *(-n for n in counts)) for _, month, *counts in stored]
-        rows = [(key[-1], *change) for change in [current[1:], *withdrawn]]
-        yield pd.DataFrame(rows, columns=["section_name", *_CURRENT[1:]])
+def _change(delivery: str, sign: int) -> Column:
+    """What a delivery adds to its month or takes from it."""
+    counts = ((sign * F.col(delivery)[name]).alias(name) for name in _COUNTS)
+    return F.struct(F.col(delivery)["month_start"].alias("month_start"), *counts)
 
 
 class MonthlyToneJob(StreamJob):
     """Keeps the tone of each filing month and section name from a stream of ``section_texts``.
 
-    The state holds the counts of each current section, so that a corrected delivery can take them out again. The
+    The state holds the counts of each section's deliveries, so that a correction can take them out again. The
     ``index`` has only a row per month and section name, and each batch stores it whole.
     """
 
@@ -59,16 +47,20 @@ class MonthlyToneJob(StreamJob):
         return table_digest(self.flags)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        month = F.unix_date(F.trunc("filing_date", "month")).alias("month")
+        month = F.trunc("filing_date", "month").alias("month_start")
         hits = _count_hits(stream.select("section_id", *SECTION_KEYS, month, "section_text"), self.flags)
-        sections = hits.withColumn("n_sections", F.signum("word_count").cast("long")).groupBy(*SECTION_KEYS)
-        state, change = (", ".join(f"{name} long" for name in names) for names in (_CURRENT, _CURRENT[1:]))
-        return sections.applyInPandasWithState(
-            _corrections, f"section_name string, {change}", state, "update", GroupStateTimeout.NoTimeout
-        )
+        # Spark fixes this time per micro-batch, also for a replay, so it tells a batch's deliveries from earlier ones.
+        now = F.current_timestamp()
+        counted = hits.withColumns({"n_sections": F.signum("word_count").cast("long"), "batch_time": now})
+        delivery = F.struct("section_id", "month_start", *_COUNTS, "batch_time")
+        sections = counted.groupBy(*SECTION_KEYS).agg(F.collect_set(delivery).alias("deliveries"))
+        earlier = F.filter("deliveries", lambda seen: seen["batch_time"] != now)
+        compared = sections.withColumns({"current": F.array_max("deliveries"), "replaced": F.array_max(earlier)})
+        changes = F.inline(F.array(_change("current", 1), _change("replaced", -1)))
+        return compared.select("section_name", changes).dropna(subset="n_sections")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.withColumn("month_start", F.date_from_unix_date(F.col("month").cast("int"))).drop("month")
+        counts = batch
         if self.index.latest(before=batch_id) >= 0:
             counts = counts.unionByName(self.index.read(before=batch_id))
         totals = counts.groupBy(*_MONTH).agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -110,6 +110,17 @@ def test_a_results_folder_is_a_stream_too(spark, state, tmp_path):
     assert_rows(job.result().select("cik", "file_name"), [("1", "1.csv"), ("2", "2.csv")])
 
 
+def test_repeated_corrections_are_counted_without_python_per_section(spark, state, feed, landing, flags, capsys):
+    job = MonthlyToneJob(spark, state, flags)
+    first = [delivery(1, 1, "loss"), delivery(3, 1, "loss loss x"), delivery(7, 2, "strong")]
+    second = [delivery(2, 1, "outdated"), delivery(7, 2, "strong"), delivery(7, 2, "strong")]
+    index = feed(job, "section_texts", first, second, [delivery(4, 1, None), delivery(5, 1, "loss x x")])
+    assert_rows(index.select("n_sections", "word_count", "positive", "negative"), [(2, 4, 0.25, 0.25)])
+    job.updates(landing.stream("section_texts")).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_corrections_move_and_remove_monthly_counts(spark, state, feed, flags):
     april, may = date(2020, 4, 30), date(2020, 5, 1)
     first = [delivery(1, 1, "loss loss"), delivery(2, 2, "loss", may), delivery(9, 3, "strong x")]
