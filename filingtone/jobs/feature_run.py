@@ -180,7 +180,12 @@ class FeatureRun:
         rows = planned.join(filled, keys, "left").drop("task", "number").fillna(0)
         ledger, totals = tallied(rows, **{name: name for name in _COUNTS})
         append_by_task(ledger, self._progress.path(pieces.stop))
-        log.info("Saved %d of %d pieces in %s; this step: %s.", pieces.stop, manifest.n_pieces, self.folder, totals())
+        log.info("Saved pieces %d-%d of %d in %s: %s.", pieces[0], pieces[-1], manifest.n_pieces, self.folder, totals())
+
+    def finish(self, pieces: range) -> None:
+        """Close a recorded step, once all before it are closed, and publish the batches that it completes."""
+        self._progress.finish(pieces.stop)
+        self.publish()
 
     def _read(self, versions: list[int]) -> DataFrame:
         return self.spark.read.schema(_PROGRESS).parquet(*map(self._progress.path, versions))

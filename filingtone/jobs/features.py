@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from filingtone.functions.keys import canonical_cik
 from filingtone.jobs.feature_run import FeatureRun, Manifest
 from filingtone.jobs.inputs import read_input
-from filingtone.jobs.threads import concurrently
+from filingtone.jobs.threads import concurrently, overlapped
 from filingtone.operators.bodies import readable, rejected
 from filingtone.operators.digests import table_digest
 from filingtone.operators.features import report_features, report_features_by_task
@@ -32,6 +32,8 @@ from filingtone.workspace import materialize
 
 PANEL_COLUMNS = "cik_extracted string, ultimo_anno_disp int, fiscal_year int"
 BATCHES_PER_WAVE = 50
+# While one wave is planned, merged or published, the others keep the cores busy.
+WAVES_AT_ONCE = 4
 
 _CUT_SECTIONS = "download_id bigint, number bigint, section_name string, section_text string"
 
@@ -100,7 +102,9 @@ def _plan(
         return companies, companies.count()
 
     (reports, has_years), (companies, n_companies) = concurrently(located, numbered)
-    plan = save_table(_with_carried(reports, earlier).join(companies, "cik"), f"{run.folder}/plan")
+    # In this order a step can skip the pages of all other companies.
+    ordered = _with_carried(reports, earlier).join(companies, "cik").sortWithinPartitions("number")
+    plan = save_table(ordered, f"{run.folder}/plan")
     write_table(rejected(plan), f"{run.folder}/rejected")
     return n_companies * has_years
 
@@ -151,9 +155,9 @@ def _take_steps(run: FeatureRun, steps: list[range], archive: Archive, scorer: S
         by_batch = partial(run.manifest.by_batch, step)
         run.record(step, report_features_by_task(*inputs, by_batch) if save_each_batch else report_features(*inputs))
 
-    for step in steps:
-        take(step)
-        run.publish()
+    # Shorter steps were asked for so that a stop loses little, so they are taken one by one.
+    has_whole_waves = any(len(step) == run.manifest.pieces_per_wave for step in steps)
+    overlapped(steps, take, run.finish, WAVES_AT_ONCE if has_whole_waves else 1)
 
 
 def run_features(

@@ -1,6 +1,7 @@
 """Submitting independent Spark jobs side by side, so that a short or narrow one leaves no cores idle."""
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -13,3 +14,24 @@ def concurrently[T](*tasks: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(tasks)) as pool:
         running = [pool.submit(inheritable_thread_target(session)(task)) for task in tasks]
     return [task.result() for task in running]
+
+
+def overlapped[T](items: Iterable[T], work: Callable[[T], None], finish: Callable[[T], None], width: int) -> None:
+    """Do the ``work`` on up to ``width`` items at once, and ``finish`` each in order, in the caller's thread.
+
+    No item is finished after one that failed, and no work is left running.
+    """
+    session, running = SparkSession.active(), deque()
+
+    def finish_oldest() -> None:
+        item, task = running.popleft()
+        task.result()
+        finish(item)
+
+    with ThreadPoolExecutor(width) as pool:
+        for item in items:
+            running.append((item, pool.submit(inheritable_thread_target(session)(work), item)))
+            if len(running) == width:
+                finish_oldest()
+        while running:
+            finish_oldest()

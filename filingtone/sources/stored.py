@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingtone.sources.filesystem import child_names, exists, require_replaceable
+from filingtone.sources.filesystem import child_names, exists, mark, require_replaceable
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WHOLE_TABLE = {_MARK_SUCCESS: True, "partitionOverwriteMode": "static"}
@@ -26,8 +26,11 @@ def write_table(rows: DataFrame, path: str, *partition_by: str, sort_by: Sequenc
 
 
 def append_by_task(rows: DataFrame, path: str) -> None:
-    """Add rows that are each of use alone. A task's file appears when that task ends, and outlives a failed job."""
-    rows.write.options(**_COMMIT_BY_TASK, **{_MARK_SUCCESS: True}).parquet(path, mode="append")
+    """Add rows that are each of use alone. A task's file appears when that task ends, and outlives a failed job.
+
+    The table isn't marked as finished.
+    """
+    rows.write.options(**_COMMIT_BY_TASK, **{_MARK_SUCCESS: False}).parquet(path, mode="append")
 
 
 def save_parts(parts: Sequence[DataFrame], path: str, *partition_by: str) -> DataFrame:
@@ -86,6 +89,10 @@ class VersionedTable:
         if not self.has(version):
             write_table(rows, self.path(version))
 
+    def finish(self, version: int) -> None:
+        """Mark a version that was filled by ``append_by_task`` as finished."""
+        mark(self.spark, f"{self.path(version)}/_SUCCESS")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The latest finished version, below ``before`` if that is given."""
         latest = self.latest(before)

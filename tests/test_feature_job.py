@@ -4,6 +4,7 @@ import time
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -238,6 +239,27 @@ def test_a_batch_is_saved_while_the_next_is_scored_and_is_never_scored_again(spa
     assert_rows(run.results().select("item7_word_count"), zip(FILERS))
 
 
+def test_waves_overlap_and_one_that_overtook_a_failed_one_is_kept(spark, start_large, tmp_path, monkeypatch):
+    start = partial(start_large, f"{tmp_path}/run", batches_per_wave=1)
+    run, record, overtaken = FeatureRun(spark, f"{tmp_path}/run"), FeatureRun.record, Event()
+
+    def die_once_overtaken(self, pieces, reports):
+        if pieces.start == 0:
+            overtaken.wait(120)
+            raise InterruptedError
+        record(self, pieces, reports)
+        overtaken.set()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FeatureRun, "record", die_once_overtaken)
+        start()
+    assert_rows(run.results().select("item7_word_count"), zip(FILERS[4:]))
+    assert not csv_rows(tmp_path / "run/results")
+
+    assert_rows(start().ledger().select("piece"), zip(range(43)))
+    assert_rows(run.results().select("item7_word_count"), zip(FILERS))
+
+
 def test_a_run_with_nothing_to_score_is_empty(archive, panel_file, table, tmp_path):
     filings = archive["filings"]._replace(archive=Archive(table("raw_filings")))
     run = run_features(panel_file, f"{tmp_path}/run", **archive | {"filings": filings})
