feature_correlations: rank values in narrow rows

Symptom: Correlating the metrics shuffled about 25 times the size of the result files.
Evidence: On 0.01 GB of input, 255 MB were written and 277 MB read. Each of 2.5 million values took its filing's keys and two copies of its section, metric name and value into the rank join (131 MB read), and came back in rows padded with nulls (72 MB).
Fix: Pearson is computed from the rows as they stand. For Spearman a value travels with only a row id and its join key, and only its rank is sent back. The join can still split a common value, and no new table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 453 s, shuffle 2.46 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 269 MB; at 6 GB of input CPU 2687 -> 2152 s, shuffle 13.72 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 694 -> 641 s, shuffle 2.46 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 269 MB.

@@ -32,29 +32,49 @@ def quantile_summary(results: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return summary.withColumns({name: F.col("quantiles")[i] for i, name in enumerate(QUANTILES)}).drop("quantiles")
 
 
+def _mean_ranks(rows: DataFrame) -> DataFrame:
+    """For each ``row_id``, the rank of every metric within its section. Equal values share the mean of their ranks."""
+    number = F.array_position(F.lit(list(METRICS)), F.col("metric"))
+    values = metric_values(rows, "row_id", "section_name").withColumn("metric", number)
+    rank = (F.col("n_below") + (F.col("n_equal") + 1) / 2).alias("rank")
+    # Section and metric come back with the rank, so a value takes them through the shuffle only in its join key.
+    ranks = value_ranks(values, _SERIES, "value").withColumn("found", F.struct(*_SERIES, rank))
+    ranked = lookup_join(values, ranks, [*_SERIES, "value"]).select("row_id", "found.*")
+    # A row's ranks lie in different tasks, so grouping before the shuffle would only pad each of them with nulls.
+    by_row = ranked.repartition("row_id").groupBy("row_id", "section_name")
+    return by_row.agg(
+        *(F.max(F.when(F.col("metric") == n, F.col("rank"))).alias(name) for n, name in enumerate(METRICS, 1))
+    )
+
+
 def correlations(results: DataFrame) -> DataFrame:
-    """Pearson's and Spearman's correlation of each two metrics, per section, over the complete rows."""
+    """Pearson's and Spearman's correlation of each two metrics, per section, over the complete rows.
+
+    ``results`` has one row per filing and section. Only the ranks need a shuffle per value.
+    """
     names = sorted(METRICS)
-    complete = materialize(results.where(all_finite(METRICS)).select(*SECTION_RESULT_KEYS, *METRICS))
-    values = metric_values(complete, *SECTION_RESULT_KEYS)
-    ranked = lookup_join(values, value_ranks(values, _SERIES, "value"), [*_SERIES, "value"]).withColumn(
-        "rank", F.col("n_below") + (F.col("n_equal") + 1) / 2
+    usable = results.where(F.col("section_name").isNotNull() & all_finite(METRICS))
+    # The checkpoint fixes the ids, which are much shorter than a filing's keys.
+    complete = materialize(usable.select(F.monotonically_increasing_id().alias("row_id"), "section_name", *METRICS))
+    values, ranks = (
+        rows.select("section_name", F.lit(method).alias("method"), F.array(*names).alias("numbers"))
+        for method, rows in (("pearson", complete), ("spearman", _mean_ranks(complete)))
     )
 
-    def side_by_side(column: str) -> Column:
-        return F.array(*(F.max(F.when(F.col("metric") == name, F.col(column))) for name in names)).alias(column)
-
-    def correlation(column: str) -> Column:
-        x, y = F.col(column)[F.col("a")], F.col(column)[F.col("b")]
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    def by_method(method: str) -> Column:
+        return F.max(F.when(F.col("method") == method, F.col("correlation"))).alias(method)
 
-    rows = ranked.groupBy(*SECTION_RESULT_KEYS).agg(side_by_side("value"), side_by_side("rank"))
+    x, y = F.col("numbers")[F.col("a")], F.col("numbers")[F.col("b")]
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     metric_pairs = [{"a": a, "b": b} for a, b in combinations(range(len(names)), 2)]
     return (
-        rows.select("*", F.inline(literal(metric_pairs, "array<struct<a int, b int>>")))
-        .groupBy("section_name", "a", "b")
-        .agg(F.count("*").alias("n"), correlation("value").alias("pearson"), correlation("rank").alias("spearman"))
+        values.unionByName(ranks)
+        .select("*", F.inline(literal(metric_pairs, "array<struct<a int, b int>>")))
+        .groupBy("section_name", "a", "b", "method")
+        .agg(F.count("*").alias("n"), correlation.alias("correlation"))
+        .groupBy("section_name", "a", "b", "n")
+        .agg(by_method("pearson"), by_method("spearman"))
         .withColumns({side: F.lit(names)[F.col(side)] for side in ("a", "b")})
         .withColumnsRenamed({"a": "metric_a", "b": "metric_b"})
     )
