result_conflicts: compare a filing's lines where they meet

Symptom: Finding conflicts shuffled about 14 times the size of the result files, and parsed every file twice.
Evidence: On 0.01 GB of input, 139 MB were written and read. 115 MB of that were all 60 cells of every disputed line, doubled for two distinct counts, although runs agree on most of them.
Fix: The lines are read once and shuffled once, by filing. Windows there find the filings and then the cells that differ, and only those cells are shuffled once more to be counted. The self-join and its digests are gone, and nothing is broadcast.
Effect: at 1 GB of input CPU 387 -> 256 s, shuffle 1.77 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 141 MB; at 6 GB of input CPU 1439 -> 577 s, shuffle 10.97 -> 1.52 GB, spill 2.39 -> 0.00 GB, read 1.16 -> 0.58 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 1407 -> 386 MB; with hot keys, at 1 GB of input CPU 373 -> 254 s, shuffle 1.77 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 141 MB.

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
@@ -238,17 +238,32 @@ def metric_values(sections: DataFrame, *keys: str) -> DataFrame:
 
 
 def conflicts(files: DataFrame) -> DataFrame:
-    """The metrics of a filing's section for which the lines of all runs hold more than one value."""
-    lines = keyed_lines(files)
-    # Most filings have one line or equal ones; only the others are unfolded into their 60 metrics.
-    digest = F.sha2(F.to_json(F.struct("line", "places")), 256)
-    versions = lines.groupBy(*RESULT_KEYS).agg(F.count_distinct(digest).alias("n_versions"))
-    disputed = lines.join(versions.where(F.col("n_versions") > 1), RESULT_KEYS, "left_semi")
-    values = metric_values(_by_section(disputed), *SECTION_RESULT_KEYS, "file_name")
-    compared = values.groupBy(*SECTION_RESULT_KEYS, "metric").agg(
-        F.count_distinct("value").alias("n_values"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.count_distinct("file_name").alias("n_files"),
+    """The metrics of a filing's section for which the lines of all runs hold more than one value.
+
+    The lines are shuffled once, by filing, and compared there. Only the cells that differ are shuffled again.
+    """
+
+    def varies(value: Column, keys: Sequence[str]) -> Column:
+        group = Window.partitionBy(*keys)
+        return F.min(value).over(group) < F.max(value).over(group)
+
+    # Most filings have one line or equal ones; only the others are parsed into their 60 metrics.
+    lines = keyed_lines(files).withColumn("disputed", varies(F.struct("line", "places"), RESULT_KEYS))
+    differing = {metric: F.when(varies(F.col(metric), SECTION_RESULT_KEYS), F.col(metric)) for metric in METRICS}
+    sections = _by_section(lines.where("disputed")).withColumns(differing)
+    values = metric_values(sections, *SECTION_RESULT_KEYS, "file_name")
+
+    # Dense ranks count values and files in one shuffle; two distinct counts would double the rows and take two.
+    cell = Window.partitionBy(*SECTION_RESULT_KEYS, "metric")
+    numbered = values.withColumn("file_number", F.dense_rank().over(cell.orderBy("file_name")))
+    rising = cell.orderBy("value")
+    so_far = numbered.select(
+        *SECTION_RESULT_KEYS,
+        "metric",
+        F.dense_rank().over(rising).cast("long").alias("n_values"),
+        F.min("value").over(rising).alias("lowest"),
+        F.col("value").alias("highest"),
+        F.max("file_number").over(rising).cast("long").alias("n_files"),
+        F.lead("value").over(rising).isNull().alias("is_last"),
     )
-    return compared.where(F.col("n_values") > 1)
+    return so_far.where(F.col("is_last") & (F.col("n_values") > 1)).drop("is_last")

@@ -1,16 +1,18 @@
 """Merging result files and updating the feature table."""
 
+import math
+import random
 from datetime import date
 
 import pytest
 
 from filingtone.jobs.results import consolidate_folder, refresh_exclusions, store_results, upsert_features
-from filingtone.layout import FEATURE_COLUMNS
+from filingtone.layout import FEATURE_COLUMNS, METRICS, SECTIONS
 from filingtone.models.text_classifiers import train_distress_classifier
-from filingtone.operators.results import folder_report, newest_results
+from filingtone.operators.results import conflicts, folder_report, newest_results
 from filingtone.sources.stored import VersionedTable
 from filingtone.sources.text_files import ResultFolder
-from tests.compare import assert_rows, csv_rows, recorded_plans
+from tests.compare import assert_rows, csv_rows, physical_plan, recorded_plans, shuffled_bytes
 from tests.samples import NOON, delivery
 
 
@@ -125,6 +127,50 @@ def test_quoted_cells_are_read_in_the_newest_results_too(table):
     assert_rows(results.select("cik", "word_count"), [("7", 5), ("8", 6)])
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_conflicts_compare_numbers_and_pass_over_nulls_repeats_and_keyless_lines(table):
+    # Made-up runs. The last has the same line for company 4 as the first, under another header.
+    header, swapped = "cik_code,date,item1_word_count,item1_negative", "cik_code,date,item1_negative,item1_word_count"
+    first = [*["1,2020-01-01,12,0.5"] * 2, "2,2020-01-01,5,0.0", "3,2020-01-01,,nan", "4,2020-01-01,1,2"]
+    second = ["01,2020-01-01,12.0,0.25", "2,2020-01-01,,-0.0", "3,2020-01-01,0,NaN", ",2020-01-01,1,1", "5,,1,1"]
+    third = ["1,2020-01-01,x,0.5", "1,2020-01-01,,0.75", "3,2020-01-01,,1", ",2020-01-01,2,2", "5,,2,2", ",,,"]
+    texts = {
+        "a.csv": [header, *first],
+        "b.csv": [header, *second],
+        "c.csv": [header, *third],
+        "d.csv": [swapped, "4,2020-01-01,1,2", "1,2020-01-01,,12"],
+        "empty.csv": [],
+    }
+    files = [(name, NOON, "\n".join(lines)) for name, lines in texts.items()]
+    found = conflicts(table("result_files", *files, ("null.csv", NOON, None)))
+    assert_rows(
+        found.select("cik", "metric", "n_values", "lowest", "highest", "n_files"),
+        [
+            ("1", "negative", 3, 0.25, 0.75, 3),
+            ("3", "negative", 2, 1.0, math.nan, 3),
+            ("4", "negative", 2, 1.0, 2.0, 2),
+            ("4", "word_count", 2, 1.0, 2.0, 2),
+        ],
+    )
+    assert conflicts(table("result_files")).isEmpty()
+
+
+def test_conflicts_read_the_files_once_and_move_no_single_cell_on_which_runs_agree(spark, table, tmp_path):
+    # Two made-up runs that differ in one cell of each line.
+    columns = [f"{section}_{metric}" for section in SECTIONS for metric in METRICS]
+    numbers = random.Random(1)
+    shared = [",".join(str(numbers.randrange(10**6)) for _ in columns[1:]) for _ in range(500)]
+    header = ",".join(["cik_code", "date", *columns])
+    runs = [[f"{cik},2020-01-01,{words},{cells}" for cik, cells in enumerate(shared, 1)] for words in (7, 8)]
+    files = [(f"{number}.csv", NOON, "\n".join([header, *lines])) for number, lines in enumerate(runs)]
+    table("result_files", *files).write.parquet(path := f"{tmp_path}/files")
+
+    found, before = conflicts(spark.read.parquet(path)), shuffled_bytes(spark)
+    assert physical_plan(found).count("FileScan") == 1
+    assert len(found.collect()) == len(shared)
+    assert shuffled_bytes(spark) - before < 2 * sum(len(text) for _, _, text in files)
+
+
 def test_fresh_scores_replace_stored_ones_once(spark, table, scorer, tmp_path):
     lines = "cik_code,date,item1_word_count,item7_word_count\n1,2020-03-09,50,70\n2,2020-03-09,,80\n"
     stored = VersionedTable(spark, str(tmp_path))
