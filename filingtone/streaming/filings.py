@@ -1,5 +1,8 @@
 """Streams of index files and downloads: the filing index, the state of each body, and the features."""
 
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +95,13 @@ class FeatureJob(StreamJob):
         self.late_features = VersionedTable(spark, f"{folder}/late_features")
         self.rejected = VersionedTable(spark, f"{folder}/rejected")
 
-    def digest(self) -> str:
+    @cached_property
+    def _scorer_digest(self) -> str:
         return self.scorer.digest()
 
+    def digest(self) -> str:
+        return self._scorer_digest
+
     def _arrived(self, examined: DataFrame) -> DataFrame:
         return choose_bodies(self.reports, examined).dropna(subset="download_id").drop("attempts")
 
@@ -107,10 +114,15 @@ class FeatureJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         downloads = spread(batch.select("download_id", *FILING_KEYS, "raw_text"))
-        self.seen.write(examine_downloads(downloads), batch_id)
-        examined = self.seen.read(before=batch_id + 1)
-        self.rejected.write(examined.drop("has_text").dropna(), batch_id)
-        self.features.write(self._score(materialize(self._arrived(examined)), Archive(downloads)), batch_id)
+        # Three steps share these rows, which hold no text. The texts are read again only to score the chosen ones.
+        examined = examine_downloads(downloads).persist(StorageLevel.DISK_ONLY)
+        try:
+            self.seen.write(examined, batch_id)
+            self.rejected.write(examined.drop("has_text").dropna(), batch_id)
+            arrived = materialize(self._arrived(examined))
+        finally:
+            examined.unpersist()
+        self.features.write(self._score(arrived, Archive(downloads)), batch_id)
 
     def score_late_listings(self, archive: Archive) -> None:
         """Score the reports whose current body passed while they were unlisted, reading only those from ``archive``.

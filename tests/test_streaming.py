@@ -1,5 +1,6 @@
 """The streaming jobs under late arrivals, restarts and replayed batches."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from filingtone.sources.text_files import read_result_folder
 from filingtone.streaming.filings import ArrivalJob, FeatureJob, IndexJob, arrival_events
 from filingtone.streaming.results import ResultJob
 from filingtone.streaming.tone import MonthlyToneJob, ToneAlertJob
-from tests.compare import assert_rows
+from tests.compare import assert_rows, recorded_plans
 from tests.samples import NOON, REPORT, accession, delivery, document, download, index_file
 
 
@@ -74,6 +75,31 @@ def test_every_damaged_body_is_set_aside_even_if_its_batch_supersedes_it(spark,
     assert_rows(job.rejected.read_all().select("download_id", "reason"), [(1, "no_documents"), (3, "no_main_document")])
 
 
+def test_repeated_keyless_and_failed_downloads_and_an_empty_batch_score_nothing_more(spark, state, feed, table, scorer):
+    reports = annual_reports(table("submission_files", index_file(1, 7, (1, "2020-01-01", "10-K"))))
+    job, good = FeatureJob(spark, state, reports, scorer), document(REPORT)
+    keyless = [(2, None, accession(1), NOON, good), (3, "7", None, NOON, "")]
+    batch = [download(1, 7, 1, good), *keyless, download(4, 7, 1, None), *[download(5, 7, 9, "")] * 2]
+    features = feed(job, "raw_filings", [], batch, [download(1, 7, 1, good)])
+    assert_rows(features.select("download_id", "item1a_word_count"), [(1, 8)])
+    assert_rows(job.seen.read_all().select("download_id"), [(n,) for n in (1, 1, 2, 3, 4, 5, 5)])
+    assert_rows(job.rejected.read_all().select("download_id"), [(5,), (5,)])
+
+
+def test_a_feature_stream_reads_back_nothing_and_digests_its_lexicon_once(spark, state, landing, table, scorer):
+    reports = annual_reports(table("submission_files", index_file(1, 7, (1, "2020-01-01", "10-K"))))
+    job, cached = FeatureJob(spark, state, reports, scorer), set(spark.sparkContext._jsc.getPersistentRDDs())
+    with recorded_plans(spark) as plans:
+        for number in (1, 2):
+            landed = table("raw_filings", download(number, 7, 1, document(REPORT)))
+            landed.write.parquet(landing.path("raw_filings"), mode="append")
+            job.catch_up(landing.stream("raw_filings"))
+    assert not any(re.search("ReadSchema: .*has_text", plan) for plan in plans)
+    assert sum("xxhash64" in plan for plan in plans) == 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert_rows(job.result().select("download_id"), [(2,)])
+
+
 def test_either_side_of_an_arrival_may_come_first(spark, state, landing, table):
     listed = index_file(1, 7, (1, None, "10-k"), (2, None, "10-K"), (3, None, "10-K"), (4, None, "8-K"))
     early, late = NOON - timedelta(seconds=1.9), NOON + timedelta(days=1000, seconds=0.9)
